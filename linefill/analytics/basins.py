@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linefill.facts.flow import IS_EXPORT_OR_MIXED, MIXED_TRADE
+from linefill.facts.flow import IS_EXPORT_OR_MIXED
 from linefill.functions.dates import days_in_month, month_index
+from linefill.functions.labels import MIXED_TRADE
 from linefill.operators.keys import stack
 
 LONGEST_LAG_MONTHS = 3

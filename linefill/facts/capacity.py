@@ -16,7 +16,8 @@ So every row is given its parts, and one aggregation serves all styles without a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linefill.facts.flow import IS_FLOW, line_names
+from linefill.facts.flow import IS_FLOW
+from linefill.functions.labels import standard_capacity_basis, standard_reason, with_line_names
 from linefill.functions.numbers import BARRELS_PER_CUBIC_METRE, CUBIC_METRES_PER_SOURCE_UNIT
 from linefill.functions.text import tidy_or_null
 
@@ -27,6 +28,9 @@ IS_FULL = f"round({UTILIZATION}, 6) >= 0.95"
 QUANTITIES = ("total_throughput", "committed_volume", "uncommitted_volume", "available_capacity")
 QUANTITY_COLUMNS = tuple(f"{name}_{unit}" for name in QUANTITIES for unit in ("m3_d", "barrels_d"))
 
+# Of a benchmark-point feed, the rows at all other points need not even be checked.
+BEARS_ON_CAPACITY = "report_style != 'benchmark_point' OR key_point_label = benchmark_point"
+
 _GROUP = ("delivery_id", "feed_id", "date", "capacity_basis", "capacity_scope")
 _IS_SUMMARY = """
     CASE report_style WHEN 'total_row' THEN product_label = 'total' WHEN 'system_row' THEN is_helper ELSE false END"""
@@ -101,16 +105,16 @@ def stage_capacity(accepted: DataFrame) -> DataFrame:
 
 def standardize_capacity(staged: DataFrame, feed_contracts: DataFrame) -> DataFrame:
     """The published form of staged capacity: the line's names, a standard basis, and reasons without boilerplate."""
-    terms = feed_contracts.withColumns(line_names("pipeline_name"))
-    basis = "IF(lower(capacity_basis) = alias_label, alias_name, lower(capacity_basis))"
-    reason = "upper(regexp_replace(reason_for_variance, ' *[,;] *', ', '))"
-    return staged.join(terms, "feed_id").selectExpr(
-        *("feed_id", "delivery_id", "date", "pipeline_id"),
-        f"btrim({basis}, '_') AS capacity_basis_standard",
-        "pipeline_name",
-        "capacity_basis AS capacity_basis_original",
+    return staged.join(with_line_names(feed_contracts), "feed_id").select(
+        "feed_id",
+        "delivery_id",
+        "date",
+        F.expr("line_id AS pipeline_id"),
+        standard_capacity_basis("capacity_basis").alias("capacity_basis_standard"),
+        F.expr("line_name AS pipeline_name"),
+        F.expr("capacity_basis AS capacity_basis_original"),
         "capacity_scope",
         *QUANTITY_COLUMNS,
         UTILIZATION,
-        f"IF(array_contains(stock_reasons, reason_for_variance), NULL, {reason}) AS reason_for_variance",
+        standard_reason("reason_for_variance").alias("reason_for_variance"),
     )

@@ -1,10 +1,11 @@
 """Flow observations: how much of each product passed a key point in a month."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from linefill.functions.labels import MIXED_TRADE, standard_key_point, standard_product, standard_trade_type
 from linefill.functions.numbers import BARRELS_PER_CUBIC_METRE, CUBIC_METRES_PER_SOURCE_UNIT
-from linefill.functions.text import slug
 
 STAGED_COLUMNS = (
     "delivery_id",
@@ -23,7 +24,6 @@ STAGED_COLUMNS = (
 )
 # What identifies an observation across the deliveries of a feed.
 NATURAL_KEY = ("date", "key_point", "product", "direction_of_flow", "trade_type")
-MIXED_TRADE = "mixed_intracanada_export"
 
 # A benchmark-point feed also reports measured summary rows at real key points. They are published as flows, so a
 # sum over the flow table must keep to the product flows or it counts that oil twice.
@@ -33,45 +33,59 @@ IS_PRODUCT_FLOW = "product != 'total'"
 IS_EXPORT_OR_MIXED = f"trade_type_standard IN ('export', '{MIXED_TRADE}')"
 
 
-def line_names(name: str) -> dict[str, Column]:
-    """The published ``pipeline_name`` and ``pipeline_id`` of a contract; a line without an id goes by its name."""
-    title = F.initcap(name)
-    return {"pipeline_name": title, "pipeline_id": F.coalesce("pipeline_id", F.lower(title))}
-
-
 def stage_flow(accepted: DataFrame) -> DataFrame:
     """The flow observations among accepted throughput rows, in cubic metres and barrels per day.
 
     After the ``STAGED_COLUMNS`` come the number as reported and the contract's naming terms, which spare
     ``standardize_flow`` a join on the skewed ``feed_id``.
     """
-    return (
-        accepted.where(IS_FLOW)
-        .withColumns(line_names("contract_pipeline"))
-        .selectExpr(
-            *("delivery_id", "row_number", "feed_id", "date", "pipeline_name"),
-            "nullif(key_point_label, '') AS key_point",
-            "latitude_number AS latitude",
-            "longitude_number AS longitude",
-            "nullif(direction_label, '') AS direction_of_flow",
-            "nullif(trade_type_label, '') AS trade_type",
-            "nullif(product_label, '') AS product",
-            f"throughput_number * {CUBIC_METRES_PER_SOURCE_UNIT} AS throughput_m3_d",
-            f"throughput_number * {BARRELS_PER_CUBIC_METRE} * {CUBIC_METRES_PER_SOURCE_UNIT} AS throughput_barrels_d",
-            *("throughput_number", "pipeline_id", "alias_label", "alias_name"),
-        )
+    return accepted.where(IS_FLOW).selectExpr(
+        "delivery_id",
+        "row_number",
+        "feed_id",
+        "date",
+        "line_name AS pipeline_name",
+        "nullif(key_point_label, '') AS key_point",
+        "latitude_number AS latitude",
+        "longitude_number AS longitude",
+        "nullif(direction_label, '') AS direction_of_flow",
+        "nullif(trade_type_label, '') AS trade_type",
+        "nullif(product_label, '') AS product",
+        f"throughput_number * {CUBIC_METRES_PER_SOURCE_UNIT} AS throughput_m3_d",
+        f"throughput_number * {BARRELS_PER_CUBIC_METRE} * {CUBIC_METRES_PER_SOURCE_UNIT} AS throughput_barrels_d",
+        "throughput_number",
+        "line_id",
+        "alias_label",
+        "alias_name",
     )
 
 
 def standardize_flow(staged: DataFrame) -> DataFrame:
     """The published form of staged flow: each label as a stable identifier, beside the source's own wording."""
-    key_point = slug(F.expr("IF(lower(key_point) = alias_label, alias_name, key_point)"))
-    trade_type = F.when(F.expr("trade_type = 'intracanada / export'"), MIXED_TRADE).otherwise(slug("trade_type"))
-    return staged.withColumns({"key_point_standard": key_point, "trade_type_standard": trade_type}).selectExpr(
-        *("feed_id", "delivery_id", "row_number", "date", "pipeline_id", "key_point_standard", "trade_type_standard"),
+    return staged.withColumns(_standard_labels()).selectExpr(
+        "feed_id",
+        "delivery_id",
+        "row_number",
+        "date",
+        "line_id AS pipeline_id",
+        "key_point_standard",
+        "trade_type_standard",
         "pipeline_name",
         "key_point AS key_point_original",
         "trade_type AS trade_type_original",
-        "regexp_replace(product, '[ /]+', '_') AS product",
-        *("direction_of_flow", "latitude", "longitude", "throughput_m3_d", "throughput_barrels_d"),
+        "product",
+        "direction_of_flow",
+        "latitude",
+        "longitude",
+        "throughput_m3_d",
+        "throughput_barrels_d",
     )
+
+
+@cache
+def _standard_labels() -> dict[str, Column]:
+    return {
+        "key_point_standard": standard_key_point("key_point"),
+        "trade_type_standard": standard_trade_type("trade_type"),
+        "product": standard_product("product"),
+    }

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linefill.facts.capacity import stage_capacity, standardize_capacity
+from linefill.facts.capacity import BEARS_ON_CAPACITY, stage_capacity, standardize_capacity
 from linefill.facts.flow import IS_PRODUCT_FLOW, stage_flow, standardize_flow
 from linefill.facts.workbooks import production_facts, rail_facts
 from linefill.ledger import current
@@ -30,7 +30,7 @@ _THROUGHPUT_VALUES = (
     *("date", "is_helper", "key_point_label", "product_label", "direction_label", "trade_type_label"),
     *("latitude_number", "longitude_number", "throughput_number"),
     *("committed_volume_number", "uncommitted_volume_number", "available_capacity_number"),
-    *("report_style", "benchmark_point", "contract_pipeline", "pipeline_id", "alias_label", "alias_name"),
+    *("report_style", "benchmark_point", "line_name", "line_id", "alias_label", "alias_name"),
 )
 # Kind of source -> a validation whose rows can be transformed.
 VALIDATORS = {
@@ -40,20 +40,29 @@ VALIDATORS = {
 }
 
 
+def flow_of(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
+    """The staged flow of the given screened throughput deliveries."""
+    return stage_flow(throughput.accepted_rows(inputs, deliveries))
+
+
+def capacity_of(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
+    """The staged capacity of the given screened throughput deliveries."""
+    return stage_capacity(throughput.accepted_rows(inputs, deliveries, BEARS_ON_CAPACITY))
+
+
 def current_flow(inputs: Inputs) -> DataFrame:
     """The flow table. Only the rows of current deliveries are checked, which spares all superseded snapshots."""
-    return standardize_flow(stage_flow(throughput.accepted_rows(inputs, throughput.current_deliveries(inputs))))
+    return standardize_flow(flow_of(inputs, throughput.current_deliveries(inputs)))
 
 
 def current_product_flows(inputs: Inputs) -> DataFrame:
     """The flow table without summary rows: the rows that may be added up."""
-    return current_flow(inputs).where(IS_PRODUCT_FLOW)
+    return standardize_flow(flow_of(inputs, throughput.current_deliveries(inputs)).where(IS_PRODUCT_FLOW))
 
 
 def current_capacity(inputs: Inputs) -> DataFrame:
     """The capacity table, from the rows of current deliveries."""
-    accepted = throughput.accepted_rows(inputs, throughput.current_deliveries(inputs))
-    return standardize_capacity(stage_capacity(accepted), inputs["feed_contracts"])
+    return standardize_capacity(capacity_of(inputs, throughput.current_deliveries(inputs)), inputs["feed_contracts"])
 
 
 def current_product_flows_and_capacity(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
@@ -61,7 +70,7 @@ def current_product_flows_and_capacity(inputs: Inputs) -> tuple[DataFrame, DataF
     accepted = throughput.accepted_rows(inputs, throughput.current_deliveries(inputs))
     needed = ("delivery_id", "row_number", "feed_id", "reason_for_variance", *_THROUGHPUT_VALUES)
     accepted = materialize(accepted.selectExpr(*needed))
-    product_flows = standardize_flow(stage_flow(accepted)).where(IS_PRODUCT_FLOW)
+    product_flows = standardize_flow(stage_flow(accepted).where(IS_PRODUCT_FLOW))
     return product_flows, standardize_capacity(stage_capacity(accepted), inputs["feed_contracts"])
 
 

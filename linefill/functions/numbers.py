@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linefill.functions import ColumnOrName
+from linefill.functions import ColumnOrName, as_column
 
 BARRELS_PER_CUBIC_METRE = 6.2898
 # Throughput files state thousands of cubic metres per day.
@@ -29,4 +29,7 @@ def integer(text: ColumnOrName) -> Column:
 
 
 def _whole_text_as_double(text: ColumnOrName, pattern: str) -> Column:
-    return F.regexp_extract(text, rf"(?U)^\s*+({pattern})\s*+\z", 1).try_cast("double")
+    text = as_column(text)
+    # Few values are padded, and a mere test costs about half as much as an extraction.
+    unpadded = F.regexp_extract(text, rf"(?U)^\s*+({pattern})\s*+\z", 1)
+    return F.when(text.rlike(rf"^{pattern}\z"), text).otherwise(unpadded).try_cast("double")

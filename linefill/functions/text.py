@@ -15,6 +15,12 @@ def tidy(text: ColumnOrName, already_tidy: Column | None = None) -> Column:
     return cleaned if already_tidy is None else F.when(already_tidy, as_column(text)).otherwise(cleaned)
 
 
+def is_plainly_tidy(name: str) -> Column:
+    """A test without regex for ``already_tidy``: the column is ASCII and has only single inner spaces."""
+    untidy = " OR ".join(f"contains({name}, '{space}')" for space in ("  ", *"\t\n\v\f\r"))
+    return F.expr(f"octet_length({name}) = length(trim({name})) AND NOT ({untidy})")
+
+
 def tidy_or_null(text: ColumnOrName) -> Column:
     """Tidy text, or null where nothing is left."""
     return F.nullif(tidy(text), F.lit(""))

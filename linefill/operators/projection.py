@@ -11,6 +11,9 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     Catalyst pushes a filter below a projection by copying the projected expressions into it, which would repeat
     each regex for every mention. A filter cannot pass the generator that yields its columns, so the new columns
     go through a one-row generator. Filters on the other columns still reach the scan.
+
+    The generator also starts a new method in Spark's generated code. That matters for long chains of checks: the
+    JVM doesn't compile methods above 8,000 bytes, and interpreting them is more than twice as slow.
     """
     others = [name for name in rows.columns if name not in columns]
     return rows.withColumns(dict(columns)).selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linefill.facts.flow import IS_EXPORT_OR_MIXED, line_names
+from linefill.facts.flow import IS_EXPORT_OR_MIXED
 from linefill.facts.published import current_product_flows, current_product_flows_and_capacity
 from linefill.functions.coordinates import DEGREES_CRS
+from linefill.functions.labels import with_line_names
 from linefill.geo import locations, shapes
 from linefill.geo.centerlines import derive_centerlines
 from linefill.geo.locations import LOCATION
@@ -148,7 +149,8 @@ def _locations(inputs: Inputs) -> DataFrame:
 
 
 def _with_line_names(features: DataFrame, inputs: Inputs) -> DataFrame:
-    return features.join(inputs["feed_contracts"].withColumns(line_names("pipeline_name")), "feed_id")
+    lines = with_line_names(inputs["feed_contracts"])
+    return features.join(lines.selectExpr("feed_id", "line_id AS pipeline_id", "line_name AS pipeline_name"), "feed_id")
 
 
 def _stored(rows: DataFrame, outputs: Outputs, name: str) -> DataFrame:

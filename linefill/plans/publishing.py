@@ -50,7 +50,8 @@ def stage_capacity(
     """
     inputs, outputs = _of_source(Inputs(spark, input_dir), source_name), Outputs(spark, output_dir, transformed_at)
     deliveries = throughput.usable_deliveries(inputs)
-    groups = materialize(capacity.capacity_groups(throughput.accepted_rows(inputs, deliveries)))
+    accepted = throughput.accepted_rows(inputs, deliveries, capacity.BEARS_ON_CAPACITY)
+    groups = materialize(capacity.capacity_groups(accepted))
     by_feed = gather_by_feed(groups, position="first_row_number")
     concurrently(
         spark,

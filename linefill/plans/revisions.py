@@ -6,9 +6,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefill.facts.capacity import UTILIZATION, stage_capacity
-from linefill.facts.flow import IS_PRODUCT_FLOW, NATURAL_KEY, stage_flow
-from linefill.facts.published import ValidatedSources, summarize_facts
+from linefill.facts.capacity import UTILIZATION
+from linefill.facts.flow import IS_PRODUCT_FLOW, NATURAL_KEY
+from linefill.facts.published import ValidatedSources, capacity_of, flow_of, summarize_facts
 from linefill.facts.workbooks import production_facts
 from linefill.history import changes
 from linefill.history.loads import CumulativeTable, FactArchive
@@ -87,7 +87,7 @@ def capacity_versions(spark: SparkSession, input_dir: str, output_dir: str | Non
     steps = materialize(changes.consecutive(deliveries).join(pending, "delivery_id"))
     if not (table.manifest.exists() and steps.isEmpty()):
         compared = steps.selectExpr("explode(array(delivery_id, previous_delivery_id)) AS delivery_id")
-        capacity = stage_capacity(throughput.accepted_rows(inputs, deliveries.join(compared, "delivery_id", "left_semi")))
+        capacity = capacity_of(inputs, deliveries.join(compared, "delivery_id", "left_semi"))
         table.store(changes.extend_versions(table.rows_to_continue(steps), capacity, steps), steps, deliveries)
     return table.read()
 
@@ -99,7 +99,7 @@ def capacity_as_of(spark: SparkSession, input_dir: str, cutoffs: Sequence[date]
     known = deliveries.withColumn("as_of", F.explode(F.lit(list(cutoffs)))).where("retrieved_on < as_of")
     chosen = latest_per_key(known.select("as_of", "feed_id", *DELIVERY_ORDER), ["as_of", "feed_id"], DELIVERY_ORDER)
     chosen = materialize(chosen.select("as_of", "delivery_id"))
-    capacity = stage_capacity(throughput.accepted_rows(inputs, deliveries.join(chosen, "delivery_id", "left_semi")))
+    capacity = capacity_of(inputs, deliveries.join(chosen, "delivery_id", "left_semi"))
     return capacity.join(chosen, "delivery_id").selectExpr(
         "as_of", "feed_id", "delivery_id", "date", "capacity_basis", *changes.VERSIONED_MEASURES, UTILIZATION
     )
@@ -122,4 +122,4 @@ def quarantine_resolution(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _product_flows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
-    return stage_flow(throughput.accepted_rows(inputs, deliveries)).where(IS_PRODUCT_FLOW)
+    return flow_of(inputs, deliveries).where(IS_PRODUCT_FLOW)

@@ -107,8 +107,8 @@ def rail_row_checks(spark: SparkSession, input_dir: str) -> DataFrame:
 def check_join_cardinality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the months in which several accepted helper rows compete for one capacity figure."""
     inputs = Inputs(spark, input_dir)
-    accepted = throughput.accepted_rows(inputs, throughput.usable_deliveries(inputs))
-    return competing_summaries(capacity_groups(accepted.where("is_helper")))
+    accepted = throughput.accepted_rows(inputs, throughput.usable_deliveries(inputs), needed="is_helper")
+    return competing_summaries(capacity_groups(accepted))
 
 
 def quarantine_throughput(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,13 @@
-"""Capacity figures and alerts that follow the ledger. Ledger order decides, whatever the order of arrival."""
+"""Capacity figures and alerts that follow the ledger. Ledger order decides, whatever the order of arrival.
+
+A delivery is judged once, when its ledger entry arrives, so its rows must be complete by then.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefill.facts.capacity import IS_FULL, UTILIZATION, stage_capacity
+from linefill.facts.capacity import IS_FULL, UTILIZATION
+from linefill.facts.published import capacity_of
 from linefill.history.changes import CAPACITY_KEY
 from linefill.ledger import DELIVERY_ORDER, DELIVERY_POSITION, after_stored, current, latest_per_feed
 from linefill.operators.keys import stack
@@ -27,7 +31,7 @@ def stream_publish_capacity(
     def publish(announced: DataFrame, _batch_id: int) -> None:
         screened = throughput.screen_deliveries(inputs.using(deliveries=announced))
         newer = materialize(after_stored(current(screened), manifest))
-        rows = stage_capacity(throughput.accepted_rows(inputs, newer)).select(
+        rows = capacity_of(inputs, newer).select(
             *("feed_id", "delivery_id", "date", "capacity_basis", "capacity_scope"),
             *("total_throughput_m3_d", "available_capacity_m3_d", UTILIZATION),
         )
@@ -53,7 +57,7 @@ def stream_utilization_alerts(
         usable = throughput.usable_deliveries(inputs.using(deliveries=announced))
         seen = [usable.select("feed_id", *DELIVERY_ORDER)]
         sightings = [
-            stage_capacity(throughput.accepted_rows(inputs, usable))
+            capacity_of(inputs, usable)
             .where(IS_FULL)
             .join(usable.select(*DELIVERY_ORDER), "delivery_id")
             .selectExpr(

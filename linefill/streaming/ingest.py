@@ -10,7 +10,6 @@ from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
 from linefill.streaming.runner import DEFAULT_BATCHES, TableFollower
 from linefill.validation import throughput
-from linefill.validation.rules import issue_list
 
 
 def stream_ingest_files(
@@ -47,9 +46,8 @@ def stream_validate_throughput(
     key = ["delivery_id", *throughput.UNIQUE_KEY]
 
     def validate(records: DataFrame, batch_id: int) -> None:
-        rows = throughput.with_values(records.drop("feed_id").join(deliveries, "delivery_id"))
         tallies = (
-            rows.withColumn("errors", issue_list(throughput.ROW_RULES))
+            throughput.with_errors(records.drop("feed_id").join(deliveries, "delivery_id"))
             .groupBy(*key)
             .agg(F.expr("count(*) AS copies"), F.expr("count_if(errors != '') AS faulty"))
         )

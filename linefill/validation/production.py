@@ -1,6 +1,8 @@
 """Validation of production workbooks: one row per month, 20 measures, and a report date on the annual sheet."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linefill.functions.dates import month_of_label, report_date, utc_date
@@ -45,16 +47,13 @@ def judge_rows(inputs: Inputs) -> DataFrame:
     rows = sheet_rows(inputs, PRODUCTION_SHEET).where(_any_filled(PRODUCTION_MEASURES))
     dated = with_columns_once(rows, {"month": month_of_label("month_label")})
     component_sum = " + ".join(f"coalesce({name}_number, 0)" for name in PRODUCTION_COMPONENTS)
-    return (
-        dated.join(repeated_keys(dated, ["delivery_id", "month"]), ["delivery_id", "month"], "left")
-        .withColumns({f"{name}_number": number(name) for name in PRODUCTION_MEASURES})
-        .selectExpr(
-            "*",
-            "month IS NULL OR month > retrieved_on OR coalesce(row_number > first_row_number, false) AS bad_month",
-            f"{component_sum} AS component_sum",
-        )
-        .withColumns({"errors": issue_list(ERROR_RULES), "warnings": issue_list([RECONCILIATION_RULE])})
+    repeats = materialize(repeated_keys(dated, ["delivery_id", "month"]))
+    values = with_columns_once(dated.join(repeats, ["delivery_id", "month"], "left"), _numbers()).selectExpr(
+        "*",
+        "month IS NULL OR month > retrieved_on OR coalesce(row_number > first_row_number, false) AS bad_month",
     )
+    summed = with_columns_once(values, {"component_sum": F.expr(component_sum)})
+    return with_columns_once(summed, {"errors": issue_list(ERROR_RULES), "warnings": issue_list([RECONCILIATION_RULE])})
 
 
 def report_metadata(inputs: Inputs) -> DataFrame:
@@ -106,5 +105,10 @@ def validate(inputs: Inputs) -> Validation:
     return conclude("production", SOURCE_COLUMNS, rows, described, REPORT_DATE_RULE)
 
 
+@cache
+def _numbers() -> dict[str, Column]:
+    return {f"{name}_number": number(name) for name in PRODUCTION_MEASURES}
+
+
 def _any_filled(columns: tuple[str, ...]) -> str:
     return is_filled(f"concat_ws('', {', '.join(columns)})")

@@ -5,13 +5,15 @@ key, but are exempt from the checks of direction, trade type, position and measu
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linefill.functions.dates import iso_date, utc_date
+from linefill.functions.labels import with_line_names
 from linefill.functions.numbers import integer, number
-from linefill.functions.text import tidy
+from linefill.functions.text import is_plainly_tidy, tidy
 from linefill.ledger import current
 from linefill.operators.keys import repeated_keys
 from linefill.operators.projection import with_columns_once
@@ -34,6 +36,7 @@ from linefill.vocabulary import DIRECTIONS, PRODUCTS, THROUGHPUT_HEADERS, THROUG
 SOURCE_COLUMNS = tuple(THROUGHPUT_HEADERS)
 # No two rows of a delivery may agree in all of these. Dates compare as text, so 2024-3-1 differs from 2024-03-01.
 UNIQUE_KEY = ("date_label", "pipeline_label", "key_point_label", "product_label", "keyed_trade_type")
+_DELIVERY_KEY = ["delivery_id", *UNIQUE_KEY]
 
 STRUCTURE_RULES = (
     Rule("file_missing", "file", "file_missing"),
@@ -107,7 +110,6 @@ MEASURE_RULES = only_where(
 )
 
 ROW_RULES = (*DATE_RULES, *LABEL_RULES, *MEASURE_RULES)
-DUPLICATE_RULE = Rule("duplicate_key", "key", "copies IS NOT NULL")
 
 # Source column -> the column that holds its tidy text.
 LABEL_COLUMNS = {
@@ -121,15 +123,12 @@ LABEL_COLUMNS = {
 
 
 def with_contract(deliveries: DataFrame, feed_contracts: DataFrame) -> DataFrame:
-    """The throughput deliveries, each with all that its rows are checked against."""
-    renamed = {"company": "contract_company", "pipeline_name": "contract_pipeline"}
-    return deliveries.join(feed_contracts.withColumnsRenamed(renamed), "feed_id").withColumns(
-        {
-            "retrieved_on": utc_date("retrieved_at"),
-            "usual_company": tidy("contract_company"),
-            "usual_pipeline": tidy("contract_pipeline"),
-        }
+    """The throughput deliveries, each with all that its rows are checked against and published under."""
+    terms = with_line_names(feed_contracts).withColumns(
+        {"usual_company": tidy("company"), "usual_pipeline": tidy("pipeline_name")}
     )
+    renamed = terms.withColumnsRenamed({"company": "contract_company", "pipeline_name": "contract_pipeline"})
+    return deliveries.join(renamed, "feed_id").withColumn("retrieved_on", utc_date("retrieved_at"))
 
 
 def screen_deliveries(inputs: Inputs) -> DataFrame:
@@ -172,36 +171,43 @@ def with_labels(rows: DataFrame) -> DataFrame:
     return rows.withColumns(_labels()).selectExpr("*", *_LABEL_MEANINGS)
 
 
-def with_values(rows: DataFrame) -> DataFrame:
-    """Add the labels, the ``date`` and each measure as ``<name>_number``: all that the rules look at."""
-    return with_labels(rows).withColumns(_numbers())
+def with_errors(rows: DataFrame) -> DataFrame:
+    """Add the labels, the ``date``, each measure as ``<name>_number``, and the ``errors`` a row shows on its own."""
+    labelled = with_columns_once(rows, _labels()).selectExpr("*", *_LABEL_MEANINGS)
+    return with_columns_once(with_columns_once(labelled, _numbers()), {"errors": issue_list(ROW_RULES)})
 
 
 def list_issues(inputs: Inputs, rules: Sequence[Rule]) -> DataFrame:
-    """One row per issue under ``rules``, over the rows of all deliveries in the ledger, whatever their headers."""
-    rows = with_values(rows_of(inputs, materialize(screen_deliveries(inputs))))
-    return one_row_per_issue(rows.withColumn("errors", issue_list(rules)), "errors")
+    """One row per issue under ``rules``, over the rows of all deliveries in the ledger, whatever their headers.
+
+    Only the columns that these rules look at are read and parsed.
+    """
+    rows = with_labels(rows_of(inputs, materialize(screen_deliveries(inputs)))).withColumns(_numbers())
+    return one_row_per_issue(with_columns_once(rows, {"errors": issue_list(rules)}), "errors")
 
 
 def duplicate_keys(rows: DataFrame) -> DataFrame:
     """The unique keys that several rows of one delivery share; few enough, as a rule, to be broadcast."""
-    return materialize(repeated_keys(with_labels(rows), ["delivery_id", *UNIQUE_KEY]))
+    return materialize(repeated_keys(with_labels(rows), _DELIVERY_KEY))
 
 
 def judge_rows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
     """The rows of the given screened deliveries with their values and ``errors``. No copy of a repeated key passes."""
     rows = rows_of(inputs, deliveries)
-    return (
-        with_columns_once(rows, _labels() | _numbers())
-        .selectExpr("*", *_LABEL_MEANINGS)
-        .join(duplicate_keys(rows), ["delivery_id", *UNIQUE_KEY], "left")
-        .withColumn("errors", issue_list([*ROW_RULES, DUPLICATE_RULE]))
-    )
+    errors = "IF(copies IS NULL, errors, concat_ws(',', nullif(errors, ''), 'duplicate_key:key'))"
+    return with_errors(rows).join(duplicate_keys(rows), _DELIVERY_KEY, "left").withColumn("errors", F.expr(errors))
 
 
-def accepted_rows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
-    """The judged rows without an error."""
-    return judge_rows(inputs, deliveries).where("errors = ''")
+def accepted_rows(inputs: Inputs, deliveries: DataFrame, needed: str | None = None) -> DataFrame:
+    """The judged rows without an error.
+
+    ``needed`` spares the checking of rows that the caller has no use for. It is a SQL condition on the contract and
+    the unique key alone, so that it keeps or drops all copies of a key alike.
+    """
+    rows = rows_of(inputs, deliveries)
+    if needed:
+        rows = with_labels(rows).where(needed).selectExpr(*rows.columns)
+    return with_errors(rows).where("errors = ''").join(duplicate_keys(rows), _DELIVERY_KEY, "left_anti")
 
 
 def validate(inputs: Inputs, keep: Sequence[str] = ()) -> Validation:
@@ -220,18 +226,20 @@ _LABEL_MEANINGS = (
 )
 
 
+@cache
 def _labels() -> dict[str, Column]:
     return {
-        "date_label": tidy("date_text"),
+        "date_label": tidy("date_text", is_plainly_tidy("date_text")),
         "company_label": tidy("company", F.expr("company = usual_company")),
         "pipeline_label": tidy("pipeline_name", F.expr("pipeline_name = usual_pipeline")),
-        "key_point_label": tidy("key_point"),
+        "key_point_label": tidy("key_point", is_plainly_tidy("key_point")),
         "product_label": tidy("product", F.expr(f"product IN {sql_list(PRODUCTS)}")),
         "direction_label": tidy("direction_of_flow", F.expr(f"direction_of_flow IN {sql_list(DIRECTIONS)}")),
         "trade_type_label": tidy("trade_type", F.expr(f"trade_type IN {sql_list(TRADE_TYPES)}")),
     }
 
 
+@cache
 def _numbers() -> dict[str, Column]:
     calendar = {"date": iso_date("date_text"), "month_number": integer("month_text"), "year_number": integer("year_text")}
     return calendar | {f"{name}_number": number(name) for name in THROUGHPUT_MEASURES}

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -26,9 +27,23 @@ def defined(name: str, input_dir: str) -> pa.Table:
 
 
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
-    """All rows as tuples, with timestamps aware of their zone."""
+    """All rows as tuples, with timestamps in UTC."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    in_utc = pa.timestamp("us", "UTC")
+    columns = (column.cast(in_utc) if pa.types.is_timestamp(column.type) else column for column in table.columns)
+    return list(zip(*(column.to_pylist() for column in columns)))
+
+
+def keyed(rows: DataFrame, key: str, *columns: str) -> dict:
+    """The given SQL expressions by the value of a unique key: one value, or a tuple of several."""
+    selected = tuples(rows.selectExpr(key, *columns))
+    assert len({row[0] for row in selected}) == len(selected), f"{key} repeats"
+    return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in selected}
+
+
+def stored_files(folder: str) -> set[Path]:
+    """Every file below a folder."""
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -39,10 +54,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_as_defined(result: DataFrame, name: str, input_dir: str) -> None:
+def assert_as_defined(result: pa.Table | DataFrame, name: str, input_dir: str) -> None:
     """The result has the columns and rows of the SQL definition ``name``."""
     expected = defined(name, input_dir)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names
     assert_same_rows(tuples(result), tuples(expected))
 
 

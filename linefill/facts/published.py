@@ -1,7 +1,6 @@
 """The four fact tables in their published form, computed from the inputs without storing anything."""
 
-from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +31,6 @@ _THROUGHPUT_VALUES = (
     *("committed_volume_number", "uncommitted_volume_number", "available_capacity_number"),
     *("report_style", "benchmark_point", "line_name", "line_id", "alias_label", "alias_name"),
 )
-# Kind of source -> a validation whose rows can be transformed.
-VALIDATORS = {
-    "throughput": partial(throughput.validate, keep=_THROUGHPUT_VALUES),
-    "production": production.validate,
-    "rail": rail.validate,
-}
 
 
 def flow_of(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
@@ -86,8 +79,7 @@ def current_rail(inputs: Inputs) -> DataFrame:
     return rail_facts(validation.accepted(), current(validation.verdicts))
 
 
-@dataclass(frozen=True)
-class ValidatedSources:
+class ValidatedSources(NamedTuple):
     """The validations of all three kinds of source, from which the facts of any deliveries can be drawn."""
 
     throughput: Validation
@@ -97,13 +89,13 @@ class ValidatedSources:
     @classmethod
     def of(cls, inputs: Inputs) -> "ValidatedSources":
         """Validate the three kinds side by side."""
-        return cls(*concurrently(inputs.spark, *(partial(validate, inputs) for validate in VALIDATORS.values())))
-
-    def verdicts(self) -> DataFrame:
-        """The verdict on every delivery."""
-        shared = ("delivery_id", "feed_id", "retrieved_at", "run_id", "digest")
-        counts = ("total_rows", "passed_rows", "rejected_rows", "fatal")
-        return stack(part.verdicts.selectExpr(*shared, *counts) for part in (self.throughput, self.production, self.rail))
+        validations = concurrently(
+            inputs.spark,
+            lambda: throughput.validate(inputs, keep=_THROUGHPUT_VALUES),
+            lambda: production.validate(inputs),
+            lambda: rail.validate(inputs),
+        )
+        return cls(*validations)
 
     def workbook_verdicts(self, deliveries: DataFrame) -> DataFrame:
         """The verdicts, with report metadata, on the workbooks among ``deliveries``."""

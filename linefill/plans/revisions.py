@@ -18,6 +18,7 @@ from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
 from linefill.validation import production, throughput
+from linefill.validation.result import all_verdicts
 
 QUARTERLY_CUTOFFS = (date(2025, 10, 1), date(2026, 1, 1), date(2026, 4, 1), date(2026, 7, 1))
 
@@ -61,7 +62,7 @@ def load_facts_by_run(
     """Archive the facts of every usable delivery, reload each feed's current one, and sum up what is stored."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir, transformed_at)
     sources, archive = ValidatedSources.of(inputs), FactArchive(outputs)
-    usable = sources.verdicts().where("NOT fatal")
+    usable = all_verdicts(sources).where("NOT fatal")
     for deliveries in (usable, latest_per_feed(usable)):
         runs = deliveries.select("delivery_id", "run_id")
         facts = sources.facts(deliveries, inputs["feed_contracts"])

@@ -1,20 +1,21 @@
 """Jobs that validate deliveries, record the outcome and explain what went wrong."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefill.facts.capacity import capacity_groups, competing_summaries
-from linefill.operators.keys import stack
+from linefill.ledger import mark_current
 from linefill.operators.slices import gather_by_feed
 from linefill.session import concurrently
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
 from linefill.validation import production, rail, throughput
-from linefill.validation.records import ValidationRecords, issues_per_delivery, quarantine_rows, record
-from linefill.validation.result import count_by_rule
+from linefill.validation.records import ValidationRecords, issues_per_delivery, quarantine_rows
+from linefill.validation.result import Validation, all_issues, all_verdicts, count_by_rule, warn_of_shrinkage
 from linefill.validation.rules import message, one_row_per_issue, sql_list
 from linefill.vocabulary import DIRECTIONS, PRODUCTION_COMPONENTS, PRODUCTS, TRADE_TYPES
 
@@ -29,23 +30,20 @@ _WORKBOOK_REPORT = (*_COUNTS, "nullif(split_part(errors, ':', 1), '') AS fatal_r
 
 def validate_throughput(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and record every throughput delivery, and return the counts and verdict of each."""
-    inputs = Inputs(spark, input_dir)
-    validation = record(throughput.validate(inputs), inputs, Outputs(spark, output_dir))
-    return validation.verdicts.selectExpr(*_COUNTS, "issue_count", "fatal", "is_current")
+    verdicts = _recorded(throughput.validate, Inputs(spark, input_dir), Outputs(spark, output_dir))
+    return verdicts.selectExpr(*_COUNTS, "issue_count", "fatal", "is_current")
 
 
 def validate_production(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and record every production workbook, and return the counts and verdict of each."""
-    inputs = Inputs(spark, input_dir)
-    validation = record(production.validate(inputs), inputs, Outputs(spark, output_dir))
-    return validation.verdicts.selectExpr(*_WORKBOOK_REPORT)
+    verdicts = _recorded(production.validate, Inputs(spark, input_dir), Outputs(spark, output_dir))
+    return verdicts.selectExpr(*_WORKBOOK_REPORT)
 
 
 def validate_rail(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and record every rail workbook, and return the counts and verdict of each."""
-    inputs = Inputs(spark, input_dir)
-    validation = record(rail.validate(inputs), inputs, Outputs(spark, output_dir))
-    return validation.verdicts.selectExpr(*_WORKBOOK_REPORT)
+    verdicts = _recorded(rail.validate, Inputs(spark, input_dir), Outputs(spark, output_dir))
+    return verdicts.selectExpr(*_WORKBOOK_REPORT)
 
 
 def throughput_date_issues(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -78,14 +76,16 @@ def throughput_duplicate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def production_row_issues(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the errors of production rows, and warn where components don't add up to the reported total."""
-    issues = one_row_per_issue(production.judge_rows(Inputs(spark, input_dir)), "errors", "warnings")
+    inputs = Inputs(spark, input_dir)
+    issues = one_row_per_issue(production.judge_rows(inputs, inputs["deliveries"]), "errors", "warnings")
     difference = "IF(severity = 'warning', round(component_sum - canada_total_number, 6), NULL) AS difference"
     return issues.selectExpr("delivery_id", "row_number", "rule", "field", "severity", difference)
 
 
 def explain_total_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each production total that doesn't add up, with the component that was probably left out of it."""
-    mismatches = one_row_per_issue(production.judge_rows(Inputs(spark, input_dir)), "warnings")
+    inputs = Inputs(spark, input_dir)
+    mismatches = one_row_per_issue(production.judge_rows(inputs, inputs["deliveries"]), "warnings")
     suspects = " ".join(
         f"WHEN abs({name}_number - (component_sum - canada_total_number)) <= {OMISSION_TOLERANCE} THEN '{name}'"
         for name in PRODUCTION_COMPONENTS
@@ -98,7 +98,8 @@ def explain_total_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rail_row_checks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Date each rail row by carrying the year down its sheet, and give its first error."""
-    return rail.judge_rows(Inputs(spark, input_dir)).selectExpr(
+    inputs = Inputs(spark, input_dir)
+    return rail.judge_rows(inputs, inputs["deliveries"]).selectExpr(
         *("delivery_id", "row_number", "date", "volume_number AS volume_m3_per_day"),
         "nullif(split_part(errors, ':', 1), '') AS rule",
     )
@@ -120,21 +121,18 @@ def quarantine_throughput(spark: SparkSession, input_dir: str, output_dir: str |
     screened = materialize(throughput.screen_deliveries(inputs))
     rejected = throughput.judge_rows(inputs, screened.where("NOT fatal")).where("errors != ''")
     quarantined = materialize(quarantine_rows(rejected, throughput.SOURCE_COLUMNS))
-    records = ValidationRecords(Outputs(spark, output_dir), "throughput")
+    records = ValidationRecords(Outputs(spark, output_dir))
     entries = screened.selectExpr("delivery_id", "CAST(NULL AS bigint) AS digest")
-    records.quarantine_manifest.replace(entries, {records.quarantine: gather_by_feed(quarantined)})
+    records.quarantine_manifest.replace(entries, {records.quarantine["throughput"]: gather_by_feed(quarantined)})
     return quarantined
 
 
 def validation_issue_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the issues of all sources per delivery and rule, and store both the full list and the counts."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-
-    def issues_found(validate) -> DataFrame:
-        return validate(inputs).with_history(inputs).issues()
-
     validators = (throughput.validate, production.validate, rail.validate)
-    issues = materialize(stack(concurrently(spark, *(partial(issues_found, validate) for validate in validators))))
+    validations = concurrently(spark, *(partial(validate, inputs) for validate in validators))
+    issues = materialize(all_issues(validations, warn_of_shrinkage(all_verdicts(validations), inputs)))
     counts = materialize(count_by_rule(issues))
     concurrently(
         spark,
@@ -187,6 +185,10 @@ def suggest_label_repairs(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def _recorded(validate: Callable[[Inputs], Validation], inputs: Inputs, outputs: Outputs) -> DataFrame:
+    return mark_current(ValidationRecords(outputs).write([validate(inputs)], inputs))
+
+
 def _label_issues(inputs: Inputs) -> DataFrame:
     tested = " ".join(f"WHEN '{field}' THEN {label}" for field, label in throughput.LABEL_COLUMNS.items())
     issues = throughput.list_issues(inputs, throughput.LABEL_RULES)

@@ -116,7 +116,7 @@ class Manifest:
     def read(self, table: StoredTable, schema: Schema = None) -> DataFrame:
         """The current rows of ``table``."""
         loads = self.log.loads()
-        rows = table.scan(loads, schema)
+        rows = table.scan(sorted(set(loads) & set(table.loads())), schema)
         if len(loads) > 1:
             newest = self.log.scan(loads).groupBy(*self.key).max("load").toDF(*self.key, "load")
             rows = rows.join(newest, [*self.key, "load"], "left_semi").select(rows.columns)

@@ -4,24 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefill import intake
-from linefill.plans.refresh import validate_and_record
+from linefill.facts.published import ValidatedSources
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
 from linefill.streaming.runner import DEFAULT_BATCHES, TableFollower
 from linefill.validation import throughput
+from linefill.validation.records import ValidationRecords
 
 
 def stream_ingest_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Read, validate and record CSV and XLSX files as they land, each exactly once; one row per file."""
+    """Read, validate and record CSV and XLSX files as they land, each exactly once; one row per file.
+
+    Files come in any order, so each is judged on its own, without comparing its row count with earlier ones.
+    """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir).below("streams/ingest_files")
     files = outputs.manifest("files", "file_id")
 
     def ingest(landed: DataFrame, _batch_id: int) -> None:
-        arrived = Inputs(landed.sparkSession, input_dir, {"landed_files": landed})
-        verdicts = validate_and_record(intake.as_deliveries(arrived), outputs).verdicts()
+        arrived = intake.as_deliveries(inputs.using(landed_files=landed))
+        verdicts = ValidationRecords(outputs).write(ValidatedSources.of(arrived), arrived, compare_counts=False)
         counts = ("total_rows", "passed_rows", "rejected_rows", "fatal")
         files.replace(verdicts.selectExpr("delivery_id AS file_id", "feed_id", *counts), {})
 

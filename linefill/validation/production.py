@@ -10,11 +10,12 @@ from linefill.functions.numbers import number
 from linefill.ledger import deliveries_of_kind
 from linefill.operators.keys import repeated_keys
 from linefill.operators.projection import with_columns_once
+from linefill.session import concurrently
 from linefill.sources.tables import Inputs
 from linefill.storage.scratch import materialize
 from linefill.validation.result import Validation, row_digest, tally
 from linefill.validation.rules import Rule, is_filled, issue_list, only_where, optional_number
-from linefill.validation.workbooks import conclude, screen_workbooks, sheet_rows
+from linefill.validation.workbooks import IS_SOUND, conclude, rows_of, screen_workbooks
 from linefill.vocabulary import ANNUAL_SHEET_SUFFIX, PRODUCTION_COMPONENTS, PRODUCTION_MEASURES, PRODUCTION_SHEET
 
 SOURCE_COLUMNS = tuple(PRODUCTION_SHEET.headers)
@@ -39,12 +40,12 @@ RECONCILIATION_RULE = Rule(
 REPORT_DATE_RULE = Rule("report_date", "report_date", "problem IS NOT NULL")
 
 
-def judge_rows(inputs: Inputs) -> DataFrame:
-    """Every row that isn't a placeholder, with its ``month``, numbers, ``errors`` and ``warnings``.
+def judge_rows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
+    """The deliveries' rows but for placeholders, each with its ``month``, numbers, ``errors`` and ``warnings``.
 
     Of several rows that name one month the first stands, even if it fails another rule.
     """
-    rows = sheet_rows(inputs, PRODUCTION_SHEET).where(_any_filled(PRODUCTION_MEASURES))
+    rows = rows_of(inputs, PRODUCTION_SHEET, deliveries).where(_any_filled(PRODUCTION_MEASURES))
     dated = with_columns_once(rows, {"month": month_of_label("month_label")})
     component_sum = " + ".join(f"coalesce({name}_number, 0)" for name in PRODUCTION_COMPONENTS)
     repeats = materialize(repeated_keys(dated, ["delivery_id", "month"]))
@@ -99,10 +100,15 @@ def report_metadata(inputs: Inputs) -> DataFrame:
 
 def validate(inputs: Inputs) -> Validation:
     """Judge every production delivery. The verdicts carry the workbook's report metadata."""
-    rows = materialize(judge_rows(inputs).select("*", row_digest(SOURCE_COLUMNS)))
-    tallied = tally(screen_workbooks(inputs, PRODUCTION_SHEET), rows)
-    described = tallied.join(report_metadata(inputs).drop("feed_id"), "delivery_id").selectExpr("*", "false AS assumed")
-    return conclude("production", SOURCE_COLUMNS, rows, described, REPORT_DATE_RULE)
+
+    def judged() -> tuple[DataFrame, DataFrame]:
+        screened = screen_workbooks(inputs, PRODUCTION_SHEET)
+        rows = judge_rows(inputs, screened.where(IS_SOUND))
+        return screened, materialize(rows.select("*", row_digest(SOURCE_COLUMNS)))
+
+    (screened, rows), metadata = concurrently(inputs.spark, judged, lambda: materialize(report_metadata(inputs)))
+    described = tally(screened, rows).join(metadata.drop("feed_id"), "delivery_id").selectExpr("*", "false AS assumed")
+    return Validation("production", SOURCE_COLUMNS, rows, conclude(described, REPORT_DATE_RULE))
 
 
 @cache

@@ -10,11 +10,12 @@ from linefill.ledger import deliveries_of_kind
 from linefill.operators.keys import repeated_keys
 from linefill.operators.ordered import forward_fill
 from linefill.operators.slices import ROWS_PER_SLICE
+from linefill.session import concurrently
 from linefill.sources.tables import Inputs
 from linefill.storage.scratch import materialize
 from linefill.validation.result import Validation, row_digest, tally
 from linefill.validation.rules import Rule, is_filled
-from linefill.validation.workbooks import conclude, screen_workbooks, sheet_rows
+from linefill.validation.workbooks import IS_SOUND, conclude, rows_of, screen_workbooks
 from linefill.vocabulary import RAIL_SHEET
 
 # An update label holds one of these phrases and stands in the first columns of the data sheet.
@@ -26,8 +27,8 @@ REPORT_DATE_RULE = Rule("report_date", "report_date", "passed_rows = 0 OR stated
 ASSUMED_DATE_RULE = Rule("report_date_assumed", "report_date", "passed_rows > 0 AND assumed")
 
 
-def judge_rows(inputs: Inputs) -> DataFrame:
-    """Every row with a daily volume, with its ``date``, ``volume_number`` and first error.
+def judge_rows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
+    """The deliveries' rows that state a daily volume, each with its ``date``, ``volume_number`` and first error.
 
     The year is carried down before rows without volume are dropped, since it may be written on one of them. Text
     that is no year is carried down too, as year 0: the rows below it must not inherit an older year.
@@ -36,10 +37,10 @@ def judge_rows(inputs: Inputs) -> DataFrame:
         CASE WHEN year_number BETWEEN 1 AND 9999 AND year_number = rint(year_number) THEN CAST(year_number AS int)
              WHEN {is_filled("year_text")} THEN 0
         END AS year"""
-    rows = sheet_rows(inputs, RAIL_SHEET).withColumn("year_number", number("year_text")).selectExpr("*", own_year)
+    rows = rows_of(inputs, RAIL_SHEET, deliveries).withColumn("year_number", number("year_text"))
     block = F.expr(f"row_number DIV {ROWS_PER_SLICE}")
     dated = materialize(
-        forward_fill(rows, "year", by=["delivery_id"], order=["row_number"], block=block)
+        forward_fill(rows.selectExpr("*", own_year), "year", by=["delivery_id"], order=["row_number"], block=block)
         .where(is_filled("volume_m3_per_day"))
         .withColumns({"month": month_of_name(tidy("month_name")), "volume_number": number("volume_m3_per_day")})
         .selectExpr("*", "IF(year > 0 AND month > 0, make_date(year, month, 1), NULL) AS date")
@@ -81,14 +82,16 @@ def update_labels(inputs: Inputs) -> DataFrame:
 def validate(inputs: Inputs) -> Validation:
     """Judge every rail delivery. The verdicts carry its update date, marked ``assumed`` where none was found."""
     source_columns = tuple(name for name in inputs["rail_rows"].columns if name not in ("delivery_id", "row_no"))
-    rows = judge_rows(inputs).select("*", row_digest(source_columns))
-    tallied = tally(
-        screen_workbooks(inputs, RAIL_SHEET),
-        rows,
-        "max(date) AS latest_dated_month",
-        "max(date) FILTER (WHERE errors = '') AS latest_data_month",
-    )
-    described = tallied.join(update_labels(inputs).drop("feed_id"), "delivery_id").withColumns(
+
+    def judged() -> tuple[DataFrame, DataFrame]:
+        screened = screen_workbooks(inputs, RAIL_SHEET)
+        rows = judge_rows(inputs, screened.where(IS_SOUND))
+        return screened, materialize(rows.select("*", row_digest(source_columns)))
+
+    (screened, rows), labels = concurrently(inputs.spark, judged, lambda: materialize(update_labels(inputs)))
+    latest_months = ("max(date) AS latest_dated_month", "max(date) FILTER (WHERE errors = '') AS latest_data_month")
+    tallied = tally(screened, rows, *latest_months)
+    described = tallied.join(labels.drop("feed_id"), "delivery_id").withColumns(
         {
             "assumed": F.expr("report_date IS NULL"),
             "stated_day": utc_date("report_date"),
@@ -97,4 +100,4 @@ def validate(inputs: Inputs) -> Validation:
             "report_sheet": F.lit(RAIL_SHEET.sheet),
         }
     )
-    return conclude("rail", source_columns, rows, described, REPORT_DATE_RULE, ASSUMED_DATE_RULE)
+    return Validation("rail", source_columns, rows, conclude(described, REPORT_DATE_RULE, ASSUMED_DATE_RULE))

@@ -1,19 +1,24 @@
 """The outcome of validating all deliveries of one kind, in a form that the three kinds share."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linefill.ledger import DELIVERY_ORDER, mark_current, with_previous_delivery
+from linefill.ledger import with_previous_delivery
 from linefill.operators.keys import stack
+from linefill.operators.slices import ROWS_PER_SLICE
 from linefill.sources.count_log import last_logged_counts
 from linefill.sources.tables import Inputs
-from linefill.storage.scratch import materialize
 from linefill.validation.rules import count_issues, one_row_per_issue
 
 EXAMPLE_ROWS_PER_RULE = 3
 
+_LEDGER_ENTRY = ("delivery_id", "feed_id", "raw_filename", "retrieved_at", "run_id")
+_TALLY = ("total_rows", "passed_rows", "rejected_rows", "row_errors", "row_warnings", "digest")
+_VERDICT = ("structure_errors", "errors", "warnings", "fatal")
+
 
 @dataclass(frozen=True)
 class Validation:
@@ -37,40 +42,6 @@ class Validation:
         """The rows with an error."""
         return self.rows.where("errors != ''")
 
-    def issues(self) -> DataFrame:
-        """Every error and warning; ``row_number`` is null for those on a whole delivery."""
-        shared = ["delivery_id", "feed_id", "errors", "warnings"]
-        lists = stack([self.rows.selectExpr(*shared, "row_number"), self.verdicts.selectExpr(*shared)])
-        issues = one_row_per_issue(lists.where("errors != '' OR warnings != ''"), "errors", "warnings")
-        return issues.selectExpr("delivery_id", "feed_id", "row_number", "rule", "field", "severity")
-
-    def with_history(self, inputs: Inputs) -> "Validation":
-        """Set each verdict against the feed's other deliveries: warn of shrinkage and mark the current one.
-
-        A feed's first delivery is compared with the last count in the log that preceded the ledger. With all
-        warnings known, the verdicts also gain ``warned_rows`` (a count of warnings) and ``issue_count``.
-        """
-        logged = last_logged_counts(inputs["count_history"]).selectExpr("source_name", "total_rows AS logged_rows")
-        logged = inputs["feeds"].join(logged, "source_name").select("feed_id", "logged_rows")
-        totals = self.verdicts.select("feed_id", "total_rows", *DELIVERY_ORDER)
-        baselines = (
-            with_previous_delivery(totals, "total_rows", "previous_rows")
-            .join(logged, "feed_id", "left")
-            .selectExpr("delivery_id", "coalesce(previous_rows, logged_rows) AS previous_rows")
-        )
-        warnings = """
-            IF(structure_errors = '' AND total_rows < previous_rows,
-               concat_ws(',', nullif(warnings, ''), 'row_count_decrease:total_rows'),
-               warnings)"""
-        verdicts = (
-            mark_current(self.verdicts)
-            .join(baselines, "delivery_id")
-            .withColumn("warnings", F.expr(warnings))
-            .selectExpr("*", f"row_warnings + {count_issues('warnings')} AS warned_rows")
-            .selectExpr("*", f"row_errors + {count_issues('errors')} + warned_rows AS issue_count")
-        )
-        return replace(self, verdicts=materialize(verdicts))
-
 
 def row_digest(source_columns: tuple[str, ...]) -> Column:
     """A fingerprint of a row's values and errors, by which a rerun recognizes deliveries that haven't changed."""
@@ -91,29 +62,64 @@ def tally(screened: DataFrame, rows: DataFrame, *more_aggregates: str) -> DataFr
         "digest": "bit_xor(digest)",
     }
     aggregates = [*(f"{sql} AS {name}" for name, sql in counts.items()), *more_aggregates]
-    counted = rows.groupBy(F.expr("delivery_id AS _counted_id")).agg(*map(F.expr, aggregates))
+    total = "IF(structure_errors = '', passed_rows + rejected_rows, delivered_rows) AS total_rows"
+    counted = rows.groupBy("delivery_id").agg(*map(F.expr, aggregates))
+    return screened.join(counted, "delivery_id", "left").fillna(0, list(counts)).selectExpr("*", total)
+
+
+def all_verdicts(validations: Iterable[Validation]) -> DataFrame:
+    """The verdicts of several kinds of source, in the columns they share."""
+    return stack(validation.verdicts.selectExpr(*_LEDGER_ENTRY, *_TALLY, *_VERDICT) for validation in validations)
+
+
+def warn_of_shrinkage(verdicts: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add the warning ``row_count_decrease`` where a delivery has fewer rows than its feed's previous one.
+
+    A feed's first delivery is compared with the last count in the log that preceded the ledger.
+    """
+    logged = last_logged_counts(inputs["count_history"]).selectExpr("source_name", "total_rows AS logged_rows")
+    warnings = """
+        IF(structure_errors = '' AND total_rows < coalesce(previous_rows, logged_rows),
+           concat_ws(',', nullif(warnings, ''), 'row_count_decrease:total_rows'),
+           warnings)"""
     return (
-        screened.join(counted, F.expr("delivery_id = _counted_id AND structure_errors = ''"), "left")
-        .fillna(0, list(counts))
-        .selectExpr(
-            "* EXCEPT (_counted_id, delivered_rows)",
-            "IF(structure_errors = '', passed_rows + rejected_rows, delivered_rows) AS total_rows",
-        )
+        with_previous_delivery(verdicts, "total_rows", "previous_rows")
+        .join(inputs["feeds"].join(logged, "source_name").select("feed_id", "logged_rows"), "feed_id", "left")
+        .withColumn("warnings", F.expr(warnings))
+        .selectExpr(*verdicts.columns)
     )
 
 
+def with_issue_totals(verdicts: DataFrame) -> DataFrame:
+    """Add ``warned_rows``, which counts warnings rather than rows, and ``issue_count``."""
+    warned = verdicts.selectExpr("*", f"row_warnings + {count_issues('warnings')} AS warned_rows")
+    return warned.selectExpr("*", f"row_errors + {count_issues('errors')} + warned_rows AS issue_count")
+
+
+def all_issues(validations: Iterable[Validation], verdicts: DataFrame) -> DataFrame:
+    """Every error and warning on the validations' rows and, with a null ``row_number``, in ``verdicts``."""
+    shared = ["delivery_id", "feed_id", "errors", "warnings"]
+    on_rows = (validation.rows.selectExpr(*shared, "row_number") for validation in validations)
+    lists = stack([*on_rows, verdicts.selectExpr(*shared)]).where("errors != '' OR warnings != ''")
+    issues = one_row_per_issue(lists, "errors", "warnings")
+    return issues.selectExpr("delivery_id", "feed_id", "row_number", "rule", "field", "severity")
+
+
 def count_by_rule(issues: DataFrame) -> DataFrame:
-    """Per delivery and rule: the issues, the rows they concern, and the first of those rows as examples."""
+    """Per delivery and rule: the issues, the rows they concern, and the first of those rows as examples.
+
+    Rows are gathered slice by slice, so a rule that fails throughout a huge delivery never fills one task.
+    """
     group = ["delivery_id", "feed_id", "rule", "severity"]
-    per_row = issues.groupBy(*group, "row_number").agg(F.expr("count(*) AS issues"))
-    totals = per_row.groupBy(*group).agg(F.expr("sum(issues) AS issue_count"), F.expr("count(row_number) AS row_count"))
-    # Spark applies a limit on row_number() before the shuffle too, so a rule that fails everywhere stays cheap.
-    place = F.row_number().over(Window.partitionBy(*group).orderBy("row_number"))
-    examples = (
-        per_row.where("row_number IS NOT NULL")
-        .withColumn("place", place)
-        .where(f"place <= {EXAMPLE_ROWS_PER_RULE}")
+    first_rows = f"slice(sort_array(flatten(collect_list(examples))), 1, {EXAMPLE_ROWS_PER_RULE})"
+    return (
+        issues.groupBy(*group, F.expr(f"row_number DIV {ROWS_PER_SLICE} AS slice_no"))
+        .agg(F.expr("count(*) AS issues"), F.expr("sort_array(collect_set(row_number)) AS row_numbers"))
+        .selectExpr("*", "size(row_numbers) AS rows", f"slice(row_numbers, 1, {EXAMPLE_ROWS_PER_RULE}) AS examples")
         .groupBy(*group)
-        .agg(F.expr("array_join(CAST(sort_array(collect_list(row_number)) AS array<string>), ',') AS example_rows"))
+        .agg(
+            F.expr("sum(issues) AS issue_count"),
+            F.expr("sum(rows) AS row_count"),
+            F.expr(f"nullif(array_join(CAST({first_rows} AS array<string>), ','), '') AS example_rows"),
+        )
     )
-    return totals.join(examples, group, "left")

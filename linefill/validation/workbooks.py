@@ -8,15 +8,16 @@ from linefill.functions.headers import header_names
 from linefill.ledger import deliveries_of_kind
 from linefill.sources.tables import Inputs
 from linefill.storage.scratch import materialize
-from linefill.validation.result import Validation
 from linefill.validation.rules import Rule, issue_list, only_where, sql_list
 from linefill.vocabulary import SheetLayout
 
+IS_SOUND = "structure_errors = ''"
 
-def sheet_rows(inputs: Inputs, layout: SheetLayout) -> DataFrame:
-    """The data-sheet rows whose delivery is in the ledger, with its feed and its day of retrieval."""
-    ledger = inputs["deliveries"].select("delivery_id", "feed_id", utc_date("retrieved_at").alias("retrieved_on"))
-    return inputs.numbered(f"{layout.kind}_rows").join(ledger, "delivery_id")
+
+def rows_of(inputs: Inputs, layout: SheetLayout, deliveries: DataFrame) -> DataFrame:
+    """The data-sheet rows of the given deliveries, each with its feed and its day of retrieval."""
+    entries = deliveries.select("delivery_id", "feed_id", utc_date("retrieved_at").alias("retrieved_on"))
+    return inputs.numbered(f"{layout.kind}_rows").join(entries, "delivery_id")
 
 
 def screen_workbooks(inputs: Inputs, layout: SheetLayout) -> DataFrame:
@@ -28,7 +29,7 @@ def screen_workbooks(inputs: Inputs, layout: SheetLayout) -> DataFrame:
         Rule("missing_headers", "headers", f"size(array_except({required}, names)) > 0"),
     ]
     sizes = inputs[f"{layout.kind}_rows"].groupBy("delivery_id").agg(F.expr("count(*) AS delivered_rows"))
-    return (
+    return materialize(
         deliveries_of_kind(inputs, layout.kind)
         .withColumn("names", header_names("headers", layout.kind))
         .withColumn("structure_errors", issue_list(rules))
@@ -38,22 +39,10 @@ def screen_workbooks(inputs: Inputs, layout: SheetLayout) -> DataFrame:
     )
 
 
-def conclude(
-    kind: str,
-    source_columns: tuple[str, ...],
-    rows: DataFrame,
-    tallied: DataFrame,
-    error: Rule,
-    warning: Rule | None = None,
-) -> Validation:
-    """Apply the rules on a whole workbook to its tally. A structure error silences them and voids the rows."""
-    sound = "structure_errors = ''"
-    verdicts = materialize(
-        tallied.withColumns(
-            {
-                "errors": F.concat("structure_errors", issue_list(only_where(sound, [error]))),
-                "warnings": issue_list(only_where(sound, [warning])) if warning else F.lit(""),
-            }
-        ).selectExpr("*", "errors != '' AS fatal")
-    )
-    return Validation(kind, source_columns, rows.join(verdicts.where(sound), "delivery_id", "left_semi"), verdicts)
+def conclude(tallied: DataFrame, error: Rule, warning: Rule | None = None) -> DataFrame:
+    """The verdicts under the rules on a whole workbook, which a structure error silences."""
+    issues = {
+        "errors": F.concat("structure_errors", issue_list(only_where(IS_SOUND, [error]))),
+        "warnings": issue_list(only_where(IS_SOUND, [warning])) if warning else F.lit(""),
+    }
+    return materialize(tallied.withColumns(issues).selectExpr("*", "errors != '' AS fatal"))

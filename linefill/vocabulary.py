@@ -6,6 +6,7 @@ from dataclasses import dataclass
 # Edition of the feed contracts that these values and the validation rules implement.
 CONTRACT_VERSION = "2026-09-14"
 
+SOURCE_KINDS = ("throughput", "production", "rail")
 # A refresh is started either by hand or by a timetable.
 RUN_TYPES = ("forced", "scheduled")
 

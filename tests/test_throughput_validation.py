@@ -11,6 +11,7 @@ from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.validation import throughput
 from linefill.validation.records import ValidationRecords
+from linefill.validation.result import all_issues
 from linefill.validation.rules import MESSAGES
 from linefill.vocabulary import CONTRACT_VERSION
 from tests.building import HEADERS, LINE, InputFolder, flow_row, helper_row
@@ -49,7 +50,8 @@ ROW_CASES = {
 def broken_rules(spark, tmp_path_factory):
     folder = InputFolder(tmp_path_factory.mktemp("cases"))
     ids = {case: folder.deliver(folder.line(style), [row]) for case, (style, row, _) in ROW_CASES.items()}
-    issues = tuples(throughput.validate(Inputs(spark, folder.save())).issues().select("delivery_id", "rule"))
+    validation = throughput.validate(Inputs(spark, folder.save()))
+    issues = tuples(all_issues([validation], validation.verdicts).select("delivery_id", "rule"))
     return {case: sorted(rule for found_in, rule in issues if found_in == ids[case]) for case in ROW_CASES}
 
 
@@ -84,13 +86,14 @@ def test_records_are_complete_and_written_once(spark, folder, output_dir):
     clean = folder.deliver(line, [flow_row()], "2026-09-02")
     fatal = folder.deliver(line, [flow_row()], "2026-09-03", headers=None)
     validate_throughput(spark, folder.save(), output_dir)
-    records = ValidationRecords(Outputs(spark, output_dir), "throughput")
+    records = ValidationRecords(Outputs(spark, output_dir))
 
-    accepted = records.manifest.read(records.accepted)
+    accepted = records.manifest.read(records.accepted["throughput"])
     assert keyed(accepted, "delivery_id", "key_point") == {dirty: " Padded\n", clean: "ex-Border"}
-    quarantined = records.quarantine_manifest.read(records.quarantine)
+    quarantine = records.quarantine["throughput"]
+    quarantined = records.quarantine_manifest.read(quarantine)
     assert keyed(quarantined, "delivery_id", "product", "rules") == {dirty: ('24" sludge, "wet"', "product")}
-    assert [path.name for path in Path(records.quarantine.path).glob(f"*/feed_id={line}/*")] == [f"delivery_id={dirty}"]
+    assert [path.name for path in Path(quarantine.path).glob(f"*/feed_id={line}/*")] == [f"delivery_id={dirty}"]
 
     lines = (line for path in Path(records.reports.path).rglob("*.json") for line in path.read_text().splitlines())
     reports = {report["delivery_id"]: report for report in map(json.loads, lines)}
@@ -115,8 +118,9 @@ def test_a_rerun_replaces_only_its_own_quarantine(spark, folder, output_dir):
     folder.tables["feed_contracts"][0]["key_points"].append("New point")
     folder.tables["deliveries"].pop()
     assert quarantine_throughput(spark, folder.save(), output_dir).isEmpty()
-    records = ValidationRecords(Outputs(spark, output_dir), "throughput")
-    assert keyed(records.quarantine_manifest.read(records.quarantine), "delivery_id", "rules") == {other: "throughput"}
+    records = ValidationRecords(Outputs(spark, output_dir))
+    quarantined = records.quarantine_manifest.read(records.quarantine["throughput"])
+    assert keyed(quarantined, "delivery_id", "rules") == {other: "throughput"}
 
 
 def test_repairs_count_code_points_and_prefer_the_smallest(spark, folder):

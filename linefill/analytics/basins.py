@@ -1,6 +1,6 @@
 """Production, line capacity and rail set against each other, basin by basin."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linefill.facts.flow import IS_EXPORT_OR_MIXED
@@ -44,9 +44,10 @@ def takeaway_balance(production: DataFrame, capacity: DataFrame, rail: DataFrame
     )
 
 
-def utilization_months_before(months: int):
+def utilization_months_before(months: int) -> Column:
     """In a takeaway balance, the basin's utilization exactly so many calendar months earlier."""
-    return F.max("utilization").over(Window.partitionBy("basin_id").orderBy(month_index("month")).rangeBetween(-months, -months))
+    by_month = Window.partitionBy("basin_id").orderBy(month_index("month"))
+    return F.max("utilization").over(by_month.rangeBetween(-months, -months))
 
 
 def rail_correlation(balance: DataFrame) -> DataFrame:
@@ -92,7 +93,6 @@ def constraint_shares(production: DataFrame) -> DataFrame:
     return (
         production.groupBy("feed_id", "month", "constraint_category")
         .agg(F.expr("sum(m3_per_day) AS m3_per_day"))
-        .withColumns(
-            {"share": F.try_divide("m3_per_day", month_total), "ratio_to_year_ago": F.try_divide("m3_per_day", year_ago)}
-        )
+        .withColumn("share", F.try_divide("m3_per_day", month_total))
+        .withColumn("ratio_to_year_ago", F.try_divide("m3_per_day", year_ago))
     )

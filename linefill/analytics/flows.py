@@ -31,11 +31,12 @@ def outliers(flows: DataFrame) -> DataFrame:
     """The flows that lie far from their series' median, measured in median absolute deviations."""
     series = Window.partitionBy(*_POINT, "product", "trade_type_standard")
     return (
-        flows.withColumns({"median_m3_d": F.median("throughput_m3_d").over(series), "length": F.count("*").over(series)})
+        flows.withColumn("median_m3_d", F.median("throughput_m3_d").over(series))
+        .withColumn("length", F.count("*").over(series))
         .where(f"length >= {SHORTEST_SERIES}")
         .withColumn("spread", F.expr("median(abs(throughput_m3_d - median_m3_d))").over(series))
         .selectExpr(
-            *("feed_id", "row_number", "date", "key_point_standard", "product", "throughput_m3_d", "median_m3_d"),
+            "feed_id", "row_number", "date", "key_point_standard", "product", "throughput_m3_d", "median_m3_d",
             f"try_divide({SCORE_SCALE}D * (throughput_m3_d - median_m3_d), spread) AS score",
         )
         .where(f"abs(score) > {SCORE_LIMIT}")
@@ -70,7 +71,8 @@ def annual_volumes(flows: DataFrame) -> DataFrame:
 
 def busiest_points(flows: DataFrame, places: int) -> DataFrame:
     """The key points with the greatest volume in each year and product. Each task keeps only its own leaders."""
-    ranking = Window.partitionBy("year", "product").orderBy(F.desc("volume_m3"), F.col("feed_id"), F.asc_nulls_last(_POINT[1]))
+    busiest_first = (F.desc("volume_m3"), F.asc("feed_id"), F.asc_nulls_last("key_point_standard"))
+    ranking = Window.partitionBy("year", "product").orderBy(*busiest_first)
     return (
         flows.groupBy(F.year("date").alias("year"), "product", *_POINT)
         .agg(F.round(F.sum(F.col("throughput_m3_d") * days_in_month("date")), 1).alias("volume_m3"))

@@ -20,7 +20,7 @@ def reconcile_volumes(capacity: DataFrame) -> DataFrame:
     """Committed plus uncommitted volume against total throughput, wherever both were reported."""
     return (
         capacity.selectExpr(
-            *("feed_id", "date", "capacity_basis_original", "total_throughput_m3_d"),
+            "feed_id", "date", "capacity_basis_original", "total_throughput_m3_d",
             "committed_volume_m3_d + uncommitted_volume_m3_d AS split_m3_d",
         )
         .where("split_m3_d IS NOT NULL")

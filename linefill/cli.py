@@ -2,22 +2,34 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linefill import presets
-from linefill.plans import analysis, estimates, files, lineage, maps, modelling, publishing, refresh, revisions, validation
+from linefill.plans import (
+    analysis,
+    estimates,
+    files,
+    lineage,
+    maps,
+    modelling,
+    publishing,
+    refresh,
+    revisions,
+    validation,
+)
 from linefill.session import build_session
-from linefill.sources.landing import scan_landing_folder
+from linefill.sources.landing import scan_landing_folder, scan_layer_files
 from linefill.sources.tables import Inputs
 from linefill.streaming import capacity, ingest, monitors
 from linefill.vocabulary import RUN_TYPES
 
 JOB_MODULES = (
-    *(refresh, validation, publishing, files, lineage, revisions, analysis, maps, estimates, modelling),
-    *(ingest, capacity, monitors),
+    refresh, validation, publishing, files, lineage, revisions, analysis, maps, estimates, modelling,
+    ingest, capacity, monitors,
 )
 
 
@@ -58,17 +70,24 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(_parser().parse_args(arguments))
     spark = spark or build_session()
     inputs = Inputs(spark, options["input_dir"])
-    if options["command"] == "init":
-        presets.feeds(spark).write.parquet(inputs.path("feeds"))
-        presets.feed_contracts(spark).write.parquet(inputs.path("feed_contracts"))
-        return 0
-    if options["command"] == "land":
-        landed = scan_landing_folder(inputs["feeds"], options["folder"], options["run_type"])
-        landed.write.parquet(inputs.path("landed_files"), mode="append")
-        return 0
-
+    match options["command"]:
+        case "init":
+            presets.feeds(spark).write.parquet(inputs.path("feeds"))
+            presets.feed_contracts(spark).write.parquet(inputs.path("feed_contracts"))
+        case "land":
+            landed = scan_landing_folder(inputs["feeds"], options["folder"], options["run_type"])
+            landed.write.parquet(inputs.path("landed_files"), mode="append")
+        case "land_layers":
+            layers = scan_layer_files(spark, options["path"], options["feed_id"], options["role"], options["provider"])
+            layers.write.parquet(inputs.path("geo_layers"), mode="append")
+        case job:
+            return _run_job(jobs()[job], inputs, options)
+    return 0
+
+
+def _run_job(job: Callable[..., DataFrame], inputs: Inputs, options: Mapping[str, Any]) -> int:
     given = {name: options[name] for name in JOB_OPTIONS if options.get(name) is not None}
-    result = jobs()[options["command"]](spark, inputs.folder, **given)
+    result = job(inputs.spark, inputs.folder, **given)
     if options["result_dir"]:
         result.write.parquet(options["result_dir"])
     else:
@@ -94,6 +113,11 @@ def _parser() -> argparse.ArgumentParser:
     land = command("land", "Add a folder of downloaded files to the landed files, as one run.")
     land.add_argument("folder", help="folder that holds each feed's file")
     land.add_argument("--run-type", choices=RUN_TYPES, default="forced")
+    layers = command("land_layers", "Add downloaded GeoJSON files to the map layers of one line.")
+    layers.add_argument("path", help="a file, a folder or a glob")
+    layers.add_argument("--feed-id", type=int, required=True, help="the line's throughput feed")
+    layers.add_argument("--role", choices=("corridor", "facility"), required=True)
+    layers.add_argument("--provider", required=True, help="who published the layers")
     for name, job in jobs().items():
         subparser = command(name, inspect.getdoc(job))
         for parameter in inspect.signature(job).parameters:

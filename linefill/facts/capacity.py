@@ -60,6 +60,7 @@ def capacity_groups(accepted: DataFrame) -> DataFrame:
     )
     unit = CUBIC_METRES_PER_SOURCE_UNIT
     aggregates = [
+        "min(row_number) AS position",
         "count_if(is_summed) AS summed_rows",
         "count_if(is_summary) AS helper_rows",
         "min(row_number) FILTER (WHERE is_summary) AS first_row_number",

@@ -22,13 +22,17 @@ STAGED_COLUMNS = (
     "throughput_m3_d",
     "throughput_barrels_d",
 )
+# What ``standardize_flow`` needs to know of a feed's contract.
+NAMING_TERMS = ("line_id", "alias_label", "alias_name")
 # What identifies an observation across the deliveries of a feed.
 NATURAL_KEY = ("date", "key_point", "product", "direction_of_flow", "trade_type")
 
 # A benchmark-point feed also reports measured summary rows at real key points. They are published as flows, so a
 # sum over the flow table must keep to the product flows or it counts that oil twice.
 IS_FLOW = """
-    IF(report_style = 'benchmark_point', key_point_label != 'system' AND throughput_number IS NOT NULL, NOT is_helper)"""
+    IF(report_style = 'benchmark_point',
+       key_point_label != 'system' AND throughput_number IS NOT NULL,
+       NOT is_helper)"""
 IS_PRODUCT_FLOW = "product != 'total'"
 IS_EXPORT_OR_MIXED = f"trade_type_standard IN ('export', '{MIXED_TRADE}')"
 
@@ -36,7 +40,7 @@ IS_EXPORT_OR_MIXED = f"trade_type_standard IN ('export', '{MIXED_TRADE}')"
 def stage_flow(accepted: DataFrame) -> DataFrame:
     """The flow observations among accepted throughput rows, in cubic metres and barrels per day.
 
-    After the ``STAGED_COLUMNS`` come the number as reported and the contract's naming terms, which spare
+    After the ``STAGED_COLUMNS`` come the number as reported and the ``NAMING_TERMS``, which spare
     ``standardize_flow`` a join on the skewed ``feed_id``.
     """
     return accepted.where(IS_FLOW).selectExpr(
@@ -54,9 +58,7 @@ def stage_flow(accepted: DataFrame) -> DataFrame:
         f"throughput_number * {CUBIC_METRES_PER_SOURCE_UNIT} AS throughput_m3_d",
         f"throughput_number * {BARRELS_PER_CUBIC_METRE} * {CUBIC_METRES_PER_SOURCE_UNIT} AS throughput_barrels_d",
         "throughput_number",
-        "line_id",
-        "alias_label",
-        "alias_name",
+        *NAMING_TERMS,
     )
 
 

@@ -1,5 +1,6 @@
 """The four fact tables in their published form, computed from the inputs without storing anything."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,13 +25,14 @@ FACT_MEASURES = {
     "rail": ("date", "volume_m3_per_day"),
 }
 
-# The judged columns that the flow and capacity transforms read.
-_THROUGHPUT_VALUES = (
-    *("date", "is_helper", "key_point_label", "product_label", "direction_label", "trade_type_label"),
-    *("latitude_number", "longitude_number", "throughput_number"),
-    *("committed_volume_number", "uncommitted_volume_number", "available_capacity_number"),
-    *("report_style", "benchmark_point", "line_name", "line_id", "alias_label", "alias_name"),
+# The columns of judged throughput rows that the flow and capacity transforms read.
+TRANSFORMED_COLUMNS = (
+    "date", "is_helper", "key_point_label", "product_label", "direction_label", "trade_type_label",
+    "latitude_number", "longitude_number", "throughput_number", "reason_for_variance",
+    "committed_volume_number", "uncommitted_volume_number", "available_capacity_number",
+    "report_style", "benchmark_point", "line_name", "line_id", "alias_label", "alias_name",
 )
+_RECORDED_OR_TRANSFORMED = tuple(dict.fromkeys(throughput.SOURCE_COLUMNS + TRANSFORMED_COLUMNS))
 
 
 def flow_of(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
@@ -61,16 +63,14 @@ def current_capacity(inputs: Inputs) -> DataFrame:
 def current_product_flows_and_capacity(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     """Both tables, from one check of the rows."""
     accepted = throughput.accepted_rows(inputs, throughput.current_deliveries(inputs))
-    needed = ("delivery_id", "row_number", "feed_id", "reason_for_variance", *_THROUGHPUT_VALUES)
-    accepted = materialize(accepted.selectExpr(*needed))
+    accepted = materialize(accepted.selectExpr("delivery_id", "row_number", "feed_id", *TRANSFORMED_COLUMNS))
     product_flows = standardize_flow(stage_flow(accepted).where(IS_PRODUCT_FLOW))
     return product_flows, standardize_capacity(stage_capacity(accepted), inputs["feed_contracts"])
 
 
 def current_production(inputs: Inputs) -> DataFrame:
     """The production table, from each feed's current workbook."""
-    validation = production.validate(inputs)
-    return production_facts(validation.accepted(current(validation.verdicts)))
+    return production_facts(production.accepted_rows(inputs, production.current_deliveries(inputs)))
 
 
 def current_rail(inputs: Inputs) -> DataFrame:
@@ -87,11 +87,11 @@ class ValidatedSources(NamedTuple):
     rail: Validation
 
     @classmethod
-    def of(cls, inputs: Inputs) -> "ValidatedSources":
-        """Validate the three kinds side by side."""
+    def of(cls, inputs: Inputs, keep: Sequence[str] = _RECORDED_OR_TRANSFORMED) -> "ValidatedSources":
+        """Validate the three kinds side by side. A shorter ``keep`` makes the large throughput table cheaper."""
         validations = concurrently(
             inputs.spark,
-            lambda: throughput.validate(inputs, keep=_THROUGHPUT_VALUES),
+            lambda: throughput.validate(inputs, keep),
             lambda: production.validate(inputs),
             lambda: rail.validate(inputs),
         )
@@ -115,8 +115,9 @@ class ValidatedSources(NamedTuple):
 def summarize_facts(facts: dict[str, DataFrame]) -> DataFrame:
     """Per delivery and ``fact_table``: its count of rows, span of months and sum of cubic metres per day."""
     measured = (
-        rows.selectExpr("delivery_id", f"'{name}'", *FACT_MEASURES[name]).toDF("delivery_id", "fact_table", "month", "m3_d")
-        for name, rows in facts.items()
+        facts[name].selectExpr("delivery_id", f"'{name}' AS fact_table", f"{month} AS month", f"{measure} AS m3_d")
+        for name, (month, measure) in FACT_MEASURES.items()
+        if name in facts
     )
     return (
         stack(measured)

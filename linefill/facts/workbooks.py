@@ -41,7 +41,7 @@ def production_facts(accepted: DataFrame, categories: Mapping[str, str] = CONSTR
 def rail_facts(accepted: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The dated rail exports of the deliveries in ``verdicts``. Barrels are recomputed: the sheet's are rounded."""
     return accepted.join(verdicts.select("delivery_id", "report_date"), "delivery_id").selectExpr(
-        *("feed_id", "delivery_id", "date"),
+        "feed_id", "delivery_id", "date",
         "volume_number AS volume_m3_per_day",
         f"volume_number * {BARRELS_PER_CUBIC_METRE} AS volume_barrels_per_day",
         "report_date AS source_last_updated",
@@ -51,7 +51,7 @@ def rail_facts(accepted: DataFrame, verdicts: DataFrame) -> DataFrame:
 def source_metadata(verdicts: DataFrame, feeds: DataFrame) -> DataFrame:
     """One lineage row per workbook in ``verdicts``, tying its report date and latest month to its run."""
     return verdicts.join(feeds.select("feed_id", "source_name"), "feed_id").select(
-        *("delivery_id", "source_name", "raw_filename", "run_id", "run_type"),
+        "delivery_id", "source_name", "raw_filename", "run_id", "run_type",
         F.col("retrieved_at").alias("date_retrieved_utc"),
-        *("report_date", "report_label", "report_sheet", "latest_data_month", "assumed"),
+        "report_date", "report_label", "report_sheet", "latest_data_month", "assumed",
     )

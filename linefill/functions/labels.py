@@ -30,7 +30,7 @@ def standard_capacity_basis(name: str) -> Column:
 
 def standard_trade_type(name: str) -> Column:
     """The slug of a trade type, with a name of its own for trade that is partly export."""
-    return _folded(name, TRADE_TYPES, lambda text: F.when(text == "intracanada / export", MIXED_TRADE).otherwise(slug(text)))
+    return F.when(F.col(name) == "intracanada / export", MIXED_TRADE).otherwise(_folded(name, TRADE_TYPES, slug))
 
 
 def standard_product(name: str) -> Column:
@@ -44,6 +44,6 @@ def standard_reason(name: str) -> Column:
 
 
 def _folded(name: str, domain: Sequence[str], convert: Callable[[Column], Column]) -> Column:
-    """``convert`` of a column that mostly holds the labels of ``domain``, whose results Catalyst works out in advance."""
+    """``convert`` of a column that mostly holds labels of ``domain``, for which Catalyst works it out in advance."""
     known = F.map_from_arrays(F.lit(list(domain)), F.array(*(convert(F.lit(label)) for label in domain)))
     return F.coalesce(F.try_element_at(known, name), convert(F.col(name)))

@@ -18,18 +18,18 @@ def number(text: ColumnOrName) -> Column:
 
     A plain cast would also accept ``NaN``, ``inf``, ``1d`` and hexadecimal, and read ``1e999`` as infinity.
     """
-    value = _whole_text_as_double(text, DECIMAL)
+    value = _whole_text_as_double(text, DECIMAL, plain_characters="-.0-9")
     # Infinity minus itself is NaN, so only finite values come through.
     return F.nanvl(value - value + value, F.lit(None))
 
 
 def integer(text: ColumnOrName) -> Column:
     """An optional sign and ASCII digits, possibly padded; otherwise null. A double, so that no length overflows."""
-    return _whole_text_as_double(text, INTEGER)
+    return _whole_text_as_double(text, INTEGER, plain_characters="0-9")
 
 
-def _whole_text_as_double(text: ColumnOrName, pattern: str) -> Column:
+def _whole_text_as_double(text: ColumnOrName, pattern: str, plain_characters: str) -> Column:
+    """Nearly all values hold only ``plain_characters``, among which the cast is strict enough without the pattern."""
     text = as_column(text)
-    # Few values are padded, and a mere test costs about half as much as an extraction.
     unpadded = F.regexp_extract(text, rf"(?U)^\s*+({pattern})\s*+\z", 1)
-    return F.when(text.rlike(rf"^{pattern}\z"), text).otherwise(unpadded).try_cast("double")
+    return F.when(text.rlike(rf"^[{plain_characters}]++\z"), text).otherwise(unpadded).try_cast("double")

@@ -21,9 +21,10 @@ def is_plainly_tidy(name: str) -> Column:
     return F.expr(f"octet_length({name}) = length(trim({name})) AND NOT ({untidy})")
 
 
-def tidy_or_null(text: ColumnOrName) -> Column:
-    """Tidy text, or null where nothing is left."""
-    return F.nullif(tidy(text), F.lit(""))
+def tidy_or_null(name: str) -> Column:
+    """The tidy text of a column, or null where nothing is left."""
+    unchanged = F.expr(f"{name} IS NULL") | F.expr(f"{name} != ''") & is_plainly_tidy(name)
+    return F.when(unchanged, F.col(name)).when(~is_blank(name), tidy(name))
 
 
 def is_blank(text: ColumnOrName) -> Column:

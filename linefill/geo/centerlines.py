@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -25,7 +25,7 @@ _TOLERANCE = 0.02
 def derive_centerlines(corridors: DataFrame) -> DataFrame:
     """Per corridor feature: a GeoJSON MultiLineString with one line per polygon, and its ``length_km``."""
 
-    def length_km(line):
+    def length_km(line: Column) -> Column:
         steps = F.zip_with(
             F.slice(line, 1, F.size(line) - 1),
             F.slice(line, 2, F.size(line)),
@@ -37,7 +37,7 @@ def derive_centerlines(corridors: DataFrame) -> DataFrame:
         corridors.withColumn("lines", _centerlines("polygons"))
         .withColumn("length_km", F.aggregate("lines", F.lit(0.0), lambda total, line: total + length_km(line)))
         .selectExpr(
-            *(*FEATURE_KEY, "feed_id", "source_object_id"),
+            *FEATURE_KEY, "feed_id", "source_object_id",
             "'centerline' AS geometry_role",
             "'derived_centerline' AS geometry_method",
             "'derived' AS accuracy_class",

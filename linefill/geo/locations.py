@@ -8,7 +8,7 @@ from linefill.functions.coordinates import distance_km
 from linefill.functions.text import slug
 from linefill.geo.shapes import extent
 from linefill.operators.graph import connected_components, nearest_sources
-from linefill.operators.keys import join_null_safe
+from linefill.operators.keys import join_null_safe, with_group_values
 from linefill.operators.proximity import POSITION, chained_groups
 from linefill.session import concurrently
 from linefill.sources.geojson import FEATURE_KEY
@@ -24,7 +24,7 @@ _CELL_DEGREES = (1 / 256, 1 / 32, 1 / 4, 2, 16, 512)
 
 
 def key_point_locations(product_flows: DataFrame) -> DataFrame:
-    """One row per feed and key point: its most frequent position and spelling, and flags for doubtful ones."""
+    """One row per feed and key point: its most frequent position and spelling, and how far its positions scatter."""
     sightings = product_flows.groupBy(*LOCATION, *POSITION, "key_point_original").agg(F.expr("count(*) AS seen"))
     location = Window.partitionBy(*LOCATION)
     counted = sightings.withColumns(
@@ -33,7 +33,7 @@ def key_point_locations(product_flows: DataFrame) -> DataFrame:
             "so_spelled": F.sum("seen").over(location.orderBy("key_point_original").rangeBetween(0, 0)),
         }
     )
-    locations = materialize(
+    return materialize(
         counted.withColumn("chosen", F.expr("min(struct(-at_position, latitude, longitude))").over(location))
         .withColumn("position_no", F.dense_rank().over(location.orderBy(*POSITION)))
         .withColumn("shift_km", distance_km(*POSITION, "chosen.latitude", "chosen.longitude"))
@@ -47,8 +47,11 @@ def key_point_locations(product_flows: DataFrame) -> DataFrame:
             F.expr("max(shift_km) AS max_shift_km"),
         )
     )
-    shared = locations.groupBy("feed_id", *POSITION).agg(F.expr("count(*) > 1 AS duplicate"))
-    return locations.join(shared, ["feed_id", *POSITION]).selectExpr(
+
+
+def flag_doubtful(locations: DataFrame) -> DataFrame:
+    """Mark the locations whose position is ``implausible``, or a ``duplicate`` of another in their feed."""
+    return with_group_values(locations, ["feed_id", *POSITION], "count(*) > 1 AS duplicate").selectExpr(
         *locations.columns,
         f"max_shift_km > {MOST_SHIFT_KM} OR latitude = 0 AND longitude = 0 AS implausible",
         "duplicate",
@@ -89,7 +92,7 @@ def locate_in_corridors(locations: DataFrame, corridors: DataFrame) -> DataFrame
         .groupBy(*LOCATION)
         .agg(F.expr("count(*) AS hits"), F.expr("min(struct(layer_id, feature_no)) AS lowest"))
     )
-    mapped = corridors.select("feed_id").distinct().selectExpr("*", "true AS mapped")
+    mapped = materialize(corridors.selectExpr("feed_id", "true AS mapped").distinct())
     return join_null_safe(locations.join(mapped, "feed_id", "left"), hits, LOCATION, "left").selectExpr(
         *LOCATION,
         "CASE WHEN hits > 0 THEN 'inside' WHEN mapped THEN 'outside' ELSE 'no_corridor' END AS status",
@@ -101,12 +104,14 @@ def locate_in_corridors(locations: DataFrame, corridors: DataFrame) -> DataFrame
 def hubs(locations: DataFrame) -> DataFrame:
     """Each location with its hub: the locations linked to it by chains of neighbours, named after the smallest."""
     members = materialize(chained_groups(locations.select(*LOCATION, *POSITION), HUB_STEP_KM))
-    described = members.groupBy("component").agg(
-        F.expr("min(struct(feed_id AS hub_feed_id, key_point_standard AS hub_key_point)) AS smallest"),
-        F.expr("count(*) AS hub_locations"),
-        F.expr("count(DISTINCT feed_id) AS hub_feeds"),
+    described = with_group_values(
+        members,
+        ["component"],
+        "min(struct(feed_id AS hub_feed_id, key_point_standard AS hub_key_point)) AS smallest",
+        "count(*) AS hub_locations",
+        "count(DISTINCT feed_id) AS hub_feeds",
     )
-    return members.join(described, "component").select(*LOCATION, "smallest.*", "hub_locations", "hub_feeds")
+    return described.select(*LOCATION, "smallest.*", "hub_locations", "hub_feeds")
 
 
 def transfer_network(locations: DataFrame, exporting_feeds: DataFrame) -> DataFrame:
@@ -117,15 +122,15 @@ def transfer_network(locations: DataFrame, exporting_feeds: DataFrame) -> DataFr
     members = chained_groups(locations.select("feed_id", *POSITION), HUB_STEP_KM)
     memberships = materialize(members.selectExpr("feed_id AS node", "component AS circle").distinct())
     # Linking each feed to its hub's lowest feed connects the same feeds as linking all pairs would.
-    spokes = memberships.join(memberships.groupBy("circle").agg(F.expr("min(node) AS other")), "circle")
+    spokes = with_group_values(memberships, ["circle"], "min(node) AS other", "count(*) > 1 AS shared").where("shared")
+    spokes = materialize(spokes)
     feeds, routes = concurrently(
         locations.sparkSession,
         lambda: materialize(connected_components(memberships.select("node").distinct(), spokes)),
-        lambda: nearest_sources(exporting_feeds.selectExpr("feed_id AS node"), memberships),
+        lambda: nearest_sources(exporting_feeds.selectExpr("feed_id AS node"), spokes.select("node", "circle")),
     )
-    networks = feeds.groupBy("component").agg(F.expr("min(node) AS network_id"), F.expr("count(*) AS network_feeds"))
     return (
-        feeds.join(networks, "component")
+        with_group_values(feeds, ["component"], "min(node) AS network_id", "count(*) AS network_feeds")
         .join(routes, "node", "left")
         .selectExpr("node AS feed_id", "network_id", "network_feeds", "hops AS transfers", "source AS export_feed_id")
     )
@@ -149,7 +154,9 @@ def map_points(product_flows: DataFrame, locations: DataFrame, capacity: DataFra
         .groupBy(*point_month)
         .agg(F.expr("min_by(available_capacity_m3_d, capacity_basis_original) AS point_capacity_m3_d"))
     )
-    of_systems = capacity.where("capacity_scope = 'system'").selectExpr("feed_id", "date", f"{UTILIZATION} AS line_utilization")
+    of_systems = capacity.where("capacity_scope = 'system'").selectExpr(
+        "feed_id", "date", f"{UTILIZATION} AS line_utilization"
+    )
     return (
         join_null_safe(monthly.join(at_points, point_month, "left"), locations.select(*LOCATION, *POSITION), LOCATION)
         .join(of_systems, ["feed_id", "date"], "left")

@@ -117,17 +117,20 @@ def _self_crossing(shapes: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
     )
     for axis in "xy":
-        ends = ", ".join(f"(a{axis} - {axis}0 + (b{axis} - a{axis}) * {at} / pieces) / cell" for at in ("piece", "(piece + 1)"))
+        start, step = f"(a{axis} - {axis}0)", f"(b{axis} - a{axis}) / pieces"
+        ends = f"({start} + {step} * piece) / cell, ({start} + {step} * (piece + 1)) / cell"
         cells = f"sequence(floor(least({ends}) - 1e-6), floor(greatest({ends}) + 1e-6))"
         placed = placed.selectExpr("*", f"explode({cells}) AS cell_{axis}")
 
     cell = [*FEATURE_KEY, "ring_no", "cell_x", "cell_y"]
     first = placed.selectExpr(*cell, "ax", "ay", "bx", "by")
-    second = first.toDF(*cell, "cx", "cy", "dx", "dy")
+    second = first.toDF(*(f"other_{name}" for name in cell), "cx", "cy", "dx", "dy")
+    same_cell = " AND ".join(f"{name} = other_{name}" for name in cell)
 
     def side(start: str, end: str, point: str) -> str:
         return f"sign(({end}x - {start}x) * ({point}y - {start}y) - ({end}y - {start}y) * ({point}x - {start}x))"
 
     crosses = f"{side(*'abc')} * {side(*'abd')} < 0 AND {side(*'cda')} * {side(*'cdb')} < 0"
     # Spark can't tell how many edges a row explodes into, so it mustn't take this side for small and broadcast it.
-    return first.join(second.hint("merge"), cell).where(crosses).select(*FEATURE_KEY).distinct()
+    crossed = first.join(second.hint("merge"), F.expr(f"{same_cell} AND {crosses}"), "left_semi")
+    return crossed.select(*FEATURE_KEY).distinct()

@@ -49,7 +49,7 @@ def flow_changes(product_flows: DataFrame, steps: DataFrame) -> DataFrame:
     later_steps = steps.where("previous_delivery_id IS NOT NULL")
     compared = compare_snapshots(product_flows, later_steps, NATURAL_KEY, ["throughput_number"], "row_number")
     return compared.where("NOT old_throughput_number <=> new_throughput_number").selectExpr(
-        *("feed_id", "delivery_id", "previous_delivery_id", *NATURAL_KEY),
+        "feed_id", "delivery_id", "previous_delivery_id", *NATURAL_KEY,
         "CASE WHEN NOT in_old THEN 'insert' WHEN NOT in_new THEN 'delete' ELSE 'update' END AS change",
         f"old_throughput_number * {CUBIC_METRES_PER_SOURCE_UNIT} AS old_m3_d",
         f"new_throughput_number * {CUBIC_METRES_PER_SOURCE_UNIT} AS new_m3_d",
@@ -94,7 +94,7 @@ def extend_versions(stored: DataFrame | None, capacity: DataFrame, steps: DataFr
         compare_snapshots(capacity, steps, CAPACITY_KEY[1:], VERSIONED_MEASURES)
         .where(f"in_new != in_old OR {revised}")
         .selectExpr(
-            *(*CAPACITY_KEY, "delivery_id", "retrieved_at AS valid_from", "CAST(NULL AS timestamp) AS valid_to"),
+            *CAPACITY_KEY, "delivery_id", "retrieved_at AS valid_from", "CAST(NULL AS timestamp) AS valid_to",
             *(f"new_{name} AS {name}" for name in VERSIONED_MEASURES),
             "in_new AS starts",
         )
@@ -139,9 +139,10 @@ def resolutions(judged: DataFrame) -> DataFrame:
     key = ["feed_id", *UNIQUE_KEY]
     rejected = judged.where("NOT accepted")
     questions = rejected.select(*key, *DELIVERY_ORDER).distinct()
-    answers = judged.where("accepted").join(rejected, key, "left_semi")
+    answers = judged.where("accepted").join(questions, key, "left_semi")
     answers = answers.selectExpr(*key, *DELIVERY_ORDER, "struct(delivery_id, row_number, retrieved_on) AS answer")
-    later = Window.partitionBy(*key).orderBy(F.expr(DELIVERY_POSITION).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    newest_first = Window.partitionBy(*key).orderBy(F.expr(DELIVERY_POSITION).desc())
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     resolved = (
         stack([questions, answers])
         .withColumn("resolved", F.last("answer", ignorenulls=True).over(later))
@@ -149,7 +150,7 @@ def resolutions(judged: DataFrame) -> DataFrame:
         .select(*key, "delivery_id", "resolved")
     )
     return rejected.join(resolved, [*key, "delivery_id"]).selectExpr(
-        *("delivery_id", "row_number", "feed_id"),
+        "delivery_id", "row_number", "feed_id",
         "resolved.delivery_id AS resolved_delivery_id",
         "resolved.row_number AS resolved_row_number",
         "datediff(resolved.retrieved_on, retrieved_on) AS days_open",

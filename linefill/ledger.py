@@ -29,7 +29,8 @@ def current(verdicts: DataFrame) -> DataFrame:
 
 def mark_current(verdicts: DataFrame) -> DataFrame:
     """Add ``is_current`` to every delivery."""
-    marks = current(verdicts.select("feed_id", "fatal", *DELIVERY_ORDER)).selectExpr("delivery_id", "true AS is_current")
+    in_service = current(verdicts.select("feed_id", "fatal", *DELIVERY_ORDER))
+    marks = in_service.selectExpr("delivery_id", "true AS is_current")
     return verdicts.join(marks, "delivery_id", "left").fillna({"is_current": False})
 
 

@@ -58,7 +58,7 @@ def forecast_series(values: DataFrame, series: Sequence[str], first_month: date,
         .where(f"recent_values >= {LEAST_RECENT_VALUES}")
         .selectExpr("*", "posexplode(actuals) AS (ahead, actual_m3_d)")
         .selectExpr(
-            *(*series, f"add_months(DATE'{first_month:%Y-%m}-01', ahead) AS month", "actual_m3_d", "baseline_m3_d"),
+            *series, f"add_months(DATE'{first_month:%Y-%m}-01', ahead) AS month", "actual_m3_d", "baseline_m3_d",
             f"greatest(level + {growth} + seasons[ahead % 12], 0) AS forecast_m3_d",
         )
     )

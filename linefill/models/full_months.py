@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linefill.analytics.utilization import CAPACITY_SERIES, series_by_month
@@ -19,7 +19,7 @@ def examples(capacity: DataFrame) -> DataFrame:
     """One example per month whose series also has a utilization the month before. Features look only backwards."""
     lowest, highest = UTILIZATION_RANGE
 
-    def earlier(aggregate: str, furthest: int, nearest: int = 1):
+    def earlier(aggregate: str, furthest: int, nearest: int = 1) -> Column:
         return F.expr(aggregate).over(series_by_month().rangeBetween(-furthest, -nearest))
 
     history = {
@@ -38,7 +38,7 @@ def examples(capacity: DataFrame) -> DataFrame:
     return (
         capacity.where(f"{UTILIZATION} IS NOT NULL")
         .selectExpr(
-            *(*CAPACITY_SERIES, "date", f"{IS_FULL} AS is_full"),
+            *CAPACITY_SERIES, "date", f"{IS_FULL} AS is_full",
             f"round(least(greatest({UTILIZATION}, {lowest}), {highest}), {_DECIMALS}) AS level",
         )
         .withColumns(history)
@@ -48,11 +48,10 @@ def examples(capacity: DataFrame) -> DataFrame:
 
 
 def train(training: DataFrame) -> LogisticRegressionModel:
-    """Fit the model. Each example also counts faintly for the other outcome, so that one outcome alone can be fitted."""
+    """Fit the model. Each example counts faintly for the other outcome too, so that one outcome alone can be fitted."""
     doubt = 1e-4
-    weighted = training.selectExpr(
-        "features", f"stack(2, CAST(is_full AS double), {1 - doubt}D, CAST(NOT is_full AS double), {doubt}D) AS (label, weight)"
-    )
+    outcomes = f"stack(2, double(is_full), {1 - doubt}D, double(NOT is_full), {doubt}D) AS (label, weight)"
+    weighted = training.selectExpr("features", outcomes)
     learner = LogisticRegression(family="binomial", weightCol="weight", regParam=REGULARIZATION)
     return learner.fit(weighted.withColumn("features", array_to_vector("features")))
 

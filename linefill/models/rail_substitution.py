@@ -20,7 +20,8 @@ def fit_rail_substitution(balance: DataFrame, test_from: date) -> DataFrame:
     """
     examples = (
         balance.withColumn("previous", utilization_months_before(1))
-        .selectExpr("basin_id", "utilization AS now", "previous", "rail_m3_d AS rail", f"month < DATE'{test_from}' AS trains")
+        .withColumn("trains", F.col("month") < test_from)
+        .selectExpr("basin_id", "utilization AS now", "previous", "rail_m3_d AS rail", "trains")
         .dropna()
     )
     now, previous, rail = (f"IF(trains, {name}, NULL)" for name in ("now", "previous", "rail"))

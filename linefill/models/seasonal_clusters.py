@@ -48,7 +48,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     models = concurrently(profiles.sparkSession, *(partial(learner.fit, laid_out) for learner in learners))
     assigned = min(models, key=lambda model: round(model.summary.trainingCost, 6)).transform(profiles)
 
-    means = assigned.groupBy("cluster").agg(F.expr(f"array({', '.join(f'avg(profile[{i}])' for i in range(12))}) AS mean"))
+    mean_profile = F.array(*(F.avg(F.col("profile")[month]) for month in range(12)))
+    means = assigned.groupBy("cluster").agg(mean_profile.alias("mean"))
     squares = "zip_with(profile, mean, (value, centre) -> pow(value - centre, 2))"
     return assigned.join(means, "cluster").selectExpr(
         *LOCATION, "swing", "cluster", f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"

@@ -53,7 +53,8 @@ def nearest_sources(sources: DataFrame, memberships: DataFrame) -> DataFrame:
         frontiers.append(frontier.selectExpr("*", f"{hops} AS hops"))
         if frontier.isEmpty():
             break
-        circles = memberships.join(frontier, "node").groupBy("circle").agg(lowest_source)
+        # The rebalance parts the aggregation from the next join, so that Spark can split a huge circle there.
+        circles = memberships.join(frontier, "node").groupBy("circle").agg(lowest_source).hint("rebalance")
         candidates = memberships.join(circles, "circle").join(stack(frontiers[-2:]), "node", "left_anti")
     return stack(frontiers)
 

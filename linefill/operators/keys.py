@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linefill.storage.scratch import materialize
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name, with null where a frame lacks a column."""
@@ -19,13 +21,27 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(last).selectExpr(*key, "_last.*")
 
 
+def with_group_values(rows: DataFrame, key: Sequence[str], *aggregates: str) -> DataFrame:
+    """Each row beside SQL ``aggregates`` of all rows with its never-null key: a window that tolerates a hot key.
+
+    The aggregates are stored before the join. Spark then broadcasts them if they measure small enough and otherwise
+    splits a hot key's rows over many tasks, which it can't do for a join that feeds directly on an aggregation.
+    """
+    return rows.join(materialize(rows.groupBy(*key).agg(*map(F.expr, aggregates))), list(key))
+
+
+def sharing_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``: a semi join that tolerates a hot key on both sides."""
+    return rows.join(materialize(others.select(*key).distinct()), list(key), "left_semi")
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that several rows share, with their count of ``copies`` and ``first_row_number``.
 
-    Joined back to the rows, this does the work of a window without sending all copies of a key to one task.
+    They are meant to be joined back to the rows, and are stored for the reason given in ``with_group_values``.
     """
     counted = rows.groupBy(*key).agg(F.expr("count(*) AS copies"), F.expr("min(row_number) AS first_row_number"))
-    return counted.where("copies > 1")
+    return materialize(counted.where("copies > 1"))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,11 +1,10 @@
 """Jobs that read raw files, pages and workbook cells. One broken input is reported and never fails the others."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linefill import intake
 from linefill.functions.dates import report_date
-from linefill.functions.headers import PUNCTUATION, header_names
+from linefill.functions.headers import header_names
 from linefill.ledger import deliveries_of_kind, with_previous_delivery
 from linefill.operators.keys import stack
 from linefill.sources.pages import with_file_link
@@ -15,7 +14,7 @@ from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
 from linefill.storage.source_layouts import SourceLayoutFiles
 from linefill.validation import production, rail, throughput
-from linefill.vocabulary import PRODUCTION_SHEET, RAIL_SHEET, SheetLayout
+from linefill.vocabulary import PRODUCTION_SHEET, RAIL_SHEET, SOURCE_KINDS, SheetLayout
 
 
 def check_csv_files(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -52,12 +51,14 @@ def read_rail_sheets(spark: SparkSession, input_dir: str, output_dir: str | None
 def normalize_headers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every delivered header its column name, by the rules of its kind of source, and flag collisions."""
     inputs = Inputs(spark, input_dir)
-    named = stack(deliveries_of_kind(inputs, kind).withColumn("names", header_names("headers", kind)) for kind in PUNCTUATION)
+    named = stack(
+        deliveries_of_kind(inputs, kind).withColumn("names", header_names("headers", kind)) for kind in SOURCE_KINDS
+    )
     return (
         named.selectExpr("*", "filter(names, (name, index) -> array_position(names, name) <= index) AS repeats")
         .selectExpr("delivery_id", "repeats", "posexplode(arrays_zip(headers, names)) AS (index, pair)")
         .selectExpr(
-            *("delivery_id", "index + 1 AS position", "pair.headers AS header", "pair.names AS name"),
+            "delivery_id", "index + 1 AS position", "pair.headers AS header", "pair.names AS name",
             "coalesce(array_contains(repeats, pair.names), false) AS repeated",
         )
     )
@@ -87,8 +88,8 @@ def validated_zone_read_back(spark: SparkSession, input_dir: str, output_dir: st
     files = SourceLayoutFiles(Outputs(spark, output_dir).below("validated/throughput_csv"))
     files.write(throughput.accepted_rows(inputs, throughput.current_deliveries(inputs)), inputs["feed_contracts"])
     return files.read().selectExpr(
-        *("feed_id", "row_number", "date", "key_point", "trade_type", "product", "latitude", "longitude"),
-        *("throughput", "committed_volume", "uncommitted_volume", "available_capacity", "reason_for_variance"),
+        "feed_id", "row_number", "date", "key_point", "trade_type", "product", "latitude", "longitude",
+        "throughput", "committed_volume", "uncommitted_volume", "available_capacity", "reason_for_variance",
     )
 
 
@@ -110,17 +111,21 @@ def parse_report_dates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def production_report_metadata(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pick each production workbook's annual sheet, read its report date and check it against the data."""
-    return production.report_metadata(Inputs(spark, input_dir))
+    return production.screen_deliveries(Inputs(spark, input_dir)).select(
+        "delivery_id", "feed_id", "report_sheet", "report_label", "report_date", "latest_data_month", "problem"
+    )
 
 
 def rail_update_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find each rail workbook's update label and read its date."""
-    return rail.update_labels(Inputs(spark, input_dir))
+    inputs = Inputs(spark, input_dir)
+    workbooks = deliveries_of_kind(inputs, "rail").select("delivery_id", "feed_id")
+    return workbooks.join(rail.update_labels(inputs), "delivery_id", "left")
 
 
 def _csv_structure(opened: DataFrame) -> DataFrame:
     return opened.selectExpr(
-        *("file_id", "feed_id", "greatest(size(headers), 0) AS header_count", "delivered_rows AS record_count"),
+        "file_id", "feed_id", "greatest(size(headers), 0) AS header_count", "delivered_rows AS record_count",
         "nullif(regexp_replace(structure_errors, ':[^,]*', ''), '') AS rules",
         "structure_errors != '' AS fatal",
     )

@@ -38,8 +38,8 @@ def append_retrieval_ledger(spark: SparkSession, input_dir: str, output_dir: str
         stack([known, new])
         .join(inputs["feeds"].select("feed_id", "source_name"), "feed_id")
         .selectExpr(
-            *("origin", "entry_id", "source_name", "raw_filename"),
-            *("retrieved_at AS date_retrieved_utc", "run_id", "run_type"),
+            "origin", "entry_id", "source_name", "raw_filename",
+            "retrieved_at AS date_retrieved_utc", "run_id", "run_type",
         )
     )
     ledger = outputs.table("retrieval_ledger")
@@ -64,7 +64,7 @@ def prior_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each source's last count in the row-count log, skipping damaged lines."""
     inputs = Inputs(spark, input_dir)
     logged = inputs["feeds"].join(last_logged_counts(inputs["count_history"]), "source_name", "left")
-    return logged.selectExpr("feed_id", "source_name", "line_id", "total_rows", "coalesce(usable_lines, 0) AS usable_lines")
+    return logged.select("feed_id", "source_name", "line_id", "total_rows", "usable_lines").fillna({"usable_lines": 0})
 
 
 def source_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -76,17 +76,17 @@ def source_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
     lines, produced, railed = concurrently(
         spark,
         lambda: throughput.current_deliveries(inputs),
-        lambda: production.validate(inputs),
+        lambda: production.current_deliveries(inputs),
         lambda: rail.validate(inputs),
     )
     facts = {
         "flow": stage_flow(throughput.accepted_rows(inputs, lines)),
-        "production": production_facts(produced.accepted(current(produced.verdicts))),
+        "production": production_facts(production.accepted_rows(inputs, produced)),
         "rail": rail_facts(railed.accepted(), current(railed.verdicts)),
     }
     in_service = stack(
         deliveries.selectExpr("feed_id", f"{DELIVERY_POSITION} AS in_service")
-        for deliveries in (lines, current(produced.verdicts), current(railed.verdicts))
+        for deliveries in (lines, produced, current(railed.verdicts))
     )
     retrievals = (
         inputs["deliveries"]
@@ -104,7 +104,7 @@ def source_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
         .join(retrievals.join(summarize_facts(facts), "delivery_id", "left"), "feed_id", "left")
         .withColumn("months_behind", newest_month - month_index("latest_month"))
         .selectExpr(
-            *("feed_id", "source_name", "kind", "last_retrieved_at", "delivery_id AS current_delivery_id"),
-            *("coalesce(failed_since, 0) AS failed_since", "latest_month AS latest_data_month", "months_behind"),
+            "feed_id", "source_name", "kind", "last_retrieved_at", "delivery_id AS current_delivery_id",
+            "coalesce(failed_since, 0) AS failed_since", "latest_month AS latest_data_month", "months_behind",
         )
     )

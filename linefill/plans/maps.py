@@ -47,8 +47,8 @@ def curate_corridors(spark: SparkSession, input_dir: str, output_dir: str | None
     """Tie each source corridor shape to its line and record where it came from, leaving the geometry untouched."""
     inputs = Inputs(spark, input_dir)
     corridors = _with_line_names(_features(inputs).where("geometry_role = 'corridor'"), inputs).selectExpr(
-        *(*FEATURE_KEY, "pipeline_id", "pipeline_name", "provider AS source_name", "source_object_id", "source_crs"),
-        *("geometry_role", "'source_vector' AS geometry_method", "'authoritative' AS accuracy_class", "geometry"),
+        *FEATURE_KEY, "pipeline_id", "pipeline_name", "provider AS source_name", "source_object_id", "source_crs",
+        "geometry_role", "'source_vector' AS geometry_method", "'authoritative' AS accuracy_class", "geometry",
     )
     return _stored(corridors, Outputs(spark, output_dir), "source_corridors")
 
@@ -59,7 +59,7 @@ def standardize_corridors(spark: SparkSession, input_dir: str, output_dir: str |
         shapes.valid_corridors(_features(Inputs(spark, input_dir)))
         .selectExpr("*", "flatten(flatten(polygons)) AS positions")
         .selectExpr(
-            *(*FEATURE_KEY, "feed_id", "source_crs", f"'{DEGREES_CRS}' AS crs"),
+            *FEATURE_KEY, "feed_id", "source_crs", f"'{DEGREES_CRS}' AS crs",
             "size(polygons) AS polygon_count",
             "aggregate(polygons, 0, (holes, rings) -> holes + greatest(size(rings) - 1, 0)) AS hole_count",
             "CAST(size(positions) AS bigint) AS position_count",
@@ -80,15 +80,16 @@ def curate_facilities(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Build the facility table: valid points in degrees, with their source attributes and their line."""
     inputs = Inputs(spark, input_dir)
     facilities = _with_line_names(shapes.valid_facilities(_features(inputs)), inputs).selectExpr(
-        *(*FEATURE_KEY, "feed_id", "pipeline_id", "provider AS source_name", "source_object_id"),
-        *("name", "facility_type", "project_status", "longitude", "latitude"),
+        *FEATURE_KEY, "feed_id", "pipeline_id", "provider AS source_name", "source_object_id",
+        "name", "facility_type", "project_status", "longitude", "latitude",
     )
     return _stored(facilities, Outputs(spark, output_dir), "facilities")
 
 
 def key_point_locations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the location table of reported key points, flagging duplicates and implausible coordinates."""
-    return _stored(_locations(Inputs(spark, input_dir)), Outputs(spark, output_dir), "locations")
+    flagged = locations.flag_doubtful(_locations(Inputs(spark, input_dir)))
+    return _stored(flagged, Outputs(spark, output_dir), "locations")
 
 
 def key_points_in_corridor(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -22,11 +22,13 @@ def forecast_production(
     spark: SparkSession, input_dir: str, first_month: date = date(2026, 1, 1), months: int = 6
 ) -> DataFrame:
     """Forecast production for every source and oil type, learning only from before ``first_month``."""
-    values = current_production(Inputs(spark, input_dir)).selectExpr("feed_id", "oil_type", "month", "m3_per_day AS m3_d")
+    values = current_production(Inputs(spark, input_dir)).withColumnRenamed("m3_per_day", "m3_d")
     return forecast_series(values, ["feed_id", "oil_type"], first_month, months)
 
 
-def forecast_flow(spark: SparkSession, input_dir: str, first_month: date = date(2026, 1, 1), months: int = 6) -> DataFrame:
+def forecast_flow(
+    spark: SparkSession, input_dir: str, first_month: date = date(2026, 1, 1), months: int = 6
+) -> DataFrame:
     """Forecast the throughput at every key point, learning only from before ``first_month``."""
     flows = current_product_flows(Inputs(spark, input_dir)).repartition(*LOCATION)
     values = flows.groupBy(*LOCATION, F.col("date").alias("month")).agg(F.expr("sum(throughput_m3_d) AS m3_d"))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from linefill.facts import capacity, flow, workbooks
 from linefill.facts.published import current_capacity, current_flow
+from linefill.facts.staged import StagedFiles
 from linefill.facts.store import append_lineage
+from linefill.functions.labels import with_line_names
 from linefill.ledger import current
 from linefill.operators.keys import stack
 from linefill.operators.slices import gather_by_feed
@@ -18,6 +20,8 @@ from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
 from linefill.validation import production, rail, throughput
 
+_PLACE_COLUMNS = {"flow": "key_point_standard", "capacity": "capacity_basis_original"}
+
 
 def stage_flow(
     spark: SparkSession,
@@ -33,7 +37,7 @@ def stage_flow(
     inputs, outputs = _of_source(Inputs(spark, input_dir), source_name), Outputs(spark, output_dir, transformed_at)
     deliveries = throughput.usable_deliveries(inputs)
     staged = materialize(flow.stage_flow(throughput.accepted_rows(inputs, deliveries)).selectExpr(*flow.STAGED_COLUMNS))
-    _store_staged(outputs, "flow", deliveries, gather_by_feed(staged))
+    StagedFiles(outputs, "flow").write(gather_by_feed(staged), deliveries)
     return staged
 
 
@@ -52,10 +56,10 @@ def stage_capacity(
     deliveries = throughput.usable_deliveries(inputs)
     accepted = throughput.accepted_rows(inputs, deliveries, capacity.BEARS_ON_CAPACITY)
     groups = materialize(capacity.capacity_groups(accepted))
-    by_feed = gather_by_feed(groups, position="first_row_number")
+    by_feed = gather_by_feed(groups, position="position")
     concurrently(
         spark,
-        lambda: _store_staged(outputs, "capacity", deliveries, capacity.capacity_figures(by_feed)),
+        lambda: StagedFiles(outputs, "capacity").write(capacity.capacity_figures(by_feed), deliveries),
         lambda: outputs.table("reports/competing_helper_rows", "json").write(capacity.competing_summaries(groups)),
     )
     return capacity.capacity_figures(groups)
@@ -65,21 +69,40 @@ def flow_monthly(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, transformed_at: datetime | None = None
 ) -> DataFrame:
     """Publish the monthly flow of all feeds' current deliveries, each cleaned label beside its source wording."""
-    outputs = Outputs(spark, output_dir, transformed_at)
-    rows = outputs.stamp(materialize(current_flow(Inputs(spark, input_dir))))
-    outputs.table("exports/flow", "csv").write(rows.orderBy(F.desc("date"), "pipeline_id", "key_point_standard"))
-    return rows
+    rows = current_flow(Inputs(spark, input_dir))
+    return _export_newest_first(Outputs(spark, output_dir, transformed_at), "flow", rows)
 
 
 def capacity_monthly(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, transformed_at: datetime | None = None
 ) -> DataFrame:
     """Publish how full each line was in each month, keeping key-point and system capacity apart."""
+    rows = current_capacity(Inputs(spark, input_dir))
+    return _export_newest_first(Outputs(spark, output_dir, transformed_at), "capacity", rows)
+
+
+def flow_from_staged(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, transformed_at: datetime | None = None
+) -> DataFrame:
+    """Publish the flow table from the staged CSV files, without checking rows again; stage them if there are none."""
     outputs = Outputs(spark, output_dir, transformed_at)
-    rows = outputs.stamp(materialize(current_capacity(Inputs(spark, input_dir))))
-    newest_first = rows.orderBy(F.desc("date"), "pipeline_id", "capacity_basis_original")
-    outputs.table("exports/capacity", "csv").write(newest_first)
-    return rows
+    files = StagedFiles(outputs, "flow")
+    if not files.manifest.exists():
+        stage_flow(spark, input_dir, outputs.folder, transformed_at=outputs.transformed_at)
+    terms = with_line_names(Inputs(spark, input_dir)["feed_contracts"]).select("feed_id", *flow.NAMING_TERMS)
+    return _export_newest_first(outputs, "flow", flow.standardize_flow(files.read_current().join(terms, "feed_id")))
+
+
+def capacity_from_staged(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, transformed_at: datetime | None = None
+) -> DataFrame:
+    """Publish the capacity table from the staged CSV files, as after a change to a contract's stock reasons."""
+    outputs = Outputs(spark, output_dir, transformed_at)
+    files = StagedFiles(outputs, "capacity")
+    if not files.manifest.exists():
+        stage_capacity(spark, input_dir, outputs.folder, transformed_at=outputs.transformed_at)
+    rows = capacity.standardize_capacity(files.read_current(), Inputs(spark, input_dir)["feed_contracts"])
+    return _export_newest_first(outputs, "capacity", rows)
 
 
 def production_monthly(
@@ -91,9 +114,8 @@ def production_monthly(
 ) -> DataFrame:
     """Publish monthly production by oil type, classed by how hard the oil is to move, and record its lineage."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir, transformed_at)
-    validation = production.validate(inputs)
-    used = current(validation.verdicts)
-    rows = workbooks.production_facts(validation.accepted(used), categories)
+    used = production.current_deliveries(inputs)
+    rows = workbooks.production_facts(production.accepted_rows(inputs, used), categories)
     return _export_with_lineage(inputs, outputs, "production", rows, used)
 
 
@@ -112,8 +134,8 @@ def source_metadata(
 ) -> DataFrame:
     """Tie each usable workbook's report date and latest month to its run, and append what isn't stored yet."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir, transformed_at)
-    validations = concurrently(spark, lambda: production.validate(inputs), lambda: rail.validate(inputs))
-    return append_lineage(inputs, outputs, stack(validation.verdicts for validation in validations).where("NOT fatal"))
+    verdicts = concurrently(spark, lambda: production.usable_deliveries(inputs), lambda: rail.validate(inputs).verdicts)
+    return append_lineage(inputs, outputs, stack(verdicts).where("NOT fatal"))
 
 
 def _of_source(inputs: Inputs, source_name: str | None) -> Inputs:
@@ -122,13 +144,13 @@ def _of_source(inputs: Inputs, source_name: str | None) -> Inputs:
     feeds = inputs["feeds"].where((F.col("source_name") == source_name) & (F.col("kind") == "throughput"))
     if feeds.isEmpty():
         raise ValueError(f"No throughput feed is named {source_name!r}.")
-    return inputs.using(deliveries=inputs["deliveries"].join(feeds, "feed_id", "left_semi"))
+    return inputs.narrowed_to(inputs["deliveries"].join(feeds, "feed_id", "left_semi"))
 
 
-def _store_staged(outputs: Outputs, name: str, deliveries: DataFrame, rows: DataFrame) -> None:
-    table = outputs.table(f"staged/{name}/rows", "csv", ("feed_id",))
-    feeds = deliveries.select("feed_id").distinct()
-    outputs.manifest(f"staged/{name}/manifest", "feed_id").replace(feeds, {table: outputs.stamp(rows)})
+def _export_newest_first(outputs: Outputs, name: str, rows: DataFrame) -> DataFrame:
+    rows = outputs.stamp(materialize(rows))
+    outputs.table(f"exports/{name}", "csv").write(rows.orderBy(F.desc("date"), "pipeline_id", _PLACE_COLUMNS[name]))
+    return rows
 
 
 def _export_with_lineage(inputs: Inputs, outputs: Outputs, name: str, rows: DataFrame, used: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linefill.facts.capacity import UTILIZATION
 from linefill.facts.flow import IS_PRODUCT_FLOW, NATURAL_KEY
-from linefill.facts.published import ValidatedSources, capacity_of, flow_of, summarize_facts
+from linefill.facts.published import TRANSFORMED_COLUMNS, ValidatedSources, capacity_of, flow_of, summarize_facts
 from linefill.facts.workbooks import production_facts
 from linefill.history import changes
 from linefill.history.loads import CumulativeTable, FactArchive
@@ -51,8 +51,8 @@ def upsert_flow_facts(spark: SparkSession, input_dir: str, output_dir: str | Non
         merged = changes.merge_flows(table.rows_to_continue(due), arriving.join(due, "delivery_id", "left_semi"))
         table.store(merged, due, deliveries)
     return table.read().selectExpr(
-        *("feed_id", *NATURAL_KEY, "throughput_m3_d"),
-        *("first_delivery_id", "delivery_id AS last_delivery_id", "revisions"),
+        "feed_id", *NATURAL_KEY, "throughput_m3_d",
+        "first_delivery_id", "delivery_id AS last_delivery_id", "revisions",
     )
 
 
@@ -61,7 +61,7 @@ def load_facts_by_run(
 ) -> DataFrame:
     """Archive the facts of every usable delivery, reload each feed's current one, and sum up what is stored."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir, transformed_at)
-    sources, archive = ValidatedSources.of(inputs), FactArchive(outputs)
+    sources, archive = ValidatedSources.of(inputs, keep=TRANSFORMED_COLUMNS), FactArchive(outputs)
     usable = all_verdicts(sources).where("NOT fatal")
     for deliveries in (usable, latest_per_feed(usable)):
         runs = deliveries.select("delivery_id", "run_id")
@@ -71,8 +71,8 @@ def load_facts_by_run(
         summarize_facts(archive.read())
         .join(archive.manifest.entries(), "delivery_id")
         .selectExpr(
-            *("delivery_id", "fact_table", "feed_id", "run_id"),
-            *("fact_rows AS rows_loaded", "first_month", "latest_month", "sum_m3_d"),
+            "delivery_id", "fact_table", "feed_id", "run_id",
+            "fact_rows AS rows_loaded", "first_month", "latest_month", "sum_m3_d",
         )
     )
 
@@ -108,9 +108,10 @@ def capacity_as_of(spark: SparkSession, input_dir: str, cutoffs: Sequence[date]
 
 def production_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how far each production estimate moved from its first publication to its latest."""
-    validation = production.validate(Inputs(spark, input_dir))
-    usable = validation.verdicts.where("NOT fatal").select(*DELIVERY_ORDER)
-    return changes.production_revisions(production_facts(validation.accepted()).join(usable, "delivery_id"))
+    inputs = Inputs(spark, input_dir)
+    usable = production.usable_deliveries(inputs)
+    estimates = production_facts(production.accepted_rows(inputs, usable))
+    return changes.production_revisions(estimates.join(usable.select(*DELIVERY_ORDER), "delivery_id"))
 
 
 def quarantine_resolution(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Jobs that validate deliveries, record the outcome and explain what went wrong."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefill.facts.capacity import capacity_groups, competing_summaries
+from linefill.facts.published import ValidatedSources
 from linefill.ledger import mark_current
 from linefill.operators.slices import gather_by_feed
 from linefill.session import concurrently
@@ -91,7 +91,7 @@ def explain_total_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
         for name in PRODUCTION_COMPONENTS
     )
     return mismatches.selectExpr(
-        *("delivery_id", "row_number", "month", "canada_total_number AS reported_total", "component_sum"),
+        "delivery_id", "row_number", "month", "canada_total_number AS reported_total", "component_sum",
         f"CASE {suspects} END AS omitted_component",
     )
 
@@ -100,7 +100,7 @@ def rail_row_checks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Date each rail row by carrying the year down its sheet, and give its first error."""
     inputs = Inputs(spark, input_dir)
     return rail.judge_rows(inputs, inputs["deliveries"]).selectExpr(
-        *("delivery_id", "row_number", "date", "volume_number AS volume_m3_per_day"),
+        "delivery_id", "row_number", "date", "volume_number AS volume_m3_per_day",
         "nullif(split_part(errors, ':', 1), '') AS rule",
     )
 
@@ -130,8 +130,7 @@ def quarantine_throughput(spark: SparkSession, input_dir: str, output_dir: str |
 def validation_issue_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the issues of all sources per delivery and rule, and store both the full list and the counts."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    validators = (throughput.validate, production.validate, rail.validate)
-    validations = concurrently(spark, *(partial(validate, inputs) for validate in validators))
+    validations = ValidatedSources.of(inputs, keep=())
     issues = materialize(all_issues(validations, warn_of_shrinkage(all_verdicts(validations), inputs)))
     counts = materialize(count_by_rule(issues))
     concurrently(

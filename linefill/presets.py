@@ -69,5 +69,7 @@ def feeds(spark: SparkSession) -> DataFrame:
 
 def feed_contracts(spark: SparkSession) -> DataFrame:
     """The ``feed_contracts`` table."""
-    rows = [{"feed_id": FEED_IDS[name], "stock_reasons": STOCK_REASONS, **terms} for name, terms in CONTRACT_TERMS.items()]
+    rows = [
+        {"feed_id": FEED_IDS[name], "stock_reasons": STOCK_REASONS, **terms} for name, terms in CONTRACT_TERMS.items()
+    ]
     return spark.createDataFrame(rows, SCHEMAS["feed_contracts"])

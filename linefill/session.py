@@ -10,29 +10,52 @@ from pyspark.sql import SparkSession
 JOB_SETTINGS = {
     # Split the partition of a hot feed or delivery even when the aggregation that follows needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Source text compresses about thirty times, so a few megabytes of Parquet are worth several tasks.
+    # The JVM only interprets longer methods, so a stage that would need one runs operator by operator instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Equal stages share one compiled class, wherever in a plan they stand.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Source text compresses about thirty times, so a megabyte of Parquet or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "262144",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "262144",
     # The JVM's case tables suffice for labels; ICU's take seconds to load in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # A JSON object that repeats a key is still JSON; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # One refresh compiles several hundred classes, and each batch of a stream needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression triples the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def apply_job_settings(spark: SparkSession) -> None:
-    """Apply ``JOB_SETTINGS`` wherever the session has no value of its own."""
-    for name, value in JOB_SETTINGS.items():
+    """Apply ``JOB_SETTINGS`` wherever the session has no value of its own.
+
+    On a single machine, shuffles default to one partition per core.
+    """
+    context = spark.sparkContext
+    local = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local(spark) else {}
+    for name, value in (JOB_SETTINGS | local).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session in UTC, without the web UI. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("linefill")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    spark = builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     apply_job_settings(spark)
     return spark
 

@@ -15,12 +15,10 @@ FEATURE_KEY = ("layer_id", "feature_no")
 def open_layers(geo_layers: DataFrame) -> DataFrame:
     """Each layer with its ``source_crs`` and its ``features``, which are null unless it is a whole collection."""
     documents = with_columns_once(geo_layers, {"document": whole_json("geojson")})
+    is_collection = F.try_variant_get("document", "$.type", "string") == "FeatureCollection"
     members = {
-        "features": F.expr(
-            "IF(try_variant_get(document, '$.type', 'string') = 'FeatureCollection', "
-            "try_variant_get(document, '$.features', 'array<variant>'), NULL)"
-        ),
-        "source_crs": F.expr(f"coalesce(try_variant_get(document, '$.crs.properties.name', 'string'), '{DEGREES_CRS}')"),
+        "features": F.when(is_collection, F.try_variant_get("document", "$.features", "array<variant>")),
+        "source_crs": F.coalesce(F.try_variant_get("document", "$.crs.properties.name", "string"), F.lit(DEGREES_CRS)),
     }
     return with_columns_once(documents, members).drop("geojson", "document")
 

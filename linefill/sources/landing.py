@@ -40,15 +40,15 @@ def scan_landing_folder(
         .withColumns(run)
         .selectExpr(
             "shiftrightunsigned(xxhash64(run_id, feed_id, path), 1) AS file_id",
-            *("feed_id", "raw_filename", *run, "coalesce(content, no_content) AS file_bytes"),
+            "feed_id", "raw_filename", *run, "coalesce(content, no_content) AS file_bytes",
         )
     )
 
 
 def scan_layer_files(spark: SparkSession, path: str, feed_id: int, geometry_role: str, provider: str) -> DataFrame:
-    """The GeoJSON files at ``path`` (a file, folder or glob) as ``geo_layers`` rows of one line."""
+    """The GeoJSON files at ``path`` (a file, folder or glob) as new ``geo_layers`` rows of one line."""
     return spark.read.load(path, "binaryFile").select(
-        F.expr("shiftrightunsigned(xxhash64(path), 1) AS layer_id"),
+        F.expr(f"shiftrightunsigned(xxhash64('{uuid.uuid4()}', path), 1) AS layer_id"),
         F.lit(feed_id).cast("bigint").alias("feed_id"),
         F.lit(geometry_role).alias("geometry_role"),
         F.lit(provider).alias("provider"),

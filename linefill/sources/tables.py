@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linefill.session import apply_job_settings
 from linefill.vocabulary import PRODUCTION_SHEET, THROUGHPUT_HEADERS
@@ -66,9 +67,18 @@ class Inputs:
         return f"{self.folder}/{name}.parquet"
 
     def using(self, **tables: DataFrame) -> "Inputs":
-        """These inputs with some tables replaced, such as the ledger by one batch of it."""
+        """These inputs with some tables replaced, such as the landed files by one batch of them."""
         return Inputs(self.spark, self.folder, {**self.substitutes, **tables})
 
+    def narrowed_to(self, deliveries: DataFrame) -> "Inputs":
+        """These inputs with only a part of the ledger, such as one batch or one feed.
+
+        The spans of its delivery and feed ids filter ``throughput_rows``, so scans skip row groups outside them.
+        """
+        spans = deliveries.selectExpr("min(delivery_id)", "max(delivery_id)", "min(feed_id)", "max(feed_id)").first()
+        within = F.col("delivery_id").between(*spans[:2]) & F.col("feed_id").between(*spans[2:])
+        return self.using(deliveries=deliveries, throughput_rows=self["throughput_rows"].where(within))
+
     def numbered(self, name: str) -> DataFrame:
         """A table of file rows with its position column named ``row_number``, as all results name it."""
         return self[name].withColumnRenamed("row_no", "row_number")

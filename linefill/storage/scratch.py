@@ -6,6 +6,13 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from linefill.session import is_local
+
+# On ``file:`` paths Hadoop would put a checksum file beside each file, and start four processes to set their modes.
+WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 # Scratch tables are read whole, and their column statistics would cost a fifth of the write.
 _WITHOUT_STATISTICS = {"parquet.column.statistics.enabled": "false", "parquet.size.statistics.enabled": "false"}
 
@@ -24,7 +31,7 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="linefill-"))
         shared = context.getCheckpointDir()
@@ -39,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_shared_folder(spark, "scratch")
-    rows.write.options(**_WITHOUT_STATISTICS).parquet(folder)
+    rows.write.options(**WITHOUT_CHECKSUM_FILES, **_WITHOUT_STATISTICS).parquet(folder)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

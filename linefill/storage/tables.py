@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from linefill.operators.keys import join_null_safe, latest_per_key
 from linefill.session import concurrently
-from linefill.storage.scratch import hadoop_path, materialize
+from linefill.storage.scratch import WITHOUT_CHECKSUM_FILES, hadoop_path, materialize
 
 _UTC_TEXT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 FORMAT_OPTIONS = {
@@ -62,6 +62,7 @@ class StoredTable:
             self.file_format,
             partitionBy=list(self.partition_by),
             **FORMAT_OPTIONS[self.file_format],
+            **WITHOUT_CHECKSUM_FILES,
         )
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:

@@ -29,11 +29,11 @@ def stream_publish_capacity(
     table, manifest = outputs.table("capacity"), outputs.manifest("manifest", "feed_id")
 
     def publish(announced: DataFrame, _batch_id: int) -> None:
-        screened = throughput.screen_deliveries(inputs.using(deliveries=announced))
-        newer = materialize(after_stored(current(screened), manifest))
-        rows = capacity_of(inputs, newer).select(
-            *("feed_id", "delivery_id", "date", "capacity_basis", "capacity_scope"),
-            *("total_throughput_m3_d", "available_capacity_m3_d", UTILIZATION),
+        batch = inputs.narrowed_to(announced)
+        newer = materialize(after_stored(current(throughput.screen_deliveries(batch)), manifest))
+        rows = capacity_of(batch, newer).select(
+            "feed_id", "delivery_id", "date", "capacity_basis", "capacity_scope",
+            "total_throughput_m3_d", "available_capacity_m3_d", UTILIZATION,
         )
         manifest.replace(newer.select("feed_id", *DELIVERY_ORDER), {table: rows})
 
@@ -54,28 +54,34 @@ def stream_utilization_alerts(
     table, manifest = outputs.table("alerts"), outputs.manifest("manifest", "feed_id")
 
     def raise_alerts(announced: DataFrame, _batch_id: int) -> None:
-        usable = throughput.usable_deliveries(inputs.using(deliveries=announced))
-        seen = [usable.select("feed_id", *DELIVERY_ORDER)]
-        sightings = [
-            capacity_of(inputs, usable)
-            .where(IS_FULL)
-            .join(usable.select(*DELIVERY_ORDER), "delivery_id")
-            .selectExpr(
-                *(*CAPACITY_KEY, "delivery_id AS first_delivery_id", "retrieved_at AS raised_at"),
-                *(f"{UTILIZATION} AS utilization", f"{DELIVERY_POSITION} AS last_shown"),
-            )
-        ]
+        batch = inputs.narrowed_to(announced)
+        usable = throughput.usable_deliveries(batch)
+        seen = usable.selectExpr("feed_id", *DELIVERY_ORDER)
         if manifest.exists():
-            seen.append(manifest.entries().drop("load").join(usable, "feed_id", "left_semi"))
-            sightings.append(manifest.read(table).join(usable, "feed_id", "left_semi"))
-        in_service = latest_per_feed(stack(seen))
-        manifest.replace(in_service, {table: _alerts(stack(sightings), in_service)})
+            feeds = usable.select("feed_id").distinct()
+            seen = stack([seen, manifest.entries().drop("load").join(feeds, "feed_id", "left_semi")])
+        in_service = materialize(latest_per_feed(seen))
+        sightings = _sightings(capacity_of(batch, usable), usable)
+        if manifest.exists():
+            sightings = stack([sightings, manifest.read(table).join(in_service, "feed_id", "left_semi")])
+        manifest.replace(in_service, {table: _alerts(sightings, in_service)})
 
     follower = TableFollower(inputs, outputs, "deliveries", ["delivery_id"], batches)
     follower.run(follower.stream(), raise_alerts)
     return manifest.read(table).drop("last_shown")
 
 
+def _sightings(capacity: DataFrame, deliveries: DataFrame) -> DataFrame:
+    full = capacity.where(IS_FULL).join(deliveries.select(*DELIVERY_ORDER), "delivery_id")
+    return full.selectExpr(
+        *CAPACITY_KEY,
+        "delivery_id AS first_delivery_id",
+        "retrieved_at AS raised_at",
+        f"{UTILIZATION} AS utilization",
+        f"{DELIVERY_POSITION} AS last_shown",
+    )
+
+
 def _alerts(sightings: DataFrame, in_service: DataFrame) -> DataFrame:
     return (
         sightings.groupBy(*CAPACITY_KEY)
@@ -85,7 +91,7 @@ def _alerts(sightings: DataFrame, in_service: DataFrame) -> DataFrame:
         )
         .join(in_service, "feed_id")
         .selectExpr(
-            *(*CAPACITY_KEY, "first.first_delivery_id", "first.raised_at", "first.utilization"),
-            *("last_shown.delivery_id = delivery_id AS still_full", "last_shown"),
+            *CAPACITY_KEY, "first.first_delivery_id", "first.raised_at", "first.utilization",
+            "last_shown.delivery_id = delivery_id AS still_full", "last_shown",
         )
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linefill import intake
 from linefill.facts.published import ValidatedSources
+from linefill.operators.keys import sharing_keys
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
@@ -25,7 +26,8 @@ def stream_ingest_files(
 
     def ingest(landed: DataFrame, _batch_id: int) -> None:
         arrived = intake.as_deliveries(inputs.using(landed_files=landed))
-        verdicts = ValidationRecords(outputs).write(ValidatedSources.of(arrived), arrived, compare_counts=False)
+        validations = ValidatedSources.of(arrived, keep=throughput.SOURCE_COLUMNS)
+        verdicts = ValidationRecords(outputs).write(validations, arrived, compare_counts=False)
         counts = ("total_rows", "passed_rows", "rejected_rows", "fatal")
         files.replace(verdicts.selectExpr("delivery_id AS file_id", "feed_id", *counts), {})
 
@@ -60,8 +62,8 @@ def stream_validate_throughput(
         taken_in.replace(spark.range(batch_id, batch_id + 1).toDF("batch_id"), stamped)
 
         known = taken_in.read(key_tallies)
-        touched = known.where(f"batch_id = {batch_id}").select("delivery_id").distinct()
-        counts.replace(_count_rows(known.join(materialize(touched), "delivery_id", "left_semi"), key), {})
+        touched = sharing_keys(known, known.where(f"batch_id = {batch_id}"), ["delivery_id"])
+        counts.replace(_count_rows(touched, key), {})
 
     follower = TableFollower(inputs, outputs, "throughput_rows", ["delivery_id", "row_no"], batches)
     follower.run(follower.stream(), validate)

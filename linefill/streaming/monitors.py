@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefill.functions.dates import utc_date
-from linefill.operators.keys import latest_per_key, stack
+from linefill.operators.keys import latest_per_key, sharing_keys, stack
 from linefill.operators.ordered import with_previous
 from linefill.operators.slices import ROWS_PER_SLICE
 from linefill.sources.count_log import usable_lines
@@ -27,13 +27,11 @@ def stream_row_count_drift(
     def compare(log_lines: DataFrame, _batch_id: int) -> None:
         lines = materialize(usable_lines(log_lines))
         if baselines.exists():
-            known = baselines.entries(lines.schema).drop("load").join(lines, "source_name", "left_semi")
+            sources = lines.select("source_name").distinct()
+            known = baselines.entries(lines.schema).drop("load").join(sources, "source_name", "left_semi")
             unseen = lines.join(known.selectExpr("source_name", "line_id AS seen"), "source_name", "left")
             lines = materialize(stack([known, unseen.where("seen IS NULL OR line_id > seen").drop("seen")]))
-        block = F.expr(f"line_id DIV {ROWS_PER_SLICE}")
-        compared = with_previous(lines, "total_rows", "previous_rows", by=["source_name"], order=["line_id"], block=block)
-        drops = compared.where("total_rows < previous_rows").select("line_id", "source_name", "previous_rows", "total_rows")
-        baselines.replace(latest_per_key(lines, ["source_name"], ["line_id"]), {warnings: drops})
+        baselines.replace(latest_per_key(lines, ["source_name"], ["line_id"]), {warnings: _drops(lines)})
 
     TableFollower(inputs, outputs, "count_history", ["line_id"], batches).run_in_order(compare)
     return warnings.scan(baselines.log.loads()).drop("load")
@@ -48,7 +46,8 @@ def stream_retrieval_windows(
     per week and feed, which spreads it over all executors and makes the count of distinct feeds exact.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir).below("streams/retrieval_windows")
-    feed_weeks, weeks = outputs.manifest("feed_weeks", "week_start", "feed_id"), outputs.manifest("weeks", "week_start", "kind")
+    feed_weeks = outputs.manifest("feed_weeks", "week_start", "feed_id")
+    weeks = outputs.manifest("weeks", "week_start", "kind")
     counts = {
         "forced": "count_if(run_type = 'forced')",
         "without_lineage": "count_if(run_id IS NULL)",
@@ -57,10 +56,8 @@ def stream_retrieval_windows(
 
     def roll_up(changed: DataFrame, _batch_id: int) -> None:
         feed_weeks.replace(changed, {})
-        touched = feed_weeks.log.latest(changed.schema).select("week_start").distinct()
         totals = (
-            feed_weeks.entries(changed.schema)
-            .join(touched, "week_start", "left_semi")
+            sharing_keys(feed_weeks.entries(changed.schema), feed_weeks.log.latest(changed.schema), ["week_start"])
             .join(inputs["feeds"], "feed_id")
             .groupBy("week_start", "kind")
             .agg(
@@ -90,7 +87,7 @@ def stream_run_completeness(
 
     def reassess(changed: DataFrame, _batch_id: int) -> None:
         retrievals.replace(changed, {})
-        touched = retrievals.entries(changed.schema).join(retrievals.log.latest(changed.schema), "run_id", "left_semi")
+        touched = sharing_keys(retrievals.entries(changed.schema), retrievals.log.latest(changed.schema), ["run_id"])
         runs.replace(_run_status(touched, inputs["feeds"]), {})
 
     follower = TableFollower(inputs, outputs, "deliveries", ["delivery_id"], batches)
@@ -104,6 +101,15 @@ def stream_run_completeness(
     return runs.entries().drop("load")
 
 
+def _drops(lines: DataFrame) -> DataFrame:
+    block = F.expr(f"line_id DIV {ROWS_PER_SLICE}")
+    return (
+        with_previous(lines, "total_rows", "previous_rows", by=["source_name"], order=["line_id"], block=block)
+        .where("total_rows < previous_rows")
+        .select("line_id", "source_name", "previous_rows", "total_rows")
+    )
+
+
 def _run_status(retrievals: DataFrame, feeds: DataFrame) -> DataFrame:
     expected = retrievals.join(feeds, "feed_id").select("run_id", "basin_id").distinct().join(feeds, "basin_id")
     return (
@@ -117,7 +123,7 @@ def _run_status(retrievals: DataFrame, feeds: DataFrame) -> DataFrame:
             F.expr("max(ended_at) AS ended_at"),
         )
         .selectExpr(
-            *("run_id", "expected_feeds", "retrieved_feeds", "size(missing) = 0 AS complete"),
-            *("IF(size(missing) > 0, array_join(missing, ','), NULL) AS missing_sources", "started_at", "ended_at"),
+            "run_id", "expected_feeds", "retrieved_feeds", "size(missing) = 0 AS complete",
+            "IF(size(missing) > 0, array_join(missing, ','), NULL) AS missing_sources", "started_at", "ended_at",
         )
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linefill.sources.tables import SCHEMAS, Inputs
 from linefill.storage.outputs import Outputs
-from linefill.storage.scratch import hadoop_path, materialize
+from linefill.storage.scratch import WITHOUT_CHECKSUM_FILES, hadoop_path, materialize
 
 DEFAULT_BATCHES = 3
 
@@ -36,8 +36,8 @@ class TableFollower:
         files = len(table.inputFiles())
         if files >= max(self.batches, 2) and not self._has_inbox():
             return self._read(self.inputs.path(self.name), math.ceil(files / self.batches))
-        files_per_batch = self.inputs.spark.sparkContext.defaultParallelism
-        self._deliver(self._not_in_inbox(table).repartition(self.batches * files_per_batch, *self.key))
+        files_per_batch = max(table.rdd.getNumPartitions(), 1)
+        self._deliver(self._not_in_inbox(table).repartitionByRange(self.batches * files_per_batch, *self.key))
         return self._read(self._inbox, files_per_batch)
 
     def run(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
@@ -73,7 +73,7 @@ class TableFollower:
         return table.join(delivered, list(self.key), "left_anti")
 
     def _deliver(self, rows: DataFrame) -> None:
-        rows.write.parquet(self._inbox, mode="append")
+        rows.write.options(**WITHOUT_CHECKSUM_FILES).parquet(self._inbox, mode="append")
 
     def _read(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from linefill.functions.dates import month_of_label, report_date, utc_date
 from linefill.functions.numbers import number
-from linefill.ledger import deliveries_of_kind
+from linefill.ledger import current
 from linefill.operators.keys import repeated_keys
 from linefill.operators.projection import with_columns_once
-from linefill.session import concurrently
 from linefill.sources.tables import Inputs
 from linefill.storage.scratch import materialize
 from linefill.validation.result import Validation, row_digest, tally
 from linefill.validation.rules import Rule, is_filled, issue_list, only_where, optional_number
-from linefill.validation.workbooks import IS_SOUND, conclude, rows_of, screen_workbooks
+from linefill.validation.workbooks import conclude, rows_of, screen_workbooks, sound_workbooks
 from linefill.vocabulary import ANNUAL_SHEET_SUFFIX, PRODUCTION_COMPONENTS, PRODUCTION_MEASURES, PRODUCTION_SHEET
 
 SOURCE_COLUMNS = tuple(PRODUCTION_SHEET.headers)
@@ -40,6 +39,39 @@ RECONCILIATION_RULE = Rule(
 REPORT_DATE_RULE = Rule("report_date", "report_date", "problem IS NOT NULL")
 
 
+def screen_deliveries(inputs: Inputs) -> DataFrame:
+    """Every production delivery with its report metadata, the first ``problem`` with that, and ``fatal``.
+
+    No measure can be fatal, so none is parsed here, and jobs can choose deliveries before they pay for checking rows.
+    """
+    data_month = F.when(F.expr(_any_filled((*PRODUCTION_COMPONENTS, "canada_total"))), month_of_label("month_label"))
+    screened = screen_workbooks(inputs, PRODUCTION_SHEET, F.max(data_month).alias("latest_data_month"))
+    labelled = screened.join(_annual_sheets(inputs), "delivery_id", "left")
+    problem = """
+        CASE WHEN report_sheet IS NULL THEN 'no_sheet'
+             WHEN report_label IS NULL THEN 'no_label'
+             WHEN report_date IS NULL THEN 'bad_date'
+             WHEN latest_data_month IS NULL THEN 'no_months'
+             WHEN report_day < latest_data_month THEN 'stale'
+        END AS problem"""
+    described = (
+        with_columns_once(labelled, {"report_date": report_date("report_label")})
+        .withColumn("report_day", utc_date("report_date"))
+        .selectExpr("*", problem, "false AS assumed")
+    )
+    return conclude(described, REPORT_DATE_RULE)
+
+
+def usable_deliveries(inputs: Inputs) -> DataFrame:
+    """The screened deliveries that aren't fatal."""
+    return materialize(screen_deliveries(inputs).where("NOT fatal"))
+
+
+def current_deliveries(inputs: Inputs) -> DataFrame:
+    """Each feed's latest screened delivery that isn't fatal."""
+    return materialize(current(screen_deliveries(inputs)))
+
+
 def judge_rows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
     """The deliveries' rows but for placeholders, each with its ``month``, numbers, ``errors`` and ``warnings``.
 
@@ -47,29 +79,38 @@ def judge_rows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
     """
     rows = rows_of(inputs, PRODUCTION_SHEET, deliveries).where(_any_filled(PRODUCTION_MEASURES))
     dated = with_columns_once(rows, {"month": month_of_label("month_label")})
-    component_sum = " + ".join(f"coalesce({name}_number, 0)" for name in PRODUCTION_COMPONENTS)
-    repeats = materialize(repeated_keys(dated, ["delivery_id", "month"]))
-    values = with_columns_once(dated.join(repeats, ["delivery_id", "month"], "left"), _numbers()).selectExpr(
-        "*",
-        "month IS NULL OR month > retrieved_on OR coalesce(row_number > first_row_number, false) AS bad_month",
-    )
-    summed = with_columns_once(values, {"component_sum": F.expr(component_sum)})
-    return with_columns_once(summed, {"errors": issue_list(ERROR_RULES), "warnings": issue_list([RECONCILIATION_RULE])})
+    key = ["delivery_id", "month"]
+    values = with_columns_once(dated.join(repeated_keys(dated, key), key, "left"), _numbers())
+    derived = {
+        "bad_month": F.expr("month IS NULL OR month > retrieved_on OR coalesce(row_number > first_row_number, false)"),
+        "component_sum": F.expr(" + ".join(f"coalesce({name}_number, 0)" for name in PRODUCTION_COMPONENTS)),
+    }
+    issues = {"errors": issue_list(ERROR_RULES), "warnings": issue_list([RECONCILIATION_RULE])}
+    return with_columns_once(with_columns_once(values, derived), issues)
 
 
-def report_metadata(inputs: Inputs) -> DataFrame:
-    """Per production delivery: its annual sheet, report date, latest data month and the first ``problem`` with them.
+def accepted_rows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
+    """The judged rows without an error."""
+    return judge_rows(inputs, deliveries).where("errors = ''")
 
-    The annual sheet is that of the year of retrieval or, early in a year, still that of the year before.
-    """
-    deliveries = deliveries_of_kind(inputs, "production").select(
-        "delivery_id", "feed_id", F.year(utc_date("retrieved_at")).alias("year")
-    )
-    candidates = deliveries.selectExpr("delivery_id", "explode(array(year, year - 1)) AS sheet_year").selectExpr(
-        "*", f"format_string('%02d{ANNUAL_SHEET_SUFFIX}', pmod(sheet_year, 100)) AS sheet"
+
+def validate(inputs: Inputs) -> Validation:
+    """Judge every production delivery. The verdicts carry the workbook's report metadata."""
+    judged = judge_rows(inputs, sound_workbooks(inputs, PRODUCTION_SHEET))
+    rows = materialize(judged.select("*", row_digest(SOURCE_COLUMNS)))
+    return Validation("production", SOURCE_COLUMNS, rows, materialize(tally(screen_deliveries(inputs), rows)))
+
+
+def _annual_sheets(inputs: Inputs) -> DataFrame:
+    """Each workbook's ``report_sheet``, that of the year of retrieval or else the year before, and its cell A2."""
+    year = F.year(utc_date("retrieved_at"))
+    candidates = (
+        inputs["deliveries"]
+        .select("delivery_id", F.explode(F.array(year, year - 1)).alias("sheet_year"))
+        .selectExpr("*", f"format_string('%02d{ANNUAL_SHEET_SUFFIX}', pmod(sheet_year, 100)) AS sheet")
     )
     label = f"IF(row_no = 2 AND col_no = 1 AND {is_filled('cell_text')}, cell_text, NULL) AS report_label"
-    chosen = (
+    return (
         inputs["sheet_cells"]
         .where(F.col("sheet").endswith(ANNUAL_SHEET_SUFFIX))
         .join(candidates, ["delivery_id", "sheet"])
@@ -77,38 +118,6 @@ def report_metadata(inputs: Inputs) -> DataFrame:
         .agg(F.expr(f"max(struct(sheet_year, sheet AS report_sheet, {label})) AS newest"))
         .select("delivery_id", "newest.report_sheet", "newest.report_label")
     )
-    latest_months = (
-        inputs["production_rows"]
-        .where(_any_filled((*PRODUCTION_COMPONENTS, "canada_total")))
-        .groupBy("delivery_id")
-        .agg(F.max(month_of_label("month_label")).alias("latest_data_month"))
-    )
-    problem = """
-        CASE WHEN report_sheet IS NULL THEN 'no_sheet'
-             WHEN report_label IS NULL THEN 'no_label'
-             WHEN report_date IS NULL THEN 'bad_date'
-             WHEN latest_data_month IS NULL THEN 'no_months'
-             WHEN report_day < latest_data_month THEN 'stale'
-        END AS problem"""
-    found = deliveries.join(chosen, "delivery_id", "left").join(latest_months, "delivery_id", "left")
-    return (
-        with_columns_once(found, {"report_date": report_date("report_label")})
-        .withColumn("report_day", utc_date("report_date"))
-        .selectExpr("delivery_id", "feed_id", "report_sheet", "report_label", "report_date", "latest_data_month", problem)
-    )
-
-
-def validate(inputs: Inputs) -> Validation:
-    """Judge every production delivery. The verdicts carry the workbook's report metadata."""
-
-    def judged() -> tuple[DataFrame, DataFrame]:
-        screened = screen_workbooks(inputs, PRODUCTION_SHEET)
-        rows = judge_rows(inputs, screened.where(IS_SOUND))
-        return screened, materialize(rows.select("*", row_digest(SOURCE_COLUMNS)))
-
-    (screened, rows), metadata = concurrently(inputs.spark, judged, lambda: materialize(report_metadata(inputs)))
-    described = tally(screened, rows).join(metadata.drop("feed_id"), "delivery_id").selectExpr("*", "false AS assumed")
-    return Validation("production", SOURCE_COLUMNS, rows, conclude(described, REPORT_DATE_RULE))
 
 
 @cache

@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from linefill.functions.dates import mentions_update_date, month_of_name, update_date, utc_date, utc_midnight
 from linefill.functions.numbers import number
 from linefill.functions.text import strip, tidy
-from linefill.ledger import deliveries_of_kind
 from linefill.operators.keys import repeated_keys
 from linefill.operators.ordered import forward_fill
 from linefill.operators.slices import ROWS_PER_SLICE
-from linefill.session import concurrently
 from linefill.sources.tables import Inputs
 from linefill.storage.scratch import materialize
 from linefill.validation.result import Validation, row_digest, tally
 from linefill.validation.rules import Rule, is_filled
-from linefill.validation.workbooks import IS_SOUND, conclude, rows_of, screen_workbooks
+from linefill.validation.workbooks import conclude, rows_of, screen_workbooks, sound_workbooks
 from linefill.vocabulary import RAIL_SHEET
 
 # An update label holds one of these phrases and stands in the first columns of the data sheet.
@@ -56,12 +54,12 @@ def judge_rows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
 
 
 def update_labels(inputs: Inputs) -> DataFrame:
-    """Per rail delivery: its update label and the date read from that cell or from the one to its right.
+    """Per workbook with an update label: that label, and the date read from it or from the cell to its right.
 
     The first label with a date-like text or a neighbour decides, even if no date can then be read.
     """
     along_row = Window.partitionBy("delivery_id", "row_no").orderBy("col_no").rangeBetween(1, 1)
-    chosen = (
+    return (
         inputs["sheet_cells"]
         .where(f"sheet = '{RAIL_SHEET.sheet}' AND col_no BETWEEN 1 AND {LAST_LABEL_COLUMN}")
         .withColumn("neighbour", F.max("cell_text").over(along_row))
@@ -76,22 +74,15 @@ def update_labels(inputs: Inputs) -> DataFrame:
             update_date("label.date_text").alias("report_date"),
         )
     )
-    return deliveries_of_kind(inputs, "rail").select("delivery_id", "feed_id").join(chosen, "delivery_id", "left")
 
 
 def validate(inputs: Inputs) -> Validation:
     """Judge every rail delivery. The verdicts carry its update date, marked ``assumed`` where none was found."""
     source_columns = tuple(name for name in inputs["rail_rows"].columns if name not in ("delivery_id", "row_no"))
-
-    def judged() -> tuple[DataFrame, DataFrame]:
-        screened = screen_workbooks(inputs, RAIL_SHEET)
-        rows = judge_rows(inputs, screened.where(IS_SOUND))
-        return screened, materialize(rows.select("*", row_digest(source_columns)))
-
-    (screened, rows), labels = concurrently(inputs.spark, judged, lambda: materialize(update_labels(inputs)))
+    rows = judge_rows(inputs, sound_workbooks(inputs, RAIL_SHEET)).select("*", row_digest(source_columns))
     latest_months = ("max(date) AS latest_dated_month", "max(date) FILTER (WHERE errors = '') AS latest_data_month")
-    tallied = tally(screened, rows, *latest_months)
-    described = tallied.join(labels.drop("feed_id"), "delivery_id").withColumns(
+    tallied = tally(screen_workbooks(inputs, RAIL_SHEET), rows, *latest_months)
+    described = tallied.join(update_labels(inputs), "delivery_id", "left").withColumns(
         {
             "assumed": F.expr("report_date IS NULL"),
             "stated_day": utc_date("report_date"),
@@ -100,4 +91,5 @@ def validate(inputs: Inputs) -> Validation:
             "report_sheet": F.lit(RAIL_SHEET.sheet),
         }
     )
-    return Validation("rail", source_columns, rows, conclude(described, REPORT_DATE_RULE, ASSUMED_DATE_RULE))
+    verdicts = materialize(conclude(described, REPORT_DATE_RULE, ASSUMED_DATE_RULE))
+    return Validation("rail", source_columns, rows, verdicts)

@@ -104,11 +104,12 @@ def rule_names(issues: str) -> Column:
 def one_row_per_issue(rows: DataFrame, *issue_columns: str) -> DataFrame:
     """Each row once per issue in its lists, with that issue's ``rule``, ``field`` and ``severity``."""
     listed = ", ".join(f"IF({name} = '', NULL, {name})" for name in issue_columns)
+    severity = f"IF(rule IN {sql_list(WARNING_RULES)}, 'warning', 'error') AS severity"
     return (
         rows.selectExpr("*", f"concat_ws(',', {listed}) AS _issues")
         .selectExpr("*", "explode(IF(_issues = '', NULL, split(_issues, ','))) AS _issue")
         .selectExpr("*", "split_part(_issue, ':', 1) AS rule", "split_part(_issue, ':', 2) AS field")
-        .selectExpr("* EXCEPT (_issues, _issue)", f"IF(rule IN {sql_list(WARNING_RULES)}, 'warning', 'error') AS severity")
+        .selectExpr("* EXCEPT (_issues, _issue)", severity)
     )
 
 

@@ -187,8 +187,8 @@ def list_issues(inputs: Inputs, rules: Sequence[Rule]) -> DataFrame:
 
 
 def duplicate_keys(rows: DataFrame) -> DataFrame:
-    """The unique keys that several rows of one delivery share; few enough, as a rule, to be broadcast."""
-    return materialize(repeated_keys(with_labels(rows), _DELIVERY_KEY))
+    """The unique keys that several rows of one delivery share. Only the key's columns are read and shuffled."""
+    return repeated_keys(with_labels(rows), _DELIVERY_KEY)
 
 
 def judge_rows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
@@ -210,12 +210,12 @@ def accepted_rows(inputs: Inputs, deliveries: DataFrame, needed: str | None = No
     return with_errors(rows).where("errors = ''").join(duplicate_keys(rows), _DELIVERY_KEY, "left_anti")
 
 
-def validate(inputs: Inputs, keep: Sequence[str] = ()) -> Validation:
-    """Judge every throughput delivery. Rows keep their source columns and the judged columns named in ``keep``."""
+def validate(inputs: Inputs, keep: Sequence[str] = SOURCE_COLUMNS) -> Validation:
+    """Judge every throughput delivery. Beside their issues, rows hold the source or judged columns in ``keep``."""
     screened = materialize(screen_deliveries(inputs))
     judged = judge_rows(inputs, screened.where("NOT fatal")).select("*", row_digest(SOURCE_COLUMNS))
     identity = ["delivery_id", "row_number", "feed_id"]
-    rows = materialize(judged.selectExpr(*identity, *SOURCE_COLUMNS, *keep, "errors", "'' AS warnings", "digest"))
+    rows = materialize(judged.selectExpr(*identity, *keep, "errors", "'' AS warnings", "digest"))
     verdicts = tally(screened, rows).selectExpr("*", "structure_errors AS errors", "'' AS warnings")
     return Validation("throughput", SOURCE_COLUMNS, rows, materialize(verdicts))
 
@@ -241,5 +241,9 @@ def _labels() -> dict[str, Column]:
 
 @cache
 def _numbers() -> dict[str, Column]:
-    calendar = {"date": iso_date("date_text"), "month_number": integer("month_text"), "year_number": integer("year_text")}
-    return calendar | {f"{name}_number": number(name) for name in THROUGHPUT_MEASURES}
+    return {
+        "date": iso_date("date_text"),
+        "month_number": integer("month_text"),
+        "year_number": integer("year_text"),
+        **{f"{name}_number": number(name) for name in THROUGHPUT_MEASURES},
+    }

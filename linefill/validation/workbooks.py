@@ -1,17 +1,16 @@
 """The structure checks that production and rail workbooks share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linefill.functions.dates import utc_date
 from linefill.functions.headers import header_names
 from linefill.ledger import deliveries_of_kind
 from linefill.sources.tables import Inputs
-from linefill.storage.scratch import materialize
 from linefill.validation.rules import Rule, issue_list, only_where, sql_list
 from linefill.vocabulary import SheetLayout
 
-IS_SOUND = "structure_errors = ''"
+_IS_SOUND = "structure_errors = ''"
 
 
 def rows_of(inputs: Inputs, layout: SheetLayout, deliveries: DataFrame) -> DataFrame:
@@ -20,29 +19,37 @@ def rows_of(inputs: Inputs, layout: SheetLayout, deliveries: DataFrame) -> DataF
     return inputs.numbered(f"{layout.kind}_rows").join(entries, "delivery_id")
 
 
-def screen_workbooks(inputs: Inputs, layout: SheetLayout) -> DataFrame:
-    """Every delivery of the layout's kind, with its ``delivered_rows`` and ``structure_errors``."""
+def sound_workbooks(inputs: Inputs, layout: SheetLayout) -> DataFrame:
+    """The deliveries of the layout's kind that could be read and have all its headers."""
+    return _with_structure_errors(inputs, layout).where(_IS_SOUND)
+
+
+def screen_workbooks(inputs: Inputs, layout: SheetLayout, *row_aggregates: Column) -> DataFrame:
+    """Every delivery of the layout's kind, with its ``structure_errors``, ``delivered_rows`` and ``row_aggregates``."""
+    rows = inputs[f"{layout.kind}_rows"]
+    sizes = rows.groupBy("delivery_id").agg(F.expr("count(*) AS delivered_rows"), *row_aggregates)
+    return _with_structure_errors(inputs, layout).join(sizes, "delivery_id", "left").fillna({"delivered_rows": 0})
+
+
+def conclude(screened: DataFrame, error: Rule, warning: Rule | None = None) -> DataFrame:
+    """Add ``errors``, ``warnings`` and ``fatal`` by the rules on a whole workbook, which a structure error silences."""
+    issues = {
+        "errors": F.concat("structure_errors", issue_list(only_where(_IS_SOUND, [error]))),
+        "warnings": issue_list(only_where(_IS_SOUND, [warning])) if warning else F.lit(""),
+    }
+    return screened.withColumns(issues).selectExpr("*", "errors != '' AS fatal")
+
+
+def _with_structure_errors(inputs: Inputs, layout: SheetLayout) -> DataFrame:
     required = f"array{sql_list(layout.headers.values())}"
     rules = [
         Rule("file_missing", "file", "file_missing"),
-        Rule("file_unreadable", "file", "names IS NULL AND file_missing IS NOT TRUE"),
+        Rule("file_unreadable", "file", "headers IS NULL AND file_missing IS NOT TRUE"),
         Rule("missing_headers", "headers", f"size(array_except({required}, names)) > 0"),
     ]
-    sizes = inputs[f"{layout.kind}_rows"].groupBy("delivery_id").agg(F.expr("count(*) AS delivered_rows"))
-    return materialize(
+    return (
         deliveries_of_kind(inputs, layout.kind)
         .withColumn("names", header_names("headers", layout.kind))
         .withColumn("structure_errors", issue_list(rules))
         .drop("headers", "names")
-        .join(sizes, "delivery_id", "left")
-        .fillna({"delivered_rows": 0})
     )
-
-
-def conclude(tallied: DataFrame, error: Rule, warning: Rule | None = None) -> DataFrame:
-    """The verdicts under the rules on a whole workbook, which a structure error silences."""
-    issues = {
-        "errors": F.concat("structure_errors", issue_list(only_where(IS_SOUND, [error]))),
-        "warnings": issue_list(only_where(IS_SOUND, [warning])) if warning else F.lit(""),
-    }
-    return materialize(tallied.withColumns(issues).selectExpr("*", "errors != '' AS fatal"))

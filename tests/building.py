@@ -74,7 +74,8 @@ def rail_row(year: str | None, month: str | None, volume: str | None) -> dict:
 
 def csv_bytes(rows: Iterable[Mapping]) -> bytes:
     text = io.StringIO()
-    csv.writer(text).writerows([HEADERS["throughput"], *([row.get(name) for name in THROUGHPUT_HEADERS] for row in rows)])
+    records = ([row.get(name) for name in THROUGHPUT_HEADERS] for row in rows)
+    csv.writer(text).writerows([HEADERS["throughput"], *records])
     return text.getvalue().encode()
 
 
@@ -100,7 +101,8 @@ def workbook(sheets: Mapping[str, Sequence[Sequence[str | None]]]) -> bytes:
     """An XLSX archive with the given rows of text, each sheet starting at A1."""
 
     def row_xml(row: Sequence[str | None]) -> str:
-        return "<row>" + "".join(f'<c t="inlineStr"><is><t>{escape(text or "")}</t></is></c>' for text in row) + "</row>"
+        cells = "".join(f'<c t="inlineStr"><is><t>{escape(text or "")}</t></is></c>' for text in row)
+        return f"<row>{cells}</row>"
 
     return raw_workbook({name: "".join(map(row_xml, rows)) for name, rows in sheets.items()})
 
@@ -167,7 +169,8 @@ class InputFolder:
             collection = {"type": "FeatureCollection", "features": [{"geometry": shape} for shape in geometries]}
             geometries = json.dumps(collection | ({"crs": {"properties": {"name": crs}}} if crs else {}))
         layer_id = len(self.tables["geo_layers"]) + 1
-        self.add("geo_layers", layer_id=layer_id, feed_id=feed_id, geometry_role=role, provider="Atlas", geojson=geometries)
+        content = {"geometry_role": role, "provider": "Atlas", "geojson": geometries}
+        self.add("geo_layers", layer_id=layer_id, feed_id=feed_id, **content)
         return layer_id
 
     def save(self) -> str:

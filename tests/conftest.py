@@ -16,6 +16,7 @@ from tests.building import InputFolder
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.ui.showConsoleProgress": "false",
@@ -48,7 +49,7 @@ def output_dir(tmp_path: Path) -> str:
 
 @pytest.fixture(scope="module")
 def run_ahead(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable], dict[str, Future]]]:
-    """Starts an action for each selected ``job`` parameter of the module. Small jobs mostly wait, so this overlaps them."""
+    """Starts an action for each selected ``job`` parameter of the module, so that small jobs overlap their waiting."""
     items = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
     selected = dict.fromkeys(item.callspec.params["job"] for item in items if "job" in item.callspec.params)
     pool = ThreadPoolExecutor(max_workers=5)

@@ -6,11 +6,12 @@ from linefill import presets
 from linefill.cli import main
 from linefill.facts.capacity import UTILIZATION
 from linefill.facts.store import PublishedFacts
-from linefill.sources.landing import scan_landing_folder, scan_layer_files
+from linefill.sources.landing import scan_landing_folder
+from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from tests import building
 from tests.building import flow_row, helper_row
-from tests.comparing import keyed, tuples
+from tests.comparing import keyed
 
 BORDER = "International boundary at or near Haskett, Manitoba"
 ROWS = {
@@ -34,7 +35,8 @@ def test_the_preset_sources_go_from_files_to_facts(spark, tmp_path, output_dir):
     assert main(["refresh_from_files", *input_dir, "--output-dir", output_dir, "--strict"], spark) == 0
 
     facts = PublishedFacts(Outputs(spark, output_dir).below("from_files"))
-    assert keyed(facts.read("capacity"), "pipeline_id", "capacity_basis_standard", UTILIZATION, "reason_for_variance") == {
+    capacity = facts.read("capacity")
+    assert keyed(capacity, "pipeline_id", "capacity_basis_standard", UTILIZATION, "reason_for_variance") == {
         "enbridge_mainline": ("ex-gretna", 0.8, None),
         "keystone": ("haskett_border", 0.9, None),
         "trans_mountain": ("system", 0.25, None),
@@ -52,10 +54,14 @@ def test_missing_and_empty_files_are_told_apart(spark, tmp_path):
         scan_landing_folder(presets.feeds(spark), str(tmp_path), "manual")
 
 
-def test_layer_files_become_rows(spark, tmp_path):
-    (tmp_path / "line.geojson").write_text('{\n"type": "FeatureCollection"}')
-    layers = scan_layer_files(spark, f"{tmp_path}/*.geojson", 3, "corridor", "Atlas")
-    assert tuples(layers.drop("layer_id")) == [(3, "corridor", "Atlas", '{\n"type": "FeatureCollection"}')]
+def test_layer_files_become_rows_with_ids_of_their_own(spark, tmp_path):
+    text = '{\n"type": "FeatureCollection"}'
+    (tmp_path / "line.geojson").write_text(text)
+    command = ["land_layers", f"{tmp_path}/*.geojson", "--input-dir", str(tmp_path / "input")]
+    for _ in range(2):
+        assert main([*command, "--feed-id", "3", "--role", "corridor", "--provider", "Atlas"], spark) == 0
+    layers = Inputs(spark, str(tmp_path / "input"))["geo_layers"]
+    assert list(keyed(layers, *layers.columns).values()) == [(3, "corridor", "Atlas", text)] * 2
 
 
 def test_strict_runs_fail_on_fatal_files_but_still_give_their_result(spark, folder, tmp_path):

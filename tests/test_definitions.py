@@ -10,6 +10,8 @@ from tests.comparing import assert_as_defined
 ALL_BUT_ONE_COLUMN = {
     "flow_monthly": ("unstamped_flow_monthly", "date_transformed"),
     "capacity_monthly": ("unstamped_capacity_monthly", "date_transformed"),
+    "flow_from_staged": ("unstamped_flow_monthly", "date_transformed"),
+    "capacity_from_staged": ("unstamped_capacity_monthly", "date_transformed"),
     "production_monthly": ("unstamped_production_monthly", "date_transformed"),
     "rail_exports_monthly": ("unstamped_rail_exports_monthly", "date_transformed"),
     "source_metadata": ("unstamped_source_metadata", "date_transformed"),

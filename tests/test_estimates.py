@@ -53,11 +53,12 @@ def test_column_profiles(spark, data_dir):
 
 def test_distinct_observations_by_month_so_far_and_between(spark, data_dir, output_dir):
     months = defaultdict(list)
-    for feed_id, key, at in tuples(defined("throughput_values", data_dir).select(["feed_id", "unique_key", "retrieved_at"])):
+    rows = defined("throughput_values", data_dir)
+    for feed_id, key, at in tuples(rows.select(["feed_id", "unique_key", "retrieved_at"])):
         months[at.date().replace(day=1)].append((feed_id, *key))
 
     def distinct(first, last):
-        return about(len({seen for month, observations in months.items() if first <= month <= last for seen in observations}))
+        return about(len(set().union(*(seen for month, seen in months.items() if first <= month <= last))))
 
     result = estimates.approx_distinct_observations(spark, data_dir, output_dir)
     expected = {month: (len(seen), distinct(month, month), distinct(date.min, month)) for month, seen in months.items()}

@@ -7,19 +7,22 @@ from pathlib import Path
 import pytest
 
 from linefill.facts.capacity import UTILIZATION
+from linefill.facts.staged import StagedFiles
 from linefill.facts.workbooks import BITUMEN_AS_HEAVY
 from linefill.plans import publishing
 from linefill.storage.outputs import Outputs
-from tests.building import ANNUAL_SHEET, InputFolder, flow_row, helper_row, instant, production_row
+from tests.building import ANNUAL_SHEET, InputFolder, flow_row, helper_row, instant
 from tests.comparing import assert_same_rows, keyed, tuples
 
 NOW = instant("2026-10-05T12:00")
 LIGHT = {"product": "domestic light"}
 PRODUCTS = [flow_row(throughput="60", committed_volume="5"), flow_row(throughput="20", committed_volume="5", **LIGHT)]
-POINTS = [flow_row(key_point=name, throughput=rate) for name, rate in (("Dock", "10"), ("Border", "30"), ("Town", "60"))]
+POINTS = [flow_row(key_point=at, throughput=rate) for at, rate in (("Dock", "10"), ("Border", "30"), ("Town", "60"))]
 TOTAL = helper_row(product="total", committed_volume="70", uncommitted_volume="10", throughput="999")
 
-FIGURES = ("capacity_basis_standard", "total_throughput_m3_d", "committed_volume_m3_d", UTILIZATION, "reason_for_variance")
+FIGURES = (
+    "capacity_basis_standard", "total_throughput_m3_d", "committed_volume_m3_d", UTILIZATION, "reason_for_variance"
+)
 # Case -> (reporting style, rows, count of flow rows, the capacity row's figures).
 CASES = {
     "benchmark point": (
@@ -104,7 +107,8 @@ def test_names_units_and_scope(published):
 def test_the_export_runs_from_newest_to_oldest(spark, data_dir, output_dir):
     count = publishing.flow_monthly(spark, data_dir, output_dir, NOW).count()
     rows = exported(output_dir, "flow")
-    order = [(-date.fromisoformat(row["date"]).toordinal(), row["pipeline_id"], row["key_point_standard"]) for row in rows]
+    ages = (date.max - date.fromisoformat(row["date"]) for row in rows)
+    order = [(age, row["pipeline_id"], row["key_point_standard"]) for age, row in zip(ages, rows)]
     assert len(rows) == count
     assert order == sorted(order)
     assert {row["date_transformed"] for row in rows} == {"2026-10-05T12:00:00.000000+00:00"}
@@ -120,13 +124,29 @@ def test_staging_one_source_keeps_the_others(spark, folder, output_dir, name, me
         row["throughput"] = "20"
     assert keyed(stage(spark, folder.save(), output_dir, source_name="source_2"), "feed_id", measure) == {2: 20_000}
 
-    staged = Outputs(spark, output_dir).below(f"staged/{name}")
-    stored = staged.manifest("manifest", "feed_id").read(staged.table("rows", "csv"))
-    assert keyed(stored, "feed_id", f"double({measure})") == {1: 10_000, 2: 20_000}
+    stored = StagedFiles(Outputs(spark, output_dir), name).read()
+    assert keyed(stored, "feed_id", measure) == {1: 10_000, 2: 20_000}
     with pytest.raises(ValueError, match="unknown"):
         stage(spark, str(folder.path), output_dir, source_name="unknown")
 
 
+def test_staged_files_are_published_under_new_terms_without_the_raw_rows(spark, folder, output_dir):
+    line = folder.line("total_row")
+    folder.deliver(line, [flow_row(throughput="1")], "2026-09-01")
+    folder.deliver(line, [flow_row(key_point='Meter "A", Town', reason_for_variance="Ice; wind")], "2026-09-02")
+    publishing.stage_flow(spark, folder.save(), output_dir)
+    before = publishing.capacity_from_staged(spark, str(folder.path), output_dir)
+    assert keyed(before, "capacity_basis_standard", "reason_for_variance") == {'meter "a", town': "ICE, WIND"}
+
+    folder.tables["throughput_rows"].clear()
+    new_terms = {"alias_label": 'meter "a", town', "alias_name": "town", "stock_reasons": ["Ice; wind"]}
+    folder.tables["feed_contracts"][0] |= new_terms
+    capacity = publishing.capacity_from_staged(spark, folder.save(), output_dir)
+    assert keyed(capacity, "capacity_basis_standard", "reason_for_variance") == {"town": None}
+    flow = publishing.flow_from_staged(spark, str(folder.path), output_dir)
+    assert keyed(flow, "key_point_standard", "throughput_m3_d") == {"town": 10_000}
+
+
 def test_production_keeps_zeros_and_takes_other_categories(spark, folder, output_dir):
     row = {"month_label": "Jan-25", "ab_non_upgraded": "10", "sk_light": "0", "mb": "5", "canada_total": "99"}
     folder.cell(folder.deliver(folder.feed("production"), [row], run_id="first"), ANNUAL_SHEET, "2025-02-01")

@@ -36,14 +36,18 @@ def test_generated_files_read_as_with_plain_readers(spark, data_dir, plainly_rea
 
 def test_generated_workbooks_have_the_plain_readers_cells(spark, data_dir):
     landed = plain_readers.table(data_dir, "landed_files")
-    cells = [(file["file_id"], *cell) for file in landed for cell in plain_readers.workbook_cells(file["file_bytes"]) or ()]
+    cells = [
+        (file["file_id"], *cell) for file in landed for cell in plain_readers.workbook_cells(file["file_bytes"]) or ()
+    ]
     assert_same_rows(tuples(files.read_workbook_cells(spark, data_dir)), cells)
 
 
 def test_generated_pages_have_the_plain_readers_links(spark, data_dir):
     endings = {feed["feed_id"]: feed["file_extensions"] for feed in plain_readers.table(data_dir, "feeds")}
     pages = plain_readers.table(data_dir, "landing_pages")
-    links = {page["page_id"]: plain_readers.file_link(page["html"], page["url"], endings[page["feed_id"]]) for page in pages}
+    links = {
+        page["page_id"]: plain_readers.file_link(page["html"], page["url"], endings[page["feed_id"]]) for page in pages
+    }
     assert keyed(files.discover_file_links(spark, data_dir), "page_id", "file_url") == links
 
 
@@ -61,7 +65,8 @@ def test_awkward_csv_files(spark, folder, output_dir, tmp_path):
         folder.land(line, b"Date,Date,product,\n\n"): (4, 0, "duplicate_headers,missing_headers,empty_file"),
     }
     input_dir = folder.save()
-    assert keyed(files.check_csv_files(spark, input_dir), "file_id", "header_count", "record_count", "rules") == expected
+    checked = files.check_csv_files(spark, input_dir)
+    assert keyed(checked, "file_id", "header_count", "record_count", "rules") == expected
     plain = plain_readers.landed_files_as_ledger(input_dir, tmp_path).tables["throughput_rows"]
     assert_rows_of(files.read_throughput_csv(spark, input_dir, output_dir), plain)
     skipped = Outputs(spark, output_dir).table("reports/skipped_csv_files", "json").latest()
@@ -78,7 +83,8 @@ def test_every_kind_of_cell_and_of_damage(spark, folder, output_dir):
     strings = "<si><r><t> R&amp;</t></r><r><t>D </t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
     whole = raw_workbook({"A & B": cells, "Empty": ""}, strings)
     feed = folder.feed("rail")
-    for content in (whole, whole[:-40], b"<html>Try again</html>", raw_workbook({"Good": cells, "Bad": "<row>"}, strings), None):
+    partly_broken = raw_workbook({"Good": cells, "Bad": "<row>"}, strings)
+    for content in (whole, whole[:-40], b"<html>Try again</html>", partly_broken, None):
         folder.land(feed, content)
     assert_same_rows(
         tuples(files.read_workbook_cells(spark, folder.save(), output_dir)),

@@ -33,7 +33,9 @@ def test_tidy_handles_all_white_space(check):
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.text(" \t\n\v\f\r\xa0 aé-", max_size=6), min_size=100, max_size=200, unique=True))
 def test_the_shortcut_of_tidy_changes_nothing(check, values):
-    check(lambda name: text.tidy(name, text.is_plainly_tidy(name)), {value: " ".join(value.split()) for value in values})
+    tidied = {value: " ".join(value.split()) for value in values}
+    check(lambda name: text.tidy(name, text.is_plainly_tidy(name)), tidied)
+    check(text.tidy_or_null, {None: None, **{value: label or None for value, label in tidied.items()}})
 
 
 def test_standard_labels(check):
@@ -47,7 +49,8 @@ def test_standard_labels(check):
 
 def test_numbers_are_finite_ascii_decimals(check):
     accepted = {"3.8": 3.8, " +1e3\xa0": 1000.0, "-.5": -0.5, "7.": 7.0, "1e-999": 0.0}
-    refused = [None, "", "NaN", "inf", "Infinity", "1d", "1f", "0x1p3", "12,5", "1_000", "1e999", "1 2", ".", "٣", "1\0"]
+    refused = [None, "", "NaN", "inf", "Infinity", "1d", "1f", "0x1p3", "12,5", "1_000", "1e999", "1 2", "٣", "1\0"]
+    refused += [".", "-", "--1", "1-2", "1.2.3", "9" * 400]
     check(numbers.number, accepted | dict.fromkeys(refused))
     check(numbers.integer, {"03": 3.0, " +8\n": 8.0, "9" * 30: 1e30, "3.0": None, "++3": None, None: None})
 
@@ -134,5 +137,7 @@ def test_distances(spark):
     def between(*position):
         return distance_km(*map(F.lit, position))
 
-    distances = spark.range(1).select(between(53.5, -113.5, 53.5, -113.5), between(0, 179.5, 0, -179.5), between(90, 0, -90, 0))
+    distances = spark.range(1).select(
+        between(53.5, -113.5, 53.5, -113.5), between(0, 179.5, 0, -179.5), between(90, 0, -90, 0)
+    )
     assert tuple(distances.first()) == (0, pytest.approx(111.195, abs=1e-3), pytest.approx(20015.087, abs=1e-3))

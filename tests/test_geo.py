@@ -89,7 +89,8 @@ def test_the_grid_finds_every_crossing(spark, folder):
 
 
 def test_only_whole_collections_are_read(spark, folder, output_dir):
-    members = {"type": "GeometryCollection", "bbox": [0, 0, 1, 1], "geometries": [point(1, 2), polygon(square(0, 0, 1))]}
+    parts = [point(1, 2), polygon(square(0, 0, 1))]
+    members = {"type": "GeometryCollection", "bbox": [0, 0, 1, 1], "geometries": parts}
     whole = folder.layer(1, "corridor", [members])
     text = folder.tables["geo_layers"][0]["geojson"]
     broken = [folder.layer(1, "corridor", variant) for variant in (None, text[:-1], text + "}", '{"features": []}')]
@@ -101,7 +102,8 @@ def test_only_whole_collections_are_read(spark, folder, output_dir):
 
 def test_curated_corridors_keep_their_source_geometry(spark, data_dir):
     layers = {layer["layer_id"]: layer["geojson"] for layer in plain_readers.table(data_dir, "geo_layers")}
-    for layer_id, feature_no, geometry in tuples(maps.curate_corridors(spark, data_dir)["layer_id", "feature_no", "geometry"]):
+    curated = maps.curate_corridors(spark, data_dir)
+    for layer_id, feature_no, geometry in tuples(curated.select("layer_id", "feature_no", "geometry")):
         assert json.loads(geometry or "null") == json.loads(layers[layer_id])["features"][feature_no - 1]["geometry"]
 
 
@@ -121,7 +123,8 @@ def test_points_in_holes_and_in_other_lines_corridors_are_outside(spark, folder)
     folder.deliver(unmapped, [flow_row(key_point="foreign", latitude="50.5", longitude="-109.5")])
     overlapping = {"type": "MultiPolygon", "coordinates": [[square(-109.501, 50.499, 0.002)], [square(-140, 20, 31)]]}
     folder.layer(mapped, "corridor", [polygon(square(-110, 50, 3), square(-109, 51, 1)), overlapping])
-    assert keyed(maps.key_points_in_corridor(spark, folder.save()), "key_point_standard", "status", "containing_features") == {
+    located = maps.key_points_in_corridor(spark, folder.save())
+    assert keyed(located, "key_point_standard", "status", "containing_features") == {
         "in_both": ("inside", 2),
         "in_the_hole": ("outside", 0),
         "beside": ("outside", 0),

@@ -31,7 +31,8 @@ def monthly_sums(rows):
 
 @pytest.fixture(scope="module")
 def point_sums(data_dir):
-    return monthly_sums(defined("product_flows", data_dir).select(["feed_id", "key_point_standard", "date", "throughput_m3_d"]))
+    flows = defined("product_flows", data_dir)
+    return monthly_sums(flows.select(["feed_id", "key_point_standard", "date", "throughput_m3_d"]))
 
 
 def assert_good_forecasts(forecasts, series, share_of_baseline_error):
@@ -81,7 +82,11 @@ def test_rail_fits_recover_exact_slopes_and_refuse_ambiguous_ones(spark):
     varied = np.random.default_rng(1).uniform(0.5, 1, 60)
     rail = 100 + 50 * varied - 20 * np.roll(varied, 1) + 7 * (np.arange(60) >= 54)
     basins = {1: varied, 2: np.full(60, 0.1 + 0.2), 3: np.linspace(0.5, 1, 60), 4: varied[:24]}
-    rows = [(basin, month(n), float(level), float(rail[n])) for basin, levels in basins.items() for n, level in enumerate(levels)]
+    rows = [
+        (basin, month(n), float(level), float(rail[n]))
+        for basin, levels in basins.items()
+        for n, level in enumerate(levels)
+    ]
     balance = spark.createDataFrame(rows, "basin_id bigint, month date, utilization double, rail_m3_d double")
     fits = fit_rail_substitution(balance, month(54))
     ambiguous = (53, 6, None, None, None, None, None)
@@ -89,8 +94,9 @@ def test_rail_fits_recover_exact_slopes_and_refuse_ambiguous_ones(spark):
 
 
 def test_full_months_are_predicted_better_than_by_their_share(spark, data_dir, output_dir):
-    figures = defined("unstamped_capacity_monthly", data_dir).select(["feed_id", "capacity_basis_original", "date", UTILIZATION])
-    full = {(feed, basis, day): round(level, 6) >= 0.95 for feed, basis, day, level in tuples(figures) if level is not None}
+    capacity = defined("unstamped_capacity_monthly", data_dir)
+    figures = tuples(capacity.select(["feed_id", "capacity_basis_original", "date", UTILIZATION]))
+    full = {(feed, basis, day): round(level, 6) >= 0.95 for feed, basis, day, level in figures if level is not None}
     examples = {
         (feed, basis, day): is_full
         for (feed, basis, day), is_full in full.items()
@@ -99,15 +105,21 @@ def test_full_months_are_predicted_better_than_by_their_share(spark, data_dir, o
     share = np.mean([is_full for key, is_full in examples.items() if key[2].year < 2025])
 
     predictions = tuples(modelling.predict_full_months(spark, data_dir, output_dir))
-    assert {row[:3]: row[3] for row in predictions} == {key: value for key, value in examples.items() if key[2].year >= 2025}
+    held_out = {key: value for key, value in examples.items() if key[2].year >= 2025}
+    assert {row[:3]: row[3] for row in predictions} == held_out
     outcome, probability = np.array([row[3:] for row in predictions]).T
     assert np.mean((probability - outcome) ** 2) <= 0.85 * np.mean((share - outcome) ** 2)
     assert Path(output_dir, "models/full_months/load=1/metadata").is_dir()
 
 
 def test_features_look_only_backwards_and_one_outcome_can_be_learned(spark):
-    rows = [(feed, "system", month(n), 0.6 + n % 5 / 20 if n < 30 or feed == 1 else 1.0) for feed in (1, 2) for n in range(36)]
-    capacity = spark.createDataFrame(rows, f"feed_id bigint, capacity_basis_original string, date date, {UTILIZATION} double")
+    rows = [
+        (feed, "system", month(n), 0.6 + n % 5 / 20 if n < 30 or feed == 1 else 1.0)
+        for feed in (1, 2)
+        for n in range(36)
+    ]
+    schema = f"feed_id bigint, capacity_basis_original string, date date, {UTILIZATION} double"
+    capacity = spark.createDataFrame(rows, schema)
     examples = full_months.examples(capacity)
     features = keyed(examples.where(F.col("date") == month(30)), "feed_id", "features")
     assert features[1] == features[2]

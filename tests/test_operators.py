@@ -16,7 +16,8 @@ from tests.comparing import keyed, tuples
 
 def kilometres(a, b):
     lat_a, lon_a, lat_b, lon_b = map(math.radians, (*a, *b))
-    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    narrowing = math.cos(lat_a) * math.cos(lat_b)
+    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + narrowing * math.sin((lon_b - lon_a) / 2) ** 2
     return 2 * 6371 * math.asin(math.sqrt(haversine))
 
 
@@ -70,7 +71,8 @@ def test_a_sliced_join_matches_every_row_once(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_loose_nodes(spark):
-    links = [(n, n + 1) for n in range(150)] + [(200, n) for n in range(201, 260)] + [(300, 300), (301, 302), (302, 301)]
+    chain, star = [(n, n + 1) for n in range(150)], [(200, n) for n in range(201, 260)]
+    links = [*chain, *star, (300, 300), (301, 302), (302, 301)]
     nodes = spark.range(305).toDF("node")
     found = connected_components(nodes, spark.createDataFrame(links, "node bigint, other bigint"))
     assert groups_of(keyed(found, "node", "component")) == linked_groups(range(305), links)

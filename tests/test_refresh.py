@@ -10,6 +10,7 @@ from linefill.plans import refresh
 from linefill.plans.lineage import append_retrieval_ledger
 from linefill.storage.outputs import Outputs
 from linefill.streaming.ingest import stream_ingest_files
+from linefill.vocabulary import SOURCE_KINDS
 from tests import plain_readers
 from tests.building import ANNUAL_SHEET, flow_row, production_row, rail_row
 from tests.comparing import assert_same_rows, defined, keyed, stored_files, tuples
@@ -99,7 +100,7 @@ def file_outcomes(data_dir, tmp_path_factory):
     ledger = plain_readers.landed_files_as_ledger(data_dir, tmp_path_factory.mktemp("ledger"))
     input_dir = ledger.save()
     runs = {entry["delivery_id"]: entry["run_id"] for entry in ledger.tables["deliveries"]}
-    verdicts = [row for kind in ("throughput", "production", "rail") for row in defined(f"validate_{kind}", input_dir).to_pylist()]
+    verdicts = [row for kind in SOURCE_KINDS for row in defined(f"validate_{kind}", input_dir).to_pylist()]
     blocked = {runs[verdict["delivery_id"]] for verdict in verdicts if verdict["fatal"]}
     facts = {
         row["delivery_id"]: (row["rows_loaded"], row["sum_m3_d"])
@@ -110,7 +111,8 @@ def file_outcomes(data_dir, tmp_path_factory):
     for verdict in verdicts:
         file_id, run_id = verdict["delivery_id"], runs[verdict["delivery_id"]]
         counts = (verdict[name] for name in ("total_rows", "passed_rows", "rejected_rows", "fatal"))
-        outcomes.append((file_id, verdict["feed_id"], run_id, *counts, run_id not in blocked, *facts.get(file_id, (0, 0.0))))
+        sums = facts.get(file_id, (0, 0.0))
+        outcomes.append((file_id, verdict["feed_id"], run_id, *counts, run_id not in blocked, *sums))
     return outcomes
 
 

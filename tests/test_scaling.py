@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linefill.facts.published import current_capacity, current_flow
+from linefill.operators.keys import with_group_values
 from linefill.operators.slices import join_by_slice
 from linefill.plans import analysis, validation
 from linefill.sources.tables import Inputs
@@ -36,17 +37,37 @@ def never_broadcasting(spark):
 
 
 def test_a_hot_delivery_is_spread_over_the_tasks(never_broadcasting):
-    rows = never_broadcasting.range(30_000).selectExpr("IF(id < 20000, 0, id DIV 10) AS delivery_id", "id AS row_number")
+    rows = never_broadcasting.range(30_000).selectExpr(
+        "IF(id < 20000, 0, id DIV 10) AS delivery_id", "id AS row_number"
+    )
     deliveries = rows.groupBy("delivery_id").agg(F.max("row_number").alias("last_row_number"))
     loads = join_by_slice(rows, deliveries, rows_per_slice=200).groupBy(F.spark_partition_id()).count()
     assert loads.agg(F.sum("count"), F.max("count") < 6_000).first() == (30_000, True)
 
 
 def test_a_huge_group_of_copies_is_judged_without_broadcasts(never_broadcasting, folder):
-    spread_out = [flow_row(key_point=f"Point {n}" if n % 3 else "ex-Border") | {"row_no": n * 500} for n in range(3_000)]
-    folder.deliver(folder.line(), spread_out)
+    rows = [flow_row(key_point=f"Point {n}" if n % 3 else "ex-Border") | {"row_no": n * 500} for n in range(3_000)]
+    folder.deliver(folder.line(), rows)
     input_dir = folder.save()
-    assert_as_defined(validation.quarantine_throughput(never_broadcasting, input_dir), "quarantine_throughput", input_dir)
+    quarantined = validation.quarantine_throughput(never_broadcasting, input_dir)
+    assert_as_defined(quarantined, "quarantine_throughput", input_dir)
+
+
+def test_group_values_reach_a_hot_key_in_several_tasks(never_broadcasting):
+    never_broadcasting.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    never_broadcasting.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = never_broadcasting.range(0, 60_000, numPartitions=6).selectExpr("id", "IF(id % 6 > 0, -1, id) AS key")
+    hot = with_group_values(rows, ["key"], "count(*) AS copies").selectExpr("*", "spark_partition_id() AS task")
+    hot = hot.toPandas().query("key == -1")
+    assert set(hot.copies) == {len(hot)} == {50_000}
+    assert hot.task.nunique() > 1
+
+
+def test_a_batch_of_the_ledger_narrows_the_scan_of_the_rows(spark, data_dir, explain):
+    inputs = Inputs(spark, data_dir)
+    batch = inputs.narrowed_to(spark.sql("VALUES (7L, 2L), (9L, 3L) AS batch(delivery_id, feed_id)"))
+    (pushed,) = re.findall("PushedFilters: .*", explain(batch["throughput_rows"]))
+    assert "GreaterThanOrEqual(delivery_id,7)" in pushed and "LessThanOrEqual(feed_id,3)" in pushed
 
 
 def test_row_checks_stay_in_code_that_the_jvm_compiles(spark, data_dir, explain):
@@ -54,7 +75,8 @@ def test_row_checks_stay_in_code_that_the_jvm_compiles(spark, data_dir, explain)
     session.conf.set("spark.sql.adaptive.enabled", "false")
     inputs = Inputs(session, data_dir)
     judged = throughput.judge_rows(inputs, throughput.usable_deliveries(inputs))
-    for rows in (judged, current_flow(inputs), current_capacity(inputs), production.judge_rows(inputs)):
+    produced = production.judge_rows(inputs, inputs["deliveries"])
+    for rows in (judged, current_flow(inputs), current_capacity(inputs), produced):
         assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Window", explain(rows))
         sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", explain(rows, "codegen"))
         assert sizes and all(0 < int(size) < LARGEST_COMPILED_METHOD for size in sizes)

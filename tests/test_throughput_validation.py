@@ -32,9 +32,17 @@ ROW_CASES = {
     "month as decimal": ("total_row", flow_row(month_text="8.0", year_text="12"), ["month_year_type"]),
     "endless year": ("total_row", flow_row(year_text="9" * 400), ["month_year_range"]),
     "other month": ("total_row", flow_row(month_text="7"), ["month_year_match"]),
-    "case counts": ("total_row", flow_row(company="prairie carriers ltd.", pipeline_name=None), ["company", "pipeline"]),
+    "case counts": (
+        "total_row",
+        flow_row(company="prairie carriers ltd.", pipeline_name=None),
+        ["company", "pipeline"],
+    ),
     "key point of signs": ("benchmark_point", flow_row(key_point="é--"), ["key_point"]),
-    "open domains": ("total_row", flow_row(direction_of_flow="up", trade_type=None), ["direction_of_flow", "trade_type"]),
+    "open domains": (
+        "total_row",
+        flow_row(direction_of_flow="up", trade_type=None),
+        ["direction_of_flow", "trade_type"],
+    ),
     "bounds are inclusive": ("total_row", flow_row(latitude="90", longitude="-180", throughput="-0"), []),
     "beyond the bounds": ("total_row", flow_row(latitude="90.01", longitude="0.01"), ["latitude", "longitude"]),
     "not a number": ("total_row", flow_row(throughput="NaN"), ["throughput"]),
@@ -65,7 +73,12 @@ def test_verdicts_duplicates_and_drift(spark, folder):
     line, other = folder.line(), folder.line("total_row")
     ten = [flow_row(key_point=f"Point {number}") for number in range(10)]
     folder.add("count_history", line_id=1, line_text='{"source_name": "source_2", "total_rows": 3}')
-    twice = [flow_row(), flow_row(pipeline_name=f"{LINE}\n"), flow_row(date_text="2026-8-1"), flow_row(trade_type="import")]
+    twice = [
+        flow_row(),
+        flow_row(pipeline_name=f"{LINE}\n"),
+        flow_row(date_text="2026-8-1"),
+        flow_row(trade_type="import"),
+    ]
     expected = {
         folder.deliver(line, ten, "2026-09-01"): (10, 10, 0, 0, 0, False, False),
         folder.deliver(line, ten[:8], "2026-09-02"): (8, 8, 0, 1, 1, False, False),

@@ -22,7 +22,7 @@ from linefill.plans import (
     validation,
 )
 from linefill.session import build_session
-from linefill.sources.landing import scan_landing_folder, scan_layer_files
+from linefill.sources.landing import append_landed_files, scan_landing_folder, scan_layer_files
 from linefill.sources.tables import Inputs
 from linefill.streaming import capacity, ingest, monitors
 from linefill.vocabulary import RUN_TYPES
@@ -42,6 +42,7 @@ def _instant(text: str) -> datetime:
 JOB_OPTIONS = {
     "output_dir": {"required": True, "help": "folder of the stored tables"},
     "stage": {"choices": refresh.STAGES, "help": "part of the refresh to run"},
+    "run_id": {"help": "the one run to process"},
     "source_name": {"help": "the one feed to process"},
     "transformed_at": {"type": _instant, "help": "time to stamp on rows, by default now"},
     "cutoffs": {"type": date.fromisoformat, "nargs": "+", "help": "days to look back from"},
@@ -75,8 +76,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             presets.feeds(spark).write.parquet(inputs.path("feeds"))
             presets.feed_contracts(spark).write.parquet(inputs.path("feed_contracts"))
         case "land":
-            landed = scan_landing_folder(inputs["feeds"], options["folder"], options["run_type"])
-            landed.write.parquet(inputs.path("landed_files"), mode="append")
+            landed = scan_landing_folder(inputs["feeds"], options["folder"], options["run_type"], options["run_id"])
+            append_landed_files(inputs, landed)
         case "land_layers":
             layers = scan_layer_files(spark, options["path"], options["feed_id"], options["role"], options["provider"])
             layers.write.parquet(inputs.path("geo_layers"), mode="append")
@@ -113,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     land = command("land", "Add a folder of downloaded files to the landed files, as one run.")
     land.add_argument("folder", help="folder that holds each feed's file")
     land.add_argument("--run-type", choices=RUN_TYPES, default="forced")
+    land.add_argument("--run-id", help="a name that no other run has, by default a random one")
     layers = command("land_layers", "Add downloaded GeoJSON files to the map layers of one line.")
     layers.add_argument("path", help="a file, a folder or a glob")
     layers.add_argument("--feed-id", type=int, required=True, help="the line's throughput feed")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linefill.storage.scratch import materialize
@@ -35,6 +35,15 @@ def sharing_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return rows.join(materialize(others.select(*key).distinct()), list(key), "left_semi")
 
 
+def within_spans(rows: DataFrame, *columns: str) -> list[Column]:
+    """For each column, the test that a value lies between the least and greatest in ``rows``.
+
+    Unlike a join, such a test reaches a Parquet scan, which then skips the row groups outside the span.
+    """
+    spans = rows.selectExpr(*(f"array(min({name}), max({name}))" for name in columns)).first()
+    return [F.col(name).between(*span) for name, span in zip(columns, spans)]
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that several rows share, with their count of ``copies`` and ``first_row_number``.
 

@@ -20,16 +20,16 @@ def join_by_slice(rows: DataFrame, deliveries: DataFrame, rows_per_slice: int =
     return rows.selectExpr("*", f"{own_slice} AS _slice").join(copies, ["delivery_id", "_slice"]).drop("_slice")
 
 
-def gather_for_writing(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring rows with equal ``keys`` (SQL expressions) together, so that a partitioned write makes few files.
+def spread_by_slice(rows: DataFrame, key: str, position: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Bring the rows of each ``key`` together in one task, but those of a large key only slice by slice.
 
-    The task count is stated because such a write costs by the file: merging tasks by bytes would serialize it.
+    The task count is stated because the next step costs by the file or by the row, not by the byte.
     """
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
-    return rows.repartition(tasks, *map(F.expr, keys))
+    return rows.repartition(tasks, key, F.expr(f"{position} DIV {rows_per_slice}"))
 
 
 def gather_by_feed(rows: DataFrame, position: str = "row_number") -> DataFrame:
-    """Prepare rows for a write with one folder per feed; a large delivery is written slice by slice."""
-    return gather_for_writing(rows, "feed_id", f"{position} DIV {ROWS_PER_SLICE}")
+    """Prepare rows for a write with one folder per feed, so that it makes few files."""
+    return spread_by_slice(rows, "feed_id", position)

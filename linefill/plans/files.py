@@ -7,7 +7,7 @@ from linefill.functions.dates import report_date
 from linefill.functions.headers import header_names
 from linefill.ledger import deliveries_of_kind, with_previous_delivery
 from linefill.operators.keys import stack
-from linefill.sources.pages import with_file_link
+from linefill.sources.pages import link_targets, with_file_link
 from linefill.sources.tables import Inputs
 from linefill.sources.workbooks import workbook_cells
 from linefill.storage.outputs import Outputs
@@ -96,7 +96,7 @@ def validated_zone_read_back(spark: SparkSession, input_dir: str, output_dir: st
 def discover_file_links(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the data file's address on every fetched landing page, and report the pages that have none."""
     inputs = Inputs(spark, input_dir)
-    pages = with_file_link(inputs["landing_pages"].join(inputs["feeds"], "feed_id"))
+    pages = with_file_link(link_targets(inputs["landing_pages"]).join(inputs["feeds"], "feed_id"))
     links = materialize(pages.select("page_id", "feed_id", "url", "file_url").distinct())
     without_link = links.where("file_url IS NULL").drop("file_url")
     Outputs(spark, output_dir).table("reports/pages_without_link", "json").write(without_link)

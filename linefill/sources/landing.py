@@ -7,6 +7,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linefill.sources.tables import Inputs
+from linefill.storage.scratch import path_exists
 from linefill.vocabulary import RUN_TYPES
 
 
@@ -45,6 +47,15 @@ def scan_landing_folder(
     )
 
 
+def append_landed_files(inputs: Inputs, landed: DataFrame) -> None:
+    """Add a run to the ``landed_files`` table. A run lands only once, so that no ``file_id`` repeats."""
+    path = inputs.path("landed_files")
+    if path_exists(inputs.spark, path):
+        if known := landed.select("run_id").join(inputs["landed_files"], "run_id", "left_semi").first():
+            raise ValueError(f"The run {known.run_id!r} has landed before.")
+    landed.write.parquet(path, mode="append")
+
+
 def scan_layer_files(spark: SparkSession, path: str, feed_id: int, geometry_role: str, provider: str) -> DataFrame:
     """The GeoJSON files at ``path`` (a file, folder or glob) as new ``geo_layers`` rows of one line."""
     return spark.read.load(path, "binaryFile").select(

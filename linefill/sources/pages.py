@@ -29,21 +29,28 @@ _ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|([A-Za-z0-9]+[;=]?))")
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
 
 
-def with_file_link(pages: DataFrame) -> DataFrame:
-    """Add ``file_url`` to pages with ``html``, ``url`` and ``file_extensions``.
-
-    It is the absolute address of the first anchor whose ``href`` ends with one of the extensions, else null.
-    """
+def link_targets(pages: DataFrame) -> DataFrame:
+    """Replace each page's ``html`` by the ``targets`` of its anchors, as written and in document order."""
 
     def href(attributes: Column) -> Column:
         return F.regexp_replace(F.regexp_extract(attributes, _FIRST_HREF, 1), r"""(?s)^(["'])(.*)\1\z""", "$2")
 
+    anchors = F.array_remove(F.regexp_extract_all("html", F.lit(_MARKUP), 2), "")
+    return pages.withColumn("targets", F.transform(anchors, href)).drop("html")
+
+
+def with_file_link(pages: DataFrame) -> DataFrame:
+    """Add ``file_url`` to pages with ``targets``, ``url`` and ``file_extensions``.
+
+    It is the absolute address of the first target that ends with one of the extensions, else null.
+    """
+
     def may_match(target: Column) -> Column:
         return target.contains("&") | F.exists("file_extensions", lambda extension: target.endswith(extension))
 
-    anchors = F.array_remove(F.regexp_extract_all("html", F.lit(_MARKUP), 2), "")
-    scanned = with_columns_once(pages, {"targets": F.filter(F.transform(anchors, href), may_match)})
-    return scanned.withColumn("file_url", _first_match("targets", "url", "file_extensions")).drop("targets")
+    # Spark fails on a UDF whose argument holds nested lambdas, so the candidates must be a column of their own.
+    narrowed = with_columns_once(pages, {"targets": F.filter("targets", may_match)})
+    return narrowed.withColumn("file_url", _first_match("targets", "url", "file_extensions"))
 
 
 def decode_entities(value: str) -> str:

@@ -1,11 +1,11 @@
 """The input tables and their declared schemas."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from linefill.operators.keys import within_spans
 from linefill.session import apply_job_settings
 from linefill.vocabulary import PRODUCTION_SHEET, THROUGHPUT_HEADERS
 
@@ -24,10 +24,11 @@ SCHEMAS = {
         "required_headers array<string>, key_points array<string>, benchmark_point string, alias_label string, "
         "alias_name string, stock_reasons array<string>"
     ),
-    # ``headers`` is null if the file couldn't be read. ``file_missing``, which may be left out, says it never came.
+    # ``headers`` is null if the file couldn't be read. ``read_errors`` may be left out; where given, it is the issue
+    # list of whoever opened the file, such as ``file_missing:file``, and stands in for the checks of its structure.
     "deliveries": (
         "delivery_id bigint, feed_id bigint, raw_filename string, retrieved_at timestamp, run_id string, "
-        "run_type string, headers array<string>, file_missing boolean"
+        "run_type string, headers array<string>, read_errors string"
     ),
     "throughput_rows": f"delivery_id bigint, row_no bigint, feed_id bigint, {_text_columns(THROUGHPUT_HEADERS)}",
     "production_rows": f"delivery_id bigint, row_no bigint, {_text_columns(PRODUCTION_SHEET.headers)}",
@@ -53,6 +54,7 @@ class Inputs:
     spark: SparkSession
     folder: str
     substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
+    filters: Mapping[str, Column] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         apply_job_settings(self.spark)
@@ -60,7 +62,8 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.substitutes:
             return self.substitutes[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return table.where(self.filters[name]) if name in self.filters else table
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -68,16 +71,14 @@ class Inputs:
 
     def using(self, **tables: DataFrame) -> "Inputs":
         """These inputs with some tables replaced, such as the landed files by one batch of them."""
-        return Inputs(self.spark, self.folder, {**self.substitutes, **tables})
+        return replace(self, substitutes={**self.substitutes, **tables})
 
     def narrowed_to(self, deliveries: DataFrame) -> "Inputs":
-        """These inputs with only a part of the ledger, such as one batch or one feed.
-
-        The spans of its delivery and feed ids filter ``throughput_rows``, so scans skip row groups outside them.
-        """
-        spans = deliveries.selectExpr("min(delivery_id)", "max(delivery_id)", "min(feed_id)", "max(feed_id)").first()
-        within = F.col("delivery_id").between(*spans[:2]) & F.col("feed_id").between(*spans[2:])
-        return self.using(deliveries=deliveries, throughput_rows=self["throughput_rows"].where(within))
+        """These inputs with only a part of the ledger, such as one run or feed. Scans skip what lies outside it."""
+        in_delivery_span, in_feed_span = within_spans(deliveries, "delivery_id", "feed_id")
+        filters = dict.fromkeys(("production_rows", "rail_rows", "sheet_cells"), in_delivery_span)
+        filters["throughput_rows"] = in_delivery_span & in_feed_span
+        return replace(self.using(deliveries=deliveries), filters=filters)
 
     def numbered(self, name: str) -> DataFrame:
         """A table of file rows with its position column named ``row_number``, as all results name it."""

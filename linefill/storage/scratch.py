@@ -23,6 +23,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that Spark can read."""
+    file_system, located = hadoop_path(spark, path)
+    return file_system.exists(located)
+
+
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing else uses, below ``spark.checkpoint.dir``.
 

@@ -31,6 +31,9 @@ FORMAT_OPTIONS = {
     },
 }
 
+# With more loads than this, a reader first finds out which are wholly superseded and doesn't scan those.
+FEW_LOADS = 3
+
 Schema = StructType | str | None
 
 
@@ -116,12 +119,17 @@ class Manifest:
 
     def read(self, table: StoredTable, schema: Schema = None) -> DataFrame:
         """The current rows of ``table``."""
-        loads = self.log.loads()
-        rows = table.scan(sorted(set(loads) & set(table.loads())), schema)
-        if len(loads) > 1:
-            newest = self.log.scan(loads).groupBy(*self.key).max("load").toDF(*self.key, "load")
-            rows = rows.join(newest, [*self.key, "load"], "left_semi").select(rows.columns)
-        return rows.drop("load")
+        committed = self.log.loads()
+        loads = sorted(set(committed) & set(table.loads()))
+        if len(committed) <= 1:
+            return table.scan(loads, schema).drop("load")
+        newest = self.log.scan(committed).groupBy(*self.key).max("load").toDF(*self.key, "load")
+        if len(loads) > FEW_LOADS:
+            newest = materialize(newest)
+            in_use = {load for (load,) in newest.select("load").distinct().collect()}
+            loads = [load for load in loads if load in in_use] or loads[-1:]
+        rows = table.scan(loads, schema)
+        return rows.join(newest, [*self.key, "load"], "left_semi").select(rows.drop("load").columns)
 
     def stage(self, tables: Mapping[StoredTable, DataFrame]) -> int:
         """Write the tables under a new load number, unseen by readers until ``commit``."""

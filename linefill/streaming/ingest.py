@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linefill import intake
 from linefill.facts.published import ValidatedSources
-from linefill.operators.keys import sharing_keys
+from linefill.operators.keys import sharing_keys, within_spans
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
@@ -61,8 +61,8 @@ def stream_validate_throughput(
         stamped = {table: rows.selectExpr("*", f"{batch_id}L AS batch_id") for table, rows in tables.items()}
         taken_in.replace(spark.range(batch_id, batch_id + 1).toDF("batch_id"), stamped)
 
-        known = taken_in.read(key_tallies)
-        touched = sharing_keys(known, known.where(f"batch_id = {batch_id}"), ["delivery_id"])
+        (in_span,) = within_spans(records, "delivery_id")
+        touched = sharing_keys(taken_in.read(key_tallies).where(in_span), records, ["delivery_id"])
         counts.replace(_count_rows(touched, key), {})
 
     follower = TableFollower(inputs, outputs, "throughput_rows", ["delivery_id", "row_no"], batches)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linefill.sources.tables import SCHEMAS, Inputs
 from linefill.storage.outputs import Outputs
-from linefill.storage.scratch import WITHOUT_CHECKSUM_FILES, hadoop_path, materialize
+from linefill.storage.scratch import WITHOUT_CHECKSUM_FILES, materialize, path_exists
 
 DEFAULT_BATCHES = 3
 
@@ -63,8 +63,7 @@ class TableFollower:
         return f"{self.outputs.folder}/inbox"
 
     def _has_inbox(self) -> bool:
-        file_system, path = hadoop_path(self.inputs.spark, self._inbox)
-        return file_system.exists(path)
+        return path_exists(self.inputs.spark, self._inbox)
 
     def _not_in_inbox(self, table: DataFrame) -> DataFrame:
         if not self._has_inbox():

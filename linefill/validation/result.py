@@ -72,18 +72,21 @@ def all_verdicts(validations: Iterable[Validation]) -> DataFrame:
     return stack(validation.verdicts.selectExpr(*_LEDGER_ENTRY, *_TALLY, *_VERDICT) for validation in validations)
 
 
-def warn_of_shrinkage(verdicts: DataFrame, inputs: Inputs) -> DataFrame:
+def warn_of_shrinkage(verdicts: DataFrame, inputs: Inputs, recorded: DataFrame | None = None) -> DataFrame:
     """Add the warning ``row_count_decrease`` where a delivery has fewer rows than its feed's previous one.
 
-    A feed's first delivery is compared with the last count in the log that preceded the ledger.
+    That one may be among the ``verdicts`` or among the counts ``recorded`` by earlier jobs. A feed's first delivery is
+    compared with the last count in the log that preceded the ledger.
     """
+    counted = verdicts if recorded is None else stack([verdicts, recorded.join(verdicts, "delivery_id", "left_anti")])
     logged = last_logged_counts(inputs["count_history"]).selectExpr("source_name", "total_rows AS logged_rows")
     warnings = """
         IF(structure_errors = '' AND total_rows < coalesce(previous_rows, logged_rows),
            concat_ws(',', nullif(warnings, ''), 'row_count_decrease:total_rows'),
            warnings)"""
     return (
-        with_previous_delivery(verdicts, "total_rows", "previous_rows")
+        with_previous_delivery(counted, "total_rows", "previous_rows")
+        .where("fatal IS NOT NULL")
         .join(inputs["feeds"].join(logged, "source_name").select("feed_id", "logged_rows"), "feed_id", "left")
         .withColumn("warnings", F.expr(warnings))
         .selectExpr(*verdicts.columns)

@@ -91,6 +91,12 @@ def issue_list(rules: Iterable[Rule]) -> Column:
     return F.expr(f"concat_ws(',', {', '.join(issues)})")
 
 
+def structure_errors(rules: Iterable[Rule]) -> Column:
+    """The issue list of a whole file: its ``read_errors`` if known, else by its ``headers`` and the given rules."""
+    unreadable = Rule("file_unreadable", "file", "headers IS NULL")
+    return F.coalesce("read_errors", issue_list([unreadable, *only_where("headers IS NOT NULL", rules)]))
+
+
 def count_issues(issues: str) -> str:
     """SQL for the length of the issue list in column ``issues``."""
     return f"IF({issues} = '', 0, size(split({issues}, ',')))"

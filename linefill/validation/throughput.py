@@ -30,6 +30,7 @@ from linefill.validation.rules import (
     optional_number,
     required_number,
     sql_list,
+    structure_errors,
 )
 from linefill.vocabulary import DIRECTIONS, PRODUCTS, THROUGHPUT_HEADERS, THROUGHPUT_MEASURES, TRADE_TYPES
 
@@ -39,16 +40,9 @@ UNIQUE_KEY = ("date_label", "pipeline_label", "key_point_label", "product_label"
 _DELIVERY_KEY = ["delivery_id", *UNIQUE_KEY]
 
 STRUCTURE_RULES = (
-    Rule("file_missing", "file", "file_missing"),
-    Rule("file_unreadable", "file", "headers IS NULL AND file_missing IS NOT TRUE"),
-    *only_where(
-        "headers IS NOT NULL",
-        [
-            Rule("duplicate_headers", "headers", "size(array_distinct(headers)) < size(headers)"),
-            Rule("missing_headers", "headers", "size(array_except(required_headers, headers)) > 0"),
-            Rule("empty_file", "file", "delivered_rows = 0"),
-        ],
-    ),
+    Rule("duplicate_headers", "headers", "size(array_distinct(headers)) < size(headers)"),
+    Rule("missing_headers", "headers", "size(array_except(required_headers, headers)) > 0"),
+    Rule("empty_file", "file", "delivered_rows = 0"),
 )
 
 _MONTH_YEAR_IN_RANGE = "(month_number BETWEEN 1 AND 12 AND year_number BETWEEN 1000 AND 9999)"
@@ -146,7 +140,7 @@ def screen_deliveries(inputs: Inputs) -> DataFrame:
         with_contract(inputs["deliveries"], inputs["feed_contracts"])
         .join(sizes, "delivery_id", "left")
         .fillna({"delivered_rows": 0})
-        .withColumn("structure_errors", issue_list(STRUCTURE_RULES))
+        .withColumn("structure_errors", structure_errors(STRUCTURE_RULES))
         .selectExpr("* EXCEPT (headers, required_headers)", "structure_errors != '' AS fatal")
     )
 

@@ -7,7 +7,7 @@ from linefill.functions.dates import utc_date
 from linefill.functions.headers import header_names
 from linefill.ledger import deliveries_of_kind
 from linefill.sources.tables import Inputs
-from linefill.validation.rules import Rule, issue_list, only_where, sql_list
+from linefill.validation.rules import Rule, issue_list, only_where, sql_list, structure_errors
 from linefill.vocabulary import SheetLayout
 
 _IS_SOUND = "structure_errors = ''"
@@ -42,14 +42,10 @@ def conclude(screened: DataFrame, error: Rule, warning: Rule | None = None) -> D
 
 def _with_structure_errors(inputs: Inputs, layout: SheetLayout) -> DataFrame:
     required = f"array{sql_list(layout.headers.values())}"
-    rules = [
-        Rule("file_missing", "file", "file_missing"),
-        Rule("file_unreadable", "file", "headers IS NULL AND file_missing IS NOT TRUE"),
-        Rule("missing_headers", "headers", f"size(array_except({required}, names)) > 0"),
-    ]
+    incomplete = Rule("missing_headers", "headers", f"size(array_except({required}, names)) > 0")
     return (
         deliveries_of_kind(inputs, layout.kind)
         .withColumn("names", header_names("headers", layout.kind))
-        .withColumn("structure_errors", issue_list(rules))
+        .withColumn("structure_errors", structure_errors([incomplete]))
         .drop("headers", "names")
     )

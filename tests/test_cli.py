@@ -31,8 +31,12 @@ def test_the_preset_sources_go_from_files_to_facts(spark, tmp_path, output_dir):
     (downloads / "cer_rail.xlsx").write_bytes(building.rail_workbook([building.rail_row("2025", "May", "12.5")]))
 
     assert main(["init", *input_dir], spark) == 0
-    assert main(["land", str(downloads), *input_dir, "--run-type", "scheduled"], spark) == 0
-    assert main(["refresh_from_files", *input_dir, "--output-dir", output_dir, "--strict"], spark) == 0
+    run = [*input_dir, "--run-id", "complete"]
+    assert main(["land", str(downloads / "lines"), *input_dir], spark) == 0
+    assert main(["land", str(downloads), *run, "--run-type", "scheduled"], spark) == 0
+    with pytest.raises(ValueError, match="landed before"):
+        main(["land", str(downloads), *run], spark)
+    assert main(["refresh_from_files", *run, "--output-dir", output_dir, "--strict"], spark) == 0
 
     facts = PublishedFacts(Outputs(spark, output_dir).below("from_files"))
     capacity = facts.read("capacity")

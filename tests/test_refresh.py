@@ -10,9 +10,10 @@ from linefill.plans import refresh
 from linefill.plans.lineage import append_retrieval_ledger
 from linefill.storage.outputs import Outputs
 from linefill.streaming.ingest import stream_ingest_files
+from linefill.validation.records import ValidationRecords
 from linefill.vocabulary import SOURCE_KINDS
 from tests import plain_readers
-from tests.building import ANNUAL_SHEET, flow_row, production_row, rail_row
+from tests.building import ANNUAL_SHEET, csv_bytes, flow_row, production_row, rail_row, workbook
 from tests.comparing import assert_same_rows, defined, keyed, stored_files, tuples
 
 
@@ -70,6 +71,42 @@ def test_a_stopped_refresh_resumes_without_lost_or_doubled_rows(spark, folder, o
     assert keyed(lineage, "delivery_id", "run_id") == {2: "first", 3: "first", 5: "second", 6: "second"}
 
 
+def test_a_single_run_is_compared_with_the_recorded_counts(spark, folder, output_dir):
+    line = folder.line()
+    folder.deliver(line, [flow_row(7), flow_row(8)], "2026-09-01", run_id="first")
+    shorter = folder.deliver(line, [flow_row(8)], "2026-09-02", run_id="second")
+    folder.deliver(line, [flow_row(8, throughput="99")], "2026-09-03", run_id="not yet")
+    for run_id, flow_rows in (("first", 2), ("second", 1)):
+        runs = refresh.full_refresh(spark, folder.save(), output_dir, run_id=run_id)
+        assert keyed(runs, "run_id", "flow_rows") == {run_id: flow_rows}
+
+    outputs = Outputs(spark, output_dir)
+    records = ValidationRecords(outputs)
+    assert keyed(records.manifest.read(records.issues), "delivery_id", "rule") == {shorter: "row_count_decrease"}
+    assert keyed(PublishedFacts(outputs).read("flow"), "delivery_id", "throughput_m3_d") == {shorter: 10_000}
+    with pytest.raises(ValueError, match="unknown"):
+        refresh.full_refresh(spark, str(folder.path), output_dir, run_id="unknown")
+
+
+def test_each_broken_file_is_reported_for_its_own_fault_alone(spark, folder, output_dir):
+    line, rail, whole = folder.line(), folder.feed("rail"), csv_bytes([flow_row()])
+    # These files are damaged on purpose.
+    faults = {
+        folder.land(line, None): ["file_missing"],
+        folder.land(line, b"\xff"): ["file_unreadable"],
+        folder.land(line, b""): ["empty_file", "missing_headers"],
+        folder.land(line, whole.replace(b"Company", b"Firm")): ["missing_headers"],
+        folder.land(rail, None): ["file_missing"],
+        folder.land(rail, b"<html>"): ["file_unreadable"],
+        folder.land(rail, workbook({"Other": [["Year"]]})): ["missing_headers"],
+        folder.land(line, whole, run_id="sound"): [],
+    }
+    result = refresh.refresh_from_files(spark, folder.save(), output_dir)
+    assert keyed(result.where("published"), "run_id", "fact_rows") == {"sound": 1}
+    records = ValidationRecords(Outputs(spark, output_dir).below("from_files"))
+    assert keyed(records.manifest.read(records.reports), "delivery_id", "issues.rule") == faults
+
+
 def test_the_ledger_only_grows(spark, folder, output_dir):
     feed = folder.line()
     folder.deliver(feed, [])

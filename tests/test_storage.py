@@ -49,6 +49,15 @@ def test_a_manifest_replaces_its_keys_even_by_nothing(outputs, rows):
     assert sorted(tuples(manifest.read(table))) == [(1, "e"), (3, "d")]
 
 
+def test_wholly_superseded_loads_are_not_scanned(outputs, rows):
+    table, manifest = outputs.table("facts"), outputs.manifest("manifest", "key")
+    for number, key in enumerate([1, 2, 2, 2, 2]):
+        manifest.replace(rows((key, None)), {table: rows((key, f"load {number + 1}"))})
+    current = manifest.read(table)
+    assert sorted(tuples(current)) == [(1, "load 1"), (2, "load 5")]
+    assert {path.split("/")[-2] for path in current.inputFiles() if "/facts/" in path} == {"load=1", "load=5"}
+
+
 def test_an_update_writes_only_keys_whose_entry_changed(outputs, rows):
     table, manifest = outputs.table("facts"), outputs.manifest("manifest", "key")
     manifest.update(rows((1, None), (2, "v1")), {table: rows((1, "a"), (2, "b"))})

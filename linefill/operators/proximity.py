@@ -6,7 +6,7 @@ within reach is missed, and neither the poles nor the date line need a case of t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linefill.functions.coordinates import EARTH_RADIUS_KM, distance_km
@@ -15,79 +15,124 @@ from linefill.operators.keys import stack
 from linefill.storage.scratch import materialize
 
 POSITION = ["latitude", "longitude"]
+# A cube with more sites than this is split before any point is compared with them.
+CROWDED_SITES = 64
+
 _AXES = {
     "x": f"{EARTH_RADIUS_KM}D * cos(radians(latitude)) * cos(radians(longitude))",
     "y": f"{EARTH_RADIUS_KM}D * cos(radians(latitude)) * sin(radians(longitude))",
     "z": f"{EARTH_RADIUS_KM}D * sin(radians(latitude))",
 }
-_AS_OTHER = {"latitude": "other_latitude", "longitude": "other_longitude"}
-# A cube's three indices share one bigint.
+# No two positions in a cube are further apart than this many times its side: the square root of three, rounded up.
+_DIAGONAL = 1.75
+_PARTS_PER_SIDE = 4
+_SHORTEST_SIDE_KM = 1e-6
+# As a node of a graph, a cube has its three indices in one bigint.
 _BITS_PER_AXIS = 21
-# The shares of the full radius within which ``nearest_within`` searches in turn.
-_SEARCH_STEPS = (1 / 64, 1 / 8, 1)
-
-
-def pairs_within(points: DataFrame, others: DataFrame, km: float) -> DataFrame:
-    """Each point with each of ``others`` at most ``km`` away, and their ``distance_km``.
-
-    The other's position is named ``other_latitude`` and ``other_longitude``; remaining column names must differ.
-    """
-    reach = km * 1.000001
-    probes = points
-    for axis, value in _AXES.items():
-        cubes = f"sequence(floor(({value} - {reach}D) / {2 * reach}D), floor(({value} + {reach}D) / {2 * reach}D))"
-        probes = probes.selectExpr("*", f"explode({cubes}) AS _{axis}")
-    placed = others.selectExpr("*", *(f"floor({value} / {2 * reach}D) AS _{axis}" for axis, value in _AXES.items()))
-    cube = [f"_{axis}" for axis in _AXES]
-    return (
-        probes.join(placed.withColumnsRenamed(_AS_OTHER), cube)
-        .drop(*cube)
-        .withColumn("distance_km", distance_km(*POSITION, *_AS_OTHER.values()))
-        .where(f"distance_km <= {km}D")
-    )
+# The position of the other side of a join, kept in one column so that it doesn't clash with the point's own.
+_THERE = "struct(latitude, longitude)"
 
 
-def nearest_within(points: DataFrame, sites: DataFrame, km: float, site_columns: Sequence[str]) -> DataFrame:
+def nearest_within(
+    points: DataFrame, sites: DataFrame, km: float, site_columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Add to each point the ``distance_km`` and ``site_columns`` of the nearest site within ``km``, else nulls.
 
-    Equal distances go to the lowest ``site_columns``. Equal positions are reduced to one on both sides, and the
-    radius widens only for points still unmatched, so a crowded area is settled among near neighbours.
+    Only sites that agree with the point in the ``by`` columns count, and equal distances go to the lowest
+    ``site_columns``. Equal positions are reduced to one on both sides. A crowded cube is split again and again, and a
+    point follows only the parts that could hold its nearest site, so no crowd is ever paired up.
     """
-    fields = ", ".join(site_columns)
-    best_sites = sites.groupBy(*POSITION).agg(F.expr(f"min(struct({fields})) AS site"))
-    best_sites = materialize(best_sites.select(*POSITION, "site.*"))
-    unmatched, matches = points.select(*POSITION).distinct(), []
-    for share in _SEARCH_STEPS:
-        pairs = pairs_within(unmatched, best_sites, km * share)
-        nearest = pairs.groupBy(*POSITION).agg(F.expr(f"min(struct(distance_km, {fields})) AS site"))
-        matches.append(materialize(nearest.select(*POSITION, "site.*")))
-        unmatched = unmatched.join(matches[-1], POSITION, "left_anti")
-    return points.join(stack(matches), POSITION, "left")
+    place, cube = [*by, *POSITION], [*by, "cube"]
+    side = _side_for_reach(km)
+    probes = _cubes_in_reach(points.select(*place).distinct(), km)
+    sites = sites.groupBy(*place).agg(F.expr(f"min(struct({', '.join(site_columns)})) AS site"))
+    sites = materialize(sites.withColumn("cube", _cube(side)))
+    candidates = []
+    while side > _SHORTEST_SIDE_KM:
+        crowded = materialize(sites.groupBy(*cube).count().where(f"count > {CROWDED_SITES}"))
+        if crowded.isEmpty():
+            break
+        candidates.append(_paired(probes, sites.join(crowded, cube, "left_anti"), cube))
+        side /= _PARTS_PER_SIDE
+        sites = materialize(sites.join(crowded, cube, "left_semi").withColumn("part", _cube(side)))
+        probes = materialize(_promising_parts(probes, sites, by, km, _DIAGONAL * side))
+        sites = sites.drop("cube").withColumnRenamed("part", "cube")
+
+    nearest = (
+        stack([*candidates, _paired(probes, sites, cube)])
+        .where(F.col("distance_km") <= km)
+        .groupBy(*place)
+        .agg(F.expr("min(struct(distance_km, site)) AS nearest"))
+        .select(*place, "nearest.distance_km", "nearest.site.*")
+    )
+    return points.join(materialize(nearest), place, "left")
 
 
 def chained_groups(points: DataFrame, km: float) -> DataFrame:
     """Add a ``component`` that points share exactly if a chain of steps of at most ``km`` links them.
 
     Cubes here are so small that all points in one are linked, so only cubes need connecting, and each has a bounded
-    number of neighbours. Most links show against one point chosen per cube; the others are looked at only for
-    cubes that this leaves in doubt.
+    number of neighbours. Most links show against one point chosen per cube; its other points are searched only where
+    this leaves a doubt.
     """
-    side = km / 1.75
+    side = km / _DIAGONAL
     if 2 * EARTH_RADIUS_KM / side >= 2**_BITS_PER_AXIS:
         raise ValueError(f"Steps of {km} km are too short for the grid.")
     indices = (f"floor(({value} + {EARTH_RADIUS_KM}D) / {side}D)" for value in _AXES.values())
-    cube = " + ".join(f"shiftleft({index}, {_BITS_PER_AXIS * place})" for place, index in enumerate(indices))
-    positions = materialize(points.select(*POSITION).distinct().selectExpr("*", f"{cube} AS node"))
-    neighbours = positions.withColumnRenamed("node", "other")
-    chosen = neighbours.groupBy("other").agg(
-        F.expr("min(struct(latitude, longitude)) AS chosen"), F.expr("count(*) > 1 AS has_more")
+    node = " + ".join(f"shiftleft({index}, {_BITS_PER_AXIS * place})" for place, index in enumerate(indices))
+    positions = materialize(points.select(*POSITION).distinct().selectExpr("*", f"{node} AS node"))
+
+    members = positions.selectExpr(*POSITION, "node AS other", "true AS linked")
+    chosen = (
+        members.groupBy("other")
+        .agg(F.expr(f"min({_THERE}) AS chosen"), F.expr("count(*) > 1 AS has_more"))
+        .select("other", "has_more", "chosen.*")
+        .withColumn("cube", _cube(_side_for_reach(2 * km)))
     )
-    near = pairs_within(positions, chosen.select("other", "has_more", "chosen.*"), 2 * km).where("node < other")
-    near = materialize(near.select(*POSITION, "node", "other", "has_more", "distance_km"))
-
-    certain = near.where(f"distance_km <= {km}D")
-    in_doubt = near.where("has_more").join(certain, ["node", "other"], "left_anti")
-    candidates = positions.withColumnsRenamed({"node": "candidate", **_AS_OTHER})
-    within_reach = F.expr("other = candidate") & (distance_km(*POSITION, *_AS_OTHER.values()) <= km)
-    links = stack([certain, in_doubt.join(candidates, within_reach, "left_semi")])
+    near = _paired(_cubes_in_reach(positions, 2 * km), chosen, ["cube"]).drop("cube")
+    near = materialize(near.where(f"node < other AND distance_km <= {2 * km}D"))
+
+    links = near.where(F.col("distance_km") <= km)
+    in_doubt = materialize(near.where("has_more").join(links, ["node", "other"], "left_anti").drop("distance_km"))
+    if not in_doubt.isEmpty():
+        links = stack([links, nearest_within(in_doubt, members, km, ["linked"], by=["other"]).where("linked")])
     return points.join(connected_components(positions, links).drop("node"), POSITION)
+
+
+def _side_for_reach(km: float) -> float:
+    """Cubes this wide let a point find all within ``km`` in two of them per axis, whatever the rounding."""
+    return 2.000002 * km
+
+
+def _cube(side: float) -> Column:
+    return F.struct(*(F.expr(f"floor({value} / {side}D)").alias(axis) for axis, value in _AXES.items()))
+
+
+def _cubes_in_reach(points: DataFrame, km: float) -> DataFrame:
+    """Each point once for every ``cube`` in which a position within ``km`` of it may lie."""
+    for axis, value in _AXES.items():
+        lower = f"floor({value} / {_side_for_reach(km)}D - 0.5D)"
+        points = points.selectExpr("*", f"explode(array({lower}, {lower} + 1)) AS {axis}")
+    return points.withColumn("cube", F.struct(*_AXES)).drop(*_AXES)
+
+
+def _paired(probes: DataFrame, others: DataFrame, cube: Sequence[str]) -> DataFrame:
+    """Each probe beside each of the ``others`` in its cube, with their ``distance_km``."""
+    there = others.withColumn("there", F.expr(_THERE)).drop(*POSITION)
+    distance = distance_km(*POSITION, "there.latitude", "there.longitude")
+    return probes.join(there, list(cube)).withColumn("distance_km", distance).drop("there")
+
+
+def _promising_parts(probes: DataFrame, sites: DataFrame, by: Sequence[str], km: float, part_km: float) -> DataFrame:
+    """The probes, moved from their cubes into each ``part`` that could hold their nearest site.
+
+    One site of each part is measured; none of its others can be nearer by more than ``part_km``.
+    """
+    samples = sites.groupBy(*by, "cube", "part").agg(F.expr(f"min({_THERE}) AS sample"))
+    to_beat = F.least(F.min("distance_km").over(Window.partitionBy(*by, *POSITION)), F.lit(km))
+    return (
+        _paired(probes, samples.select(*by, "cube", "part", "sample.*"), [*by, "cube"])
+        .withColumn("to_beat", to_beat)
+        .where(F.col("distance_km") - part_km <= F.col("to_beat"))
+        .selectExpr(*by, *POSITION, "part AS cube")
+    )

@@ -24,7 +24,7 @@ def check_csv_files(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def read_throughput_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read throughput CSVs of any header layout into one numbered, all-text table, and report those skipped."""
-    opened = intake.open_throughput_files(Inputs(spark, input_dir))
+    opened = materialize(intake.open_throughput_files(Inputs(spark, input_dir)))
     skipped = _csv_structure(opened.where("structure_errors != ''"))
     Outputs(spark, output_dir).table("reports/skipped_csv_files", "json").write(skipped)
     return intake.throughput_rows(opened)

@@ -30,11 +30,13 @@ class TableFollower:
         """The table's rows in no particular order.
 
         A folder of many files is streamed where it lies. A table of too few files for several batches is first
-        split into an inbox, which later runs top up with the rows it lacks.
+        split into an inbox, which later runs top up with the rows it lacks. The first run decides: the checkpoint
+        knows rows only by their files, so a change of source would count them twice.
         """
         table = self.inputs[self.name]
         files = len(table.inputFiles())
-        if files >= max(self.batches, 2) and not self._has_inbox():
+        has_started = path_exists(self.inputs.spark, self._checkpoint)
+        if not self._has_inbox() and (has_started or files >= max(self.batches, 2)):
             return self._read(self.inputs.path(self.name), math.ceil(files / self.batches))
         files_per_batch = max(table.rdd.getNumPartitions(), 1)
         self._deliver(self._not_in_inbox(table).repartitionByRange(self.batches * files_per_batch, *self.key))
@@ -43,7 +45,7 @@ class TableFollower:
     def run(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
         """Pass every batch that the checkpoint hasn't seen to ``handle``, then stop."""
         writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(availableNow=True)
-        writer.option("checkpointLocation", f"{self.outputs.folder}/checkpoint").start().awaitTermination()
+        writer.option("checkpointLocation", self._checkpoint).start().awaitTermination()
 
     def run_in_order(self, handle: BatchHandler) -> None:
         """Like ``run`` on the table's rows, but each batch holds greater values of the numeric key than the last.
@@ -58,6 +60,10 @@ class TableFollower:
             self._deliver(backlog.where(stretch == number))
             self.run(self._read(self._inbox), handle)
 
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.outputs.folder}/checkpoint"
+
     @property
     def _inbox(self) -> str:
         return f"{self.outputs.folder}/inbox"

@@ -43,7 +43,8 @@ def linked_groups(members, links):
     labels = {member: member for member in members}
     for a, b in links:
         old, new = labels[a], labels[b]
-        labels = {member: new if label == old else label for member, label in labels.items()}
+        if old != new:
+            labels = {member: new if label == old else label for member, label in labels.items()}
     return groups_of(labels)
 
 
@@ -86,25 +87,52 @@ def test_the_nearest_source_wins_and_ties_go_to_the_lowest(spark):
     assert keyed(found, "node", "hops", "source") == expected
 
 
-def test_nearest_site_is_exact_at_the_pole_and_the_date_line(spark):
-    points, sites = scattered(1, 60, 0.9), scattered(2, 25, 0.9) + scattered(1, 3, 0.9) + scattered(1, 9, 0.905)
+def crowd(seed, count, latitude, degrees):
+    """Distinct positions in a small square."""
+    draw = random.Random(seed)
+    return [(latitude + draw.random() * degrees, -110 + draw.random() * degrees) for _ in range(count)]
+
+
+def numbered(spark, positions, name):
+    rows = [(number, *position) for number, position in enumerate(positions)]
+    return spark.createDataFrame(rows, f"{name} int, latitude double, longitude double")
+
+
+NEAREST_CASES = {
+    "pole and date line": (
+        scattered(1, 60, 0.9),
+        scattered(2, 25, 0.9) + scattered(1, 3, 0.9) + scattered(1, 9, 0.905),
+    ),
+    "crowds within crowds": (
+        crowd(1, 100, 52, 0.002) + crowd(2, 100, 51.8, 0.4),
+        crowd(3, 1500, 52, 0.002) + crowd(4, 200, 52, 0.05) + crowd(1, 5, 52, 0.002) * 2,
+    ),
+}
+CHAIN_CASES = {
+    "pole and date line": scattered(3, 90, 0.06) + scattered(4, 30, 0.004),
+    "crowds barely in and out of reach": (
+        crowd(1, 150, 52, 0.0005) + crowd(2, 150, 52.00497, 0.0005) + crowd(3, 150, 52.00998, 0.0005)
+    ),
+}
+
+
+@pytest.mark.parametrize("case", NEAREST_CASES)
+def test_the_nearest_site_is_exact(spark, case):
+    points, sites = NEAREST_CASES[case]
     expected = {}
     for number, point in enumerate(points):
         distance, site = min((kilometres(point, position), site) for site, position in enumerate(sites))
         expected[number] = site if distance <= 10 else None
 
-    def frame(positions, name):
-        rows = [(number, *position) for number, position in enumerate(positions)]
-        return spark.createDataFrame(rows, f"{name} int, latitude double, longitude double")
-
-    found = nearest_within(frame(points, "point"), frame(sites, "site_no"), 10, ["site_no"])
+    found = nearest_within(numbered(spark, points, "point"), numbered(spark, sites, "site_no"), 10, ["site_no"])
     assert None in expected.values()
     assert keyed(found, "point", "site_no") == expected
 
 
-def test_chained_groups_match_all_pairs(spark):
-    points = scattered(3, 90, 0.06) + scattered(4, 30, 0.004)
+@pytest.mark.parametrize("case", CHAIN_CASES)
+def test_chained_groups_match_all_pairs(spark, case):
+    points = CHAIN_CASES[case]
     links = [(a, b) for a in range(len(points)) for b in range(a) if kilometres(points[a], points[b]) <= 0.5]
-    rows = [(number, *point) for number, point in enumerate(points)]
-    found = chained_groups(spark.createDataFrame(rows, "point int, latitude double, longitude double"), 0.5)
-    assert groups_of(keyed(found, "point", "component")) == linked_groups(range(len(points)), links)
+    expected = linked_groups(range(len(points)), links)
+    assert len(expected) > 1
+    assert groups_of(keyed(chained_groups(numbered(spark, points, "point"), 0.5), "point", "component")) == expected

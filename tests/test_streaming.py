@@ -104,10 +104,11 @@ def test_a_late_duplicate_withdraws_a_row_and_strays_are_set_aside(spark, folder
     assert keyed(strays, "delivery_id", "row_no") == {99: 2}
 
 
-def test_a_folder_of_many_files_is_streamed_where_it_lies(spark, tmp_path, output_dir):
-    inputs = Inputs(spark, str(tmp_path))
+def test_a_folder_of_many_files_is_streamed_where_it_lies_and_only_once(spark, tmp_path, output_dir):
+    inputs, sizes = Inputs(spark, str(tmp_path)), []
     spark.range(0, 60, numPartitions=6).selectExpr("id AS line_id").write.parquet(inputs.path("count_history"))
-    follower, sizes = TableFollower(inputs, Outputs(spark, output_dir), "count_history", ["line_id"], 3), []
-    follower.run(follower.stream(), lambda batch, _: sizes.append(batch.count()))
+    for batches in (3, 10):
+        follower = TableFollower(inputs, Outputs(spark, output_dir), "count_history", ["line_id"], batches)
+        follower.run(follower.stream(), lambda batch, _: sizes.append(batch.count()))
     assert sizes == [20, 20, 20]
     assert not Path(output_dir, "inbox").exists()

@@ -1,6 +1,10 @@
-"""Dates as the sources write them. Every expression works in UTC, whatever the session's time zone."""
+"""Dates as the sources write them. Every expression works in UTC, whatever the session's time zone.
+
+The largest expressions take a column name and are cached, since building one costs a thousand calls into the JVM.
+"""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,9 +91,10 @@ def day_serial(text: ColumnOrName) -> Column:
     return F.when(looks_numeric & serial.between(1, 99_999), serial - SERIAL_OF_UNIX_EPOCH)
 
 
-def month_of_label(label: ColumnOrName) -> Column:
+@cache
+def month_of_label(name: str) -> Column:
     """The first day of the month named as ``Jan-25`` or by the serial of one of its days; otherwise null."""
-    label = as_column(label)
+    label = F.col(name)
     year = F.substring(label, 5, 2)
     century = F.when(year >= str(CENTURY_PIVOT), "19").otherwise("20")
     named = F.format_string("%s%s-%d-1", century, year, month_of_abbreviation(F.substring(label, 1, 3)))
@@ -97,19 +102,21 @@ def month_of_label(label: ColumnOrName) -> Column:
     return F.when(label.rlike(r"^[A-Za-z]{3}-[0-9]{2}\z"), named.try_cast("date")).otherwise(counted)
 
 
-def report_date(text: ColumnOrName) -> Column:
+@cache
+def report_date(name: str) -> Column:
     """The instant a report cell names: a day serial, an ISO timestamp, a plain date or a date in a sentence."""
 
     def read(words: Column) -> Column:
         serial = F.timestamp_seconds(F.round(day_serial(words) * SECONDS_PER_DAY))
         return F.coalesce(serial, _written_date(words, REPORT_FRAGMENTS))
 
-    return _evaluated_once(_date_words(text), read)
+    return _evaluated_once(_date_words(name), read)
 
 
-def update_date(text: ColumnOrName) -> Column:
+@cache
+def update_date(name: str) -> Column:
     """The instant an update label names. Unlike in a report cell, serials don't count and day-first sentences do."""
-    return _evaluated_once(_date_words(text), lambda words: _written_date(words, UPDATE_FRAGMENTS))
+    return _evaluated_once(_date_words(name), lambda words: _written_date(words, UPDATE_FRAGMENTS))
 
 
 def mentions_update_date(text: ColumnOrName) -> Column:

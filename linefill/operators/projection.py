@@ -15,5 +15,5 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     The generator also starts a new method in Spark's generated code. That matters for long chains of checks: the
     JVM doesn't compile methods above 8,000 bytes, and interpreting them is more than twice as slow.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(dict(columns)).selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+    names = ", ".join(columns)
+    return rows.withColumns(dict(columns)).selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")

@@ -49,12 +49,16 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables of one input folder, each stored as ``<name>.parquet`` and read as ``inputs[name]``."""
+    """The tables of one input folder, each stored as ``<name>.parquet`` and read as ``inputs[name]``.
+
+    A table's files are listed once, so all passes of a job see the same rows even while more are being added.
+    """
 
     spark: SparkSession
     folder: str
     substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
     filters: Mapping[str, Column] = field(default_factory=dict)
+    _listed: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         apply_job_settings(self.spark)
@@ -62,7 +66,9 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.substitutes:
             return self.substitutes[name]
-        table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if name not in self._listed:
+            self._listed.setdefault(name, self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
+        table = self._listed[name]
         return table.where(self.filters[name]) if name in self.filters else table
 
     def path(self, name: str) -> str:

@@ -14,7 +14,7 @@ from linefill.sources.tables import Inputs
 from linefill.storage.scratch import materialize
 from linefill.validation.result import Validation, row_digest, tally
 from linefill.validation.rules import Rule, is_filled, issue_list, only_where, optional_number
-from linefill.validation.workbooks import conclude, rows_of, screen_workbooks, sound_workbooks
+from linefill.validation.workbooks import conclude, of_deliveries, screen_workbooks, sound_workbooks
 from linefill.vocabulary import ANNUAL_SHEET_SUFFIX, PRODUCTION_COMPONENTS, PRODUCTION_MEASURES, PRODUCTION_SHEET
 
 SOURCE_COLUMNS = tuple(PRODUCTION_SHEET.headers)
@@ -77,7 +77,7 @@ def judge_rows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
 
     Of several rows that name one month the first stands, even if it fails another rule.
     """
-    rows = rows_of(inputs, PRODUCTION_SHEET, deliveries).where(_any_filled(PRODUCTION_MEASURES))
+    rows = of_deliveries(inputs.numbered("production_rows"), deliveries).where(_any_filled(PRODUCTION_MEASURES))
     dated = with_columns_once(rows, {"month": month_of_label("month_label")})
     key = ["delivery_id", "month"]
     values = with_columns_once(dated.join(repeated_keys(dated, key), key, "left"), _numbers())

@@ -13,7 +13,7 @@ from linefill.sources.tables import Inputs
 from linefill.storage.scratch import materialize
 from linefill.validation.result import Validation, row_digest, tally
 from linefill.validation.rules import Rule, is_filled
-from linefill.validation.workbooks import conclude, rows_of, screen_workbooks, sound_workbooks
+from linefill.validation.workbooks import conclude, of_deliveries, screen_workbooks, sound_workbooks
 from linefill.vocabulary import RAIL_SHEET
 
 # An update label holds one of these phrases and stands in the first columns of the data sheet.
@@ -35,10 +35,11 @@ def judge_rows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
         CASE WHEN year_number BETWEEN 1 AND 9999 AND year_number = rint(year_number) THEN CAST(year_number AS int)
              WHEN {is_filled("year_text")} THEN 0
         END AS year"""
-    rows = rows_of(inputs, RAIL_SHEET, deliveries).withColumn("year_number", number("year_text"))
+    rows = inputs.numbered("rail_rows").withColumn("year_number", number("year_text")).selectExpr("*", own_year)
     block = F.expr(f"row_number DIV {ROWS_PER_SLICE}")
+    with_years = forward_fill(rows, "year", by=["delivery_id"], order=["row_number"], block=block)
     dated = materialize(
-        forward_fill(rows.selectExpr("*", own_year), "year", by=["delivery_id"], order=["row_number"], block=block)
+        of_deliveries(with_years, deliveries)
         .where(is_filled("volume_m3_per_day"))
         .withColumns({"month": month_of_name(tidy("month_name")), "volume_number": number("volume_m3_per_day")})
         .selectExpr("*", "IF(year > 0 AND month > 0, make_date(year, month, 1), NULL) AS date")

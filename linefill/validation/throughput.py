@@ -200,7 +200,7 @@ def accepted_rows(inputs: Inputs, deliveries: DataFrame, needed: str | None = No
     """
     rows = rows_of(inputs, deliveries)
     if needed:
-        rows = with_labels(rows).where(needed).selectExpr(*rows.columns)
+        rows = with_labels(rows).where(needed).drop(*_labels(), "is_helper", "keyed_trade_type")
     return with_errors(rows).where("errors = ''").join(duplicate_keys(rows), _DELIVERY_KEY, "left_anti")
 
 

@@ -13,10 +13,10 @@ from linefill.vocabulary import SheetLayout
 _IS_SOUND = "structure_errors = ''"
 
 
-def rows_of(inputs: Inputs, layout: SheetLayout, deliveries: DataFrame) -> DataFrame:
-    """The data-sheet rows of the given deliveries, each with its feed and its day of retrieval."""
+def of_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The sheet rows that belong to the given deliveries, each with its feed and its day of retrieval."""
     entries = deliveries.select("delivery_id", "feed_id", utc_date("retrieved_at").alias("retrieved_on"))
-    return inputs.numbered(f"{layout.kind}_rows").join(entries, "delivery_id")
+    return rows.join(entries, "delivery_id")
 
 
 def sound_workbooks(inputs: Inputs, layout: SheetLayout) -> DataFrame:

@@ -1,23 +1,30 @@
-"""Salting by position in the file, which spreads a huge delivery over many tasks and leaves small ones whole."""
+"""Salting that spreads a huge delivery over many tasks and leaves small ones whole."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 100_000
-# Row numbers may have gaps of any size, so slice numbers wrap around here to bound the copies of a delivery's row.
-SLICES_PER_DELIVERY = 16_384
+# A delivery that isn't among this many largest holds at most one row in this many, so it can't be a hot key.
+LARGEST_DELIVERIES = 50_000
 
 
 def join_by_slice(rows: DataFrame, deliveries: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Inner join on ``delivery_id`` in which no join key holds more than a slice of a delivery's rows.
+    """Inner join on ``delivery_id`` in which the rows of a huge delivery are dealt to many join keys.
 
-    A row finds its slice from its ``row_number``, and a delivery is copied once per slice up to its
-    ``last_row_number``, so an ordinary delivery is not copied at all.
+    A delivery is copied once per slice of its ``delivered_rows``, so an ordinary one isn't copied at all. Rows learn
+    their count of slices from a list of the largest deliveries, whose fixed length makes it safe to broadcast. The rows
+    of all other deliveries meet the first copy.
     """
-    last_slice = f"least(greatest(last_row_number, 0) DIV {rows_per_slice}, {SLICES_PER_DELIVERY - 1})"
-    own_slice = f"pmod(greatest(row_number, 0) DIV {rows_per_slice}, {SLICES_PER_DELIVERY})"
-    copies = deliveries.selectExpr("*", f"explode(sequence(0, {last_slice})) AS _slice")
-    return rows.selectExpr("*", f"{own_slice} AS _slice").join(copies, ["delivery_id", "_slice"]).drop("_slice")
+    sliced = deliveries.selectExpr("*", f"delivered_rows DIV {rows_per_slice} + 1 AS _slices")
+    copies = sliced.selectExpr("* EXCEPT (_slices)", "explode(sequence(0, _slices - 1)) AS _slice")
+    largest = sliced.where("_slices > 1").selectExpr("delivery_id", "_slices")
+    largest = largest.orderBy(F.desc("_slices"), "delivery_id").limit(LARGEST_DELIVERIES)
+    return (
+        rows.join(largest, "delivery_id", "left")
+        .selectExpr("* EXCEPT (_slices)", "coalesce(pmod(xxhash64(row_number), _slices), 0) AS _slice")
+        .join(copies, ["delivery_id", "_slice"])
+        .drop("_slice")
+    )
 
 
 def spread_by_slice(rows: DataFrame, key: str, position: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:

@@ -32,6 +32,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MOST_CONCURRENT_ACTIONS = 8
+
 
 def apply_job_settings(spark: SparkSession) -> None:
     """Apply ``JOB_SETTINGS`` wherever the session has no value of its own.
@@ -65,6 +67,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Every action runs to its end before the first failure is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MOST_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -131,11 +131,7 @@ def screen_deliveries(inputs: Inputs) -> DataFrame:
     Only headers and row counts can be fatal, so this reads no row text, and jobs can choose deliveries before they
     pay for checking rows.
     """
-    sizes = (
-        inputs["throughput_rows"]
-        .groupBy("delivery_id")
-        .agg(F.expr("count(*) AS delivered_rows"), F.expr("max(row_no) AS last_row_number"))
-    )
+    sizes = inputs["throughput_rows"].groupBy("delivery_id").agg(F.expr("count(*) AS delivered_rows"))
     return (
         with_contract(inputs["deliveries"], inputs["feed_contracts"])
         .join(sizes, "delivery_id", "left")

@@ -63,11 +63,13 @@ def test_values_are_carried_across_blocks(spark, block_size):
     assert keyed(forward_fill(table, "value", **order), "position", "value") == filled
 
 
-def test_a_sliced_join_matches_every_row_once(spark):
+@pytest.mark.parametrize("listed", [1, 1000])
+def test_a_sliced_join_matches_every_row_once(spark, monkeypatch, listed):
+    monkeypatch.setattr("linefill.operators.slices.LARGEST_DELIVERIES", listed)
     numbers = [(1, number) for number in range(2, 60)] + [(2, -5), (2, 2), (2, 10**15), (3, 2)]
     rows = spark.createDataFrame(numbers, "delivery_id bigint, row_number bigint")
-    deliveries = spark.createDataFrame([(1, 59), (2, 10**15), (4, None)], "delivery_id bigint, last_row_number bigint")
-    joined = join_by_slice(rows, deliveries, rows_per_slice=10)
+    deliveries = spark.createDataFrame([(1, 58), (2, 3), (4, 0)], "delivery_id bigint, delivered_rows bigint")
+    joined = join_by_slice(rows, deliveries, rows_per_slice=2)
     assert sorted(tuples(joined.select("delivery_id", "row_number"))) == numbers[:-1]
 
 

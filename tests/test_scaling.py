@@ -40,7 +40,7 @@ def test_a_hot_delivery_is_spread_over_the_tasks(never_broadcasting):
     rows = never_broadcasting.range(30_000).selectExpr(
         "IF(id < 20000, 0, id DIV 10) AS delivery_id", "id AS row_number"
     )
-    deliveries = rows.groupBy("delivery_id").agg(F.max("row_number").alias("last_row_number"))
+    deliveries = rows.groupBy("delivery_id").agg(F.count("*").alias("delivered_rows"))
     loads = join_by_slice(rows, deliveries, rows_per_slice=200).groupBy(F.spark_partition_id()).count()
     assert loads.agg(F.sum("count"), F.max("count") < 6_000).first() == (30_000, True)
 

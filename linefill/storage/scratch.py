@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,8 @@ WITHOUT_CHECKSUM_FILES = {
 # Scratch tables are read whole, and their column statistics would cost a fifth of the write.
 _WITHOUT_STATISTICS = {"parquet.column.statistics.enabled": "false", "parquet.size.statistics.enabled": "false"}
 
+_made_in_scope: ContextVar[list[tuple[JavaObject, JavaObject]] | None] = ContextVar("made_in_scope", default=None)
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system names it."""
@@ -48,11 +53,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     The table outlives lost executors, and its measured size lets Spark decide whether it is small enough to
-    broadcast. Its folder is made here and goes when the application ends.
+    broadcast. Its folder is made here and goes when the ``scratch_scope`` or else the application ends.
     """
     spark = rows.sparkSession
     folder = new_shared_folder(spark, "scratch")
     rows.write.options(**WITHOUT_CHECKSUM_FILES, **_WITHOUT_STATISTICS).parquet(folder)
     file_system, path = hadoop_path(spark, folder)
-    file_system.deleteOnExit(path)
+    if (made := _made_in_scope.get()) is None:
+        file_system.deleteOnExit(path)
+    else:
+        made.append((file_system, path))
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the block, remove the scratch tables that ``materialize`` made in it, and nothing else.
+
+    DataFrames that were built inside the block can't be used after it.
+    """
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, path in made:
+            file_system.delete(path, True)

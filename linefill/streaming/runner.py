@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linefill.sources.tables import SCHEMAS, Inputs
 from linefill.storage.outputs import Outputs
-from linefill.storage.scratch import WITHOUT_CHECKSUM_FILES, materialize, path_exists
+from linefill.storage.scratch import WITHOUT_CHECKSUM_FILES, materialize, path_exists, scratch_scope
 
 DEFAULT_BATCHES = 3
 
@@ -44,7 +44,12 @@ class TableFollower:
 
     def run(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
         """Pass every batch that the checkpoint hasn't seen to ``handle``, then stop."""
-        writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(availableNow=True)
+
+        def handle_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                handle(batch, batch_id)
+
+        writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(availableNow=True)
         writer.option("checkpointLocation", self._checkpoint).start().awaitTermination()
 
     def run_in_order(self, handle: BatchHandler) -> None:

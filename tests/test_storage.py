@@ -1,13 +1,14 @@
 """Stored tables under reruns and failed writes."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from linefill.session import apply_job_settings
+from linefill.session import apply_job_settings, concurrently
 from linefill.storage.outputs import Outputs
-from linefill.storage.scratch import materialize, new_shared_folder
+from linefill.storage.scratch import materialize, new_shared_folder, scratch_scope
 from tests.comparing import stored_files, tuples
 
 
@@ -74,6 +75,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(5)).inputFiles())
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    def exists(files):
+        return [Path(file.removeprefix("file:")).exists() for file in files]
+
+    outer = materialize(spark.range(5)).inputFiles()
+    with scratch_scope():
+        (inner,) = concurrently(spark, lambda: materialize(spark.range(5)).inputFiles())
+        assert inner and all(exists(inner))
+    assert all(exists(outer)) and not any(exists(inner))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

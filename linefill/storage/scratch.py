@@ -49,26 +49,32 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/linefill-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it.
-
-    The table outlives lost executors, and its measured size lets Spark decide whether it is small enough to
-    broadcast. Its folder is made here and goes when the ``scratch_scope`` or else the application ends.
-    """
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new shared folder, which goes when the ``scratch_scope`` or else the application ends."""
     folder = new_shared_folder(spark, "scratch")
-    rows.write.options(**WITHOUT_CHECKSUM_FILES, **_WITHOUT_STATISTICS).parquet(folder)
     file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
     if (made := _made_in_scope.get()) is None:
         file_system.deleteOnExit(path)
     else:
         made.append((file_system, path))
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in a ``scratch_folder`` and return a scan of it.
+
+    The table outlives lost executors, and its measured size lets Spark decide whether it is small enough to broadcast.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.options(**WITHOUT_CHECKSUM_FILES, **_WITHOUT_STATISTICS).parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """At the end of the block, remove the scratch tables that ``materialize`` made in it, and nothing else.
+    """At the end of the block, remove the scratch folders that were made in it, and nothing else.
 
     DataFrames that were built inside the block can't be used after it.
     """

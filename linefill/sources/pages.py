@@ -1,6 +1,5 @@
 """Download links on landing pages. The JVM scans the markup; Python only decodes and resolves the few candidates."""
 
-import html
 import re
 from html.entities import html5
 
@@ -9,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from linefill.functions.entities import unescape
 from linefill.operators.projection import with_columns_once
 
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
@@ -55,7 +55,7 @@ def with_file_link(pages: DataFrame) -> DataFrame:
 
 def decode_entities(value: str) -> str:
     """An attribute value with its entities decoded. As in browsers, ``&copy=1`` in a query string stays."""
-    return _ENTITY.sub(lambda found: html.unescape(found[0]) if not found[1] or found[1] in html5 else found[0], value)
+    return _ENTITY.sub(lambda found: unescape(found[0]) if not found[1] or found[1] in html5 else found[0], value)
 
 
 def resolve(base: str, target: str) -> str:

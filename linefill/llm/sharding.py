@@ -1,8 +1,8 @@
 """Sharding by vector bin packing with the dot-product rule (Panigrahy et al., 2011).
 
-A group of equal texts is a vector of bytes, tokens and rows. Largest first, each goes to the shard whose residual
-capacity has the greatest dot product with it. The rule is sequential, so it runs in *lanes*: first one of the few heavy
-groups, then many side by side, each of which fills its share of the room that the heavy groups left.
+A group of equal texts is a vector of bytes, tokens and rows. Each goes to the shard whose residual capacity has the
+greatest dot product with it. The rule is sequential, so it runs in *lanes*: first one of the few heavy groups, then many
+side by side, each of which fills its share of the room that the heavy groups left.
 """
 
 import numpy as np
@@ -53,9 +53,14 @@ def assign_shards(docs: DataFrame, shards: int, lane_depth: int = LANE_DEPTH) ->
 
 
 def place(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """The shard for each row of ``demands``, given each shard's ``room`` in the same dimensions, bytes first."""
-    room, chosen = room.astype(float), np.empty(len(demands), np.int32)
-    for item in np.argsort(-demands.sum(axis=1), kind="stable"):
+    """The shard for each row of ``demands``, given each shard's ``room`` in the same dimensions, bytes first.
+
+    Large groups go first, largest first. The others stay mixed, since only a choice between large and small can even
+    out bytes against rows, but the larger a group, the further it is kept from the end.
+    """
+    room, chosen, weights = room.astype(float), np.empty(len(demands), np.int32), demands.sum(axis=1)
+    latest_turn = np.maximum(1 - weights / (_HEAVY_SHARE * weights.sum() / len(room)), 0)
+    for item in np.lexsort([-weights, latest_turn * np.arange(1, len(demands) + 1)]):
         demand = demands[item]
         shard = np.where(room[:, 0] >= demand[0], room @ demand, -np.inf).argmax()
         if room[shard, 0] < demand[0]:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linefill.operators.skew import balanced_join
 from linefill.storage.scratch import materialize
 
 
@@ -35,6 +36,12 @@ def sharing_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return rows.join(materialize(others.select(*key).distinct()), list(key), "left_semi")
 
 
+def rows_not_in(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The rows whose key isn't among the ``known``, or None if there is none. Of the others, only keys are shuffled."""
+    new_keys = materialize(rows.select(*key).join(known, list(key), "left_anti"))
+    return None if new_keys.isEmpty() else balanced_join(rows, new_keys, key, "left_semi").select(rows.columns)
+
+
 def within_spans(rows: DataFrame, *columns: str) -> list[Column]:
     """For each column, the test that a value lies between the least and greatest in ``rows``.
 

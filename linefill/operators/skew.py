@@ -21,16 +21,49 @@ def task_count(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans with ``rows``: measured for a stored table, and far too high after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows`` in a join, by the session's own threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def balanced_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join with a ``lookup`` of few rows per key: broadcast if it measures small enough, and otherwise salted.
+
+    Where only matches are wanted, the other rows are dropped before the shuffle.
+    """
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*key)
+    if is_broadcastable(lookup):
+        return rows.join(lookup, list(key), how)
+    if how in ("inner", "left_semi"):
+        rows = possibly_among(rows, lookup, key)
+    # Sums of doubles may differ between two attempts of a task, so they must not decide where a row goes.
+    exact = [name for name, kind in rows.dtypes if kind in ("bigint", "int", "date", "string")]
+    return salted_join(rows, lookup, key, exact, how)
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the ``rows`` of a hot key are dealt to many tasks.
 
     ``lookup`` has few rows per key; those of a hot key are copied once per salt. A row's salt follows from its
-    ``spread_by`` columns, so a repeated task deals it the same way. The key columns of ``rows`` are read twice.
+    ``spread_by`` columns, so a repeated task deals it the same way. Unless each key's ``count`` is given in
+    ``counts``, the key columns of ``rows`` are read twice.
     """
     hashed = _hashed(key, rows)
-    counts = rows.groupBy(hashed.alias("_hot")).count().where(F.col("count") > ROWS_PER_SALT)
+    counts = rows.groupBy(hashed.alias("_hot")).count() if counts is None else counts.withColumn("_hot", hashed)
+    counts = counts.where(F.col("count") > ROWS_PER_SALT)
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * task_count(rows)))
     hot = F.broadcast(counts.orderBy(F.desc("count"), "_hot").limit(HOT_KEYS).select("_hot", salts.alias("_salts")))
 

@@ -3,28 +3,53 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linefill.operators.skew import is_broadcastable, possibly_among, task_count
+
 ROWS_PER_SLICE = 100_000
 # A delivery that isn't among this many largest holds at most one row in this many, so it can't be a hot key.
 LARGEST_DELIVERIES = 50_000
+SLICE_KEY = ["delivery_id", "_slice"]
+# The marked rows of a slice are kept in this many lists, so that a row is looked up in few steps.
+_LISTS = 256
 
 
 def join_by_slice(rows: DataFrame, deliveries: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Inner join on ``delivery_id`` in which the rows of a huge delivery are dealt to many join keys.
+    """Inner join on ``delivery_id`` in which the rows of a huge delivery are dealt to many values of ``SLICE_KEY``.
 
     A delivery is copied once per slice of its ``delivered_rows``, so an ordinary one isn't copied at all. Rows learn
-    their count of slices from a list of the largest deliveries, whose fixed length makes it safe to broadcast. The rows
-    of all other deliveries meet the first copy.
+    their count of slices from a list of the largest deliveries, whose fixed length makes it safe to broadcast. Rows of
+    other deliveries, such as superseded ones, are dropped before the shuffle. Deliveries that measure small enough
+    are simply broadcast.
     """
     sliced = deliveries.selectExpr("*", f"delivered_rows DIV {rows_per_slice} + 1 AS _slices")
+    in_own_slice = ("* EXCEPT (_slices)", "coalesce(pmod(xxhash64(row_number), _slices), 0) AS _slice")
+    if is_broadcastable(deliveries):
+        return rows.join(F.broadcast(sliced), "delivery_id").selectExpr(*in_own_slice)
     copies = sliced.selectExpr("* EXCEPT (_slices)", "explode(sequence(0, _slices - 1)) AS _slice")
     largest = sliced.where("_slices > 1").selectExpr("delivery_id", "_slices")
     largest = largest.orderBy(F.desc("_slices"), "delivery_id").limit(LARGEST_DELIVERIES)
     return (
-        rows.join(largest, "delivery_id", "left")
-        .selectExpr("* EXCEPT (_slices)", "coalesce(pmod(xxhash64(row_number), _slices), 0) AS _slice")
-        .join(copies, ["delivery_id", "_slice"])
-        .drop("_slice")
+        possibly_among(rows, deliveries, ["delivery_id"])
+        .join(F.broadcast(largest), "delivery_id", "left")
+        .selectExpr(*in_own_slice)
+        .join(copies, SLICE_KEY)
+    )
+
+
+def mark_by_slice(rows: DataFrame, marked: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag`` to the result of ``join_by_slice``: whether a row is among ``marked``, which is a part of it.
+
+    The marks are gathered per slice and joined by the same key, so the rows stay where they are.
+    """
+    list_no = f"int(pmod(row_number, {_LISTS}))"
+    marks = (
+        marked.groupBy(*SLICE_KEY, F.expr(f"{list_no} AS list_no"))
+        .agg(F.expr("collect_list(row_number) AS numbers"))
+        .groupBy(*SLICE_KEY)
+        .agg(F.expr("map_from_entries(collect_list(struct(list_no, numbers))) AS _marks"))
     )
+    is_marked = f"coalesce(array_contains(try_element_at(_marks, {list_no}), row_number), false) AS {flag}"
+    return rows.join(marks, SLICE_KEY, "left").selectExpr("* EXCEPT (_marks)", is_marked)
 
 
 def spread_by_slice(rows: DataFrame, key: str, position: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
@@ -32,9 +57,7 @@ def spread_by_slice(rows: DataFrame, key: str, position: str, rows_per_slice: in
 
     The task count is stated because the next step costs by the file or by the row, not by the byte.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
-    return rows.repartition(tasks, key, F.expr(f"{position} DIV {rows_per_slice}"))
+    return rows.repartition(task_count(rows), key, F.expr(f"{position} DIV {rows_per_slice}"))
 
 
 def gather_by_feed(rows: DataFrame, position: str = "row_number") -> DataFrame:

@@ -16,8 +16,12 @@ WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
-# Scratch tables are read whole, and their column statistics would cost a fifth of the write.
-_WITHOUT_STATISTICS = {"parquet.column.statistics.enabled": "false", "parquet.size.statistics.enabled": "false"}
+# Scratch tables are read whole and only by their writer. Their column statistics would cost a fifth of the write.
+_BARE = {
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 _made_in_scope: ContextVar[list[tuple[JavaObject, JavaObject]] | None] = ContextVar("made_in_scope", default=None)
 
@@ -34,6 +38,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as the absolute address by which ``pyarrow.fs`` finds it on any machine."""
+    file_system, located = hadoop_path(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that doesn't exist yet."""
+    file_system, located = hadoop_path(spark, target)
+    if not file_system.exists(located.getParent()):
+        file_system.mkdirs(located.getParent())
+    if file_system.exists(located) or not file_system.rename(hadoop_path(spark, source)[1], located):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing else uses, below ``spark.checkpoint.dir``.
 
@@ -54,24 +73,29 @@ def scratch_folder(spark: SparkSession) -> str:
     folder = new_shared_folder(spark, "scratch")
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
-    if (made := _made_in_scope.get()) is None:
-        file_system.deleteOnExit(path)
-    else:
-        made.append((file_system, path))
+    _remove_later(file_system, path)
     return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in a ``scratch_folder`` and return a scan of it.
+    """Compute ``rows`` once into a table that lasts as a ``scratch_folder`` does, and return a scan of it.
 
     The table outlives lost executors, and its measured size lets Spark decide whether it is small enough to broadcast.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.options(**WITHOUT_CHECKSUM_FILES, **_WITHOUT_STATISTICS).parquet(folder, mode="append")
+    folder = new_shared_folder(spark, "scratch")
+    rows.write.options(**WITHOUT_CHECKSUM_FILES, **_BARE).parquet(folder)
+    _remove_later(*hadoop_path(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def _remove_later(file_system: JavaObject, path: JavaObject) -> None:
+    if (made := _made_in_scope.get()) is None:
+        file_system.deleteOnExit(path)
+    else:
+        made.append((file_system, path))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """At the end of the block, remove the scratch folders that were made in it, and nothing else.

@@ -3,60 +3,118 @@
 Each pass is stored in the shared checkpoint folder, so plans stay short and a lost executor costs one pass at most.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linefill.operators.keys import stack
+from linefill.operators.skew import balanced_join
 from linefill.storage.scratch import materialize
 
+# A graph that has been contracted to this many edges fits easily in the memory of one task.
+TASK_EDGES = 200_000
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+
+def connected_components(nodes: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Add ``component`` to each ``node``: one of the nodes it is connected with by the edges ``(node, other)``.
 
     In each pass every node merges into its neighbour (or itself) with the lowest hash. Hashing afresh shrinks any
     graph by a constant share per pass, so even a long chain takes only logarithmically many (randomised contraction;
-    Bögeholz, Brand and Todor, ICDE 2020).
+    Bögeholz, Brand and Todor, ICDE 2020). Once a pass leaves at most ``task_edges``, union-find merges that rest.
     """
     merges = []
     edges = _simple(edges)
     for seed in count():
-        if edges.isEmpty():
-            break
         choices = edges.selectExpr("stack(4, node, node, node, other, other, node, other, other) AS (node, choice)")
         merged = materialize(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64(choice, {seed})) AS merged")))
         merges.append(merged)
         edges = _simple(_relabelled(_relabelled(edges, "node", merged), "other", merged))
+        if (left := edges.count()) <= task_edges:
+            break
+    if left:
+        merges.append(materialize(edges.coalesce(1).mapInArrow(_union_find, merged.schema)))
 
-    labelled = nodes.withColumn("component", F.col("node"))
-    if not merges:
-        return labelled
     final = merges.pop()
     while merges:
         final = _relabelled(merges.pop(), "merged", final)
-    return _relabelled(labelled, "component", final)
+    return _relabelled(nodes.withColumn("component", F.col("node")), "component", final)
 
 
 def nearest_sources(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     """For each node that a source ``node`` reaches: the fewest ``hops``, and the lowest ``source`` that near.
 
-    Nodes are one hop apart if ``memberships`` puts them in the same ``circle``. The breadth-first search goes
-    through the circles, so it never pairs up their members, and it has no depth limit. A neighbour of the frontier
-    lies in it, in the one before or in the next, so no pass has to look at all the nodes reached.
+    Nodes are one hop apart if the distinct ``memberships`` put them in the same ``circle``. The search goes through the
+    circles, so it never pairs up their members, and it has no depth limit. Unbranched chains are contracted first, so
+    it takes one pass per junction on the way rather than per hop.
     """
-    frontiers = []
-    candidates = sources.selectExpr("node", "node AS source")
-    lowest_source = F.expr("min(source) AS source")
-    for hops in count():
-        frontier = materialize(candidates.groupBy("node").agg(lowest_source))
-        frontiers.append(frontier.selectExpr("*", f"{hops} AS hops"))
-        if frontier.isEmpty():
+    as_node, as_circle = "struct(false AS is_circle, node AS id)", "struct(true AS is_circle, circle AS id)"
+    arcs = memberships.selectExpr(f"stack(2, {as_node}, {as_circle}, {as_circle}, {as_node}) AS (start, next)")
+    origins = sources.selectExpr(f"{as_node} AS start", "struct(0 AS steps, node AS source) AS best").distinct()
+    rays = _rays(arcs, origins)
+
+    def offers(reached: DataFrame, along: DataFrame) -> DataFrame:
+        behind = balanced_join(along, reached.selectExpr("start AS end", "best"), ["end"])
+        return behind.selectExpr("start", "struct(best.steps + steps AS steps, best.source AS source) AS best")
+
+    reached = materialize(origins.withColumn("improved", F.lit(True)))
+    while not (improved := reached.where("improved")).isEmpty():
+        candidates = stack([reached.selectExpr("start", "best", "best AS known"), offers(improved, rays.where("NOT in_chain"))])
+        lowest = (F.expr("min(best) AS best"), F.expr("NOT min(best) <=> min(known) AS improved"))
+        reached = materialize(candidates.groupBy("start").agg(*lowest))
+    return (
+        stack([reached, offers(reached, rays.where("in_chain"))])
+        .where("NOT start.is_circle")
+        .groupBy(F.expr("start.id AS node"))
+        .agg(F.expr("min(best) AS best"))
+        .selectExpr("node", "int(best.steps / 2) AS hops", "best.source")
+    )
+
+
+def _rays(arcs: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each arc prolonged through vertices ``in_chain`` to its ``end``, so many ``steps`` away, by pointer doubling.
+
+    A vertex is in a chain if it has two neighbours and is no origin. A ray in a ring of such vertices never ends, and
+    is left once it is longer than all chains together.
+    """
+    chained = arcs.groupBy("start").count().where("count = 2").join(origins, "start", "left_anti")
+    rays = arcs.join(chained, "start", "left").selectExpr(
+        "start", "next", "count IS NOT NULL AS in_chain", "start AS last", "next AS end", "1 AS steps"
+    )
+    rays = materialize(rays)
+    for doubling in range(rays.where("in_chain").count().bit_length()):
+        onward = rays.where("in_chain").selectExpr("struct(*) AS onward")
+        prolonged = rays.join(onward, F.expr("onward.start = end AND onward.next != last"), "left").selectExpr(
+            "start", "next", "in_chain",
+            "coalesce(onward.last, last) AS last",
+            "coalesce(onward.end, end) AS end",
+            "steps + coalesce(onward.steps, 0) AS steps",
+        )
+        rays = materialize(prolonged)
+        if rays.where(f"steps = {2 << doubling}").isEmpty():
             break
-        # The rebalance parts the aggregation from the next join, so that Spark can split a huge circle there.
-        circles = memberships.join(frontier, "node").groupBy("circle").agg(lowest_source).hint("rebalance")
-        candidates = memberships.join(circles, "circle").join(stack(frontiers[-2:]), "node", "left_anti")
-    return stack(frontiers)
+    return rays
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = pa.Table.from_batches(batches)
+    ends = pa.concat_arrays([edges[name].combine_chunks() for name in ("node", "other")])
+    # A node, of whatever type, goes by the place of its first mention.
+    places: dict[str, int] = {}
+    mentions = [places.setdefault(repr(node), place) for place, node in enumerate(ends.to_pylist())]
+    parent = list(range(len(ends)))
+
+    def root(place: int) -> int:
+        while parent[place] != place:
+            parent[place] = place = parent[parent[place]]
+        return place
+
+    for one, other in zip(mentions, mentions[len(edges) :]):
+        parent[root(one)] = root(other)
+    nodes = list(places.values())
+    yield pa.record_batch({"node": ends.take(nodes), "merged": ends.take(list(map(root, nodes)))})
 
 
 def _simple(edges: DataFrame) -> DataFrame:

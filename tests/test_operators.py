@@ -73,11 +73,12 @@ def test_a_sliced_join_matches_every_row_once(spark, monkeypatch, listed):
     assert sorted(tuples(joined.select("delivery_id", "row_number"))) == numbers[:-1]
 
 
-def test_components_of_a_long_chain_a_star_and_loose_nodes(spark):
+@pytest.mark.parametrize("task_edges", [0, 40])
+def test_components_of_a_long_chain_a_star_and_loose_nodes(spark, task_edges):
     chain, star = [(n, n + 1) for n in range(150)], [(200, n) for n in range(201, 260)]
     links = [*chain, *star, (300, 300), (301, 302), (302, 301)]
     nodes = spark.range(305).toDF("node")
-    found = connected_components(nodes, spark.createDataFrame(links, "node bigint, other bigint"))
+    found = connected_components(nodes, spark.createDataFrame(links, "node bigint, other bigint"), task_edges)
     assert groups_of(keyed(found, "node", "component")) == linked_groups(range(305), links)
 
 
@@ -89,6 +90,15 @@ def test_the_nearest_source_wins_and_ties_go_to_the_lowest(spark):
     assert keyed(found, "node", "hops", "source") == expected
 
 
+def test_long_chains_and_rings_keep_the_plan_short(spark):
+    chain = [(node + step, node) for node in range(1000) for step in (0, 1)]
+    branch, ring = [(2000, 500)], [(3000 + (node + step) % 5, 3000 + node) for node in range(5) for step in (0, 1)]
+    memberships = spark.createDataFrame([*chain, *branch, *ring], "node bigint, circle bigint")
+    found = nearest_sources(spark.createDataFrame([(0,)], "node bigint"), memberships)
+    assert keyed(found, "node", "hops") == {node: node for node in range(1001)} | {2000: 501}
+    assert len({path.rpartition("/")[0] for path in found.inputFiles()}) == 2
+
+
 def crowd(seed, count, latitude, degrees):
     """Distinct positions in a small square."""
     draw = random.Random(seed)

@@ -1,21 +1,40 @@
-"""Strict reading of JSON text that may be cut off, doubled or followed by noise."""
+"""Strict reading of JSON text that may be cut off, doubled or followed by noise. No text is too large for it."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linefill.functions import ColumnOrName
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+    "maxStringLen": str(2**31 - 1),
+}
 
-def whole_json(text: ColumnOrName) -> Column:
-    """The text as a variant if it is exactly one complete JSON value; otherwise null.
 
-    Spark's parser stops after the first value and ignores the rest. Inside a wrapper, a rest is a syntax error.
+def json_members(text: ColumnOrName, members: str) -> Column:
+    """The declared ``members`` of a JSON object. A member declared as a string that is none stays JSON text."""
+    return F.from_json(text, members, _STRICT)
+
+
+def whole_json(text: ColumnOrName, members: str) -> Column:
+    """Like ``json_members``, but null unless the text is exactly one complete object whose members have those types.
+
+    Spark's parser stops after the first value and ignores the rest. So the text goes first into a list that ends with
+    its own hash, which the text can't contain: the hash comes second only if nothing else follows the object.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
-    return F.try_variant_get(wrapped, "$[0].value", "variant")
+    mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]}"))
+    parsed = json_members(wrapped, f"items array<struct<{members}, _mark bigint>>, damaged string")
+
+    def if_whole(wrapper: Column) -> Column:
+        is_whole = wrapper["damaged"].isNull() & (F.get(wrapper["items"], 1)["_mark"] == mark)
+        return F.when(is_whole, F.get(wrapper["items"], 0))
+
+    return F.transform(F.array(parsed), if_whole)[0]
 
 
-def typed_member(value: ColumnOrName, path: str, data_type: str) -> Column:
-    """The member at ``path`` if its JSON type is ``data_type`` (such as ``STRING``), with no conversion."""
-    actual_type = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
-    return F.when(actual_type == data_type, F.try_variant_get(value, path, data_type))
+def typed_value(value: ColumnOrName, data_type: str) -> Column:
+    """A variant's value if its JSON type is ``data_type`` (such as ``STRING``), with no conversion."""
+    return F.when(F.schema_of_variant(value) == data_type, F.try_variant_get(value, "$", data_type))

@@ -1,60 +1,78 @@
-"""GeoJSON feature collections held as text in a table. Geometry stays JSON text, so any mix of types can be read."""
+"""GeoJSON feature collections held as text in a table. Geometry stays JSON text, so any mix of types can be read.
+
+One task cuts a layer into the texts of its features; those are then spread over tasks and parsed one by one.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linefill.functions.coordinates import DEGREES_CRS
-from linefill.functions.json_values import whole_json
+from linefill.functions.json_values import json_members, whole_json
 from linefill.operators.projection import with_columns_once
+from linefill.operators.slices import spread_by_slice
 
 # A number in the compact JSON that Spark writes.
 JSON_NUMBER = r"-?[0-9][0-9.eE+-]*+"
 FEATURE_KEY = ("layer_id", "feature_no")
+_FEATURES_PER_SLICE = 100
 
 
 def open_layers(geo_layers: DataFrame) -> DataFrame:
     """Each layer with its ``source_crs`` and its ``features``, which are null unless it is a whole collection."""
-    documents = with_columns_once(geo_layers, {"document": whole_json("geojson")})
-    is_collection = F.try_variant_get("document", "$.type", "string") == "FeatureCollection"
-    members = {
-        "features": F.when(is_collection, F.try_variant_get("document", "$.features", "array<variant>")),
-        "source_crs": F.coalesce(F.try_variant_get("document", "$.crs.properties.name", "string"), F.lit(DEGREES_CRS)),
-    }
-    return with_columns_once(documents, members).drop("geojson", "document")
+    document = whole_json("geojson", "type string, crs string, features array<string>")
+    return with_columns_once(geo_layers, {"geojson": document}).selectExpr(
+        "* EXCEPT (geojson)",
+        "IF(geojson.type = 'FeatureCollection', geojson.features, NULL) AS features",
+        f"coalesce(get_json_object(geojson.crs, '$.properties.name'), '{DEGREES_CRS}') AS source_crs",
+    )
 
 
 def layer_features(layers: DataFrame) -> DataFrame:
-    """One row per feature of the opened layers, with its properties, ``geometry`` and ``coordinates``."""
+    """One row per feature of the opened layers, with its ``properties``, ``geometry`` and ``coordinates`` as JSON."""
+    return _parsed(layers.selectExpr("* EXCEPT (features)", "posexplode(features) AS (index, feature)"))
+
+
+def geometry_types(layers: DataFrame) -> DataFrame:
+    """Per opened layer: whether it is readable, its count of features, and which geometry types they have."""
+    texts = layers.selectExpr("layer_id", "features IS NOT NULL AS readable", "posexplode_outer(features) AS (index, feature)")
+    return (
+        _parsed(texts)
+        .groupBy("layer_id", "readable", "geometry_type")
+        .agg(F.expr("count(feature_no) AS features"), F.expr("min(feature_no) AS first_feature"))
+        .groupBy("layer_id", "readable")
+        .agg(
+            F.expr("sum(features) AS feature_count"),
+            F.expr("count(geometry_type) AS type_count"),
+            F.expr("min_by(geometry_type, first_feature) FILTER (WHERE geometry_type IS NOT NULL) AS geometry_type"),
+        )
+        .selectExpr("*", "type_count > 1 AS mixed")
+    )
+
+
+def _parsed(texts: DataFrame) -> DataFrame:
+    spread = spread_by_slice(texts, "layer_id", "index", _FEATURES_PER_SLICE)
+    split = with_columns_once(spread, {"feature": json_members("feature", "properties string, geometry string")})
+    members = {
+        "known": json_members("feature.properties", "OBJECTID_1 variant, NAME string, TYPE string, STATUS string"),
+        "shape": json_members("feature.geometry", "type string, coordinates string, geometries string"),
+    }
     position = rf"\[{JSON_NUMBER}(?:,{JSON_NUMBER})*+\]"
-    members = "to_json(try_variant_get(feature, '$.geometry.geometries'))"
     return (
-        layers.selectExpr("* EXCEPT (features)", "posexplode(features) AS (index, feature)")
+        with_columns_once(split, members)
         .selectExpr(
             "*",
             "index + 1 AS feature_no",
-            "try_variant_get(feature, '$.properties.OBJECTID_1', 'bigint') AS source_object_id",
-            "try_variant_get(feature, '$.properties.NAME', 'string') AS name",
-            "try_variant_get(feature, '$.properties.TYPE', 'string') AS feature_type",
-            "try_variant_get(feature, '$.properties.STATUS', 'string') AS status",
-            "try_variant_get(feature, '$.geometry.type', 'string') AS geometry_type",
-            "nullif(to_json(try_variant_get(feature, '$.geometry')), 'null') AS geometry",
-            "to_json(try_variant_get(feature, '$.geometry.coordinates')) AS coordinates",
+            "try_variant_get(known.OBJECTID_1, '$', 'bigint') AS source_object_id",
+            "known.NAME AS name",
+            "known.TYPE AS feature_type",
+            "known.STATUS AS status",
+            "shape.type AS geometry_type",
+            "feature.properties",
+            "feature.geometry",
+            """IF(contains(feature.geometry, '"coordinates":"'), NULL, shape.coordinates) AS coordinates""",
         )
         .selectExpr(
-            "* EXCEPT (index, feature)",
-            f"CAST(regexp_count(coalesce(coordinates, {members}, ''), r'{position}') AS bigint) AS position_count",
+            "* EXCEPT (index, feature, known, shape)",
+            f"bigint(regexp_count(coalesce(coordinates, shape.geometries, ''), r'{position}')) AS position_count",
         )
     )
-
-
-def geometry_types(layers: DataFrame) -> DataFrame:
-    """Per opened layer: whether it is readable, its count of features, and which geometry types they have."""
-    types = "array_distinct(array_compact(transform(features, f -> try_variant_get(f, '$.geometry.type', 'string'))))"
-    return layers.selectExpr("*", f"coalesce({types}, array()) AS types").selectExpr(
-        "layer_id",
-        "features IS NOT NULL AS readable",
-        "CAST(greatest(size(features), 0) AS bigint) AS feature_count",
-        "CAST(size(types) AS bigint) AS type_count",
-        "get(types, 0) AS geometry_type",
-        "size(types) > 1 AS mixed",
-    )

@@ -1,8 +1,9 @@
 """Centre lines of corridors, for drawing and measuring. They are derived, and never replace the source shape.
 
-A corridor is a long, narrow polygon. Its outline is cut at the two ends, the two sides are joined by the shortest
-rungs that don't cross, and the line runs through the middles of the rungs. Holes are ignored, and of a branching
-corridor only the route between its two sharpest ends is found.
+A corridor is a long, narrow polygon. Its outline is cut at the two ends, every source position is joined to the other
+side by the shortest rung that crosses no other, and the line runs through the middles of the rungs. The work follows
+the count of positions, however narrow the corridor. Holes are ignored, and of a branching corridor only the route
+between its two sharpest ends is found.
 """
 
 import math
@@ -16,8 +17,6 @@ from pyspark.sql.types import ArrayType, DoubleType
 from linefill.functions.coordinates import DEGREES_CRS, distance_km
 from linefill.sources.geojson import FEATURE_KEY
 
-# An outline is sampled about twice per corridor width, but with at most this many samples per source position.
-_SAMPLES_PER_POSITION = 64
 # The line keeps a bend only if it strays by more than this share of the corridor's width.
 _TOLERANCE = 0.02
 
@@ -62,33 +61,46 @@ def centerline(ring: np.ndarray) -> np.ndarray:
         return np.column_stack([np.interp(distances % perimeter, along, axis) for axis in outline.T])
 
     doubled_area = abs(np.dot(outline[:-1, 0], outline[1:, 1]) - np.dot(outline[1:, 0], outline[:-1, 1]))
-    step = max(doubled_area / perimeter / 2, perimeter / (_SAMPLES_PER_POSITION * len(ring)))
-    width = 2 * step
+    width = max(doubled_area / perimeter, perimeter * 1e-12)
 
-    # At an end the outline folds back: points equally far before and after it lie close together.
-    samples = np.arange(0, perimeter, step / 4)
+    # At an end the outline folds back: points equally far before and after it lie close together. An end lies at a
+    # position, in the middle of an edge, or half a width from a corner.
+    candidates = np.concatenate([along, (along[:-1] + along[1:]) / 2, along + width / 2, along - width / 2]) % perimeter
     reaches = np.linspace(0, min(4 * width, perimeter / 4), 9)[1:]
-    openness = sum(np.hypot(*(at(samples + reach) - at(samples - reach)).T) ** 2 for reach in reaches)
-    start = samples[np.argmin(openness)]
-    far_from_start = np.abs((samples - start) % perimeter - perimeter / 2) <= perimeter / 4
-    out = (samples[far_from_start][np.argmin(openness[far_from_start])] - start) % perimeter
-
-    sides = (at(start + np.linspace(0, span, math.ceil(abs(span) / step) + 1)) for span in (out, out - perimeter))
-    return _simplified(_rung_middles(*sides), _TOLERANCE * width) / flatten + origin
-
-
-def _rung_middles(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Walk both sides from their common start, always advancing whichever makes the shorter rung."""
-    first, second = left[1:-1].tolist(), right[1:-1].tolist()
-    if not first or not second:
-        return left[[0, -1]]
-    i = j = 0
-    rungs = [(first[0], second[0])]
-    while i < len(first) - 1 or j < len(second) - 1:
-        moves = [(a, b) for a, b in ((i + 1, j + 1), (i + 1, j), (i, j + 1)) if a < len(first) and b < len(second)]
-        i, j = min(moves, key=lambda move: math.dist(first[move[0]], second[move[1]]))
-        rungs.append((first[i], second[j]))
-    return np.mean(rungs, axis=1)
+    openness = sum(np.hypot(*(at(candidates + reach) - at(candidates - reach)).T) ** 2 for reach in reaches)
+    start = candidates[np.argmin(openness)]
+    ahead = (candidates - start) % perimeter
+    off_middle = np.abs(ahead - perimeter / 2)
+    out = ahead[np.argmin(np.where(off_middle <= max(perimeter / 4, off_middle.min()), openness, np.inf))]
+
+    def side(first: float, last: float) -> np.ndarray:
+        cap = min(width, (last - first) / 3)
+        positions = (along - start) % perimeter
+        between = np.unique(positions[(positions > first + cap) & (positions < last - cap)])
+        return at(start + np.concatenate([[first + cap], between, [last - cap]])) @ [1, 1j]
+
+    middles = _rung_middles(side(0, out).tolist(), side(out, perimeter)[::-1].tolist())
+    return _simplified(np.column_stack([middles.real, middles.imag]), _TOLERANCE * width) / flatten + origin
+
+
+def _rung_middles(left: list[complex], right: list[complex]) -> np.ndarray:
+    """Walk both sides from their common start, always to whichever next position makes the shorter rung."""
+    rungs, i, j = [(left[0], right[0])], 1, 1
+    while i < len(left) and j < len(right):
+        on_left, on_right = rungs[-1]
+        from_left = (left[i], _nearest_on(on_right, right[j], left[i]))
+        from_right = (_nearest_on(on_left, left[i], right[j]), right[j])
+        if abs(from_left[0] - from_left[1]) <= abs(from_right[0] - from_right[1]):
+            rungs.append(from_left)
+            i += 1
+        else:
+            rungs.append(from_right)
+            j += 1
+    return np.mean([*rungs, (left[-1], right[-1])], axis=1)
+
+
+def _nearest_on(start: complex, end: complex, point: complex) -> complex:
+    return start if start == end else start + (end - start) * min(max(((point - start) / (end - start)).real, 0), 1)
 
 
 def _simplified(line: np.ndarray, tolerance: float) -> np.ndarray:

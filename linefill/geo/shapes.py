@@ -101,30 +101,32 @@ def extent(positions: str) -> list[str]:
 def _self_crossing(shapes: DataFrame) -> DataFrame:
     """The features in which two edges of a ring cross at a point inside both.
 
-    Each ring gets its own grid, with cells twice as wide as its mean edge, and only edges that pass through a common
-    cell are compared. A long edge is walked in pieces of one cell, so it touches no more cells than it must.
+    Edges meet in grids of many sizes. An edge is at home in the finest grid whose cells are as wide as it, and visits
+    the coarser ones in which other edges of its ring are at home. It is compared only with those at home in the at
+    most four cells that it touches in each, so a few long edges never bring all the short ones together.
     """
-    edges = """
+    # Cell widths are powers of two, by which coordinates divide exactly.
+    width = "pow(4, floor(log(4, greatest(abs(b[0] - a[0]), abs(b[1] - a[1]), 1e-9))) + 1)"
+    edges = f"""
         zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring)), (a, b) -> struct(
-            a[0] AS ax, a[1] AS ay, b[0] AS bx, b[1] AS by, greatest(abs(b[0] - a[0]), abs(b[1] - a[1])) AS span))"""
+            a[0] AS ax, a[1] AS ay, b[0] AS bx, b[1] AS by, {width} AS home))"""
     placed = (
         shapes.selectExpr(*FEATURE_KEY, "posexplode(flatten(source_polygons)) AS (ring_no, ring)")
-        .selectExpr(*FEATURE_KEY, "ring_no", "ring[0][0] AS x0", "ring[0][1] AS y0", f"{edges} AS edges")
-        .selectExpr("*", "2 * aggregate(edges.span, 0D, (total, span) -> total + span) / size(edges) AS cell")
+        .selectExpr(*FEATURE_KEY, "ring_no", f"{edges} AS edges")
+        .selectExpr("*", "array_distinct(edges.home) AS widths")
         .selectExpr("* EXCEPT (edges)", "inline_outer(edges)")
-        .where("span > 0")
-        .selectExpr("*", "ceil(span / cell) AS pieces")
-        .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
+        .where("ax != bx OR ay != by")
+        .selectExpr("* EXCEPT (widths)", "explode(widths) AS width")
+        .where("width >= home")
     )
     for axis in "xy":
-        start, step = f"(a{axis} - {axis}0)", f"(b{axis} - a{axis}) / pieces"
-        ends = f"({start} + {step} * piece) / cell, ({start} + {step} * (piece + 1)) / cell"
-        cells = f"sequence(floor(least({ends}) - 1e-6), floor(greatest({ends}) + 1e-6))"
+        cells = f"sequence(floor(least(a{axis}, b{axis}) / width), floor(greatest(a{axis}, b{axis}) / width))"
         placed = placed.selectExpr("*", f"explode({cells}) AS cell_{axis}")
 
-    cell = [*FEATURE_KEY, "ring_no", "cell_x", "cell_y"]
+    cell = [*FEATURE_KEY, "ring_no", "width", "cell_x", "cell_y"]
     first = placed.selectExpr(*cell, "ax", "ay", "bx", "by")
-    second = first.toDF(*(f"other_{name}" for name in cell), "cx", "cy", "dx", "dy")
+    at_home = placed.where("width = home").select(first.columns)
+    second = at_home.toDF(*(f"other_{name}" for name in cell), "cx", "cy", "dx", "dy")
     same_cell = " AND ".join(f"{name} = other_{name}" for name in cell)
 
     def side(start: str, end: str, point: str) -> str:

@@ -6,9 +6,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from linefill.geo.centerlines import centerline
 from linefill.plans import maps
+from linefill.sources.geojson import layer_features, open_layers
 from linefill.storage.outputs import Outputs
 from tests import plain_readers
 from tests.building import InputFolder, flow_row
@@ -93,13 +95,29 @@ def test_only_whole_collections_are_read(spark, folder, output_dir):
     members = {"type": "GeometryCollection", "bbox": [0, 0, 1, 1], "geometries": parts}
     whole = folder.layer(1, "corridor", [members])
     text = folder.tables["geo_layers"][0]["geojson"]
-    broken = [folder.layer(1, "corridor", variant) for variant in (None, text[:-1], text + "}", '{"features": []}')]
+    variants = [None, text[:-1], text + "}", text + ',"error":"timeout"', text.replace("1, 2", "1, NaN"), '{"features": []}']
+    broken = [folder.layer(1, "corridor", variant) for variant in (*variants, '{"type": "FeatureCollection", "features": {}}')]
     features = maps.read_geojson_features(spark, folder.save(), output_dir)
     assert keyed(features, "layer_id", "position_count") == {whole: 6}
     report = Outputs(spark, output_dir).table("reports/unreadable_layers", "json").latest()
     assert sorted(keyed(report, "layer_id", "provider")) == broken
 
 
+def test_a_layer_too_large_for_one_variant_is_read_whole_by_several_tasks(spark):
+    feature = json.dumps({"properties": {"NOTE": "x" * 100_000}, "geometry": point(1, 2)})
+    parts = ('{"type": "FeatureCollection", "features": [', F.repeat(F.lit(f"{feature},"), F.col("id").cast("int")), f"{feature}]}}")
+    layer = spark.range(1400, 1401, numPartitions=1).select(F.lit(1).alias("layer_id"), F.concat(*map(F.lit, parts)).alias("geojson"))
+    features = layer_features(open_layers(layer)).withColumn("task", F.spark_partition_id())
+    assert features.selectExpr("sum(position_count)", "count(DISTINCT task) > 1").first() == (1401, True)
+
+
+def test_a_few_long_edges_among_very_many_short_ones(spark, folder):
+    teeth = [[step * 1e-6, step % 2 * 1e-6] for step in range(40_000)]
+    sound, crossed = (folder.layer(1, "corridor", [polygon([*teeth, [50, y], [0.02, -1], [-50, 50], [0, 0]])]) for y in (-50, 50))
+    folder.tables["geo_layers"][1]["geojson"] = folder.tables["geo_layers"][1]["geojson"].replace("[50, 50]", "[0.01, 50]")
+    assert keyed(maps.validate_geometry(spark, folder.save()), "layer_id", "problem") == {sound: None, crossed: "self_crossing"}
+
+
 def test_curated_corridors_keep_their_source_geometry(spark, data_dir):
     layers = {layer["layer_id"]: layer["geojson"] for layer in plain_readers.table(data_dir, "geo_layers")}
     curated = maps.curate_corridors(spark, data_dir)
@@ -152,6 +170,14 @@ def test_the_centerline_of_a_bent_corridor_is_its_axis(turn, first_position):
     assert np.hypot(*np.diff(line, axis=0).T).sum() == pytest.approx(1, abs=0.03)
 
 
+@pytest.mark.parametrize("width", [2e-4, 1e-7])
+def test_a_long_and_very_narrow_corridor_holds_its_whole_centerline(width):
+    ring = [[0, 0], [1, 0], [1, 1], [2, 1], [2, 1 + width], [1 - width, 1 + width], [1 - width, width], [0, width], [0, 0]]
+    line = centerline(np.array(ring))
+    assert np.hypot(*np.diff(line, axis=0).T).sum() == pytest.approx(3, abs=4 * width)
+    assert all(contains(ring, at) for start, end in zip(line, line[1:]) for at in np.linspace(start, end, 500))
+
+
 @pytest.mark.parametrize("ring", [[[1, 1]] * 4, [[0, 0], [1, 0], [2, 0], [0, 0]], square(0, 89, 1)])
 def test_shapes_that_are_no_corridors_still_get_a_line(ring):
     line = centerline(np.array(ring, dtype=float))

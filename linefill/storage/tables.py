@@ -4,20 +4,23 @@ Every write goes to a new ``load=N`` folder and counts once Spark has marked it
 overwritten or deleted, so readers always see the last complete state. One job at a time may write a table.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linefill.operators.keys import join_null_safe, latest_per_key
+from linefill.operators.keys import join_null_safe, latest_per_key, rows_not_in, stack
+from linefill.operators.skew import balanced_join
 from linefill.session import concurrently
-from linefill.storage.scratch import WITHOUT_CHECKSUM_FILES, hadoop_path, materialize
+from linefill.storage.scratch import WITHOUT_CHECKSUM_FILES, hadoop_path, materialize, move
 
 _UTC_TEXT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 FORMAT_OPTIONS = {
     "parquet": {},
+    "text": {},
     "json": {**_UTC_TEXT, "ignoreNullFields": "false"},
     # Quoting by RFC 4180, with values kept as delivered: Spark would otherwise trim them.
     "csv": {
@@ -33,6 +36,8 @@ FORMAT_OPTIONS = {
 
 # With more loads than this, a reader first finds out which are wholly superseded and doesn't scan those.
 FEW_LOADS = 3
+# After so many commits a manifest sums up its log, so that no reader opens more of it than that.
+COMMITS_PER_SNAPSHOT = 16
 
 Schema = StructType | str | None
 
@@ -70,11 +75,13 @@ class StoredTable:
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key isn't stored yet, so that a rerun adds nothing."""
-        if self.loads():
-            rows = materialize(rows.join(self.read(rows.schema), list(key), "left_anti").select(rows.columns))
-            if rows.isEmpty():
-                return
-        self.write(rows)
+        if (new := rows_not_in(rows, self.read(rows.schema), key) if self.loads() else rows) is not None:
+            self.write(new)
+
+    def retire(self, in_use: Collection[int], folder: str) -> None:
+        """Move every load that isn't ``in_use``, complete or not, below ``folder``."""
+        for load in set(self._numbered("")) - set(in_use):
+            move(self.spark, self.folder(load), f"{folder}/{self.path.rpartition('/')[2]}/{load}-{uuid.uuid4().hex}")
 
     def scan(self, loads: Sequence[int], schema: Schema = None) -> DataFrame:
         """The rows of the given loads, with their number in ``load``."""
@@ -104,10 +111,14 @@ class Manifest:
 
     After the tables, each load stores one *entry* per key that it covers. A key's rows are those of the newest load
     with an entry for it, even if that load has none; a load that stopped before its entries is never seen.
+
+    With a ``superseded`` folder, the tables can also be read without the manifest. A load that loses some of its keys
+    then hands the others on to the new load, and is moved there.
     """
 
     log: StoredTable
     key: tuple[str, ...]
+    superseded: str | None = None
 
     def exists(self) -> bool:
         """Whether any load has completed."""
@@ -115,44 +126,75 @@ class Manifest:
 
     def entries(self, schema: Schema = None) -> DataFrame:
         """The newest entry of every key, with its ``load``."""
-        return latest_per_key(self.log.scan(self.log.loads(), schema), self.key, ["load"])
-
-    def read(self, table: StoredTable, schema: Schema = None) -> DataFrame:
-        """The current rows of ``table``."""
+        summed_up = max(self._snapshots.loads(), default=0)
+        logged = self.log.scan([load for load in self.log.loads() if load >= summed_up], schema)
+        if summed_up:
+            logged = stack([logged, self._snapshots.latest().withColumnRenamed("entry_load", "load")]).select(logged.columns)
+        return latest_per_key(logged, self.key, ["load"])
+
+    def read(self, table: StoredTable, schema: Schema = None, entries: DataFrame | None = None) -> DataFrame:
+        """The current rows of ``table``, or only those of some of the ``entries``, whose loads alone are opened."""
         committed = self.log.loads()
         loads = sorted(set(committed) & set(table.loads()))
-        if len(committed) <= 1:
+        if len(committed) <= 1 and entries is None:
             return table.scan(loads, schema).drop("load")
-        newest = self.log.scan(committed).groupBy(*self.key).max("load").toDF(*self.key, "load")
+        wanted = (self.entries() if entries is None else entries).select(*self.key, "load")
         if len(loads) > FEW_LOADS:
-            newest = materialize(newest)
-            in_use = {load for (load,) in newest.select("load").distinct().collect()}
-            loads = [load for load in loads if load in in_use] or loads[-1:]
+            wanted = materialize(wanted)
+            loads = sorted(_loads_of(wanted) & set(loads)) or loads[-1:]
         rows = table.scan(loads, schema)
-        return rows.join(newest, [*self.key, "load"], "left_semi").select(rows.drop("load").columns)
+        return balanced_join(rows, wanted, [*self.key, "load"], "left_semi").select(rows.drop("load").columns)
+
+    def next_load(self, tables: Collection[StoredTable]) -> int:
+        """A load number that neither the manifest nor any of its ``tables`` has used."""
+        return max(table.next_load() for table in (self.log, *tables))
 
-    def stage(self, tables: Mapping[StoredTable, DataFrame]) -> int:
+    def stage(self, tables: Mapping[StoredTable, DataFrame], load: int | None = None) -> int:
         """Write the tables under a new load number, unseen by readers until ``commit``."""
-        load = max(table.next_load() for table in (self.log, *tables))
+        load = load or self.next_load(tables)
         concurrently(self.log.spark, *(partial(table.write, rows, load) for table, rows in tables.items()))
         return load
 
     def commit(self, load: int, entries: DataFrame) -> None:
         """Make a staged load current for the keys in ``entries``."""
         self.log.write(entries, load)
-
-    def replace(self, entries: DataFrame, tables: Mapping[StoredTable, DataFrame]) -> None:
-        """Replace the rows of the keys in ``entries`` and keep all others."""
-        self.commit(self.stage(tables), entries)
-
-    def update(self, entries: DataFrame, tables: Mapping[StoredTable, DataFrame]) -> None:
+        if len(self.log.loads()) % COMMITS_PER_SNAPSHOT == 0:
+            self._snapshots.write(self.entries().withColumnRenamed("load", "entry_load"), load)
+
+    def replace(self, entries: DataFrame, tables: Mapping[StoredTable, DataFrame], load: int | None = None) -> None:
+        """Replace the rows of the keys in ``entries`` and keep all others. ``load`` may be one that is partly staged."""
+        if self.superseded and self.exists():
+            stored = self.entries(entries.schema)
+            touched = stored.join(entries, list(self.key), "left_semi").select("load").distinct()
+            carried = materialize(stored.join(touched, "load", "left_semi").join(entries, list(self.key), "left_anti"))
+            tables = {table: rows.unionByName(self.read(table, rows.schema, carried)) for table, rows in tables.items()}
+            entries = entries.unionByName(carried.drop("load"))
+        self.commit(self.stage(tables, load), entries)
+        self._retire(tables)
+
+    def update(self, entries: DataFrame, tables: Mapping[StoredTable, DataFrame], load: int | None = None) -> None:
         """Like ``replace``, but only for keys whose entry is new or differs, so that a rerun writes nothing."""
         if self.exists():
             entries = materialize(join_null_safe(entries, self.entries(entries.schema), entries.columns, "left_anti"))
             if entries.isEmpty():
+                self._retire(tables)
                 return
             tables = {
-                table: rows.join(entries, list(self.key), "left_semi").select(rows.columns)
+                table: balanced_join(rows, entries, self.key, "left_semi").select(rows.columns)
                 for table, rows in tables.items()
             }
-        self.replace(entries, tables)
+        self.replace(entries, tables, load)
+
+    @property
+    def _snapshots(self) -> StoredTable:
+        return replace(self.log, path=f"{self.log.path}_snapshots")
+
+    def _retire(self, tables: Collection[StoredTable]) -> None:
+        if self.superseded and (committed := self.log.loads()) != [1]:
+            in_use = _loads_of(self.entries()) | {committed[-1]}
+            for table in tables:
+                table.retire(in_use, self.superseded)
+
+
+def _loads_of(entries: DataFrame) -> set[int]:
+    return {load for (load,) in entries.select("load").distinct().collect()}

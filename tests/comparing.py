@@ -1,5 +1,6 @@
 """Comparison of results with their SQL definitions."""
 
+import csv
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -46,6 +47,12 @@ def stored_files(folder: str) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def csv_rows(folder: str) -> list[dict]:
+    """What a plain reader finds in all CSV files below a folder, in the order of their names."""
+    files = sorted(Path(folder.removeprefix("file:")).rglob("*.csv"))
+    return [row for file in files for row in csv.DictReader(file.read_text(newline="").splitlines(keepends=True))]
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The rows agree in any order, doubles up to the error of adding them in another order."""
     actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)

@@ -27,7 +27,7 @@ def read_throughput_csv(spark: SparkSession, input_dir: str, output_dir: str | N
     opened = materialize(intake.open_throughput_files(Inputs(spark, input_dir)))
     skipped = _csv_structure(opened.where("structure_errors != ''"))
     Outputs(spark, output_dir).table("reports/skipped_csv_files", "json").write(skipped)
-    return intake.throughput_rows(opened)
+    return intake.throughput_rows(opened).drop("extra_columns")
 
 
 def read_workbook_cells(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 -- Rejected throughput rows with their source values and the rules they broke.
-SELECT r.delivery_id, row_number, r.* EXCLUDE (delivery_id, row_no), rules, issue_count
+SELECT r.delivery_id, row_number, feed_id, date_text, month_text, year_text, company, pipeline_name, key_point,
+       latitude, longitude, direction_of_flow, trade_type, product, throughput, committed_volume, uncommitted_volume,
+       nameplate_capacity, available_capacity, reason_for_variance, rules, issue_count
 FROM (
     SELECT delivery_id, row_number, string_agg(DISTINCT rule, ',' ORDER BY rule) AS rules, count(*) AS issue_count
     FROM throughput_row_errors GROUP BY ALL

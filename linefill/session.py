@@ -1,4 +1,7 @@
-"""Session settings that the jobs are written for, and a way to submit independent Spark actions together."""
+"""A session tuned for the jobs, and a way to submit independent Spark actions together.
+
+No job changes the session that it is given, and no result depends on these settings.
+"""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,8 +23,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "262144",
     # The JVM's case tables suffice for labels; ICU's take seconds to load in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # A JSON object that repeats a key is still JSON; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Rows go to a few folders, such as those of accepted and of rejected rows, without being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 STARTUP_SETTINGS = {

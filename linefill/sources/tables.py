@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from linefill.operators.keys import within_spans
-from linefill.session import apply_job_settings
+from linefill.storage.scratch import path_exists
 from linefill.vocabulary import PRODUCTION_SHEET, THROUGHPUT_HEADERS
 
 
@@ -30,7 +30,10 @@ SCHEMAS = {
         "delivery_id bigint, feed_id bigint, raw_filename string, retrieved_at timestamp, run_id string, "
         "run_type string, headers array<string>, read_errors string"
     ),
-    "throughput_rows": f"delivery_id bigint, row_no bigint, feed_id bigint, {_text_columns(THROUGHPUT_HEADERS)}",
+    # ``extra_columns`` may be left out; it is a JSON object of the fields under any other headers.
+    "throughput_rows": (
+        f"delivery_id bigint, row_no bigint, feed_id bigint, {_text_columns(THROUGHPUT_HEADERS)}, extra_columns string"
+    ),
     "production_rows": f"delivery_id bigint, row_no bigint, {_text_columns(PRODUCTION_SHEET.headers)}",
     "rail_rows": (
         "delivery_id bigint, row_no bigint, year_text string, month_name string, volume_m3 string, "
@@ -45,6 +48,16 @@ SCHEMAS = {
     "landing_pages": "page_id bigint, feed_id bigint, fetched_at timestamp, url string, html string",
     "count_history": "line_id bigint, line_text string",
 }
+# What identifies a row in the tables that grow.
+KEYS = {
+    "deliveries": ("delivery_id",),
+    "throughput_rows": ("delivery_id", "row_no"),
+    "production_rows": ("delivery_id", "row_no"),
+    "rail_rows": ("delivery_id", "row_no"),
+    "sheet_cells": ("delivery_id", "sheet", "row_no", "col_no"),
+    "landed_files": ("file_id",),
+    "count_history": ("line_id",),
+}
 
 
 @dataclass(frozen=True)
@@ -60,14 +73,12 @@ class Inputs:
     filters: Mapping[str, Column] = field(default_factory=dict)
     _listed: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
-    def __post_init__(self) -> None:
-        apply_job_settings(self.spark)
-
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.substitutes:
             return self.substitutes[name]
         if name not in self._listed:
-            self._listed.setdefault(name, self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
+            reader = self.spark.read.schema(SCHEMAS[name])
+            self._listed.setdefault(name, reader.parquet(self.path(name)).drop("load"))
         table = self._listed[name]
         return table.where(self.filters[name]) if name in self.filters else table
 
@@ -90,6 +101,10 @@ class Inputs:
         """A table of file rows with its position column named ``row_number``, as all results name it."""
         return self[name].withColumnRenamed("row_no", "row_number")
 
+    def or_empty(self, name: str) -> DataFrame:
+        """A table that the folder need not hold."""
+        return self[name] if path_exists(self.spark, self.path(name)) else self.empty(name)
+
     def empty(self, name: str) -> DataFrame:
         """A table with the declared columns and no rows."""
         return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{SCHEMAS[name]}>>)) WHERE false")

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 # Edition of the feed contracts that these values and the validation rules implement.
-CONTRACT_VERSION = "2026-09-14"
+CONTRACT_VERSION = "2"
 
 SOURCE_KINDS = ("throughput", "production", "rail")
 # A refresh is started either by hand or by a timetable.
@@ -106,3 +106,9 @@ RAIL_SHEET = SheetLayout(
     headers={"year_text": "year", "month_name": "month", "volume_m3_per_day": "volume_m3_per_day"},
     column_span=(2, 7),
 )
+
+
+def check_run_type(run_type: str) -> None:
+    """Refuse anything but one of the ``RUN_TYPES``."""
+    if run_type not in RUN_TYPES:
+        raise ValueError(f"The run type must be one of {', '.join(RUN_TYPES)}, not {run_type!r}.")

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from linefill.plans.lineage import prior_row_counts
 from linefill.session import apply_job_settings, concurrently
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize, new_shared_folder, scratch_scope
-from tests.comparing import stored_files, tuples
+from tests.comparing import csv_rows, stored_files, tuples
 
 
 @pytest.fixture
@@ -70,6 +71,47 @@ def test_an_update_writes_only_keys_whose_entry_changed(outputs, rows):
     assert stored_files(outputs.folder) == files
 
 
+def test_a_compacting_manifest_leaves_only_current_rows_in_its_folder(spark, outputs, rows):
+    table, manifest = outputs.table("facts"), outputs.manifest("manifest", "key", compacts=True)
+    manifest.replace(rows((1, "v1"), (2, "v1")), {table: rows((1, "old"), (2, "carried"))})
+    manifest.replace(rows((3, "v1")), {table: rows((3, "untouched"))})
+    manifest.stage({table: rows((1, "never committed"))})
+    manifest.replace(rows((1, "v2")), {table: rows((1, "new"))})
+    assert sorted(tuples(spark.read.parquet(table.path))) == [(1, "new", 4), (2, "carried", 4), (3, "untouched", 2)]
+    assert manifest.read(table).count() == 3
+
+
+def test_a_long_log_is_read_from_its_last_snapshot(outputs, rows, monkeypatch):
+    monkeypatch.setattr("linefill.storage.tables.COMMITS_PER_SNAPSHOT", 2)
+    manifest = outputs.manifest("manifest", "key")
+    for number, key in enumerate([1, 2, 3, 2, 3], start=1):
+        manifest.replace(rows((key, f"v{number}")), {})
+    entries = manifest.entries()
+    assert sorted(tuples(entries)) == [(1, "v1", 1), (2, "v4", 4), (3, "v5", 5)]
+    assert {path.split("/")[-2] for path in entries.inputFiles()} == {"load=4", "load=5"}
+
+
+def test_an_export_survives_a_failed_write_and_leaves_other_files_alone(outputs, rows):
+    export = outputs.export("export")
+    export.replace(rows((1, "old")))
+    with pytest.raises(SparkRuntimeException):
+        export.replace(rows((1, "new")).selectExpr("key", "string(raise_error('stopped')) AS value"))
+    assert csv_rows(export.path) == [{"key": "1", "value": "old"}]
+
+    Path(export.path, "notes.txt").write_text("mine")
+    export.replace(rows((1, "new")))
+    assert csv_rows(export.path) == [{"key": "1", "value": "new"}]
+    assert Path(export.path, "notes.txt").exists() and Path(export.path, "_SUCCESS").exists()
+    assert csv_rows(export.editions.path) == [{"key": "1", "value": "old"}]
+
+
+def test_a_job_leaves_the_session_as_it_found_it(spark, data_dir):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    assert prior_row_counts(session, data_dir).count() > 0
+    assert session.conf.getAll == settings
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(5)).inputFiles())

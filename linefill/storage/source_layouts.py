@@ -1,68 +1,79 @@
 """Accepted throughput rows as CSV in the layouts of their sources, for tools that expect the regulator's headers."""
 
-import hashlib
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linefill.functions.dates import iso_date
 from linefill.functions.numbers import number
-from linefill.operators.keys import stack
+from linefill.operators.skew import balanced_join
+from linefill.sources import csv_files
 from linefill.storage.outputs import Outputs
-from linefill.storage.scratch import materialize
-from linefill.storage.tables import StoredTable
+from linefill.storage.scratch import hadoop_path, materialize, move
 from linefill.vocabulary import THROUGHPUT_HEADERS, THROUGHPUT_MEASURES
 
-_COLUMN_OF_HEADER = {header: column for column, header in THROUGHPUT_HEADERS.items()}
+_IDENTITY = ("feed_id", "row_number")
+_HEADERS = THROUGHPUT_HEADERS | {name: name for name in _IDENTITY}
+_ROWS_PER_FILE = 50_000
 
 
 class SourceLayoutFiles:
     """One folder of CSV files per distinct list of required headers, all replaced together.
 
-    Layouts are configuration, shared by many feeds; they are all that is ever collected here.
+    Spark's CSV writer knows one layout per write, so the lines are formatted here. One write and one read then serve
+    any number of layouts.
     """
 
     def __init__(self, outputs: Outputs):
-        self._outputs = outputs
-        self._manifest = outputs.manifest("manifest", "required_headers")
+        self._spark = outputs.spark
+        self._files = outputs.table("files", "text", ("layout", "file"))
+        self._manifest = outputs.manifest("manifest", "layout")
 
     def write(self, accepted: DataFrame, feed_contracts: DataFrame) -> None:
         """Store the rows under their feed's required headers, in that order, then ``feed_id`` and ``row_number``."""
-        rows = materialize(accepted.selectExpr("feed_id", "row_number", *THROUGHPUT_HEADERS))
-        layouts = feed_contracts.select("required_headers").distinct()
-        tables = {}
-        for (headers,) in layouts.collect():
-            feeds = feed_contracts.where(F.col("required_headers") == F.lit(headers).cast("array<string>"))
-            names = _distinct(headers)
-            values = (_COLUMN_OF_HEADER.get(header, "CAST(NULL AS string)") for header in names)
-            in_layout = rows.join(feeds, "feed_id", "left_semi").selectExpr(*values, "feed_id", "row_number")
-            tables[self._table(headers)] = in_layout.toDF(*names, "feed_id", "row_number")
-        self._manifest.replace(layouts, tables)
+        values = ", ".join(f"string({name})" for name in _HEADERS)
+        rows = materialize(accepted.selectExpr(*_IDENTITY, f"array({values}) AS known"))
+        feeds = materialize(_layouts(feed_contracts.join(rows.groupBy("feed_id").count(), "feed_id")))
+        lines = (
+            balanced_join(rows, feeds, ["feed_id"])
+            .withColumn("file", F.expr("pmod(xxhash64(feed_id, row_number), files)"))
+            .selectExpr("layout", "file", *_IDENTITY, _line("transform(places, place -> get(known, int(place) - 1))"))
+        )
+        layouts = feeds.select("layout", "headers", "files").distinct()
+        header_lines = layouts.selectExpr("layout", "explode(sequence(0, files - 1)) AS file", _line("headers"))
+        in_order = (
+            lines.unionByName(header_lines, allowMissingColumns=True)
+            .repartition("layout", "file")
+            .sortWithinPartitions("layout", "file", *_IDENTITY)
+        )
+        load = self._manifest.stage({self._files: in_order.drop(*_IDENTITY)})
+        file_system, written = hadoop_path(self._spark, f"{self._files.folder(load)}/*/*/*.txt")
+        for path in (status.getPath().toString() for status in file_system.globStatus(written)):
+            move(self._spark, path, f"{path.removesuffix('.txt')}.csv")
+        self._manifest.commit(load, layouts)
 
     def read(self) -> DataFrame:
-        """All stored rows with ``date`` and the measures typed. A column that a layout lacks is null."""
-        load = self._manifest.log.loads()[-1:]
-        layouts = self._manifest.log.scan(load, "required_headers array<string>").drop("load")
-        no_rows = layouts.limit(0).selectExpr(
-            "0L AS feed_id", "0L AS row_number", *(f"'' AS {column}" for column in THROUGHPUT_HEADERS)
-        )
-        texts = stack([no_rows, *(self._read_layout(headers, load) for (headers,) in layouts.collect())])
-        labels = {column: F.replace(column, F.lit("\r\n"), F.lit("\n")) for column in THROUGHPUT_HEADERS}
-        measures = {column: number(column) for column in THROUGHPUT_MEASURES}
-        return texts.withColumns(labels | measures | {"date": iso_date("date_text")})
+        """All stored rows by header name, with ``date`` and the measures typed. A column that a layout lacks is null."""
+        folder = self._files.folder(self._manifest.log.loads()[-1])
+        scan = self._spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+        files = csv_files.split_records(scan.selectExpr("xxhash64(path) AS file_id", "content AS file_bytes"))
+        texts = csv_files.named_rows(files, _HEADERS, keep=["file_id"])
+        typed = {name: F.col(name).cast("bigint") for name in _IDENTITY} | {name: number(name) for name in THROUGHPUT_MEASURES}
+        return texts.withColumns(typed | {"date": iso_date("date_text")}).select(*_HEADERS, "date")
 
-    def _read_layout(self, headers: Sequence[str], load: Sequence[int]) -> DataFrame:
-        columns = [_COLUMN_OF_HEADER.get(header, f"other_{index}") for index, header in enumerate(_distinct(headers))]
-        schema = ", ".join([*(f"{column} string" for column in columns), "feed_id bigint, row_number bigint"])
-        known = (column for column in columns if column in THROUGHPUT_HEADERS)
-        return self._table(headers).scan(load, schema).selectExpr("feed_id", "row_number", *known)
 
-    def _table(self, headers: Sequence[str]) -> StoredTable:
-        fingerprint = hashlib.sha256(json.dumps(list(headers)).encode()).hexdigest()[:16]
-        return self._outputs.table(f"layout_{fingerprint}", "csv")
+def _layouts(feeds: DataFrame) -> DataFrame:
+    """Per feed with a ``count`` of rows: its ``layout``, that layout's ``files`` and ``headers``, and their ``places``."""
+    identity, known = F.lit(list(_IDENTITY)), F.lit(list(_HEADERS.values()))
+    described = (
+        feeds.withColumn("headers", F.concat(F.array_except("required_headers", identity), identity))
+        .withColumn("places", F.transform("headers", lambda header: F.array_position(known, header)))
+        .selectExpr("feed_id", "count", "headers", "places", "left(sha2(to_json(headers), 256), 16) AS layout")
+    )
+    sizes = described.groupBy("layout").agg(F.expr(f"sum(count) DIV {_ROWS_PER_FILE} + 1 AS files"))
+    return described.drop("count").join(sizes, "layout")
 
 
-def _distinct(headers: Sequence[str]) -> list[str]:
-    return list(dict.fromkeys(headers))
+def _line(fields: str) -> str:
+    """SQL for an array of texts as a CSV ``line`` by RFC 4180, in which null is an empty field."""
+    quoted = """coalesce(IF(field RLIKE '[",\\r\\n]', '"' || replace(field, '"', '""') || '"', field), '')"""
+    return f"array_join(transform({fields}, field -> {quoted}), ',') AS line"

@@ -1,5 +1,7 @@
 """The readers of CSV, XLSX and HTML against the standard library. The damaged files are made up for the tests."""
 
+from random import Random
+
 import pytest
 
 from linefill.plans import files
@@ -7,8 +9,8 @@ from linefill.sources.pages import decode_entities, resolve
 from linefill.storage.outputs import Outputs
 from linefill.vocabulary import PRODUCTION_SHEET, RAIL_SHEET, THROUGHPUT_HEADERS
 from tests import plain_readers
-from tests.building import HEADERS, flow_row, helper_row, raw_workbook, workbook
-from tests.comparing import assert_as_defined, assert_same_rows, keyed, tuples
+from tests.building import HEADERS, InputFolder, flow_row, helper_row, raw_workbook, workbook
+from tests.comparing import assert_as_defined, assert_same_rows, csv_rows, keyed, tuples
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +103,31 @@ def test_every_kind_of_cell_and_of_damage(spark, folder, output_dir):
     assert keyed(report, "file_id", "problem") == dict.fromkeys([2, 3, 4], "file_unreadable") | {5: "file_missing"}
 
 
+def test_impossible_row_and_string_numbers_make_a_workbook_unreadable(spark, folder, output_dir):
+    feed = folder.feed("rail")
+    for row_no, index in (("9" * 20, 0), ("-1", 0), ("1", -1), ("1", 0)):
+        folder.land(feed, raw_workbook({"S": f'<row r="{row_no}"><c t="s"><v>{index}</v></c></row>'}, "<si><t>x</t></si>"))
+    assert keyed(files.read_workbook_cells(spark, folder.save(), output_dir), "file_id", "cell_text") == {4: "x"}
+    assert Outputs(spark, output_dir).table("reports/unreadable_workbooks", "json").latest().count() == 3
+
+
+def test_sixty_layouts_take_as_many_jobs_as_two(spark, tmp_path):
+    def jobs_for(layouts):
+        folder, output_dir = InputFolder(tmp_path / f"input_{layouts}"), tmp_path / f"output_{layouts}"
+        for number in range(60):
+            layout = Random(number % layouts).sample(HEADERS["throughput"], len(HEADERS["throughput"]))
+            folder.deliver(folder.line(required_headers=layout), [flow_row(throughput=str(number))])
+        spark.sparkContext.setJobGroup(group := f"{layouts} layouts", "")
+        read_back = keyed(files.validated_zone_read_back(spark, folder.save(), str(output_dir)), "feed_id", "throughput")
+        spark.sparkContext.setJobGroup("other", "")
+        assert read_back == {number + 1: number for number in range(60)}
+        written = {int(row["feed_id"]): list(row)[:-2] for row in csv_rows(str(output_dir))}
+        assert written == {terms["feed_id"]: terms["required_headers"] for terms in folder.tables["feed_contracts"]}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(60) <= jobs_for(2) + 2
+
+
 def test_sheets_are_read_by_header_within_their_region(spark, folder, output_dir):
     header = ["Year", "Month", "Volume (m3 per day)", "Year", "Year", "Note", None, "Month"]
     rows = [["outside", "May", "1", "2025", "1999"], ["outside"], [None, None, None, None, None, "footnote"]]
@@ -134,6 +161,7 @@ def test_only_real_anchors_count(spark, folder, output_dir):
     pages = {
         decoys: None,
         None: None,
+        f'<a href="&#{"9" * 5000};"><a href="/after.csv">': "https://data.example/after.csv",
         decoys + '<A title="1 > 0"\n HREF = ../first.csv><a href="second.csv">': "https://data.example/first.csv",
         "<a href='?x=1&amp;copy=2&reg=3&#38;f=é&#46;csv'>": "https://data.example/en/page?x=1&copy=2&reg=3&f=é.csv",
     }

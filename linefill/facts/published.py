@@ -16,6 +16,7 @@ from linefill.sources.tables import Inputs
 from linefill.storage.scratch import materialize
 from linefill.validation import production, rail, throughput
 from linefill.validation.result import Validation
+from linefill.validation.throughput import RowStore
 
 # Fact table -> (its month column, its measure in cubic metres per day).
 FACT_MEASURES = {
@@ -60,12 +61,17 @@ def current_capacity(inputs: Inputs) -> DataFrame:
     return standardize_capacity(capacity_of(inputs, throughput.current_deliveries(inputs)), inputs["feed_contracts"])
 
 
-def current_product_flows_and_capacity(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """Both tables, from one check of the rows."""
-    accepted = throughput.accepted_rows(inputs, throughput.current_deliveries(inputs))
+def flow_and_capacity_of(inputs: Inputs, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both published tables for the given screened deliveries, from one check of the rows."""
+    accepted = throughput.accepted_rows(inputs, deliveries)
     accepted = materialize(accepted.selectExpr("delivery_id", "row_number", "feed_id", *TRANSFORMED_COLUMNS))
-    product_flows = standardize_flow(stage_flow(accepted).where(IS_PRODUCT_FLOW))
-    return product_flows, standardize_capacity(stage_capacity(accepted), inputs["feed_contracts"])
+    return standardize_flow(stage_flow(accepted)), standardize_capacity(stage_capacity(accepted), inputs["feed_contracts"])
+
+
+def current_product_flows_and_capacity(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The flow table without summary rows, and the capacity table."""
+    flow, capacity = flow_and_capacity_of(inputs, throughput.current_deliveries(inputs))
+    return flow.where(IS_PRODUCT_FLOW), capacity
 
 
 def current_production(inputs: Inputs) -> DataFrame:
@@ -75,7 +81,7 @@ def current_production(inputs: Inputs) -> DataFrame:
 
 def current_rail(inputs: Inputs) -> DataFrame:
     """The rail export table, from each feed's current workbook."""
-    validation = rail.validate(inputs)
+    validation = rail.validate_recent(inputs)
     return rail_facts(validation.accepted(), current(validation.verdicts))
 
 
@@ -87,11 +93,13 @@ class ValidatedSources(NamedTuple):
     rail: Validation
 
     @classmethod
-    def of(cls, inputs: Inputs, keep: Sequence[str] = _RECORDED_OR_TRANSFORMED) -> "ValidatedSources":
-        """Validate the three kinds side by side. A shorter ``keep`` makes the large throughput table cheaper."""
+    def of(
+        cls, inputs: Inputs, keep: Sequence[str] = _RECORDED_OR_TRANSFORMED, store: RowStore | None = None
+    ) -> "ValidatedSources":
+        """Validate the three kinds side by side. ``keep`` and ``store`` apply to the large throughput table."""
         validations = concurrently(
             inputs.spark,
-            lambda: throughput.validate(inputs, keep),
+            lambda: throughput.validate(inputs, keep, store),
             lambda: production.validate(inputs),
             lambda: rail.validate(inputs),
         )

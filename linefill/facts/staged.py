@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from linefill.facts.capacity import QUANTITY_COLUMNS, UTILIZATION
 from linefill.ledger import DELIVERY_ORDER, latest_per_feed
+from linefill.operators.skew import balanced_join
 from linefill.storage.outputs import Outputs
 
 # The columns of the files, in order. ``feed_id`` is in the folder's name.
@@ -44,4 +45,4 @@ class StagedFiles:
 
     def read_current(self) -> DataFrame:
         """The staged rows of each feed's current delivery."""
-        return self.read().join(self.manifest.entries(), "delivery_id", "left_semi")
+        return balanced_join(self.read(), self.manifest.entries(), ["delivery_id"], "left_semi")

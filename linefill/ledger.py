@@ -7,9 +7,15 @@ from linefill.operators.keys import latest_per_key
 from linefill.operators.ordered import with_previous
 from linefill.sources.tables import Inputs
 from linefill.storage.tables import Manifest
+from linefill.vocabulary import RUN_TYPES
 
 DELIVERY_ORDER = ("retrieved_at", "delivery_id")
 DELIVERY_POSITION = f"struct({', '.join(DELIVERY_ORDER)})"
+# Why a landed file may not enter the ledger, if there is a reason.
+REFUSAL = f"""
+    CASE WHEN file_bytes IS NULL THEN 'file_missing'
+         WHEN run_type IS NULL OR run_type NOT IN {RUN_TYPES} THEN 'unknown_run_type'
+    END AS refusal"""
 
 
 def deliveries_of_kind(inputs: Inputs, kind: str) -> DataFrame:

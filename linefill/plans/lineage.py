@@ -7,7 +7,7 @@ from linefill.facts.flow import stage_flow
 from linefill.facts.published import summarize_facts
 from linefill.facts.workbooks import production_facts, rail_facts
 from linefill.functions.dates import month_index, utc_date
-from linefill.ledger import DELIVERY_POSITION, current, latest_per_feed
+from linefill.ledger import DELIVERY_POSITION, REFUSAL, current, latest_per_feed
 from linefill.operators.keys import stack
 from linefill.session import concurrently
 from linefill.sources.count_log import last_logged_counts
@@ -15,8 +15,6 @@ from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
 from linefill.validation import production, rail, throughput
-from linefill.validation.rules import sql_list
-from linefill.vocabulary import RUN_TYPES
 
 
 def append_retrieval_ledger(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,11 +23,7 @@ def append_retrieval_ledger(spark: SparkSession, input_dir: str, output_dir: str
     Files that never came or have an unknown run type are refused and reported; content isn't inspected.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    refusal = f"""
-        CASE WHEN file_bytes IS NULL THEN 'file_missing'
-             WHEN run_type IS NULL OR run_type NOT IN {sql_list(RUN_TYPES)} THEN 'unknown_run_type'
-        END AS refusal"""
-    landed = materialize(inputs["landed_files"].selectExpr("* EXCEPT (file_bytes)", refusal))
+    landed = materialize(inputs["landed_files"].selectExpr("* EXCEPT (file_bytes)", REFUSAL))
     known = inputs["deliveries"].selectExpr("*", "'ledger' AS origin", "delivery_id AS entry_id")
     new = landed.where("refusal IS NULL").selectExpr(
         "*", "'landed' AS origin", "file_id AS entry_id", "landed_at AS retrieved_at"
@@ -77,7 +71,7 @@ def source_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
         spark,
         lambda: throughput.current_deliveries(inputs),
         lambda: production.current_deliveries(inputs),
-        lambda: rail.validate(inputs),
+        lambda: rail.validate_recent(inputs),
     )
     facts = {
         "flow": stage_flow(throughput.accepted_rows(inputs, lines)),

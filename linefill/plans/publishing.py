@@ -1,6 +1,6 @@
 """Jobs that validate one kind of source and export its fact tables as CSV."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from linefill.facts import capacity, flow, workbooks
 from linefill.facts.published import current_capacity, current_flow
 from linefill.facts.staged import StagedFiles
-from linefill.facts.store import append_lineage
+from linefill.facts.store import append_lineage, export_facts
 from linefill.functions.labels import with_line_names
-from linefill.ledger import current
+from linefill.ledger import after_stored, current
 from linefill.operators.keys import stack
+from linefill.operators.skew import balanced_join
 from linefill.operators.slices import gather_by_feed
 from linefill.session import concurrently
 from linefill.sources.tables import Inputs
@@ -20,8 +21,6 @@ from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
 from linefill.validation import production, rail, throughput
 
-_PLACE_COLUMNS = {"flow": "key_point_standard", "capacity": "capacity_basis_original"}
-
 
 def stage_flow(
     spark: SparkSession,
@@ -35,10 +34,7 @@ def stage_flow(
     With ``source_name`` only that feed is staged, and the stored rows of the others stay.
     """
     inputs, outputs = _of_source(Inputs(spark, input_dir), source_name), Outputs(spark, output_dir, transformed_at)
-    deliveries = throughput.usable_deliveries(inputs)
-    staged = materialize(flow.stage_flow(throughput.accepted_rows(inputs, deliveries)).selectExpr(*flow.STAGED_COLUMNS))
-    StagedFiles(outputs, "flow").write(gather_by_feed(staged), deliveries)
-    return staged
+    return _stage_flow(inputs, outputs)
 
 
 def stage_capacity(
@@ -53,16 +49,7 @@ def stage_capacity(
     Months with competing helper rows get no figure and are reported. ``source_name`` works as in ``stage_flow``.
     """
     inputs, outputs = _of_source(Inputs(spark, input_dir), source_name), Outputs(spark, output_dir, transformed_at)
-    deliveries = throughput.usable_deliveries(inputs)
-    accepted = throughput.accepted_rows(inputs, deliveries, capacity.BEARS_ON_CAPACITY)
-    groups = materialize(capacity.capacity_groups(accepted))
-    by_feed = gather_by_feed(groups, position="position")
-    concurrently(
-        spark,
-        lambda: StagedFiles(outputs, "capacity").write(capacity.capacity_figures(by_feed), deliveries),
-        lambda: outputs.table("reports/competing_helper_rows", "json").write(capacity.competing_summaries(groups)),
-    )
-    return capacity.capacity_figures(groups)
+    return _stage_capacity(inputs, outputs)
 
 
 def flow_monthly(
@@ -70,7 +57,7 @@ def flow_monthly(
 ) -> DataFrame:
     """Publish the monthly flow of all feeds' current deliveries, each cleaned label beside its source wording."""
     rows = current_flow(Inputs(spark, input_dir))
-    return _export_newest_first(Outputs(spark, output_dir, transformed_at), "flow", rows)
+    return _exported(Outputs(spark, output_dir, transformed_at), "flow", rows)
 
 
 def capacity_monthly(
@@ -78,31 +65,29 @@ def capacity_monthly(
 ) -> DataFrame:
     """Publish how full each line was in each month, keeping key-point and system capacity apart."""
     rows = current_capacity(Inputs(spark, input_dir))
-    return _export_newest_first(Outputs(spark, output_dir, transformed_at), "capacity", rows)
+    return _exported(Outputs(spark, output_dir, transformed_at), "capacity", rows)
 
 
 def flow_from_staged(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, transformed_at: datetime | None = None
 ) -> DataFrame:
-    """Publish the flow table from the staged CSV files, without checking rows again; stage them if there are none."""
-    outputs = Outputs(spark, output_dir, transformed_at)
-    files = StagedFiles(outputs, "flow")
-    if not files.manifest.exists():
-        stage_flow(spark, input_dir, outputs.folder, transformed_at=outputs.transformed_at)
-    terms = with_line_names(Inputs(spark, input_dir)["feed_contracts"]).select("feed_id", *flow.NAMING_TERMS)
-    return _export_newest_first(outputs, "flow", flow.standardize_flow(files.read_current().join(terms, "feed_id")))
+    """Publish the flow table from the staged CSV files. Only feeds whose current delivery isn't staged are checked."""
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir, transformed_at)
+    staged = _completely_staged(inputs, outputs, "flow", _stage_flow)
+    terms = with_line_names(inputs["feed_contracts"]).select("feed_id", *flow.NAMING_TERMS)
+    return _exported(outputs, "flow", flow.standardize_flow(balanced_join(staged, terms, ["feed_id"])))
 
 
 def capacity_from_staged(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, transformed_at: datetime | None = None
 ) -> DataFrame:
-    """Publish the capacity table from the staged CSV files, as after a change to a contract's stock reasons."""
-    outputs = Outputs(spark, output_dir, transformed_at)
-    files = StagedFiles(outputs, "capacity")
-    if not files.manifest.exists():
-        stage_capacity(spark, input_dir, outputs.folder, transformed_at=outputs.transformed_at)
-    rows = capacity.standardize_capacity(files.read_current(), Inputs(spark, input_dir)["feed_contracts"])
-    return _export_newest_first(outputs, "capacity", rows)
+    """Publish the capacity table from the staged CSV files, as after a change to a contract's stock reasons.
+
+    Feeds whose current delivery isn't staged are staged first.
+    """
+    inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir, transformed_at)
+    staged = _completely_staged(inputs, outputs, "capacity", _stage_capacity)
+    return _exported(outputs, "capacity", capacity.standardize_capacity(staged, inputs["feed_contracts"]))
 
 
 def production_monthly(
@@ -124,7 +109,7 @@ def rail_exports_monthly(
 ) -> DataFrame:
     """Publish the monthly series of crude exported by rail with the source's update date, and record its lineage."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir, transformed_at)
-    validation = rail.validate(inputs)
+    validation = rail.validate_recent(inputs)
     used = current(validation.verdicts)
     return _export_with_lineage(inputs, outputs, "rail", workbooks.rail_facts(validation.accepted(), used), used)
 
@@ -147,14 +132,44 @@ def _of_source(inputs: Inputs, source_name: str | None) -> Inputs:
     return inputs.narrowed_to(inputs["deliveries"].join(feeds, "feed_id", "left_semi"))
 
 
-def _export_newest_first(outputs: Outputs, name: str, rows: DataFrame) -> DataFrame:
+def _stage_flow(inputs: Inputs, outputs: Outputs) -> DataFrame:
+    deliveries = throughput.usable_deliveries(inputs)
+    staged = materialize(flow.stage_flow(throughput.accepted_rows(inputs, deliveries)).selectExpr(*flow.STAGED_COLUMNS))
+    StagedFiles(outputs, "flow").write(gather_by_feed(staged), deliveries)
+    return staged
+
+
+def _stage_capacity(inputs: Inputs, outputs: Outputs) -> DataFrame:
+    deliveries = throughput.usable_deliveries(inputs)
+    accepted = throughput.accepted_rows(inputs, deliveries, capacity.BEARS_ON_CAPACITY)
+    groups = materialize(capacity.capacity_groups(accepted))
+    by_feed = gather_by_feed(groups, position="position")
+    concurrently(
+        inputs.spark,
+        lambda: StagedFiles(outputs, "capacity").write(capacity.capacity_figures(by_feed), deliveries),
+        lambda: outputs.table("reports/competing_helper_rows", "json").write(capacity.competing_summaries(groups)),
+    )
+    return capacity.capacity_figures(groups)
+
+
+def _completely_staged(
+    inputs: Inputs, outputs: Outputs, name: str, stage: Callable[[Inputs, Outputs], DataFrame]
+) -> DataFrame:
+    """The staged rows of every feed's current delivery, after staging the feeds that lack it."""
+    files = StagedFiles(outputs, name)
+    if not files.manifest.exists():
+        stage(inputs, outputs)
+    elif not (lacking := materialize(after_stored(current(throughput.screen_deliveries(inputs)), files.manifest))).isEmpty():
+        stage(inputs.narrowed_to(inputs["deliveries"].join(lacking, "feed_id", "left_semi")), outputs)
+    return files.read_current()
+
+
+def _exported(outputs: Outputs, name: str, rows: DataFrame) -> DataFrame:
     rows = outputs.stamp(materialize(rows))
-    outputs.table(f"exports/{name}", "csv").write(rows.orderBy(F.desc("date"), "pipeline_id", _PLACE_COLUMNS[name]))
+    export_facts(outputs, name, rows)
     return rows
 
 
 def _export_with_lineage(inputs: Inputs, outputs: Outputs, name: str, rows: DataFrame, used: DataFrame) -> DataFrame:
-    rows = outputs.stamp(materialize(rows))
-    outputs.table(f"exports/{name}", "csv").write(rows)
-    append_lineage(inputs, outputs, used)
-    return rows
+    steps = (lambda: _exported(outputs, name, rows), lambda: append_lineage(inputs, outputs, used))
+    return concurrently(inputs.spark, *steps)[0]

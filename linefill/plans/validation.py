@@ -1,22 +1,19 @@
 """Jobs that validate deliveries, record the outcome and explain what went wrong."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefill.facts.capacity import capacity_groups, competing_summaries
 from linefill.facts.published import ValidatedSources
 from linefill.ledger import mark_current
-from linefill.operators.slices import gather_by_feed
 from linefill.session import concurrently
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
 from linefill.validation import production, rail, throughput
 from linefill.validation.records import ValidationRecords, issues_per_delivery, quarantine_rows
-from linefill.validation.result import Validation, all_issues, all_verdicts, count_by_rule, warn_of_shrinkage
-from linefill.validation.rules import message, one_row_per_issue, sql_list
+from linefill.validation.result import all_issues, all_verdicts, count_by_rule, warn_of_shrinkage
+from linefill.validation.rules import one_row_per_issue, sql_list
 from linefill.vocabulary import DIRECTIONS, PRODUCTION_COMPONENTS, PRODUCTS, TRADE_TYPES
 
 # A label is taken for a misspelling if at most this many edits turn it into an allowed one.
@@ -30,20 +27,21 @@ _WORKBOOK_REPORT = (*_COUNTS, "nullif(split_part(errors, ':', 1), '') AS fatal_r
 
 def validate_throughput(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and record every throughput delivery, and return the counts and verdict of each."""
-    verdicts = _recorded(throughput.validate, Inputs(spark, input_dir), Outputs(spark, output_dir))
+    inputs, records = Inputs(spark, input_dir), ValidationRecords(Outputs(spark, output_dir))
+    verdicts = mark_current(records.write([throughput.validate(inputs, store=records.store_judged)], inputs))
     return verdicts.selectExpr(*_COUNTS, "issue_count", "fatal", "is_current")
 
 
 def validate_production(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and record every production workbook, and return the counts and verdict of each."""
-    verdicts = _recorded(production.validate, Inputs(spark, input_dir), Outputs(spark, output_dir))
-    return verdicts.selectExpr(*_WORKBOOK_REPORT)
+    inputs, records = Inputs(spark, input_dir), ValidationRecords(Outputs(spark, output_dir))
+    return mark_current(records.write([production.validate(inputs)], inputs)).selectExpr(*_WORKBOOK_REPORT)
 
 
 def validate_rail(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and record every rail workbook, and return the counts and verdict of each."""
-    verdicts = _recorded(rail.validate, Inputs(spark, input_dir), Outputs(spark, output_dir))
-    return verdicts.selectExpr(*_WORKBOOK_REPORT)
+    inputs, records = Inputs(spark, input_dir), ValidationRecords(Outputs(spark, output_dir))
+    return mark_current(records.write([rail.validate(inputs)], inputs)).selectExpr(*_WORKBOOK_REPORT)
 
 
 def throughput_date_issues(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -121,10 +119,10 @@ def quarantine_throughput(spark: SparkSession, input_dir: str, output_dir: str |
     screened = materialize(throughput.screen_deliveries(inputs))
     rejected = throughput.judge_rows(inputs, screened.where("NOT fatal")).where("errors != ''")
     quarantined = materialize(quarantine_rows(rejected, throughput.SOURCE_COLUMNS))
-    records = ValidationRecords(Outputs(spark, output_dir))
-    entries = screened.selectExpr("delivery_id", "CAST(NULL AS bigint) AS digest")
-    records.quarantine_manifest.replace(entries, {records.quarantine["throughput"]: gather_by_feed(quarantined)})
-    return quarantined
+    digests = quarantined.groupBy("delivery_id").agg(F.expr("bit_xor(xxhash64(to_json(struct(*)))) AS digest"))
+    entries = screened.join(digests, "delivery_id", "left")
+    ValidationRecords(Outputs(spark, output_dir)).write_quarantine("throughput", quarantined, entries)
+    return quarantined.drop("extra_columns")
 
 
 def validation_issue_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -135,10 +133,20 @@ def validation_issue_counts(spark: SparkSession, input_dir: str, output_dir: str
     counts = materialize(count_by_rule(issues))
     concurrently(
         spark,
-        lambda: outputs.table("reports/issues", "json").write(issues.select("*", message())),
+        lambda: outputs.table("reports/issues", "json").write(issues),
         lambda: outputs.table("reports/issue_counts", "json").write(issues_per_delivery(counts)),
     )
-    return counts
+    return counts.drop("messages")
+
+
+def validation_issue_details(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate and record all sources, and list every issue with a message that names what is at fault.
+
+    An issue on a whole delivery has row number 0. The stored issue list and reports hold the same messages.
+    """
+    inputs, records = Inputs(spark, input_dir), ValidationRecords(Outputs(spark, output_dir))
+    validations = ValidatedSources.of(inputs, keep=throughput.SOURCE_COLUMNS, store=records.store_judged)
+    return all_issues(validations, records.write(validations, inputs)).fillna({"row_number": 0})
 
 
 def delivery_profile(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -184,10 +192,6 @@ def suggest_label_repairs(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _recorded(validate: Callable[[Inputs], Validation], inputs: Inputs, outputs: Outputs) -> DataFrame:
-    return mark_current(ValidationRecords(outputs).write([validate(inputs)], inputs))
-
-
 def _label_issues(inputs: Inputs) -> DataFrame:
     tested = " ".join(f"WHEN '{field}' THEN {label}" for field, label in throughput.LABEL_COLUMNS.items())
     issues = throughput.list_issues(inputs, throughput.LABEL_RULES)

@@ -1,13 +1,17 @@
 """Validation of rail export workbooks, which write a year only on its first row and an update date anywhere."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linefill.functions.dates import mentions_update_date, month_of_name, update_date, utc_date, utc_midnight
 from linefill.functions.numbers import number
 from linefill.functions.text import strip, tidy
-from linefill.operators.keys import repeated_keys
+from linefill.ledger import DELIVERY_ORDER, deliveries_of_kind
+from linefill.operators.keys import repeated_keys, stack
 from linefill.operators.ordered import forward_fill
+from linefill.operators.skew import balanced_join
 from linefill.operators.slices import ROWS_PER_SLICE
 from linefill.sources.tables import Inputs
 from linefill.storage.scratch import materialize
@@ -20,6 +24,8 @@ from linefill.vocabulary import RAIL_SHEET
 UPDATE_PHRASES = ("last updated", "data current as of")
 LAST_LABEL_COLUMN = 8
 ASSUMED_LABEL = "ASSUMED: the workbook gives no usable update date, so the end of its latest month stands in"
+# So many of a feed's newest deliveries nearly always include its current one.
+RECENT_DELIVERIES = 4
 
 REPORT_DATE_RULE = Rule("report_date", "report_date", "passed_rows = 0 OR stated_day < latest_dated_month")
 ASSUMED_DATE_RULE = Rule("report_date_assumed", "report_date", "passed_rows > 0 AND assumed")
@@ -94,3 +100,24 @@ def validate(inputs: Inputs) -> Validation:
     )
     verdicts = materialize(conclude(described, REPORT_DATE_RULE, ASSUMED_DATE_RULE))
     return Validation("rail", source_columns, rows, verdicts)
+
+
+def validate_recent(inputs: Inputs) -> Validation:
+    """Like ``validate``, but only as far back as it takes to find each feed's current delivery.
+
+    Each feed's newest deliveries are judged first, and its older ones only if all of those are fatal.
+    """
+
+    def validate_only(deliveries: DataFrame) -> Validation:
+        rows = balanced_join(inputs["rail_rows"], deliveries, ["delivery_id"], "left_semi")
+        return validate(inputs.using(deliveries=deliveries, rail_rows=rows))
+
+    ledger = deliveries_of_kind(inputs, "rail")
+    age = F.row_number().over(Window.partitionBy("feed_id").orderBy(*map(F.desc, DELIVERY_ORDER)))
+    newest = validate_only(materialize(ledger.withColumn("age", age).where(f"age <= {RECENT_DELIVERIES}")))
+    unserved = newest.verdicts.groupBy("feed_id").agg(F.expr("count_if(fatal) AS failed")).where(f"failed = {RECENT_DELIVERIES}")
+    if unserved.isEmpty():
+        return newest
+    rest = ledger.join(unserved, "feed_id", "left_semi").join(newest.verdicts, "delivery_id", "left_anti")
+    older = validate_only(materialize(rest))
+    return replace(newest, rows=stack([newest.rows, older.rows]), verdicts=stack([newest.verdicts, older.verdicts]))

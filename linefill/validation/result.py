@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from linefill.ledger import with_previous_delivery
 from linefill.operators.keys import stack
+from linefill.operators.skew import balanced_join
 from linefill.operators.slices import ROWS_PER_SLICE
 from linefill.sources.count_log import last_logged_counts
 from linefill.sources.tables import Inputs
-from linefill.validation.rules import count_issues, one_row_per_issue
+from linefill.validation.rules import FIELD_RULES, count_issues, message, one_row_per_issue, sql_list
 
 EXAMPLE_ROWS_PER_RULE = 3
 
 _LEDGER_ENTRY = ("delivery_id", "feed_id", "raw_filename", "retrieved_at", "run_id")
-_TALLY = ("total_rows", "passed_rows", "rejected_rows", "row_errors", "row_warnings", "digest")
-_VERDICT = ("structure_errors", "errors", "warnings", "fatal")
+_TALLY = ("delivered_rows", "total_rows", "passed_rows", "rejected_rows", "row_errors", "row_warnings")
+_VERDICT = ("structure_errors", "missing_headers", "errors", "warnings", "fatal")
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class Validation:
     def accepted(self, deliveries: DataFrame | None = None) -> DataFrame:
         """The rows without an error, of the given deliveries or of all."""
         rows = self.rows.where("errors = ''")
-        return rows if deliveries is None else rows.join(deliveries, "delivery_id", "left_semi")
+        return rows if deliveries is None else balanced_join(rows, deliveries, ["delivery_id"], "left_semi")
 
     def rejected(self) -> DataFrame:
         """The rows with an error."""
@@ -68,26 +69,34 @@ def tally(screened: DataFrame, rows: DataFrame, *more_aggregates: str) -> DataFr
 
 
 def all_verdicts(validations: Iterable[Validation]) -> DataFrame:
-    """The verdicts of several kinds of source, in the columns they share."""
-    return stack(validation.verdicts.selectExpr(*_LEDGER_ENTRY, *_TALLY, *_VERDICT) for validation in validations)
+    """The verdicts of several kinds of source in common columns. A workbook's ``digest`` covers its report date too."""
+
+    def common(validation: Validation) -> DataFrame:
+        own = ("duplicate_headers", "digest")
+        if validation.kind != "throughput":
+            own = ("'' AS duplicate_headers", "xxhash64(digest, report_date, report_label) AS digest")
+        return validation.verdicts.selectExpr(*_LEDGER_ENTRY, *_TALLY, *_VERDICT, *own, "bigint(NULL) AS previous_rows")
+
+    return stack(map(common, validations))
 
 
 def warn_of_shrinkage(verdicts: DataFrame, inputs: Inputs, recorded: DataFrame | None = None) -> DataFrame:
-    """Add the warning ``row_count_decrease`` where a delivery has fewer rows than its feed's previous one.
+    """Add the warning ``row_count_decrease`` where a delivery has fewer rows than its feed's ``previous_rows``.
 
-    That one may be among the ``verdicts`` or among the counts ``recorded`` by earlier jobs. A feed's first delivery is
-    compared with the last count in the log that preceded the ledger.
+    The previous delivery may be among the ``verdicts`` or among the counts ``recorded`` by earlier jobs. A feed's first
+    delivery is compared with the last count in the log that preceded the ledger.
     """
     counted = verdicts if recorded is None else stack([verdicts, recorded.join(verdicts, "delivery_id", "left_anti")])
     logged = last_logged_counts(inputs["count_history"]).selectExpr("source_name", "total_rows AS logged_rows")
     warnings = """
-        IF(structure_errors = '' AND total_rows < coalesce(previous_rows, logged_rows),
+        IF(structure_errors = '' AND total_rows < previous_rows,
            concat_ws(',', nullif(warnings, ''), 'row_count_decrease:total_rows'),
            warnings)"""
     return (
         with_previous_delivery(counted, "total_rows", "previous_rows")
         .where("fatal IS NOT NULL")
         .join(inputs["feeds"].join(logged, "source_name").select("feed_id", "logged_rows"), "feed_id", "left")
+        .withColumn("previous_rows", F.coalesce("previous_rows", "logged_rows"))
         .withColumn("warnings", F.expr(warnings))
         .selectExpr(*verdicts.columns)
     )
@@ -100,29 +109,55 @@ def with_issue_totals(verdicts: DataFrame) -> DataFrame:
 
 
 def all_issues(validations: Iterable[Validation], verdicts: DataFrame) -> DataFrame:
-    """Every error and warning on the validations' rows and, with a null ``row_number``, in ``verdicts``."""
+    """Every error and warning on the validations' rows and, with a null ``row_number``, in ``verdicts``.
+
+    Where the rule alone doesn't tell, the ``field``, ``headers``, counts or ``difference`` at fault are given, both as
+    columns and in the ``message``.
+    """
     shared = ["delivery_id", "feed_id", "errors", "warnings"]
-    on_rows = (validation.rows.selectExpr(*shared, "row_number") for validation in validations)
-    lists = stack([*on_rows, verdicts.selectExpr(*shared)]).where("errors != '' OR warnings != ''")
-    issues = one_row_per_issue(lists, "errors", "warnings")
-    return issues.selectExpr("delivery_id", "feed_id", "row_number", "rule", "field", "severity")
+
+    def on_rows(validation: Validation) -> DataFrame:
+        is_production = validation.kind == "production"
+        difference = "round(component_sum - canada_total_number, 6)" if is_production else "double(NULL)"
+        return validation.rows.selectExpr(*shared, "row_number", f"{is_production} AS wide", f"{difference} AS difference")
+
+    on_deliveries = verdicts.select(*shared, "duplicate_headers", "missing_headers", "previous_rows", "total_rows")
+    lists = stack([*map(on_rows, validations), on_deliveries]).where("errors != '' OR warnings != ''")
+    issues = one_row_per_issue(lists, "errors", "warnings").selectExpr(
+        "delivery_id",
+        "row_number",
+        "rule",
+        f"IF(wide OR rule IN {sql_list(FIELD_RULES)}, field, '') AS field",
+        "feed_id",
+        "severity",
+        "CASE rule WHEN 'duplicate_headers' THEN duplicate_headers WHEN 'missing_headers' THEN missing_headers END AS headers",
+        *(f"IF(rule = 'row_count_decrease', {name}, NULL) AS {name}" for name in ("previous_rows", "total_rows")),
+        "IF(rule = 'canada_total_reconciliation', difference, NULL) AS difference",
+    )
+    return issues.select("*", message())
 
 
 def count_by_rule(issues: DataFrame) -> DataFrame:
-    """Per delivery and rule: the issues, the rows they concern, and the first of those rows as examples.
+    """Per delivery and rule: the issues, the rows they concern, the first of those rows, and the distinct ``messages``.
 
-    Rows are gathered slice by slice, so a rule that fails throughout a huge delivery never fills one task.
+    Rows are gathered slice by slice, so a rule that fails throughout a huge delivery never fills one task. A rule
+    has at most one message per field or per month.
     """
     group = ["delivery_id", "feed_id", "rule", "severity"]
     first_rows = f"slice(sort_array(flatten(collect_list(examples))), 1, {EXAMPLE_ROWS_PER_RULE})"
     return (
         issues.groupBy(*group, F.expr(f"row_number DIV {ROWS_PER_SLICE} AS slice_no"))
-        .agg(F.expr("count(*) AS issues"), F.expr("sort_array(collect_set(row_number)) AS row_numbers"))
+        .agg(
+            F.expr("count(*) AS issues"),
+            F.expr("sort_array(collect_set(row_number)) AS row_numbers"),
+            F.expr("collect_set(message) AS messages"),
+        )
         .selectExpr("*", "size(row_numbers) AS rows", f"slice(row_numbers, 1, {EXAMPLE_ROWS_PER_RULE}) AS examples")
         .groupBy(*group)
         .agg(
             F.expr("sum(issues) AS issue_count"),
             F.expr("sum(rows) AS row_count"),
             F.expr(f"nullif(array_join(CAST({first_rows} AS array<string>), ','), '') AS example_rows"),
+            F.expr("sort_array(array_distinct(flatten(collect_list(messages)))) AS messages"),
         )
     )

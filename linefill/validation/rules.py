@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WARNING_RULES = ("row_count_decrease", "report_date_assumed", "canada_total_reconciliation")
+# The rules on a throughput row's measures, whose issues name their column.
+FIELD_RULES = (
+    "latitude", "longitude", "throughput", "volume_metric", "capacity_metric", "available_capacity", "reason_for_variance"
+)
 
 MESSAGES = {
     "file_missing": "The file never came.",
@@ -120,6 +124,12 @@ def one_row_per_issue(rows: DataFrame, *issue_columns: str) -> DataFrame:
 
 
 def message() -> Column:
-    """The sentence that explains the ``rule`` of a row."""
+    """The sentence that explains an issue's ``rule``, followed by whichever of its details are set."""
     cases = " ".join(f"WHEN '{rule}' THEN '{text}'" for rule, text in MESSAGES.items())
-    return F.expr(f"CASE rule {cases} END AS message")
+    details = (
+        "'Column: ' || nullif(field, '') || '.'",
+        "'Headers: ' || headers || '.'",
+        "'The count fell from ' || previous_rows || ' to ' || total_rows || '.'",
+        "IF(difference IS NULL, NULL, format_string('Components minus total: %.6f.', difference))",
+    )
+    return F.expr(f"concat_ws(' ', CASE rule {cases} END, {', '.join(details)}) AS message")

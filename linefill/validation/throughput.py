@@ -4,7 +4,7 @@ A file mixes product rows with *helper rows*, which summarize them. Helper rows
 key, but are exempt from the checks of direction, trade type, position and measures.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,8 @@ from linefill.functions.text import is_plainly_tidy, tidy
 from linefill.ledger import current
 from linefill.operators.keys import repeated_keys
 from linefill.operators.projection import with_columns_once
-from linefill.operators.slices import join_by_slice
+from linefill.operators.skew import is_broadcastable, possibly_among, salted_join
+from linefill.operators.slices import join_by_slice, mark_by_slice
 from linefill.sources.tables import Inputs
 from linefill.storage.scratch import materialize
 from linefill.validation.result import Validation, row_digest, tally
@@ -34,11 +35,15 @@ from linefill.validation.rules import (
 )
 from linefill.vocabulary import DIRECTIONS, PRODUCTS, THROUGHPUT_HEADERS, THROUGHPUT_MEASURES, TRADE_TYPES
 
-SOURCE_COLUMNS = tuple(THROUGHPUT_HEADERS)
+SOURCE_COLUMNS = (*THROUGHPUT_HEADERS, "extra_columns")
 # No two rows of a delivery may agree in all of these. Dates compare as text, so 2024-3-1 differs from 2024-03-01.
 UNIQUE_KEY = ("date_label", "pipeline_label", "key_point_label", "product_label", "keyed_trade_type")
 _DELIVERY_KEY = ["delivery_id", *UNIQUE_KEY]
 
+# Stores the judged rows of the given deliveries, and returns a scan of them.
+RowStore = Callable[[DataFrame, DataFrame], DataFrame]
+
+_REPEATED_HEADERS = "array_distinct(filter(headers, header -> size(array_remove(headers, header)) < size(headers) - 1))"
 STRUCTURE_RULES = (
     Rule("duplicate_headers", "headers", "size(array_distinct(headers)) < size(headers)"),
     Rule("missing_headers", "headers", "size(array_except(required_headers, headers)) > 0"),
@@ -137,7 +142,12 @@ def screen_deliveries(inputs: Inputs) -> DataFrame:
         .join(sizes, "delivery_id", "left")
         .fillna({"delivered_rows": 0})
         .withColumn("structure_errors", structure_errors(STRUCTURE_RULES))
-        .selectExpr("* EXCEPT (headers, required_headers)", "structure_errors != '' AS fatal")
+        .selectExpr(
+            "* EXCEPT (headers, required_headers)",
+            "structure_errors != '' AS fatal",
+            f"array_join({_REPEATED_HEADERS}, ', ') AS duplicate_headers",
+            "array_join(array_except(required_headers, headers), ', ') AS missing_headers",
+        )
     )
 
 
@@ -184,8 +194,8 @@ def duplicate_keys(rows: DataFrame) -> DataFrame:
 def judge_rows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
     """The rows of the given screened deliveries with their values and ``errors``. No copy of a repeated key passes."""
     rows = rows_of(inputs, deliveries)
-    errors = "IF(copies IS NULL, errors, concat_ws(',', nullif(errors, ''), 'duplicate_key:key'))"
-    return with_errors(rows).join(duplicate_keys(rows), _DELIVERY_KEY, "left").withColumn("errors", F.expr(errors))
+    errors = "IF(is_copy, concat_ws(',', nullif(errors, ''), 'duplicate_key:key'), errors)"
+    return _with_errors_and_copies(rows).withColumn("errors", F.expr(errors))
 
 
 def accepted_rows(inputs: Inputs, deliveries: DataFrame, needed: str | None = None) -> DataFrame:
@@ -197,19 +207,35 @@ def accepted_rows(inputs: Inputs, deliveries: DataFrame, needed: str | None = No
     rows = rows_of(inputs, deliveries)
     if needed:
         rows = with_labels(rows).where(needed).drop(*_labels(), "is_helper", "keyed_trade_type")
-    return with_errors(rows).where("errors = ''").join(duplicate_keys(rows), _DELIVERY_KEY, "left_anti")
+    return _with_errors_and_copies(rows).where("errors = '' AND NOT is_copy")
+
 
+def validate(inputs: Inputs, keep: Sequence[str] = SOURCE_COLUMNS, store: RowStore | None = None) -> Validation:
+    """Judge every throughput delivery. Beside their issues, rows hold the source or judged columns in ``keep``.
 
-def validate(inputs: Inputs, keep: Sequence[str] = SOURCE_COLUMNS) -> Validation:
-    """Judge every throughput delivery. Beside their issues, rows hold the source or judged columns in ``keep``."""
+    They are written once: by ``store``, or else to a scratch table.
+    """
     screened = materialize(screen_deliveries(inputs))
     judged = judge_rows(inputs, screened.where("NOT fatal")).select("*", row_digest(SOURCE_COLUMNS))
     identity = ["delivery_id", "row_number", "feed_id"]
-    rows = materialize(judged.selectExpr(*identity, *keep, "errors", "'' AS warnings", "digest"))
+    rows = judged.selectExpr(*identity, *keep, "errors", "'' AS warnings", "digest")
+    rows = store(rows, screened) if store else materialize(rows)
     verdicts = tally(screened, rows).selectExpr("*", "structure_errors AS errors", "'' AS warnings")
     return Validation("throughput", SOURCE_COLUMNS, rows, materialize(verdicts))
 
 
+def _with_errors_and_copies(rows: DataFrame) -> DataFrame:
+    """``with_errors`` and ``is_copy``. Repeated keys that are too many to broadcast are first turned into row numbers,
+    from the key's columns alone, so that whole rows are never shuffled by their key.
+    """
+    repeated = duplicate_keys(rows).select(*_DELIVERY_KEY, "copies")
+    if is_broadcastable(repeated):
+        return with_errors(rows).join(repeated, _DELIVERY_KEY, "left").selectExpr("*", "copies IS NOT NULL AS is_copy")
+    keys = materialize(possibly_among(with_labels(rows).select(*_DELIVERY_KEY, "_slice", "row_number"), repeated, _DELIVERY_KEY))
+    copies = salted_join(keys, repeated, _DELIVERY_KEY, ["row_number"], "left_semi")
+    return with_errors(mark_by_slice(rows, copies, "is_copy"))
+
+
 _LABEL_MEANINGS = (
     "IF(report_style = 'system_row', key_point_label = 'system', product_label IN ('', 'total')) AS is_helper",
     "IF(report_style = 'benchmark_point', trade_type_label, '') AS keyed_trade_type",

@@ -42,10 +42,13 @@ def conclude(screened: DataFrame, error: Rule, warning: Rule | None = None) -> D
 
 def _with_structure_errors(inputs: Inputs, layout: SheetLayout) -> DataFrame:
     required = f"array{sql_list(layout.headers.values())}"
-    incomplete = Rule("missing_headers", "headers", f"size(array_except({required}, names)) > 0")
+    absent = f"array_except({required}, names)"
+    in_order = f"sort_array({absent})" if layout.kind == "rail" else absent
+    incomplete = Rule("missing_headers", "headers", f"size({absent}) > 0")
     return (
         deliveries_of_kind(inputs, layout.kind)
         .withColumn("names", header_names("headers", layout.kind))
         .withColumn("structure_errors", structure_errors([incomplete]))
+        .withColumn("missing_headers", F.expr(f"array_join({in_order}, ', ')"))
         .drop("headers", "names")
     )

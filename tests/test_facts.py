@@ -1,8 +1,6 @@
 """The fact tables against figures worked out by hand."""
 
-import csv
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -11,8 +9,9 @@ from linefill.facts.staged import StagedFiles
 from linefill.facts.workbooks import BITUMEN_AS_HEAVY
 from linefill.plans import publishing
 from linefill.storage.outputs import Outputs
-from tests.building import ANNUAL_SHEET, InputFolder, flow_row, helper_row, instant
-from tests.comparing import assert_same_rows, keyed, tuples
+from linefill.validation.rail import RECENT_DELIVERIES
+from tests.building import ANNUAL_SHEET, InputFolder, flow_row, helper_row, instant, rail_row
+from tests.comparing import assert_same_rows, csv_rows, keyed, tuples
 
 NOW = instant("2026-10-05T12:00")
 LIGHT = {"product": "domestic light"}
@@ -70,8 +69,7 @@ CASES = {
 
 
 def exported(output_dir, name):
-    parts = sorted(Path(output_dir, "exports", name).glob("load=1/*.csv"))
-    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    return csv_rows(f"{output_dir}/exports/{name}")
 
 
 @pytest.fixture(scope="module")
@@ -158,3 +156,33 @@ def test_production_keeps_zeros_and_takes_other_categories(spark, folder, output
     assert len(exported(output_dir, "production")) == 2
     lineage = Outputs(spark, output_dir).table("source_metadata").read()
     assert tuples(lineage.select("run_id", "report_sheet", "assumed")) == [("first", ANNUAL_SHEET, False)]
+
+
+def test_an_export_holds_each_current_row_once(spark, folder, output_dir):
+    line = folder.line()
+    for day, rate in ((1, "1"), (2, "2")):
+        folder.deliver(line, [flow_row(7, throughput=rate), flow_row(8, throughput=rate)], f"2026-09-0{day}")
+        publishing.flow_monthly(spark, folder.save(), output_dir)
+    assert [(row["date"], row["throughput_m3_d"]) for row in exported(output_dir, "flow")] == [
+        ("2026-08-01", "2000.0"),
+        ("2026-07-01", "2000.0"),
+    ]
+
+
+@pytest.mark.parametrize("name", ["flow", "capacity"])
+def test_feeds_that_are_unstaged_or_behind_are_staged_before_publishing(spark, folder, output_dir, name):
+    for _ in range(2):
+        folder.deliver(folder.line(), [flow_row()])
+    getattr(publishing, f"stage_{name}")(spark, folder.save(), output_dir, source_name="source_1")
+    newer = folder.deliver(1, [flow_row()], "2026-09-20")
+    published = getattr(publishing, f"{name}_from_staged")(spark, folder.save(), output_dir)
+    assert keyed(published, "feed_id", "delivery_id") == {1: newer, 2: 2}
+
+
+def test_rail_exports_go_back_past_any_number_of_fatal_workbooks(spark, folder):
+    troubled, sound = folder.feed("rail"), folder.feed("rail")
+    for day in range(1, RECENT_DELIVERIES + 4):
+        folder.deliver(troubled, [rail_row("2025", "May", str(day) if day <= 2 else "n/a")], f"2026-09-{day:02}")
+        folder.deliver(sound, [rail_row("2025", "May", str(day))], f"2026-09-{day:02}")
+    rows = publishing.rail_exports_monthly(spark, folder.save())
+    assert keyed(rows, "feed_id", "volume_m3_per_day") == {troubled: 2, sound: RECENT_DELIVERIES + 3}

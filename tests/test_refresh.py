@@ -5,15 +5,15 @@ from pathlib import Path
 import pytest
 
 from linefill.facts.published import FACT_MEASURES
-from linefill.facts.store import PublishedFacts
+from linefill.facts.store import PublishedFacts, read_lineage
 from linefill.plans import refresh
 from linefill.plans.lineage import append_retrieval_ledger
 from linefill.storage.outputs import Outputs
 from linefill.streaming.ingest import stream_ingest_files
 from linefill.validation.records import ValidationRecords
-from linefill.vocabulary import SOURCE_KINDS
+from linefill.vocabulary import RAIL_SHEET, SOURCE_KINDS
 from tests import plain_readers
-from tests.building import ANNUAL_SHEET, csv_bytes, flow_row, production_row, rail_row, workbook
+from tests.building import ANNUAL_SHEET, csv_bytes, flow_row, instant, production_row, rail_row, workbook
 from tests.comparing import assert_same_rows, defined, keyed, stored_files, tuples
 
 
@@ -71,6 +71,24 @@ def test_a_stopped_refresh_resumes_without_lost_or_doubled_rows(spark, folder, o
     assert keyed(lineage, "delivery_id", "run_id") == {2: "first", 3: "first", 5: "second", 6: "second"}
 
 
+def test_late_entries_and_labels_leave_what_a_fresh_run_would(spark, folder, output_dir):
+    add_run(folder, "first", "2026-09-01", 1000)
+    add_run(folder, "second", "2026-09-02", 2000)
+    lone, relabelled = folder.line(basin_id=2), folder.feed("rail", basin_id=3)
+    folder.deliver(lone, [flow_row(throughput="9")], run_id="only")
+    undated = folder.deliver(relabelled, [rail_row("2025", "May", "1")], run_id="undated")
+    refresh.full_refresh(spark, folder.save(), output_dir, stage="transform")
+
+    folder.deliver(1, [], "2026-09-02", run_id="second", headers=None)
+    folder.deliver(lone, [], run_id="only")
+    folder.cell(undated, RAIL_SHEET.sheet, "Last updated 2025-07-04")
+    refresh.full_refresh(spark, folder.save(), output_dir, stage="transform")
+    assert published_rates(spark, output_dir) == [1000] * 4
+    outputs = Outputs(spark, output_dir)
+    assert keyed(PublishedFacts(outputs).read("rail"), "feed_id", "source_last_updated")[relabelled] == instant("2025-07-04")
+    assert keyed(read_lineage(outputs), "delivery_id", "assumed")[undated] is False
+
+
 def test_a_single_run_is_compared_with_the_recorded_counts(spark, folder, output_dir):
     line = folder.line()
     folder.deliver(line, [flow_row(7), flow_row(8)], "2026-09-01", run_id="first")

@@ -1,18 +1,20 @@
 """Properties of the plans that decide whether they hold up on large, skewed data."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from linefill.facts.published import current_capacity, current_flow
 from linefill.operators.keys import with_group_values
+from linefill.operators.skew import balanced_join, possibly_among
 from linefill.operators.slices import join_by_slice
 from linefill.plans import analysis, validation
 from linefill.sources.tables import Inputs
 from linefill.validation import production, throughput
 from tests.building import flow_row
-from tests.comparing import assert_as_defined
+from tests.comparing import assert_as_defined, tuples
 
 LARGEST_COMPILED_METHOD = 8000
 
@@ -53,6 +55,27 @@ def test_a_huge_group_of_copies_is_judged_without_broadcasts(never_broadcasting,
     assert_as_defined(quarantined, "quarantine_throughput", input_dir)
 
 
+def test_whole_rows_are_shuffled_once_and_only_those_of_current_deliveries(never_broadcasting, data_dir, explain):
+    inputs = Inputs(never_broadcasting, data_dir)
+    flow = current_flow(inputs)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", explain(flow))
+    assert sum("latitude#" in columns for columns in shuffled) == 1
+    assert_as_defined(flow, "unstamped_flow_monthly", data_dir)
+
+    rows, current = inputs["throughput_rows"], throughput.current_deliveries(inputs)
+    assert "_bits" in explain(throughput.rows_of(inputs, current))
+    assert possibly_among(rows, current, ["delivery_id"]).count() == rows.join(current, "delivery_id").count() < rows.count()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_balanced_join_spreads_a_hot_key_and_changes_no_result(never_broadcasting, how):
+    rows = never_broadcasting.range(30_000).selectExpr("IF(id % 3 = 0, nullif(id % 999, 9), id % 3) AS key", "id")
+    lookup = never_broadcasting.range(2, 500).selectExpr("int(id) AS key", "-id AS value")
+    joined = tuples(balanced_join(rows, lookup, ["key"], how).withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in joined) == Counter(tuples(rows.join(lookup, "key", how)))
+    assert max(Counter(row[-1] for row in joined).values()) < len(joined) / 3
+
+
 def test_group_values_reach_a_hot_key_in_several_tasks(never_broadcasting):
     never_broadcasting.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     never_broadcasting.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")

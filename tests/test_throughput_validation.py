@@ -11,11 +11,11 @@ from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.validation import throughput
 from linefill.validation.records import ValidationRecords
-from linefill.validation.result import all_issues
+from linefill.validation.result import all_issues, all_verdicts
 from linefill.validation.rules import MESSAGES
 from linefill.vocabulary import CONTRACT_VERSION
 from tests.building import HEADERS, LINE, InputFolder, flow_row, helper_row
-from tests.comparing import assert_as_defined, keyed, stored_files, tuples
+from tests.comparing import csv_rows, assert_as_defined, keyed, stored_files, tuples
 
 # Case -> (reporting style, the row, the rules it breaks).
 ROW_CASES = {
@@ -59,7 +59,7 @@ def broken_rules(spark, tmp_path_factory):
     folder = InputFolder(tmp_path_factory.mktemp("cases"))
     ids = {case: folder.deliver(folder.line(style), [row]) for case, (style, row, _) in ROW_CASES.items()}
     validation = throughput.validate(Inputs(spark, folder.save()))
-    issues = tuples(all_issues([validation], validation.verdicts).select("delivery_id", "rule"))
+    issues = tuples(all_issues([validation], all_verdicts([validation])).select("delivery_id", "rule"))
     return {case: sorted(rule for found_in, rule in issues if found_in == ids[case]) for case in ROW_CASES}
 
 
@@ -101,18 +101,17 @@ def test_records_are_complete_and_written_once(spark, folder, output_dir):
     validate_throughput(spark, folder.save(), output_dir)
     records = ValidationRecords(Outputs(spark, output_dir))
 
-    accepted = records.manifest.read(records.accepted["throughput"])
-    assert keyed(accepted, "delivery_id", "key_point") == {dirty: " Padded\n", clean: "ex-Border"}
-    quarantine = records.quarantine["throughput"]
-    quarantined = records.quarantine_manifest.read(quarantine)
-    assert keyed(quarantined, "delivery_id", "product", "rules") == {dirty: ('24" sludge, "wet"', "product")}
-    assert [path.name for path in Path(quarantine.path).glob(f"*/feed_id={line}/*")] == [f"delivery_id={dirty}"]
-
+    assert keyed(records.accepted("throughput"), "delivery_id", "key_point") == {dirty: " Padded\n", clean: "ex-Border"}
     lines = (line for path in Path(records.reports.path).rglob("*.json") for line in path.read_text().splitlines())
     reports = {report["delivery_id"]: report for report in map(json.loads, lines)}
     counts = {delivery_id: report["issue_counts"] for delivery_id, report in reports.items()}
     assert counts == {dirty: {"product": 1}, clean: {"row_count_decrease": 1}, fatal: {"file_unreadable": 1}}
     assert reports[dirty]["issues"][0]["example_rows"] == "3"
+    assert "from 2 to 1" in reports[clean]["issues"][0]["messages"][0]
+    assert keyed(spark.read.parquet(reports[dirty]["accepted_path"]), "delivery_id", "row_number") == {dirty: 2, clean: 2}
+    (quarantined,) = csv_rows(reports[dirty]["quarantine_path"])
+    assert (quarantined["product"], quarantined["rules"]) == ('24" sludge, "wet"', "product")
+    assert reports[clean]["quarantine_path"] is None
     assert reports[dirty]["retrieved_at"] == "2026-09-01T00:00:00.000000+00:00"
     assert (reports[fatal]["contract_version"], reports[fatal]["validator_version"]) == (CONTRACT_VERSION, __version__)
 
@@ -131,9 +130,8 @@ def test_a_rerun_replaces_only_its_own_quarantine(spark, folder, output_dir):
     folder.tables["feed_contracts"][0]["key_points"].append("New point")
     folder.tables["deliveries"].pop()
     assert quarantine_throughput(spark, folder.save(), output_dir).isEmpty()
-    records = ValidationRecords(Outputs(spark, output_dir))
-    quarantined = records.quarantine_manifest.read(records.quarantine["throughput"])
-    assert keyed(quarantined, "delivery_id", "rules") == {other: "throughput"}
+    quarantined = csv_rows(f"{output_dir}/quarantine/throughput")
+    assert [(row["delivery_id"], row["rules"]) for row in quarantined] == [(str(other), "throughput")]
 
 
 def test_repairs_count_code_points_and_prefer_the_smallest(spark, folder):

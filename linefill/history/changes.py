@@ -13,6 +13,8 @@ from linefill.facts.flow import NATURAL_KEY
 from linefill.functions.numbers import CUBIC_METRES_PER_SOURCE_UNIT
 from linefill.ledger import DELIVERY_ORDER, DELIVERY_POSITION, with_previous_delivery
 from linefill.operators.keys import stack
+from linefill.operators.skew import balanced_join
+from linefill.storage.scratch import materialize
 from linefill.validation.throughput import UNIQUE_KEY
 
 CAPACITY_KEY = ("feed_id", "date", "capacity_basis")
@@ -37,11 +39,12 @@ def compare_snapshots(
     step = ["feed_id", "delivery_id", "previous_delivery_id", "retrieved_at"]
     roles = steps.selectExpr(*step, "stack(2, delivery_id, true, previous_delivery_id, false) AS (snapshot_id, is_new)")
     snapshots = rows.selectExpr("delivery_id AS snapshot_id", *key, *measures, f"{preference} AS preference")
+    snapshots = materialize(snapshots)
     aggregates = ["bool_or(is_new) AS in_new", "bool_or(NOT is_new) AS in_old"]
     for measure in measures:
         aggregates.append(f"min_by({measure}, preference) FILTER (WHERE is_new) AS new_{measure}")
         aggregates.append(f"min_by({measure}, preference) FILTER (WHERE NOT is_new) AS old_{measure}")
-    return snapshots.join(roles, "snapshot_id").groupBy(*step, *key).agg(*map(F.expr, aggregates))
+    return balanced_join(snapshots, roles, ["snapshot_id"]).groupBy(*step, *key).agg(*map(F.expr, aggregates))
 
 
 def flow_changes(product_flows: DataFrame, steps: DataFrame) -> DataFrame:

@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from linefill.facts.published import FACT_MEASURES, summarize_facts
 from linefill.ledger import DELIVERY_POSITION
+from linefill.operators.skew import balanced_join
 from linefill.storage.outputs import Outputs
 
+# The terms of a contract that decide which rows are accepted, and what they count for.
+_TERMS = "to_json(struct(report_style, contract_company, contract_pipeline, key_points, benchmark_point))"
+
 
 class CumulativeTable:
     """A table in which each feed's rows result from all its deliveries so far, taken in order.
 
     For each feed, the manifest holds the last delivery taken in and a fingerprint of all deliveries up to it. If a
-    late ledger entry or late rows change that past, the feed is rebuilt from its first delivery.
+    late ledger entry, late rows or a corrected contract change that past, the feed is rebuilt from its first delivery.
     """
 
     def __init__(self, outputs: Outputs, name: str):
@@ -33,7 +37,16 @@ class CumulativeTable:
 
     def rows_to_continue(self, pending: DataFrame) -> DataFrame | None:
         """The stored rows on which the given pending deliveries build; none before the first load."""
-        return self.read().join(pending.where("continues"), "feed_id", "left_semi") if self.manifest.exists() else None
+        continuing = pending.where("continues").select("feed_id").distinct()
+        return balanced_join(self.read(), continuing, ["feed_id"], "left_semi") if self.manifest.exists() else None
+
+    def empty_feeds_without(self, deliveries: DataFrame) -> None:
+        """Remove the rows of the feeds that no longer have any of the usable ``deliveries``."""
+        if self.manifest.exists():
+            gone = self.manifest.entries().where("fingerprint IS NOT NULL").join(deliveries, "feed_id", "left_anti")
+            if not gone.isEmpty():
+                entries = gone.selectExpr("feed_id", "reached", "bigint(NULL) AS fingerprint")
+                self.manifest.replace(entries, {self.rows: self.read().limit(0)})
 
     def store(self, rows: DataFrame, taken_in: DataFrame, deliveries: DataFrame) -> None:
         """Replace the rows of the feeds for which ``taken_in``, a part of all ``deliveries``, has been applied."""
@@ -50,7 +63,7 @@ class CumulativeTable:
             deliveries.join(reached.select("feed_id", "reached"), "feed_id")
             .where(f"{DELIVERY_POSITION} <= reached")
             .groupBy("feed_id", "reached")
-            .agg(F.expr("bit_xor(xxhash64(delivery_id, delivered_rows)) AS fingerprint"))
+            .agg(F.expr(f"bit_xor(xxhash64({DELIVERY_POSITION}, delivered_rows, {_TERMS})) AS fingerprint"))
         )
 
 

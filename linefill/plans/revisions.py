@@ -14,6 +14,7 @@ from linefill.history import changes
 from linefill.history.loads import CumulativeTable, FactArchive
 from linefill.ledger import DELIVERY_ORDER, latest_per_feed
 from linefill.operators.keys import latest_per_key
+from linefill.operators.skew import balanced_join
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
@@ -37,9 +38,10 @@ def upsert_flow_facts(spark: SparkSession, input_dir: str, output_dir: str | Non
     """
     inputs, table = Inputs(spark, input_dir), CumulativeTable(Outputs(spark, output_dir), "merged_flow")
     deliveries = throughput.usable_deliveries(inputs)
+    table.empty_feeds_without(deliveries)
     backlog = materialize(table.pending(deliveries))
-    arriving = _product_flows(inputs, backlog).join(backlog.select(*DELIVERY_ORDER), "delivery_id")
-    arriving = materialize(arriving.select("feed_id", *NATURAL_KEY, *DELIVERY_ORDER, "row_number", "throughput_m3_d"))
+    arriving = _product_flows(inputs, backlog)
+    arriving = materialize(arriving.select("feed_id", *NATURAL_KEY, "delivery_id", "row_number", "throughput_m3_d"))
 
     first, last = backlog.selectExpr("min(unix_micros(retrieved_at))", "max(unix_micros(retrieved_at))").first()
     if first is not None:
@@ -48,8 +50,8 @@ def upsert_flow_facts(spark: SparkSession, input_dir: str, output_dir: str | Non
         cutoffs = [] if table.manifest.exists() else [0]
     for cutoff in cutoffs:
         due = materialize(table.pending(deliveries).where(f"unix_micros(retrieved_at) <= {cutoff}"))
-        merged = changes.merge_flows(table.rows_to_continue(due), arriving.join(due, "delivery_id", "left_semi"))
-        table.store(merged, due, deliveries)
+        rows_due = balanced_join(arriving, due.select(*DELIVERY_ORDER), ["delivery_id"])
+        table.store(changes.merge_flows(table.rows_to_continue(due), rows_due), due, deliveries)
     return table.read().selectExpr(
         "feed_id", *NATURAL_KEY, "throughput_m3_d",
         "first_delivery_id", "delivery_id AS last_delivery_id", "revisions",
@@ -66,7 +68,8 @@ def load_facts_by_run(
     for deliveries in (usable, latest_per_feed(usable)):
         runs = deliveries.select("delivery_id", "run_id")
         facts = sources.facts(deliveries, inputs["feed_contracts"])
-        archive.load(deliveries, {name: outputs.stamp(rows.join(runs, "delivery_id")) for name, rows in facts.items()})
+        with_runs = {name: balanced_join(rows, runs, ["delivery_id"]) for name, rows in facts.items()}
+        archive.load(deliveries, {name: outputs.stamp(rows) for name, rows in with_runs.items()})
     return (
         summarize_facts(archive.read())
         .join(archive.manifest.entries(), "delivery_id")
@@ -84,6 +87,7 @@ def capacity_versions(spark: SparkSession, input_dir: str, output_dir: str | Non
     """
     inputs, table = Inputs(spark, input_dir), CumulativeTable(Outputs(spark, output_dir), "capacity_versions")
     deliveries = throughput.usable_deliveries(inputs)
+    table.empty_feeds_without(deliveries)
     pending = table.pending(deliveries).select("delivery_id", "continues")
     steps = materialize(changes.consecutive(deliveries).join(pending, "delivery_id"))
     if not (table.manifest.exists() and steps.isEmpty()):

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files, rows and ledger entries arrive.
 
-Each job takes in what its input table has gained since the last run with the same ``output_dir``, in several
-batches, and returns the stored result. A batch that Spark replays after a stop changes nothing twice.
+Each job first captures what its input table has gained since the last run with the same ``output_dir`` (see
+``journal``), streams that in bounded batches, and returns the stored result. A batch that Spark replays after a
+stop changes nothing twice.
 """

@@ -14,7 +14,8 @@ from linefill.operators.keys import stack
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
-from linefill.streaming.runner import DEFAULT_BATCHES, TableFollower
+from linefill.streaming.journal import DEFAULT_BATCHES, Journal
+from linefill.streaming.runner import catch_up
 from linefill.validation import throughput
 
 
@@ -37,8 +38,7 @@ def stream_publish_capacity(
         )
         manifest.replace(newer.select("feed_id", *DELIVERY_ORDER), {table: rows})
 
-    follower = TableFollower(inputs, outputs, "deliveries", ["delivery_id"], batches)
-    follower.run(follower.stream(), publish)
+    catch_up(Journal(inputs, outputs, "deliveries").capture(batches), outputs, publish)
     return manifest.read(table)
 
 
@@ -66,8 +66,7 @@ def stream_utilization_alerts(
             sightings = stack([sightings, manifest.read(table).join(in_service, "feed_id", "left_semi")])
         manifest.replace(in_service, {table: _alerts(sightings, in_service)})
 
-    follower = TableFollower(inputs, outputs, "deliveries", ["delivery_id"], batches)
-    follower.run(follower.stream(), raise_alerts)
+    catch_up(Journal(inputs, outputs, "deliveries").capture(batches), outputs, raise_alerts)
     return manifest.read(table).drop("last_shown")
 
 

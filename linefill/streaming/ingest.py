@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from linefill import intake
 from linefill.facts.published import ValidatedSources
-from linefill.operators.keys import sharing_keys, within_spans
+from linefill.operators.keys import stack
+from linefill.operators.skew import balanced_join
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
-from linefill.streaming.runner import DEFAULT_BATCHES, TableFollower
+from linefill.streaming.journal import DEFAULT_BATCHES, Journal
+from linefill.streaming.runner import catch_up
 from linefill.validation import throughput
 from linefill.validation.records import ValidationRecords
 
+# The rows of one delivery that came in one batch are counted, or set aside, together.
+_PART = ["delivery_id", "batch_id"]
+
 
 def stream_ingest_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
@@ -26,13 +31,13 @@ def stream_ingest_files(
 
     def ingest(landed: DataFrame, _batch_id: int) -> None:
         arrived = intake.as_deliveries(inputs.using(landed_files=landed))
-        validations = ValidatedSources.of(arrived, keep=throughput.SOURCE_COLUMNS)
-        verdicts = ValidationRecords(outputs).write(validations, arrived, compare_counts=False)
+        records = ValidationRecords(outputs)
+        validations = ValidatedSources.of(arrived, keep=throughput.SOURCE_COLUMNS, store=records.store_judged)
+        verdicts = records.write(validations, arrived, compare_counts=False)
         counts = ("total_rows", "passed_rows", "rejected_rows", "fatal")
         files.replace(verdicts.selectExpr("delivery_id AS file_id", "feed_id", *counts), {})
 
-    follower = TableFollower(inputs, outputs, "landed_files", ["file_id"], batches)
-    follower.run(follower.stream(), ingest)
+    catch_up(Journal(inputs, outputs, "landed_files").capture(batches), outputs, ingest)
     return files.entries().drop("load")
 
 
@@ -42,31 +47,39 @@ def stream_validate_throughput(
     """Validate throughput records as they arrive, withdrawing an accepted row when its duplicate turns up later.
 
     No row is ever too late, so what is known of each key can never expire. It is therefore kept as a Parquet table of
-    tallies per batch and key, not in executor state, and a batch recounts only the deliveries it touches. Rows
-    without a ledger entry are set aside.
+    tallies per batch and key, not in executor state, and a batch opens only the tallies of the deliveries it touches.
+    Rows without a ledger entry are set aside, and taken back by the first run that finds one.
     """
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir).below("streams/validate_throughput")
     key_tallies, set_aside = outputs.table("key_tallies"), outputs.table("without_ledger_entry")
-    taken_in, counts = outputs.manifest("batches", "batch_id"), outputs.manifest("counts", "delivery_id")
+    parts, counts = outputs.manifest("parts", *_PART), outputs.manifest("counts", "delivery_id")
     deliveries = materialize(throughput.with_contract(inputs["deliveries"], inputs["feed_contracts"]))
     key = ["delivery_id", *throughput.UNIQUE_KEY]
 
-    def validate(records: DataFrame, batch_id: int) -> None:
+    def take_in(records: DataFrame) -> None:
+        known = deliveries.selectExpr("delivery_id", "true AS counted")
+        entries = materialize(records.select(*_PART).distinct().join(known, "delivery_id", "left"))
         tallies = (
-            throughput.with_errors(records.drop("feed_id").join(deliveries, "delivery_id"))
-            .groupBy(*key)
+            throughput.with_errors(balanced_join(records.drop("feed_id"), deliveries, ["delivery_id"]))
+            .groupBy(*key, "batch_id")
             .agg(F.expr("count(*) AS copies"), F.expr("count_if(errors != '') AS faulty"))
         )
-        tables = {key_tallies: tallies, set_aside: records.join(deliveries, "delivery_id", "left_anti")}
-        stamped = {table: rows.selectExpr("*", f"{batch_id}L AS batch_id") for table, rows in tables.items()}
-        taken_in.replace(spark.range(batch_id, batch_id + 1).toDF("batch_id"), stamped)
-
-        (in_span,) = within_spans(records, "delivery_id")
-        touched = sharing_keys(taken_in.read(key_tallies).where(in_span), records, ["delivery_id"])
-        counts.replace(_count_rows(touched, key), {})
+        strays = balanced_join(records, deliveries, ["delivery_id"], "left_anti")
+        load = parts.stage({key_tallies: tallies, set_aside: strays})
+        so_far = [key_tallies.scan([load], tallies.schema)]
+        if parts.exists():
+            earlier = parts.entries().join(entries.where("counted"), "delivery_id", "left_semi")
+            so_far.append(parts.read(key_tallies, tallies.schema, earlier.join(entries, _PART, "left_anti")))
+        # The counts come first: after a stop between the two steps, the same rows are taken in again.
+        counts.replace(_count_rows(stack(so_far), key), {})
+        parts.commit(load, entries)
 
-    follower = TableFollower(inputs, outputs, "throughput_rows", ["delivery_id", "row_no"], batches)
-    follower.run(follower.stream(), validate)
+    if parts.exists():
+        announced = materialize(parts.entries().where("counted IS NULL").join(deliveries, "delivery_id", "left_semi"))
+        if not announced.isEmpty():
+            take_in(parts.read(set_aside, entries=announced))
+    stream = Journal(inputs, outputs, "throughput_rows").capture(batches)
+    catch_up(stream, outputs, lambda records, batch_id: take_in(materialize(records.withColumn("batch_id", F.lit(batch_id)))))
     return counts.entries().drop("load")
 
 

@@ -11,7 +11,8 @@ from linefill.sources.count_log import usable_lines
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
-from linefill.streaming.runner import DEFAULT_BATCHES, TableFollower
+from linefill.streaming.journal import DEFAULT_BATCHES, Journal
+from linefill.streaming.runner import catch_up
 
 
 def stream_row_count_drift(
@@ -33,7 +34,8 @@ def stream_row_count_drift(
             lines = materialize(stack([known, unseen.where("seen IS NULL OR line_id > seen").drop("seen")]))
         baselines.replace(latest_per_key(lines, ["source_name"], ["line_id"]), {warnings: _drops(lines)})
 
-    TableFollower(inputs, outputs, "count_history", ["line_id"], batches).run_in_order(compare)
+    for stream in Journal(inputs, outputs, "count_history").capture_in_order(batches):
+        catch_up(stream, outputs, compare)
     return warnings.scan(baselines.log.loads()).drop("load")
 
 
@@ -68,13 +70,13 @@ def stream_retrieval_windows(
         )
         weeks.replace(totals, {})
 
-    follower = TableFollower(inputs, outputs, "deliveries", ["delivery_id"], batches)
     per_feed = (
-        follower.stream()
+        Journal(inputs, outputs, "deliveries")
+        .capture(batches)
         .groupBy(F.trunc(utc_date("retrieved_at"), "week").alias("week_start"), "feed_id")
         .agg(F.expr("count(*) AS retrievals"), *(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
     )
-    follower.run(per_feed, roll_up, "update")
+    catch_up(per_feed, outputs, roll_up, "update")
     return weeks.entries().drop("load")
 
 
@@ -90,14 +92,14 @@ def stream_run_completeness(
         touched = sharing_keys(retrievals.entries(changed.schema), retrievals.log.latest(changed.schema), ["run_id"])
         runs.replace(_run_status(touched, inputs["feeds"]), {})
 
-    follower = TableFollower(inputs, outputs, "deliveries", ["delivery_id"], batches)
     per_feed = (
-        follower.stream()
+        Journal(inputs, outputs, "deliveries")
+        .capture(batches)
         .where("run_id IS NOT NULL")
         .groupBy("run_id", "feed_id")
         .agg(F.expr("min(retrieved_at) AS started_at"), F.expr("max(retrieved_at) AS ended_at"))
     )
-    follower.run(per_feed, reassess, "update")
+    catch_up(per_feed, outputs, reassess, "update")
     return runs.entries().drop("load")
 
 

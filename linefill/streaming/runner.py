@@ -1,90 +1,21 @@
-"""Reads an input table as a stream and runs a job on it until it has caught up."""
+"""Runs a streaming job until it has caught up."""
 
-import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from linefill.sources.tables import SCHEMAS, Inputs
 from linefill.storage.outputs import Outputs
-from linefill.storage.scratch import WITHOUT_CHECKSUM_FILES, materialize, path_exists, scratch_scope
+from linefill.storage.scratch import scratch_scope
 
-DEFAULT_BATCHES = 3
 
-BatchHandler = Callable[[DataFrame, int], None]
+def catch_up(
+    stream: DataFrame, outputs: Outputs, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+) -> None:
+    """Pass every batch that the checkpoint in ``outputs`` hasn't seen to ``handle``, then stop."""
 
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
 
-@dataclass(frozen=True)
-class TableFollower:
-    """Follows the input table ``name``, whose rows ``key`` identifies, keeping its progress in ``outputs``."""
-
-    inputs: Inputs
-    outputs: Outputs
-    name: str
-    key: Sequence[str]
-    batches: int = DEFAULT_BATCHES
-
-    def stream(self) -> DataFrame:
-        """The table's rows in no particular order.
-
-        A folder of many files is streamed where it lies. A table of too few files for several batches is first
-        split into an inbox, which later runs top up with the rows it lacks. The first run decides: the checkpoint
-        knows rows only by their files, so a change of source would count them twice.
-        """
-        table = self.inputs[self.name]
-        files = len(table.inputFiles())
-        has_started = path_exists(self.inputs.spark, self._checkpoint)
-        if not self._has_inbox() and (has_started or files >= max(self.batches, 2)):
-            return self._read(self.inputs.path(self.name), math.ceil(files / self.batches))
-        files_per_batch = max(table.rdd.getNumPartitions(), 1)
-        self._deliver(self._not_in_inbox(table).repartitionByRange(self.batches * files_per_batch, *self.key))
-        return self._read(self._inbox, files_per_batch)
-
-    def run(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
-        """Pass every batch that the checkpoint hasn't seen to ``handle``, then stop."""
-
-        def handle_batch(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope():
-                handle(batch, batch_id)
-
-        writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(availableNow=True)
-        writer.option("checkpointLocation", self._checkpoint).start().awaitTermination()
-
-    def run_in_order(self, handle: BatchHandler) -> None:
-        """Like ``run`` on the table's rows, but each batch holds greater values of the numeric key than the last.
-
-        Files have no order of their own, so each stretch of keys enters the inbox only when the last is done.
-        """
-        (key,) = self.key
-        backlog = materialize(self._not_in_inbox(self.inputs[self.name]))
-        bounds = backlog.approxQuantile(key, [step / self.batches for step in range(1, self.batches)], 0.01)
-        stretch = sum(((F.col(key) > bound).cast("int") for bound in bounds), F.lit(0))
-        for number in range(len(bounds) + 1):
-            self._deliver(backlog.where(stretch == number))
-            self.run(self._read(self._inbox), handle)
-
-    @property
-    def _checkpoint(self) -> str:
-        return f"{self.outputs.folder}/checkpoint"
-
-    @property
-    def _inbox(self) -> str:
-        return f"{self.outputs.folder}/inbox"
-
-    def _has_inbox(self) -> bool:
-        return path_exists(self.inputs.spark, self._inbox)
-
-    def _not_in_inbox(self, table: DataFrame) -> DataFrame:
-        if not self._has_inbox():
-            return table
-        delivered = self.inputs.spark.read.schema(SCHEMAS[self.name]).parquet(self._inbox)
-        return table.join(delivered, list(self.key), "left_anti")
-
-    def _deliver(self, rows: DataFrame) -> None:
-        rows.write.options(**WITHOUT_CHECKSUM_FILES).parquet(self._inbox, mode="append")
-
-    def _read(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return self.inputs.spark.readStream.schema(SCHEMAS[self.name]).options(**options).parquet(folder)
+    writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(availableNow=True)
+    writer.option("checkpointLocation", f"{outputs.folder}/checkpoint").start().awaitTermination()

@@ -1,7 +1,7 @@
 """Streams give the batch answer although input arrives late and out of order, and a batch is replayed."""
 
 import json
-from pathlib import Path
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,12 +9,42 @@ from pyspark.errors import StreamingQueryException
 from linefill.cli import jobs
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
-from linefill.streaming.ingest import stream_validate_throughput
-from linefill.streaming.runner import TableFollower
-from tests.building import InputFolder, flow_row
-from tests.comparing import assert_as_defined, keyed
-
-RESUMABLE = [name for name in jobs() if name.startswith("stream_") and name != "stream_ingest_files"]
+from linefill.streaming import capacity, ingest, monitors
+from linefill.streaming.journal import Journal
+from linefill.streaming.runner import catch_up
+from tests.building import InputFolder, csv_bytes, flow_row, instant, raw_workbook
+from tests.comparing import assert_as_defined, assert_same_rows, keyed, tuples
+
+JANUARY, FEBRUARY, MARCH = (date(2026, month, 1) for month in (1, 2, 3))
+SEVENTH, NINTH, TENTH, SUNDAY_NIGHT = (instant(f"2026-09-{day}") for day in ("07", "09", "10", "13T23:59:59"))
+# What each stream must hold after both arrivals, worked out by hand.
+EXPECTED = {
+    "stream_ingest_files": [(1, 1, 2, 1, 1, False), (2, 4, 0, 0, 0, True), (3, 1, 2, 1, 1, False), (4, 2, 0, 0, 0, True)],
+    "stream_validate_throughput": [
+        (1, 3, 0, 2, 1), (2, 1, 0, 0, 1), (3, 2, 0, 0, 2), (4, 1, 0, 0, 1), (5, 1, 1, 0, 0), (6, 1, 0, 0, 1)
+    ],
+    "stream_publish_capacity": [
+        (1, 1, JANUARY, "ex-Border", "key_point", 96_000.0, 100_000.0, 0.96),
+        (1, 1, FEBRUARY, "ex-Border", "key_point", 99_000.0, 100_000.0, 0.99),
+        (3, 6, JANUARY, "ex-Border", "key_point", 10_000.0, 100_000.0, 0.1),
+    ],
+    "stream_utilization_alerts": [
+        (1, JANUARY, "ex-Border", 3, SEVENTH, 0.97, True),
+        (1, FEBRUARY, "ex-Border", 1, NINTH, 0.99, True),
+        (1, MARCH, "ex-Border", 3, SEVENTH, 0.98, False),
+        (2, JANUARY, "ex-Border", 2, NINTH, 0.95, False),
+    ],
+    "stream_row_count_drift": [(1, "source_1", 10, 8), (3, "source_1", 8, 7), (5, "source_1", 9, 0)],
+    "stream_retrieval_windows": [
+        (date(2026, 9, 7), "throughput", 5, 3, 1, 0, 0),
+        (date(2026, 9, 14), "throughput", 1, 1, 0, 1, 1),
+    ],
+    "stream_run_completeness": [
+        ("a", 3, 1, False, "source_2,source_3", SEVENTH, SEVENTH),
+        ("b", 3, 3, True, None, NINTH, TENTH),
+        ("c", 3, 1, False, "source_1,source_3", SUNDAY_NIGHT, SUNDAY_NIGHT),
+    ],
+}
 
 
 def log(folder, *counts):
@@ -29,6 +59,9 @@ def first_arrivals(folder):
     folder.deliver(1, [flow_row(1, throughput="96"), flow_row(2, throughput="99")], "2026-09-09", run_id="b")
     folder.deliver(2, [flow_row(1, throughput="95")], "2026-09-09", run_id="b", run_type="forced")
     log(folder, 10, 8, 8)
+    folder.land(1, csv_bytes([flow_row(1), flow_row(2, product="sludge")]))
+    # This workbook is damaged on purpose.
+    folder.land(folder.feed("rail", basin_id=2), raw_workbook({"Sheet": f'<row r="{"9" * 20}"><c><v>1</v></c></row>'}))
 
 
 def later_arrivals(folder):
@@ -37,24 +70,27 @@ def later_arrivals(folder):
     folder.deliver(2, [flow_row(1, product="sludge")], "2026-09-13T23:59:59", run_id="c")
     folder.deliver(3, [flow_row(1)], "2026-09-10", run_id="b")
     log(folder, 7, 9, 0)
+    folder.land(1, folder.tables["landed_files"][0]["file_bytes"])
+    folder.land(2, None)
 
 
 @pytest.fixture(scope="module")
 def stop_once():
-    """A set of input folders whose stream fails once: after a batch's writes, but before Spark records the batch."""
-    folders, run = set(), TableFollower.run
+    """A set of output folders whose stream fails once: after a batch's writes, but before Spark records the batch."""
+    folders = set()
 
-    def run_until_stopped(follower, stream, handle, *options):
+    def run_until_stopped(stream, outputs, handle, *options):
         def handle_then_stop(batch, batch_id):
             handle(batch, batch_id)
-            if follower.inputs.folder in folders:
-                folders.remove(follower.inputs.folder)
+            if (folder := outputs.folder.partition("/streams/")[0]) in folders:
+                folders.remove(folder)
                 raise InterruptedError
 
-        run(follower, stream, handle_then_stop, *options)
+        catch_up(stream, outputs, handle_then_stop, *options)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(TableFollower, "run", run_until_stopped)
+        for module in (capacity, ingest, monitors):
+            patch.setattr(module, "catch_up", run_until_stopped)
         yield folders
 
 
@@ -69,7 +105,7 @@ def resumed(spark, tmp_path_factory, stop_once, run_ahead):
             return jobs()[job](spark, folder.save(), str(folder.path / "output"), batches=2)
 
         first_arrivals(folder)
-        stop_once.add(str(folder.path))
+        stop_once.add(str(folder.path / "output"))
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             run()
         later_arrivals(folder)
@@ -81,34 +117,40 @@ def resumed(spark, tmp_path_factory, stop_once, run_ahead):
     return run_ahead(stop_and_resume)
 
 
-@pytest.mark.parametrize("job", RESUMABLE)
+@pytest.mark.parametrize("job", [name for name in jobs() if name.startswith("stream_")])
 def test_a_resumed_stream_ends_with_the_batch_answer(job, resumed):
     result, input_dir = resumed[job].result()
-    assert result.num_rows > 0
-    assert_as_defined(result, job, input_dir)
+    assert_same_rows(tuples(result), EXPECTED[job])
+    if job != "stream_ingest_files":
+        assert_as_defined(result, job, input_dir)
 
 
-def test_a_late_duplicate_withdraws_a_row_and_strays_are_set_aside(spark, folder, output_dir):
-    delivery_id = folder.deliver(folder.line(), [flow_row(1), flow_row(2)])
-    folder.add("throughput_rows", **flow_row(), delivery_id=99, feed_id=1, row_no=2)
+def test_a_late_duplicate_withdraws_a_row_and_a_late_ledger_entry_takes_strays_back(spark, folder, output_dir):
+    first = folder.deliver(folder.line(), [flow_row(1), flow_row(2)])
+    folder.add("throughput_rows", **flow_row(), delivery_id=first + 1, feed_id=1, row_no=7)
 
     def counts():
-        result = stream_validate_throughput(spark, folder.save(), output_dir, batches=1)
+        result = ingest.stream_validate_throughput(spark, folder.save(), output_dir, batches=1)
         return keyed(result, "delivery_id", "total_rows", "faulty_rows", "duplicate_rows", "passed_rows")
 
-    assert counts() == {delivery_id: (2, 0, 0, 2)}
-    folder.add("throughput_rows", **flow_row(1, throughput="x"), delivery_id=delivery_id, feed_id=1, row_no=9)
-    assert counts() == {delivery_id: (3, 1, 2, 1)}
-    stored = Outputs(spark, output_dir).below("streams/validate_throughput")
-    strays = stored.manifest("batches", "batch_id").read(stored.table("without_ledger_entry"))
-    assert keyed(strays, "delivery_id", "row_no") == {99: 2}
-
-
-def test_a_folder_of_many_files_is_streamed_where_it_lies_and_only_once(spark, tmp_path, output_dir):
-    inputs, sizes = Inputs(spark, str(tmp_path)), []
-    spark.range(0, 60, numPartitions=6).selectExpr("id AS line_id").write.parquet(inputs.path("count_history"))
-    for batches in (3, 10):
-        follower = TableFollower(inputs, Outputs(spark, output_dir), "count_history", ["line_id"], batches)
-        follower.run(follower.stream(), lambda batch, _: sizes.append(batch.count()))
-    assert sizes == [20, 20, 20]
-    assert not Path(output_dir, "inbox").exists()
+    def strays():
+        stored = Outputs(spark, output_dir).below("streams/validate_throughput")
+        rows = stored.manifest("parts", "delivery_id", "batch_id").read(stored.table("without_ledger_entry"))
+        return keyed(rows, "delivery_id", "row_no")
+
+    assert (counts(), strays()) == ({first: (2, 0, 0, 2)}, {first + 1: 7})
+    folder.add("throughput_rows", **flow_row(1, throughput="x"), delivery_id=first, feed_id=1, row_no=9)
+    late = folder.deliver(1, [flow_row(), flow_row(1)])
+    assert (counts(), strays()) == ({first: (3, 1, 2, 1), late: (3, 0, 2, 1)}, {})
+
+
+def test_rows_are_streamed_once_however_their_table_is_cut_into_files(spark, tmp_path, output_dir):
+    outputs, batches = Outputs(spark, output_dir), []
+    for count, files in ((60, 1), (60, 4), (90, 6), (90, 2)):
+        inputs = Inputs(spark, str(tmp_path))
+        lines = spark.range(0, count, numPartitions=files).selectExpr("id AS line_id")
+        lines.write.parquet(inputs.path("count_history"), mode="overwrite")
+        stream = Journal(inputs, outputs, "count_history").capture(batches=3)
+        catch_up(stream, outputs, lambda batch, _: batches.append([row.line_id for row in batch.collect()]))
+    assert len(batches) == 6
+    assert sorted(line_id for batch in batches for line_id in batch) == list(range(90))

@@ -1,21 +1,19 @@
 """Groups of key points whose flow has the same shape over the year."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linefill.geo.locations import LOCATION
-from linefill.session import concurrently
 from linefill.storage.scratch import materialize
 
 # A point has a profile if every calendar month was reported in at least this many years.
 LEAST_YEARS = 3
-# k-means can settle in a poor grouping, so it starts from each of these seeds and the tightest result is kept.
-SEEDS = (1, 2, 3)
-_PROFILES_PER_TASK = 200_000
+# k-means can settle in a poor grouping. Its starting centres are therefore the best of many trials on the profiles
+# with the lowest hashes, which are all that is collected.
+TRIALS = 300
+TRIAL_PROFILES = 1000
+_MOST_STEPS = 300
 
 
 def seasonal_profiles(product_flows: DataFrame) -> DataFrame:
@@ -35,22 +33,50 @@ def seasonal_profiles(product_flows: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Each point with the ``swing`` of its profile, its ``cluster`` and its ``distance`` from that cluster's mean."""
+    """Each point with the ``swing`` of its profile, its ``cluster`` and its ``distance`` from that cluster's mean.
+
+    Every step of k-means covers all profiles where they lie. Its sums are exact decimals, so the grouping doesn't
+    depend on their order or partitioning.
+    """
     profiles = materialize(profiles.selectExpr("*", "array_max(profile) - array_min(profile) AS swing"))
-    count = profiles.count()
-    if count == 0:
+    sample = profiles.orderBy(F.xxhash64(*LOCATION), *LOCATION).limit(TRIAL_PROFILES).select("profile").collect()
+    if not sample:
         return profiles.selectExpr(*LOCATION, "swing", "0 AS cluster", "0D AS distance")
 
-    profiles = profiles.withColumn("features", array_to_vector("profile"))
-    # Seeding samples by partition, so rows are laid out by their content alone: same input, same grouping.
-    laid_out = profiles.repartition(count // _PROFILES_PER_TASK + 1, *LOCATION).sortWithinPartitions(*LOCATION)
-    learners = (KMeans(predictionCol="cluster", k=clusters, seed=seed, maxIter=300, tol=1e-6) for seed in SEEDS)
-    models = concurrently(profiles.sparkSession, *(partial(learner.fit, laid_out) for learner in learners))
-    assigned = min(models, key=lambda model: round(model.summary.trainingCost, 6)).transform(profiles)
-
-    mean_profile = F.array(*(F.avg(F.col("profile")[month]) for month in range(12)))
-    means = assigned.groupBy("cluster").agg(mean_profile.alias("mean"))
-    squares = "zip_with(profile, mean, (value, centre) -> pow(value - centre, 2))"
-    return assigned.join(means, "cluster").selectExpr(
-        *LOCATION, "swing", "cluster", f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
-    )
+    centres = _starting_centres(np.array([row.profile for row in sample]), clusters)
+    mean = F.array(*(F.avg(F.col("profile")[month].cast("decimal(24,14)")).cast("double") for month in range(12)))
+    for _ in range(_MOST_STEPS):
+        nearest = F.array_min(F.array(*(F.struct(_distance(at), F.lit(number)) for number, at in enumerate(centres))))
+        assigned = profiles.withColumn("cluster", nearest["col2"])
+        means = dict(assigned.groupBy("cluster").agg(mean).collect())
+        before, centres = centres, np.array([means.get(number, at) for number, at in enumerate(centres)])
+        if np.abs(centres - before).max() < 1e-6:
+            break
+    distance = F.array(*map(_distance, centres))[F.col("cluster")]
+    return assigned.select(*LOCATION, "swing", "cluster", distance.alias("distance"))
+
+
+def _distance(centre: np.ndarray) -> Column:
+    return F.expr(f"sqrt({' + '.join(f'pow(profile[{month}] - {value}D, 2)' for month, value in enumerate(centre))})")
+
+
+def _starting_centres(points: np.ndarray, clusters: int) -> np.ndarray:
+    """The tightest result of ``TRIALS`` runs of k-means from centres chosen as by Arthur and Vassilvitskii (2007)."""
+    random = np.random.default_rng(0)
+
+    def squares(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def trial() -> np.ndarray:
+        centres = points[[random.integers(len(points))]]
+        while len(centres) < clusters and (far := squares(centres).min(axis=1)).any():
+            centres = np.vstack([centres, points[random.choice(len(points), p=far / far.sum())]])
+        for _ in range(_MOST_STEPS):
+            members = squares(centres).argmin(axis=1) == np.arange(len(centres))[:, None]
+            members = members[members.any(axis=1)]
+            before, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
+            if np.array_equal(before, centres):
+                break
+        return centres
+
+    return min((trial() for _ in range(TRIALS)), key=lambda centres: squares(centres).min(axis=1).sum())

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ from linefill.facts.capacity import UTILIZATION
 from linefill.models import full_months
 from linefill.models.forecast import forecast_series
 from linefill.models.rail_substitution import fit_rail_substitution
-from linefill.models.seasonal_clusters import cluster_profiles
+from linefill.models.seasonal_clusters import TRIAL_PROFILES, cluster_profiles
 from linefill.plans import modelling
 from tests.comparing import assert_same_rows, defined, keyed, tuples
 
@@ -147,3 +148,22 @@ def test_seasonal_clusters_are_tight_and_stable(spark, data_dir, point_sums):
     rows = [(*key, profile.tolist()) for key, profile in reversed(profiles.items())]
     reordered = spark.createDataFrame(rows, "feed_id bigint, key_point_standard string, profile array<double>")
     assert_same_rows(tuples(cluster_profiles(reordered.repartition(7), 4)), result)
+
+
+def test_clusters_of_shapeless_profiles_come_near_the_best_grouping(spark):
+    points = np.random.default_rng(3).normal(1, 0.2, (9, 12))
+    groupings = np.array(list(product(range(3), repeat=len(points))))[:, None] == np.arange(3)[:, None]
+    explained = ((groupings @ points) ** 2).sum(axis=2) / np.maximum(groupings.sum(axis=2), 1)
+    least = (points**2).sum() - explained.sum(axis=1).max()
+    rows = [(feed_id, "point", profile) for feed_id, profile in enumerate(points.tolist())]
+    profiles = spark.createDataFrame(rows, "feed_id bigint, key_point_standard string, profile array<double>")
+    assert cluster_profiles(profiles, 3).selectExpr("sum(distance * distance)").first()[0] == pytest.approx(least)
+
+
+def test_profiles_beyond_the_trial_sample_count_towards_the_means(spark):
+    noisy = "transform(sequence(0, 11), month -> IF(month = id % 3, 2D, 1D) + hash(id, month) / 1e10) AS profile"
+    profiles = spark.range(0, 3 * TRIAL_PROFILES, numPartitions=4).selectExpr("id AS feed_id", "'p' AS key_point_standard", noisy)
+    points = np.array([profile for *_, profile in sorted(tuples(profiles))])
+    *_, cluster, distance = map(np.array, zip(*sorted(tuples(cluster_profiles(profiles, 3)))))
+    assert (cluster.reshape(-1, 3) == cluster[:3]).all()
+    np.testing.assert_allclose(distance[::3], np.linalg.norm(points[::3] - points[::3].mean(axis=0), axis=1))

@@ -13,6 +13,7 @@ from linefill.plans import (
     analysis,
     estimates,
     files,
+    ingestion,
     lineage,
     maps,
     modelling,
@@ -22,13 +23,13 @@ from linefill.plans import (
     validation,
 )
 from linefill.session import build_session
-from linefill.sources.landing import append_landed_files, scan_landing_folder, scan_layer_files
+from linefill.sources.landing import append_landed_files, scan_landing_folder, scan_layer_files, store_layers
 from linefill.sources.tables import Inputs
 from linefill.streaming import capacity, ingest, monitors
 from linefill.vocabulary import RUN_TYPES
 
 JOB_MODULES = (
-    refresh, validation, publishing, files, lineage, revisions, analysis, maps, estimates, modelling,
+    refresh, ingestion, validation, publishing, files, lineage, revisions, analysis, maps, estimates, modelling,
     ingest, capacity, monitors,
 )
 
@@ -43,6 +44,8 @@ JOB_OPTIONS = {
     "output_dir": {"required": True, "help": "folder of the stored tables"},
     "stage": {"choices": refresh.STAGES, "help": "part of the refresh to run"},
     "run_id": {"help": "the one run to process"},
+    "run_type": {"choices": RUN_TYPES, "help": "how the run was started"},
+    "retrieved_at": {"type": _instant, "help": "time of the run, by default now"},
     "source_name": {"help": "the one feed to process"},
     "transformed_at": {"type": _instant, "help": "time to stamp on rows, by default now"},
     "cutoffs": {"type": date.fromisoformat, "nargs": "+", "help": "days to look back from"},
@@ -79,8 +82,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             landed = scan_landing_folder(inputs["feeds"], options["folder"], options["run_type"], options["run_id"])
             append_landed_files(inputs, landed)
         case "land_layers":
-            layers = scan_layer_files(spark, options["path"], options["feed_id"], options["role"], options["provider"])
-            layers.write.parquet(inputs.path("geo_layers"), mode="append")
+            layer = (options[name] for name in ("path", "feed_id", "role", "provider"))
+            store_layers(inputs, scan_layer_files(spark, *layer, run_type=options["run_type"], run_id=options["run_id"]))
         case job:
             return _run_job(jobs()[job], inputs, options)
     return 0
@@ -113,13 +116,14 @@ def _parser() -> argparse.ArgumentParser:
     command("init", "Create the feeds and contracts of the five preset sources in a new input folder.")
     land = command("land", "Add a folder of downloaded files to the landed files, as one run.")
     land.add_argument("folder", help="folder that holds each feed's file")
-    land.add_argument("--run-type", choices=RUN_TYPES, default="forced")
-    land.add_argument("--run-id", help="a name that no other run has, by default a random one")
     layers = command("land_layers", "Add downloaded GeoJSON files to the map layers of one line.")
     layers.add_argument("path", help="a file, a folder or a glob")
     layers.add_argument("--feed-id", type=int, required=True, help="the line's throughput feed")
     layers.add_argument("--role", choices=("corridor", "facility"), required=True)
     layers.add_argument("--provider", required=True, help="who published the layers")
+    for landing in (land, layers):
+        landing.add_argument("--run-type", choices=RUN_TYPES, default="forced")
+        landing.add_argument("--run-id", help="a name that no other run has, by default a random one")
     for name, job in jobs().items():
         subparser = command(name, inspect.getdoc(job))
         for parameter in inspect.signature(job).parameters:

@@ -1,13 +1,18 @@
 """Jobs that curate map layers and place the reported key points on them."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from linefill.analytics.catalog import describe_lines
 from linefill.facts.flow import IS_EXPORT_OR_MIXED
-from linefill.facts.published import current_product_flows, current_product_flows_and_capacity
+from linefill.facts.published import current_product_flows, current_product_flows_and_capacity, flow_and_capacity_of
 from linefill.functions.coordinates import DEGREES_CRS
 from linefill.functions.labels import with_line_names
 from linefill.geo import locations, shapes
 from linefill.geo.centerlines import derive_centerlines
+from linefill.geo.layer_store import LayerStore
 from linefill.geo.locations import LOCATION
 from linefill.operators.proximity import POSITION, nearest_within
 from linefill.session import concurrently
@@ -15,6 +20,7 @@ from linefill.sources.geojson import FEATURE_KEY, geometry_types, layer_features
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
+from linefill.validation import throughput
 
 # A facility further away than this is no match for a key point.
 FACILITY_REACH_KM = 10
@@ -86,6 +92,42 @@ def curate_facilities(spark: SparkSession, input_dir: str, output_dir: str | Non
     return _stored(facilities, Outputs(spark, output_dir), "facilities")
 
 
+def refresh_layers(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    run_type: str = "forced",
+    retrieved_at: datetime | None = None,
+) -> DataFrame:
+    """Take the served layers, as one run, through the ledger and validation to GeoParquet tables; one row per layer.
+
+    A layer's latest retrieval supersedes its others, whatever the order of the runs, and repeating a run changes
+    nothing. By default the run has a random id and is retrieved now.
+    """
+    inputs, store = Inputs(spark, input_dir), LayerStore(Outputs(spark, output_dir))
+    store.record(inputs["geo_layers"], run_id or str(uuid.uuid4()), run_type, retrieved_at or datetime.now(UTC))
+    store.publish(inputs["feed_contracts"])
+    status = "CASE WHEN missing THEN 'file_missing' WHEN readable THEN 'published' ELSE 'file_unreadable' END AS status"
+    layers = _with_line_names(inputs["geo_layers"].selectExpr("* EXCEPT (geojson)", "geojson IS NULL AS missing"), inputs)
+    return layers.join(store.summary(), "layer_id", "left").fillna(0).selectExpr(
+        "layer_id", "pipeline_id", "provider AS source_name", status, "retrievals", "run_id", "run_type",
+        "date_retrieved_utc", "published_features", "quarantined_features", "position_count",
+    )
+
+
+def line_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the table of lines: each one's id, what is mapped and reported of it, by whom, and its system's utilization."""
+    inputs = Inputs(spark, input_dir)
+    deliveries = throughput.current_deliveries(inputs)
+    (flow, capacity), features = concurrently(
+        spark, lambda: flow_and_capacity_of(inputs, deliveries), lambda: shapes.validate_features(_features(inputs))
+    )
+    lines = materialize(describe_lines(inputs["feed_contracts"], deliveries, flow, capacity, features.where("problem IS NULL")))
+    Outputs(spark, output_dir).export("geo/lines", "parquet").replace(lines)
+    return lines
+
+
 def key_point_locations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the location table of reported key points, flagging duplicates and implausible coordinates."""
     flagged = locations.flag_doubtful(_locations(Inputs(spark, input_dir)))

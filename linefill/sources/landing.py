@@ -4,12 +4,13 @@ import uuid
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefill.sources.tables import Inputs
+from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import path_exists
-from linefill.vocabulary import RUN_TYPES
+from linefill.vocabulary import check_run_type
 
 
 def scan_landing_folder(
@@ -23,19 +24,13 @@ def scan_landing_folder(
 
     A file that isn't there gets null bytes and an empty one zero bytes, so that validation can tell them apart.
     """
-    if run_type not in RUN_TYPES:
-        raise ValueError(f"The run type must be one of {', '.join(RUN_TYPES)}, not {run_type!r}.")
+    run = _run_columns(run_type, run_id, landed_at)
     spark = feeds.sparkSession
     scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     contents = scan.selectExpr("substring_index(path, '/', -1) AS raw_filename", "path", "content")
     # The scan yields no row for an empty file, but the listing that Spark made for it has the name.
     names = {unquote(path.rpartition("/")[2]) for path in scan.inputFiles()}
     listed = spark.createDataFrame([(name, b"") for name in names], "raw_filename string, no_content binary")
-    run = {
-        "landed_at": F.lit(landed_at or datetime.now(UTC)),
-        "run_id": F.lit(run_id or str(uuid.uuid4())),
-        "run_type": F.lit(run_type),
-    }
     return (
         feeds.join(listed, "raw_filename", "left")
         .join(contents, "raw_filename", "left")
@@ -56,12 +51,38 @@ def append_landed_files(inputs: Inputs, landed: DataFrame) -> None:
     landed.write.parquet(path, mode="append")
 
 
-def scan_layer_files(spark: SparkSession, path: str, feed_id: int, geometry_role: str, provider: str) -> DataFrame:
-    """The GeoJSON files at ``path`` (a file, folder or glob) as new ``geo_layers`` rows of one line."""
-    return spark.read.load(path, "binaryFile").select(
-        F.expr(f"shiftrightunsigned(xxhash64('{uuid.uuid4()}', path), 1) AS layer_id"),
-        F.lit(feed_id).cast("bigint").alias("feed_id"),
-        F.lit(geometry_role).alias("geometry_role"),
-        F.lit(provider).alias("provider"),
-        F.expr("try_validate_utf8(CAST(content AS string)) AS geojson"),
+def scan_layer_files(
+    spark: SparkSession, path: str, feed_id: int, geometry_role: str, provider: str, **run: str | datetime | None
+) -> DataFrame:
+    """The GeoJSON files at ``path`` (a file, folder or glob) as ``geo_layers`` rows of one line, with their ``run``.
+
+    A layer's id follows from its line, role, provider and file name, so a file that is fetched again keeps it.
+    """
+    layer = {"feed_id": F.lit(feed_id).cast("bigint"), "geometry_role": F.lit(geometry_role), "provider": F.lit(provider)}
+    columns = layer | _run_columns(**run)
+    return spark.read.load(path, "binaryFile").withColumns(columns).selectExpr(
+        f"shiftrightunsigned(xxhash64({', '.join(layer)}, substring_index(path, '/', -1)), 1) AS layer_id",
+        *columns,
+        "try_validate_utf8(CAST(content AS string)) AS geojson",
     )
+
+
+def store_layers(inputs: Inputs, layers: DataFrame) -> None:
+    """Put layers into the ``geo_layers`` table, each in place of any earlier copy of it."""
+    if layers.groupBy("layer_id").count().where("count > 1").first():
+        raise ValueError("Two of the files have the same name, and so would be the same layer.")
+    if layers.join(inputs.or_empty("geo_layers"), "layer_id", "left_semi").isEmpty():
+        layers.write.parquet(inputs.path("geo_layers"), mode="append")
+    else:
+        stored = inputs.spark.read.schema(layers.schema).parquet(inputs.path("geo_layers"))
+        merged = layers.unionByName(stored.join(layers, "layer_id", "left_anti"))
+        Outputs(inputs.spark, inputs.folder).export("geo_layers.parquet", "parquet").replace(merged)
+
+
+def _run_columns(run_type: str = "forced", run_id: str | None = None, landed_at: datetime | None = None) -> dict[str, Column]:
+    check_run_type(run_type)
+    return {
+        "landed_at": F.lit(landed_at or datetime.now(UTC)),
+        "run_id": F.lit(run_id or str(uuid.uuid4())),
+        "run_type": F.lit(run_type),
+    }

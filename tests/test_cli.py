@@ -11,7 +11,7 @@ from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from tests import building
 from tests.building import flow_row, helper_row
-from tests.comparing import keyed
+from tests.comparing import csv_rows, keyed
 
 BORDER = "International boundary at or near Haskett, Manitoba"
 ROWS = {
@@ -47,6 +47,14 @@ def test_the_preset_sources_go_from_files_to_facts(spark, tmp_path, output_dir):
     }
     assert [facts.read(name).count() for name in ("flow", "production", "rail")] == [3, 7, 1]
 
+    assert main(["ingest_landed_files", *input_dir, "--output-dir", output_dir], spark) == 0
+    assert main(["capacity_monthly", "--input-dir", f"{output_dir}/ledger", "--output-dir", output_dir], spark) == 0
+    assert [(row["pipeline_id"], row[UTILIZATION]) for row in csv_rows(f"{output_dir}/exports/capacity")] == [
+        ("enbridge_mainline", "0.8"),
+        ("keystone", "0.9"),
+        ("trans_mountain", "0.25"),
+    ]
+
 
 def test_missing_and_empty_files_are_told_apart(spark, tmp_path):
     (tmp_path / "keystone.csv").write_bytes(b"")
@@ -58,14 +66,18 @@ def test_missing_and_empty_files_are_told_apart(spark, tmp_path):
         scan_landing_folder(presets.feeds(spark), str(tmp_path), "manual")
 
 
-def test_layer_files_become_rows_with_ids_of_their_own(spark, tmp_path):
-    text = '{\n"type": "FeatureCollection"}'
-    (tmp_path / "line.geojson").write_text(text)
-    command = ["land_layers", f"{tmp_path}/*.geojson", "--input-dir", str(tmp_path / "input")]
-    for _ in range(2):
+def test_a_layer_that_lands_again_replaces_its_earlier_copy(spark, tmp_path):
+    input_dir = tmp_path / "input"
+    for run_id, name in (("first", "route"), ("second", "spur"), ("third", "route")):
+        (tmp_path / f"{name}.geojson").write_text(f'{{\n"from": "{run_id}"}}')
+        command = ["land_layers", f"{tmp_path}/{name}.*", "--input-dir", str(input_dir), "--run-id", run_id]
         assert main([*command, "--feed-id", "3", "--role", "corridor", "--provider", "Atlas"], spark) == 0
-    layers = Inputs(spark, str(tmp_path / "input"))["geo_layers"]
-    assert list(keyed(layers, *layers.columns).values()) == [(3, "corridor", "Atlas", text)] * 2
+    layers = Inputs(spark, str(input_dir))["geo_layers"]
+    assert sorted(keyed(layers, *layers.columns).values()) == [
+        (3, "corridor", "Atlas", f'{{\n"from": "{run_id}"}}') for run_id in ("second", "third")
+    ]
+    runs = spark.read.parquet(f"{input_dir}/geo_layers.parquet")
+    assert keyed(runs, "run_id", "run_type") == {"second": "forced", "third": "forced"}
 
 
 def test_strict_runs_fail_on_fatal_files_but_still_give_their_result(spark, folder, tmp_path):

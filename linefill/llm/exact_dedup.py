@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linefill.llm.documents import text_hash, whole_text
-from linefill.llm.steps import stores_result
+from linefill.llm.steps import chunks, stores_result
 from linefill.operators.keys import stack
 from linefill.operators.projection import with_columns_once
 from linefill.operators.skew import ROWS_PER_SALT, salted_join
@@ -54,16 +54,11 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Each document's ``width`` blocks. A block's ``row + position`` is unique, and ``row`` stands for its document."""
     texts = docs.select("doc_id", text_hash(), whole_text().alias("text"))
     texts = with_columns_once(texts, {"text": _lower_ascii(F.col("text")).cast("binary")})
-    texts = texts.withColumn("width", F.expr(f"greatest(1, ceil(length(text) / {block_bytes}))"))
-    blocks = texts.selectExpr("*", "explode(sequence(0, width - 1)) AS position").selectExpr(
-        "monotonically_increasing_id() - position AS row",
-        "position",
-        "width",
-        f"substring(text, position * {block_bytes} + 1, {block_bytes}) AS value",
-        "doc_id",
-        "text_hash",
-        "if(position = 0, sha2(text, 256), NULL) AS text_sha256",
+    texts = texts.withColumns({"text_sha256": F.sha2("text", 256), "text": chunks(F.col("text"), block_bytes)})
+    blocks = texts.selectExpr("*", "size(text) AS width").selectExpr(
+        "* EXCEPT (text)", "posexplode_outer(text) AS (position, value)"
     )
+    blocks = blocks.withColumn("row", F.monotonically_increasing_id() - F.col("position"))
     return blocks.withColumn("value_hash", F.xxhash64("value"))
 
 

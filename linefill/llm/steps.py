@@ -1,4 +1,4 @@
-"""Building blocks of the operators: bounded batches, running totals, and steps that tidy up after themselves."""
+"""Building blocks of the operators: bounded batches and samples, running totals, and steps that tidy up."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -61,6 +61,26 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = B
             yield batch.slice(first, last - first)
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value. Inside a function on arrays, Spark would copy a binary column anew for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def chunks(data: Column, size: int, overlap: int = 0) -> Column:
+    """Bytes as an array of one or more chunks, which start every ``size`` bytes and reach ``overlap`` into the next."""
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(whole) - overlap, F.lit(1)), F.lit(size))
+        return F.transform(starts, lambda start: F.substring(whole, start, size + overlap))
+
+    return evaluated_once(data, cut)
+
+
+def is_drawn(wanted: int, available: Column) -> Column:
+    """A test of the 64-bit hash ``lot`` that about twice the ``wanted`` of so many rows pass, before any shuffle."""
+    return F.pmod("lot", F.greatest(available, F.lit(1))) < 2 * wanted
+
+
 def with_total_before(rows: DataFrame, key: str, amount: Column, ties: Sequence[str] = ()) -> DataFrame:
     """Add ``total_before``: the sum of ``amount`` over the earlier rows of a never-null ``key``.
 

@@ -12,23 +12,23 @@ its *anchor*, the least hash of the shorter strings in it, which its bytes alone
 Hashes only choose where bytes go. Whether they are equal is decided on the bytes.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linefill.llm.documents import ROW_KEY, rank, sha256, text_hash, whole_text
-from linefill.llm.steps import stores_result
+from linefill.llm.steps import chunks, evaluated_once, stores_result
 from linefill.llm.suffix_array import byte_octets, permuted_common_prefixes, suffix_array
 from linefill.operators.skew import split_by_keys, task_count
 from linefill.storage.scratch import materialize
 
 MIN_BYTES = 50
 
+_CHUNK_KEY = [*ROW_KEY, "start"]
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 1 << 15
 # Anchors travel in packed arrays, one per slab and bucket. An anchor is its bucket and a tag.
@@ -64,14 +64,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, sizes: Sizes = S
     texts = docs.select("doc_id", rank(), text_hash(), whole_text().cast("binary").alias("text"))
     runs = _removed_runs(texts.drop("doc_id"), min_bytes, sizes)
     touched, untouched = split_by_keys(texts, runs, ["rank"])
-    gap_starts = "concat(array(0), removed.end)"
-    gap_ends = "concat(removed.start, array(length(text)))"
-    gaps = f"zip_with({gap_starts}, {gap_ends}, (first, last) -> string(substring(text, first + 1, last - first)))"
+
+    def between_runs(text: Column) -> Column:
+        starts, ends = F.array_prepend("removed.end", 0), F.array_append("removed.start", F.length(text))
+        gaps = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string"))
+        return F.array_join(gaps, "").cast("binary")
+
     return (
         touched.join(runs, ROW_KEY, "left")
         .unionByName(untouched, allowMissingColumns=True)
         .withColumn("removed", F.expr("coalesce(removed, array())"))
-        .selectExpr("doc_id", "bigint(length(text)) AS n_bytes", "removed", f"binary(array_join({gaps}, '')) AS kept")
+        .withColumn("kept", evaluated_once(F.col("text"), between_runs))
+        .selectExpr("doc_id", "bigint(length(text)) AS n_bytes", "removed", "kept")
     )
 
 
@@ -79,7 +83,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, sizes: Sizes = S
 def _removed_runs(texts: DataFrame, window: int, sizes: Sizes) -> DataFrame:
     pieces = materialize(_shared_pieces(texts, window, sizes))
     shards = _bytes_in(pieces) // sizes.shard_bytes + 1
-    own_parts = f"transform(sequence(1, length(text) - {window - 1}), i -> pmod(hash(substring(text, i, {window})), parts))"
+    windows = f"transform(sequence(1, length(text) - {window - 1}), i -> substring(text, i, {window}))"
+    own_parts = f"transform({windows}, bytes -> pmod(hash(bytes), parts))"
     distinct = (
         pieces.groupBy("route", "parts", "text")
         .agg(F.min("rank").alias("rank"))
@@ -108,18 +113,19 @@ def _bytes_in(texts: DataFrame) -> int:
 def _shared_pieces(texts: DataFrame, window: int, sizes: Sizes) -> DataFrame:
     """The runs of windows that may occur elsewhere and have one ``route``, each with its ``start`` and ``text``."""
     slabs = max(_bytes_in(texts) // sizes.slab_bytes + 1, task_count(texts))
-    chunks = (
+    dealt = (
         texts.where(f"length(text) >= {window}")
-        .selectExpr("*", f"explode(sequence(0, length(text) - {window}, {sizes.chunk_bytes})) AS start")
-        .selectExpr(*ROW_KEY, "start", f"substring(text, start + 1, {sizes.chunk_bytes + window - 1}) AS text")
+        .select(*ROW_KEY, F.posexplode_outer(chunks(F.col("text"), sizes.chunk_bytes, window - 1)))
+        .selectExpr(*ROW_KEY, f"pos * {sizes.chunk_bytes} AS start", "col AS text")
         .withColumn("slab", F.expr(f"pmod(xxhash64(rank, text_hash, start), {slabs})"))
         .repartition(task_count(texts), "slab")
+        .dropDuplicates(["slab", *_CHUNK_KEY])
     )
     packed = "slab long, bucket long, records binary"
-    sightings = chunks.groupBy("slab").applyInArrow(lambda slab: _sight_anchors(slab, window, slabs), packed)
+    sightings = dealt.groupBy("slab").applyInArrow(lambda slab: _sight_anchors(slab, window, slabs), packed)
     answers = sightings.groupBy("bucket").applyInArrow(lambda bucket: _route_anchors(bucket, sizes), packed)
     return (
-        chunks.groupBy("slab")
+        dealt.groupBy("slab")
         .cogroup(answers.groupBy("slab"))
         .applyInArrow(
             lambda slab, routes: _cut_pieces(slab, routes, window, slabs),
@@ -186,6 +192,8 @@ def _unpack(table: pa.Table, key: str, layout: np.dtype) -> tuple[np.ndarray, np
 
 def _sight_anchors(slab: pa.Table, window: int, buckets: int) -> pa.Table:
     """Each anchor of a slab once, with the first chunk and the number of chunks that hold it."""
+    # A repeated task must number the chunks as the first attempt did, or one anchor would get two routes.
+    slab = slab.sort_by([(name, "ascending") for name in _CHUNK_KEY])
     anchor, chunk, _, _ = _anchor_runs(*_joined(slab), window, buckets)
     order = np.argsort(anchor, kind="stable")
     anchor, chunk = anchor[order], chunk[order]
@@ -255,7 +263,8 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     first, last = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     piece = np.searchsorted(bounds, first, "right") - 1
     clean = np.setdiff1d(np.arange(len(shard)), piece)
-    spans = np.pad([first - bounds[piece], last + window - 1 - bounds[piece]], [(0, 0), (0, len(clean))]).astype(np.int32)
+    spans = np.array([first, last + window - 1] - bounds[piece], np.int32)
+    spans = np.pad(spans, [(0, 0), (0, len(clean))])
     found = shard.select(["rank", "digest"]).take(np.append(piece, clean))
     return found.append_column("first", [spans[0]]).append_column("last", [spans[1]])
 

@@ -45,7 +45,8 @@ def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
         offsets = np.arange(0, 8 * width, 8)[:, None]
         difference = eights[np.minimum(own + offsets, size)] ^ eights[np.minimum(other + offsets, size)]
         equal_bytes = np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
-        step = np.where(difference, offsets + equal_bytes, 8 * width).min(axis=0).clip(max=size - np.maximum(own, other))
+        agreed = np.where(difference, offsets + equal_bytes, 8 * width).min(axis=0)
+        step = np.minimum(agreed, size - np.maximum(own, other))
         reach[starts] = own + step
         going = np.flatnonzero(step == 8 * width)
         starts, own, other = starts[going], own[going] + 8 * width, other[going] + 8 * width

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linefill.llm.documents import whole_text
 from linefill.llm.gru import PADDING, ByteTagger
-from linefill.llm.steps import small_batches
+from linefill.llm.steps import is_drawn, small_batches
 
 UNDETERMINED = "und"
 # The network reads a whole text as consecutive windows of this many bytes, a thousand windows side by side.
@@ -20,7 +20,7 @@ _WINDOWS_AT_ONCE = 1024
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of the training sample, which is all that is collected, and the size of the network and its lessons."""
+    """The bounds of the training sample, which is all that is collected, and the size of network and lessons."""
 
     documents_per_language: int = 1000
     max_documents: int = 20_000
@@ -62,10 +62,14 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     Rows without a language or without a letter teach nothing. The sample doesn't depend on the order of the rows.
     """
     size = training.excerpt_bytes
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(training.max_documents)
     excerpts = (
-        labelled.where(F.col("lang").isNotNull() & _has_letter())
-        .select("lang", F.xxhash64(F.lit(training.seed), "text").alias("lot"), F.col("text").cast("binary"))
+        labelled.select("lang", "text", F.xxhash64(F.lit(training.seed), "text").alias("lot"))
+        .join(F.broadcast(counts), "lang")
+        .where(is_drawn(training.documents_per_language, F.col("count")) & _has_letter())
+        .select("lang", "lot", F.col("text").cast("binary"))
         .withColumn("text", F.expr(f"substring(text, 1 + pmod(lot, greatest(length(text) - {size}, 0) + 1), {size})"))
+        .distinct()
     )
     sample = (
         excerpts.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
@@ -94,9 +98,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in small_batches(batches, "text"):
             scores = np.zeros((len(batch), len(names)))
             if model.tagger:
-                scores[:, 1:] = model.pooled(batch["text"].to_pylist())
+                scores[:, 1:] = model.pooled(batch["text"].to_pylist()).clip(max=1)
             best = pa.array(names[scores.argmax(axis=1)], pa.string())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": best, "score": scores.max(axis=1).clip(0, 1)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": best, "score": scores.max(axis=1)})
 
     texts = docs.select("doc_id", F.when(_has_letter(), F.col("text")).otherwise("").cast("binary").alias("text"))
     return texts.mapInArrow(predict, texts.selectExpr("doc_id", "'' AS lang_pred", "0D AS score").schema)

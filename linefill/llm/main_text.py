@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linefill.llm import page_tree, tree_crf
 from linefill.llm.documents import whole_text
 from linefill.llm.page_layouts import layout_pages
-from linefill.llm.steps import small_batches
+from linefill.llm.steps import is_drawn, small_batches
 
 # The training sample, which is all that is collected: so many pages of at most so many bytes.
 SAMPLE_PAGES = 100
@@ -20,13 +20,14 @@ _BYTES_AT_ONCE = 1 << 20
 
 
 def fit_extractor(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, layouts: int = LAYOUT_PAGES) -> np.ndarray:
-    """Learn the model's weights from the labelled pages in a seeded sample of ``html``, and from ``layouts`` stock pages.
+    """Learn the weights from the labelled pages in a seeded sample of ``html``, and from ``layouts`` stock pages.
 
     A page is labelled if its elements carry ``page_tree.LABEL_ATTRIBUTE``, or else if it has an ``article``, whose text
     outside furniture is then taken for the main text. Other pages, and null ones, teach nothing.
     """
     small = pages.select("html").where(F.octet_length("html") <= SAMPLE_PAGE_BYTES)
-    sample = small.withColumn("lot", F.xxhash64("html")).orderBy("lot").limit(sample_pages).collect()
+    drawn = small.withColumn("lot", F.xxhash64("html")).where(is_drawn(sample_pages, F.lit(pages.count())))
+    sample = drawn.distinct().orderBy("lot").limit(sample_pages).collect()
     trees = map(page_tree.parse, [row.html for row in sample] + layout_pages(layouts))
     labelled = [(tree, labels) for tree in trees if (labels := page_tree.labels(tree))]
     if not labelled:

@@ -48,7 +48,8 @@ class Mix:
         own = docs.select(F.struct(F.struct(*columns).alias("row"), self.pattern, self.lot).alias("_own"))
         plans = F.broadcast(self.cuts.select(F.struct("*").alias("_plan")))
         draws = F.coalesce(F.flatten(F.transform("_plan.cuts", drawn)), F.array())
-        return own.join(plans, F.expr("_own.pattern = _plan.pattern"), "left").select("_own.row.*", draws.alias("draws"))
+        planned = own.join(plans, F.expr("_own.pattern = _plan.pattern"), "left")
+        return planned.select("_own.row.*", draws.alias("draws"))
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: each row of ``docs``, with all its columns, as often as it is drawn."""
@@ -98,7 +99,9 @@ def plan_mix(
     return Mix(sizes, targets, materialize(_cuts(lots, capacities, flows)), pattern, lot)
 
 
-def capped_shares(total: Fraction, weights: Mapping[Source, float], limits: Mapping[Source, int]) -> dict[Source, float]:
+def capped_shares(
+    total: Fraction, weights: Mapping[Source, float], limits: Mapping[Source, int]
+) -> dict[Source, float]:
     """``total`` shared by weight. What exceeds a source's limit goes to the others; one without weight gets nothing."""
     weighted = {source: Fraction(weights[source]) for source in limits if weights.get(source, 0) > 0}
     shares, weight_left = dict.fromkeys(limits, 0.0), sum(weighted.values())
@@ -116,7 +119,8 @@ def _cuts(lots: DataFrame, capacities: Mapping[Pattern, int], flows: Mapping[Pat
         if capacities[pattern]
         for turn, (source, end) in enumerate(zip(amounts, accumulate(amounts.values())))
     ]
-    wanted = lots.sparkSession.createDataFrame(ends, "pattern array<string>, turn int, source string, epoch int, rest long")
+    columns = "pattern array<string>, turn int, source string, epoch int, rest long"
+    wanted = lots.sparkSession.createDataFrame(ends, columns)
     return (
         with_total_before(lots, "pattern", F.col("size"))
         .join(F.broadcast(wanted), "pattern")

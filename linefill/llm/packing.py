@@ -64,10 +64,11 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_lane: int = PIECES_PER_LAN
     the order or partitioning of the rows, and no rows give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
+    hashable = (pieces[index] for index, (_, kind) in enumerate(pieces.dtypes) if "map<" not in kind)
     stored = pieces.select(
         F.struct("*").alias("piece"),
         F.expr("bigint(coalesce(length, 0)) AS length"),
-        F.xxhash64(*(pieces[index] for index, (_, kind) in enumerate(pieces.dtypes) if "map<" not in kind)).alias("lot"),
+        F.xxhash64(*hashable).alias("lot"),
         F.monotonically_increasing_id().alias("row"),
     )
     stored = materialize(stored)
@@ -75,8 +76,9 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_lane: int = PIECES_PER_LAN
 
     def pack_lane(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by([("lot", "ascending"), ("row", "ascending")])
-        sequences, offsets = (np.array(values, np.int64) for values in pack_lengths(lane["length"].to_pylist(), capacity))
-        return pa.table({"row": lane["row"], "sequence_id": sequences * lanes + lane["lane"][0].as_py(), "offset": offsets})
+        sequences, offsets = np.array(pack_lengths(lane["length"].to_pylist(), capacity), np.int64)
+        sequence_ids = sequences * lanes + lane["lane"][0].as_py()
+        return pa.table({"row": lane["row"], "sequence_id": sequence_ids, "offset": offsets})
 
     places = (
         stored.select("row", "length", "lot", F.pmod("lot", F.lit(lanes)).alias("lane"))
@@ -88,6 +90,8 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_lane: int = PIECES_PER_LAN
 
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its pieces' ``doc_ids`` and ``lengths`` in order, and their ``ids`` end to end."""
-    sequences = packed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS p"))
-    joined = "binary(array_join(transform(p.ids, ids -> string(ids)), ''))"
-    return sequences.selectExpr("sequence_id", "p.doc_id AS doc_ids", "p.length AS lengths", f"{joined} AS ids")
+    in_order = F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS pieces")
+    joined = "binary(array_join(transform(pieces.ids, ids -> string(ids)), ''))"
+    return packed.groupBy("sequence_id").agg(in_order).selectExpr(
+        "sequence_id", "pieces.doc_id AS doc_ids", "pieces.length AS lengths", f"{joined} AS ids"
+    )

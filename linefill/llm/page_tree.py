@@ -9,8 +9,8 @@ from linefill.functions.entities import unescape
 
 # Elements that start a new block of text, and those among them that browsers close without an end tag.
 _BLOCKS = frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table td th tr ul".split()
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table td th tr ul".split()
 )
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSED_BY["tr"] = {"td", "th", "tr"}
@@ -23,12 +23,14 @@ _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav sel
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus footer gdpr header "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
+    "related replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _LANDMARKS = ("article", "main", "named")
+# Text counts this much for the container around its own, so that an article of several sections is found whole.
+_OUTER_SHARE = 0.7
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 _TOKEN = re.compile(
@@ -70,7 +72,8 @@ def parse(html: str) -> list[Node]:
     """The nodes of a page in page order, the root first. Any text parses: stray and missing tags are passed over."""
     nodes = [Node(-1, 0, "body")]
     # Each open element with the node that its text belongs to, which for an inline element is that of its block.
-    stack, open_tags, run, link_chars = [("", 0)], Counter(), [], 0
+    stack, open_tags, marked_inline = [("", 0)], Counter(), set()
+    run, link_chars, in_link = [], 0, False
 
     def end_run() -> None:
         nonlocal link_chars
@@ -83,6 +86,7 @@ def parse(html: str) -> list[Node]:
         link_chars = 0
 
     def close(tag: str) -> None:
+        """End the innermost such element and all inside it. A plain inline end tag can't end a block."""
         while open_tags[tag]:
             name, node = stack[-1]
             if node != stack[-2][1]:
@@ -94,7 +98,6 @@ def parse(html: str) -> list[Node]:
             if name == tag:
                 return
 
-    marked_inline, in_link = set(), False
     for text, _, closing, tag, attributes in _TOKEN.findall(html):
         tag = tag.lower()
         if text:
@@ -171,6 +174,10 @@ class Context:
     heading: str = ""
     densest: bool = False
 
+    def in_story(self) -> bool:
+        """Whether this is inside an ``article`` and outside its furniture. Of its header, only headings count."""
+        return "article" in self.landmarks and not self.furniture and (not self.article_header or bool(self.heading))
+
 
 def contexts(nodes: list[Node]) -> list[Context]:
     """The context of each node.
@@ -189,7 +196,8 @@ def contexts(nodes: list[Node]) -> list[Context]:
         container.append(index if node.tag in _CONTAINERS else container[node.parent])
         if node.text and not in_furniture[index]:
             prose[container[index]] += node.chars - node.link_chars
-            prose[container[max(nodes[container[index]].parent, 0)]] += 0.7 * (node.chars - node.link_chars) * (container[index] > 0)
+            if container[index]:
+                prose[container[nodes[container[index]].parent]] += _OUTER_SHARE * (node.chars - node.link_chars)
     densest = max(prose, key=prose.get, default=-1)
 
     found = [Context(densest=densest == 0)]
@@ -201,17 +209,19 @@ def contexts(nodes: list[Node]) -> list[Context]:
         landmarks = outer.landmarks | {node.landmark} if node.landmark and not in_furniture[index] else outer.landmarks
         article_header = outer.article_header or node.is_header and in_article[node.parent]
         heading = node.tag if node.tag in _HEADINGS else outer.heading
-        found.append(Context(landmarks, in_furniture[index], article_header, heading, outer.densest or index == densest))
+        in_densest = outer.densest or index == densest
+        found.append(Context(landmarks, in_furniture[index], article_header, heading, in_densest))
     return found
 
 
 def features(nodes: list[Node]) -> list[tuple[float, ...]]:
     """A row of numbers per node. How its text looks counts only where the markup says too little."""
     around = contexts(nodes)
-    below = [set(context.landmarks) if node.text and not context.furniture else set() for node, context in zip(nodes, around)]
+    # Where the text outside furniture that lies below each node stands.
+    below = [set() for _ in nodes]
     for index in range(len(nodes) - 1, 0, -1):
         if nodes[index].text and not around[index].furniture:
-            below[index] |= {"text", "densest"} if around[index].densest else {"text"}
+            below[index] = {"text", *around[index].landmarks, *["densest"] * around[index].densest}
         below[nodes[index].parent] |= below[index]
     best = next((kind for kind in _LANDMARKS if kind in below[0]), None)
 
@@ -240,14 +250,11 @@ def features(nodes: list[Node]) -> list[tuple[float, ...]]:
 
 
 def labels(nodes: list[Node]) -> list[bool] | None:
-    """Whether each node holds main text, by the page's label attributes or else by its ``article``; None without both."""
+    """Whether each node holds main text, by label attributes or else by an ``article``; None if there is neither."""
     if any(node.label is not None for node in nodes):
         main = [bool(node.text and node.label) for node in nodes]
     else:
-        main = [
-            bool(node.text) and "article" in at.landmarks and not at.furniture and (not at.article_header or bool(at.heading))
-            for node, at in zip(nodes, contexts(nodes))
-        ]
+        main = [bool(node.text) and context.in_story() for node, context in zip(nodes, contexts(nodes))]
         if not any(main):
             return None
     for index in range(len(nodes) - 1, 0, -1):

@@ -32,7 +32,7 @@ TOKENIZER = "word_bpe_49k.json"
 
 
 def definition(name: str) -> str:
-    """The plain DuckDB SQL in the ``sql`` folder that states what a query returns, over views named after the tables."""
+    """The DuckDB SQL in the ``sql`` folder that states what a query returns, over views named after the tables."""
     return files(__package__).joinpath("sql", f"{name}.sql").read_text("utf-8")
 
 
@@ -101,7 +101,7 @@ def exact_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def sharding(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's shard and slot. The ``law`` is that shards have nearly equal bytes; they can't be grown by one."""
+    """Each document's shard and slot. The ``law`` is that shards have nearly equal bytes; their count is fixed."""
     return assign_shards(read_table(spark, input_dir, "documents"), SHARDS).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )

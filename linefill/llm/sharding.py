@@ -1,8 +1,8 @@
 """Sharding by vector bin packing with the dot-product rule (Panigrahy et al., 2011).
 
 A group of equal texts is a vector of bytes, tokens and rows. Each goes to the shard whose residual capacity has the
-greatest dot product with it. The rule is sequential, so it runs in *lanes*: first one of the few heavy groups, then many
-side by side, each of which fills its share of the room that the heavy groups left.
+greatest dot product with it. The rule is sequential, so it runs in *lanes*: first one of the few heavy groups, then
+many side by side, each of which fills its share of the room that the heavy groups left.
 """
 
 import numpy as np
@@ -96,7 +96,8 @@ def _place_groups(groups: DataFrame, shards: int, lane_depth: int) -> DataFrame:
     for shard, *load in heavy.groupBy("shard").agg(*_sums()).collect():
         room[shard] = np.maximum(room[shard] - np.divide(load, totals), 0)
 
-    light = groups.where(~is_heavy).withColumn("class", F.floor(F.log(_WEIGHT_CLASS, F.greatest(weight * count, F.lit(1)))))
+    weight_class = F.floor(F.log(_WEIGHT_CLASS, F.greatest(weight * count, F.lit(1))))
+    light = groups.where(~is_heavy).withColumn("class", weight_class)
     lane_counts = light.groupBy("class").agg(F.ceil(F.count("*") / (lane_depth * shards)).alias("lanes"))
     lanes = light.join(F.broadcast(lane_counts), "class").select(
         *groups.columns, F.expr("xxhash64(class, pmod(xxhash64(group), lanes)) AS lane")

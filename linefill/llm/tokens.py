@@ -1,5 +1,6 @@
 """Tokenization into pieces that fit a training sequence."""
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,15 +36,18 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int)
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
     end, step = np.array(end_id, TOKEN).tobytes(), max_tokens * TOKEN.itemsize
 
+    def pieces_of(encoded: list[bytes]) -> Iterator[tuple[int, int, bytes]]:
+        for row, ids in enumerate(own + end for own in encoded):
+            yield from ((row, at // step, ids[at : at + step]) for at in range(0, len(ids), step))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder, known = shared.value
         for batch in small_batches(batches, "text"):
             texts = batch["text"]
             encoded = _encode_by_word(encoder, texts, known) if ignores_spacing else _encode(encoder, texts.to_pylist())
-            ended = (ids + end for ids in encoded)
-            row, piece, ids = zip(
-                *((row, at // step, ids[at : at + step]) for row, ids in enumerate(ended) for at in range(0, len(ids), step))
-            )
+            row, piece, ids = zip(*pieces_of(encoded))
             columns = [batch["doc_id"].take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(ids, pa.binary())]
             yield pa.record_batch(columns, names=["doc_id", "piece", "ids"])
 

@@ -21,7 +21,7 @@ class Forest:
 
 
 def edge_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
-    """The probabilities ``[node, parent's state, own state]``, given ``weights[feature, parent's state, own state]``."""
+    """The probabilities ``[node, parent's state, own state]``, given ``weights`` by feature and the same states."""
     potentials = np.tensordot(forest.features, weights, axes=1)
     from_children = np.zeros((len(potentials), 2))
     given_parent = np.empty_like(potentials)

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from linefill.llm.documents import rank, whole_text
 from linefill.llm.steps import small_batches
 from linefill.operators.skew import salted_join, split_by_keys, task_count
-from linefill.storage.scratch import hadoop_path, materialize
+from linefill.storage.scratch import arrow_uri, materialize
 
 INDEX = "file string, offset long, length long, page_id long, url string, record_type string, payload_digest string"
 RECORDS = (
@@ -58,7 +58,7 @@ def write_archive(
     give an empty index and no files.
     """
     spark = pages.sparkSession
-    records_uri = _uri(spark, f"{folder}/records")
+    records_uri = arrow_uri(spark, f"{folder}/records")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     schema = to_arrow_schema(StructType.fromDDL(INDEX))
 
@@ -82,7 +82,7 @@ def read_records(selection: DataFrame, folder: str) -> DataFrame:
     All values come from the files. A revisit has an empty payload; ``refers_to_record`` is the ``record_id`` of the
     response that holds it. A damaged record fails the read.
     """
-    records_uri = _uri(selection.sparkSession, f"{folder}/records")
+    records_uri = arrow_uri(selection.sparkSession, f"{folder}/records")
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +108,9 @@ def describe_records(records: DataFrame) -> DataFrame:
     read = materialize(records.selectExpr("page_id", "record_type", "record_id", "refers_to_record", *measures))
     responses = read.where("record_type = 'response'")
     revisits = read.where("record_type = 'revisit'").select("page_id", "record_type", "record_id", "refers_to_record")
-    originals = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes", "payload_digest")
+    originals = responses.selectExpr(
+        "record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes", "payload_digest"
+    )
     resolved = salted_join(revisits, originals.distinct(), ["refers_to_record"], ["record_id"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
@@ -130,17 +132,11 @@ def coalesce_ranges(spans: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int
         yield start, end, gathered
 
 
-def _uri(spark: SparkSession, folder: str) -> str:
-    file_system, path = hadoop_path(spark, folder)
-    return file_system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
-
-
 def _records(pages: DataFrame) -> DataFrame:
     """The pages with their digests and, for a revisit, its ``original``. Only repeated payloads are shuffled."""
     payload = whole_text("html").cast("binary")
-    rows = pages.select(
-        F.col("page_id").cast("long"), rank("page_id"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest")
-    ).withColumn("record_id", _record_id())
+    rows = pages.select(F.col("page_id").cast("long"), rank("page_id"), "url", payload.alias("payload"))
+    rows = rows.withColumn("digest", F.sha2("payload", 256)).withColumn("record_id", _record_id())
     firsts = (
         rows.where(F.length("payload") >= MIN_REVISIT_BYTES)
         .groupBy("digest")
@@ -172,8 +168,8 @@ def _write_file(folder_uri: str, rows: Iterator[dict], date: str, file_bytes: in
             member = zlib.compress(_format(row, kind, date), 1, _GZIP)
             file.write(member)
             content.update(member)
-            described = {"page_id": row["page_id"], "url": row["url"], "record_type": kind, "payload_digest": row["digest"]}
-            entries.append({"offset": offset, "length": len(member), **described})
+            page = {"page_id": row["page_id"], "url": row["url"], "payload_digest": row["digest"]}
+            entries.append({"offset": offset, "length": len(member), "record_type": kind, **page})
             offset += len(member)
             if offset >= file_bytes or len(entries) >= RECORDS_PER_FILE:
                 break

@@ -48,7 +48,8 @@ def test_held_out_documents_are_identified(spark, data_dir):
 
 def test_whole_texts_count_and_those_without_letters_are_undetermined(spark):
     # Two made-up languages.
-    lessons = [(1, "aba bab " * 30, "ab"), (2, "жук зуж " * 30, "zh"), (3, "aba", None), (4, None, "none"), (5, "12", "no")]
+    lessons = [(1, "aba bab " * 30, "ab"), (2, "жук зуж " * 30, "zh")]
+    lessons += [(3, "aba", None), (4, None, "none"), (5, "12", "no")]
     model = fit_language_model(documents(spark, lessons, "lang"), Training(steps=40))
     assert model.languages == ["ab", "zh"]
     rows = [(1, "aba " * 2000 + "жук " * 20_000), (2, "b"), (3, "12 + 3!"), *ODD_ROWS]

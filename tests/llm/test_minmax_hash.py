@@ -23,7 +23,8 @@ def by_all_pairs(rows):
             merged = groups[one] | groups[other]
             for member in merged:
                 groups[member] = merged
-    firsts = (min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups)
+    ids = ({rows[member][0] for member in group} - {None} for group in groups)
+    firsts = (min(group, default=None) for group in ids)
     return Counter((doc_id, len(own), first, doc_id == first) for (doc_id, _), own, first in zip(rows, sets, firsts))
 
 

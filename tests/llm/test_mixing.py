@@ -69,7 +69,8 @@ def test_odd_rows_are_drawn_alike_in_any_order_and_otherwise_under_another_seed(
 
 
 def test_the_query_comes_within_half_a_document_of_every_target(spark, data_dir):
-    docs = {doc_id: (len(text.encode().split()), source) for doc_id, text, source in stored(data_dir, "documents", "doc_id", "text", "source")}
+    given = stored(data_dir, "documents", "doc_id", "text", "source")
+    docs = {doc_id: (len(text.encode().split()), source) for doc_id, text, source in given}
     by_source = defaultdict(list)
     for row in queries.source_mixing(spark, data_dir).collect():
         size, source = docs.pop(row.doc_id)

@@ -49,7 +49,8 @@ def test_large_pieces_are_matched_as_well_as_possible(seed):
 
 
 def test_small_pieces_take_the_tightest_gap():
-    assert pack_lengths([90, 55, 40, 70, 5, 10, 30, 31], 100) == ([0, 2, 2, 1, 2, 0, 1, 3], [0, 0, 55, 0, 95, 90, 70, 0])
+    sequences, offsets = pack_lengths([90, 55, 40, 70, 5, 10, 30, 31], 100)
+    assert (sequences, offsets) == ([0, 2, 2, 1, 2, 0, 1, 3], [0, 0, 55, 0, 95, 90, 70, 0])
     with pytest.raises(ValueError, match="capacity"):
         pack_lengths([101], 100)
 

@@ -33,7 +33,8 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path)
     for _, stage in corpus_pipeline.STAGES:
         tables.append(materialize(stage(spark, tables[-1], str(tmp_path))))
     assert all(table.columns == tables[0].columns for table in tables[:-1])
-    given, good, distinct, unlike, mixed, packed = (bag(table.where("doc_id BETWEEN 0 AND 999"), "doc_id") for table in tables)
+    ordinary = (table.where("doc_id BETWEEN 0 AND 999") for table in tables)
+    given, good, distinct, unlike, mixed, packed = (bag(table, "doc_id") for table in ordinary)
     assert set(given - good) == {(100,), (101,), (102,)}
     assert set(good - distinct) == {(1,)}
     assert set(distinct - unlike) == {(111,)}

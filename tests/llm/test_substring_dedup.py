@@ -44,7 +44,9 @@ def by_all_windows(rows, window=50):
         yield doc_id, len(text), runs, bytes(byte for byte, mark in zip(text, gone) if not mark)
 
 
-@pytest.mark.parametrize(("window", "sizes"), [(50, Sizes()), (50, Sizes(100, 30_000, 20_000, 3, 10)), (17, Sizes(333))])
+@pytest.mark.parametrize(
+    ("window", "sizes"), [(50, Sizes()), (50, Sizes(100, 30_000, 20_000, 3, 10)), (17, Sizes(333))]
+)
 def test_removal_matches_all_windows_however_the_work_is_divided(spark, window, sizes):
     passage, first, second = prose(1, 40), prose(2, 30), prose(3, 30)
     texts = [
@@ -64,9 +66,8 @@ def test_removal_matches_all_windows_however_the_work_is_divided(spark, window,
     ]
     rows = [*((doc_id * 7919 % 10007, text) for doc_id, text in enumerate(texts)), *ODD_ROWS]
     found = remove_repeats(documents(spark, rows), window, sizes).collect()
-    assert Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found) == Counter(
-        by_all_windows(rows, window)
-    )
+    results = ((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found)
+    assert Counter(results) == Counter(by_all_windows(rows, window))
 
 
 def test_texts_that_share_nothing_stay_whole(spark):

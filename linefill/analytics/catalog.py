@@ -19,9 +19,17 @@ def describe_lines(
     shared = lines.groupBy("pipeline_id").agg(F.expr("count(*) > 1 AS id_shared"))
     reported = (
         flow.groupBy("feed_id", "key_point_standard")
-        .agg(F.expr(f"bool_or({IS_PRODUCT_FLOW}) AS located"), F.min("date").alias("first"), F.max("date").alias("latest"))
+        .agg(
+            F.expr(f"bool_or({IS_PRODUCT_FLOW}) AS located"),
+            F.expr("min(date) AS first"),
+            F.expr("max(date) AS latest"),
+        )
         .groupBy("feed_id")
-        .agg(F.expr("count_if(located) AS locations"), F.expr("min(first) AS first_month"), F.expr("max(latest) AS latest_month"))
+        .agg(
+            F.expr("count_if(located) AS locations"),
+            F.expr("min(first) AS first_month"),
+            F.expr("max(latest) AS latest_month"),
+        )
     )
     mapped = features.groupBy("feed_id").agg(
         F.expr("count_if(geometry_role = 'corridor') AS corridors"),

@@ -83,7 +83,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             append_landed_files(inputs, landed)
         case "land_layers":
             layer = (options[name] for name in ("path", "feed_id", "role", "provider"))
-            store_layers(inputs, scan_layer_files(spark, *layer, run_type=options["run_type"], run_id=options["run_id"]))
+            run = {name: options[name] for name in ("run_type", "run_id")}
+            store_layers(inputs, scan_layer_files(spark, *layer, **run))
         case job:
             return _run_job(jobs()[job], inputs, options)
     return 0

@@ -65,7 +65,8 @@ def flow_and_capacity_of(inputs: Inputs, deliveries: DataFrame) -> tuple[DataFra
     """Both published tables for the given screened deliveries, from one check of the rows."""
     accepted = throughput.accepted_rows(inputs, deliveries)
     accepted = materialize(accepted.selectExpr("delivery_id", "row_number", "feed_id", *TRANSFORMED_COLUMNS))
-    return standardize_flow(stage_flow(accepted)), standardize_capacity(stage_capacity(accepted), inputs["feed_contracts"])
+    capacity = standardize_capacity(stage_capacity(accepted), inputs["feed_contracts"])
+    return standardize_flow(stage_flow(accepted)), capacity
 
 
 def current_product_flows_and_capacity(inputs: Inputs) -> tuple[DataFrame, DataFrame]:

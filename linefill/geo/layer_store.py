@@ -16,7 +16,8 @@ from linefill.storage.scratch import materialize
 from linefill.vocabulary import check_run_type
 
 _RETRIEVAL = ["layer_id", "run_id"]
-_LINEAGE = (*FEATURE_KEY, "feed_id", "pipeline_id", "provider AS source_name", "run_id", "run_type", "date_retrieved_utc")
+_RUN = ("run_id", "run_type", "date_retrieved_utc")
+_LINEAGE = (*FEATURE_KEY, "feed_id", "pipeline_id", "provider AS source_name", *_RUN)
 
 
 class LayerStore:

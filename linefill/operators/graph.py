@@ -61,7 +61,8 @@ def nearest_sources(sources: DataFrame, memberships: DataFrame) -> DataFrame:
 
     reached = materialize(origins.withColumn("improved", F.lit(True)))
     while not (improved := reached.where("improved")).isEmpty():
-        candidates = stack([reached.selectExpr("start", "best", "best AS known"), offers(improved, rays.where("NOT in_chain"))])
+        known = reached.selectExpr("start", "best", "best AS known")
+        candidates = stack([known, offers(improved, rays.where("NOT in_chain"))])
         lowest = (F.expr("min(best) AS best"), F.expr("NOT min(best) <=> min(known) AS improved"))
         reached = materialize(candidates.groupBy("start").agg(*lowest))
     return (

@@ -109,21 +109,22 @@ def refresh_layers(
     store.record(inputs["geo_layers"], run_id or str(uuid.uuid4()), run_type, retrieved_at or datetime.now(UTC))
     store.publish(inputs["feed_contracts"])
     status = "CASE WHEN missing THEN 'file_missing' WHEN readable THEN 'published' ELSE 'file_unreadable' END AS status"
-    layers = _with_line_names(inputs["geo_layers"].selectExpr("* EXCEPT (geojson)", "geojson IS NULL AS missing"), inputs)
-    return layers.join(store.summary(), "layer_id", "left").fillna(0).selectExpr(
+    served = inputs["geo_layers"].selectExpr("* EXCEPT (geojson)", "geojson IS NULL AS missing")
+    return _with_line_names(served, inputs).join(store.summary(), "layer_id", "left").fillna(0).selectExpr(
         "layer_id", "pipeline_id", "provider AS source_name", status, "retrievals", "run_id", "run_type",
         "date_retrieved_utc", "published_features", "quarantined_features", "position_count",
     )
 
 
 def line_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the table of lines: each one's id, what is mapped and reported of it, by whom, and its system's utilization."""
+    """Build the table of lines: each one's id, what is mapped and reported of it, and its system's utilization."""
     inputs = Inputs(spark, input_dir)
     deliveries = throughput.current_deliveries(inputs)
     (flow, capacity), features = concurrently(
         spark, lambda: flow_and_capacity_of(inputs, deliveries), lambda: shapes.validate_features(_features(inputs))
     )
-    lines = materialize(describe_lines(inputs["feed_contracts"], deliveries, flow, capacity, features.where("problem IS NULL")))
+    valid = features.where("problem IS NULL")
+    lines = materialize(describe_lines(inputs["feed_contracts"], deliveries, flow, capacity, valid))
     Outputs(spark, output_dir).export("geo/lines", "parquet").replace(lines)
     return lines
 

@@ -159,7 +159,9 @@ def _completely_staged(
     files = StagedFiles(outputs, name)
     if not files.manifest.exists():
         stage(inputs, outputs)
-    elif not (lacking := materialize(after_stored(current(throughput.screen_deliveries(inputs)), files.manifest))).isEmpty():
+        return files.read_current()
+    lacking = materialize(after_stored(current(throughput.screen_deliveries(inputs)), files.manifest))
+    if not lacking.isEmpty():
         stage(inputs.narrowed_to(inputs["deliveries"].join(lacking, "feed_id", "left_semi")), outputs)
     return files.read_current()
 

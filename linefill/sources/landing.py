@@ -58,7 +58,7 @@ def scan_layer_files(
 
     A layer's id follows from its line, role, provider and file name, so a file that is fetched again keeps it.
     """
-    layer = {"feed_id": F.lit(feed_id).cast("bigint"), "geometry_role": F.lit(geometry_role), "provider": F.lit(provider)}
+    layer = {"feed_id": F.lit(feed_id).cast("long"), "geometry_role": F.lit(geometry_role), "provider": F.lit(provider)}
     columns = layer | _run_columns(**run)
     return spark.read.load(path, "binaryFile").withColumns(columns).selectExpr(
         f"shiftrightunsigned(xxhash64({', '.join(layer)}, substring_index(path, '/', -1)), 1) AS layer_id",
@@ -79,7 +79,9 @@ def store_layers(inputs: Inputs, layers: DataFrame) -> None:
         Outputs(inputs.spark, inputs.folder).export("geo_layers.parquet", "parquet").replace(merged)
 
 
-def _run_columns(run_type: str = "forced", run_id: str | None = None, landed_at: datetime | None = None) -> dict[str, Column]:
+def _run_columns(
+    run_type: str = "forced", run_id: str | None = None, landed_at: datetime | None = None
+) -> dict[str, Column]:
     check_run_type(run_type)
     return {
         "landed_at": F.lit(landed_at or datetime.now(UTC)),

@@ -37,7 +37,8 @@ class GeoParquetTable(StoredTable):
         uri = arrow_uri(self.spark, folder)
         # Without a ``crs`` member, GeoParquet means longitude and latitude on the datum of EPSG:4326.
         column = {"encoding": "WKB", "geometry_types": [self.geometry_type]}
-        footer = {"geo": json.dumps({"version": "1.1.0", "primary_column": "geometry", "columns": {"geometry": column}})}
+        description = {"version": "1.1.0", "primary_column": "geometry", "columns": {"geometry": column}}
+        footer = {"geo": json.dumps(description)}
 
         def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, path = FileSystem.from_uri(uri)

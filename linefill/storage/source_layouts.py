@@ -52,17 +52,18 @@ class SourceLayoutFiles:
         self._manifest.commit(load, layouts)
 
     def read(self) -> DataFrame:
-        """All stored rows by header name, with ``date`` and the measures typed. A column that a layout lacks is null."""
+        """All stored rows by header name, with ``date`` and the measures typed. What a layout lacks is null."""
         folder = self._files.folder(self._manifest.log.loads()[-1])
         scan = self._spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
         files = csv_files.split_records(scan.selectExpr("xxhash64(path) AS file_id", "content AS file_bytes"))
         texts = csv_files.named_rows(files, _HEADERS, keep=["file_id"])
-        typed = {name: F.col(name).cast("bigint") for name in _IDENTITY} | {name: number(name) for name in THROUGHPUT_MEASURES}
+        typed = {name: F.col(name).cast("bigint") for name in _IDENTITY}
+        typed |= {name: number(name) for name in THROUGHPUT_MEASURES}
         return texts.withColumns(typed | {"date": iso_date("date_text")}).select(*_HEADERS, "date")
 
 
 def _layouts(feeds: DataFrame) -> DataFrame:
-    """Per feed with a ``count`` of rows: its ``layout``, that layout's ``files`` and ``headers``, and their ``places``."""
+    """Per feed with a ``count`` of rows: its ``layout`` with its ``files``, ``headers`` and their ``places``."""
     identity, known = F.lit(list(_IDENTITY)), F.lit(list(_HEADERS.values()))
     described = (
         feeds.withColumn("headers", F.concat(F.array_except("required_headers", identity), identity))

@@ -129,7 +129,8 @@ class Manifest:
         summed_up = max(self._snapshots.loads(), default=0)
         logged = self.log.scan([load for load in self.log.loads() if load >= summed_up], schema)
         if summed_up:
-            logged = stack([logged, self._snapshots.latest().withColumnRenamed("entry_load", "load")]).select(logged.columns)
+            earlier = self._snapshots.latest().withColumnRenamed("entry_load", "load")
+            logged = stack([logged, earlier]).select(logged.columns)
         return latest_per_key(logged, self.key, ["load"])
 
     def read(self, table: StoredTable, schema: Schema = None, entries: DataFrame | None = None) -> DataFrame:
@@ -162,7 +163,7 @@ class Manifest:
             self._snapshots.write(self.entries().withColumnRenamed("load", "entry_load"), load)
 
     def replace(self, entries: DataFrame, tables: Mapping[StoredTable, DataFrame], load: int | None = None) -> None:
-        """Replace the rows of the keys in ``entries`` and keep all others. ``load`` may be one that is partly staged."""
+        """Replace the rows of the keys in ``entries`` and keep all others. ``load`` may be partly staged."""
         if self.superseded and self.exists():
             stored = self.entries(entries.schema)
             touched = stored.join(entries, list(self.key), "left_semi").select("load").distinct()

@@ -74,12 +74,15 @@ def stream_validate_throughput(
         counts.replace(_count_rows(stack(so_far), key), {})
         parts.commit(load, entries)
 
+    def take_in_batch(records: DataFrame, batch_id: int) -> None:
+        take_in(records.withColumn("batch_id", F.lit(batch_id)))
+
     if parts.exists():
         announced = materialize(parts.entries().where("counted IS NULL").join(deliveries, "delivery_id", "left_semi"))
         if not announced.isEmpty():
             take_in(parts.read(set_aside, entries=announced))
     stream = Journal(inputs, outputs, "throughput_rows").capture(batches)
-    catch_up(stream, outputs, lambda records, batch_id: take_in(materialize(records.withColumn("batch_id", F.lit(batch_id)))))
+    catch_up(stream, outputs, take_in_batch)
     return counts.entries().drop("load")
 
 

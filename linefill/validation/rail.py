@@ -115,7 +115,7 @@ def validate_recent(inputs: Inputs) -> Validation:
     ledger = deliveries_of_kind(inputs, "rail")
     age = F.row_number().over(Window.partitionBy("feed_id").orderBy(*map(F.desc, DELIVERY_ORDER)))
     newest = validate_only(materialize(ledger.withColumn("age", age).where(f"age <= {RECENT_DELIVERIES}")))
-    unserved = newest.verdicts.groupBy("feed_id").agg(F.expr("count_if(fatal) AS failed")).where(f"failed = {RECENT_DELIVERIES}")
+    unserved = newest.verdicts.where("fatal").groupBy("feed_id").count().where(f"count = {RECENT_DELIVERIES}")
     if unserved.isEmpty():
         return newest
     rest = ledger.join(unserved, "feed_id", "left_semi").join(newest.verdicts, "delivery_id", "left_anti")

@@ -119,7 +119,8 @@ def all_issues(validations: Iterable[Validation], verdicts: DataFrame) -> DataFr
     def on_rows(validation: Validation) -> DataFrame:
         is_production = validation.kind == "production"
         difference = "round(component_sum - canada_total_number, 6)" if is_production else "double(NULL)"
-        return validation.rows.selectExpr(*shared, "row_number", f"{is_production} AS wide", f"{difference} AS difference")
+        details = (f"{is_production} AS names_field", f"{difference} AS difference")
+        return validation.rows.selectExpr(*shared, "row_number", *details)
 
     on_deliveries = verdicts.select(*shared, "duplicate_headers", "missing_headers", "previous_rows", "total_rows")
     lists = stack([*map(on_rows, validations), on_deliveries]).where("errors != '' OR warnings != ''")
@@ -127,10 +128,10 @@ def all_issues(validations: Iterable[Validation], verdicts: DataFrame) -> DataFr
         "delivery_id",
         "row_number",
         "rule",
-        f"IF(wide OR rule IN {sql_list(FIELD_RULES)}, field, '') AS field",
+        f"IF(names_field OR rule IN {sql_list(FIELD_RULES)}, field, '') AS field",
         "feed_id",
         "severity",
-        "CASE rule WHEN 'duplicate_headers' THEN duplicate_headers WHEN 'missing_headers' THEN missing_headers END AS headers",
+        "decode(rule, 'duplicate_headers', duplicate_headers, 'missing_headers', missing_headers) AS headers",
         *(f"IF(rule = 'row_count_decrease', {name}, NULL) AS {name}" for name in ("previous_rows", "total_rows")),
         "IF(rule = 'canada_total_reconciliation', difference, NULL) AS difference",
     )

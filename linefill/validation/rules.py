@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 WARNING_RULES = ("row_count_decrease", "report_date_assumed", "canada_total_reconciliation")
 # The rules on a throughput row's measures, whose issues name their column.
 FIELD_RULES = (
-    "latitude", "longitude", "throughput", "volume_metric", "capacity_metric", "available_capacity", "reason_for_variance"
+    "latitude", "longitude", "throughput", "volume_metric", "capacity_metric", "available_capacity",
+    "reason_for_variance",
 )
 
 MESSAGES = {

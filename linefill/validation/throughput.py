@@ -231,7 +231,8 @@ def _with_errors_and_copies(rows: DataFrame) -> DataFrame:
     repeated = duplicate_keys(rows).select(*_DELIVERY_KEY, "copies")
     if is_broadcastable(repeated):
         return with_errors(rows).join(repeated, _DELIVERY_KEY, "left").selectExpr("*", "copies IS NOT NULL AS is_copy")
-    keys = materialize(possibly_among(with_labels(rows).select(*_DELIVERY_KEY, "_slice", "row_number"), repeated, _DELIVERY_KEY))
+    keys = with_labels(rows).select(*_DELIVERY_KEY, "_slice", "row_number")
+    keys = materialize(possibly_among(keys, repeated, _DELIVERY_KEY))
     copies = salted_join(keys, repeated, _DELIVERY_KEY, ["row_number"], "left_semi")
     return with_errors(mark_by_slice(rows, copies, "is_copy"))
 

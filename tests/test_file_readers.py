@@ -106,7 +106,8 @@ def test_every_kind_of_cell_and_of_damage(spark, folder, output_dir):
 def test_impossible_row_and_string_numbers_make_a_workbook_unreadable(spark, folder, output_dir):
     feed = folder.feed("rail")
     for row_no, index in (("9" * 20, 0), ("-1", 0), ("1", -1), ("1", 0)):
-        folder.land(feed, raw_workbook({"S": f'<row r="{row_no}"><c t="s"><v>{index}</v></c></row>'}, "<si><t>x</t></si>"))
+        row = f'<row r="{row_no}"><c t="s"><v>{index}</v></c></row>'
+        folder.land(feed, raw_workbook({"S": row}, "<si><t>x</t></si>"))
     assert keyed(files.read_workbook_cells(spark, folder.save(), output_dir), "file_id", "cell_text") == {4: "x"}
     assert Outputs(spark, output_dir).table("reports/unreadable_workbooks", "json").latest().count() == 3
 
@@ -118,7 +119,8 @@ def test_sixty_layouts_take_as_many_jobs_as_two(spark, tmp_path):
             layout = Random(number % layouts).sample(HEADERS["throughput"], len(HEADERS["throughput"]))
             folder.deliver(folder.line(required_headers=layout), [flow_row(throughput=str(number))])
         spark.sparkContext.setJobGroup(group := f"{layouts} layouts", "")
-        read_back = keyed(files.validated_zone_read_back(spark, folder.save(), str(output_dir)), "feed_id", "throughput")
+        rows = files.validated_zone_read_back(spark, folder.save(), str(output_dir))
+        read_back = keyed(rows, "feed_id", "throughput")
         spark.sparkContext.setJobGroup("other", "")
         assert read_back == {number + 1: number for number in range(60)}
         written = {int(row["feed_id"]): list(row)[:-2] for row in csv_rows(str(output_dir))}

@@ -95,8 +95,9 @@ def test_only_whole_collections_are_read(spark, folder, output_dir):
     members = {"type": "GeometryCollection", "bbox": [0, 0, 1, 1], "geometries": parts}
     whole = folder.layer(1, "corridor", [members])
     text = folder.tables["geo_layers"][0]["geojson"]
-    variants = [None, text[:-1], text + "}", text + ',"error":"timeout"', text.replace("1, 2", "1, NaN"), '{"features": []}']
-    broken = [folder.layer(1, "corridor", variant) for variant in (*variants, '{"type": "FeatureCollection", "features": {}}')]
+    variants = [None, text[:-1], text + "}", text + ',"error":"timeout"', text.replace("1, 2", "1, NaN")]
+    variants += ['{"features": []}', '{"type": "FeatureCollection", "features": {}}']
+    broken = [folder.layer(1, "corridor", variant) for variant in variants]
     features = maps.read_geojson_features(spark, folder.save(), output_dir)
     assert keyed(features, "layer_id", "position_count") == {whole: 6}
     report = Outputs(spark, output_dir).table("reports/unreadable_layers", "json").latest()
@@ -105,17 +106,18 @@ def test_only_whole_collections_are_read(spark, folder, output_dir):
 
 def test_a_layer_too_large_for_one_variant_is_read_whole_by_several_tasks(spark):
     feature = json.dumps({"properties": {"NOTE": "x" * 100_000}, "geometry": point(1, 2)})
-    parts = ('{"type": "FeatureCollection", "features": [', F.repeat(F.lit(f"{feature},"), F.col("id").cast("int")), f"{feature}]}}")
-    layer = spark.range(1400, 1401, numPartitions=1).select(F.lit(1).alias("layer_id"), F.concat(*map(F.lit, parts)).alias("geojson"))
+    many = F.repeat(F.lit(f"{feature},"), F.col("layer_id").cast("int") + 1400)
+    text = F.concat(F.lit('{"type": "FeatureCollection", "features": ['), many, F.lit(f"{feature}]}}"))
+    layer = spark.range(1, numPartitions=1).toDF("layer_id").withColumn("geojson", text)
     features = layer_features(open_layers(layer)).withColumn("task", F.spark_partition_id())
     assert features.selectExpr("sum(position_count)", "count(DISTINCT task) > 1").first() == (1401, True)
 
 
 def test_a_few_long_edges_among_very_many_short_ones(spark, folder):
     teeth = [[step * 1e-6, step % 2 * 1e-6] for step in range(40_000)]
-    sound, crossed = (folder.layer(1, "corridor", [polygon([*teeth, [50, y], [0.02, -1], [-50, 50], [0, 0]])]) for y in (-50, 50))
-    folder.tables["geo_layers"][1]["geojson"] = folder.tables["geo_layers"][1]["geojson"].replace("[50, 50]", "[0.01, 50]")
-    assert keyed(maps.validate_geometry(spark, folder.save()), "layer_id", "problem") == {sound: None, crossed: "self_crossing"}
+    for corner in ([50, -50], [0.01, 50]):
+        folder.layer(1, "corridor", [polygon([*teeth, corner, [0.02, -1], [-50, 50], [0, 0]])])
+    assert keyed(maps.validate_geometry(spark, folder.save()), "layer_id", "problem") == {1: None, 2: "self_crossing"}
 
 
 def test_curated_corridors_keep_their_source_geometry(spark, data_dir):
@@ -172,7 +174,8 @@ def test_the_centerline_of_a_bent_corridor_is_its_axis(turn, first_position):
 
 @pytest.mark.parametrize("width", [2e-4, 1e-7])
 def test_a_long_and_very_narrow_corridor_holds_its_whole_centerline(width):
-    ring = [[0, 0], [1, 0], [1, 1], [2, 1], [2, 1 + width], [1 - width, 1 + width], [1 - width, width], [0, width], [0, 0]]
+    way_back = [[2, 1 + width], [1 - width, 1 + width], [1 - width, width], [0, width]]
+    ring = [[0, 0], [1, 0], [1, 1], [2, 1], *way_back, [0, 0]]
     line = centerline(np.array(ring))
     assert np.hypot(*np.diff(line, axis=0).T).sum() == pytest.approx(3, abs=4 * width)
     assert all(contains(ring, at) for start, end in zip(line, line[1:]) for at in np.linspace(start, end, 500))

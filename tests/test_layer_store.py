@@ -19,12 +19,13 @@ COLUMNS = ("status", "retrievals", "run_id", "published_features", "quarantined_
 
 def test_the_latest_retrieval_is_published_as_geoparquet_and_a_retry_changes_nothing(spark, folder, output_dir):
     def run(run_id, at):
-        return keyed(refresh_layers(spark, folder.save(), output_dir, run_id, "forced", instant(at)), "layer_id", *COLUMNS)
+        layers = refresh_layers(spark, folder.save(), output_dir, run_id, "forced", instant(at))
+        return keyed(layers, "layer_id", *COLUMNS)
 
     line = folder.line(pipeline_id="trunk")
     corridor = folder.layer(line, "corridor", [polygon(square(0, 0, 1)), point(1, 2)])
-    moved, lost, broken = (folder.layer(line, "facility", shapes) for shapes in ([point(1, 2)] * 2, [point(5, 6)], "<html>"))
-    never = folder.layer(line, "facility", None)
+    served = ([point(1, 2)] * 2, [point(5, 6)], "<html>", None)
+    moved, lost, broken, never = (folder.layer(line, "facility", shapes) for shapes in served)
     run("first", "2026-10-01")
 
     feature = {"geometry": point(3, 4, 99), "properties": {"OWNER": "Prairie"}}
@@ -45,9 +46,11 @@ def test_the_latest_retrieval_is_published_as_geoparquet_and_a_retry_changes_not
     facilities = {row["layer_id"]: row for row in pq.read_table(store.facilities.path).to_pylist()}
     positions = {layer_id: struct.unpack("<BI2d", row["geometry"]) for layer_id, row in facilities.items()}
     assert positions == {moved: (1, 1, 3, 4), lost: (1, 1, 5, 6)} and pq.read_table(store.facilities.path).num_rows == 2
-    assert (facilities[moved]["pipeline_id"], json.loads(facilities[moved]["properties"])) == ("trunk", {"OWNER": "Prairie"})
+    assert facilities[moved]["pipeline_id"] == "trunk"
+    assert json.loads(facilities[moved]["properties"]) == {"OWNER": "Prairie"}
     (file,) = Path(store.corridors.path).rglob("*.parquet")
-    assert json.loads(pq.read_schema(file).metadata[b"geo"])["columns"]["geometry"]["geometry_types"] == ["MultiPolygon"]
+    described = json.loads(pq.read_schema(file).metadata[b"geo"])
+    assert described["columns"]["geometry"]["geometry_types"] == ["MultiPolygon"]
     (shape,) = pq.read_table(file)["geometry"].to_pylist()
     assert struct.unpack("<BIIBIII10d", shape) == (1, 6, 1, 1, 3, 1, 5, 0, 0, 1, 0, 1, 1, 0, 1, 0, 0)
     problems = keyed(store.problems.read().where("run_id = 'second'"), "layer_id", "problem")

@@ -162,7 +162,8 @@ def test_clusters_of_shapeless_profiles_come_near_the_best_grouping(spark):
 
 def test_profiles_beyond_the_trial_sample_count_towards_the_means(spark):
     noisy = "transform(sequence(0, 11), month -> IF(month = id % 3, 2D, 1D) + hash(id, month) / 1e10) AS profile"
-    profiles = spark.range(0, 3 * TRIAL_PROFILES, numPartitions=4).selectExpr("id AS feed_id", "'p' AS key_point_standard", noisy)
+    numbers = spark.range(0, 3 * TRIAL_PROFILES, numPartitions=4)
+    profiles = numbers.selectExpr("id AS feed_id", "'p' AS key_point_standard", noisy)
     points = np.array([profile for *_, profile in sorted(tuples(profiles))])
     *_, cluster, distance = map(np.array, zip(*sorted(tuples(cluster_profiles(profiles, 3)))))
     assert (cluster.reshape(-1, 3) == cluster[:3]).all()

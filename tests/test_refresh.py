@@ -85,7 +85,8 @@ def test_late_entries_and_labels_leave_what_a_fresh_run_would(spark, folder, out
     refresh.full_refresh(spark, folder.save(), output_dir, stage="transform")
     assert published_rates(spark, output_dir) == [1000] * 4
     outputs = Outputs(spark, output_dir)
-    assert keyed(PublishedFacts(outputs).read("rail"), "feed_id", "source_last_updated")[relabelled] == instant("2025-07-04")
+    updated = keyed(PublishedFacts(outputs).read("rail"), "feed_id", "source_last_updated")
+    assert updated[relabelled] == instant("2025-07-04")
     assert keyed(read_lineage(outputs), "delivery_id", "assumed")[undated] is False
 
 

@@ -64,7 +64,8 @@ def test_whole_rows_are_shuffled_once_and_only_those_of_current_deliveries(never
 
     rows, current = inputs["throughput_rows"], throughput.current_deliveries(inputs)
     assert "_bits" in explain(throughput.rows_of(inputs, current))
-    assert possibly_among(rows, current, ["delivery_id"]).count() == rows.join(current, "delivery_id").count() < rows.count()
+    passing = possibly_among(rows, current, ["delivery_id"]).count()
+    assert passing == rows.join(current, "delivery_id").count() < rows.count()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

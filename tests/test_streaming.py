@@ -19,7 +19,9 @@ JANUARY, FEBRUARY, MARCH = (date(2026, month, 1) for month in (1, 2, 3))
 SEVENTH, NINTH, TENTH, SUNDAY_NIGHT = (instant(f"2026-09-{day}") for day in ("07", "09", "10", "13T23:59:59"))
 # What each stream must hold after both arrivals, worked out by hand.
 EXPECTED = {
-    "stream_ingest_files": [(1, 1, 2, 1, 1, False), (2, 4, 0, 0, 0, True), (3, 1, 2, 1, 1, False), (4, 2, 0, 0, 0, True)],
+    "stream_ingest_files": [
+        (1, 1, 2, 1, 1, False), (2, 4, 0, 0, 0, True), (3, 1, 2, 1, 1, False), (4, 2, 0, 0, 0, True)
+    ],
     "stream_validate_throughput": [
         (1, 3, 0, 2, 1), (2, 1, 0, 0, 1), (3, 2, 0, 0, 2), (4, 1, 0, 0, 1), (5, 1, 1, 0, 0), (6, 1, 0, 0, 1)
     ],

@@ -108,7 +108,8 @@ def test_records_are_complete_and_written_once(spark, folder, output_dir):
     assert counts == {dirty: {"product": 1}, clean: {"row_count_decrease": 1}, fatal: {"file_unreadable": 1}}
     assert reports[dirty]["issues"][0]["example_rows"] == "3"
     assert "from 2 to 1" in reports[clean]["issues"][0]["messages"][0]
-    assert keyed(spark.read.parquet(reports[dirty]["accepted_path"]), "delivery_id", "row_number") == {dirty: 2, clean: 2}
+    accepted = spark.read.parquet(reports[dirty]["accepted_path"])
+    assert keyed(accepted, "delivery_id", "row_number") == {dirty: 2, clean: 2}
     (quarantined,) = csv_rows(reports[dirty]["quarantine_path"])
     assert (quarantined["product"], quarantined["rules"]) == ('24" sludge, "wet"', "product")
     assert reports[clean]["quarantine_path"] is None

@@ -6,12 +6,13 @@ estimate of lower variance. One byte of each value is kept. A band takes its val
 sets of similarity 0.75 then share none of the 64 bands with a probability below four in a million.
 
 The texts of a bucket are never paired up. Each is compared with the bucket's best-connected text, its *leader*. A
-leader and the texts of all its buckets form a *circle*; those that are still apart from the leader afterwards are
-compared with their whole circle, in tiles of bounded size. Only links that join two components leave a task.
+leader and the texts of all its buckets form a *circle*; those that are not similar to the leader are then compared
+with their whole circle, in tiles of bounded size, and only links that join two components leave the task.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linefill.llm.documents import LAST_RANK, rank, sha256, text_hash, whole_text
+from linefill.llm.documents import rank, sha256, text_hash, whole_text
 from linefill.llm.steps import small_batches, stores_result
 from linefill.operators.graph import connected_components
 from linefill.operators.skew import possibly_among, salted_join, task_count
@@ -75,7 +76,9 @@ def signature(shingles: set[bytes]) -> bytes:
 
 
 @stores_result
-def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Group the documents that chains of similar texts connect, and keep the smallest id of each group.
 
     Reads ``doc_id`` and ``text``. Returns for every row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
@@ -88,28 +91,22 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     texts = docs.select("doc_id", rank(), text_hash(), whole_text().cast("binary").alias("text"))
     texts = texts.withColumn("digest", sha256(F.col("text")))
     rows = materialize(_signed(texts, similarity).withColumn("node", F.monotonically_increasing_id()))
-    distinct = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(F.expr("min_by(node, rank) AS node")))
-    circles = materialize(_circles(rows.select("node", "signature").join(distinct, "node", "left_semi")))
-    suspects = materialize(_with_texts(rows, circles.select("node").distinct(), texts))
-
-    def merged(components: DataFrame, members: DataFrame) -> DataFrame:
-        links = _links(members, suspects, similarity, block_bytes)
-        grown = connected_components(components.selectExpr("node AS member", "component AS node"), links)
-        return materialize(grown.selectExpr("member AS node", "component"))
-
-    alone = suspects.selectExpr("node", "node AS component")
-    components = merged(alone, circles.selectExpr("*", "node AS component", "node = leader AS probe"))
-    components = merged(components, _unsettled(circles, components))
-
-    grouped = suspects.select("node", "digest", "rank").join(components, "node")
-    firsts = salted_join(grouped, grouped.groupBy("component").agg(F.min("rank").alias("first")), ["component"], ["node"])
-    classes = distinct.join(rows.select("node", "rank"), "node").join(firsts.select("node", "first"), "node", "left")
-    classes = classes.selectExpr("digest", "coalesce(first, rank) AS first")
-    return salted_join(rows.drop("signature"), classes, ["digest"], ["node"], "left").selectExpr(
+    first_copy = F.expr("min(struct(rank, node, n_shingles, signature)) AS first")
+    distinct = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(first_copy).select("digest", "first.*"))
+    suspects = materialize(_suspects(distinct, texts))
+    circles = materialize(_compare_with_leaders(suspects, similarity))
+    to_leaders = circles.where("linked").selectExpr("node", "leader AS other")
+    links = to_leaders.union(_compare_within_circles(circles, suspects, similarity, block_bytes))
+
+    grouped = materialize(connected_components(suspects.select("node", "rank"), links))
+    groups = grouped.groupBy("component").agg(F.expr("min(rank) AS first"), F.expr("count(*) AS count"))
+    firsts = salted_join(grouped, groups, ["component"], ["node"], counts=groups).select("node", "first")
+    classes = distinct.join(firsts, "node", "left").selectExpr("digest", "coalesce(first, rank) AS first")
+    return salted_join(rows, classes, ["digest"], ["node"], "left").selectExpr(
         "doc_id",
         "n_shingles",
-        f"if(first < rank AND first < {LAST_RANK}, first, doc_id) AS component_id",
-        "coalesce(first = rank, true) AS kept",
+        "if(first < rank, first, doc_id) AS component_id",
+        "(first < rank) IS NOT TRUE AS kept",
         "text_hash",
     )
 
@@ -125,48 +122,62 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sign, texts.drop("text").selectExpr("*", "0L AS n_shingles", "X'' AS signature").schema)
 
 
-def _circles(signed: DataFrame) -> DataFrame:
-    """``(leader, node)`` for every node that shares a bucket with another, once per leader of such buckets."""
-    members = signed.selectExpr("*", f"explode(sequence(0, {BANDS - 1})) AS band").selectExpr(
-        "node", f"xxhash64(band, substring(signature, band * {BAND_WIDTH} + 1, {BAND_WIDTH})) AS bucket"
+def _suspects(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """The nodes that share a bucket, each with the ``leaders`` of such buckets and with its ``text``.
+
+    A node's ``reach`` is the sum of its buckets' sizes. The texts are read again, and hardly any other is shuffled.
+    """
+    members = distinct.selectExpr("*", f"explode(sequence(0, {BANDS - 1})) AS band").selectExpr(
+        "node", "rank", f"xxhash64(band, substring(signature, band * {BAND_WIDTH} + 1, {BAND_WIDTH})) AS bucket"
     )
-    shared = materialize(members.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1"))
-    members = materialize(possibly_among(members, shared, ["bucket"]))
-    # A node has at most one row per band, so this window is bounded.
-    members = salted_join(members, shared, ["bucket"], ["node"]).selectExpr(
-        "bucket", "node", "sum(size) OVER (PARTITION BY node) AS reach"
+    shared = materialize(members.groupBy("bucket").count().where("count > 1"))
+    # A node has one row per band, which bounds this window and its set of leaders.
+    members = salted_join(members, shared, ["bucket"], ["node"], counts=shared).selectExpr(
+        "bucket", "node", "rank", "sum(count) OVER (PARTITION BY node) AS reach"
     )
     members = materialize(members)
-    leaders = members.groupBy("bucket").agg(F.expr("max(struct(reach, node)).node AS leader"))
-    return salted_join(members, leaders, ["bucket"], ["node"]).select("leader", "node").distinct()
-
-
-def _with_texts(rows: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The signed rows of ``nodes`` with their texts, which are read again; hardly any other text is shuffled."""
-    wanted = materialize(possibly_among(rows, nodes, ["node"]).join(nodes, "node", "left_semi"))
-    found = possibly_among(texts.select("rank", "digest", "text"), wanted, ["rank"])
-    return wanted.join(found.dropDuplicates(["rank", "digest"]), ["rank", "digest"])
-
-
-def _unsettled(circles: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the circles, leaders apart. Those outside their leader's ``component`` are probes."""
-    members = circles.where("node != leader").join(components, "node")
-    led = salted_join(members, components.selectExpr("node AS leader", "component AS main"), ["leader"], ["node"])
-    return led.selectExpr("leader", "node", "component", "component != main AS probe")
-
-
-def _links(members: DataFrame, suspects: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """Links ``(node, other)`` between components that connect all that comparing each probe with its circle would.
-
-    A circle's probes are dealt to the rows of a grid of tiles, and all its members to the columns.
+    leaders = members.groupBy("bucket").agg(F.expr("max(struct(reach, node AS leader)) AS leader"))
+    led = salted_join(members, leaders, ["bucket"], ["node"], counts=shared)
+    found = possibly_among(texts.select("rank", "digest", "text"), members, ["rank"]).dropDuplicates(["rank", "digest"])
+    nodes = led.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
+    return nodes.join(distinct, "node").join(found, ["rank", "digest"])
+
+
+def _compare_with_leaders(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Whether each ``node`` is ``linked`` to each ``leader`` of its own, and as its ``component`` the best of those."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = lru_cache(maxsize=4)(similarity.shingles)
+        for batch in small_batches(batches, "leader_text"):
+            pairs = zip(batch["leader_text"].to_pylist(), batch["text"].to_pylist())
+            linked = [one == other or similarity.links(shingles(one), shingles(other)) for one, other in pairs]
+            yield batch.drop_columns(["leader_text", "text"]).append_column("linked", pa.array(linked, pa.bool_()))
+
+    members = suspects.selectExpr("node", "text", f"length(text) + {_VALUES} AS bytes", "inline(leaders)")
+    leaders = suspects.where("array_contains(leaders.leader, node)").selectExpr("node AS leader", "text AS leader_text")
+    pairs = salted_join(members, leaders, ["leader"], ["node"])
+    compared = pairs.mapInArrow(compare, pairs.selectExpr("* EXCEPT (leader_text, text)", "true AS linked").schema)
+    best = "max(if(linked, struct(reach, leader), NULL)) OVER (PARTITION BY node)"
+    return compared.selectExpr("* EXCEPT (reach)", f"coalesce(({best}).leader, node) AS component")
+
+
+def _compare_within_circles(
+    circles: DataFrame, suspects: DataFrame, similarity: Similarity, block_bytes: int
+) -> DataFrame:
+    """Links ``(node, other)`` that connect all that comparing each *probe* with its whole circle would.
+
+    A probe is a member that isn't linked to the leader. A circle's probes are dealt to the rows of a grid of tiles, and
+    all its members to the columns.
     """
-    sized = materialize(members.join(suspects.selectExpr("node", f"length(text) + {_VALUES} AS bytes"), "node"))
-    grids = sized.groupBy("leader").agg(
+    members = circles.where("node != leader").selectExpr("* EXCEPT (linked)", "NOT linked AS probe")
+    grids = members.groupBy("leader").agg(
         F.expr(f"ceil(sum(if(probe, bytes, 0)) / {block_bytes}) AS height"),
         F.expr(f"ceil(sum(bytes) / {block_bytes}) AS width"),
-        F.expr("count(*) AS members"),
+        F.expr("count(*) AS count"),
+        F.expr("min(component) = max(component) AS settled"),
     )
-    placed = salted_join(sized, grids.where("height > 0 AND members > 1"), ["leader"], ["node"]).selectExpr(
+    grids = grids.where("height > 0 AND NOT settled").drop("settled")
+    placed = salted_join(members, grids, ["leader"], ["node"], counts=grids).selectExpr(
         "*", "if(probe, pmod(xxhash64(node), height), -1) AS own_row", "pmod(xxhash64(node), width) AS own_column"
     )
     down = "transform(sequence(0, height - 1), y -> struct(y AS y, own_column AS x))"
@@ -174,7 +185,7 @@ def _links(members: DataFrame, suspects: DataFrame, similarity: Similarity, bloc
     tiles = (
         placed.join(suspects.select("node", "n_shingles", "signature", "text"), "node")
         .selectExpr("*", f"inline(if(probe, concat({down}, {across}), {down}))")
-        .selectExpr("* EXCEPT (bytes, height, width, members)", "y = own_row AS asks", "x = own_column AS answers")
+        .selectExpr("* EXCEPT (bytes, height, width, count)", "y = own_row AS asks", "x = own_column AS answers")
     )
     tile = ["leader", "y", "x"]
 
@@ -184,7 +195,8 @@ def _links(members: DataFrame, suspects: DataFrame, similarity: Similarity, bloc
             if links := list(_link_tile(list(members_of_tile), similarity)):
                 yield pa.record_batch(list(np.array(links, np.int64).T), names=["node", "other"])
 
-    return tiles.repartition(task_count(tiles), *tile).sortWithinPartitions(*tile).mapInArrow(link, "node long, other long")
+    by_tile = tiles.repartition(task_count(tiles), *tile).sortWithinPartitions(*tile)
+    return by_tile.mapInArrow(link, "node long, other long")
 
 
 def _link_tile(members: list[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:

@@ -1,6 +1,7 @@
 """Comparison of results with their SQL definitions."""
 
 import csv
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -50,7 +51,7 @@ def stored_files(folder: str) -> set[Path]:
 def csv_rows(folder: str) -> list[dict]:
     """What a plain reader finds in all CSV files below a folder, in the order of their names."""
     files = sorted(Path(folder.removeprefix("file:")).rglob("*.csv"))
-    return [row for file in files for row in csv.DictReader(file.read_text(newline="").splitlines(keepends=True))]
+    return [row for file in files for row in csv.DictReader(io.StringIO(file.read_bytes().decode(), newline=""))]
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:

@@ -4,7 +4,7 @@ import pytest
 
 from linefill.cli import jobs
 from linefill.definitions import defined_names
-from tests.comparing import assert_as_defined
+from tests.comparing import assert_as_defined, defined
 
 # Job -> (the definition of all its other columns, the one column that SQL can't state).
 ALL_BUT_ONE_COLUMN = {
@@ -34,3 +34,11 @@ def test_job_matches_its_definition(job, results, data_dir):
         assert_as_defined(result.drop_columns(free_column), name, data_dir)
     else:
         assert_as_defined(result, job, data_dir)
+
+
+def test_issue_details_add_up_to_the_defined_counts(spark, data_dir):
+    details = jobs()["validation_issue_details"](spark, data_dir).toPandas()
+    assert not details.duplicated(["delivery_id", "row_number", "rule", "field"]).any()
+    group = ["delivery_id", "feed_id", "rule", "severity"]
+    expected = defined("validation_issue_counts", data_dir).to_pandas().set_index(group).issue_count
+    assert details.groupby(group).size().to_dict() == expected.to_dict()

@@ -22,6 +22,7 @@ MAX_REPEAT_PERCENT = 50
 MIN_SCORE = -0.1
 # Each bucket starts as if it had been seen this often, just as expected, so that rare n-grams weigh next to nothing.
 PRIOR_COUNT = 5
+BROADCAST_IDS = 1_000_000
 
 _SYMBOL = "[#*$%&|<>]"
 # Weights are whole thousandths of a nat, so that a sum doesn't depend on the order of its terms.
@@ -47,11 +48,8 @@ def fit_ngram_ratios(docs: DataFrame, trusted_ids: DataFrame) -> NgramRatios:
     One row per bucket is collected. A null id is never trusted, and a repeated trusted id counts once. Without
     trusted text, or without any text, every weight is zero.
     """
-    ids = trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("trusted", F.lit(True))
-    candidates, others = split_by_keys(docs.select("doc_id", "text"), ids, ["doc_id"])
-    marked = candidates.join(ids, "doc_id", "left").unionByName(others, allowMissingColumns=True)
     counts = (
-        _with_ngrams(marked)
+        _with_ngrams(_with_trust(docs.select("doc_id", "text"), trusted_ids))
         .select("trusted", F.explode(F.concat("unigrams", "bigrams")).alias("ngram"))
         .groupBy(_bucket(F.col("ngram")).alias("bucket"))
         .agg(F.expr("count(*) AS raw"), F.expr("count(trusted) AS target"))
@@ -84,6 +82,15 @@ def filter_quality(docs: DataFrame, ratios: NgramRatios, min_score: float = MIN_
     return with_columns_once(judged.select("row", "kept"), {"kept": F.col("kept")}).where("kept").select("row.*")
 
 
+def _with_trust(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """Add ``trusted``, true or null. Only the texts of ids that are too many to broadcast are shuffled."""
+    ids = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    if trusted_ids.count() <= BROADCAST_IDS:
+        return docs.join(F.broadcast(ids), "doc_id", "left")
+    candidates, others = split_by_keys(docs, ids, ["doc_id"])
+    return candidates.join(ids, "doc_id", "left").unionByName(others, allowMissingColumns=True)
+
+
 def _with_ngrams(rows: DataFrame) -> DataFrame:
     """Add the text's ``words`` and the hashes of its ``unigrams`` and ``bigrams``."""
     rows = with_columns_once(rows, {"words": words()})
@@ -128,7 +135,8 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
     words then decides.
     """
     packed = "transform(trigrams, (hashed, i) -> (bigint(hashed) << 32) | i)"
-    suspects = "filter(packed, (own, k) -> (own ^ get(packed, k + 1)) >> 32 = 0 OR (own ^ get(packed, k - 1)) >> 32 = 0)"
+    same_hash = " OR ".join(f"(own ^ get(packed, k {side} 1)) >> 32 = 0" for side in "+-")
+    suspects = f"filter(packed, (own, k) -> {same_hash})"
     positions = f"transform({suspects}, own -> int(own & {2**31 - 1}))"
     spelled = f"transform({positions}, i -> struct(concat_ws(' ', words[i], words[i + 1], words[i + 2]) AS run, i))"
     twins = "filter(spelled, (own, k) -> own.run = get(spelled, k + 1).run OR own.run = get(spelled, k - 1).run)"

@@ -19,7 +19,7 @@ BUCKETS = 1 << 16
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # In nats per n-gram. Text like the trusted scores about zero.
-MIN_SCORE = -0.1
+MIN_SCORE = -0.15
 # Each bucket starts as if it had been seen this often, just as expected, so that rare n-grams weigh next to nothing.
 PRIOR_COUNT = 5
 BROADCAST_IDS = 1_000_000

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from itertools import batched, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,11 @@ from linefill.llm.steps import small_batches
 
 # Token ids are stored as bytes in this format.
 TOKEN = np.dtype("<u4")
-# A Python worker remembers the ids of this many words, and starts afresh beyond that.
-REMEMBERED_WORDS = 700_000
-_WORDS_AT_ONCE = 2000
-_PROBE = " One's  two,\nTHREE\t45 é. "
+# A Python worker remembers the ids of the first so many words that it meets, which include all common ones.
+REMEMBERED_WORDS = 800_000
+_WORDS_AT_ONCE = 500
+_CLOSING_MARKS = ".,;:!?)#$%&*"
+_PROBE = f" One's  Two,\nTHREE\t45 é... four{_CLOSING_MARKS} "
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int) -> DataFrame:
@@ -31,7 +33,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int)
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    ignores_spacing = _encode(tokenizer, [_PROBE]) == [b"".join(_encode(tokenizer, _PROBE.split()))]
+    by_word = _encode(tokenizer, [_PROBE]) == encode_by_word(tokenizer, pa.array([_PROBE]), {})
     # A worker keeps a broadcast value from task to task, and with it the words that it has met.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
     end, step = np.array(end_id, TOKEN).tobytes(), max_tokens * TOKEN.itemsize
@@ -46,7 +48,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int)
         encoder, known = shared.value
         for batch in small_batches(batches, "text"):
             texts = batch["text"]
-            encoded = _encode_by_word(encoder, texts, known) if ignores_spacing else _encode(encoder, texts.to_pylist())
+            encoded = encode_by_word(encoder, texts, known) if by_word else _encode(encoder, texts.to_pylist())
             row, piece, ids = zip(*pieces_of(encoded))
             columns = [batch["doc_id"].take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(ids, pa.binary())]
             yield pa.record_batch(columns, names=["doc_id", "piece", "ids"])
@@ -62,16 +64,44 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
     return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
-    """Like ``_encode`` for a tokenizer that drops white space, but each distinct word is encoded only once."""
+def encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
+    """The ids of each text as ``TOKEN`` bytes, for which each word that isn't ``known`` yet is encoded once.
+
+    That is exact for a tokenizer that drops white space, lowers case and parts letters from the marks after them.
+    """
     words = pc.ascii_split_whitespace(texts)
     numbered = words.values.dictionary_encode()
-    distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-    unknown = [word for word in distinct if word not in known]
-    for first in range(0, len(unknown), _WORDS_AT_ONCE):
-        some = unknown[first : first + _WORDS_AT_ONCE]
-        known.update(zip(some, _encode(tokenizer, some)))
-    ids = pa.array([known[word] for word in distinct], pa.large_binary()).take(numbered.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
+    distinct = numbered.dictionary
+    bare = pc.ascii_rtrim(distinct, _CLOSING_MARKS)
+    is_plain = pc.utf8_is_alpha(bare)
+    stems = pc.if_else(is_plain, pc.ascii_lower(bare), distinct)
+    marks = pc.if_else(is_plain, pc.replace_substring_regex(distinct, f"^[^{_CLOSING_MARKS}]+", ""), "")
+
+    parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+    spelled = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+    ids, nothing = pa.array(_look_up(tokenizer, spelled, known), pa.large_binary()), pa.scalar(b"", pa.large_binary())
+    halves = (ids.take(parts.indices.slice(start, len(distinct))) for start in (0, len(distinct)))
+    in_order = pc.binary_join_element_wise(*halves, nothing).take(numbered.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, in_order), nothing).to_pylist()
+
+
+def _look_up(tokenizer: Tokenizer, words: list[str], known: dict[str, bytes]) -> list[bytes]:
+    found = list(map(known.get, words))
+    unknown = [word for word, ids in zip(words, found) if ids is None]
+    new = {}
+    for encode, select in ((_encode_letters, filter), (_encode, filterfalse)):
+        for some in batched(select(str.isalpha, unknown), _WORDS_AT_ONCE):
+            new.update(zip(some, encode(tokenizer, list(some))))
+    if len(known) < REMEMBERED_WORDS:
+        known.update(new)
+    return [new[word] if ids is None else ids for word, ids in zip(words, found)]
+
+
+def _encode_letters(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """Words of letters, encoded as one text with a digit between them. That takes a third less time than one by one."""
+    joined, digit = _encode(tokenizer, [" 0 ".join(words), "0"])
+    digits = np.flatnonzero(np.isin(np.frombuffer(joined, TOKEN), np.frombuffer(digit, TOKEN))) * TOKEN.itemsize
+    if len(digits) != len(words) - 1:
+        return _encode(tokenizer, words)
+    bounds = [-TOKEN.itemsize, *digits.tolist(), len(joined)]
+    return [joined[start + TOKEN.itemsize : end] for start, end in pairwise(bounds)]

@@ -6,13 +6,16 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from linefill.llm import queries
 from linefill.llm.packing import assemble, pack, pack_lengths
-from linefill.llm.tokens import TOKEN, tokenize
+from linefill.llm.tokens import TOKEN, encode_by_word, tokenize
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stored
 
 
@@ -20,6 +23,11 @@ def tokenizer_file(name=queries.TOKENIZER):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@pytest.fixture(scope="module")
+def word_tokenizer():
+    return Tokenizer.from_file(tokenizer_file())
+
+
 def pieces_of(rows, path, capacity):
     tokenizer = Tokenizer.from_file(path)
     for doc_id, text in rows:
@@ -73,6 +81,14 @@ def test_odd_texts_come_back_from_their_sequences(spark, name):
     assert unpacked == Counter((doc_id, ids) for doc_id, *_, ids in expected)
 
 
+@given(st.lists(st.text(st.sampled_from("aZ's.,!#0 \néİ\u0301") | st.characters(codec="utf-8")), min_size=1))
+@example(["Aa<|endoftext|>. <|ENDOFTEXT|> ...a... It's! J\u030c, ǅ, ⅷ."])
+@settings(deadline=None, database=None, max_examples=300)
+def test_encoding_word_by_word_changes_no_id(word_tokenizer, texts):
+    expected = [np.array(word_tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes() for text in texts]
+    assert encode_by_word(word_tokenizer, pa.array(texts), {}) == expected
+
+
 def test_the_query_needs_hardly_more_sequences_than_its_tokens_fill(spark, data_dir):
     expected = pieces_of(stored(data_dir, "documents", "doc_id", "text"), tokenizer_file(), 4096)
     packed = queries.sequence_packing(spark, data_dir)

@@ -15,7 +15,7 @@ from linefill.llm.steps import is_drawn, small_batches
 # The training sample, which is all that is collected: so many pages of at most so many bytes.
 SAMPLE_PAGES = 100
 SAMPLE_PAGE_BYTES = 500_000
-LAYOUT_PAGES = 250
+LAYOUT_PAGES = 500
 _BYTES_AT_ONCE = 1 << 20
 
 

@@ -70,18 +70,25 @@ def _page(random: Random) -> str:
     if opening != "article" and random.random() < 0.3:
         parts.append(_element("div", _links(random), _NO))
     random.shuffle(parts)
+    is_landmark = opening not in ("div", "section", "td")
+    if random.random() < 0.25:
+        brief = _paragraphs(random, 1, 8) if is_landmark else f"<p>{_words(random, 90, 40)}</p>"
+        parts = [random.choice([brief, f"{_words(random, 90, 40)}<br><br>{_words(random, 40)}"])]
 
-    headline = _element("h1", _words(random, 10), _YES)
+    headline = _element("h1", _words(random, 10), _YES) if "=" in opening or random.random() < 0.7 else ""
     if opening in ("article", "main") and random.random() < 0.3:
         headline = _element("header", headline + _element("p", _words(random, 6), _NO))
     if opening == "article" and random.random() < 0.2:
         story = _element("main", headline + _element(opening, "".join(parts), _YES))
     else:
         story = _element(opening, headline + "".join(parts), _YES)
+    if opening == "td":
+        story = _element("table", _element("tr", _element("td", _links(random), _NO) + story))
     if random.random() < 0.4:
         story = _element(random.choice(_WRAPPERS), story + "".join(some(_furniture, 1)))
     around = [story, *some(_furniture, 3), *some(_unmarked_furniture, 2)]
-    if opening == "article" and random.random() < 0.3:
-        around.append(_element("div", _element("h1", _words(random, 3)) + _paragraphs(random, 5, 150), _NO))
+    if is_landmark and random.random() < 0.3:
+        site_name = _element("h1", _words(random, 3)) if opening == "article" else ""
+        around.append(_element("div", site_name + _paragraphs(random, 5, 150), _NO))
     random.shuffle(around)
     return _element("body", "".join(around))

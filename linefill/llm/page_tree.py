@@ -31,6 +31,8 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _LANDMARKS = ("article", "main", "named")
 # Text counts this much for the container around its own, so that an article of several sections is found whole.
 _OUTER_SHARE = 0.7
+# A landmark without a headline that is this much shorter than the densest container is a teaser or a box.
+_TEASER_SHARE = 0.3
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 _TOKEN = re.compile(
@@ -42,6 +44,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name such as ``with-sidebar`` or ``tag-social`` says what an element has, not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # A labelled page says with this attribute, as "yes" or "no", whether an element's text is main text.
 LABEL_ATTRIBUTE = "data-main-text"
@@ -143,7 +147,7 @@ def _element(tag: str, attributes: str, parent_index: int, parent: Node) -> Node
     """The node for a start tag. An inline element gets one only if it is marked as furniture."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")) if values else ""
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))} if names else set()
     marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     if tag not in _BLOCKS and not hidden and (not marks or parent.tag == "pre"):
@@ -182,15 +186,16 @@ class Context:
 def contexts(nodes: list[Node]) -> list[Context]:
     """The context of each node.
 
-    A mark on an element that wraps the whole article, as in ``class="with-sidebar"``, doesn't make it furniture. The
+    A mark on an element that wraps the whole article, such as a form around a page, doesn't make it furniture. The
     *densest* container is the one whose own paragraphs hold the most text outside links and furniture.
     """
     half_prose = (nodes[0].chars - nodes[0].link_chars) / 2
     in_furniture, in_article, container, prose = [False], [False], [0], Counter()
     for index, node in enumerate(nodes[1:], 1):
-        tells_story = node.landmark == "article" or node.chars - node.link_chars >= half_prose
-        wraps_article = node.has_main or node.has_headline and node.has_paragraph and tells_story
-        excused = wraps_article or node.is_header and in_article[node.parent]
+        is_most = node.chars - node.link_chars >= half_prose
+        wraps_article = node.has_headline and node.has_paragraph and (is_most or node.landmark == "article")
+        wraps_page = node.has_main or node.tag == "form" and node.depth == 1 and (is_most or node.has_headline)
+        excused = wraps_article or wraps_page or node.is_header and in_article[node.parent]
         in_furniture.append(in_furniture[node.parent] or node.furniture and not excused)
         in_article.append(in_article[node.parent] or node.landmark in ("article", "main"))
         container.append(index if node.tag in _CONTAINERS else container[node.parent])
@@ -199,6 +204,11 @@ def contexts(nodes: list[Node]) -> list[Context]:
             if container[index]:
                 prose[container[nodes[container[index]].parent]] += _OUTER_SHARE * (node.chars - node.link_chars)
     densest = max(prose, key=prose.get, default=-1)
+    has_story = any(node.landmark == "article" and node.has_headline for node in nodes)
+
+    def is_teaser(node: Node) -> bool:
+        has_rival = node.landmark == "named" or node.landmark == "article" and has_story
+        return has_rival and not node.has_headline and node.chars - node.link_chars < _TEASER_SHARE * prose[densest]
 
     found = [Context(densest=densest == 0)]
     for index, node in enumerate(nodes[1:], 1):
@@ -206,7 +216,8 @@ def contexts(nodes: list[Node]) -> list[Context]:
         if not (node.landmark or node.furniture or node.tag in _HEADINGS or index == densest):
             found.append(outer)
             continue
-        landmarks = outer.landmarks | {node.landmark} if node.landmark and not in_furniture[index] else outer.landmarks
+        is_landmark = node.landmark and not in_furniture[index] and not is_teaser(node)
+        landmarks = outer.landmarks | {node.landmark} if is_landmark else outer.landmarks
         article_header = outer.article_header or node.is_header and in_article[node.parent]
         heading = node.tag if node.tag in _HEADINGS else outer.heading
         in_densest = outer.densest or index == densest
@@ -234,13 +245,18 @@ def features(nodes: list[Node]) -> list[tuple[float, ...]]:
                 1,
                 bare,
                 "article" in holds,
+                "main" in holds and unsure,
                 in_best,
+                in_best and bool(node.text),
                 best is not None and not in_best,
                 best == "article" and not in_best,
-                context.article_header and not context.heading and bool(node.text),
+                context.article_header and not context.heading and not node.has_headline,
                 unsure and ("main" in holds or "named" in holds) and (node.has_headline or context.heading == "h1"),
-                unsure and "densest" in holds,
+                unsure and "densest" in holds and in_best,
+                unsure and "densest" in holds and best is None,
+                unsure and "densest" in holds and best is None and bool(node.text),
                 unsure and bool(context.heading),
+                unsure and best is None and (node.has_headline or context.heading == "h1"),
                 unsure and node.link_chars / node.chars,
                 unsure and node.link_chars > 0.8 * node.chars,
                 unsure and math.log1p(min(node.chars, 400)) / 6,

@@ -45,7 +45,7 @@ def content_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
     return edge_marginals(forest, weights)[..., 1].sum(axis=1)
 
 
-def fit(forest: Forest, labels: Sequence[bool], steps: int = 120, penalty: float = 0.02) -> np.ndarray:
+def fit(forest: Forest, labels: Sequence[bool], steps: int = 200, penalty: float = 0.02) -> np.ndarray:
     """The weights under which ``labels`` are likeliest, less ``penalty`` times half their squares."""
     states = np.asarray(labels, np.intp)
     parent_states = states[forest.parents]

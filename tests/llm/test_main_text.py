@@ -42,6 +42,10 @@ CASES = {
     "unnamed blocks": (f"<div>{MENU}</div><div>{STORY}</div><div>All rights reserved.</div>", TOLD),
     "table layout": (f"<table><tr><td>{MENU}<td>{STORY}<tr><td>All rights reserved.</table>", TOLD),
     "bare paragraphs": (f"<body><nav>{MENU}</nav>{STORY}<footer>Imprint</footer>", TOLD),
+    "line breaks in a cell": (f"<table><tr><td>{MENU}<td><b>Title</b><br>{ONE}<br><br>{TWO}</table><p>Imprint", TOLD),
+    "brief main": (f"<main><p>Just three words.</p></main><div>{TWO}</div>", "Just three words."),
+    "teaser": (f'<article>{STORY}</article><div><article><a href="/">Next</a><p>Read on.</p></article></div>', TOLD),
+    "box named like an article": (f'<div>{STORY}</div><div class="box-content"><p>Read on.</p></div>', TOLD),
     "no markup": (ONE, ONE),
     "nothing but furniture": (f"<nav>{MENU}</nav><footer>{OTHER}</footer>", ""),
     "deep and unclosed": ("<article>" + "<div><b>" * 3000 + "deep" + "</b></i>" * 3000, "deep"),

@@ -72,6 +72,18 @@ def rail_row(year: str | None, month: str | None, volume: str | None) -> dict:
     return {"year_text": year, "month_name": month, "volume_m3_per_day": volume}
 
 
+def square(x: float, y: float, side: float) -> list:
+    return [[x, y], [x + side, y], [x + side, y + side], [x, y + side], [x, y]]
+
+
+def polygon(*rings: list) -> dict:
+    return {"type": "Polygon", "coordinates": list(rings)}
+
+
+def point(*position: float) -> dict:
+    return {"type": "Point", "coordinates": list(position)}
+
+
 def csv_bytes(rows: Iterable[Mapping]) -> bytes:
     text = io.StringIO()
     records = ([row.get(name) for name in THROUGHPUT_HEADERS] for row in rows)

@@ -13,22 +13,10 @@ from linefill.plans import maps
 from linefill.sources.geojson import layer_features, open_layers
 from linefill.storage.outputs import Outputs
 from tests import plain_readers
-from tests.building import InputFolder, flow_row
+from tests.building import InputFolder, flow_row, point, polygon, square
 from tests.comparing import assert_as_defined, keyed, tuples
 
 
-def square(x, y, side):
-    return [[x, y], [x + side, y], [x + side, y + side], [x, y + side], [x, y]]
-
-
-def polygon(*rings):
-    return {"type": "Polygon", "coordinates": list(rings)}
-
-
-def point(*position):
-    return {"type": "Point", "coordinates": list(position)}
-
-
 def contains(ring, position):
     x, y = position
     crossings = (

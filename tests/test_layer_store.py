@@ -10,9 +10,8 @@ import pytest
 from linefill.geo.layer_store import LayerStore
 from linefill.plans.maps import refresh_layers
 from linefill.storage.outputs import Outputs
-from tests.building import instant
+from tests.building import instant, point, polygon, square
 from tests.comparing import keyed, stored_files
-from tests.test_geo import point, polygon, square
 
 COLUMNS = ("status", "retrievals", "run_id", "published_features", "quarantined_features", "position_count")
 

@@ -166,18 +166,24 @@ def _compare_within_circles(
 ) -> DataFrame:
     """Links ``(node, other)`` that connect all that comparing each *probe* with its whole circle would.
 
-    A probe is a member that isn't linked to the leader. A circle's probes are dealt to the rows of a grid of tiles, and
-    all its members to the columns.
+    A probe is a member that is neither linked to the leader nor in its component. A circle's probes are dealt to the
+    rows of a grid of tiles, and all its members to the columns.
     """
-    members = circles.where("node != leader").selectExpr("* EXCEPT (linked)", "NOT linked AS probe")
-    grids = members.groupBy("leader").agg(
-        F.expr(f"ceil(sum(if(probe, bytes, 0)) / {block_bytes}) AS height"),
-        F.expr(f"ceil(sum(bytes) / {block_bytes}) AS width"),
+    parts = circles.groupBy("leader", "component").agg(
+        F.expr("bool_or(node = leader) AS is_main"),
+        F.expr("sum(if(linked, 0, bytes)) AS unlinked"),
+        F.expr("sum(bytes) AS bytes"),
         F.expr("count(*) AS count"),
-        F.expr("min(component) = max(component) AS settled"),
     )
-    grids = grids.where("height > 0 AND NOT settled").drop("settled")
-    placed = salted_join(members, grids, ["leader"], ["node"], counts=grids).selectExpr(
+    grids = parts.groupBy("leader").agg(
+        F.expr("max(if(is_main, component, NULL)) AS main"),
+        F.expr(f"ceil(sum(if(is_main, 0, unlinked)) / {block_bytes}) AS height"),
+        F.expr(f"ceil(sum(bytes) / {block_bytes}) AS width"),
+        F.expr("sum(count) AS count"),
+    )
+    grids = grids.where("height > 0 AND count > 2")
+    members = salted_join(circles.where("node != leader"), grids, ["leader"], ["node"], counts=grids)
+    placed = members.selectExpr("* EXCEPT (linked, main)", "NOT linked AND component != main AS probe").selectExpr(
         "*", "if(probe, pmod(xxhash64(node), height), -1) AS own_row", "pmod(xxhash64(node), width) AS own_column"
     )
     down = "transform(sequence(0, height - 1), y -> struct(y AS y, own_column AS x))"

@@ -3,7 +3,7 @@
 Each pass is stored in the shared checkpoint folder, so plans stay short and a lost executor costs one pass at most.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 import pyarrow as pa
@@ -24,6 +24,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, task_edges: int = T
     In each pass every node merges into its neighbour (or itself) with the lowest hash. Hashing afresh shrinks any
     graph by a constant share per pass, so even a long chain takes only logarithmically many (randomised contraction;
     Bögeholz, Brand and Todor, ICDE 2020). Once a pass leaves at most ``task_edges``, union-find merges that rest.
+    One node may have any share of the edges, and one component any share of the nodes.
     """
     merges = []
     edges = _simple(edges)
@@ -31,7 +32,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, task_edges: int = T
         choices = edges.selectExpr("stack(4, node, node, node, other, other, node, other, other) AS (node, choice)")
         merged = materialize(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64(choice, {seed})) AS merged")))
         merges.append(merged)
-        edges = _simple(_relabelled(_relabelled(edges, "node", merged), "other", merged))
+        edges = _simple(_relabelled(edges, ["node", "other"], merged))
         if (left := edges.count()) <= task_edges:
             break
     if left:
@@ -39,8 +40,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, task_edges: int = T
 
     final = merges.pop()
     while merges:
-        final = _relabelled(merges.pop(), "merged", final)
-    return _relabelled(nodes.withColumn("component", F.col("node")), "component", final)
+        final = materialize(_relabelled(merges.pop(), ["merged"], final))
+    components = final.selectExpr("node", "merged AS component")
+    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def nearest_sources(sources: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -123,6 +125,11 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialize(proper.distinct())
 
 
-def _relabelled(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    labels = merged.selectExpr(f"node AS {column}", "merged AS _label")
-    return rows.join(labels, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+def _relabelled(pairs: DataFrame, columns: Sequence[str], merged: DataFrame) -> DataFrame:
+    """Distinct ``pairs`` of nodes, in whose ``columns`` each node is replaced by the one that it merged into."""
+    # Pairs become equal as they are relabelled, so only the hash of the original pair still spreads those of a hub.
+    rows = pairs.withColumn("_pair", F.xxhash64(*pairs.columns))
+    for column in columns:
+        labelled = balanced_join(rows, merged.selectExpr(f"node AS {column}", "merged AS _label"), [column], "left")
+        rows = labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return rows.select(pairs.columns)

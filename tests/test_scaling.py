@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linefill.facts.published import current_capacity, current_flow
+from linefill.operators.graph import connected_components
 from linefill.operators.keys import with_group_values
 from linefill.operators.skew import balanced_join, possibly_among
 from linefill.operators.slices import join_by_slice
@@ -113,3 +114,13 @@ def test_a_check_reads_only_the_columns_it_tests(spark, data_dir, explain):
 
 def test_rankings_are_cut_before_the_shuffle(spark, data_dir, explain):
     assert re.search(r"row_number\(\), 10, Partial", explain(analysis.top_key_points(spark, data_dir)))
+
+
+@pytest.mark.parametrize("node", ["{}", "named_struct('x', double({}))"])
+def test_a_hub_is_contracted_without_a_broadcast_of_its_labels(never_broadcasting, node):
+    numbers = never_broadcasting.range(3000)
+    nodes = numbers.selectExpr("id", f"{node.format('id')} AS node")
+    partner = "if(id < 2000, 1000, id - id % 2)"
+    edges = numbers.selectExpr(f"{node.format('id')} AS node", f"{node.format(partner)} AS other")
+    found = connected_components(nodes, edges).groupBy("component").agg(F.min("id"), F.count("*")).drop("component")
+    assert sorted(tuples(found)) == [(0, 2000), *((first, 2) for first in range(2000, 3000, 2))]

@@ -1,11 +1,13 @@
 """The cheapest way to fill the sources' quotas from pools of documents that may belong to several sources."""
 
-from collections import deque
-from collections.abc import Hashable, Mapping
+from collections import OrderedDict, defaultdict, deque
+from collections.abc import Hashable, Iterable, Mapping
+from itertools import pairwise
 
 Source = Hashable
 # The sources to which all the documents of a pool belong.
 Pattern = tuple[Source, ...]
+Arc = tuple[Pattern, Source]
 
 # A token costs the more, the further its pool has been used up: the cost rises this many times per epoch.
 STEPS_PER_EPOCH = 8
@@ -19,45 +21,68 @@ def route(capacities: Mapping[Pattern, int], quotas: Mapping[Source, int], max_e
     starts with the cheapest arc that still reaches the sink. Successive shortest paths therefore open the bundles step
     by step, and augment until nothing more fits.
     """
-    givers: dict[Source, dict[Pattern, int]] = {source: {} for source in quotas}
-    unmet, used = dict(quotas), dict.fromkeys(capacities, 0)
-    # Quotas only fill, so a source from which no unmet quota can be reached stays that way.
-    blocked: set[Source] = set()
+    flow, used = _Flow(capacities, quotas), dict.fromkeys(capacities, 0)
     for step in range(1, max_epochs * STEPS_PER_EPOCH + 1):
         for pattern, capacity in capacities.items():
             while (spare := capacity * step // STEPS_PER_EPOCH - used[pattern]) > 0:
-                if not (path := _path_to_unmet(pattern, givers, unmet, blocked)):
+                if not (path := flow.path_to_unmet(pattern)):
                     break
-                used[pattern] += _augment(path, spare, givers, unmet)
-    return {pattern: {source: givers[source].get(pattern, 0) for source in pattern} for pattern in capacities}
-
-
-def _path_to_unmet(start: Pattern, givers: dict, unmet: dict, blocked: set) -> list[tuple[Pattern, Source]]:
-    """Arcs from ``start`` to a source with an unmet quota. Each later pattern now gives to the source before it."""
-    paths, queue = {}, deque([(start, [])])
-    visited = {start}
-    while queue:
-        pattern, path = queue.popleft()
-        for source in pattern:
-            if source in paths or source in blocked:
-                continue
-            paths[source] = [*path, (pattern, source)]
-            if unmet[source]:
-                return paths[source]
-            others = [other for other, amount in givers[source].items() if amount and other not in visited]
-            visited.update(others)
-            queue.extend((other, paths[source]) for other in others)
-    blocked.update(paths)
-    return []
-
-
-def _augment(path: list[tuple[Pattern, Source]], spare: int, givers: dict, unmet: dict) -> int:
-    withdrawn = [(pattern, source) for (_, source), (pattern, _) in zip(path, path[1:])]
-    goal = path[-1][1]
-    amount = min(spare, unmet[goal], *(givers[source][pattern] for pattern, source in withdrawn))
-    for pattern, source in path:
-        givers[source][pattern] = givers[source].get(pattern, 0) + amount
-    for pattern, source in withdrawn:
-        givers[source][pattern] -= amount
-    unmet[goal] -= amount
-    return amount
+                used[pattern] += flow.augment(path, spare)
+    return flow.given
+
+
+class _Flow:
+    """What each pattern has ``given`` to its sources so far.
+
+    The residual network is kept between sources, so a search costs no more where there are more patterns.
+    """
+
+    def __init__(self, patterns: Iterable[Pattern], quotas: Mapping[Source, int]) -> None:
+        self.given = {pattern: dict.fromkeys(pattern, 0) for pattern in patterns}
+        self._unmet = dict(quotas)
+        # For two sources, the patterns that give to the first and could give to the second instead.
+        self._movable = {source: defaultdict(OrderedDict) for source in quotas}
+        # Quotas only fill, so a source from which no unmet quota can be reached stays that way.
+        self._blocked: set[Source] = set()
+
+    def path_to_unmet(self, start: Pattern) -> list[Arc]:
+        """Arcs from ``start`` to a source with an unmet quota. Each later pattern now gives to the source before it."""
+        paths, queue = {}, deque([([], dict.fromkeys(start, [start]))])
+        while queue:
+            path, onward = queue.popleft()
+            for source, patterns in onward.items():
+                if source in paths or source in self._blocked:
+                    continue
+                paths[source] = [*path, (next(iter(patterns)), source)]
+                if self._unmet[source]:
+                    return paths[source]
+                queue.append((paths[source], self._movable[source]))
+        self._blocked.update(paths)
+        return []
+
+    def augment(self, path: list[Arc], spare: int) -> int:
+        """Send as many of the ``spare`` tokens along a path as it takes, and return how many."""
+        withdrawn = [(pattern, source) for (_, source), (pattern, _) in pairwise(path)]
+        goal = path[-1][1]
+        amount = min(spare, self._unmet[goal], *(self.given[pattern][source] for pattern, source in withdrawn))
+        for pattern, source in path:
+            self._give(pattern, source, amount)
+        for pattern, source in withdrawn:
+            self._withdraw(pattern, source, amount)
+        self._unmet[goal] -= amount
+        return amount
+
+    def _give(self, pattern: Pattern, source: Source, amount: int) -> None:
+        if not self.given[pattern][source]:
+            for other in pattern:
+                self._movable[source][other][pattern] = None
+        self.given[pattern][source] += amount
+
+    def _withdraw(self, pattern: Pattern, source: Source, amount: int) -> None:
+        self.given[pattern][source] -= amount
+        if not self.given[pattern][source]:
+            onward = self._movable[source]
+            for other in pattern:
+                del onward[other][pattern]
+                if not onward[other]:
+                    del onward[other]

@@ -43,6 +43,18 @@ def test_the_flow_is_the_greatest_and_of_those_the_cheapest(seed):
     assert merit([flows[pattern][source] for pattern, source in arcs]) == best
 
 
+def test_tens_of_thousands_of_overlapping_patterns_fill_every_quota():
+    draw = Random(0)
+    patterns = (tuple(sorted(draw.sample(range(40), draw.randint(2, 6)))) for _ in range(30_000))
+    capacities = {pattern: draw.randint(1, 10**6) for pattern in patterns}
+    quotas = {source: sum(capacities.values()) * (1 + source % 3) // 55 for source in range(40)}
+    taken = Counter()
+    for pattern, amounts in route(capacities, quotas, max_epochs=2).items():
+        assert min(amounts.values()) >= 0 and sum(amounts.values()) <= 1.5 * capacities[pattern]
+        taken.update(amounts)
+    assert taken == quotas
+
+
 def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
     patterns = ["web"] * 600 + ["web,news"] * 200 + ["news"] * 100 + [None]
     docs = documents(spark, [(doc_id, prose(doc_id, 10), tags) for doc_id, tags in enumerate(patterns)], "tags")

@@ -5,6 +5,8 @@ greatest dot product with it. The rule is sequential, so it runs in *lanes*: fir
 many side by side, each of which fills its share of the room that the heavy groups left.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from linefill.llm.documents import sha256, text_hash, whole_text, word_count
 from linefill.llm.steps import stores_result, with_total_before
 from linefill.operators.skew import salted_join
-from linefill.storage.scratch import materialize
+from linefill.storage.scratch import materialize, scratch_scope
 
 DIMENSIONS = ("size", "tokens", "rows")
 # A lane holds about this many groups per shard.
@@ -25,12 +27,13 @@ _WEIGHT_CLASS = 16.0
 
 
 @stores_result
-def assign_shards(docs: DataFrame, shards: int, lane_depth: int = LANE_DEPTH) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, lane_depth: int = LANE_DEPTH, carried: Sequence[str] = ()) -> DataFrame:
     """Deal the documents to ``shards`` shards of nearly equal bytes, tokens and rows, keeping equal texts together.
 
     Reads ``doc_id`` and ``text``. Returns for every row ``doc_id``, ``size`` (UTF-8 bytes and one separator),
     ``tokens`` (words), ``text_crc32``, ``text_hash``, its ``shard`` and its ``slot`` there, gapless from 0 in a seeded
-    order. Bytes come first: a shard takes no group beyond its share of them while another has room for it.
+    order, beside any ``carried`` columns. Bytes come first: a shard takes no group beyond its share of them while
+    another has room for it.
 
     Null and empty texts form one group. A group is never split, even if it is larger than a shard's share. Ids only
     order the slots, so null and repeated ones get slots like any other. No rows give no rows.
@@ -38,6 +41,7 @@ def assign_shards(docs: DataFrame, shards: int, lane_depth: int = LANE_DEPTH) ->
     text = whole_text().cast("binary")
     rows = docs.select(
         "doc_id",
+        *carried,
         (F.length(text).cast("long") + 1).alias("size"),
         word_count().alias("tokens"),
         F.crc32(text).alias("text_crc32"),
@@ -52,6 +56,21 @@ def assign_shards(docs: DataFrame, shards: int, lane_depth: int = LANE_DEPTH) ->
     return slotted.select(*rows.drop("group").columns, "shard", F.col("total_before").alias("slot"))
 
 
+def write_shards(docs: DataFrame, shards: int, folder: str) -> None:
+    """Write the documents as Parquet to the new ``folder``, in one ``shard=<number>`` each, as ``assign_shards`` deals.
+
+    All columns are kept, but ``shard`` and ``slot`` replace any of those names. Many tasks write a shard, and its files
+    in the order of their names hold its rows in the order of their slots. Every row is written once, also a repeated
+    one or one with nulls. No rows give a folder without shards.
+    """
+    with scratch_scope():
+        whole_rows = F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")
+        numbered = materialize(docs.drop("shard", "slot").select(*whole_rows))
+        places = assign_shards(numbered.select("doc.doc_id", "doc.text", "row"), shards, carried=["row"])
+        placed = numbered.join(places, "row").select("doc.*", "shard", "slot")
+        placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
 def place(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
     """The shard for each row of ``demands``, given each shard's ``room`` in the same dimensions, bytes first.
 

@@ -4,9 +4,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from linefill.llm import queries
-from linefill.llm.sharding import assign_shards, place
+from linefill.llm.sharding import assign_shards, place, write_shards
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stored
 
 
@@ -42,6 +43,26 @@ def test_bytes_stay_equal_beside_a_hot_group_and_odd_rows(spark):
     assert loads.max() / loads.min() < 1.01
 
 
+def test_written_shards_hold_every_row_once_in_the_order_of_their_slots(spark, tmp_path):
+    texts = [*enumerate([prose(seed, 100) for seed in range(1000)] + ["x"] * 300), *ODD_ROWS]
+    rows = [(doc_id, text, f"note {number}") for number, (doc_id, text) in enumerate(texts)]
+    docs, folder = documents(spark, rows, "note"), tmp_path / "shards"
+    write_shards(docs, 3, str(folder))
+    written = spark.read.parquet(str(folder))
+    assert sorted(written.columns) == sorted(docs.columns)
+    assert bag(written, "doc_id", "text", "note") == Counter(rows)
+    assert bag(written, "doc_id", "shard", "slot") == bag(assign_shards(docs, 3), "doc_id", "shard", "slot")
+    for shard in range(3):
+        files = sorted((folder / f"shard={shard}").glob("*.parquet"))
+        slots = [slot for file in files for slot in pq.ParquetFile(file).read(["slot"])["slot"].to_pylist()]
+        assert slots and slots == list(range(len(slots)))
+
+
+def test_no_documents_write_no_shards(spark, tmp_path):
+    write_shards(documents(spark, []), 3, str(tmp_path / "shards"))
+    assert (tmp_path / "shards").is_dir() and not list(tmp_path.glob("shards/shard=*"))
+
+
 def test_the_query_keeps_its_law(spark, data_dir):
     frame = queries.sharding(spark, data_dir).toPandas()
     assert_well_formed(frame)

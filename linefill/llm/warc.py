@@ -100,6 +100,27 @@ def read_records(selection: DataFrame, folder: str) -> DataFrame:
     return by_range.sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS)
 
 
+def read_pages(selection: DataFrame, folder: str) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` of the records that a ``selection`` of index rows names, one per row.
+
+    A revisit gets the payload of its response, which is found in the index and need not be selected. That payload is
+    read once, however many pages revisit it, and no other is shuffled. URLs are those of the records, null HTML comes
+    back empty, and no rows give no rows.
+    """
+    responses, revisits = (selection.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    originals = (
+        read_index(selection.sparkSession, folder)
+        .where("record_type = 'response'")
+        .dropDuplicates(["payload_digest"])
+        .join(revisits.select("payload_digest").distinct(), "payload_digest")
+    )
+    # Unless they are stored, Spark takes the payloads for as small as their index rows and might broadcast them.
+    payloads = materialize(read_records(originals, folder).select("payload_digest", "payload"))
+    headers = materialize(read_records(revisits, folder).drop("payload"))
+    resolved = salted_join(headers, payloads, ["payload_digest"], ["record_id"])
+    return read_records(responses, folder).unionByName(resolved).selectExpr("page_id", "url", "string(payload) AS html")
+
+
 def describe_records(records: DataFrame) -> DataFrame:
     """Per record: ``page_id``, the ``payload_bytes`` and ``payload_digest`` of the full payload as it was read,
     ``record_type``, and for a revisit the page that it ``refers_to``, whose response must be among ``records``.

@@ -51,6 +51,14 @@ def test_a_selection_reads_only_its_records(archive):
     }
 
 
+def test_revisits_come_back_as_whole_pages_without_their_response_being_selected(archive):
+    folder, index = archive
+    selected = warc.read_pages(index.where("page_id IS NULL OR page_id NOT IN (5, 401)"), str(folder))
+    expected = Counter((page_id, html or "") for page_id, html, _ in ROWS if page_id not in (5, 401))
+    assert bag(selected, "page_id", "html") == expected
+    assert warc.read_pages(index.where("false"), str(folder)).isEmpty()
+
+
 def test_a_plain_reader_gets_through_all_files(archive):
     kinds, files = Counter(), list((archive[0] / "records").iterdir())
     for file in files:

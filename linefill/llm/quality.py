@@ -2,24 +2,30 @@
 
 Beside two base rules on length and repetition, a document is judged by how much likelier its hashed word unigrams and
 bigrams are under trusted text than under the raw corpus (the importance weight of Xie et al., 2023), per n-gram.
+Whatever else the corpus holds shifts all scores, so the least passing score is learned from the trusted text too.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linefill.llm.documents import whole_text, words
+from linefill.llm.documents import text_hash, whole_text, words
 from linefill.operators.projection import with_columns_once
 from linefill.operators.skew import split_by_keys
+from linefill.storage.scratch import materialize, scratch_scope
 
 BUCKETS = 1 << 16
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# In nats per n-gram. Text like the trusted scores about zero.
-MIN_SCORE = -0.15
+# Each trusted text is scored as if its fold had no labels. The least passing score is a low quantile of those scores,
+# less a margin in nats per n-gram.
+FOLDS = 5
+TRUSTED_QUANTILE = 0.02
+SCORE_MARGIN = 0.05
 # Each bucket starts as if it had been seen this often, just as expected, so that rare n-grams weigh next to nothing.
 PRIOR_COUNT = 5
 BROADCAST_IDS = 1_000_000
@@ -31,36 +37,33 @@ _UNITS_PER_NAT = 1000
 
 @dataclass(frozen=True)
 class NgramRatios:
-    """For each of the ``BUCKETS``, the log of its trusted over its raw probability, in thousandths."""
+    """For each of the ``BUCKETS``, the log of its trusted over its raw probability, in thousandths.
+
+    Text like the trusted reaches ``min_score``, in nats per n-gram.
+    """
 
     weights: Sequence[int]
+    min_score: float
 
     def score(self, ngrams: Column) -> Column:
         """The mean log-likelihood ratio of an array of n-gram hashes; zero without any."""
-        weights = F.from_json(F.lit(json.dumps(list(self.weights), separators=(",", ":"))), "array<bigint>")
-        total = F.aggregate(ngrams, F.expr("0L"), lambda so_far, ngram: so_far + weights[_bucket(ngram)])
-        return total / F.greatest(F.size(ngrams), F.lit(1)) / _UNITS_PER_NAT
+        return _mean_weight(self.weights, ngrams) / _UNITS_PER_NAT
 
 
 def fit_ngram_ratios(docs: DataFrame, trusted_ids: DataFrame) -> NgramRatios:
-    """Count the n-grams of all ``docs`` and, in the same pass, of those whose ``doc_id`` is in ``trusted_ids``.
+    """Count the n-grams of all ``docs`` and of those whose ``doc_id`` is in ``trusted_ids``, then set the threshold.
 
-    One row per bucket is collected. A null id is never trusted, and a repeated trusted id counts once. Without
-    trusted text, or without any text, every weight is zero.
+    Equal texts count once, and as trusted if any of them is. One row per bucket is collected. A null id is never
+    trusted. Without trusted text, or without any text, every weight is zero and every score passes.
     """
-    counts = (
-        _with_ngrams(_with_trust(docs.select("doc_id", "text"), trusted_ids))
-        .select("trusted", F.explode(F.concat("unigrams", "bigrams")).alias("ngram"))
-        .groupBy(_bucket(F.col("ngram")).alias("bucket"))
-        .agg(F.expr("count(*) AS raw"), F.expr("count(trusted) AS target"))
-    )
-    expected = "raw * (sum(target) OVER () / sum(raw) OVER ())"
-    weight = f"int(round({_UNITS_PER_NAT} * ln((target + {PRIOR_COUNT}) / ({expected} + {PRIOR_COUNT}))))"
-    weights = dict(counts.selectExpr("bucket", weight).collect())
-    return NgramRatios(tuple(weights.get(bucket, 0) for bucket in range(BUCKETS)))
+    with scratch_scope():
+        texts = _distinct_texts(docs, trusted_ids)
+        texts = texts.select("text", F.when(F.col("trusted"), F.pmod(text_hash(), F.lit(FOLDS))).alias("fold"))
+        weights, *without_fold = _fit_weights(texts)
+        return NgramRatios(weights, _least_score(texts.where("fold IS NOT NULL"), without_fold))
 
 
-def judge_quality(docs: DataFrame, ratios: NgramRatios, min_score: float = MIN_SCORE) -> DataFrame:
+def judge_quality(docs: DataFrame, ratios: NgramRatios, min_score: float | None = None) -> DataFrame:
     """Measure and judge every document on its own, without a shuffle.
 
     Reads ``doc_id`` and ``text``. Returns for every row ``doc_id`` and
@@ -68,7 +71,7 @@ def judge_quality(docs: DataFrame, ratios: NgramRatios, min_score: float = MIN_S
     - ``n_dup_lines``, the lines with a word that equal an earlier line;
     - ``n_repeat_words``, the words within runs of three words that the text holds twice or more;
     - ``base_failed``: it has fewer than ``MIN_WORDS`` words, or more than ``MAX_REPEAT_PERCENT`` of them repeat;
-    - its ``score``, and ``kept``: no base rule failed and the score is at least ``min_score``.
+    - its ``score``, and ``kept``: no base rule failed and the score is at least ``min_score``, by default the model's.
 
     A null or empty text has zero counts and score, and fails. A long text costs one sort of its words. Ids play no
     part, so null and repeated ones pass through. No rows give no rows.
@@ -76,12 +79,64 @@ def judge_quality(docs: DataFrame, ratios: NgramRatios, min_score: float = MIN_S
     return _judged(docs.select("doc_id", "text"), ratios, min_score)
 
 
-def filter_quality(docs: DataFrame, ratios: NgramRatios, min_score: float = MIN_SCORE) -> DataFrame:
+def filter_quality(docs: DataFrame, ratios: NgramRatios, min_score: float | None = None) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``judge_quality`` keeps."""
     judged = _judged(docs.select(F.struct("*").alias("row"), "text"), ratios, min_score)
     return with_columns_once(judged.select("row", "kept"), {"kept": F.col("kept")}).where("kept").select("row.*")
 
 
+def _distinct_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """Each ``text`` once, with ``trusted``. Hashes find the texts that may be repeated, and only those are compared."""
+    docs = docs.select("doc_id", "text", text_hash())
+    repeated = materialize(docs.groupBy("text_hash").count().where("count > 1").drop("count"))
+    doubtful, single = (_with_trust(part, trusted_ids) for part in split_by_keys(docs, repeated, ["text_hash"]))
+    merged = materialize(doubtful.groupBy("text").agg(F.expr("max(trusted) AS trusted")))
+    return single.select(merged.columns).union(merged)
+
+
+def _fit_weights(texts: DataFrame) -> list[tuple[int, ...]]:
+    """The buckets' weights by all trusted texts, then by all but those of each ``fold`` in turn."""
+    targets = ["count(fold)", *(f"count_if(fold != {fold})" for fold in range(FOLDS))]
+    counts = (
+        _with_ngrams(texts)
+        .select("fold", F.explode(F.concat("unigrams", "bigrams")).alias("ngram"))
+        .groupBy(_bucket(F.col("ngram")).alias("bucket"))
+        .agg(F.expr("count(*) AS raw"), *(F.expr(f"{sql} AS target_{at}") for at, sql in enumerate(targets)))
+    )
+
+    def weight(target: str) -> str:
+        expected = f"raw * (sum({target}) OVER () / sum(raw) OVER ())"
+        return f"int(round({_UNITS_PER_NAT} * ln(({target} + {PRIOR_COUNT}) / ({expected} + {PRIOR_COUNT}))))"
+
+    rows = counts.selectExpr("bucket", *(weight(f"target_{at}") for at in range(len(targets)))).collect()
+    weights, unseen = {row[0]: row[1:] for row in rows}, (0,) * len(targets)
+    return list(zip(*(weights.get(bucket, unseen) for bucket in range(BUCKETS))))
+
+
+def _least_score(trusted: DataFrame, without_fold: Sequence[Sequence[int]]) -> float:
+    """The ``TRUSTED_QUANTILE`` of the held-out scores of all ``trusted`` texts, less the ``SCORE_MARGIN``.
+
+    Scores are tallied in whole thousandths, so the quantile takes little memory and doesn't depend on partitioning.
+    Those of texts too short to be kept scatter widely, and count only if there are no others.
+    """
+    ngrams = F.concat("unigrams", "bigrams")
+    by_fold = (F.when(F.col("fold") == at, _mean_weight(weights, ngrams)) for at, weights in enumerate(without_fold))
+    quantile = f"percentile(score, {TRUSTED_QUANTILE})"
+    (low,) = (
+        _with_ngrams(trusted)
+        .select(F.size("words").alias("n_words"), F.floor(F.coalesce(*by_fold)).alias("score"))
+        .selectExpr(f"coalesce({quantile} FILTER (WHERE n_words >= {MIN_WORDS}), {quantile})")
+        .first()
+    )
+    return -math.inf if low is None else low / _UNITS_PER_NAT - SCORE_MARGIN
+
+
+def _mean_weight(weights: Sequence[int], ngrams: Column) -> Column:
+    table = F.from_json(F.lit(json.dumps(list(weights), separators=(",", ":"))), "array<bigint>")
+    total = F.aggregate(ngrams, F.expr("0L"), lambda so_far, ngram: so_far + table[_bucket(ngram)])
+    return total / F.greatest(F.size(ngrams), F.lit(1))
+
+
 def _with_trust(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """Add ``trusted``, true or null. Only the texts of ids that are too many to broadcast are shuffled."""
     ids = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
@@ -108,7 +163,8 @@ def _bucket(ngram: Column) -> Column:
     return ngram.bitwiseAND(BUCKETS - 1)
 
 
-def _judged(rows: DataFrame, ratios: NgramRatios, min_score: float) -> DataFrame:
+def _judged(rows: DataFrame, ratios: NgramRatios, min_score: float | None) -> DataFrame:
+    min_score = ratios.min_score if min_score is None else min_score
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),

@@ -14,13 +14,13 @@ from linefill.operators.keys import stack
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
-from linefill.streaming.journal import DEFAULT_BATCHES, Journal
+from linefill.streaming.journal import Journal
 from linefill.streaming.runner import catch_up
 from linefill.validation import throughput
 
 
 def stream_publish_capacity(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Keep the capacity table current as deliveries are announced, ignoring fatal and outdated ones.
 
@@ -43,7 +43,7 @@ def stream_publish_capacity(
 
 
 def stream_utilization_alerts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Raise one alert per line and month when a delivery first shows it nearly full, and note when it clears.
 

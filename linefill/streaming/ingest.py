@@ -10,7 +10,7 @@ from linefill.operators.skew import balanced_join
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
-from linefill.streaming.journal import DEFAULT_BATCHES, Journal
+from linefill.streaming.journal import Journal
 from linefill.streaming.runner import catch_up
 from linefill.validation import throughput
 from linefill.validation.records import ValidationRecords
@@ -20,7 +20,7 @@ _PART = ["delivery_id", "batch_id"]
 
 
 def stream_ingest_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Read, validate and record CSV and XLSX files as they land, each exactly once; one row per file.
 
@@ -42,7 +42,7 @@ def stream_ingest_files(
 
 
 def stream_validate_throughput(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Validate throughput records as they arrive, withdrawing an accepted row when its duplicate turns up later.
 

@@ -18,7 +18,6 @@ from linefill.sources.tables import KEYS, SCHEMAS, Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import WITHOUT_CHECKSUM_FILES, materialize, path_exists
 
-DEFAULT_BATCHES = 3
 # In bytes of Parquet: the most that a batch takes, and the size of a file.
 BATCH_BYTES = 8 << 30
 FILE_BYTES = 8 << 20
@@ -32,23 +31,31 @@ class Journal:
     outputs: Outputs
     name: str
 
-    def capture(self, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Add the new rows, and return the stream of all, in which they take at least about ``batches`` batches."""
-        if (rows := self._new_rows()) is None:
-            return self._stream(maxBytesPerTrigger=BATCH_BYTES)
-        files_per_batch = math.ceil(max(estimated_bytes(rows), 1) / batches / FILE_BYTES)
-        self._append(rows.repartitionByRange(batches * files_per_batch, *KEYS[self.name]))
-        return self._stream(maxFilesPerTrigger=min(files_per_batch, BATCH_BYTES // FILE_BYTES))
+    def capture(self, batches: int | None = None) -> DataFrame:
+        """Add the new rows as they lie, and return the stream of all, whose batches Spark sizes by ``BATCH_BYTES``.
+
+        Only if ``batches`` are asked for are the new rows first cut by key into at least about that many.
+        """
+        if (rows := self._new_rows()) is not None:
+            if batches:
+                return self._stream(maxFilesPerTrigger=self._append_split(rows, batches))
+            self._append(rows)
+        return self._stream(maxBytesPerTrigger=BATCH_BYTES)
 
-    def capture_in_order(self, batches: int = DEFAULT_BATCHES) -> Iterator[DataFrame]:
+    def capture_in_order(self, batches: int | None = None) -> Iterator[DataFrame]:
         """Add the new rows in stretches of their numeric key, and yield the stream after each.
 
-        Files have no order of their own, so the stream must catch up before the next stretch is asked for.
+        Files have no order of their own, so the stream must catch up before the next stretch is asked for. Rows that
+        fit in ``BATCH_BYTES`` are one stretch, unless more ``batches`` are asked for.
         """
         if (rows := self._new_rows()) is None:
             yield self._stream()
             return
-        (key,), stretches = KEYS[self.name], max(batches, math.ceil(estimated_bytes(rows) / BATCH_BYTES))
+        (key,), stretches = KEYS[self.name], max(batches or 1, math.ceil(estimated_bytes(rows) / BATCH_BYTES))
+        if stretches == 1:
+            self._append(rows)
+            yield self._stream()
+            return
         bounds = rows.approxQuantile(key, [step / stretches for step in range(1, stretches)], 0.1 / stretches)
         stretch = F.size(F.filter(F.lit(bounds).cast("array<double>"), lambda bound: F.col(key) > bound))
         for number in range(len(bounds) + 1):
@@ -69,5 +76,11 @@ class Journal:
     def _append(self, rows: DataFrame) -> None:
         rows.write.options(**WITHOUT_CHECKSUM_FILES).parquet(self._folder, mode="append")
 
+    def _append_split(self, rows: DataFrame, batches: int) -> int:
+        """Append ``rows`` in ranges of their key, and return how many of those files make a batch."""
+        files_per_batch = math.ceil(max(estimated_bytes(rows), 1) / batches / FILE_BYTES)
+        self._append(rows.repartitionByRange(batches * files_per_batch, *KEYS[self.name]))
+        return min(files_per_batch, BATCH_BYTES // FILE_BYTES)
+
     def _stream(self, **limits: int) -> DataFrame:
         return self.inputs.spark.readStream.schema(SCHEMAS[self.name]).options(**limits).parquet(self._folder)

@@ -11,12 +11,12 @@ from linefill.sources.count_log import usable_lines
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
-from linefill.streaming.journal import DEFAULT_BATCHES, Journal
+from linefill.streaming.journal import Journal
 from linefill.streaming.runner import catch_up
 
 
 def stream_row_count_drift(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Follow the row-count log and warn whenever a source delivers fewer rows than the time before.
 
@@ -40,7 +40,7 @@ def stream_row_count_drift(
 
 
 def stream_retrieval_windows(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Monitor retrieval activity and unreadable files per week and kind of source.
 
@@ -81,7 +81,7 @@ def stream_retrieval_windows(
 
 
 def stream_run_completeness(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Track whether each run has retrieved every feed of the basins it touched. A late entry can complete it."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir).below("streams/run_completeness")

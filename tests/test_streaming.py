@@ -156,3 +156,20 @@ def test_rows_are_streamed_once_however_their_table_is_cut_into_files(spark, tmp
         catch_up(stream, outputs, lambda batch, _: batches.append([row.line_id for row in batch.collect()]))
     assert len(batches) == 6
     assert sorted(line_id for batch in batches for line_id in batch) == list(range(90))
+
+
+@pytest.mark.parametrize(("batch_bytes", "expected"), [(1 << 20, [60]), (1, [30, 30])])
+def test_batches_are_sized_by_bytes_unless_a_split_is_asked_for(spark, tmp_path, monkeypatch, batch_bytes, expected):
+    monkeypatch.setattr("linefill.streaming.journal.BATCH_BYTES", batch_bytes)
+    inputs, outputs, sizes = Inputs(spark, str(tmp_path)), Outputs(spark, str(tmp_path / "output")), []
+    spark.range(0, 60, numPartitions=2).selectExpr("id AS line_id").write.parquet(inputs.path("count_history"))
+    stream = Journal(inputs, outputs, "count_history").capture()
+    catch_up(stream, outputs, lambda batch, _: sizes.append(batch.count()))
+    assert sizes == expected
+
+
+def test_a_short_log_is_followed_in_one_batch(spark, folder, output_dir):
+    log(folder, 10, 8, 8, 7, 9, 0)
+    warnings = monitors.stream_row_count_drift(spark, folder.save(), output_dir)
+    assert_same_rows(tuples(warnings), EXPECTED["stream_row_count_drift"])
+    assert Outputs(spark, output_dir).table("streams/row_count_drift/warnings").loads() == [1]

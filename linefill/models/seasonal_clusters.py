@@ -1,6 +1,7 @@
 """Groups of key points whose flow has the same shape over the year."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +10,12 @@ from linefill.storage.scratch import materialize
 
 # A point has a profile if every calendar month was reported in at least this many years.
 LEAST_YEARS = 3
-# k-means can settle in a poor grouping. Its starting centres are therefore the best of many trials on the profiles
-# with the lowest hashes, which are all that is collected.
+# k-means can settle in a poor grouping. Its starting centres are therefore the best of many trials.
 TRIALS = 300
-TRIAL_PROFILES = 1000
 _MOST_STEPS = 300
+_SETTLED = 1e-6
+# Trials add up whole multiples of one part in this many, which doubles do exactly and so in any order.
+_GRID = 1 << 20
 
 
 def seasonal_profiles(product_flows: DataFrame) -> DataFrame:
@@ -35,22 +37,22 @@ def seasonal_profiles(product_flows: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     """Each point with the ``swing`` of its profile, its ``cluster`` and its ``distance`` from that cluster's mean.
 
-    Every step of k-means covers all profiles where they lie. Its sums are exact decimals, so the grouping doesn't
-    depend on their order or partitioning.
+    Every trial and step of k-means covers all profiles where they lie; only centres and costs are collected. The sums
+    are exact, so the grouping doesn't depend on their order or partitioning.
     """
+    profiles = profiles.repartition(profiles.sparkSession.sparkContext.defaultParallelism, *LOCATION)
     profiles = materialize(profiles.selectExpr("*", "array_max(profile) - array_min(profile) AS swing"))
-    sample = profiles.orderBy(F.xxhash64(*LOCATION), *LOCATION).limit(TRIAL_PROFILES).select("profile").collect()
-    if not sample:
+    if profiles.isEmpty():
         return profiles.selectExpr(*LOCATION, "swing", "0 AS cluster", "0D AS distance")
 
-    centres = _starting_centres(np.array([row.profile for row in sample]), clusters)
+    centres = _starting_centres(profiles, clusters)
     mean = F.array(*(F.avg(F.col("profile")[month].cast("decimal(24,14)")).cast("double") for month in range(12)))
     for _ in range(_MOST_STEPS):
         nearest = F.array_min(F.array(*(F.struct(_distance(at), F.lit(number)) for number, at in enumerate(centres))))
         assigned = profiles.withColumn("cluster", nearest["col2"])
         means = dict(assigned.groupBy("cluster").agg(mean).collect())
         before, centres = centres, np.array([means.get(number, at) for number, at in enumerate(centres)])
-        if np.abs(centres - before).max() < 1e-6:
+        if np.abs(centres - before).max() < _SETTLED:
             break
     distance = F.array(*map(_distance, centres))[F.col("cluster")]
     return assigned.select(*LOCATION, "swing", "cluster", distance.alias("distance"))
@@ -60,23 +62,50 @@ def _distance(centre: np.ndarray) -> Column:
     return F.expr(f"sqrt({' + '.join(f'pow(profile[{month}] - {value}D, 2)' for month, value in enumerate(centre))})")
 
 
-def _starting_centres(points: np.ndarray, clusters: int) -> np.ndarray:
-    """The tightest result of ``TRIALS`` runs of k-means from centres chosen as by Arthur and Vassilvitskii (2007)."""
-    random = np.random.default_rng(0)
+def _starting_centres(profiles: DataFrame, clusters: int) -> np.ndarray:
+    """The tightest result of ``TRIALS`` runs of k-means. One aggregation takes all unsettled runs a step further."""
+    centres, costs, moving = _seeds(profiles, clusters), np.zeros(TRIALS), np.arange(TRIALS)
+    mean = F.array(*(F.avg(F.rint(F.col("profile")[month] * _GRID)) / _GRID for month in range(12)))
+    squares = F.sum(F.col("square").cast("decimal(24,14)")).cast("double")
+    for _ in range(_MOST_STEPS):
+        groups = _with_nearest(profiles, centres, moving).groupBy("trial", "cluster").agg(mean, squares).collect()
+        before, costs[moving] = centres.copy(), 0
+        for trial, cluster, centre, cost in sorted(groups):
+            centres[trial, cluster] = centre
+            costs[trial] += cost
+        moving = np.flatnonzero(np.abs(centres - before).max(axis=(1, 2)) >= _SETTLED)
+        if not moving.size:
+            break
+    return centres[costs.argmin()]
 
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
 
-    def trial() -> np.ndarray:
-        centres = points[[random.integers(len(points))]]
-        while len(centres) < clusters and (far := squares(centres).min(axis=1)).any():
-            centres = np.vstack([centres, points[random.choice(len(points), p=far / far.sum())]])
-        for _ in range(_MOST_STEPS):
-            members = squares(centres).argmin(axis=1) == np.arange(len(centres))[:, None]
-            members = members[members.any(axis=1)]
-            before, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-            if np.array_equal(before, centres):
-                break
-        return centres
+def _seeds(profiles: DataFrame, clusters: int) -> np.ndarray:
+    """Each trial's first centres, chosen as by Arthur and Vassilvitskii (2007); fewer if too few profiles differ.
 
-    return min((trial() for _ in range(TRIALS)), key=lambda centres: squares(centres).min(axis=1).sum())
+    A hash gives each profile an exponential waiting time. Divided by the squared distance from the centres so far, the
+    shortest falls to each profile in proportion to that square.
+    """
+    trials = np.arange(TRIALS)
+    centres = np.empty((TRIALS, 0, 12))
+    rows = profiles.selectExpr("*", f"explode(sequence(0L, {TRIALS - 1})) AS trial", "1D AS square")
+    for number in range(clusters):
+        uniform = (F.shiftrightunsigned(F.xxhash64(*LOCATION, "trial", F.lit(number)), 11) + 1) / 2**53
+        ticket = F.struct(-F.ln(uniform) / F.col("square"), "profile")
+        drawn = dict(rows.where("square > 0").groupBy("trial").agg(F.min(ticket)["profile"]).collect())
+        if not drawn:
+            break
+        centres = np.hstack([centres, [[drawn[trial]] for trial in trials]])
+        rows = _with_nearest(profiles, centres, trials)
+    return centres
+
+
+def _with_nearest(profiles: DataFrame, centres: np.ndarray, trials: np.ndarray) -> DataFrame:
+    """Each profile once per ``trial``, with that trial's nearest ``cluster`` and the ``square`` of its distance."""
+    table = profiles.sparkSession.createDataFrame(pa.table({"trial": trials, "centres": centres[trials].tolist()}))
+    candidates = (
+        f"struct({' + '.join(f'pow(profile[{month}] - centres[{number}][{month}], 2)' for month in range(12))} "
+        f"AS square, {number} AS cluster)"
+        for number in range(centres.shape[1])
+    )
+    nearest = f"array_min(array({', '.join(candidates)}))"
+    return profiles.crossJoin(F.broadcast(table)).selectExpr(*LOCATION, "profile", "trial", f"inline(array({nearest}))")

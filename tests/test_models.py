@@ -13,7 +13,7 @@ from linefill.facts.capacity import UTILIZATION
 from linefill.models import full_months
 from linefill.models.forecast import forecast_series
 from linefill.models.rail_substitution import fit_rail_substitution
-from linefill.models.seasonal_clusters import TRIAL_PROFILES, cluster_profiles
+from linefill.models.seasonal_clusters import cluster_profiles
 from linefill.plans import modelling
 from tests.comparing import assert_same_rows, defined, keyed, tuples
 
@@ -160,11 +160,21 @@ def test_clusters_of_shapeless_profiles_come_near_the_best_grouping(spark):
     assert cluster_profiles(profiles, 3).selectExpr("sum(distance * distance)").first()[0] == pytest.approx(least)
 
 
-def test_profiles_beyond_the_trial_sample_count_towards_the_means(spark):
+def test_all_of_many_profiles_count_towards_the_means(spark):
     noisy = "transform(sequence(0, 11), month -> IF(month = id % 3, 2D, 1D) + hash(id, month) / 1e10) AS profile"
-    numbers = spark.range(0, 3 * TRIAL_PROFILES, numPartitions=4)
+    numbers = spark.range(0, 3000, numPartitions=4)
     profiles = numbers.selectExpr("id AS feed_id", "'p' AS key_point_standard", noisy)
     points = np.array([profile for *_, profile in sorted(tuples(profiles))])
     *_, cluster, distance = map(np.array, zip(*sorted(tuples(cluster_profiles(profiles, 3)))))
     assert (cluster.reshape(-1, 3) == cluster[:3]).all()
     np.testing.assert_allclose(distance[::3], np.linalg.norm(points[::3] - points[::3].mean(axis=0), axis=1))
+
+
+def test_rare_shapes_among_many_profiles_get_clusters_of_their_own(spark):
+    points = spark.range(1500).selectExpr("id AS feed_id", "'p' AS key_point_standard")
+    rare = [row.feed_id for row in points.orderBy(F.xxhash64(*points.columns).desc()).take(2)]
+    peak = f"CASE feed_id WHEN {rare[0]} THEN 0 WHEN {rare[1]} THEN 6 END"
+    shape = f"transform(sequence(0, 11), month -> coalesce(12 * double(month = {peak}), 1D)) AS profile"
+    result = tuples(cluster_profiles(points.selectExpr("*", shape), 4))
+    assert len(result) == 1500 and len({cluster for *_, cluster, _ in result}) == 3
+    assert max(distance for *_, distance in result) == 0

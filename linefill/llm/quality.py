@@ -47,20 +47,22 @@ class NgramRatios:
 
     def score(self, ngrams: Column) -> Column:
         """The mean log-likelihood ratio of an array of n-gram hashes; zero without any."""
-        return _mean_weight(self.weights, ngrams) / _UNITS_PER_NAT
+        weights = F.from_json(F.lit(json.dumps(list(self.weights), separators=(",", ":"))), "array<bigint>")
+        return _mean_weight(weights, ngrams) / _UNITS_PER_NAT
 
 
 def fit_ngram_ratios(docs: DataFrame, trusted_ids: DataFrame) -> NgramRatios:
     """Count the n-grams of all ``docs`` and of those whose ``doc_id`` is in ``trusted_ids``, then set the threshold.
 
-    Equal texts count once, and as trusted if any of them is. One row per bucket is collected. A null id is never
-    trusted. Without trusted text, or without any text, every weight is zero and every score passes.
+    Equal texts count once, and as trusted if any of them is. One weight per bucket is collected. A null id is
+    never trusted. Without trusted text, or without any text, every weight is zero and every score passes.
     """
     with scratch_scope():
         texts = _distinct_texts(docs, trusted_ids)
         texts = texts.select("text", F.when(F.col("trusted"), F.pmod(text_hash(), F.lit(FOLDS))).alias("fold"))
-        weights, *without_fold = _fit_weights(texts)
-        return NgramRatios(weights, _least_score(texts.where("fold IS NOT NULL"), without_fold))
+        models = materialize(_fit_weights(texts))
+        ((weights,),) = models.where("fold IS NULL").select("weights").collect()
+        return NgramRatios(tuple(weights), _least_score(texts.where("fold IS NOT NULL"), models))
 
 
 def judge_quality(docs: DataFrame, ratios: NgramRatios, min_score: float | None = None) -> DataFrame:
@@ -94,8 +96,8 @@ def _distinct_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     return single.select(merged.columns).union(merged)
 
 
-def _fit_weights(texts: DataFrame) -> list[tuple[int, ...]]:
-    """The buckets' weights by all trusted texts, then by all but those of each ``fold`` in turn."""
+def _fit_weights(texts: DataFrame) -> DataFrame:
+    """The buckets' ``weights`` without the labels of each ``fold``, and under a null fold those with all labels."""
     targets = ["count(fold)", *(f"count_if(fold != {fold})" for fold in range(FOLDS))]
     counts = (
         _with_ngrams(texts)
@@ -108,32 +110,37 @@ def _fit_weights(texts: DataFrame) -> list[tuple[int, ...]]:
         expected = f"raw * (sum({target}) OVER () / sum(raw) OVER ())"
         return f"int(round({_UNITS_PER_NAT} * ln(({target} + {PRIOR_COUNT}) / ({expected} + {PRIOR_COUNT}))))"
 
-    rows = counts.selectExpr("bucket", *(weight(f"target_{at}") for at in range(len(targets)))).collect()
-    weights, unseen = {row[0]: row[1:] for row in rows}, (0,) * len(targets)
-    return list(zip(*(weights.get(bucket, unseen) for bucket in range(BUCKETS))))
+    buckets = texts.sparkSession.range(BUCKETS).selectExpr("int(id) AS bucket")
+    weighed = counts.selectExpr("bucket", *(f"{weight(f'target_{at}')} AS weight_{at}" for at in range(len(targets))))
+    models = ", ".join(f"{fold}, buckets.weight_{at}" for at, fold in enumerate(["int(NULL)", *range(FOLDS)]))
+    return (
+        buckets.join(weighed, "bucket", "left")
+        .fillna(0)
+        .selectExpr("sort_array(collect_list(struct(*))) AS buckets")
+        .selectExpr(f"stack({len(targets)}, {models}) AS (fold, weights)")
+    )
 
 
-def _least_score(trusted: DataFrame, without_fold: Sequence[Sequence[int]]) -> float:
+def _least_score(trusted: DataFrame, models: DataFrame) -> float:
     """The ``TRUSTED_QUANTILE`` of the held-out scores of all ``trusted`` texts, less the ``SCORE_MARGIN``.
 
     Scores are tallied in whole thousandths, so the quantile takes little memory and doesn't depend on partitioning.
     Those of texts too short to be kept scatter widely, and count only if there are no others.
     """
-    ngrams = F.concat("unigrams", "bigrams")
-    by_fold = (F.when(F.col("fold") == at, _mean_weight(weights, ngrams)) for at, weights in enumerate(without_fold))
+    score = _mean_weight(F.col("weights"), F.concat("unigrams", "bigrams"))
     quantile = f"percentile(score, {TRUSTED_QUANTILE})"
     (low,) = (
         _with_ngrams(trusted)
-        .select(F.size("words").alias("n_words"), F.floor(F.coalesce(*by_fold)).alias("score"))
+        .join(F.broadcast(models), "fold")
+        .select(F.size("words").alias("n_words"), F.floor(score).alias("score"))
         .selectExpr(f"coalesce({quantile} FILTER (WHERE n_words >= {MIN_WORDS}), {quantile})")
         .first()
     )
     return -math.inf if low is None else low / _UNITS_PER_NAT - SCORE_MARGIN
 
 
-def _mean_weight(weights: Sequence[int], ngrams: Column) -> Column:
-    table = F.from_json(F.lit(json.dumps(list(weights), separators=(",", ":"))), "array<bigint>")
-    total = F.aggregate(ngrams, F.expr("0L"), lambda so_far, ngram: so_far + table[_bucket(ngram)])
+def _mean_weight(weights: Column, ngrams: Column) -> Column:
+    total = F.aggregate(ngrams, F.expr("0L"), lambda so_far, ngram: so_far + weights[_bucket(ngram)])
     return total / F.greatest(F.size(ngrams), F.lit(1))
 
 

@@ -1,7 +1,7 @@
 """Building blocks of the operators: bounded batches and samples, running totals, and steps that tidy up."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextvars import copy_context
 from functools import wraps
 from itertools import pairwise
@@ -16,7 +16,7 @@ from linefill.operators.skew import task_count
 from linefill.storage.scratch import materialize, scratch_scope
 
 BATCH_BYTES = 4 << 20
-_WHILE_RUNNING = {
+_STEP_SETTINGS = {
     # A step's shuffle files go as soon as its table is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Only A to Z are ever lowered, and ICU's case tables take many seconds to load in every executor.
@@ -25,31 +25,42 @@ _WHILE_RUNNING = {
 
 
 def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make an operator of many steps store its result and then remove its own intermediate tables.
+    """Make an operator of many steps store its result and then remove its own intermediate tables and shuffle files.
 
-    The disk that it needs is then that of its largest step rather than of all steps, or of a whole pipeline.
+    The disk that it needs is then that of its largest step rather than of all steps, or of a whole pipeline. It runs
+    in a session of its own with the caller's settings, so the caller's session never changes.
     """
 
     @wraps(operator)
     def run(docs: DataFrame, *args, **options) -> DataFrame:
-        callers_scope = copy_context()
-        with scratch_scope(), _defaults(docs.sparkSession, _WHILE_RUNNING):
-            return callers_scope.run(materialize, operator(docs, *args, **options))
+        callers_scope, own_docs = copy_context(), _moved(docs, _session_for_steps(docs.sparkSession))
+        with scratch_scope():
+            return _moved(callers_scope.run(materialize, operator(own_docs, *args, **options)), docs.sparkSession)
 
     return run
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the ``settings`` for which the session has no value of its own."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _session_for_steps(caller: SparkSession) -> SparkSession:
+    """A session like the caller's, with those of the ``_STEP_SETTINGS`` for which that has no value of its own."""
+    given = caller.conf.getAll
+    if _STEP_SETTINGS.keys() <= given.keys():
+        return caller
+    own = caller.newSession()
+    for name, value in (_STEP_SETTINGS | given).items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own
+
+
+def _moved(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan in another session of the application."""
+    if rows.sparkSession is session:
+        return rows
+    # Dropping a view uncaches its plan, which therefore mustn't be quite the caller's.
+    rows.where("true").createGlobalTempView(view := f"linefill_{uuid.uuid4().hex}")
     try:
-        yield
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        session.catalog.dropGlobalTempView(view)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

@@ -19,8 +19,12 @@ from linefill.llm.packing import pack
 from linefill.llm.quality import NgramRatios, fit_ngram_ratios, judge_quality
 from linefill.llm.sharding import assign_shards
 from linefill.llm.substring_dedup import remove_repeats
+from linefill.llm.token_counts import count_tokens
 from linefill.llm.tokens import tokenize
-from linefill.storage.scratch import scratch_folder
+from linefill.llm.vector_codes import compress
+from linefill.llm.whitening import whiten
+from linefill.operators.skew import balanced_join
+from linefill.storage.scratch import materialize, scratch_folder
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
@@ -29,6 +33,8 @@ SHARDS = 8
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
+TOKEN_LIMIT = 2048
+WHITENED_COMPONENTS = 4
 
 
 def definition(name: str) -> str:
@@ -36,6 +42,11 @@ def definition(name: str) -> str:
     return files(__package__).joinpath("sql", f"{name}.sql").read_text("utf-8")
 
 
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """Where the ``TOKENIZER`` is. ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def trusted_ratios(docs: DataFrame, input_dir: str) -> NgramRatios:
     """The quality model of ``docs``, trusting those that ``labels`` calls good and doesn't call toxic."""
     labels = read_table(docs.sparkSession, input_dir, "labels")
@@ -52,12 +63,8 @@ def source_mix(docs: DataFrame) -> Mix:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in the training sequences, with the CRC-32 of its ids in place of them.
-
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
-    """
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = tokenize(docs, tokenizer_file, END_ID, SEQUENCE_TOKENS)
+    """Where each piece of ``docs`` lies in the training sequences, with the CRC-32 of its ids in place of them."""
+    pieces = tokenize(docs, tokenizer_file(tokenizer_dir), END_ID, SEQUENCE_TOKENS)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -129,3 +136,43 @@ def html_extraction(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each page's main text and its length in code points."""
     pages = read_table(spark, input_dir, "pages")
     return extract_main_text(pages, fit_extractor(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_counts(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has more tokens than ``TOKEN_LIMIT``."""
+    counted = count_tokens(read_table(spark, input_dir, "documents"), tokenizer_file(tokenizer_dir))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def embedding_whitening(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each embedding's four leading whitened coordinates, one per row, fitted on the ``n`` distinct vectors.
+
+    ``deviation`` is the vector's squared distance from the mean times the square of ``n``, exactly. It is null where
+    it exceeds a long, as it does for unit vectors from about twelve million distinct ones on.
+    """
+    result = whiten(read_table(spark, input_dir, "embeddings"), WHITENED_COMPONENTS)
+    n, sums = F.lit(result.fit.weight).cast("long"), F.lit(result.fit.sums)
+    offsets = F.zip_with("x", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(offsets, n * 0, lambda total, offset: F.try_add(total, F.try_multiply(offset, offset)))
+    measured = result.rows.select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(result.fit.explained())[F.col("pos")].alias("explained"),
+        F.lit(result.identity_error).alias("identity_error"),
+    )
+
+
+def vector_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each embedding's code of eight bytes in hex, its error and that of its label, and the codebooks' fingerprint."""
+    compressed = compress(read_table(spark, input_dir, "embeddings"), keep=("vec_id", "label"))
+    # Inside a list, a null label equals another.
+    coded = materialize(compressed.rows).withColumn("label", F.array("label"))
+    by_label = materialize(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    fingerprint = f"'{compressed.quantizer.sha256()}' AS codebooks_sha256"
+    return balanced_join(coded, by_label, ["label"]).selectExpr(
+        "vec_id", "translate(hex(code), 'ABCDEF', 'abcdef') AS code", "error", "label_error", fingerprint
+    )

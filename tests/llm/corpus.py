@@ -1,5 +1,7 @@
 """Small corpora. Every text and address here is made up for the tests."""
 
+import math
+import os
 from collections import Counter
 from collections.abc import Iterable
 from random import Random
@@ -10,13 +12,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefill.llm.queries import definition
+from linefill.llm.queries import TOKENIZER, definition
 from tests.comparing import tuples
 
 # Names that the operators give to columns of their own.
 CLASHING = (
     "row rank size kept lot pattern node digest text_hash value words score shard slot group offset length piece "
-    "draws doc payload count _salt _word _own"
+    "draws doc payload count _salt _word _own x weight code error pre_token pieces rare n_tokens"
 ).split()
 
 
@@ -49,6 +51,8 @@ ODD_ROWS = [
     (-5, prose(906, 60)),
 ]
 
+UNUSABLE_VECTORS = [(901, None), (902, [1, None]), (903, [math.nan, 1]), (904, [1, math.inf]), (-905, [-math.inf])]
+
 
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in CLASHING})
@@ -66,6 +70,17 @@ def pages(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return documents(spark, rows, "url").withColumnsRenamed({"doc_id": "page_id", "text": "html"})
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of an id, a vector and perhaps a label, beside extra columns with clashing names."""
+    schema = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float32())), ("label", pa.int32())])
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return with_clashes(spark.createDataFrame(table))
+
+
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def stored(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return tuples(pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)))
 
@@ -77,7 +92,7 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
     connection = duckdb.connect()
-    for table in ("documents", "pages"):
+    for table in ("documents", "pages", "embeddings"):
         connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     expected = connection.sql(definition(name))
     assert result.columns == expected.columns

@@ -1,6 +1,5 @@
 """Pieces against the tokenizer itself, and sequences against the fewest possible."""
 
-import os
 import zlib
 from collections import Counter
 from random import Random
@@ -16,11 +15,7 @@ from tokenizers import Tokenizer
 from linefill.llm import queries
 from linefill.llm.packing import assemble, pack, pack_lengths
 from linefill.llm.tokens import TOKEN, encode_by_word, tokenize
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stored
-
-
-def tokenizer_file(name=queries.TOKENIZER):
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stored, tokenizer_file
 
 
 @pytest.fixture(scope="module")

@@ -18,6 +18,9 @@ JOBS = (
     queries.quality_rules,
     queries.warc_round_trip,
     queries.html_extraction,
+    queries.token_counts,
+    queries.embedding_whitening,
+    queries.vector_codes,
 )
 
 
@@ -43,7 +46,7 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path)
 
 
 def test_empty_tables_give_no_rows(spark, data_dir, tmp_path):
-    for name in ("documents", "labels", "pages"):
+    for name in ("documents", "labels", "pages", "embeddings"):
         pq.write_table(pq.read_schema(f"{data_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
     with ThreadPoolExecutor(4) as pool:
         assert not any(pool.map(lambda job: job(spark, str(tmp_path)).collect(), JOBS))

@@ -30,6 +30,7 @@ QUANTITY_COLUMNS = tuple(f"{name}_{unit}" for name in QUANTITIES for unit in ("m
 
 # Of a benchmark-point feed, the rows at all other points need not even be checked.
 BEARS_ON_CAPACITY = "report_style != 'benchmark_point' OR key_point_label = benchmark_point"
+CAPACITY_BASIS = "IF(report_style = 'system_row', 'system', key_point_label)"
 
 _GROUP = ("delivery_id", "feed_id", "date", "capacity_basis", "capacity_scope")
 _IS_SUMMARY = """
@@ -47,7 +48,7 @@ def capacity_groups(accepted: DataFrame) -> DataFrame:
             "*",
             f"{_IS_SUMMED} AS is_summed",
             f"{_IS_SUMMARY} AS is_summary",
-            "IF(report_style = 'system_row', 'system', key_point_label) AS capacity_basis",
+            f"{CAPACITY_BASIS} AS capacity_basis",
             "IF(report_style = 'system_row', 'system', 'key_point') AS capacity_scope",
         )
         .where("is_summed OR is_summary")

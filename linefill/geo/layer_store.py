@@ -1,6 +1,7 @@
 """Map layers from retrieval to publication. A layer's latest retrieval supersedes its others."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +9,20 @@ from pyspark.sql import functions as F
 from linefill.functions.labels import with_line_names
 from linefill.geo.shapes import validate_features
 from linefill.operators.keys import latest_per_key, stack
+from linefill.operators.skew import balanced_join
 from linefill.session import concurrently
-from linefill.sources.geojson import FEATURE_KEY, layer_features, open_layers
+from linefill.sources.geojson import FEATURE_KEY, layer_features, one_per_layer, open_layers
 from linefill.storage.geoparquet import GeoParquetTable, well_known_binary
 from linefill.storage.outputs import Outputs
+from linefill.storage.partitioned import PartitionedExport
 from linefill.storage.scratch import materialize
 from linefill.vocabulary import check_run_type
 
+# Features are partitioned into this many buckets of layers, and a changed layer rewrites only its own.
+LAYER_BUCKETS = 16
+
+_PARTITION = ("layer_bucket",)
+_BUCKET = f"pmod(xxhash64(layer_id), {LAYER_BUCKETS}) AS layer_bucket"
 _RETRIEVAL = ["layer_id", "run_id"]
 _RUN = ("run_id", "run_type", "date_retrieved_utc")
 _LINEAGE = (*FEATURE_KEY, "feed_id", "pipeline_id", "provider AS source_name", *_RUN)
@@ -27,19 +35,28 @@ class LayerStore:
         maps = outputs.below("maps")
         self.texts, self.ledger = maps.table("texts"), maps.table("retrieval_ledger")
         self.problems = maps.table("problem_layers", "json")
-        self.corridors = GeoParquetTable(maps.spark, f"{maps.folder}/corridors", geometry_type="MultiPolygon")
-        self.facilities = GeoParquetTable(maps.spark, f"{maps.folder}/facilities", geometry_type="Point")
-        self.quarantine = maps.table("quarantine")
-        self.manifest = maps.manifest("manifest", "layer_id", compacts=True)
+        self.text_ranges = maps.table("text_ranges")
+        self.corridors = _spatial_export(maps, "corridors", "MultiPolygon")
+        self.facilities = _spatial_export(maps, "facilities", "Point")
+        self.quarantine = maps.partitioned_export("quarantine", "parquet", _PARTITION, "layer_id", FEATURE_KEY)
+        self.manifest = maps.manifest("manifest", "layer_id")
+
+    def record(
+        self, served: DataFrame, ranges: DataFrame | None, run_id: str, run_type: str, retrieved_at: datetime
+    ) -> None:
+        """Save each text that a run was ``served``, with a ledger entry, and report the layers that never came.
 
-    def record(self, served: DataFrame, run_id: str, run_type: str, retrieved_at: datetime) -> None:
-        """Save each text that a run was ``served``, with a ledger entry, and report the layers that never came."""
+        ``ranges`` holds the texts that are too large for a cell.
+        """
         check_run_type(run_type)
         run = {"run_id": F.lit(run_id), "run_type": F.lit(run_type), "date_retrieved_utc": F.lit(retrieved_at)}
         retrieved = served.withColumns(run).where("geojson IS NOT NULL")
         missing = served.withColumns(run).where("geojson IS NULL").selectExpr(*_RETRIEVAL, "'file_missing' AS problem")
 
         def save() -> None:
+            if ranges is not None:
+                own = balanced_join(ranges, retrieved, ["content_id"], "left_semi")
+                self.text_ranges.append_new(own, ["content_id", "range_no"])
             self.texts.append_new(retrieved.select(*_RETRIEVAL, "geojson"), _RETRIEVAL)
             self.ledger.append_new(retrieved.drop("geojson"), _RETRIEVAL)
 
@@ -58,31 +75,41 @@ class LayerStore:
         due = materialize(due)
         if self.manifest.exists() and due.isEmpty():
             return
-        layers = materialize(open_layers(self.texts.read().join(due, _RETRIEVAL)))
+        ranges = self.text_ranges.read() if self.text_ranges.loads() else None
+        blocks = materialize(open_layers(self.texts.read().join(due, _RETRIEVAL), ranges))
+        layers = one_per_layer(blocks)
         unreadable = layers.where("features IS NULL").selectExpr(*_RETRIEVAL, "'file_unreadable' AS problem")
         judged, _ = concurrently(
             due.sparkSession,
-            lambda: validate_features(layer_features(layers)),
+            lambda: validate_features(layer_features(blocks)),
             lambda: self.problems.append_new(unreadable, [*_RETRIEVAL, "problem"]),
         )
+        identity = (*_LINEAGE, _BUCKET)
         invalid = judged.where("problem IS NOT NULL")
-        tables = {self.quarantine: invalid.selectExpr(*_LINEAGE, "problem", "properties", "source_crs", "geometry")}
+        tables = {self.quarantine: invalid.selectExpr(*identity, "problem", "properties", "source_crs", "geometry")}
         for role, table in (("corridor", self.corridors), ("facility", self.facilities)):
             valid = judged.where(f"problem IS NULL AND geometry_role = '{role}'")
             encoded = valid.withColumn("geometry", well_known_binary("polygons", F.lit(role == "facility")))
-            tables[table] = encoded.selectExpr(*_LINEAGE, "properties", "position_count", "geometry")
-        self.manifest.replace(layers.selectExpr(*_RETRIEVAL, "pipeline_id", "features IS NOT NULL AS readable"), tables)
+            tables[table] = encoded.selectExpr(*identity, "properties", "position_count", "geometry")
+        places = due.selectExpr("layer_id", _BUCKET)
+        concurrently(due.sparkSession, *(partial(table.replace, rows, places) for table, rows in tables.items()))
+        self.manifest.replace(layers.selectExpr(*_RETRIEVAL, "pipeline_id", "features IS NOT NULL AS readable"), {})
 
     def summary(self) -> DataFrame:
         """Per layer in the ledger: its latest retrieval, whether that was ``readable``, and what is stored of it."""
         declared = "layer_id bigint, position_count bigint"
-        published = (self.manifest.read(table, declared) for table in (self.corridors, self.facilities))
+        published = (table.read(declared) for table in (self.corridors, self.facilities))
         parts = [
             self.ledger.read().selectExpr("layer_id", "1 AS retrievals"),
             *(features.selectExpr("*", "1 AS published_features") for features in published),
-            self.manifest.read(self.quarantine).selectExpr("layer_id", "1 AS quarantined_features"),
+            self.quarantine.read("layer_id bigint").selectExpr("layer_id", "1 AS quarantined_features"),
         ]
         counts = ("retrievals", "published_features", "quarantined_features", "position_count")
         sums = stack(parts).groupBy("layer_id").agg(*(F.sum(name).alias(name) for name in counts))
         latest = self.latest_retrievals().select(*_RETRIEVAL, "run_type", "date_retrieved_utc")
         return latest.join(sums, "layer_id").join(self.manifest.entries().select("layer_id", "readable"), "layer_id")
+
+
+def _spatial_export(maps: Outputs, name: str, geometry_type: str) -> PartitionedExport:
+    editions = GeoParquetTable(maps.spark, f"{maps.folder}/superseded/{name}", "parquet", _PARTITION, geometry_type)
+    return PartitionedExport(f"{maps.folder}/{name}", editions, "layer_id", FEATURE_KEY)

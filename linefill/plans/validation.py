@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefill.facts.capacity import capacity_groups, competing_summaries
-from linefill.facts.published import ValidatedSources
+from linefill.analytics.withheld import withheld_volumes
+from linefill.facts.capacity import BEARS_ON_CAPACITY, capacity_groups, competing_summaries
+from linefill.facts.published import TRANSFORMED_COLUMNS, ValidatedSources
 from linefill.ledger import mark_current
 from linefill.session import concurrently
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
 from linefill.validation import production, rail, throughput
-from linefill.validation.records import ValidationRecords, issues_per_delivery, quarantine_rows
+from linefill.validation.quarantine import quarantine_rows, write_quarantine
+from linefill.validation.records import ValidationRecords, issues_per_delivery
 from linefill.validation.result import all_issues, all_verdicts, count_by_rule, warn_of_shrinkage
 from linefill.validation.rules import one_row_per_issue, sql_list
 from linefill.vocabulary import DIRECTIONS, PRODUCTION_COMPONENTS, PRODUCTS, TRADE_TYPES
@@ -119,12 +121,21 @@ def quarantine_throughput(spark: SparkSession, input_dir: str, output_dir: str |
     screened = materialize(throughput.screen_deliveries(inputs))
     rejected = throughput.judge_rows(inputs, screened.where("NOT fatal")).where("errors != ''")
     quarantined = materialize(quarantine_rows(rejected, throughput.SOURCE_COLUMNS))
-    digests = quarantined.groupBy("delivery_id").agg(F.expr("bit_xor(xxhash64(to_json(struct(*)))) AS digest"))
-    entries = screened.join(digests, "delivery_id", "left")
-    ValidationRecords(Outputs(spark, output_dir)).write_quarantine("throughput", quarantined, entries)
+    write_quarantine(Outputs(spark, output_dir), "throughput", quarantined, screened, whole_ledger=True)
     return quarantined.drop("extra_columns")
 
 
+def quarantine_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show which published monthly totals and utilizations are too low or missing because rows were quarantined.
+
+    ``restored_utilization`` is what the figure would be with the withheld volume. Nothing published is corrected.
+    """
+    inputs = Inputs(spark, input_dir)
+    judged = throughput.judge_rows(inputs, throughput.current_deliveries(inputs)).where(BEARS_ON_CAPACITY)
+    needed = ("delivery_id", "row_number", "feed_id", "errors", *throughput.UNIQUE_KEY, *TRANSFORMED_COLUMNS)
+    return withheld_volumes(materialize(judged.select(*dict.fromkeys(needed))))
+
+
 def validation_issue_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the issues of all sources per delivery and rule, and store both the full list and the counts."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from linefill.storage.scratch import hadoop_path, move
-from linefill.storage.tables import StoredTable
+from linefill.storage.tables import FORMAT_OPTIONS, Schema, StoredTable
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,17 @@ class Export:
         for source, target in moves:
             move(spark, source, target)
 
+    def read(self, schema: Schema) -> DataFrame:
+        """The rows in the folder."""
+        file_format = self.editions.file_format
+        options = {**FORMAT_OPTIONS[file_format], "pathGlobFilter": "part-*"}
+        return self.editions.spark.read.load(self.path, file_format, schema, **options)
+
+    def edition(self) -> str:
+        """A text that differs after every ``replace``, and is empty without a complete edition."""
+        names = self._written_files(self.path)
+        return names[-1] if "_SUCCESS" in names else ""
+
     def _written_files(self, folder: str) -> list[str]:
         """The names that Spark's writer gave to files in a folder, its mark of completeness first."""
         file_system, pattern = hadoop_path(self.editions.spark, f"{folder}/{{_SUCCESS,part-[0-9]*}}")

@@ -5,13 +5,14 @@ the files with ``pyarrow``, which must know the folder's scheme.
 """
 
 import json
+import posixpath
 import struct
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
@@ -34,23 +35,29 @@ class GeoParquetTable(StoredTable):
         folder = self.folder(load or self.next_load())
         file_system, marker = hadoop_path(self.spark, f"{folder}/_SUCCESS")
         file_system.mkdirs(marker.getParent())
-        uri = arrow_uri(self.spark, folder)
+        uri, file_name = arrow_uri(self.spark, folder), f"part-{{:05}}-{uuid.uuid4()}.parquet"
         # Without a ``crs`` member, GeoParquet means longitude and latitude on the datum of EPSG:4326.
         column = {"encoding": "WKB", "geometry_types": [self.geometry_type]}
         description = {"version": "1.1.0", "primary_column": "geometry", "columns": {"geometry": column}}
         footer = {"geo": json.dumps(description)}
 
-        def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, path = FileSystem.from_uri(uri)
-            unfinished = f"{path}/_{uuid.uuid4().hex}"
-            for first in batches:
-                with pq.ParquetWriter(unfinished, first.schema.with_metadata(footer), filesystem=files) as writer:
-                    for batch in chain([first], batches):
-                        writer.write_batch(batch)
-                files.move(unfinished, f"{path}/part-{TaskContext.get().partitionId():05}.parquet")
+        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (files, path), writers = FileSystem.from_uri(uri), {}
+            for batch in batches:
+                for name in pc.unique(batch["subfolder"]).to_pylist():
+                    part = batch.filter(pc.equal(batch["subfolder"], name)).drop_columns("subfolder")
+                    if name not in writers:
+                        unfinished, schema = f"{path}/_{uuid.uuid4().hex}", part.schema.with_metadata(footer)
+                        writers[name] = pq.ParquetWriter(unfinished, schema, filesystem=files)
+                    writers[name].write_batch(part)
+            for name, writer in writers.items():
+                writer.close()
+                files.create_dir(posixpath.join(path, name))
+                files.move(writer.where, posixpath.join(path, name, file_name.format(TaskContext.get().partitionId())))
             yield from ()
 
-        materialize(rows).mapInArrow(write_file, "written boolean").collect()
+        placed = rows.withColumn("subfolder", self.subfolder()).drop(*self.partition_by)
+        materialize(placed).mapInArrow(write_files, "written boolean").collect()
         file_system.createNewFile(marker)
 
 

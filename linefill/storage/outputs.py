@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefill.storage.exports import Export
+from linefill.storage.partitioned import PartitionedExport
 from linefill.storage.scratch import new_shared_folder
 from linefill.storage.tables import Manifest, StoredTable
 
@@ -29,17 +30,21 @@ class Outputs:
         """The stored table in the subfolder ``name``."""
         return StoredTable(self.spark, f"{self.folder}/{name}", file_format, partition_by)
 
-    def manifest(self, name: str, *key: str, compacts: bool = False) -> Manifest:
-        """The manifest in the subfolder ``name``, which replaces rows by ``key``.
-
-        If it ``compacts``, its tables' folders hold only current rows.
-        """
-        return Manifest(self.table(name), key, f"{self.folder}/superseded" if compacts else None)
+    def manifest(self, name: str, *key: str) -> Manifest:
+        """The manifest in the subfolder ``name``, which replaces rows by ``key``."""
+        return Manifest(self.table(name), key)
 
     def export(self, name: str, file_format: str = "csv") -> Export:
         """The table in the subfolder ``name`` that is replaced as a whole."""
         return Export(f"{self.folder}/{name}", self.table(f"superseded/{name}", file_format))
 
+    def partitioned_export(
+        self, name: str, file_format: str, partition_by: tuple[str, ...], key: str, order: tuple[str, ...]
+    ) -> PartitionedExport:
+        """The table in the subfolder ``name`` whose rows are replaced by ``key``. Each file is sorted by ``order``."""
+        editions = self.table(f"superseded/{name}", file_format, partition_by)
+        return PartitionedExport(f"{self.folder}/{name}", editions, key, order)
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add ``date_transformed``."""
         return rows.withColumn("date_transformed", F.lit(self.transformed_at))

@@ -4,18 +4,18 @@ Every write goes to a new ``load=N`` folder and counts once Spark has marked it
 overwritten or deleted, so readers always see the last complete state. One job at a time may write a table.
 """
 
-import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linefill.operators.keys import join_null_safe, latest_per_key, rows_not_in, stack
+from linefill.operators.keys import join_null_safe, latest_per_key, rows_not_in
 from linefill.operators.skew import balanced_join
 from linefill.session import concurrently
-from linefill.storage.scratch import WITHOUT_CHECKSUM_FILES, hadoop_path, materialize, move
+from linefill.storage.scratch import WITHOUT_CHECKSUM_FILES, hadoop_path, materialize
 
 _UTC_TEXT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 FORMAT_OPTIONS = {
@@ -36,8 +36,6 @@ FORMAT_OPTIONS = {
 
 # With more loads than this, a reader first finds out which are wholly superseded and doesn't scan those.
 FEW_LOADS = 3
-# After so many commits a manifest sums up its log, so that no reader opens more of it than that.
-COMMITS_PER_SNAPSHOT = 16
 
 Schema = StructType | str | None
 
@@ -63,6 +61,10 @@ class StoredTable:
         """Where a load lies."""
         return f"{self.path}/load={load}"
 
+    def subfolder(self) -> Column:
+        """Where in a load a row lies, if its partition values are plain text or numbers."""
+        return F.concat_ws("/", *(F.expr(f"'{name}=' || {name}") for name in self.partition_by))
+
     def write(self, rows: DataFrame, load: int | None = None) -> None:
         """Store ``rows`` as a new load."""
         rows.write.save(
@@ -78,11 +80,6 @@ class StoredTable:
         if (new := rows_not_in(rows, self.read(rows.schema), key) if self.loads() else rows) is not None:
             self.write(new)
 
-    def retire(self, in_use: Collection[int], folder: str) -> None:
-        """Move every load that isn't ``in_use``, complete or not, below ``folder``."""
-        for load in set(self._numbered("")) - set(in_use):
-            move(self.spark, self.folder(load), f"{folder}/{self.path.rpartition('/')[2]}/{load}-{uuid.uuid4().hex}")
-
     def scan(self, loads: Sequence[int], schema: Schema = None) -> DataFrame:
         """The rows of the given loads, with their number in ``load``."""
         if not loads:
@@ -107,18 +104,14 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Manifest:
-    """Replaces the rows of some keys, such as feeds or deliveries, in several tables at once.
+    """An append-only log that says in which load of some tables the rows of each key, such as a feed, lie.
 
-    After the tables, each load stores one *entry* per key that it covers. A key's rows are those of the newest load
+    After the tables, each load logs one *entry* per key that it covers. A key's rows are those of the newest load
     with an entry for it, even if that load has none; a load that stopped before its entries is never seen.
-
-    With a ``superseded`` folder, the tables can also be read without the manifest. A load that loses some of its keys
-    then hands the others on to the new load, and is moved there.
     """
 
     log: StoredTable
     key: tuple[str, ...]
-    superseded: str | None = None
 
     def exists(self) -> bool:
         """Whether any load has completed."""
@@ -126,12 +119,7 @@ class Manifest:
 
     def entries(self, schema: Schema = None) -> DataFrame:
         """The newest entry of every key, with its ``load``."""
-        summed_up = max(self._snapshots.loads(), default=0)
-        logged = self.log.scan([load for load in self.log.loads() if load >= summed_up], schema)
-        if summed_up:
-            earlier = self._snapshots.latest().withColumnRenamed("entry_load", "load")
-            logged = stack([logged, earlier]).select(logged.columns)
-        return latest_per_key(logged, self.key, ["load"])
+        return latest_per_key(self.log.scan(self.log.loads(), schema), self.key, ["load"])
 
     def read(self, table: StoredTable, schema: Schema = None, entries: DataFrame | None = None) -> DataFrame:
         """The current rows of ``table``, or only those of some of the ``entries``, whose loads alone are opened."""
@@ -142,7 +130,8 @@ class Manifest:
         wanted = (self.entries() if entries is None else entries).select(*self.key, "load")
         if len(loads) > FEW_LOADS:
             wanted = materialize(wanted)
-            loads = sorted(_loads_of(wanted) & set(loads)) or loads[-1:]
+            in_use = {load for (load,) in wanted.select("load").distinct().collect()}
+            loads = sorted(in_use & set(loads)) or loads[-1:]
         rows = table.scan(loads, schema)
         return balanced_join(rows, wanted, [*self.key, "load"], "left_semi").select(rows.drop("load").columns)
 
@@ -159,43 +148,25 @@ class Manifest:
     def commit(self, load: int, entries: DataFrame) -> None:
         """Make a staged load current for the keys in ``entries``."""
         self.log.write(entries, load)
-        if len(self.log.loads()) % COMMITS_PER_SNAPSHOT == 0:
-            self._snapshots.write(self.entries().withColumnRenamed("load", "entry_load"), load)
 
     def replace(self, entries: DataFrame, tables: Mapping[StoredTable, DataFrame], load: int | None = None) -> None:
         """Replace the rows of the keys in ``entries`` and keep all others. ``load`` may be partly staged."""
-        if self.superseded and self.exists():
-            stored = self.entries(entries.schema)
-            touched = stored.join(entries, list(self.key), "left_semi").select("load").distinct()
-            carried = materialize(stored.join(touched, "load", "left_semi").join(entries, list(self.key), "left_anti"))
-            tables = {table: rows.unionByName(self.read(table, rows.schema, carried)) for table, rows in tables.items()}
-            entries = entries.unionByName(carried.drop("load"))
         self.commit(self.stage(tables, load), entries)
-        self._retire(tables)
+
+    def changed(self, entries: DataFrame) -> DataFrame | None:
+        """The entries that are new or differ from the logged ones; None if there is nothing to log."""
+        if not self.exists():
+            return entries
+        changed = materialize(join_null_safe(entries, self.entries(entries.schema), entries.columns, "left_anti"))
+        return None if changed.isEmpty() else changed
 
     def update(self, entries: DataFrame, tables: Mapping[StoredTable, DataFrame], load: int | None = None) -> None:
-        """Like ``replace``, but only for keys whose entry is new or differs, so that a rerun writes nothing."""
-        if self.exists():
-            entries = materialize(join_null_safe(entries, self.entries(entries.schema), entries.columns, "left_anti"))
-            if entries.isEmpty():
-                self._retire(tables)
-                return
+        """Like ``replace``, but only for the ``changed`` entries, so that a rerun writes nothing."""
+        if (changed := self.changed(entries)) is None:
+            return
+        if changed is not entries:
             tables = {
-                table: balanced_join(rows, entries, self.key, "left_semi").select(rows.columns)
+                table: balanced_join(rows, changed, self.key, "left_semi").select(rows.columns)
                 for table, rows in tables.items()
             }
-        self.replace(entries, tables, load)
-
-    @property
-    def _snapshots(self) -> StoredTable:
-        return replace(self.log, path=f"{self.log.path}_snapshots")
-
-    def _retire(self, tables: Collection[StoredTable]) -> None:
-        if self.superseded and (committed := self.log.loads()) != [1]:
-            in_use = _loads_of(self.entries()) | {committed[-1]}
-            for table in tables:
-                table.retire(in_use, self.superseded)
-
-
-def _loads_of(entries: DataFrame) -> set[int]:
-    return {load for (load,) in entries.select("load").distinct().collect()}
+        self.replace(changed, tables, load)

@@ -56,6 +56,20 @@ def test_the_latest_retrieval_is_published_as_geoparquet_and_a_retry_changes_not
     assert problems == {lost: "file_missing", broken: "file_unreadable", never: "file_missing"}
 
 
+def test_a_layer_fetched_alone_rewrites_only_its_bucket(spark, folder, output_dir):
+    line = folder.line()
+    for number in range(48):
+        folder.layer(line, "facility", [point(number, 1)])
+    refresh_layers(spark, folder.save(), output_dir, "all", "forced", instant("2026-10-01"))
+    files = stored_files(published := f"{output_dir}/maps/facilities")
+
+    del folder.tables["geo_layers"][1:]
+    refresh_layers(spark, folder.save(), output_dir, "one", "forced", instant("2026-11-01"))
+    (rewritten,) = stored_files(published) - files
+    assert pq.read_metadata(rewritten).num_rows < 48 / 4
+    assert sorted(pq.read_table(published)["run_id"].to_pylist()) == ["all"] * 47 + ["one"]
+
+
 def test_an_unknown_run_type_is_refused(spark, folder, output_dir):
     with pytest.raises(ValueError, match="manual"):
         refresh_layers(spark, folder.save(), output_dir, run_type="manual")

@@ -1,5 +1,7 @@
 """Stored tables under reruns and failed writes."""
 
+from contextlib import suppress
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from linefill.plans.lineage import prior_row_counts
 from linefill.session import apply_job_settings, concurrently
 from linefill.storage.outputs import Outputs
-from linefill.storage.scratch import materialize, new_shared_folder, scratch_scope
+from linefill.storage.scratch import materialize, move, new_shared_folder, scratch_scope
 from tests.comparing import csv_rows, stored_files, tuples
 
 
@@ -71,24 +73,39 @@ def test_an_update_writes_only_keys_whose_entry_changed(outputs, rows):
     assert stored_files(outputs.folder) == files
 
 
-def test_a_compacting_manifest_leaves_only_current_rows_in_its_folder(spark, outputs, rows):
-    table, manifest = outputs.table("facts"), outputs.manifest("manifest", "key", compacts=True)
-    manifest.replace(rows((1, "v1"), (2, "v1")), {table: rows((1, "old"), (2, "carried"))})
-    manifest.replace(rows((3, "v1")), {table: rows((3, "untouched"))})
-    manifest.stage({table: rows((1, "never committed"))})
+def test_a_manifest_never_moves_or_rewrites_a_file(outputs, rows):
+    table, manifest = outputs.table("facts"), outputs.manifest("manifest", "key")
+    manifest.replace(rows((1, "v1"), (2, "v1")), {table: rows((1, "old"), (2, "kept"))})
+    files = stored_files(outputs.folder)
     manifest.replace(rows((1, "v2")), {table: rows((1, "new"))})
-    assert sorted(tuples(spark.read.parquet(table.path))) == [(1, "new", 4), (2, "carried", 4), (3, "untouched", 2)]
-    assert manifest.read(table).count() == 3
-
-
-def test_a_long_log_is_read_from_its_last_snapshot(outputs, rows, monkeypatch):
-    monkeypatch.setattr("linefill.storage.tables.COMMITS_PER_SNAPSHOT", 2)
-    manifest = outputs.manifest("manifest", "key")
-    for number, key in enumerate([1, 2, 3, 2, 3], start=1):
-        manifest.replace(rows((key, f"v{number}")), {})
-    entries = manifest.entries()
-    assert sorted(tuples(entries)) == [(1, "v1", 1), (2, "v4", 4), (3, "v5", 5)]
-    assert {path.split("/")[-2] for path in entries.inputFiles()} == {"load=4", "load=5"}
+    assert stored_files(outputs.folder) > files and tuples(table.latest()) == [(1, "new")]
+
+
+@pytest.mark.parametrize("moves_before_the_stop", range(7))
+def test_a_stop_at_any_point_of_a_partitioned_replace_loses_and_doubles_no_row(
+    spark, outputs, monkeypatch, moves_before_the_stop
+):
+    def table(values):
+        return spark.sql(f"VALUES {values} AS rows(key, value, part)")
+
+    def stopping(*arguments):
+        if next(moves) == moves_before_the_stop:
+            raise InterruptedError
+        move(*arguments)
+
+    export, moves = outputs.partitioned_export("facts", "csv", ("part",), "key", ("key",)), count()
+    export.replace(first := table("(1, 'old', 1), (2, 'kept', 1), (3, 'emptied', 2), (4, 'apart', 3)"), first)
+    change = table("(1, 'moved', 0)"), table("(1, '', 0), (3, '', 2)").select("key")
+    with monkeypatch.context() as patch, suppress(InterruptedError):
+        patch.setattr("linefill.storage.partitioned.move", stopping)
+        export.replace(*change)
+    seen = [row["key"] for row in csv_rows(export.path)]
+    assert len(seen) == len(set(seen))
+    assert seen in (list("1234"), list("124")) or not Path(export.path, "_SUCCESS").exists()
+
+    export.replace(*change)
+    assert [row["value"] for row in csv_rows(export.path)] == ["moved", "kept", "apart"]
+    assert Path(export.path, "_SUCCESS").exists()
 
 
 def test_an_export_survives_a_failed_write_and_leaves_other_files_alone(outputs, rows):

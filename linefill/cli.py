@@ -43,6 +43,7 @@ def _instant(text: str) -> datetime:
 JOB_OPTIONS = {
     "output_dir": {"required": True, "help": "folder of the stored tables"},
     "stage": {"choices": refresh.STAGES, "help": "part of the refresh to run"},
+    "export": {"action": "store_true", "help": "also replace the CSV exports"},
     "run_id": {"help": "the one run to process"},
     "run_type": {"choices": RUN_TYPES, "help": "how the run was started"},
     "retrieved_at": {"type": _instant, "help": "time of the run, by default now"},
@@ -54,8 +55,8 @@ JOB_OPTIONS = {
     "months": {"type": int, "help": "months to forecast"},
     "places": {"type": int, "help": "length of each ranking"},
     "clusters": {"type": int, "help": "number of groups"},
+    "deepest_zoom": {"type": int, "help": "last zoom to cut tiles for"},
     "loads": {"type": int, "help": "loads in which to merge the backlog"},
-    "batches": {"type": int, "help": "batches in which to read the backlog"},
 }
 
 
@@ -74,17 +75,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(_parser().parse_args(arguments))
     spark = spark or build_session()
     inputs = Inputs(spark, options["input_dir"])
+    landing = {name: options.get(name) for name in ("run_type", "run_id")} | {"ranges_path": inputs.path("file_ranges")}
     match options["command"]:
         case "init":
             presets.feeds(spark).write.parquet(inputs.path("feeds"))
             presets.feed_contracts(spark).write.parquet(inputs.path("feed_contracts"))
         case "land":
-            landed = scan_landing_folder(inputs["feeds"], options["folder"], options["run_type"], options["run_id"])
-            append_landed_files(inputs, landed)
+            append_landed_files(inputs, scan_landing_folder(inputs["feeds"], options["folder"], **landing))
         case "land_layers":
             layer = (options[name] for name in ("path", "feed_id", "role", "provider"))
-            run = {name: options[name] for name in ("run_type", "run_id")}
-            store_layers(inputs, scan_layer_files(spark, *layer, **run))
+            store_layers(inputs, scan_layer_files(spark, *layer, **landing))
         case job:
             return _run_job(jobs()[job], inputs, options)
     return 0

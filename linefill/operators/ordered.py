@@ -39,3 +39,48 @@ def forward_fill(rows: DataFrame, column: str, *, by: Sequence[str], order: Sequ
     """Replace each null in ``column`` by the nearest value above it in its group. See ``with_previous``."""
     above = with_previous(rows, column, "_above", by=by, order=order, block=block)
     return above.withColumn(column, F.coalesce(column, "_above")).drop("_above")
+
+
+def with_sum_before(rows: DataFrame, column: str, into: str, *, by: str, position: str, stretch: int) -> DataFrame:
+    """Add, as ``into``, the sum of a never-null ``column`` over the earlier rows of the same group.
+
+    ``position`` numbers a group's rows. Only so many as a ``stretch`` are sorted together, and one total per stretch
+    is passed down the group. ``rows`` is read twice.
+    """
+    rows = rows.selectExpr("*", f"{position} DIV {stretch} AS _stretch")
+    bases = (
+        rows.groupBy(by, "_stretch")
+        .agg(F.expr(f"sum({column}) AS _total"))
+        .selectExpr(by, "_stretch", f"sum(_total) OVER (PARTITION BY {by} ORDER BY _stretch) - _total AS _base")
+    )
+    within = f"sum({column}) OVER (PARTITION BY {by}, _stretch ORDER BY {position}) - {column}"
+    return rows.join(bases, [by, "_stretch"]).selectExpr("* EXCEPT (_stretch, _base)", f"_base + {within} AS {into}")
+
+
+def with_true_reading(rows: DataFrame, *, by: str, position: str, stretch: int) -> DataFrame:
+    """Run a state machine down each group, starting in state 0, and give each row the ``reading`` that applies to it.
+
+    A row's ``readings`` hold one struct per state that it might be entered in, with the ``exit`` state that follows.
+    The rows of a ``stretch`` are composed into one such table of exits, and only those are passed down the group.
+    """
+
+    def states(first: str) -> str:
+        return f"aggregate(steps.exits, array({first}), (seen, exits) -> seen || array(exits[element_at(seen, -1)]))"
+
+    composed = """
+        aggregate(steps.exits, sequence(0, size(steps[0].exits) - 1),
+                  (reached, exits) -> transform(reached, state -> exits[state]))"""
+    stretches = rows.groupBy(by, F.expr(f"{position} DIV {stretch} AS stretch")).agg(
+        F.expr(f"sort_array(collect_list(struct({position}, readings, readings.exit AS exits))) AS steps")
+    )
+    entered = (
+        stretches.groupBy(by)
+        .agg(F.expr(f"sort_array(collect_list(struct(stretch, {composed} AS exits))) AS steps"))
+        .selectExpr(by, f"inline(arrays_zip(steps.stretch, {states('0')})) AS (stretch, first_state)")
+    )
+    return (
+        stretches.join(entered, [by, "stretch"])
+        .selectExpr(by, f"inline(arrays_zip(steps, {states('first_state')})) AS (step, state)")
+        .where("step IS NOT NULL")
+        .selectExpr(by, f"step.{position}", "step.readings[state] AS reading")
+    )

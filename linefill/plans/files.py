@@ -7,9 +7,9 @@ from linefill.functions.dates import report_date
 from linefill.functions.headers import header_names
 from linefill.ledger import deliveries_of_kind, with_previous_delivery
 from linefill.operators.keys import stack
+from linefill.sources.csv_files import one_per_file
 from linefill.sources.pages import link_targets, with_file_link
 from linefill.sources.tables import Inputs
-from linefill.sources.workbooks import workbook_cells
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
 from linefill.storage.source_layouts import SourceLayoutFiles
@@ -32,7 +32,8 @@ def read_throughput_csv(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def read_workbook_cells(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the cells of every landed workbook, and report those that can't be opened."""
-    cells = materialize(workbook_cells(intake.files_of_kind(Inputs(spark, input_dir), "production", "rail")))
+    inputs = Inputs(spark, input_dir)
+    cells = intake.cells_of(inputs, intake.files_of_kind(inputs, "production", "rail"))
     unreadable = cells.where("problem IS NOT NULL").select("file_id", "problem")
     Outputs(spark, output_dir).table("reports/unreadable_workbooks", "json").write(unreadable)
     return cells.where("problem IS NULL").drop("problem")
@@ -124,7 +125,7 @@ def rail_update_labels(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _csv_structure(opened: DataFrame) -> DataFrame:
-    return opened.selectExpr(
+    return one_per_file(opened).selectExpr(
         "file_id", "feed_id", "greatest(size(headers), 0) AS header_count", "delivered_rows AS record_count",
         "nullif(regexp_replace(structure_errors, ':[^,]*', ''), '') AS rules",
         "structure_errors != '' AS fatal",

@@ -1,6 +1,7 @@
 """GeoJSON feature collections held as text in a table. Geometry stays JSON text, so any mix of types can be read.
 
-One task cuts a layer into the texts of its features; those are then spread over tasks and parsed one by one.
+A layer is cut into the texts of its features, which are then spread over tasks and parsed one by one. A large layer is
+cut by many tasks, as ``json_blocks`` describes.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,11 @@ from pyspark.sql import functions as F
 from linefill.functions.coordinates import DEGREES_CRS
 from linefill.functions.json_values import json_members, whole_json
 from linefill.operators.projection import with_columns_once
+from linefill.operators.skew import balanced_join
 from linefill.operators.slices import spread_by_slice
+from linefill.sources.byte_ranges import split_by_size
+from linefill.sources.json_blocks import read_in_blocks
+from linefill.storage.scratch import materialize
 
 # A number in the compact JSON that Spark writes.
 JSON_NUMBER = r"-?[0-9][0-9.eE+-]*+"
@@ -17,16 +22,32 @@ FEATURE_KEY = ("layer_id", "feature_no")
 _FEATURES_PER_SLICE = 100
 
 
-def open_layers(geo_layers: DataFrame) -> DataFrame:
-    """Each layer with its ``source_crs`` and its ``features``, which are null unless it is a whole collection."""
+def open_layers(geo_layers: DataFrame, stored_ranges: DataFrame | None = None) -> DataFrame:
+    """Each layer with its ``source_crs`` and its ``features``, which are null unless it is a whole collection.
+
+    A large layer gives one row per block of features, with the number of ``features_before`` it; see ``one_per_layer``.
+    """
+    small, ranges = split_by_size(geo_layers, "layer_id", "geojson", stored_ranges)
     document = whole_json("geojson", "type string, crs string, features array<string>")
-    return with_columns_once(geo_layers, {"geojson": document}).selectExpr(
-        "* EXCEPT (geojson)",
-        "IF(geojson.type = 'FeatureCollection', geojson.features, NULL) AS features",
-        f"coalesce(get_json_object(geojson.crs, '$.properties.name'), '{DEGREES_CRS}') AS source_crs",
+    blocks = with_columns_once(small, {"geojson": document}).selectExpr(
+        "* EXCEPT (geojson)", "geojson.type", "geojson.crs", "geojson.features", "0L AS block_no", "0L AS items_before"
+    )
+    if ranges is not None:
+        large = read_in_blocks(ranges, "layer_id", ("type", "crs"), "features")
+        blocks = blocks.unionByName(balanced_join(large, materialize(geo_layers.drop("geojson")), ["layer_id"]))
+    return blocks.selectExpr(
+        "* EXCEPT (type, crs, features, items_before)",
+        "items_before AS features_before",
+        "IF(type = 'FeatureCollection', features, NULL) AS features",
+        f"coalesce(get_json_object(crs, '$.properties.name'), '{DEGREES_CRS}') AS source_crs",
     )
 
 
+def one_per_layer(blocks: DataFrame) -> DataFrame:
+    """The first block of every opened layer, which says all about the layer but its later features."""
+    return blocks.where("block_no = 0")
+
+
 def layer_features(layers: DataFrame) -> DataFrame:
     """One row per feature of the opened layers, with its ``properties``, ``geometry`` and ``coordinates`` as JSON."""
     return _parsed(layers.selectExpr("* EXCEPT (features)", "posexplode(features) AS (index, feature)"))
@@ -35,7 +56,7 @@ def layer_features(layers: DataFrame) -> DataFrame:
 def geometry_types(layers: DataFrame) -> DataFrame:
     """Per opened layer: whether it is readable, its count of features, and which geometry types they have."""
     opened = layers.selectExpr("*", "features IS NOT NULL AS readable")
-    texts = opened.selectExpr("layer_id", "readable", "posexplode_outer(features) AS (index, feature)")
+    texts = opened.selectExpr("layer_id", "readable", "features_before", "posexplode_outer(features) AS (index, feature)")
     return (
         _parsed(texts)
         .groupBy("layer_id", "readable", "geometry_type")
@@ -51,7 +72,8 @@ def geometry_types(layers: DataFrame) -> DataFrame:
 
 
 def _parsed(texts: DataFrame) -> DataFrame:
-    spread = spread_by_slice(texts, "layer_id", "index", _FEATURES_PER_SLICE)
+    numbered = texts.withColumn("index", F.expr("int(features_before + index)")).drop("features_before", "block_no")
+    spread = spread_by_slice(numbered, "layer_id", "index", _FEATURES_PER_SLICE)
     split = with_columns_once(spread, {"feature": json_members("feature", "properties string, geometry string")})
     members = {
         "known": json_members("feature.properties", "OBJECTID_1 variant, NAME string, TYPE string, STATUS string"),

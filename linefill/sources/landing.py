@@ -1,4 +1,8 @@
-"""Turns folders of downloaded files into rows of the ``landed_files`` and ``geo_layers`` tables."""
+"""Turns folders of downloaded files into rows of the ``landed_files`` and ``geo_layers`` tables.
+
+Given the place of the ``file_ranges`` table, a scan copies each large file there, range by range and in many tasks. Its
+row then has an empty cell and names the ranges by its ``content_id``.
+"""
 
 import uuid
 from datetime import UTC, datetime
@@ -7,11 +11,14 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linefill.sources.byte_ranges import WHOLE_FILE_BYTES, read_ranges, size_setting
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import path_exists
 from linefill.vocabulary import check_run_type
 
+_ADDRESS = "_metadata.file_path AS uri"
+
 
 def scan_landing_folder(
     feeds: DataFrame,
@@ -19,6 +26,7 @@ def scan_landing_folder(
     run_type: str = "forced",
     run_id: str | None = None,
     landed_at: datetime | None = None,
+    ranges_path: str | None = None,
 ) -> DataFrame:
     """One run of ``landed_files``: each feed's ``raw_filename``, wherever it lies below ``folder``.
 
@@ -27,7 +35,8 @@ def scan_landing_folder(
     run = _run_columns(run_type, run_id, landed_at)
     spark = feeds.sparkSession
     scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    contents = scan.selectExpr("substring_index(path, '/', -1) AS raw_filename", "path", "content")
+    named = scan.selectExpr("*", _ADDRESS, "substring_index(path, '/', -1) AS raw_filename")
+    contents = _contents(named.join(feeds, "raw_filename", "left_semi"), ranges_path)
     # The scan yields no row for an empty file, but the listing that Spark made for it has the name.
     names = {unquote(path.rpartition("/")[2]) for path in scan.inputFiles()}
     listed = spark.createDataFrame([(name, b"") for name in names], "raw_filename string, no_content binary")
@@ -37,7 +46,7 @@ def scan_landing_folder(
         .withColumns(run)
         .selectExpr(
             "shiftrightunsigned(xxhash64(run_id, feed_id, path), 1) AS file_id",
-            "feed_id", "raw_filename", *run, "coalesce(content, no_content) AS file_bytes",
+            "feed_id", "raw_filename", *run, "coalesce(content, no_content) AS file_bytes", "content_id",
         )
     )
 
@@ -52,7 +61,13 @@ def append_landed_files(inputs: Inputs, landed: DataFrame) -> None:
 
 
 def scan_layer_files(
-    spark: SparkSession, path: str, feed_id: int, geometry_role: str, provider: str, **run: str | datetime | None
+    spark: SparkSession,
+    path: str,
+    feed_id: int,
+    geometry_role: str,
+    provider: str,
+    ranges_path: str | None = None,
+    **run: str | datetime | None,
 ) -> DataFrame:
     """The GeoJSON files at ``path`` (a file, folder or glob) as ``geo_layers`` rows of one line, with their ``run``.
 
@@ -60,10 +75,12 @@ def scan_layer_files(
     """
     layer = {"feed_id": F.lit(feed_id).cast("long"), "geometry_role": F.lit(geometry_role), "provider": F.lit(provider)}
     columns = layer | _run_columns(**run)
-    return spark.read.load(path, "binaryFile").withColumns(columns).selectExpr(
+    scan = spark.read.load(path, "binaryFile").selectExpr("*", _ADDRESS)
+    return _contents(scan, ranges_path).withColumns(columns).selectExpr(
         f"shiftrightunsigned(xxhash64({', '.join(layer)}, substring_index(path, '/', -1)), 1) AS layer_id",
         *columns,
         "try_validate_utf8(CAST(content AS string)) AS geojson",
+        "content_id",
     )
 
 
@@ -79,6 +96,17 @@ def store_layers(inputs: Inputs, layers: DataFrame) -> None:
         Outputs(inputs.spark, inputs.folder).export("geo_layers.parquet", "parquet").replace(merged)
 
 
+def _contents(scan: DataFrame, ranges_path: str | None) -> DataFrame:
+    """Each scanned file with its ``content`` and ``content_id``, after storing the ranges of the large ones."""
+    whole = scan.selectExpr("*", "bigint(NULL) AS content_id")
+    is_large = F.col("length") > size_setting(scan.sparkSession, WHOLE_FILE_BYTES)
+    large = scan.where(is_large).drop("content").withColumn("content_id", F.xxhash64(F.lit(uuid.uuid4().hex), "path"))
+    if ranges_path is None or large.isEmpty():
+        return whole
+    read_ranges(large).write.parquet(ranges_path, mode="append")
+    return whole.where(~is_large).unionByName(large.withColumn("content", F.lit(b"")))
+
+
 def _run_columns(
     run_type: str = "forced", run_id: str | None = None, landed_at: datetime | None = None
 ) -> dict[str, Column]:

@@ -4,8 +4,10 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linefill.operators.keys import within_spans
+from linefill.sources.counted_rows import PLACE, CountedRows
 from linefill.storage.scratch import path_exists
 from linefill.vocabulary import PRODUCTION_SHEET, THROUGHPUT_HEADERS
 
@@ -40,14 +42,20 @@ SCHEMAS = {
         "volume_bbl string, volume_m3_per_day string, volume_bbl_per_day string"
     ),
     "sheet_cells": "delivery_id bigint, sheet string, row_no bigint, col_no int, cell_text string",
+    # ``content_id`` may be left out; where given, the cell is empty and the content lies in ``file_ranges``.
     "landed_files": (
         "file_id bigint, feed_id bigint, raw_filename string, landed_at timestamp, run_id string, run_type string, "
-        "file_bytes binary"
+        "file_bytes binary, content_id bigint"
     ),
-    "geo_layers": "layer_id bigint, feed_id bigint, geometry_role string, provider string, geojson string",
+    "geo_layers": (
+        "layer_id bigint, feed_id bigint, geometry_role string, provider string, geojson string, content_id bigint"
+    ),
+    "file_ranges": "content_id bigint, range_no bigint, bytes binary",
     "landing_pages": "page_id bigint, feed_id bigint, fetched_at timestamp, url string, html string",
     "count_history": "line_id bigint, line_text string",
 }
+# The tables that hold the content of deliveries.
+ROW_TABLES = ("throughput_rows", "production_rows", "rail_rows", "sheet_cells")
 # What identifies a row in the tables that grow.
 KEYS = {
     "deliveries": ("delivery_id",),
@@ -72,15 +80,10 @@ class Inputs:
     substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
     filters: Mapping[str, Column] = field(default_factory=dict)
     _listed: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _counted: dict[str, CountedRows | None] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.substitutes:
-            return self.substitutes[name]
-        if name not in self._listed:
-            reader = self.spark.read.schema(SCHEMAS[name])
-            self._listed.setdefault(name, reader.parquet(self.path(name)).drop("load"))
-        table = self._listed[name]
-        return table.where(self.filters[name]) if name in self.filters else table
+        return self.substitutes[name] if name in self.substitutes else self._scan(name).drop(*PLACE)
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -95,16 +98,54 @@ class Inputs:
         in_delivery_span, in_feed_span = within_spans(deliveries, "delivery_id", "feed_id")
         filters = dict.fromkeys(("production_rows", "rail_rows", "sheet_cells"), in_delivery_span)
         filters["throughput_rows"] = in_delivery_span & in_feed_span
-        return replace(self.using(deliveries=deliveries), filters=filters)
+        pruned = {name: within & self._may_hold(name, deliveries) for name, within in filters.items()}
+        return replace(self.using(deliveries=deliveries), filters=pruned)
+
+    def has_whole_ledger(self) -> bool:
+        """Whether ``deliveries`` is the folder's own table rather than a part or a substitute."""
+        return "deliveries" not in self.substitutes
+
+    def numbered(self, name: str, deliveries: DataFrame | None = None) -> DataFrame:
+        """A table of file rows with its position column named ``row_number``, as all results name it.
+
+        Given ``deliveries``, the scan of a stored ledger leaves out the partitions that hold none of their rows.
+        """
+        rows = self[name]
+        if deliveries is not None and self._counted_rows(name):
+            rows = self._scan(name).where(self._may_hold(name, deliveries)).drop(*PLACE)
+        return rows.withColumnRenamed("row_no", "row_number")
 
-    def numbered(self, name: str) -> DataFrame:
-        """A table of file rows with its position column named ``row_number``, as all results name it."""
-        return self[name].withColumnRenamed("row_no", "row_number")
+    def row_counts(self, name: str) -> DataFrame:
+        """The ``delivered_rows`` of each delivery in a table of file rows. A stored ledger reads no row for this."""
+        counted = self._counted_rows(name)
+        counts = counted.counts if counted else self[name].selectExpr("delivery_id", "1 AS row_count")
+        return counts.groupBy("delivery_id").agg(F.expr("sum(row_count) AS delivered_rows"))
+
+    def or_none(self, name: str) -> DataFrame | None:
+        """A table, if the folder holds it."""
+        return self[name] if path_exists(self.spark, self.path(name)) else None
 
     def or_empty(self, name: str) -> DataFrame:
         """A table that the folder need not hold."""
-        return self[name] if path_exists(self.spark, self.path(name)) else self.empty(name)
+        return self.empty(name) if (table := self.or_none(name)) is None else table
 
     def empty(self, name: str) -> DataFrame:
         """A table with the declared columns and no rows."""
         return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{SCHEMAS[name]}>>)) WHERE false")
+
+    def _scan(self, name: str) -> DataFrame:
+        if name not in self._listed:
+            counted, reader = self._counted_rows(name), self.spark.read.schema(SCHEMAS[name])
+            self._listed.setdefault(name, counted.rows if counted else reader.parquet(self.path(name)))
+        table = self._listed[name]
+        return table.where(self.filters[name]) if name in self.filters else table
+
+    def _counted_rows(self, name: str) -> CountedRows | None:
+        if name in self.substitutes or name not in ROW_TABLES:
+            return None
+        if name not in self._counted:
+            self._counted.setdefault(name, CountedRows.open(self.spark, self.path(name), SCHEMAS[name]))
+        return self._counted[name]
+
+    def _may_hold(self, name: str, deliveries: DataFrame) -> Column:
+        return counted.may_hold(deliveries) if (counted := self._counted_rows(name)) else F.lit(True)

@@ -136,10 +136,9 @@ def screen_deliveries(inputs: Inputs) -> DataFrame:
     Only headers and row counts can be fatal, so this reads no row text, and jobs can choose deliveries before they
     pay for checking rows.
     """
-    sizes = inputs["throughput_rows"].groupBy("delivery_id").agg(F.expr("count(*) AS delivered_rows"))
     return (
         with_contract(inputs["deliveries"], inputs["feed_contracts"])
-        .join(sizes, "delivery_id", "left")
+        .join(inputs.row_counts("throughput_rows"), "delivery_id", "left")
         .fillna({"delivered_rows": 0})
         .withColumn("structure_errors", structure_errors(STRUCTURE_RULES))
         .selectExpr(
@@ -163,7 +162,7 @@ def current_deliveries(inputs: Inputs) -> DataFrame:
 
 def rows_of(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
     """The raw rows of the given screened deliveries, each beside its delivery's columns."""
-    return join_by_slice(inputs.numbered("throughput_rows").drop("feed_id"), deliveries)
+    return join_by_slice(inputs.numbered("throughput_rows", deliveries).drop("feed_id"), deliveries)
 
 
 def with_labels(rows: DataFrame) -> DataFrame:

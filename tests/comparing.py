@@ -18,7 +18,7 @@ def connect(input_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with the input tables as views."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
+    for name in SCHEMAS.keys() - {"file_ranges"}:
         connection.read_parquet(f"{input_dir}/{name}.parquet").create_view(name)
     return connection
 

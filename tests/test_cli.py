@@ -74,7 +74,7 @@ def test_a_layer_that_lands_again_replaces_its_earlier_copy(spark, tmp_path):
         assert main([*command, "--feed-id", "3", "--role", "corridor", "--provider", "Atlas"], spark) == 0
     layers = Inputs(spark, str(input_dir))["geo_layers"]
     assert sorted(keyed(layers, *layers.columns).values()) == [
-        (3, "corridor", "Atlas", f'{{\n"from": "{run_id}"}}') for run_id in ("second", "third")
+        (3, "corridor", "Atlas", f'{{\n"from": "{run_id}"}}', None) for run_id in ("second", "third")
     ]
     runs = spark.read.parquet(f"{input_dir}/geo_layers.parquet")
     assert keyed(runs, "run_id", "run_type") == {"second": "forced", "third": "forced"}

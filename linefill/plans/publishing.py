@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefill.facts import capacity, flow, workbooks
+from linefill.facts.exports import export_facts
 from linefill.facts.published import current_capacity, current_flow
 from linefill.facts.staged import StagedFiles
-from linefill.facts.store import append_lineage, export_facts
+from linefill.facts.store import append_lineage
 from linefill.functions.labels import with_line_names
 from linefill.ledger import after_stored, current
 from linefill.operators.keys import stack

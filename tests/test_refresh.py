@@ -13,8 +13,18 @@ from linefill.streaming.ingest import stream_ingest_files
 from linefill.validation.records import ValidationRecords
 from linefill.vocabulary import RAIL_SHEET, SOURCE_KINDS
 from tests import plain_readers
-from tests.building import ANNUAL_SHEET, csv_bytes, flow_row, instant, production_row, rail_row, workbook
-from tests.comparing import assert_same_rows, defined, keyed, stored_files, tuples
+from tests.batching import TwoBatches
+from tests.building import (
+    ANNUAL_SHEET,
+    csv_bytes,
+    flow_row,
+    instant,
+    production_row,
+    production_workbook,
+    rail_row,
+    workbook,
+)
+from tests.comparing import assert_same_rows, csv_rows, defined, keyed, stored_files, tuples
 
 
 def add_run(folder, run_id, at, rate, **rail_entry):
@@ -71,6 +81,38 @@ def test_a_stopped_refresh_resumes_without_lost_or_doubled_rows(spark, folder, o
     assert keyed(lineage, "delivery_id", "run_id") == {2: "first", 3: "first", 5: "second", 6: "second"}
 
 
+def test_both_refreshes_keep_the_same_exports_behind_the_barrier(spark, folder, output_dir, monkeypatch):
+    def exported_rates():
+        tables = ((csv_rows(f"{output_dir}/exports/{name}"), measure) for name, (_, measure) in FACT_MEASURES.items())
+        return [max((float(row[measure]) for row in rows), default=None) for rows, measure in tables]
+
+    def from_the_ledger():
+        refresh.full_refresh(spark, folder.save(), output_dir, stage="transform", export=True)
+
+    add_run(folder, "good", "2026-09-01", 1000)
+    add_run(folder, "fatal", "2026-09-02", 2000, headers=None)
+    from_the_ledger()
+    assert exported_rates() == [1000] * 4
+
+    # This file has the id of the feed's published delivery, and no row that bears on capacity.
+    folder.land(1, csv_bytes(flow_row(month, key_point="Inland", throughput="5") for month in (7, 8)), "2026-08-31")
+    folder.land(2, production_workbook([production_row()]), run_id="blocked")
+    folder.land(3, None, run_id="blocked")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("linefill.storage.exports.move", lambda *_: 1 / 0)
+        refresh.refresh_from_files(spark, folder.save(), output_dir, export=True)
+    assert exported_rates() == [1000] * 4
+    from_the_ledger()
+    assert exported_rates() == [5000, None, 1000, 1000]
+    assert [row["date"] for row in csv_rows(f"{output_dir}/exports/flow")] == ["2026-08-01", "2026-07-01"]
+    reported = Outputs(spark, output_dir).table("from_files/reports/runs", "json").read()
+    assert keyed(reported, "run_id", "published") == {"run": True, "blocked": False}
+
+    files = stored_files(output_dir)
+    from_the_ledger()
+    assert stored_files(output_dir) == files
+
+
 def test_late_entries_and_labels_leave_what_a_fresh_run_would(spark, folder, output_dir):
     add_run(folder, "first", "2026-09-01", 1000)
     add_run(folder, "second", "2026-09-02", 2000)
@@ -151,9 +193,14 @@ def test_the_ledger_only_grows(spark, folder, output_dir):
 
 
 @pytest.fixture(scope="module")
-def file_outcomes(data_dir, tmp_path_factory):
+def ledger(data_dir, tmp_path_factory):
+    """The generated files as plain readers find them."""
+    return plain_readers.landed_files_as_ledger(data_dir, tmp_path_factory.mktemp("ledger"))
+
+
+@pytest.fixture(scope="module")
+def file_outcomes(ledger):
     """What becomes of each generated file, by plain readers and the SQL definitions of the ledger jobs."""
-    ledger = plain_readers.landed_files_as_ledger(data_dir, tmp_path_factory.mktemp("ledger"))
     input_dir = ledger.save()
     runs = {entry["delivery_id"]: entry["run_id"] for entry in ledger.tables["deliveries"]}
     verdicts = [row for kind in SOURCE_KINDS for row in defined(f"validate_{kind}", input_dir).to_pylist()]
@@ -183,6 +230,21 @@ def test_files_reach_the_fact_tables(spark, data_dir, output_dir, file_outcomes)
         assert stored and dict(stored.values()).items() <= expected.items()
 
 
+def test_the_exports_hold_each_feeds_last_published_delivery_or_file(spark, data_dir, ledger, file_outcomes):
+    def months(name, input_dir, origin):
+        return [(*row[:3], origin, *row[3:]) for row in tuples(defined(name, input_dir))]
+
+    published = {outcome[0] for outcome in file_outcomes if outcome[7]}
+    in_order = sorted(ledger.tables["deliveries"], key=lambda file: (file["retrieved_at"], file["delivery_id"]))
+    entries = {file["feed_id"]: file["delivery_id"] for file in in_order if file["delivery_id"] in published}
+    first = months("released_months", data_dir, "ledger")
+    second = [row for row in months("delivered_months", str(ledger.path), "landed") if entries.get(row[1]) == row[4]]
+    kept = [row for row in first if row[1] not in entries]
+    assert second and kept
+    expected = [(1, *row) for row in first] + [(2, *row) for row in second + kept]
+    assert_same_rows(tuples(refresh.export_published_facts(spark, data_dir)), expected)
+
+
 def test_streamed_files_fare_as_in_one_batch(spark, data_dir, file_outcomes):
     expected = [(*outcome[:2], *outcome[3:7]) for outcome in file_outcomes]
-    assert_same_rows(tuples(stream_ingest_files(spark, data_dir, batches=2)), expected)
+    assert_same_rows(tuples(stream_ingest_files(spark, data_dir, journal=TwoBatches)), expected)

@@ -1,4 +1,4 @@
-"""Connected components and hop counts.
+"""Connected components, spanning forests and hop counts.
 
 Each pass is stored in the shared checkpoint folder, so plans stay short and a lost executor costs one pass at most.
 """
@@ -45,6 +45,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, task_edges: int = T
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def spanning_forest(edges: DataFrame) -> DataFrame:
+    """The ``link`` of each edge ``(node, other)`` of the minimum spanning forest. Links are distinct and rank edges.
+
+    In each pass every component takes its lowest edge, which at least halves their number (Borůvka, 1926).
+    """
+    edges, chosen = materialize(edges), [edges.select("link").limit(0)]
+    while not edges.isEmpty():
+        ends = edges.selectExpr("link", "stack(2, node, other, other, node) AS (node, other)")
+        lowest = materialize(ends.groupBy("node").agg(F.expr("min(struct(link, other)) AS it")).select("node", "it.*"))
+        chosen.append(lowest.select("link").distinct())
+        components = materialize(connected_components(lowest.select("node"), lowest.select("node", "other")))
+        merged = _relabelled(edges, ["node", "other"], components.withColumnRenamed("component", "merged"))
+        edges = materialize(merged.where("node != other").groupBy("node", "other").agg(F.min("link").alias("link")))
+    return stack(chosen)
+
+
 def nearest_sources(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     """For each node that a source ``node`` reaches: the fewest ``hops``, and the lowest ``source`` that near.
 

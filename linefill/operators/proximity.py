@@ -18,7 +18,8 @@ POSITION = ["latitude", "longitude"]
 # A cube with more sites than this is split before any point is compared with them.
 CROWDED_SITES = 64
 
-_AXES = {
+# SQL for a position in kilometres from the centre of the globe.
+AXES = {
     "x": f"{EARTH_RADIUS_KM}D * cos(radians(latitude)) * cos(radians(longitude))",
     "y": f"{EARTH_RADIUS_KM}D * cos(radians(latitude)) * sin(radians(longitude))",
     "z": f"{EARTH_RADIUS_KM}D * sin(radians(latitude))",
@@ -78,7 +79,7 @@ def chained_groups(points: DataFrame, km: float) -> DataFrame:
     side = km / _DIAGONAL
     if 2 * EARTH_RADIUS_KM / side >= 2**_BITS_PER_AXIS:
         raise ValueError(f"Steps of {km} km are too short for the grid.")
-    indices = (f"floor(({value} + {EARTH_RADIUS_KM}D) / {side}D)" for value in _AXES.values())
+    indices = (f"floor(({value} + {EARTH_RADIUS_KM}D) / {side}D)" for value in AXES.values())
     node = " + ".join(f"shiftleft({index}, {_BITS_PER_AXIS * place})" for place, index in enumerate(indices))
     positions = materialize(points.select(*POSITION).distinct().selectExpr("*", f"{node} AS node"))
 
@@ -105,15 +106,15 @@ def _side_for_reach(km: float) -> float:
 
 
 def _cube(side: float) -> Column:
-    return F.struct(*(F.expr(f"floor({value} / {side}D)").alias(axis) for axis, value in _AXES.items()))
+    return F.struct(*(F.expr(f"floor({value} / {side}D)").alias(axis) for axis, value in AXES.items()))
 
 
 def _cubes_in_reach(points: DataFrame, km: float) -> DataFrame:
     """Each point once for every ``cube`` in which a position within ``km`` of it may lie."""
-    for axis, value in _AXES.items():
+    for axis, value in AXES.items():
         lower = f"floor({value} / {_side_for_reach(km)}D - 0.5D)"
         points = points.selectExpr("*", f"explode(array({lower}, {lower} + 1)) AS {axis}")
-    return points.withColumn("cube", F.struct(*_AXES)).drop(*_AXES)
+    return points.withColumn("cube", F.struct(*AXES)).drop(*AXES)
 
 
 def _paired(probes: DataFrame, others: DataFrame, cube: Sequence[str]) -> DataFrame:

@@ -4,19 +4,23 @@ import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linefill.analytics.catalog import describe_lines
 from linefill.facts.flow import IS_EXPORT_OR_MIXED
 from linefill.facts.published import current_product_flows, current_product_flows_and_capacity, flow_and_capacity_of
-from linefill.functions.coordinates import DEGREES_CRS
+from linefill.functions.coordinates import DEGREES_CRS, distance_km
 from linefill.functions.labels import with_line_names
-from linefill.geo import locations, shapes
+from linefill.geo import locations, shapes, tiles
 from linefill.geo.centerlines import derive_centerlines
 from linefill.geo.layer_store import LayerStore
 from linefill.geo.locations import LOCATION
+from linefill.operators.keys import stack
 from linefill.operators.proximity import POSITION, nearest_within
+from linefill.operators.skew import balanced_join
+from linefill.operators.spanning import spanning_links
 from linefill.session import concurrently
-from linefill.sources.geojson import FEATURE_KEY, geometry_types, layer_features, open_layers
+from linefill.sources.geojson import FEATURE_KEY, geometry_types, layer_features, one_per_layer, open_layers
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import materialize
@@ -28,8 +32,8 @@ FACILITY_REACH_KM = 10
 
 def read_geojson_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every map layer into one row per feature, whatever its geometry type, and report unreadable layers."""
-    layers = open_layers(Inputs(spark, input_dir)["geo_layers"])
-    unreadable = layers.where("features IS NULL").select("layer_id", "feed_id", "provider")
+    layers = _layers(Inputs(spark, input_dir))
+    unreadable = one_per_layer(layers).where("features IS NULL").select("layer_id", "feed_id", "provider")
     Outputs(spark, output_dir).table("reports/unreadable_layers", "json").write(unreadable)
     return layer_features(layers).select(
         *FEATURE_KEY, "feed_id", "source_object_id", "name", "source_crs", "geometry_type", "position_count"
@@ -38,7 +42,7 @@ def read_geojson_features(spark: SparkSession, input_dir: str, output_dir: str |
 
 def layer_geometry_types(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check that each map layer is readable and holds a single geometry type."""
-    return geometry_types(open_layers(Inputs(spark, input_dir)["geo_layers"]))
+    return geometry_types(_layers(Inputs(spark, input_dir)))
 
 
 def validate_geometry(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,7 +110,8 @@ def refresh_layers(
     nothing. By default the run has a random id and is retrieved now.
     """
     inputs, store = Inputs(spark, input_dir), LayerStore(Outputs(spark, output_dir))
-    store.record(inputs["geo_layers"], run_id or str(uuid.uuid4()), run_type, retrieved_at or datetime.now(UTC))
+    run = (run_id or str(uuid.uuid4()), run_type, retrieved_at or datetime.now(UTC))
+    store.record(inputs["geo_layers"], inputs.or_none("file_ranges"), *run)
     store.publish(inputs["feed_contracts"])
     status = "CASE WHEN missing THEN 'file_missing' WHEN readable THEN 'published' ELSE 'file_unreadable' END AS status"
     served = inputs["geo_layers"].selectExpr("* EXCEPT (geojson)", "geojson IS NULL AS missing")
@@ -116,6 +121,29 @@ def refresh_layers(
     )
 
 
+def publish_map_tiles(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, deepest_zoom: int = tiles.DEEPEST_ZOOM
+) -> DataFrame:
+    """Cut all valid corridors and facilities into web map tiles, so that a map loads only what it shows.
+
+    The table ``geo/tiles`` is replaced by one feature collection per tile, sorted by zoom and place, in which every
+    feature names its line and its source. Returns one row per tile and feature, in units from the north-west corner.
+    """
+    inputs = Inputs(spark, input_dir)
+    features = _features(inputs)
+    cut = concurrently(
+        spark,
+        lambda: tiles.corridor_pieces(shapes.valid_corridors(features), deepest_zoom),
+        lambda: materialize(tiles.facility_pieces(shapes.valid_facilities(features), deepest_zoom)),
+    )
+    layers = materialize(_with_line_names(inputs["geo_layers"].drop("geojson"), inputs))
+    pieces = balanced_join(stack(cut), layers, ["layer_id"]).selectExpr(
+        *tiles.TILE, *FEATURE_KEY, "geometry_role", "pipeline_id", "provider AS source_name", "area", "geometry"
+    )
+    Outputs(spark, output_dir).export("geo/tiles", "parquet").replace(tiles.tile_records(pieces).orderBy(*tiles.TILE))
+    return pieces
+
+
 def line_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the table of lines: each one's id, what is mapped and reported of it, and its system's utilization."""
     inputs = Inputs(spark, input_dir)
@@ -135,6 +163,30 @@ def key_point_locations(spark: SparkSession, input_dir: str, output_dir: str | N
     return _stored(flagged, Outputs(spark, output_dir), "locations")
 
 
+def schematic_routes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Connect each line's reported key points by their shortest tree, so that a line without a corridor can be drawn.
+
+    Links are stored apart from all other geometry and labelled schematic: they say nothing of where a pipe runs, and
+    carry no flow. Locations at 0, 0 are placeholders and are left out.
+    """
+    inputs = Inputs(spark, input_dir)
+    links, corridors = concurrently(
+        spark,
+        lambda: spanning_links(_locations(inputs).where("latitude != 0 OR longitude != 0"), *LOCATION),
+        lambda: shapes.valid_corridors(_features(inputs)).selectExpr("feed_id", "true AS mapped").distinct(),
+    )
+    lines = materialize(with_line_names(inputs["feed_contracts"]).join(corridors, "feed_id", "left"))
+    length = distance_km("first.latitude", "first.longitude", "second.latitude", "second.longitude")
+    ends = "transform(array(first, second), place -> array(place.longitude, place.latitude))"
+    routes = balanced_join(links.withColumn("to_key_point", F.col("second.name")), lines, ["feed_id"])
+    described = routes.withColumn("length_km", length).selectExpr(
+        "feed_id", "first.name AS from_key_point", "to_key_point", "line_id AS pipeline_id", "length_km",
+        "mapped IS NOT NULL AS has_corridor", "'schematic' AS geometry_method", "'approximate' AS accuracy_class",
+        f"to_json(named_struct('type', 'LineString', 'coordinates', {ends})) AS geometry",
+    )
+    return _stored(described, Outputs(spark, output_dir), "schematic_routes")
+
+
 def key_points_in_corridor(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check whether each reported key point lies inside its own line's mapped corridor."""
     inputs = Inputs(spark, input_dir)
@@ -184,8 +236,12 @@ def transfers_to_export(spark: SparkSession, input_dir: str) -> DataFrame:
     return locations.transfer_network(locations.key_point_locations(flows), flows.where("exports"))
 
 
+def _layers(inputs: Inputs) -> DataFrame:
+    return open_layers(inputs["geo_layers"], inputs.or_none("file_ranges"))
+
+
 def _features(inputs: Inputs) -> DataFrame:
-    return layer_features(open_layers(inputs["geo_layers"]))
+    return layer_features(_layers(inputs))
 
 
 def _locations(inputs: Inputs) -> DataFrame:

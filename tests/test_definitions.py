@@ -17,6 +17,7 @@ ALL_BUT_ONE_COLUMN = {
     "source_metadata": ("unstamped_source_metadata", "date_transformed"),
     "curate_corridors": ("corridor_provenance", "geometry"),
     "standardize_corridors": ("corridor_extents", "geometry"),
+    "schematic_routes": ("schematic_links", "geometry"),
 }
 
 

@@ -1,5 +1,7 @@
 """Groups of key points whose flow has the same shape over the year."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,8 +14,11 @@ from linefill.storage.scratch import materialize
 LEAST_YEARS = 3
 # k-means can settle in a poor grouping. Its starting centres are therefore the best of many trials.
 TRIALS = 300
-_MOST_STEPS = 300
-_SETTLED = 1e-6
+# All trials take this many steps. After each further one, the costlier half is dropped.
+_STEPS_OF_ALL = 3
+# Steps go on until no centre moves further than this. Each lowers the cost by at least its square, so they end.
+_SETTLED = 1e-4
+_PROFILES_AT_ONCE = 256
 # Trials add up whole multiples of one part in this many, which doubles do exactly and so in any order.
 _GRID = 1 << 20
 
@@ -47,13 +52,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 
     centres = _starting_centres(profiles, clusters)
     mean = F.array(*(F.avg(F.col("profile")[month].cast("decimal(24,14)")).cast("double") for month in range(12)))
-    for _ in range(_MOST_STEPS):
+    moved = np.inf
+    while moved > _SETTLED:
         nearest = F.array_min(F.array(*(F.struct(_distance(at), F.lit(number)) for number, at in enumerate(centres))))
         assigned = profiles.withColumn("cluster", nearest["col2"])
         means = dict(assigned.groupBy("cluster").agg(mean).collect())
         before, centres = centres, np.array([means.get(number, at) for number, at in enumerate(centres)])
-        if np.abs(centres - before).max() < _SETTLED:
-            break
+        moved = np.linalg.norm(centres - before, axis=1).max()
     distance = F.array(*map(_distance, centres))[F.col("cluster")]
     return assigned.select(*LOCATION, "swing", "cluster", distance.alias("distance"))
 
@@ -63,49 +68,60 @@ def _distance(centre: np.ndarray) -> Column:
 
 
 def _starting_centres(profiles: DataFrame, clusters: int) -> np.ndarray:
-    """The tightest result of ``TRIALS`` runs of k-means. One aggregation takes all unsettled runs a step further."""
-    centres, costs, moving = _seeds(profiles, clusters), np.zeros(TRIALS), np.arange(TRIALS)
-    mean = F.array(*(F.avg(F.rint(F.col("profile")[month] * _GRID)) / _GRID for month in range(12)))
-    squares = F.sum(F.col("square").cast("decimal(24,14)")).cast("double")
-    for _ in range(_MOST_STEPS):
-        groups = _with_nearest(profiles, centres, moving).groupBy("trial", "cluster").agg(mean, squares).collect()
-        before, costs[moving] = centres.copy(), 0
-        for trial, cluster, centre, cost in sorted(groups):
-            centres[trial, cluster] = centre
-            costs[trial] += cost
-        moving = np.flatnonzero(np.abs(centres - before).max(axis=(1, 2)) >= _SETTLED)
-        if not moving.size:
-            break
-    return centres[costs.argmin()]
-
-
-def _seeds(profiles: DataFrame, clusters: int) -> np.ndarray:
+    """The centres of the one among ``TRIALS`` runs of k-means that outlasts the halving. One scan advances all."""
+    lots = profiles.select("profile", F.xxhash64(*LOCATION).alias("lot"))
+    centres = _seeds(lots, clusters)
+    for _ in range(_STEPS_OF_ALL):
+        centres, _ = _step(lots, centres)
+    while len(centres) > 1:
+        centres, costs = _step(lots, centres)
+        centres = centres[np.argsort(costs, kind="stable")[: len(centres) // 2]]
+    return centres[0]
+
+
+def _step(lots: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each trial's next centres, and its cost with them but for a term that all trials share."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((*centres.shape[:2], 13))
+        for points, _, squares in _measured(batches, centres):
+            members = squares.argmin(axis=2)[..., None] == np.arange(centres.shape[1])
+            totals += np.tensordot(members, np.column_stack([np.rint(points * _GRID), np.ones(len(points))]), (0, 0))
+        yield pa.record_batch({"place": np.arange(totals.size), "total": totals.ravel()})
+
+    summed = lots.mapInArrow(add_up, "place long, total double").groupBy("place").sum("total").toArrow()
+    sums, counts = np.split(summed.sort_by("place")[1].to_numpy().reshape(*centres.shape[:2], 13), [12], axis=2)
+    means = np.where(counts > 0, sums / _GRID / counts.clip(1), centres)
+    return means, -(counts * means**2).sum(axis=(1, 2))
+
+
+def _seeds(lots: DataFrame, clusters: int) -> np.ndarray:
     """Each trial's first centres, chosen as by Arthur and Vassilvitskii (2007); fewer if too few profiles differ.
 
-    A hash gives each profile an exponential waiting time. Divided by the squared distance from the centres so far, the
+    Its lot gives each profile an exponential waiting time. Divided by the squared distance from the centres so far, the
     shortest falls to each profile in proportion to that square.
     """
-    trials = np.arange(TRIALS)
     centres = np.empty((TRIALS, 0, 12))
-    rows = profiles.selectExpr("*", f"explode(sequence(0L, {TRIALS - 1})) AS trial", "1D AS square")
-    for number in range(clusters):
-        uniform = (F.shiftrightunsigned(F.xxhash64(*LOCATION, "trial", F.lit(number)), 11) + 1) / 2**53
-        ticket = F.struct(-F.ln(uniform) / F.col("square"), "profile")
-        drawn = dict(rows.where("square > 0").groupBy("trial").agg(F.min(ticket)["profile"]).collect())
-        if not drawn:
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for points, own_lots, squares in _measured(batches, centres):
+            waits = [np.random.default_rng([lot, centres.shape[1]]).exponential(size=TRIALS) for lot in own_lots]
+            speeds = (squares.min(axis=2) if centres.size else 1) / np.array(waits)
+            winners = points[speeds.argmax(axis=0)].tolist()
+            yield pa.record_batch({"trial": np.arange(TRIALS), "speed": speeds.max(axis=0), "profile": winners})
+
+    for _ in range(clusters):
+        tickets = lots.mapInArrow(draw, "trial long, speed double, profile array<double>").where("speed > 0")
+        if not (drawn := sorted(tickets.groupBy("trial").agg(F.expr("max(struct(speed, profile)).profile")).collect())):
             break
-        centres = np.hstack([centres, [[drawn[trial]] for trial in trials]])
-        rows = _with_nearest(profiles, centres, trials)
+        centres = np.hstack([centres, [[profile] for _, profile in drawn]])
     return centres
 
 
-def _with_nearest(profiles: DataFrame, centres: np.ndarray, trials: np.ndarray) -> DataFrame:
-    """Each profile once per ``trial``, with that trial's nearest ``cluster`` and the ``square`` of its distance."""
-    table = profiles.sparkSession.createDataFrame(pa.table({"trial": trials, "centres": centres[trials].tolist()}))
-    candidates = (
-        f"struct({' + '.join(f'pow(profile[{month}] - centres[{number}][{month}], 2)' for month in range(12))} "
-        f"AS square, {number} AS cluster)"
-        for number in range(centres.shape[1])
-    )
-    nearest = f"array_min(array({', '.join(candidates)}))"
-    return profiles.crossJoin(F.broadcast(table)).selectExpr(*LOCATION, "profile", "trial", f"inline(array({nearest}))")
+def _measured(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """A few profiles at a time, with their lots and their squared distances by trial and cluster."""
+    for batch in batches:
+        for first in range(0, len(batch), _PROFILES_AT_ONCE):
+            part = batch.slice(first, _PROFILES_AT_ONCE)
+            points = part["profile"].flatten().to_numpy().reshape(-1, 12)
+            yield points, part["lot"].to_numpy().view(np.uint64), ((points[:, None, None] - centres) ** 2).sum(axis=3)

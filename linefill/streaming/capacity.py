@@ -20,7 +20,7 @@ from linefill.validation import throughput
 
 
 def stream_publish_capacity(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, journal: type[Journal] = Journal
 ) -> DataFrame:
     """Keep the capacity table current as deliveries are announced, ignoring fatal and outdated ones.
 
@@ -38,12 +38,12 @@ def stream_publish_capacity(
         )
         manifest.replace(newer.select("feed_id", *DELIVERY_ORDER), {table: rows})
 
-    catch_up(Journal(inputs, outputs, "deliveries").capture(batches), outputs, publish)
+    catch_up(journal(inputs, outputs, "deliveries").capture(), outputs, publish)
     return manifest.read(table)
 
 
 def stream_utilization_alerts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, journal: type[Journal] = Journal
 ) -> DataFrame:
     """Raise one alert per line and month when a delivery first shows it nearly full, and note when it clears.
 
@@ -66,7 +66,7 @@ def stream_utilization_alerts(
             sightings = stack([sightings, manifest.read(table).join(in_service, "feed_id", "left_semi")])
         manifest.replace(in_service, {table: _alerts(sightings, in_service)})
 
-    catch_up(Journal(inputs, outputs, "deliveries").capture(batches), outputs, raise_alerts)
+    catch_up(journal(inputs, outputs, "deliveries").capture(), outputs, raise_alerts)
     return manifest.read(table).drop("last_shown")
 
 

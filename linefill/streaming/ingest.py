@@ -20,7 +20,7 @@ _PART = ["delivery_id", "batch_id"]
 
 
 def stream_ingest_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, journal: type[Journal] = Journal
 ) -> DataFrame:
     """Read, validate and record CSV and XLSX files as they land, each exactly once; one row per file.
 
@@ -37,12 +37,12 @@ def stream_ingest_files(
         counts = ("total_rows", "passed_rows", "rejected_rows", "fatal")
         files.replace(verdicts.selectExpr("delivery_id AS file_id", "feed_id", *counts), {})
 
-    catch_up(Journal(inputs, outputs, "landed_files").capture(batches), outputs, ingest)
+    catch_up(journal(inputs, outputs, "landed_files").capture(), outputs, ingest)
     return files.entries().drop("load")
 
 
 def stream_validate_throughput(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, journal: type[Journal] = Journal
 ) -> DataFrame:
     """Validate throughput records as they arrive, withdrawing an accepted row when its duplicate turns up later.
 
@@ -81,7 +81,7 @@ def stream_validate_throughput(
         announced = materialize(parts.entries().where("counted IS NULL").join(deliveries, "delivery_id", "left_semi"))
         if not announced.isEmpty():
             take_in(parts.read(set_aside, entries=announced))
-    stream = Journal(inputs, outputs, "throughput_rows").capture(batches)
+    stream = journal(inputs, outputs, "throughput_rows").capture()
     catch_up(stream, outputs, take_in_batch)
     return counts.entries().drop("load")
 

@@ -18,69 +18,63 @@ from linefill.sources.tables import KEYS, SCHEMAS, Inputs
 from linefill.storage.outputs import Outputs
 from linefill.storage.scratch import WITHOUT_CHECKSUM_FILES, materialize, path_exists
 
-# In bytes of Parquet: the most that a batch takes, and the size of a file.
+# The most bytes of Parquet that a batch takes.
 BATCH_BYTES = 8 << 30
-FILE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class Journal:
-    """The captured rows of the input table ``name``, kept in ``outputs``."""
+    """The captured rows of the input table ``name``, kept in ``outputs``. A subclass may batch them otherwise."""
 
     inputs: Inputs
     outputs: Outputs
     name: str
 
-    def capture(self, batches: int | None = None) -> DataFrame:
-        """Add the new rows as they lie, and return the stream of all, whose batches Spark sizes by ``BATCH_BYTES``.
+    def capture(self) -> DataFrame:
+        """Add the new rows as they lie, and return the stream of all, whose batches Spark sizes by ``BATCH_BYTES``."""
+        if (rows := self.new_rows()) is not None:
+            self.append(rows)
+        return self.stream(maxBytesPerTrigger=BATCH_BYTES)
 
-        Only if ``batches`` are asked for are the new rows first cut by key into at least about that many.
-        """
-        if (rows := self._new_rows()) is not None:
-            if batches:
-                return self._stream(maxFilesPerTrigger=self._append_split(rows, batches))
-            self._append(rows)
-        return self._stream(maxBytesPerTrigger=BATCH_BYTES)
-
-    def capture_in_order(self, batches: int | None = None) -> Iterator[DataFrame]:
+    def capture_in_order(self) -> Iterator[DataFrame]:
         """Add the new rows in stretches of their numeric key, and yield the stream after each.
 
-        Files have no order of their own, so the stream must catch up before the next stretch is asked for. Rows that
-        fit in ``BATCH_BYTES`` are one stretch, unless more ``batches`` are asked for.
+        Files have no order of their own, so the stream must catch up before the next stretch is asked for.
         """
-        if (rows := self._new_rows()) is None:
-            yield self._stream()
+        if (rows := self.new_rows()) is None:
+            yield self.stream()
             return
-        (key,), stretches = KEYS[self.name], max(batches or 1, math.ceil(estimated_bytes(rows) / BATCH_BYTES))
+        (key,), stretches = KEYS[self.name], self.stretches(rows)
         if stretches == 1:
-            self._append(rows)
-            yield self._stream()
+            self.append(rows)
+            yield self.stream()
             return
         bounds = rows.approxQuantile(key, [step / stretches for step in range(1, stretches)], 0.1 / stretches)
         stretch = F.size(F.filter(F.lit(bounds).cast("array<double>"), lambda bound: F.col(key) > bound))
         for number in range(len(bounds) + 1):
-            self._append(rows.where(stretch == number))
-            yield self._stream()
+            self.append(rows.where(stretch == number))
+            yield self.stream()
 
-    @property
-    def _folder(self) -> str:
-        return f"{self.outputs.folder}/journal"
+    def stretches(self, rows: DataFrame) -> int:
+        """How many batches it takes to hold ``rows``."""
+        return max(math.ceil(estimated_bytes(rows) / BATCH_BYTES), 1)
 
-    def _new_rows(self) -> DataFrame | None:
+    def new_rows(self) -> DataFrame | None:
+        """The rows that haven't been captured; None if an existing journal lacks none."""
         table, spark = self.inputs[self.name], self.inputs.spark
         if not path_exists(spark, self._folder):
             return table
         new = rows_not_in(table, spark.read.schema(SCHEMAS[self.name]).parquet(self._folder), KEYS[self.name])
         return None if new is None else materialize(new)
 
-    def _append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> None:
+        """Capture ``rows``."""
         rows.write.options(**WITHOUT_CHECKSUM_FILES).parquet(self._folder, mode="append")
 
-    def _append_split(self, rows: DataFrame, batches: int) -> int:
-        """Append ``rows`` in ranges of their key, and return how many of those files make a batch."""
-        files_per_batch = math.ceil(max(estimated_bytes(rows), 1) / batches / FILE_BYTES)
-        self._append(rows.repartitionByRange(batches * files_per_batch, *KEYS[self.name]))
-        return min(files_per_batch, BATCH_BYTES // FILE_BYTES)
-
-    def _stream(self, **limits: int) -> DataFrame:
+    def stream(self, **limits: int) -> DataFrame:
+        """All captured rows, under the given options of Spark's file source."""
         return self.inputs.spark.readStream.schema(SCHEMAS[self.name]).options(**limits).parquet(self._folder)
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.outputs.folder}/journal"

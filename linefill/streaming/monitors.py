@@ -16,7 +16,7 @@ from linefill.streaming.runner import catch_up
 
 
 def stream_row_count_drift(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, journal: type[Journal] = Journal
 ) -> DataFrame:
     """Follow the row-count log and warn whenever a source delivers fewer rows than the time before.
 
@@ -34,13 +34,13 @@ def stream_row_count_drift(
             lines = materialize(stack([known, unseen.where("seen IS NULL OR line_id > seen").drop("seen")]))
         baselines.replace(latest_per_key(lines, ["source_name"], ["line_id"]), {warnings: _drops(lines)})
 
-    for stream in Journal(inputs, outputs, "count_history").capture_in_order(batches):
+    for stream in journal(inputs, outputs, "count_history").capture_in_order():
         catch_up(stream, outputs, compare)
     return warnings.scan(baselines.log.loads()).drop("load")
 
 
 def stream_retrieval_windows(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, journal: type[Journal] = Journal
 ) -> DataFrame:
     """Monitor retrieval activity and unreadable files per week and kind of source.
 
@@ -71,8 +71,8 @@ def stream_retrieval_windows(
         weeks.replace(totals, {})
 
     per_feed = (
-        Journal(inputs, outputs, "deliveries")
-        .capture(batches)
+        journal(inputs, outputs, "deliveries")
+        .capture()
         .groupBy(F.trunc(utc_date("retrieved_at"), "week").alias("week_start"), "feed_id")
         .agg(F.expr("count(*) AS retrievals"), *(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
     )
@@ -81,7 +81,7 @@ def stream_retrieval_windows(
 
 
 def stream_run_completeness(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, journal: type[Journal] = Journal
 ) -> DataFrame:
     """Track whether each run has retrieved every feed of the basins it touched. A late entry can complete it."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir).below("streams/run_completeness")
@@ -93,8 +93,8 @@ def stream_run_completeness(
         runs.replace(_run_status(touched, inputs["feeds"]), {})
 
     per_feed = (
-        Journal(inputs, outputs, "deliveries")
-        .capture(batches)
+        journal(inputs, outputs, "deliveries")
+        .capture()
         .where("run_id IS NOT NULL")
         .groupBy("run_id", "feed_id")
         .agg(F.expr("min(retrieved_at) AS started_at"), F.expr("max(retrieved_at) AS ended_at"))

@@ -12,6 +12,7 @@ from linefill.storage.outputs import Outputs
 from linefill.streaming import capacity, ingest, monitors
 from linefill.streaming.journal import Journal
 from linefill.streaming.runner import catch_up
+from tests.batching import TwoBatches
 from tests.building import InputFolder, csv_bytes, flow_row, instant, raw_workbook
 from tests.comparing import assert_as_defined, assert_same_rows, keyed, tuples
 
@@ -104,7 +105,7 @@ def resumed(spark, tmp_path_factory, stop_once, run_ahead):
         folder = InputFolder(root / job)
 
         def run():
-            return jobs()[job](spark, folder.save(), str(folder.path / "output"), batches=2)
+            return jobs()[job](spark, folder.save(), str(folder.path / "output"), journal=TwoBatches)
 
         first_arrivals(folder)
         stop_once.add(str(folder.path / "output"))
@@ -132,7 +133,7 @@ def test_a_late_duplicate_withdraws_a_row_and_a_late_ledger_entry_takes_strays_b
     folder.add("throughput_rows", **flow_row(), delivery_id=first + 1, feed_id=1, row_no=7)
 
     def counts():
-        result = ingest.stream_validate_throughput(spark, folder.save(), output_dir, batches=1)
+        result = ingest.stream_validate_throughput(spark, folder.save(), output_dir)
         return keyed(result, "delivery_id", "total_rows", "faulty_rows", "duplicate_rows", "passed_rows")
 
     def strays():
@@ -152,14 +153,14 @@ def test_rows_are_streamed_once_however_their_table_is_cut_into_files(spark, tmp
         inputs = Inputs(spark, str(tmp_path))
         lines = spark.range(0, count, numPartitions=files).selectExpr("id AS line_id")
         lines.write.parquet(inputs.path("count_history"), mode="overwrite")
-        stream = Journal(inputs, outputs, "count_history").capture(batches=3)
+        stream = TwoBatches(inputs, outputs, "count_history").capture()
         catch_up(stream, outputs, lambda batch, _: batches.append([row.line_id for row in batch.collect()]))
-    assert len(batches) == 6
+    assert len(batches) == 4
     assert sorted(line_id for batch in batches for line_id in batch) == list(range(90))
 
 
 @pytest.mark.parametrize(("batch_bytes", "expected"), [(1 << 20, [60]), (1, [30, 30])])
-def test_batches_are_sized_by_bytes_unless_a_split_is_asked_for(spark, tmp_path, monkeypatch, batch_bytes, expected):
+def test_batches_are_sized_by_bytes(spark, tmp_path, monkeypatch, batch_bytes, expected):
     monkeypatch.setattr("linefill.streaming.journal.BATCH_BYTES", batch_bytes)
     inputs, outputs, sizes = Inputs(spark, str(tmp_path)), Outputs(spark, str(tmp_path / "output")), []
     spark.range(0, 60, numPartitions=2).selectExpr("id AS line_id").write.parquet(inputs.path("count_history"))

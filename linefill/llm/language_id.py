@@ -59,14 +59,15 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Train on a seeded sample of excerpts of ``text`` with their ``lang``, every language equally often.
 
-    Rows without a language or without a letter teach nothing. The sample doesn't depend on the order of the rows.
+    Rows without a language or without a letter teach nothing, and copies of a text count once, however many there are.
+    The sample doesn't depend on the order of the rows.
     """
     size = training.excerpt_bytes
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(training.max_documents)
+    usable = labelled.where(_has_letter()).select("lang", "text", F.xxhash64(F.lit(training.seed), "text").alias("lot"))
+    counts = usable.select("lang", "lot").distinct().groupBy("lang").count()
     excerpts = (
-        labelled.select("lang", "text", F.xxhash64(F.lit(training.seed), "text").alias("lot"))
-        .join(F.broadcast(counts), "lang")
-        .where(is_drawn(training.documents_per_language, F.col("count")) & _has_letter())
+        usable.join(F.broadcast(counts.orderBy(F.desc("count"), "lang").limit(training.max_documents)), "lang")
+        .where(is_drawn(training.documents_per_language, F.col("count")))
         .select("lang", "lot", F.col("text").cast("binary"))
         .withColumn("text", F.expr(f"substring(text, 1 + pmod(lot, greatest(length(text) - {size}, 0) + 1), {size})"))
         .distinct()
@@ -87,7 +88,7 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Predict the language of every whole text, without a shuffle.
 
-    Reads ``doc_id`` and ``text``; only the text is looked at. Returns for every row ``doc_id``, ``lang_pred`` and its
+    Reads only ``doc_id`` and ``text``, and judges by the text. Returns for every row ``doc_id``, ``lang_pred`` and its
     mean probability as ``score``. A tie goes to the language that sorts first. A text that is null or has no letter is
     ``und`` with score 0, and so is every text if the model learned no language. Null and repeated ids pass through,
     memory grows with a text only as its bytes do, and no rows give no rows.

@@ -7,7 +7,7 @@ import pytest
 
 from linefill.llm import queries
 from linefill.llm.gru import PADDING, ByteTagger
-from linefill.llm.language_id import Training, fit_language_model, identify_languages
+from linefill.llm.language_id import WINDOW_BYTES, LanguageModel, Training, fit_language_model, identify_languages
 from tests.comparing import keyed
 from tests.llm.corpus import ODD_ROWS, bag, documents, stored
 
@@ -37,6 +37,43 @@ def test_a_label_depends_on_both_sides_but_not_on_padding():
     np.testing.assert_allclose(tagger.probabilities(windows[:3])[1, :, 0], plain, rtol=1e-5)
 
 
+def test_pooling_matches_a_network_run_byte_by_byte():
+    def states(direction, window):
+        state = np.zeros(4)
+        for byte in window:
+            driven, fed_back = np.split(tagger.inputs[direction][:, byte], 3), tagger.recurrent[direction] @ state
+            update, reset = ((softsign(driven[gate] + np.split(fed_back, 3)[gate]) + 1) / 2 for gate in (0, 1))
+            state = update * state + (1 - update) * softsign(driven[2] + reset * np.split(fed_back, 3)[2])
+            yield tagger.outputs[direction] @ state
+
+    def softsign(values):
+        return values / (1 + abs(values))
+
+    def pooled(text):
+        windows = [text[start : start + WINDOW_BYTES] for start in range(0, len(text), WINDOW_BYTES)]
+        scores = [np.add(list(states(0, window)), list(states(1, window[::-1]))[::-1]) for window in windows]
+        odds = np.exp(np.concatenate(scores) + tagger.bias.T)
+        return (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0)
+
+    random = np.random.default_rng(0)
+    tagger, texts = ByteTagger.untrained(4, 3, random, np.float64), [random.bytes(size) for size in (1, 64, 65, 300)]
+    np.testing.assert_allclose(LanguageModel("abc", tagger).pooled(texts), list(map(pooled, texts)))
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    tagger = ByteTagger.untrained(2, 2, np.random.default_rng(0))
+    tagger.outputs[:] = 0
+    found = identify_languages(documents(spark, [(1, "word")]), LanguageModel(["aa", "bb"], tagger))
+    assert list(bag(found)) == [(1, "aa", 0.5)]
+
+
+def test_a_hot_group_of_copies_crowds_no_text_out_of_the_sample(spark, monkeypatch):
+    monkeypatch.setattr("linefill.llm.language_id._train", lambda excerpts, _: excerpts)
+    copies = spark.range(300_030).selectExpr("'hot' AS lang", "'word ' || least(id, 30) AS text")
+    (excerpts,) = fit_language_model(copies).tagger
+    assert len(excerpts) == len(set(excerpts)) == 31
+
+
 def test_held_out_documents_are_identified(spark, data_dir):
     truth = dict(stored(data_dir, "documents", "doc_id", "lang"))
     found = keyed(queries.language_id(spark, data_dir), "doc_id", "held_out", "lang_pred", "score")

@@ -1,46 +1,55 @@
 """Extraction of a page's main text by a tree-structured model over its blocks."""
 
 from collections.abc import Iterator, Sequence
+from random import Random
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linefill.llm import page_tree, tree_crf
 from linefill.llm.documents import whole_text
+from linefill.llm.page_features import vertices
 from linefill.llm.page_layouts import layout_pages
 from linefill.llm.steps import is_drawn, small_batches
+from linefill.llm.tree_crf import TreeModel
 
 # The training sample, which is all that is collected: so many pages of at most so many bytes.
 SAMPLE_PAGES = 100
 SAMPLE_PAGE_BYTES = 500_000
-LAYOUT_PAGES = 500
+LAYOUT_PAGES = 4000
 _BYTES_AT_ONCE = 1 << 20
 
 
-def fit_extractor(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, layouts: int = LAYOUT_PAGES) -> np.ndarray:
-    """Learn the weights from the labelled pages in a seeded sample of ``html``, and from ``layouts`` stock pages.
+def fit_extractor(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, layouts: int = LAYOUT_PAGES) -> TreeModel:
+    """Learn from a seeded sample of the distinct labelled pages in ``html``, and from ``layouts`` stock pages.
 
-    A page is labelled if its elements carry ``page_tree.LABEL_ATTRIBUTE``, or else if it has an ``article``, whose text
-    outside furniture is then taken for the main text. Other pages, and null ones, teach nothing.
+    A page is labelled if its elements carry ``page_tree.LABEL_ATTRIBUTE``. Other pages, and null ones, teach nothing.
     """
-    small = pages.select("html").where(F.octet_length("html") <= SAMPLE_PAGE_BYTES)
-    drawn = small.withColumn("lot", F.xxhash64("html")).where(is_drawn(sample_pages, F.lit(pages.count())))
-    sample = drawn.distinct().orderBy("lot").limit(sample_pages).collect()
-    trees = map(page_tree.parse, [row.html for row in sample] + layout_pages(layouts))
-    labelled = [(tree, labels) for tree in trees if (labels := page_tree.labels(tree))]
-    if not labelled:
+    small = pages.select("html", F.xxhash64("html").alias("lot")).where(F.octet_length("html") <= SAMPLE_PAGE_BYTES)
+    labelled = small.where(F.col("html").contains(f"{page_tree.LABEL_ATTRIBUTE}="))
+    sample = []
+    if available := labelled.select("lot").distinct().count():
+        drawn = labelled.where(is_drawn(sample_pages, F.lit(available)))
+        sample = [row.html for row in drawn.distinct().orderBy("lot").limit(sample_pages).collect()]
+    return train(sample + layout_pages(layouts))
+
+
+def train(labelled_pages: Sequence[str]) -> TreeModel:
+    """The model that best explains the label attributes of some pages."""
+    parsed = map(page_tree.parse, Random(0).sample(labelled_pages, len(labelled_pages)))
+    labelled = (nodes for nodes in parsed if any(node.label is not None for node in nodes))
+    if not (lessons := [(vertices(nodes), page_tree.labels(nodes)) for nodes in labelled]):
         raise ValueError("There is no labelled page to learn from.")
-    return tree_crf.fit(_forest([tree for tree, _ in labelled]), [label for _, labels in labelled for label in labels])
+    return tree_crf.fit(*zip(*lessons))
 
 
-def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
+def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
     """The article of each whole page without what surrounds or interrupts it, found without a shuffle.
 
     Reads ``page_id``, ``url`` and ``html``, and returns for every row the first two and ``text``: the runs of text that
-    are likelier content than not, in page order and one space apart, with character references decoded and each run of
-    Unicode white space as one space.
+    are likelier content than not, in page order with blocks one space apart, with character references decoded and each
+    run of Unicode white space as one space. No other column is read.
 
     Null HTML, and a page without main text, give an empty text. Broken markup is read as far as it goes, in time
     linear in its length and at any depth. Null and repeated ids and URLs pass through. No rows give no rows.
@@ -48,24 +57,15 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _BYTES_AT_ONCE):
-            texts = pa.array(main_texts(batch["text"].to_pylist(), weights), pa.string())
+            texts = pa.array(main_texts(batch["text"].to_pylist(), model), pa.string())
             yield batch.drop_columns("text").append_column("text", texts)
 
     rows = pages.select("page_id", "url", whole_text("html").alias("text"))
     return rows.mapInArrow(extract, rows.schema)
 
 
-def main_texts(pages: Sequence[str], weights: np.ndarray) -> list[str]:
+def main_texts(pages: Sequence[str], model: TreeModel) -> list[str]:
     """The main text of each of some pages."""
     trees = [page_tree.parse(html) for html in pages]
-    is_content = iter((tree_crf.content_marginals(_forest(trees), weights) > 0.5).tolist())
-    return [" ".join(node.text for node, kept in zip(tree, is_content) if kept and node.text) for tree in trees]
-
-
-def _forest(trees: Sequence[list[page_tree.Node]]) -> tree_crf.Forest:
-    parents, depths, features = [], [], []
-    for tree in trees:
-        parents += [node.parent + len(depths) for node in tree]
-        depths += [node.depth for node in tree]
-        features += page_tree.features(tree)
-    return tree_crf.Forest(parents, depths, features)
+    is_content = iter((model.content_marginals(list(map(vertices, trees))) > 0.5).tolist())
+    return [page_tree.joined_text(nodes, is_content) for nodes in trees]

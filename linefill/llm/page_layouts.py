@@ -1,94 +1,285 @@
-"""Labelled pages in common site layouts, filled with made-up words.
+"""Labelled pages in common families of site layouts, filled with made-up words.
 
-They join every training set, so that a model fitted to one site also knows comments, sidebars and pages without
-semantic markup.
+A part's label follows from why it was put on the page, never from its markup. Names are often missing, meaningless or
+misleading, as on real sites, so a model has to weigh them against the shape and place of the text.
 """
 
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from random import Random
 
 from linefill.llm.page_tree import LABEL_ATTRIBUTE
 
 _YES, _NO = f'{LABEL_ATTRIBUTE}="yes"', f'{LABEL_ATTRIBUTE}="no"'
-_ARTICLES = ("article", "article", "main", 'div class="post"', 'div id="content"', "div", "div", "section", "td")
-_WRAPPERS = ("main", "div", 'div class="content"', 'div class="page with-sidebar"', "form")
-_FURNITURE = ("aside", "footer", "form", 'div class="ad"', 'div id="cookie-notice"', 'div class="sidebar"')
+# Each kind of part: the tags and roles made for it, and words that sites use in its class or id.
+_MARKUP = {
+    "menu": (
+        ("nav", "nav", "header", "footer", "menu", 'div role="navigation"'),
+        "nav navbar navigation menu topbar breadcrumb breadcrumbs pagination pager toolbar",
+    ),
+    "masthead": (("header", "header", 'div role="banner"'), "header masthead logo branding kopf cabecera"),
+    "footer": (("footer", "footer", 'div role="contentinfo"'), "footer copyright legal impressum pied pie"),
+    "advert": ((), "ad ad ads advert advertisement adsense banner promo sponsor sponsored werbung anzeige publicidad"),
+    "notice": (
+        ("dialog", 'div role="dialog"', 'div role="alert"'),
+        "cookie cookies consent gdpr notice alert newsletter subscribe signup popup modal disclaimer hinweis aviso",
+    ),
+    "box": (
+        ("aside", "aside", 'div role="complementary"'),
+        "sidebar sidebar side widget related recommended share sharing social search login tags seitenleiste",
+    ),
+    "comments": ((), "comment comment comments comments replies reply respond disqus kommentare comentarios"),
+    "story": ((), "article content entry main post story text body inhalt beitrag contenu contenido"),
+}
+_NEUTRAL = "area block box col container inner item list open outer panel row section site slot top wrap wrapper".split()
+# Subjects that a section of an article may have, and so be named after.
+_SUBJECTS = "discussion related search side share social navigation menu method results history notes".split()
 
 
-def layout_pages(count: int, seed: int = 0) -> list[str]:
-    """``count`` random pages whose elements carry their labels."""
+@dataclass(frozen=True)
+class Family:
+    """How a kind of site marks up its pages: what holds the story, and how often parts have fitting tags or names."""
+
+    story_tags: tuple[str, ...]
+    tagged: float
+    named: float
+
+
+FAMILIES = {
+    "semantic": Family(("article",), tagged=0.9, named=0.1),
+    "blog": Family(("article", "article", "div"), tagged=0.5, named=0.9),
+    "documentation": Family(("main", 'div role="main"', "section"), tagged=0.7, named=0.5),
+    "named blocks": Family(("div",), tagged=0, named=1),
+    "app": Family(("article", "main", "div"), tagged=0.3, named=0.1),
+    "table": Family(("td", "div"), tagged=0, named=0.2),
+    "plain": Family(("",), tagged=0.7, named=0.7),
+}
+
+
+def layout_pages(count: int, seed: int = 0, families: Collection[str] = tuple(FAMILIES)) -> list[str]:
+    """``count`` random pages of the given families, whose elements carry their labels."""
     random = Random(seed)
-    return [_page(random) for _ in range(count)]
+    return [_Site(random, FAMILIES[random.choice(sorted(families))]).page() for _ in range(count)]
 
 
 def _element(opening: str, inner: str, label: str = "") -> str:
     return f"<{opening} {label}>{inner}</{opening.split()[0]}>"
 
 
-def _words(random: Random, most: int, least: int = 1) -> str:
-    return " ".join(["lorem"] * random.randint(least, most))
-
-
-def _links(random: Random) -> str:
-    links = [f'<a href="/">{_words(random, 4)}</a>' for _ in range(random.randint(2, 5))]
-    return random.choice([" | ".join(links), _element("ul", "".join(f"<li>{link}" for link in links))])
-
-
-def _paragraphs(random: Random, most: int, most_words: int) -> str:
-    return "".join(f"<p>{_words(random, most_words)}</p>" for _ in range(random.randint(1, most)))
-
-
-def _furniture(random: Random) -> str:
-    comments = "".join(_element(random.choice(["article", "div"]), _paragraphs(random, 2, 60)) for _ in range(2))
-    return random.choice(
-        [
-            _element(random.choice(["nav", "header", 'div class="menu"']), _links(random), _NO),
-            _element(random.choice(_FURNITURE), random.choice([_words(random, 30), _paragraphs(random, 2, 60)]), _NO),
-            _element('section id="comments"', f"<h2>{_words(random, 2)}</h2>{comments}", _NO),
-        ]
-    )
-
-
-def _unmarked_furniture(random: Random) -> str:
-    return _element("div", random.choice([_links(random), _words(random, 15), _paragraphs(random, 2, 15)]), _NO)
-
-
-def _page(random: Random) -> str:
-    def some(make, most: int) -> list[str]:
-        return [make(random) for _ in range(random.randint(0, most))]
-
-    opening = random.choice(_ARTICLES)
-    extras = [
-        f"<h2>{_words(random, 6)}</h2>",
-        f'<p>{_words(random, 20, 4)} <a href="/">{_words(random, 4)}</a></p>',
-        _element("ul", f"<li>{_words(random, 8)}<li>{_words(random, 3)}"),
-        _element("blockquote", _paragraphs(random, 1, 30)),
-        _element("div", _paragraphs(random, 2, 30)),
-        _element("table", f"<tr><td>{_words(random, 2)}<td>{_words(random, 2)}"),
-    ]
-    parts = [f"<p>{_words(random, 120, 50)}</p>", _paragraphs(random, 3, 80), _paragraphs(random, 1, 3)]
-    parts += random.sample(extras, random.randint(0, 3)) + some(_furniture, 1)
-    if opening != "article" and random.random() < 0.3:
-        parts.append(_element("div", _links(random), _NO))
-    random.shuffle(parts)
-    is_landmark = opening not in ("div", "section", "td")
-    if random.random() < 0.25:
-        brief = _paragraphs(random, 1, 8) if is_landmark else f"<p>{_words(random, 90, 40)}</p>"
-        parts = [random.choice([brief, f"{_words(random, 90, 40)}<br><br>{_words(random, 40)}"])]
-
-    headline = _element("h1", _words(random, 10), _YES) if "=" in opening or random.random() < 0.7 else ""
-    if opening in ("article", "main") and random.random() < 0.3:
-        headline = _element("header", headline + _element("p", _words(random, 6), _NO))
-    if opening == "article" and random.random() < 0.2:
-        story = _element("main", headline + _element(opening, "".join(parts), _YES))
-    else:
-        story = _element(opening, headline + "".join(parts), _YES)
-    if opening == "td":
-        story = _element("table", _element("tr", _element("td", _links(random), _NO) + story))
-    if random.random() < 0.4:
-        story = _element(random.choice(_WRAPPERS), story + "".join(some(_furniture, 1)))
-    around = [story, *some(_furniture, 3), *some(_unmarked_furniture, 2)]
-    if is_landmark and random.random() < 0.3:
-        site_name = _element("h1", _words(random, 3)) if opening == "article" else ""
-        around.append(_element("div", site_name + _paragraphs(random, 5, 150), _NO))
-    random.shuffle(around)
-    return _element("body", "".join(around))
+class _Site:
+    def __init__(self, random: Random, family: Family):
+        self._random, self._family, self._is_terse = random, family, False
+
+    def page(self) -> str:
+        tag = self._pick(*self._family.story_tags)
+        before = self._some(2, self._menu, self._masthead, self._advert, self._notice, self._box, self._form)
+        after = self._some(3, self._footer, self._footer, self._menu, self._advert, self._notice, self._box, self._form)
+        if self._chance(0.03):
+            return _element("body", self._menu() + self._footer(marked=True), _YES)
+        # Only where a tag says which part is the story can it be told from other text however short it is.
+        is_landmark = tag not in ("", "div", "section", "td")
+        self._is_terse = is_landmark and self._chance(0.2)
+        story = self._story(tag, is_landmark)
+        self._is_terse = False
+        if self._chance(0.2):
+            before = after = ""
+        if self._chance(0.35):
+            story += self._comments(marked=not tag)
+        if is_landmark and self._chance(0.25):
+            aside = _element("div", self._pick(self._text(120), self._paragraphs(3, 120)), _NO)
+            story = self._pick(aside + story, story + aside)
+        if tag == "td":
+            imprint = _element("tr", _element("td", self._text(12)), _NO) * self._chance(0.5)
+            story = _element("table", _element("tr", _element("td", self._links(), _NO) + story) + imprint)
+            story += _element("p", self._text(8), _NO) * self._chance(0.4)
+        while self._chance(0.35):
+            wrapper = self._pick("div", "div", "div", "div", "main", "section") + self._misleading_name()
+            story = _element(wrapper, self._some(1, self._menu, str) + story + self._some(1, self._box, self._advert))
+        body = before + story + after
+        return _element("body", _element("form", body) if not is_landmark and self._chance(0.04) else body, _YES)
+
+    def _story(self, tag: str, is_landmark: bool) -> str:
+        lead = self._paragraph(150, 1 if is_landmark else 40)
+        blocks = [self._block() for _ in range(self._pick(0, 1, 1, 2, 3, 5, 8))]
+        blocks += [self._interruption() for _ in range(self._pick(0, 0, 1, 1, 3))]
+        self._random.shuffle(blocks)
+        body = lead + "".join(blocks)
+        if self._chance(0.2):
+            body = lead * self._chance(0.5) + self._section() + self._some(3, self._section)
+        elif self._chance(0.15):
+            body = "<br>".join(self._sentence(150, 1 if is_landmark else 40) for _ in range(self._pick(1, 1, 3)))
+        elif self._chance(0.2):
+            body = _element("div" + self._misleading_name("box"), self._paragraph(150, 30) + body)
+        if self._chance(0.15):
+            body = _element("div", body)
+        body += self._some(1, str, lambda: self._footer(marked=True)) + self._some(1, str, self._comments)
+
+        headline = _element(self._pick("h1", "h1", "h1", "h2") + self._subject_name(), self._text(12))
+        if is_landmark and self._chance(0.2):
+            headline = _element("header", headline + _element("p", self._text(8), _NO) * self._chance(0.7))
+        elif self._chance(0.2):
+            headline = ""
+        if not tag:
+            return headline + body
+        opening = tag + (self._name("story") if self._chance(self._family.named / 2) else self._misleading_name())
+        if headline.startswith("<h1") and tag != "td" and self._chance(0.2):
+            return headline + _element(opening, body)
+        return _element(opening, headline + body)
+
+    def _section(self) -> str:
+        heading = _element(self._pick("h2", "h2", "h3"), self._text(6)) * self._chance(0.85)
+        opening = self._pick("section", "section", "div") + self._subject_name(0.8)
+        return _element(opening, heading + self._paragraph(150, 10) + self._some(2, self._block))
+
+    def _block(self) -> str:
+        if self._chance(0.55):
+            return self._paragraph(150)
+        items = [self._text(15) for _ in range(self._pick(1, 2, 4))] + [self._link()] * self._chance(0.3)
+        code = f'{self._text(9)} <span class="{self._pick("comment", "string", "tag")}">{self._text(9)}</span>'
+        cells = (f"<tr><td>{self._text(4)}<td>{self._text(4)}" for _ in range(self._pick(1, 3)))
+        return self._pick(
+            _element(self._pick("h2", "h3", "h4") + self._subject_name(0.6), self._text(8)),
+            _element("h2" + self._misleading_name(), self._text(8)),
+            _element(self._pick("ul", "ol"), "".join(f"<li>{item}" for item in items)),
+            _element(self._pick("blockquote", "div", "div" + self._neutral_name()), self._paragraphs(2, 60)),
+            _element("pre", self._pick(code, self._text(40))),
+            _element("table", "".join(cells)),
+            _element("dl", f"<dt>{self._text(3)}<dd>{self._text(30)}"),
+            _element("figure", f'<img src="/"><figcaption>{self._text(15)}</figcaption>'),
+        )
+
+    def _interruption(self) -> str:
+        """Furniture that may stand inside a story."""
+        hidden = self._pick("p hidden", "div hidden", 'div style="display:none"', "template", "button")
+        return self._pick(
+            self._advert,
+            self._advert,
+            self._form,
+            self._links,
+            lambda: self._notice(marked=True),
+            lambda: self._box(marked=True),
+            lambda: _element(hidden, self._text(30), _NO),
+        )()
+
+    def _menu(self) -> str:
+        return self._part("menu", self._links())
+
+    def _masthead(self) -> str:
+        name = _element(self._pick("h1", "div", "p"), self._pick(self._link(), self._text(4)))
+        return self._part("masthead", name + self._some(1, self._menu), marked=True)
+
+    def _footer(self, marked: bool = False) -> str:
+        marked = marked or self._chance(0.6)
+        text = self._text(120 if marked else 12)
+        return self._part("footer", self._pick(text, f"<p>{text}</p>", f"<p>{text}</p>{self._links()}"), marked)
+
+    def _advert(self) -> str:
+        return self._part("advert", self._pick(self._text(120), self._paragraphs(2, 90), self._link()), marked=True)
+
+    def _notice(self, marked: bool = False) -> str:
+        buttons = f"<button>{self._text(2)}</button>" * self._pick(0, 0, 1, 2)
+        return self._part("notice", self._pick(self._text(50), self._paragraph(50)) + buttons, marked or not buttons)
+
+    def _form(self) -> str:
+        fields = (f"<label>{self._text(4)}</label><input>", f"<button>{self._text(2)}</button>", self._paragraph(25))
+        choices = f"<select><option>{self._text(2)}<option>{self._text(2)}</select>"
+        return _element("form", "".join(self._random.sample([*fields, choices, self._text(6)], self._pick(1, 3))), _NO)
+
+    def _box(self, marked: bool = False) -> str:
+        title, tag = f"<h3>{self._text(3)}</h3>" * self._chance(0.5), self._pick("article", "div")
+        teasers = "".join(_element(tag, self._link() + self._paragraph(15)) for _ in range(self._pick(1, 2, 3)))
+        if self._chance(0.3):
+            return self._part("box", title + self._pick(self._text(120), self._paragraphs(2, 90)), marked=True)
+        return self._part("box", title + self._pick(self._links(), teasers, self._paragraph(10)), marked)
+
+    def _comments(self, marked: bool = True) -> str:
+        tag, name = self._pick("article", "article", "div", "li"), self._name("comments") * self._chance(0.4)
+        is_signed = self._chance(0.5)
+        items = "".join(
+            _element(tag + name, _element("div", self._link()) * is_signed + self._paragraphs(2, 120))
+            for _ in range(self._pick(1, 1, 2, 4))
+        )
+        if tag == "li":
+            items = _element(self._pick("ol", "ul") + self._name("comments"), items, _NO)
+        elif marked and self._chance(0.4):
+            items, name = self._pick(self._text(120), self._paragraphs(3, 120)), ""
+        if tag == "li" and self._chance(0.5):
+            return items
+        title = f"<h2>{self._text(2)}</h2>" * self._chance(0.5)
+        return self._part("comments", title + items, not name and (marked or not is_signed and tag == "div"))
+
+    def _part(self, kind: str, inner: str, marked: bool = False) -> str:
+        """Furniture of one kind. It must be ``marked`` by a tag or a name where its shape wouldn't give it away."""
+        tags, is_named = _MARKUP[kind][0], self._chance(self._family.named)
+        if tags and self._chance(self._family.tagged):
+            return _element(self._pick(*tags) + self._name(kind) * is_named, inner, _NO)
+        tag = self._pick("div", "div", "div", "section", "section" if "<" in inner else "p")
+        needs_name = is_named or marked or tag == "p" or self._family.story_tags == ("",)
+        return _element(tag + (self._name(kind) if needs_name else self._neutral_name()), inner, _NO)
+
+    def _links(self) -> str:
+        links = [self._link() for _ in range(self._random.randint(2, 6))]
+        if self._chance(0.5):
+            return _element("div", self._pick(" ", " | ").join(links), _NO)
+        return _element("ul", "".join(f"<li>{link}" for link in links), _NO)
+
+    def _name(self, kind: str) -> str:
+        word, other = self._pick(*_MARKUP[kind][1].split()), self._neutral_word()
+        name = self._pick(word, word, f"{word}-{other}", f"{other}_{word}", word + other.title())
+        if len(word) > 5 and self._chance(0.15):
+            name = word + other
+        return f' {self._pick("class", "class", "id")}="{name}"'
+
+    def _neutral_name(self) -> str:
+        word = self._pick(self._neutral_word(), self._neutral_word(), "content", "text")
+        return f' class="{self._neutral_word()}-{word}"' * self._chance(0.5)
+
+    def _misleading_name(self, *kinds: str) -> str:
+        """Often a name that mentions furniture, as a wrapper's does when it says what lies beside the story."""
+        word = self._pick(*_MARKUP[self._pick(*kinds or ("box", "comments", *_MARKUP))][1].split())
+        other = self._neutral_word()
+        name = self._pick(f"has-{word}", f"{other} with-{word}", f"post {word}-{other}", f"content-{word}-{other}")
+        return self._pick("", self._neutral_name(), f' class="{name}"', f' class="{other}-{word}"')
+
+    def _subject_name(self, share: float = 0.2) -> str:
+        subject, other = self._pick(*_SUBJECTS), self._neutral_word()
+        return f' id="{self._pick(subject, f"{subject}-{other}", f"{other}-{subject}", other)}"' * self._chance(share)
+
+    def _neutral_word(self) -> str:
+        return self._pick(self._pick(*_NEUTRAL), "".join(self._random.choices("bcdfgklmnprstvz", k=6)))
+
+    def _paragraphs(self, most: int, most_words: int) -> str:
+        return "".join(self._paragraph(most_words) for _ in range(self._random.randint(1, most)))
+
+    def _paragraph(self, most: int, least: int = 1) -> str:
+        return _element("p" + self._neutral_name() * self._chance(0.2), self._sentence(most, least))
+
+    def _sentence(self, most: int, least: int) -> str:
+        text = self._text(most, least)
+        if self._chance(0.75):
+            return text
+        word = self._neutral_word()
+        name = f'{self._pick("class", "class", "id")}="{self._pick(word, f"{self._pick(*_SUBJECTS)}-{word}")}"'
+        inline = self._pick(
+            self._link(),
+            _element(f"{self._pick('span', 'span', 'a', 'em', 'i', 'code')} {name}", self._text(4)),
+            _element("span" + self._pick(self._name("advert"), self._name("advert"), " hidden"), self._text(6), _NO),
+        )
+        return self._pick(f"{inline} {text}", f"{text} {inline} {self._sentence(20, 1)}", f"{text} sit {inline}")
+
+    def _link(self) -> str:
+        return f'<a href="/">{self._text(7)}</a>'
+
+    def _text(self, most: int, least: int = 1) -> str:
+        share = self._random.random() ** 0.75
+        words = self._pick(1, 1, 3) if self._is_terse else round(least * (most / least) ** share)
+        return " ".join(["lorem"] * (words - 1) + [self._pick("a", "sit", "dolores")])
+
+    def _some(self, most: int, *makers: Callable[[], str]) -> str:
+        return "".join(self._pick(*makers)() for _ in range(self._random.randint(0, most)))
+
+    def _pick(self, *choices):
+        return self._random.choice(choices)
+
+    def _chance(self, share: float) -> bool:
+        return self._random.random() < share

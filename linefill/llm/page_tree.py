@@ -1,9 +1,9 @@
-"""A page as a tree of blocks and text runs, with the features by which its nodes are judged."""
+"""A page as a tree of blocks, named inline elements and runs of text."""
 
-import math
 import re
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 from linefill.functions.entities import unescape
 
@@ -14,25 +14,9 @@ _BLOCKS = frozenset(
 )
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSED_BY["tr"] = {"td", "th", "tr"}
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_CONTAINERS = frozenset("article body center div main section td".split())
 _NEVER_OPEN = frozenset("area base body br col embed head hr html img input link meta source track wbr".split())
-
-# Tags, roles, and words in a class or id with which sites mark what surrounds an article, and the article itself.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus footer gdpr header "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-_LANDMARKS = ("article", "main", "named")
-# Text counts this much for the container around its own, so that an article of several sections is found whole.
-_OUTER_SHARE = 0.7
-# A landmark without a headline that is this much shorter than the densest container is a teaser or a box.
-_TEASER_SHARE = 0.3
+# Inline elements that are nodes even without a name.
+_CONTROLS = frozenset("button label select svg template".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 _TOKEN = re.compile(
@@ -44,59 +28,58 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A name such as ``with-sidebar`` or ``tag-social`` says what an element has, not what it is.
-_QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*", re.IGNORECASE)
+# So many letters of a word in a name stand for its compounds and inflections too.
+_STEM_LETTERS = 5
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # A labelled page says with this attribute, as "yes" or "no", whether an element's text is main text.
 LABEL_ATTRIBUTE = "data-main-text"
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Node:
-    """An element or, with ``text``, a run of text between two block boundaries. Parents precede their children."""
+    """A part of a page. Parents precede their children, and a node without children has ``text``.
+
+    Elements that hold just the same text are one node, with all their ``tags`` and the ``words`` of all their
+    attributes; ``tag`` is the outermost. A text begins with a space unless it runs on from the text before it.
+    """
 
     parent: int
-    depth: int
-    tag: str = ""
-    text: str = ""
-    # What the markup calls it: furniture, or one of the landmarks.
-    furniture: bool = False
-    is_header: bool = False
-    landmark: str = ""
+    tag: str
     label: bool | None = None
+    words: set[str] = field(default_factory=set)
+    tags: set[str] = field(default_factory=set)
+    is_inline: bool = False
+    text: str = ""
     # Sums over the node and all below it.
     chars: int = 0
     link_chars: int = 0
-    has_headline: bool = False
-    has_paragraph: bool = False
-    has_main: bool = False
 
 
 def parse(html: str) -> list[Node]:
     """The nodes of a page in page order, the root first. Any text parses: stray and missing tags are passed over."""
-    nodes = [Node(-1, 0, "body")]
-    # Each open element with the node that its text belongs to, which for an inline element is that of its block.
-    stack, open_tags, marked_inline = [("", 0)], Counter(), set()
-    run, link_chars, in_link = [], 0, False
-
-    def end_run() -> None:
-        nonlocal link_chars
-        if run and (text := " ".join("".join(run).split())):
-            parent = nodes[stack[-1][1]]
-            leaf = Node(stack[-1][1], parent.depth + 1, text=text, label=parent.label, chars=len(text))
-            leaf.link_chars = min(link_chars, len(text))
+    nodes = [Node(-1, "body")]
+    # Each open element with the node that its text belongs to, which for a plain inline element is that around it.
+    stack, open_tags, with_nodes = [("", 0)], Counter(), set()
+    run, link_chars, in_link, spaced = [], 0, False, True
+
+    def end_run(ends_block: bool) -> None:
+        nonlocal link_chars, spaced
+        raw = "".join(run)
+        if text := " ".join(raw.split()):
+            leaf = Node(stack[-1][1], "text", nodes[stack[-1][1]].label, chars=len(text))
+            leaf.text, leaf.link_chars = " " * (spaced or raw[0].isspace()) + text, min(link_chars, len(text))
             nodes.append(leaf)
+        spaced, link_chars = ends_block or raw[-1:].isspace() or spaced and not text, 0
         run.clear()
-        link_chars = 0
 
     def close(tag: str) -> None:
-        """End the innermost such element and all inside it. A plain inline end tag can't end a block."""
+        """End the innermost such element and all inside it. The end tag of a plain inline one can't end a block."""
         while open_tags[tag]:
             name, node = stack[-1]
             if node != stack[-2][1]:
-                if name != tag and name in _BLOCKS and tag not in _BLOCKS and tag not in marked_inline:
+                if name != tag and name in _BLOCKS and tag not in with_nodes:
                     return
-                end_run()
+                end_run(name in _BLOCKS)
             stack.pop()
             open_tags[name] -= 1
             if name == tag:
@@ -112,167 +95,75 @@ def parse(html: str) -> list[Node]:
         elif closing:
             in_link = in_link and tag != "a"
             if tag == "p":
-                end_run()
+                end_run(True)
             close(tag)
+        elif tag == "body":
+            nodes[0].label = _element(tag, attributes, -1, nodes[0]).label
         elif tag:
             in_link = in_link or tag == "a"
             if tag in _BLOCKS:
-                end_run()
+                end_run(True)
                 while (current := nodes[stack[-1][1]].tag) == "p" or current in _CLOSED_BY.get(tag, ()):
                     close(current)
             if tag in _NEVER_OPEN or tag not in _BLOCKS and attributes.endswith("/") and tag != "a":
                 continue
             owner = stack[-1][1]
-            if element := _element(tag, attributes, owner, nodes[owner]):
-                end_run()
+            element = _element(tag, attributes, owner, nodes[owner])
+            if tag in _BLOCKS or tag in _CONTROLS or element.words:
+                end_run(False)
                 owner = len(nodes)
                 nodes.append(element)
-                if tag not in _BLOCKS:
-                    marked_inline.add(tag)
+                with_nodes.add(tag)
             stack.append((tag, owner))
             open_tags[tag] += 1
-    end_run()
-
-    for node in reversed(nodes[1:]):
-        parent = nodes[node.parent]
-        parent.chars += node.chars
-        parent.link_chars += node.link_chars
-        parent.has_headline |= node.has_headline
-        parent.has_paragraph |= node.has_paragraph
-        parent.has_main |= node.has_main
-    return nodes
-
-
-def _element(tag: str, attributes: str, parent_index: int, parent: Node) -> Node | None:
-    """The node for a start tag. An inline element gets one only if it is marked as furniture."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")) if values else ""
-    words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))} if names else set()
-    marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-    hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    if tag not in _BLOCKS and not hidden and (not marks or parent.tag == "pre"):
-        return None
-    named = "named" if words & _ARTICLE_WORDS and tag in _CONTAINERS else ""
-    landmark = next((kind for kind in (tag, values.get("role")) if kind in ("article", "main")), named)
-    return Node(
-        parent_index,
-        parent.depth + 1,
-        tag,
-        furniture=hidden or bool(marks),
-        is_header=marks == {"header"} and not hidden,
-        landmark=landmark,
-        label=values[LABEL_ATTRIBUTE] == "yes" if LABEL_ATTRIBUTE in values else parent.label,
-        has_headline=tag == "h1",
-        has_paragraph=tag == "p",
-        has_main=landmark == "main",
-    )
-
-
-@dataclass(frozen=True)
-class Context:
-    """Where a node stands: the kinds of landmark around it, and what else it lies in. It counts as lying in itself."""
+    end_run(True)
+    return _condensed(nodes)
 
-    landmarks: frozenset[str] = frozenset()
-    furniture: bool = False
-    article_header: bool = False
-    heading: str = ""
-    densest: bool = False
 
-    def in_story(self) -> bool:
-        """Whether this is inside an ``article`` and outside its furniture. Of its header, only headings count."""
-        return "article" in self.landmarks and not self.furniture and (not self.article_header or bool(self.heading))
-
-
-def contexts(nodes: list[Node]) -> list[Context]:
-    """The context of each node.
-
-    A mark on an element that wraps the whole article, such as a form around a page, doesn't make it furniture. The
-    *densest* container is the one whose own paragraphs hold the most text outside links and furniture.
-    """
-    half_prose = (nodes[0].chars - nodes[0].link_chars) / 2
-    in_furniture, in_article, container, prose = [False], [False], [0], Counter()
-    for index, node in enumerate(nodes[1:], 1):
-        is_most = node.chars - node.link_chars >= half_prose
-        wraps_article = node.has_headline and node.has_paragraph and (is_most or node.landmark == "article")
-        wraps_page = node.has_main or node.tag == "form" and node.depth == 1 and (is_most or node.has_headline)
-        excused = wraps_article or wraps_page or node.is_header and in_article[node.parent]
-        in_furniture.append(in_furniture[node.parent] or node.furniture and not excused)
-        in_article.append(in_article[node.parent] or node.landmark in ("article", "main"))
-        container.append(index if node.tag in _CONTAINERS else container[node.parent])
-        if node.text and not in_furniture[index]:
-            prose[container[index]] += node.chars - node.link_chars
-            if container[index]:
-                prose[container[nodes[container[index]].parent]] += _OUTER_SHARE * (node.chars - node.link_chars)
-    densest = max(prose, key=prose.get, default=-1)
-    has_story = any(node.landmark == "article" and node.has_headline for node in nodes)
-
-    def is_teaser(node: Node) -> bool:
-        has_rival = node.landmark == "named" or node.landmark == "article" and has_story
-        return has_rival and not node.has_headline and node.chars - node.link_chars < _TEASER_SHARE * prose[densest]
+def labels(nodes: list[Node]) -> list[bool]:
+    """Whether each node holds any text that the page's label attributes call main text."""
+    main = [bool(node.text and node.label) for node in nodes]
+    for index in range(len(nodes) - 1, 0, -1):
+        main[nodes[index].parent] |= main[index]
+    return main
 
-    found = [Context(densest=densest == 0)]
-    for index, node in enumerate(nodes[1:], 1):
-        outer = found[node.parent]
-        if not (node.landmark or node.furniture or node.tag in _HEADINGS or index == densest):
-            found.append(outer)
-            continue
-        is_landmark = node.landmark and not in_furniture[index] and not is_teaser(node)
-        landmarks = outer.landmarks | {node.landmark} if is_landmark else outer.landmarks
-        article_header = outer.article_header or node.is_header and in_article[node.parent]
-        heading = node.tag if node.tag in _HEADINGS else outer.heading
-        in_densest = outer.densest or index == densest
-        found.append(Context(landmarks, in_furniture[index], article_header, heading, in_densest))
-    return found
 
+def joined_text(nodes: list[Node], kept: Iterable[bool]) -> str:
+    """The text of the ``kept`` nodes in page order, with one space between blocks and for each run of white space."""
+    return " ".join("".join(node.text if keep else " " * (" " in node.text) for node, keep in zip(nodes, kept)).split())
 
-def features(nodes: list[Node]) -> list[tuple[float, ...]]:
-    """A row of numbers per node. How its text looks counts only where the markup says too little."""
-    around = contexts(nodes)
-    # Where the text outside furniture that lies below each node stands.
-    below = [set() for _ in nodes]
-    for index in range(len(nodes) - 1, 0, -1):
-        if nodes[index].text and not around[index].furniture:
-            below[index] = {"text", *around[index].landmarks, *["densest"] * around[index].densest}
-        below[nodes[index].parent] |= below[index]
-    best = next((kind for kind in _LANDMARKS if kind in below[0]), None)
 
-    rows = []
-    for node, context, holds in zip(nodes, around, below):
-        bare, in_best = "text" not in holds, best in holds
-        unsure = not bare and "article" not in holds
-        rows.append(
-            (
-                1,
-                bare,
-                "article" in holds,
-                "main" in holds and unsure,
-                in_best,
-                in_best and bool(node.text),
-                best is not None and not in_best,
-                best == "article" and not in_best,
-                context.article_header and not context.heading and not node.has_headline,
-                unsure and ("main" in holds or "named" in holds) and (node.has_headline or context.heading == "h1"),
-                unsure and "densest" in holds and in_best,
-                unsure and "densest" in holds and best is None,
-                unsure and "densest" in holds and best is None and bool(node.text),
-                unsure and bool(context.heading),
-                unsure and best is None and (node.has_headline or context.heading == "h1"),
-                unsure and node.link_chars / node.chars,
-                unsure and node.link_chars > 0.8 * node.chars,
-                unsure and math.log1p(min(node.chars, 400)) / 6,
-            )
-        )
-    return rows
+def _element(tag: str, attributes: str, parent_index: int, parent: Node) -> Node:
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    label = values[LABEL_ATTRIBUTE] == "yes" if LABEL_ATTRIBUTE in values else parent.label
+    element = Node(parent_index, tag, label, is_inline=tag not in _BLOCKS)
+    for attribute in values.keys() & {"class", "id", "itemprop"}:
+        for name in values[attribute].split():
+            words = [word.lower() for word in _NAME_WORD.findall(name)]
+            element.words.update(words, (f"stem:{word[:_STEM_LETTERS]}" for word in words))
+            element.words.add(f"{attribute}:{'compound' if len(words) > 1 else 'simple'}")
+    if role := values.get("role"):
+        element.tags.add(role.lower())
+    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+        element.words.add("style:hidden")
+    return element
 
 
-def labels(nodes: list[Node]) -> list[bool] | None:
-    """Whether each node holds main text, by label attributes or else by an ``article``; None if there is neither."""
-    if any(node.label is not None for node in nodes):
-        main = [bool(node.text and node.label) for node in nodes]
-    else:
-        main = [bool(node.text) and context.in_story() for node, context in zip(nodes, contexts(nodes))]
-        if not any(main):
-            return None
-    for index in range(len(nodes) - 1, 0, -1):
-        main[nodes[index].parent] |= main[index]
-    return main
+def _condensed(nodes: list[Node]) -> list[Node]:
+    """The tree without the elements that hold no text, and with each that holds all its parent's merged into that."""
+    for node in reversed(nodes[1:]):
+        nodes[node.parent].chars += node.chars
+        nodes[node.parent].link_chars += node.link_chars
+    kept, places = nodes[:1], [0] * len(nodes)
+    for index, node in enumerate(nodes):
+        node.tags.add(node.tag)
+        if index and node.chars:
+            node.parent = places[index] = places[node.parent]
+            if (parent := kept[node.parent]).chars > node.chars:
+                places[index] = len(kept)
+                kept.append(node)
+            else:
+                parent.tags |= node.tags
+                parent.words |= node.words
+                parent.text, parent.label = node.text, node.label
+    return kept

@@ -1,28 +1,56 @@
 """A conditional random field over trees whose nodes are either content or not.
 
-Each node has a potential over its parent's state and its own, log-linear in the node's features. Sum-product messages
-go up to the roots and down again, one depth of many trees at a time, and give exact marginals.
+Each node has a potential over its parent's state and its own. A small network reads the node's measures and the words
+of its markup, and gives three numbers: the odds of content under either state of the parent, and a vote for content.
+Votes count by the node's ``weight``, so that no number of small nodes can outvote the rest of a tree. Sum-product
+messages go up to the roots and down again, one depth of many trees at a time, and give exact marginals.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 
 from linefill.llm.optimizer import Adam
 
+HIDDEN_UNITS = 48
+# A word gets weights of its own if at least so many training trees have it.
+LEAST_TREES_PER_WORD = 3
+_TREES_PER_STEP = 40
+
+
+class Vertex(NamedTuple):
+    """A node as the model sees it. ``parent`` is a place in the same tree; a root has depth 0."""
+
+    parent: int
+    depth: int
+    weight: float
+    measures: Sequence[float]
+    words: Iterable[str]
+
+
+Tree = Sequence[Vertex]
+
 
 class Forest:
-    """Trees side by side. A root has depth 0, and is taken to hang from a parent that is content."""
+    """Trees side by side, with their words numbered from 1. Number 0 is a word that every node has."""
 
-    def __init__(self, parents: Sequence[int], depths: Sequence[int], features: Sequence[Sequence[float]]):
-        self.parents, self.features = np.asarray(parents), np.asarray(features, float)
+    def __init__(self, trees: Sequence[Tree], numbers: Mapping[str, int]):
+        parents, depths, weights, measures, words = zip(*(vertex for tree in trees for vertex in tree))
+        sizes = np.array(list(map(len, trees)))
+        self.parents = parents + np.repeat(np.cumsum(sizes) - sizes, sizes)
+        self.weights, self.measures = np.array(weights), np.array(measures, np.float32)
+        known = [[0, *sorted(numbers[word] for word in own if word in numbers)] for own in words]
+        self.words, self.word_counts = np.concatenate(known), np.array(list(map(len, known)))
         by_depth = np.argsort(depths, kind="stable")
         self.roots, *self.levels = np.split(by_depth, np.cumsum(np.bincount(depths))[:-1])
 
 
-def edge_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
-    """The probabilities ``[node, parent's state, own state]``, given ``weights`` by feature and the same states."""
-    potentials = np.tensordot(forest.features, weights, axes=1)
+def edge_marginals(forest: Forest, potentials: np.ndarray) -> np.ndarray:
+    """The probabilities ``[node, parent's state, own state]`` under log ``potentials``. A root's parent is content."""
     from_children = np.zeros((len(potentials), 2))
     given_parent = np.empty_like(potentials)
     for level in [*reversed(forest.levels), forest.roots]:
@@ -40,22 +68,69 @@ def edge_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
     return marginals
 
 
-def content_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
-    """The probability that each node is content."""
-    return edge_marginals(forest, weights)[..., 1].sum(axis=1)
+@dataclass(frozen=True)
+class TreeModel:
+    """The ``numbers`` of the known words, and the network's weights."""
+
+    numbers: Mapping[str, int]
+    of_words: np.ndarray
+    of_measures: np.ndarray
+    of_hidden: np.ndarray
+    bias: np.ndarray
+
+    def weights(self) -> list[np.ndarray]:
+        """All arrays of weights, in the order of ``gradients``."""
+        return [self.of_words, self.of_measures, self.of_hidden, self.bias]
+
+    def content_marginals(self, trees: Sequence[Tree]) -> np.ndarray:
+        """The probability that each node of the trees is content."""
+        forest = Forest(trees, self.numbers)
+        return edge_marginals(forest, self.potentials(forest)[0])[..., 1].sum(axis=1)
+
+    def potentials(self, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
+        """The log potentials, and the network's hidden layer."""
+        from_words = np.add.reduceat(self.of_words[forest.words], np.cumsum(forest.word_counts) - forest.word_counts)
+        hidden = np.maximum(from_words + forest.measures @ self.of_measures, 0)
+        odds, vote = np.split((hidden @ self.of_hidden + self.bias).astype(float), [2], axis=1)
+        other = -np.logaddexp(0, odds)
+        return np.stack([other, other + odds + vote * forest.weights[:, None]], axis=2), hidden
 
+    def gradients(self, forest: Forest, labels: np.ndarray) -> list[np.ndarray]:
+        """The gradient of the negative log likelihood of the nodes' ``labels``."""
+        potentials, hidden = self.potentials(forest)
+        parent_labels = labels[forest.parents]
+        parent_labels[forest.roots] = 1
+        surplus = edge_marginals(forest, potentials)
+        surplus[np.arange(len(labels)), parent_labels, labels] -= 1
+        by_odds = surplus[..., 1] + np.expm1(potentials[..., 0]) * surplus.sum(axis=2)
+        by_outputs = np.column_stack([by_odds, surplus[..., 1].sum(axis=1) * forest.weights]).astype(hidden.dtype)
+        by_hidden = by_outputs @ self.of_hidden.T * (hidden > 0)
+        present, rows = np.unique(forest.words, return_inverse=True)
+        holds, by_words = np.zeros((len(present), len(labels)), hidden.dtype), np.zeros_like(self.of_words)
+        holds[rows, np.repeat(np.arange(len(labels)), forest.word_counts)] = 1
+        by_words[present] = holds @ by_hidden
+        return [by_words, forest.measures.T @ by_hidden, hidden.T @ by_outputs, by_outputs.sum(axis=0)]
 
-def fit(forest: Forest, labels: Sequence[bool], steps: int = 200, penalty: float = 0.02) -> np.ndarray:
-    """The weights under which ``labels`` are likeliest, less ``penalty`` times half their squares."""
-    states = np.asarray(labels, np.intp)
-    parent_states = states[forest.parents]
-    parent_states[forest.roots] = 1
-    observed = np.zeros((len(states), 2, 2))
-    observed[np.arange(len(states)), parent_states, states] = 1
 
-    weights = np.zeros((forest.features.shape[1], 2, 2))
-    optimizer = Adam([weights])
+def fit(trees: Sequence[Tree], labels: Sequence[Sequence[bool]], steps: int = 900, penalty: float = 0.03) -> TreeModel:
+    """The model under which the ``labels`` are likeliest, less ``penalty`` times half the squares of its weights."""
+    seen = Counter(word for tree in trees for word in set().union(*(vertex.words for vertex in tree)))
+    common = sorted(word for word, count in seen.items() if count >= min(LEAST_TREES_PER_WORD, len(trees)))
+    random = np.random.default_rng(0)
+    model = TreeModel(
+        {word: number for number, word in enumerate(common, 1)},
+        np.zeros((len(common) + 1, HIDDEN_UNITS), np.float32),
+        random.standard_normal((len(trees[0][0].measures), HIDDEN_UNITS), np.float32) / 4,
+        random.standard_normal((HIDDEN_UNITS, 3), np.float32) / 4,
+        np.array([-10, 2, 0], np.float32),
+    )
+    lessons = [
+        (Forest(some, model.numbers), np.concatenate(states).astype(np.intp))
+        for some, states in zip(batched(trees, _TREES_PER_STEP), batched(labels, _TREES_PER_STEP))
+    ]
+    optimizer = Adam(model.weights())
     for step in range(steps):
-        surplus = np.tensordot(forest.features.T, edge_marginals(forest, weights) - observed, axes=1)
-        optimizer.step([surplus + penalty * weights], 0.5 * (1 - step / steps))
-    return weights
+        *gradients, of_bias = model.gradients(*lessons[step % len(lessons)])
+        penalized = (gradient + penalty * weights for gradient, weights in zip(gradients, model.weights()))
+        optimizer.step([*penalized, of_bias], 0.03 * (1 - step / steps))
+    return model

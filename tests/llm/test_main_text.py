@@ -7,15 +7,18 @@ from itertools import product
 import numpy as np
 import pytest
 
-from linefill.llm import page_tree, queries, tree_crf
+from linefill.llm import page_tree, queries
 from linefill.llm.documents import read_table
-from linefill.llm.main_text import extract_main_text, fit_extractor, main_texts
-from linefill.llm.page_layouts import layout_pages
+from linefill.llm.main_text import LAYOUT_PAGES, extract_main_text, fit_extractor, main_texts, train
+from linefill.llm.page_layouts import FAMILIES, layout_pages
+from linefill.llm.tree_crf import Forest, TreeModel, Vertex
 from tests.comparing import keyed
 from tests.llm.corpus import bag, pages, prose, stored
 
 ONE, TWO, OTHER = prose(1, 70), prose(2, 40), prose(3, 90)
-STORY, TOLD = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>", f"Title {ONE} {TWO}"
+BODY = f"<p>{ONE}</p><p>{TWO}</p>"
+STORY, TOLD = f"<h1>Title</h1>{BODY}", f"Title {ONE} {TWO}"
+SUBJECTS = ("introduction", "related-work", "binary-search", "discussion")
 MENU = '<a href="/">Home</a> <a href="/about">About us</a>'
 CASES = {
     "references and spacing": ("<article><p> a&amp;lt;b&nbsp;\n&#x1F600;<b>c</b>d<br>e &am<p>f", "a&lt;b 😀cd e &am f"),
@@ -49,36 +52,80 @@ CASES = {
     "no markup": (ONE, ONE),
     "nothing but furniture": (f"<nav>{MENU}</nav><footer>{OTHER}</footer>", ""),
     "deep and unclosed": ("<article>" + "<div><b>" * 3000 + "deep" + "</b></i>" * 3000, "deep"),
+    "named inline elements": ('<article><p>un<i class="x">like</i>ly <a id="y">and</a> so', "unlikely and so"),
+    # Names that mislead.
+    "sections named after their subjects": (
+        "<article><h1>Title</h1>"
+        + "".join(f'<section id="{name}"><h2>Part</h2><p>{TWO}</p></section>' for name in SUBJECTS),
+        "Title" + f" Part {TWO}" * 4,
+    ),
+    "named heading": (f'<article>{STORY}<h2 id="side-effects">Effects</h2><p>{TWO}</p>', f"{TOLD} Effects {TWO}"),
+    "named word": (f'<article>{STORY}<p>At <span class="share-price">12</span> {TWO}</p>', f"{TOLD} At 12 {TWO}"),
+    "wrapper named after the sidebar": (
+        f'<nav>{MENU}</nav><div class="content-sidebar-wrap"><article><h2>Title</h2>{BODY}</article></div>',
+        TOLD,
+    ),
+    "article open for comments": (f'<h1>Title</h1><article class="post comments-open">{BODY}</article>', TOLD),
+    "body in a widget": (f'<article><h1>Title</h1><div class="builder-widget">{BODY}</div></article>', TOLD),
+    # Names that are missing, run together or not English.
+    "bare list of links": (f"<article>{STORY}<ul>{'<li><a href=/>Another story</a>' * 5}</ul></article>", TOLD),
+    "list of comments": (f'<article>{STORY}<ol class="commentlist"><li><p>{OTHER}<li><p>{TWO}</ol></article>', TOLD),
+    "German names": (
+        f'<article>{STORY}<div class="werbung">Jetzt kaufen</div><div class="kommentare"><p>{OTHER}</p></div>',
+        TOLD,
+    ),
+    "unmarked comment": (f"<article>{STORY}</article><section><article><p>{OTHER}</p></article></section>", TOLD),
 }
 
 
 @pytest.fixture(scope="module")
-def weights(spark, data_dir):
+def model(spark, data_dir):
     return fit_extractor(read_table(spark, data_dir, "pages"))
 
 
-def test_marginals_match_enumeration():
-    random = np.random.default_rng(0)
-    parents, depths = [-1, 0, 1, 1, 0, -1, 5], [0, 1, 2, 2, 1, 0, 1]
-    forest, weights = tree_crf.Forest(parents, depths, random.normal(size=(7, 3))), random.normal(size=(3, 2, 2))
-    potentials = np.tensordot(forest.features, weights, axes=1)
+def test_marginals_and_gradients_match_enumeration():
+    def likelihoods():
+        scores = np.exp(model.potentials(forest)[0][np.arange(7), parent_states, states].sum(axis=1))
+        return scores / scores.sum()
+
+    random, labels = np.random.default_rng(0), [1, 1, 0, 1, 0, 0, 1]
+    shapes = [(-1, 0), (0, 1), (1, 2), (1, 2), (0, 1)], [(-1, 0), (0, 1)]
+    trees = [[Vertex(*at, random.random(), random.normal(size=3), "abc"[at[1] :]) for at in tree] for tree in shapes]
+    model = TreeModel({"a": 1, "b": 2}, *(random.normal(size=size) for size in ((3, 4), (3, 4), (4, 3), 3)))
+    forest, parents = Forest(trees, model.numbers), np.array([-1, 0, 1, 1, 0, -1, 5])
     states = np.array(list(product([0, 1], repeat=7)))
-    parent_states = np.where(np.array(parents) < 0, 1, states[:, parents])
-    likelihoods = np.exp(potentials[np.arange(7), parent_states, states].sum(axis=1))
-    np.testing.assert_allclose(tree_crf.content_marginals(forest, weights), likelihoods @ states / likelihoods.sum())
+    parent_states = np.where(parents < 0, 1, states[:, parents])
+    np.testing.assert_allclose(model.content_marginals(trees), likelihoods() @ states)
+
+    observed = states.tolist().index(labels)
+    for array, gradient in zip(model.weights(), model.gradients(forest, np.array(labels))):
+        for index in np.ndindex(array.shape):
+            before = likelihoods()[observed]
+            array[index] += 1e-7
+            assert np.log(before / likelihoods()[observed]) / 1e-7 == pytest.approx(gradient[index], abs=1e-4)
+            array[index] -= 1e-7
 
 
 @pytest.mark.parametrize("case", CASES)
-def test_main_text(case, weights):
+def test_main_text(case, model):
     page, expected = CASES[case]
-    assert main_texts([page], weights) == [expected]
+    assert main_texts([page], model) == [expected]
 
 
-def test_held_out_layouts_are_extracted_exactly(weights):
-    unseen = layout_pages(300, seed=1)
-    expected = (" ".join(node.text for node in page_tree.parse(page) if node.text and node.label) for page in unseen)
+def share_extracted_exactly(unseen, model):
+    expected = (page_tree.joined_text(nodes, page_tree.labels(nodes)) for nodes in map(page_tree.parse, unseen))
     unlabelled = [page.replace(page_tree.LABEL_ATTRIBUTE, "data-other") for page in unseen]
-    assert np.mean([found == text for found, text in zip(main_texts(unlabelled, weights), expected)]) >= 0.95
+    return np.mean([found == text for found, text in zip(main_texts(unlabelled, model), expected)])
+
+
+def test_held_out_layouts_are_extracted_exactly(model):
+    assert share_extracted_exactly(layout_pages(300, seed=1), model) >= 0.95
+
+
+@pytest.mark.parametrize("family", ["blog", "named blocks"])
+def test_a_family_of_layouts_left_out_of_training_is_mostly_extracted_exactly(family):
+    without = train(layout_pages(LAYOUT_PAGES, families=FAMILIES.keys() - {family}))
+    assert share_extracted_exactly(layout_pages(300, 1, [family]), without) >= 0.85
 
 
 def test_labels_decide_what_is_learned(spark):
@@ -87,10 +134,16 @@ def test_labels_decide_what_is_learned(spark):
     assert main_texts(["<article>story</article><nav>menu</nav>"], contrary) == ["menu"]
 
 
-def test_odd_rows_pass_through(spark, weights):
+def test_a_hot_group_of_copies_crowds_no_page_out_of_the_sample(spark, monkeypatch):
+    monkeypatch.setattr("linefill.llm.main_text.train", list)
+    copies = spark.range(300_000).selectExpr(f"'<p {page_tree.LABEL_ATTRIBUTE}=yes>' || least(id, 30) AS html")
+    assert len(set(fit_extractor(copies, layouts=0))) == 31
+
+
+def test_odd_rows_pass_through(spark, model):
     long = "<article>" + f"<p>{TWO}" * 10_000
     rows = [(1, None, "a"), (2, "", None), (None, STORY, "b"), (3, STORY, "c"), (3, STORY, "c"), (4, long, "d")]
-    assert bag(extract_main_text(pages(spark, rows), weights)) == {
+    assert bag(extract_main_text(pages(spark, rows), model)) == {
         (1, "a", ""): 1,
         (2, None, ""): 1,
         (None, "b", TOLD): 1,

@@ -7,7 +7,9 @@ its *anchor*, the least hash of the shorter strings in it, which its bytes alone
 2. An anchor that one chunk alone holds rules out a repeat. Any other gets a *route*: the first chunk that holds it, so
    that a long copy travels as one *piece* to its original, or else, if very many hold it, the anchor itself.
 3. Equal pieces are reduced to one, routes are dealt to shards, and a shard's suffix array finds the earliest document
-   of every window. The windows of a crowded route are split among several shards by their own hash.
+   of every window.
+4. The pieces of a *crowded* route, such as a line that millions of documents share, are dealt to all shards instead.
+   Each shard's suffix array leaves only the earliest of its equal windows, and those are then compared across shards.
 
 Hashes only choose where bytes go. Whether they are equal is decided on the bytes.
 """
@@ -29,11 +31,14 @@ from linefill.storage.scratch import materialize
 MIN_BYTES = 50
 
 _CHUNK_KEY = [*ROW_KEY, "start"]
+_FINDINGS = "rank long, digest binary, first int, last int, doubtful binary"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 1 << 15
+_SHARDS_PER_TASK, _SLABS_PER_TASK = 16, 8
 # Anchors travel in packed arrays, one per slab and bucket. An anchor is its bucket and a tag.
 _SIGHTING = np.dtype([("tag", "<u4"), ("chunk", "<u2"), ("holders", "<u2")])
-# A negative owner says that the anchor is its own route, and in how many parts.
+# In place of an owner, an answer may say that the anchor is its own route.
+_COMMON, _CROWDED = -1, -2
 _ANSWER = np.dtype([("tag", "<u4"), ("owner", "<i8")])
 
 
@@ -44,9 +49,9 @@ class Sizes:
     chunk_bytes: int = 8192
     slab_bytes: int = 8 << 20
     shard_bytes: int = 1 << 20
-    # An anchor that more chunks hold is its own route, which is split once for every ``holders_per_part``.
+    # An anchor that more chunks hold is its own route, and beyond the second number that route is crowded.
     common_holders: int = 64
-    holders_per_part: int = 10_000
+    crowded_holders: int = 10_000
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, sizes: Sizes = Sizes()) -> DataFrame:
@@ -82,21 +87,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, sizes: Sizes = S
 @stores_result
 def _removed_runs(texts: DataFrame, window: int, sizes: Sizes) -> DataFrame:
     pieces = materialize(_shared_pieces(texts, window, sizes))
-    shards = _bytes_in(pieces) // sizes.shard_bytes + 1
-    windows = f"transform(sequence(1, length(text) - {window - 1}), i -> substring(text, i, {window}))"
-    own_parts = f"transform({windows}, bytes -> pmod(hash(bytes), parts))"
-    distinct = (
-        pieces.groupBy("route", "parts", "text")
-        .agg(F.min("rank").alias("rank"))
-        .selectExpr("*", f"explode(if(parts = 1, array(0), array_distinct({own_parts}))) AS part")
-        .selectExpr(f"pmod(xxhash64(route, part), {shards}) AS shard", "rank", "text")
-    )
-    found = (
-        distinct.repartition(task_count(distinct), "shard")
+    sighted = (
+        _dealt_to_shards(pieces, sizes)
         .withColumn("digest", sha256(F.col("text")))
         .groupBy("shard")
-        .applyInArrow(lambda shard: _search_shard(shard, window), "rank long, digest binary, first int, last int")
+        .applyInArrow(lambda shard: _search_shard(shard, window), _FINDINGS)
     )
+    # No shard reports a window for more than one rank, so this group is small however common the window is.
+    earliest = F.min("rank").over(Window.partitionBy("doubtful", F.expr("IF(doubtful IS NULL, digest, NULL)")))
+    found = sighted.withColumn("earliest", earliest).where("doubtful IS NULL OR earliest < rank")
     # A piece without a finding has an equal in an earlier document, and so goes as a whole.
     spans = (
         pieces.select(*ROW_KEY, "start", F.length("text").alias("length"), sha256(F.col("text")).alias("digest"))
@@ -106,6 +105,17 @@ def _removed_runs(texts: DataFrame, window: int, sizes: Sizes) -> DataFrame:
     return _maximal_runs(spans.where("start < end"))
 
 
+def _dealt_to_shards(pieces: DataFrame, sizes: Sizes) -> DataFrame:
+    """Each distinct piece once, with its least ``rank`` and its ``shard``."""
+    shards = _bytes_in(pieces) // sizes.shard_bytes + 1
+    return (
+        pieces.groupBy("route", "crowded", "text")
+        .agg(F.min("rank").alias("rank"))
+        .selectExpr(f"pmod(xxhash64(route, IF(crowded, text, NULL)), {shards}) AS shard", "rank", "crowded", "text")
+        .repartition(max(task_count(pieces), shards // _SHARDS_PER_TASK), "shard")
+    )
+
+
 def _bytes_in(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.length("text"))).first()[0] or 0
 
@@ -113,23 +123,25 @@ def _bytes_in(texts: DataFrame) -> int:
 def _shared_pieces(texts: DataFrame, window: int, sizes: Sizes) -> DataFrame:
     """The runs of windows that may occur elsewhere and have one ``route``, each with its ``start`` and ``text``."""
     slabs = max(_bytes_in(texts) // sizes.slab_bytes + 1, task_count(texts))
+    tasks = max(task_count(texts), slabs // _SLABS_PER_TASK)
     dealt = (
         texts.where(f"length(text) >= {window}")
         .select(*ROW_KEY, F.posexplode_outer(chunks(F.col("text"), sizes.chunk_bytes, window - 1)))
         .selectExpr(*ROW_KEY, f"pos * {sizes.chunk_bytes} AS start", "col AS text")
         .withColumn("slab", F.expr(f"pmod(xxhash64(rank, text_hash, start), {slabs})"))
-        .repartition(task_count(texts), "slab")
+        .repartition(tasks, "slab")
         .dropDuplicates(["slab", *_CHUNK_KEY])
     )
     packed = "slab long, bucket long, records binary"
     sightings = dealt.groupBy("slab").applyInArrow(lambda slab: _sight_anchors(slab, window, slabs), packed)
-    answers = sightings.groupBy("bucket").applyInArrow(lambda bucket: _route_anchors(bucket, sizes), packed)
+    by_bucket = sightings.repartition(tasks, "bucket").groupBy("bucket")
+    answers = by_bucket.applyInArrow(lambda bucket: _route_anchors(bucket, sizes), packed)
     return (
         dealt.groupBy("slab")
         .cogroup(answers.groupBy("slab"))
         .applyInArrow(
             lambda slab, routes: _cut_pieces(slab, routes, window, slabs),
-            "rank long, text_hash long, start int, route long, parts int, text binary",
+            "rank long, text_hash long, start int, route long, crowded boolean, text binary",
         )
     )
 
@@ -214,7 +226,8 @@ def _route_anchors(bucket: pa.Table, sizes: Sizes) -> pa.Table:
     holders = np.bincount(anchor, seen["holders"]).astype(np.int64)
     first_holder = np.full(len(tags), np.iinfo(np.int64).max)
     np.minimum.at(first_holder, anchor, slab << 16 | seen["chunk"])
-    owner = np.where(holders > sizes.common_holders, -holders // sizes.holders_per_part, first_holder)
+    owner = np.where(holders > sizes.common_holders, _COMMON, first_holder)
+    owner[holders > sizes.crowded_holders] = _CROWDED
     shared = holders[anchor] > 1
     records = np.empty(shared.sum(), _ANSWER)
     records["tag"], records["owner"] = seen["tag"][shared], owner[anchor[shared]]
@@ -239,14 +252,17 @@ def _cut_pieces(slab: pa.Table, routes: pa.Table, window: int, buckets: int) ->
             **{name: slab[name].take(chunk) for name in ROW_KEY},
             "start": (slab["start"].to_numpy()[chunk] + first - bounds[chunk]).astype(np.int32),
             "route": route[opens],
-            "parts": np.maximum(-owner[opens], 1).astype(np.int32),
+            "crowded": owner[opens] == _CROWDED,
             "text": pa.array([text[a:b] for a, b in zip(first.tolist(), end.tolist())], pa.binary()),
         }
     )
 
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
-    """The spans of each piece whose windows occur in a piece of lower rank, or an empty span if it has none."""
+    """The spans of each piece whose windows occur in a piece of lower rank, or an empty span if it has none.
+
+    The other windows of crowded pieces follow one by one, with their bytes as ``doubtful``.
+    """
     joined, bounds = _joined(shard)
     text = np.frombuffer(joined, np.uint8)
     order = suffix_array(text)
@@ -264,9 +280,18 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     piece = np.searchsorted(bounds, first, "right") - 1
     clean = np.setdiff1d(np.arange(len(shard)), piece)
     spans = np.array([first, last + window - 1] - bounds[piece], np.int32)
-    spans = np.pad(spans, [(0, 0), (0, len(clean))])
-    found = shard.select(["rank", "digest"]).take(np.append(piece, clean))
-    return found.append_column("first", [spans[0]]).append_column("last", [spans[1]])
+    in_doubt = np.repeat(shard["crowded"].to_numpy(), np.diff(bounds)) & ~repeated
+    in_doubt[bounds[1:, None] - np.arange(1, window)] = False
+    starts = np.flatnonzero(in_doubt)
+    owner = np.searchsorted(bounds, starts, "right") - 1
+    windows = np.lib.stride_tricks.sliding_window_view(text, window)[starts]
+    doubtful = pa.FixedSizeBinaryArray.from_buffers(pa.binary(window), len(starts), [None, pa.py_buffer(windows)])
+
+    spans = np.hstack([np.pad(spans, [(0, 0), (0, len(clean))]), [starts, starts + window] - bounds[owner]])
+    found = shard.select(["rank", "digest"]).take(np.concatenate([piece, clean, owner]))
+    found = found.append_column("first", [spans[0].astype(np.int32)]).append_column("last", [spans[1].astype(np.int32)])
+    certain = pa.nulls(len(piece) + len(clean), pa.binary())
+    return found.append_column("doubtful", [certain, doubtful.cast(pa.binary())])
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:

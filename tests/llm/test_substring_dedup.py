@@ -11,7 +11,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from linefill.llm import queries
+from linefill.llm import queries, substring_dedup
 from linefill.llm.substring_dedup import Sizes, remove_repeats
 from linefill.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose, stored
@@ -70,6 +70,21 @@ def test_removal_matches_all_windows_however_the_work_is_divided(spark, window,
     assert Counter(results) == Counter(by_all_windows(rows, window))
 
 
+def test_a_line_that_all_documents_share_fills_no_shard(spark, monkeypatch):
+    def measured(pieces, sizes):
+        loads.extend(deal(pieces, sizes).selectExpr("shard", "length(text) AS size").groupBy("shard").sum().collect())
+        raise InterruptedError
+
+    loads, deal = [], substring_dedup._dealt_to_shards
+    monkeypatch.setattr(substring_dedup, "_dealt_to_shards", measured)
+    line, count = " Copyright by the made-up publisher. All its rights reserved. ", 400_000
+    docs = spark.range(count).selectExpr("id AS doc_id", f"md5(string(id)) || '{line}' || md5(string(~id)) AS text")
+    with pytest.raises(InterruptedError):
+        remove_repeats(docs)
+    sizes = [load["sum(size)"] for load in loads]
+    assert max(sizes) < 3 * Sizes().shard_bytes and sum(sizes) < 4 * count * (len(line) + 64)
+
+
 def test_texts_that_share_nothing_stay_whole(spark):
     rows = [(1, prose(1, 50)), (2, prose(2, 50))]
     assert bag(remove_repeats(documents(spark, rows)), "doc_id", "string(kept)") == Counter(rows)

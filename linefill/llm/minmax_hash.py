@@ -5,15 +5,18 @@ as often as their Jaccard similarity, and the two are negatively correlated, so
 estimate of lower variance. One byte of each value is kept. A band takes its values from different permutations: two
 sets of similarity 0.75 then share none of the 64 bands with a probability below four in a million.
 
-The texts of a bucket are never paired up. Each is compared with the bucket's best-connected text, its *leader*. A
-leader and the texts of all its buckets form a *circle*; those that are not similar to the leader are then compared
-with their whole circle, in tiles of bounded size, and only links that join two components leave the task.
+The texts of a bucket are never paired up. Its best-connected text is its *leader*, and each text is compared with the
+best of its leaders. A leader and the texts of all its buckets form a *circle*; those that haven't joined the leader's
+component are then compared with their whole circle, in tiles of bounded size, and only links that join two components
+leave the task. Where they are too many for one row of tiles, as with pages from one template, an exact prefix filter
+first sorts out the texts that can't be linked and parts the rest.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -23,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linefill.llm.documents import rank, sha256, text_hash, whole_text
+from linefill.llm.prefix_filter import kindred_sets
 from linefill.llm.steps import small_batches, stores_result
 from linefill.operators.graph import connected_components
 from linefill.operators.skew import possibly_among, salted_join, task_count
@@ -39,6 +43,7 @@ _FACTORS = np.array([[xxhash.xxh32_intdigest(b"", seed=k) | 1] for k in range(_V
 _SHINGLES_AT_ONCE = 1024
 # Sets aren't compared if their signatures fall short of the threshold by this many standard deviations.
 _SAFE_DEVIATIONS = 6
+_PLACED = ("leader", "node", "component", "height", "width")
 
 
 @dataclass(frozen=True)
@@ -95,7 +100,7 @@ def near_duplicates(
     distinct = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(first_copy).select("digest", "first.*"))
     suspects = materialize(_suspects(distinct, texts))
     circles = materialize(_compare_with_leaders(suspects, similarity))
-    to_leaders = circles.where("linked").selectExpr("node", "leader AS other")
+    to_leaders = circles.where("component = leader").selectExpr("node", "leader AS other")
     links = to_leaders.union(_compare_within_circles(circles, suspects, similarity, block_bytes))
 
     grouped = materialize(connected_components(suspects.select("node", "rank"), links))
@@ -144,7 +149,7 @@ def _suspects(distinct: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _compare_with_leaders(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Whether each ``node`` is ``linked`` to each ``leader`` of its own, and as its ``component`` the best of those."""
+    """Each ``node`` with each ``leader`` of its own. Its ``component`` is the best of those if they are linked."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = lru_cache(maxsize=4)(similarity.shingles)
@@ -153,12 +158,12 @@ def _compare_with_leaders(suspects: DataFrame, similarity: Similarity) -> DataFr
             linked = [one == other or similarity.links(shingles(one), shingles(other)) for one, other in pairs]
             yield batch.drop_columns(["leader_text", "text"]).append_column("linked", pa.array(linked, pa.bool_()))
 
-    members = suspects.selectExpr("node", "text", f"length(text) + {_VALUES} AS bytes", "inline(leaders)")
+    led = ("leaders.leader AS leaders", "array_max(leaders).leader AS leader")
+    members = suspects.selectExpr("node", "text", f"length(text) + {_VALUES} AS bytes", *led)
     leaders = suspects.where("array_contains(leaders.leader, node)").selectExpr("node AS leader", "text AS leader_text")
     pairs = salted_join(members, leaders, ["leader"], ["node"])
     compared = pairs.mapInArrow(compare, pairs.selectExpr("* EXCEPT (leader_text, text)", "true AS linked").schema)
-    best = "max(if(linked, struct(reach, leader), NULL)) OVER (PARTITION BY node)"
-    return compared.selectExpr("* EXCEPT (reach)", f"coalesce(({best}).leader, node) AS component")
+    return compared.selectExpr("node", "bytes", "if(linked, leader, node) AS component", "explode(leaders) AS leader")
 
 
 def _compare_within_circles(
@@ -166,24 +171,62 @@ def _compare_within_circles(
 ) -> DataFrame:
     """Links ``(node, other)`` that connect all that comparing each *probe* with its whole circle would.
 
-    A probe is a member that is neither linked to the leader nor in its component. A circle's probes are dealt to the
-    rows of a grid of tiles, and all its members to the columns.
+    A probe is a member that is neither known to be linked to the leader nor in its component.
     """
     parts = circles.groupBy("leader", "component").agg(
-        F.expr("bool_or(node = leader) AS is_main"),
-        F.expr("sum(if(linked, 0, bytes)) AS unlinked"),
-        F.expr("sum(bytes) AS bytes"),
-        F.expr("count(*) AS count"),
+        F.expr("bool_or(node = leader) AS is_main"), F.expr("sum(bytes) AS bytes"), F.expr("count(*) AS count")
     )
     grids = parts.groupBy("leader").agg(
         F.expr("max(if(is_main, component, NULL)) AS main"),
-        F.expr(f"ceil(sum(if(is_main, 0, unlinked)) / {block_bytes}) AS height"),
+        F.expr(f"ceil(sum(if(is_main OR component = leader, 0, bytes)) / {block_bytes}) AS height"),
         F.expr(f"ceil(sum(bytes) / {block_bytes}) AS width"),
         F.expr("sum(count) AS count"),
     )
-    grids = grids.where("height > 0 AND count > 2")
-    members = salted_join(circles.where("node != leader"), grids, ["leader"], ["node"], counts=grids)
-    placed = members.selectExpr("* EXCEPT (linked, main)", "NOT linked AND component != main AS probe").selectExpr(
+    grids = materialize(grids.where("height > 0"))
+    members = salted_join(circles, grids, ["leader"], ["node"], counts=grids)
+    placed = members.where("height = 1").selectExpr(*_PLACED, "component NOT IN (leader, main) AS probe")
+    if not grids.where("height > 1").isEmpty():
+        crowd = materialize(members.where("height > 1").select("node", "component", "bytes").distinct())
+        # All links within the crowd are found by regrouping it, so only circles with other members are still needed.
+        mixed = placed.join(crowd, "node", "left_anti").select("leader").distinct()
+        placed = salted_join(placed, mixed, ["leader"], ["node"], "left_semi", counts=grids)
+        placed = placed.unionByName(_regrouped(crowd, suspects, similarity, block_bytes))
+    return _compare_in_tiles(placed, suspects, similarity)
+
+
+def _regrouped(crowd: DataFrame, suspects: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """The members of crowded circles that may yet be linked, each in one new circle: that of its kin.
+
+    Every missing link has an end outside the largest component, and an end met by its head. The fewer are the probes.
+    """
+
+    def hash_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            sets = map(similarity.shingles, batch["text"].to_pylist())
+            hashes = [np.fromiter(map(xxhash.xxh3_64_intdigest, own), np.uint64).view(np.int64) for own in sets]
+            yield batch.drop_columns("text").append_column("shingles", pa.array(hashes, pa.list_(pa.int64())))
+
+    texts = crowd.join(suspects, "node").select("node", "component", "text")
+    sets = materialize(texts.mapInArrow(hash_shingles, "node long, component long, shingles array<long>"))
+    # Nodes are never negative, so these names differ from those of all other circles.
+    members = materialize(kindred_sets(sets, similarity.percent).selectExpr("*", "~kin AS leader").join(crowd, "node"))
+    parts = members.groupBy("leader", "component").agg(
+        F.expr("sum(if(by_head, bytes, 0)) AS heads"), F.expr("sum(bytes) AS bytes"), F.expr("count(*) AS count")
+    )
+    grids = parts.groupBy("leader").agg(
+        F.expr("max(struct(bytes, component)).component AS main"),
+        F.expr("sum(heads) < sum(bytes) - max(bytes) AS heads_ask"),
+        F.expr(f"ceil(least(sum(heads), sum(bytes) - max(bytes)) / {block_bytes}) AS height"),
+        F.expr(f"ceil(sum(bytes) / {block_bytes}) AS width"),
+        F.expr("sum(count) AS count"),
+    )
+    gridded = salted_join(members, grids, ["leader"], ["node"], counts=grids)
+    return gridded.selectExpr(*_PLACED, "if(heads_ask, by_head, component != main) AS probe")
+
+
+def _compare_in_tiles(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """A circle's probes are dealt to the rows of a grid of tiles, and all its members to the columns."""
+    placed = members.selectExpr(
         "*", "if(probe, pmod(xxhash64(node), height), -1) AS own_row", "pmod(xxhash64(node), width) AS own_column"
     )
     down = "transform(sequence(0, height - 1), y -> struct(y AS y, own_column AS x))"
@@ -191,7 +234,7 @@ def _compare_within_circles(
     tiles = (
         placed.join(suspects.select("node", "n_shingles", "signature", "text"), "node")
         .selectExpr("*", f"inline(if(probe, concat({down}, {across}), {down}))")
-        .selectExpr("* EXCEPT (bytes, height, width, count)", "y = own_row AS asks", "x = own_column AS answers")
+        .selectExpr("* EXCEPT (height, width)", "y = own_row AS asks", "x = own_column AS answers")
     )
     tile = ["leader", "y", "x"]
 
@@ -218,12 +261,23 @@ def _link_tile(members: list[dict], similarity: Similarity) -> Iterator[tuple[in
             sets[index] = similarity.shingles(members[index]["text"])
         return sets[index]
 
+    # The most shingles that each member can have in common with another.
+    common, misses_left = size, len(members)
     for own in np.flatnonzero(asks):
-        # Of two probes, the lower asks. A set can't be similar to one of a very different size.
-        near_in_size = 100 * np.minimum(size, size[own]) >= similarity.percent * np.maximum(size, size[own])
-        others = np.flatnonzero(answers & (component != component[own]) & (~probe | (node > node[own])) & near_in_size)
+        if misses_left < 0 and common is size:
+            # So many comparisons have failed that it pays to rule out the shingles that one member alone has.
+            holders = Counter(chain.from_iterable(map(shingles, range(len(members)))))
+            shared = {shingle for shingle, count in holders.items() if count > 1}
+            common = np.array([len(sets[index] & shared) for index in range(len(members))])
+        may_link = (100 + similarity.percent) * common.clip(max=common[own]) >= similarity.percent * (size + size[own])
+        # Of two probes, the lower asks.
+        others = np.flatnonzero(answers & (component != component[own]) & (~probe | (node > node[own])) & may_link)
         agreement = np.bitwise_count((signatures[others] == signatures[own]).view(np.uint64)).sum(axis=1)
         for other in others[agreement >= similarity.least_agreement()]:
-            if component[other] != component[own] and similarity.links(shingles(own), shingles(other)):
+            if component[other] == component[own]:
+                continue
+            if similarity.links(shingles(own), shingles(other)):
                 yield component[own], component[other]
                 component[component == component[other]] = component[own]
+            else:
+                misses_left -= 1

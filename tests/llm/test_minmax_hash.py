@@ -6,8 +6,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from linefill.llm import queries
-from linefill.llm.minmax_hash import BAND_WIDTH, BANDS, near_duplicates, signature
+from linefill.llm import minmax_hash, queries
+from linefill.llm.minmax_hash import BAND_WIDTH, BANDS, BLOCK_BYTES, near_duplicates, signature
 from tests.llm.corpus import ODD_ROWS, assert_as_defined, bag, documents, edited, prose
 
 
@@ -28,7 +28,8 @@ def by_all_pairs(rows):
     return Counter((doc_id, len(own), first, doc_id == first) for (doc_id, _), own, first in zip(rows, sets, firsts))
 
 
-def test_components_match_all_pairs_also_in_many_tiles(spark):
+@pytest.mark.parametrize("block_bytes", [20_000, BLOCK_BYTES])
+def test_components_match_all_pairs_also_in_many_tiles(spark, block_bytes):
     chain = [prose(1, 200)]
     for seed in range(12):
         chain.append(edited(chain[-1], seed, 4))
@@ -37,11 +38,26 @@ def test_components_match_all_pairs_also_in_many_tiles(spark):
     hot = [edited(prose(3, 120), seed, 1) for seed in range(300)] + [prose(3, 120)] * 300
     sharing_a_passage = [f"{prose(4, 60)} {prose(100 + seed, 5 + seed)}" for seed in range(30)]
     at_the_threshold = [prose(5, 8), prose(5, 7), prose(6, 103), prose(6, 78), "One  two", "one\nTWO", "one two three"]
-    rows = [*enumerate([*chain[::-1], *leaderless, *hot, *sharing_a_passage, *at_the_threshold]), *ODD_ROWS]
-    found = near_duplicates(documents(spark, rows), block_bytes=20_000)
+    templated = [f"{prose(7, 120)} {prose(300 + n // 2, 12)} {prose(400 + n, 6 + n % 25)}" for n in range(120)]
+    texts = [*chain[::-1], *leaderless, *hot, *sharing_a_passage, *at_the_threshold, *templated]
+    rows = [*enumerate(texts), *ODD_ROWS]
+    found = near_duplicates(documents(spark, rows), block_bytes=block_bytes)
     assert bag(found.drop("text_hash")) == by_all_pairs(rows)
 
 
+def test_pages_that_share_only_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    def counting(members, *others):
+        compared.append(members.count())
+        return compare(members, *others)
+
+    compared, compare = [], minmax_hash._compare_in_tiles
+    monkeypatch.setattr(minmax_hash, "_compare_in_tiles", counting)
+    texts = [f"{prose(0, 240)} {prose(seed, 60)}" for seed in range(1, 3000)]
+    found = near_duplicates(documents(spark, enumerate([*texts, edited(texts[5], 0, 3)])))
+    assert list(bag(found.where("NOT kept"), "doc_id", "component_id")) == [(len(texts), 5)]
+    assert compared[0] < len(texts) / 100
+
+
 @pytest.mark.parametrize("size", [4, 400])
 def test_signatures_are_unbiased_and_their_bands_find_the_threshold(size):
     agreements = []

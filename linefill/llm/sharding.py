@@ -36,7 +36,8 @@ def assign_shards(docs: DataFrame, shards: int, lane_depth: int = LANE_DEPTH, ca
     another has room for it.
 
     Null and empty texts form one group. A group is never split, even if it is larger than a shard's share. Ids only
-    order the slots, so null and repeated ones get slots like any other. No rows give no rows.
+    order the slots, so null and repeated ones get slots like any other. A very long text is a heavy group, and only its
+    measures are shuffled. Other columns are ignored, whatever their names. No rows give no rows.
     """
     text = whole_text().cast("binary")
     rows = docs.select(

@@ -54,8 +54,8 @@ def write_archive(
     its index is complete. A file gets its name when it is whole, from its content, so a repeated task does no harm.
 
     Every row becomes a record. Null HTML is empty. Rows that tie for the smallest id are all responses, and a null id
-    ranks last. The index keeps a URL as it is; a record has it percent-encoded, or ``about:blank`` for none. No rows
-    give an empty index and no files.
+    ranks last. The index keeps a URL as it is; a record has it percent-encoded, or ``about:blank`` for none. A page of
+    any length is one record, and must fit in a task. No other column is read. No rows give an empty index and no files.
     """
     spark = pages.sparkSession
     records_uri = arrow_uri(spark, f"{folder}/records")
@@ -169,7 +169,8 @@ def _records(pages: DataFrame) -> DataFrame:
     candidates, unique = split_by_keys(rows, repeated, ["digest"])
     matched = salted_join(materialize(candidates), repeated, ["digest"], ["record_id"], "left")
     marked = matched.withColumn("original", F.expr("if(original.rank < rank, original, NULL)"))
-    return marked.unionByName(unique, allowMissingColumns=True)
+    # Rows leave a shuffle in any order, but a repeated task must write the same files.
+    return marked.sortWithinPartitions("record_id").unionByName(unique, allowMissingColumns=True)
 
 
 def _record_id() -> Column:

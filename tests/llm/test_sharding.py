@@ -1,5 +1,6 @@
 """Shards are balanced in all three dimensions, keep copies together and have gapless slots."""
 
+import math
 import zlib
 from collections import Counter
 
@@ -22,6 +23,18 @@ def test_a_group_goes_where_its_heaviest_dimension_has_most_room():
     assert place(np.array([[1, 5, 0], [1, 0, 5]]), room).tolist() == [1, 0]
 
 
+def test_large_groups_are_placed_as_by_trying_every_shard():
+    demands = np.random.default_rng(0).uniform(1, 9, (40, 3))
+    room = np.tile(demands.sum(axis=0) / 4, (4, 1))
+    left, expected = room.tolist(), {}
+    for item, demand in sorted(enumerate(demands.tolist()), key=lambda pair: -sum(pair[1])):
+        products = {shard: math.sumprod(own, demand) for shard, own in enumerate(left) if own[0] >= demand[0]}
+        scores = products or {shard: own[0] for shard, own in enumerate(left)}
+        shard = expected[item] = max(scores, key=scores.get)
+        left[shard] = [spare - needed for spare, needed in zip(left[shard], demand)]
+    assert dict(enumerate(place(demands, room))) == expected
+
+
 def test_many_lanes_balance_bytes_tokens_and_rows_in_any_order(spark):
     texts = [prose(seed, 1 + seed % 90) if seed % 2 else f"{seed}" * (1 + seed % 200) for seed in range(4000)]
     rows = list(enumerate(texts + ["copied " * 20] * 300))

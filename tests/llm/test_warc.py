@@ -73,6 +73,14 @@ def test_a_plain_reader_gets_through_all_files(archive):
     assert len(files) > 8 and kinds == {b"response": 8, b"revisit": 600}
 
 
+def test_repeated_payloads_give_the_same_files_in_whatever_order_they_reach_their_task(spark, tmp_path):
+    def files_of(rows, name):
+        index = warc.write_archive(pages(spark, rows).coalesce(1), str(tmp_path / name), instant("2026-10-01"))
+        return bag(index, "file")
+
+    assert files_of(ROWS[:50], "first") == files_of(ROWS[49::-1], "second")
+
+
 def test_neighbouring_records_share_a_read():
     far = 30 + warc.GAP_BYTES + 1
     spans = [(0, 10), (10, 5), (20, 10), (far, 1), (far + 1, warc.RANGE_BYTES)]

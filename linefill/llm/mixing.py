@@ -3,36 +3,39 @@
 Documents are summed by their *pattern*, the set of sources they belong to. A min-cost flow routes the patterns' words
 to the sources' quotas, repeating as little as it can. Each document then draws a seeded *lot*, and its pattern is
 used up in the order of lots, epoch after epoch. The plan is only the lots at which one source's share ends and the
-next begins, so applying it shuffles no document.
+next begins, so applying it shuffles no document unless the patterns are too many to broadcast.
+
+A source that overlaps no other is a network of its own, in which the flow is just its quota. Such sources, however
+many, are never collected.
 """
 
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linefill.llm.documents import whole_text, word_count
-from linefill.llm.min_cost_flow import Pattern, route
+from linefill.llm.min_cost_flow import route
 from linefill.llm.steps import with_total_before
+from linefill.operators.ordered import with_sum_before
+from linefill.operators.skew import salted_join
 from linefill.storage.scratch import materialize
 
-# Patterns are collected and their plan is broadcast, so more than this many are refused.
-MAX_PATTERNS = 100_000
-
-Source = str | None
+# The patterns of overlapping sources are collected, so more than this many of those are refused.
+MAX_OVERLAPPING_PATTERNS = 100_000
+BROADCAST_PATTERNS = 100_000
 
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix: each source's words and target, and per pattern the ``cuts`` at which its sources' shares end."""
+    """A planned mix: each ``source`` with its ``source_size`` and ``target``, and per pattern the ``cuts`` at which its
+    sources' shares end.
+    """
 
-    sizes: Mapping[Source, int]
-    targets: Mapping[Source, float]
+    sources: DataFrame
     cuts: DataFrame
+    is_small: bool
     pattern: Column
     lot: Column
 
@@ -40,90 +43,105 @@ class Mix:
         """``columns`` of every document, and ``draws``: for each copy that the mix takes, the source it counts for."""
 
         def copies_before(cut: Column) -> Column:
-            return F.coalesce(cut.epoch + (F.col("_own.lot") < cut.lot).cast("int"), F.lit(0))
+            return F.coalesce(cut.epoch + (F.col("lot") < cut.lot).cast("int"), F.lit(0))
 
         def drawn(cut: Column, index: Column) -> Column:
-            return F.array_repeat(cut.source, copies_before(cut) - copies_before(F.get("_plan.cuts", index - 1)))
+            return F.array_repeat(cut.source, copies_before(cut) - copies_before(F.get("cuts", index - 1)))
 
-        own = docs.select(F.struct(F.struct(*columns).alias("row"), self.pattern, self.lot).alias("_own"))
-        plans = F.broadcast(self.cuts.select(F.struct("*").alias("_plan")))
-        draws = F.coalesce(F.flatten(F.transform("_plan.cuts", drawn)), F.array())
-        planned = own.join(plans, F.expr("_own.pattern = _plan.pattern"), "left")
-        return planned.select("_own.row.*", draws.alias("draws"))
+        own = docs.select(F.struct(*columns).alias("row"), self.pattern, self.lot)
+        draws = F.coalesce(F.flatten(F.transform("cuts", drawn)), F.array())
+        return self.beside(own, self.cuts, "lot").select("row.*", draws.alias("draws"))
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: each row of ``docs``, with all its columns, as often as it is drawn."""
         return self.draws(docs, F.struct("*").alias("doc")).select("doc", F.explode("draws")).select("doc.*")
 
-    def sources(self) -> DataFrame:
-        """One row per ``source``, with its ``source_size`` and ``target``."""
-        rows = [(source, size, self.targets[source]) for source, size in self.sizes.items()]
-        return self.cuts.sparkSession.createDataFrame(rows, "source string, source_size long, target double")
+    def beside(self, rows: DataFrame, plan: DataFrame, spread_by: str) -> DataFrame:
+        """Rows with a ``pattern`` beside its row in a part of the plan, however many rows share the pattern."""
+        if self.is_small:
+            return rows.join(F.broadcast(plan), "pattern", "left")
+        return salted_join(rows, plan, ["pattern"], [spread_by], "left")
 
 
 def plan_mix(
-    docs: DataFrame,
-    memberships: Column,
-    weigh: Callable[[Sequence[Source]], Mapping[Source, float]],
-    budget: float = 1.0,
-    max_epochs: int = 2,
-    seed: int = 0,
+    docs: DataFrame, memberships: Column, weight: Column, budget: float = 1.0, max_epochs: int = 2, seed: int = 0
 ) -> Mix:
     """Plan a mix of ``budget`` times the words in ``docs``, in which no document occurs more than ``max_epochs`` times.
 
-    Reads ``doc_id`` and ``text``. ``memberships`` is the array of a document's sources. ``weigh`` gets all sources, in
-    the order of their code points with null last, and returns their weights. Documents are taken whole, so a share
-    misses its quota by at most half a document at either end. Overlapping sources that together want more than their
-    documents can give fall short.
+    Reads ``doc_id`` and ``text``. ``memberships`` is the array of a document's sources. ``weight`` is an expression of
+    a ``source`` and its ``place`` from 0 in the order of code points, null last. Documents are taken whole, so a share
+    misses its quota by at most half a document at either end, however long that is. Overlapping sources that together
+    want more than their documents can give fall short.
 
     Null is a source like any other, but a document whose array is null or empty is never drawn. A null text has no
-    words. Rows with the same id, text and sources are drawn equally often. No rows give an empty plan. The plan
-    depends on the ``seed`` and not on the order or partitioning of the rows.
+    words. Rows with the same id, text and sources are drawn equally often. Other columns may have any names. No rows
+    give an empty plan. The plan depends on the ``seed`` and not on the order or partitioning of the rows.
     """
     pattern = F.array_sort(F.array_distinct(F.coalesce(memberships.cast("array<string>"), F.array()))).alias("pattern")
     # Lots are even, which leaves room for a cut just behind each.
     lot = F.xxhash64(F.lit(seed), "doc_id", whole_text()).bitwiseAND(-2).alias("lot")
     lots = materialize(docs.groupBy(pattern, lot).agg(F.sum(word_count()).alias("size")))
-
-    totals = lots.groupBy("pattern").agg(F.sum("size")).orderBy("pattern").limit(MAX_PATTERNS + 1).collect()
-    if len(totals) > MAX_PATTERNS:
-        raise ValueError(f"The documents have more than {MAX_PATTERNS} combinations of sources. Merge rare sources.")
-    capacities = {tuple(sources): size for sources, size in totals}
-    sizes = Counter()
-    for sources, size in capacities.items():
-        sizes.update(dict.fromkeys(sources, size))
-    weights = weigh(sorted(sizes, key=lambda source: (source is None, source)))
-    limits = {source: max_epochs * size for source, size in sizes.items()}
-    targets = capped_shares(Fraction(budget) * sum(capacities.values()), weights, limits)
-    flows = route(capacities, {source: round(target) for source, target in targets.items()}, max_epochs)
-    return Mix(sizes, targets, materialize(_cuts(lots, capacities, flows)), pattern, lot)
-
-
-def capped_shares(
-    total: Fraction, weights: Mapping[Source, float], limits: Mapping[Source, int]
-) -> dict[Source, float]:
-    """``total`` shared by weight. What exceeds a source's limit goes to the others; one without weight gets nothing."""
-    weighted = {source: Fraction(weights[source]) for source in limits if weights.get(source, 0) > 0}
-    shares, weight_left = dict.fromkeys(limits, 0.0), sum(weighted.values())
-    for source in sorted(weighted, key=lambda source: limits[source] / weighted[source]):
-        share = min(limits[source], total * weighted[source] / weight_left)
-        shares[source], total, weight_left = float(share), total - share, weight_left - weighted[source]
-    return shares
-
-
-def _cuts(lots: DataFrame, capacities: Mapping[Pattern, int], flows: Mapping[Pattern, Mapping]) -> DataFrame:
-    """Per pattern and in its order of sources: the ``epoch`` and the ``lot`` before which each source's share ends."""
+    patterns = materialize(lots.groupBy("pattern").agg(F.sum("size").alias("capacity")))
+    words, arcs = (total or 0 for total in patterns.selectExpr("sum(capacity)", "sum(size(pattern))").first())
+
+    weighted = _sources(patterns).withColumns({"weight": weight, "most": max_epochs * F.col("source_size")})
+    sources = with_capped_shares(materialize(weighted), budget * words)
+    cuts = materialize(_cuts(lots, _share_ends(patterns, sources, max_epochs)))
+    return Mix(sources.select("source", "source_size", "target"), cuts, arcs <= BROADCAST_PATTERNS, pattern, lot)
+
+
+def with_capped_shares(sources: DataFrame, total: float) -> DataFrame:
+    """Add ``target``: ``total`` shared by ``weight``. What exceeds a source's ``most`` goes to the others."""
+    # Decimals add up alike in any order.
+    weight, most = F.greatest(F.col("weight").cast("decimal(28,14)"), F.lit(0)), F.col("most")
+    per_weight, full_before = 0.0, -1
+    while True:
+        is_full = most <= weight.cast("double") * per_weight
+        sums = F.count_if(is_full), F.sum(F.when(is_full, most)), F.sum(F.when(~is_full, weight))
+        full, given, weight_left = sources.agg(*sums).first()
+        if full <= full_before or not weight_left:
+            return sources.withColumn("target", F.least(most, weight.cast("double") * per_weight))
+        per_weight, full_before = (total - (given or 0)) / float(weight_left), full
+
+
+def _sources(patterns: DataFrame) -> DataFrame:
+    """Each ``source`` with its ``source_size``, its ``place`` and whether it ``overlaps`` another."""
+    sizes = (
+        patterns.selectExpr("*", "explode(pattern) AS source")
+        .groupBy("source")
+        .agg(F.expr("sum(capacity) AS source_size"), F.expr("max(size(pattern)) > 1 AS overlaps"))
+    )
+    # These ids rise in the order of the sort, but with a gap after each task's 2 ** 33.
+    in_order = materialize(sizes.orderBy(F.asc_nulls_last("source")).withColumn("id", F.monotonically_increasing_id()))
+    return with_sum_before(in_order.withColumn("one", F.lit(1)), "one", "place", by="one", position="id", stretch=2**33)
+
+
+def _share_ends(patterns: DataFrame, sources: DataFrame, max_epochs: int) -> DataFrame:
+    """For each pattern's sources in ``turn``, the ``epoch`` in which its share ends and the ``rest`` of that."""
+    quotas = sources.selectExpr("*", "bigint(bround(target)) AS quota", "array(source) AS pattern")
+    alone = quotas.where("NOT overlaps")
+    shared = patterns.where("size(pattern) > 0").join(alone, "pattern", "left_anti").orderBy("pattern")
+    capacities = {tuple(pattern): size for pattern, size in shared.take(MAX_OVERLAPPING_PATTERNS + 1)}
+    if len(capacities) > MAX_OVERLAPPING_PATTERNS:
+        raise ValueError(f"Overlapping sources form more than {MAX_OVERLAPPING_PATTERNS} combinations. Merge some.")
+    flows = route(capacities, dict(quotas.where("overlaps").select("source", "quota").collect()), max_epochs)
     ends = [
         (list(pattern), turn, source, *divmod(end, capacities[pattern]))
         for pattern, amounts in flows.items()
         if capacities[pattern]
         for turn, (source, end) in enumerate(zip(amounts, accumulate(amounts.values())))
     ]
-    columns = "pattern array<string>, turn int, source string, epoch int, rest long"
-    wanted = lots.sparkSession.createDataFrame(ends, columns)
+    own_ends = alone.where("source_size > 0").selectExpr(
+        "pattern", "0 AS turn", "source", "int(quota DIV source_size) AS epoch", "quota % source_size AS rest"
+    )
+    return own_ends.union(sources.sparkSession.createDataFrame(ends, own_ends.schema)) if ends else own_ends
+
+
+def _cuts(lots: DataFrame, ends: DataFrame) -> DataFrame:
+    """Per pattern and in its order of sources: the ``epoch`` and the ``lot`` before which each source's share ends."""
+    placed = with_total_before(lots, "pattern", F.col("size"))
     return (
-        with_total_before(lots, "pattern", F.col("size"))
-        .join(F.broadcast(wanted), "pattern")
+        salted_join(placed, ends, ["pattern"], ["lot"], counts=lots.groupBy("pattern").count())
         .where("total_before <= rest AND rest < total_before + size")
         .withColumn("lot", F.expr("lot + if(2 * (rest - total_before) >= size, 1, 0)"))
         .groupBy("pattern")

@@ -11,12 +11,20 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linefill.llm.documents import whole_text
+from linefill.llm.tokens import tokenize
+from linefill.operators.skew import task_count
 from linefill.storage.scratch import materialize
 
 PIECES_PER_LANE = 50_000
+# A lane that holds the ids themselves gets about this many bytes of text.
+LANE_TEXT_BYTES = 8 << 20
+
+_LISTED = {"doc_ids": "doc_id", "copies": "copy", "pieces": "piece", "lengths": "length"}
 
 
 def pack_lengths(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
@@ -88,10 +96,41 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_lane: int = PIECES_PER_LAN
     return stored.select("row", "piece").join(places, "row").select("piece.*", "sequence_id", "offset")
 
 
-def assemble(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its pieces' ``doc_ids`` and ``lengths`` in order, and their ``ids`` end to end."""
-    in_order = F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS pieces")
-    joined = "binary(array_join(transform(pieces.ids, ids -> string(ids)), ''))"
-    return packed.groupBy("sequence_id").agg(in_order).selectExpr(
-        "sequence_id", "pieces.doc_id AS doc_ids", "pieces.length AS lengths", f"{joined} AS ids"
+def build_sequences(
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, lane_bytes: int = LANE_TEXT_BYTES
+) -> DataFrame:
+    """Tokenize the documents and pack them into training sequences of at most ``capacity`` tokens.
+
+    Reads ``doc_id`` and ``text`` and no other column. Returns per ``sequence_id`` its ``ids`` end to end as ``TOKEN``
+    bytes, and for its pieces in order their ``doc_ids``, ``copies``, numbers in ``pieces`` and ``lengths``.
+
+    Rows with the same id and text are tokenized once and numbered as copies from 0. They go to different lanes as far
+    as there are lanes, of which there are two or more, so a document that is drawn twice never meets itself. A null or
+    empty text is the end id alone, a long text is cut, and null ids pass through. No rows give no rows.
+    """
+    lanes = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // lane_bytes + 2
+    tasks = max(task_count(docs), lanes // 8)
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    distinct = texts.groupBy("doc_id", "text").count().selectExpr("struct(doc_id, count) AS doc_id", "text")
+    pieces = (
+        tokenize(distinct, tokenizer_file, end_id, capacity)
+        .selectExpr("doc_id.doc_id", "piece", "length", "ids", "explode(sequence(0, doc_id.count - 1)) AS copy")
+        .selectExpr("*", "xxhash64(doc_id, piece, ids) AS lot")
+        .selectExpr("*", f"(pmod(lot, {lanes}) + copy) % {lanes} AS lane")
     )
+
+    def fill_lane(lane: pa.Table) -> pa.Table:
+        by_lot = pc.sort_indices(lane, [("lot", "ascending"), ("copy", "ascending")]).to_numpy()
+        sequences, offsets = np.array(pack_lengths(lane["length"].take(by_lot).to_pylist(), capacity), np.int64)
+        in_order, bounds = by_lot[np.lexsort([offsets, sequences])], np.append(0, np.cumsum(np.bincount(sequences)))
+
+        def listed(name: str) -> pa.ListArray:
+            return pa.ListArray.from_arrays(bounds, lane[name].take(in_order).combine_chunks())
+
+        numbers = np.arange(len(bounds) - 1) * lanes + lane["lane"][0].as_py()
+        lists = {plural: listed(name) for plural, name in _LISTED.items()}
+        return pa.table({"sequence_id": numbers, **lists, "ids": pc.binary_join(listed("ids"), b"")})
+
+    columns = (f"array({name}) AS {plural}" for plural, name in _LISTED.items())
+    schema = pieces.selectExpr("0L AS sequence_id", *columns, "ids").schema.toNullable()
+    return pieces.repartition(tasks, "lane").groupBy("lane").applyInArrow(fill_lane, schema)

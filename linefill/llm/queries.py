@@ -1,9 +1,7 @@
 """Each operator with its production parameters, applied to a whole table of an input folder."""
 
 import os
-from collections.abc import Sequence
 from importlib.resources import files
-from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +12,8 @@ from linefill.llm.exact_dedup import exact_duplicates
 from linefill.llm.language_id import fit_language_model, identify_languages
 from linefill.llm.main_text import extract_main_text, fit_extractor
 from linefill.llm.minmax_hash import near_duplicates
-from linefill.llm.mixing import Mix, Source, plan_mix
-from linefill.llm.packing import pack
+from linefill.llm.mixing import Mix, plan_mix
+from linefill.llm.packing import build_sequences, pack
 from linefill.llm.quality import NgramRatios, fit_ngram_ratios, judge_quality
 from linefill.llm.sharding import assign_shards
 from linefill.llm.substring_dedup import remove_repeats
@@ -55,10 +53,7 @@ def trusted_ratios(docs: DataFrame, input_dir: str) -> NgramRatios:
 
 def source_mix(docs: DataFrame) -> Mix:
     """The mix of ``docs`` by their one ``source`` each. The sources take ``SOURCE_WEIGHTS`` in turn."""
-
-    def in_turn(sources: Sequence[Source]) -> dict[Source, int]:
-        return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
-
+    in_turn = F.lit(list(SOURCE_WEIGHTS))[F.col("place") % len(SOURCE_WEIGHTS)]
     return plan_mix(docs, F.array("source"), in_turn, MIX_BUDGET, MAX_EPOCHS)
 
 
@@ -68,6 +63,11 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of ``docs``, packed into sequences."""
+    return build_sequences(docs, tokenizer_file(tokenizer_dir), END_ID, SEQUENCE_TOKENS)
+
+
 def near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's group of near copies, by five-word shingles and a similarity of 0.75, and whether it stays."""
     return near_duplicates(read_table(spark, input_dir, "documents")).drop("text_hash")
@@ -88,8 +88,8 @@ def source_mixing(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's words, its source's words and target, and the words that the mix takes of it."""
     docs = read_table(spark, input_dir, "documents")
     mix = source_mix(docs)
-    drawn = mix.draws(docs, "doc_id", F.col("source").alias("own_source"), word_count().alias("size"))
-    return drawn.join(F.broadcast(mix.sources()), F.expr("own_source <=> source")).selectExpr(
+    drawn = mix.draws(docs, "doc_id", F.array("source").alias("pattern"), word_count().alias("size"))
+    return mix.beside(drawn, mix.sources.withColumn("pattern", F.array("source")), "doc_id").selectExpr(
         "doc_id", "size", "source_size", "target", "size * size(draws) AS taken"
     )
 

@@ -7,12 +7,14 @@ from collections.abc import Iterable
 from random import Random
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linefill.llm.queries import TOKENIZER, definition
+from linefill.llm.tokens import TOKEN
 from tests.comparing import tuples
 
 # Names that the operators give to columns of their own.
@@ -81,6 +83,12 @@ def tokenizer_file(name: str = TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def unpacked(sequence: Row) -> Iterable[tuple]:
+    """The document, copy, number and ids of each piece of a training sequence."""
+    parts = np.split(np.frombuffer(sequence.ids, TOKEN), np.cumsum(sequence.lengths)[:-1])
+    return zip(sequence.doc_ids, sequence.copies, sequence.pieces, (part.tobytes() for part in parts))
+
+
 def stored(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return tuples(pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)))
 

@@ -1,7 +1,6 @@
 """Targets, the flow against exhaustive search, and the documents drawn."""
 
 from collections import Counter, defaultdict
-from fractions import Fraction
 from itertools import product
 from random import Random
 
@@ -10,15 +9,15 @@ from pyspark.sql import functions as F
 
 from linefill.llm import queries
 from linefill.llm.min_cost_flow import STEPS_PER_EPOCH, route
-from linefill.llm.mixing import capped_shares, plan_mix
-from tests.comparing import tuples
+from linefill.llm.mixing import plan_mix, with_capped_shares
+from tests.comparing import keyed, tuples
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stored
 
 
-def test_the_excess_is_reshared_until_nothing_is_above_its_limit():
-    weights, limits = {"a": 3, "b": 1, "c": 2}, {"a": 10, "b": 500, "c": 55, "unweighted": 9}
-    assert capped_shares(Fraction(120), weights, limits) == {"a": 10, "b": 55, "c": 55, "unweighted": 0}
-    assert capped_shares(Fraction(12), weights, limits) == {"a": 6, "b": 2, "c": 4, "unweighted": 0}
+@pytest.mark.parametrize(("total", "targets"), [(120, (10, 55, 55, 0)), (12, (6, 2, 4, 0)), (999, (10, 500, 55, 0))])
+def test_the_excess_is_reshared_until_nothing_is_above_its_limit(spark, total, targets):
+    sources = spark.sql("VALUES (0, 3, 10), (1, 1, 500), (2, 2, 55), (3, NULL, 9) AS sources(source, weight, most)")
+    assert keyed(with_capped_shares(sources, total), "source", "target") == dict(enumerate(targets))
 
 
 @pytest.mark.parametrize("seed", range(25))
@@ -58,10 +57,10 @@ def test_tens_of_thousands_of_overlapping_patterns_fill_every_quota():
 def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
     patterns = ["web"] * 600 + ["web,news"] * 200 + ["news"] * 100 + [None]
     docs = documents(spark, [(doc_id, prose(doc_id, 10), tags) for doc_id, tags in enumerate(patterns)], "tags")
-    mix = plan_mix(docs, F.split("tags", ","), lambda _: {"web": 3, "news": 1}, budget=0.8)
+    mix = plan_mix(docs, F.split("tags", ","), F.expr("IF(source = 'web', 3, 1)"), budget=0.8)
     drawn = tuples(mix.draws(docs, "tags"))
     assert all(len(draws) <= 1 and set(draws) <= set((tags or "").split(",")) for tags, draws in drawn)
-    for source, target in mix.targets.items():
+    for source, target in keyed(mix.sources, "source", "target").items():
         assert 10 * sum(source in draws for _, draws in drawn) == pytest.approx(target, abs=10)
 
 
@@ -76,10 +75,28 @@ def test_odd_rows_are_drawn_alike_in_any_order_and_otherwise_under_another_seed(
 
     reordered = documents(spark, rows[::-1], "source").repartition(7)
     assert bag(queries.source_mix(reordered).apply(reordered), "doc_id", "text", "source") == drawn
-    reseeded = plan_mix(docs, F.array("source"), lambda sources: dict(zip(sources, [3, 1, 2, 3])), 1.5, seed=1)
+    reseeded = plan_mix(docs, F.array("source"), F.expr("array(3, 1, 2, 3)[place]"), 1.5, seed=1)
     assert bag(reseeded.apply(docs), "doc_id", "text", "source") != drawn
 
 
+def test_documents_are_drawn_as_by_walking_through_their_lots(spark):
+    docs = documents(spark, [(doc_id, prose(doc_id, 1 + doc_id % 37)) for doc_id in range(200)])
+    mix = plan_mix(docs, F.array(F.lit("only")), F.lit(1), budget=1.37)
+    in_order = sorted(tuples(docs.select(mix.lot, "doc_id")))
+    left, expected = round(1.37 * sum(1 + doc_id % 37 for _, doc_id in in_order)), Counter()
+    for _, doc_id in in_order * 2:
+        expected[doc_id,] += 2 * left >= 1 + doc_id % 37
+        left -= 1 + doc_id % 37
+    assert bag(mix.apply(docs), "doc_id") == expected
+
+
+def test_more_sources_than_could_be_collected_each_get_their_share(spark):
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "'one two' AS text", "format_string('%06d', id) AS source")
+    mix = plan_mix(docs, F.array("source"), F.col("place") % 3)
+    assert not mix.is_small
+    assert bag(mix.draws(docs, "doc_id"), "size(draws) = doc_id % 3") == {(True,): 120_000}
+
+
 def test_the_query_comes_within_half_a_document_of_every_target(spark, data_dir):
     given = stored(data_dir, "documents", "doc_id", "text", "source")
     docs = {doc_id: (len(text.encode().split()), source) for doc_id, text, source in given}

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from linefill.llm import queries
-from linefill.llm.packing import assemble, pack, pack_lengths
+from linefill.llm.packing import build_sequences, pack, pack_lengths
 from linefill.llm.tokens import TOKEN, encode_by_word, tokenize
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stored, tokenizer_file
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stored, tokenizer_file, unpacked
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,19 @@ def test_small_pieces_take_the_tightest_gap():
         pack_lengths([101], 100)
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_small_pieces_fill_the_sequences_as_by_trying_every_gap(seed):
+    def fills(lengths):
+        return sorted(np.bincount(pack_lengths(lengths, 100)[0], lengths))
+
+    lengths = Random(seed).choices([*range(1, 70), *range(20, 34)], k=200)
+    expected = fills([length for length in lengths if length > 33])
+    for length in sorted((length for length in lengths if length <= 33), reverse=True):
+        expected.append(0)
+        expected[expected.index(max(used for used in expected if used + length <= 100))] += length
+    assert fills(lengths) == sorted(filter(None, expected))
+
+
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_texts_come_back_from_their_sequences(spark, name):
     spacing = "It's\x1cA\x85b c ́é ΟΔΟΣ 12<|endoftext|>x 'll"
@@ -69,11 +82,14 @@ def test_odd_texts_come_back_from_their_sequences(spark, name):
     assert bag(packed, *pieces.columns) == Counter(expected)
     assert_gapless(packed.toPandas(), 128)
 
-    unpacked = Counter()
-    for sequence in assemble(packed).collect():
-        parts = np.split(np.frombuffer(sequence.ids, TOKEN), np.cumsum(sequence.lengths)[:-1])
-        unpacked.update(zip(sequence.doc_ids, (part.tobytes() for part in parts)))
-    assert unpacked == Counter((doc_id, ids) for doc_id, *_, ids in expected)
+    sequences = build_sequences(documents(spark, rows), tokenizer_file(name), 1, 128, lane_bytes=50_000).collect()
+    found = [piece for sequence in sequences for piece in unpacked(sequence)]
+    assert Counter((doc_id, number, ids) for doc_id, _, number, ids in found) == Counter(
+        (doc_id, number, ids) for doc_id, number, *_, ids in expected
+    )
+    assert {doc_id for doc_id, copy, *_ in found if copy} == {9006}
+    assert max(sum(sequence.lengths) for sequence in sequences) == 128
+    assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
 
 
 @given(st.lists(st.text(st.sampled_from("aZ's.,!#0 \néİ\u0301") | st.characters(codec="utf-8")), min_size=1))

@@ -1,13 +1,17 @@
 """Every stage's decisions take effect, and nothing fails for want of rows."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched, product
 
+import numpy as np
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from linefill.llm import queries
-from linefill.storage.scratch import materialize
-from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose
+from linefill.llm.tokens import TOKEN
+from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose, tokenizer_file, unpacked
 
 JOBS = (
     corpus_pipeline.run,
@@ -24,25 +28,38 @@ JOBS = (
 )
 
 
-def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path):
-    clean = {doc_id: prose(doc_id, 200, 300) for doc_id in range(100)}
-    junk = {100: "too short", 101: "again and again " * 50, 102: prose(7, 200, 300).replace(" ", " | ")}
+def test_each_stage_removes_its_own_cases_and_the_sequences_hold_the_rest(spark, tmp_path, monkeypatch):
+    def watched(stage):
+        def run(session, docs, input_dir):
+            assert docs.columns == table.columns
+            seen.append(bag(docs, "doc_id", "text"))
+            return stage(session, docs, input_dir)
+
+        return run
+
+    clean = {doc_id: prose(doc_id, 200) for doc_id in range(100)}
+    junk = {100: "too short", 101: "again and again " * 50, 102: prose(7, 200).replace(" ", " | ")}
     copies = {110: clean[1], 111: edited(clean[2], 0, 2)}
-    odd = [(doc_id, text and prose(len(text), 100, 300), None) for doc_id, text in ODD_ROWS]
     rows = [(doc_id, text, f"source {doc_id % 3}") for doc_id, text in (clean | junk | copies).items()]
+    table, seen = documents(spark, rows + ODD_ROWS, "source"), []
+    table.write.parquet(f"{tmp_path}/documents.parquet")
     spark.range(60).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
+    sequences = corpus_pipeline.run(spark, str(tmp_path)).collect()
 
-    tables = [documents(spark, rows + odd, "source")]
-    for _, stage in corpus_pipeline.STAGES:
-        tables.append(materialize(stage(spark, tables[-1], str(tmp_path))))
-    assert all(table.columns == tables[0].columns for table in tables[:-1])
-    ordinary = (table.where("doc_id BETWEEN 0 AND 999") for table in tables)
-    given, good, distinct, unlike, mixed, packed = (bag(table, "doc_id") for table in ordinary)
-    assert set(given - good) == {(100,), (101,), (102,)}
-    assert set(good - distinct) == {(1,)}
-    assert set(distinct - unlike) == {(111,)}
+    given, good, distinct, unlike, mixed = seen
+    assert {doc_id for doc_id, _ in given - good} == {100, 101, 102, 9001, 9002, 9003, 9004, None}
+    assert set(good - distinct) == {(1, clean[1]), (9006, prose(902, 80)), (None, prose(903, 80))}
+    assert set(distinct - unlike) == {(111, copies[111])}
     assert set(mixed) <= set(unlike) and set(mixed.values()) == {1, 2}
-    assert packed == mixed
+
+    encode, expected = Tokenizer.from_file(tokenizer_file()).encode, Counter()
+    for (doc_id, text), drawn in mixed.items():
+        pieces = batched([*encode(text, add_special_tokens=False).ids, queries.END_ID], queries.SEQUENCE_TOKENS)
+        for (number, ids), copy in product(enumerate(pieces), range(drawn)):
+            expected[doc_id, copy, number, np.array(ids, TOKEN).tobytes()] += 1
+    assert Counter(piece for sequence in sequences for piece in unpacked(sequence)) == expected
+    assert all(len({ids for *_, ids in unpacked(sequence)}) == len(sequence.lengths) for sequence in sequences)
 
 
 def test_empty_tables_give_no_rows(spark, data_dir, tmp_path):

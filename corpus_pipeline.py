@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences: filter, remove copies and near copies, mix, and pack."""
+"""From raw documents to packed training sequences: filter, remove copies and near copies, mix, and pack.
+
+Every stage reads whole texts of any length and gives no rows for no rows. All but the last keep every column of their
+input, whatever its name.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,34 +10,50 @@ from linefill.llm.documents import keep_documents, read_table
 from linefill.llm.exact_dedup import exact_duplicates
 from linefill.llm.minmax_hash import near_duplicates
 from linefill.llm.quality import filter_quality
-from linefill.llm.queries import packed_pieces, source_mix, trusted_ratios
+from linefill.llm.queries import source_mix, training_sequences, trusted_ratios
 from linefill.llm.steps import stores_result
 from linefill.storage.scratch import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the base rules and resemble the trusted ones."""
+    """The documents that pass the base rules and resemble the trusted ones.
+
+    Null and empty texts go. Each row is judged by its text alone, so null ids and repeated rows pass through.
+    """
     return filter_quality(docs, trusted_ratios(docs, sf_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of equal texts, the document with the largest id."""
+    """Of each group of equal texts, the document with the largest id.
+
+    Null and empty texts are one group. A null id stays only where no copy has an id, and of repeated rows one stays.
+    """
     return keep_documents(docs, exact_duplicates(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar texts, the document with the smallest id."""
+    """Of each group of similar texts, the document with the smallest id.
+
+    A text that is null or has no word is like no other, and stays. A null id ranks last. Of repeated rows one stays.
+    """
     return keep_documents(docs, near_duplicates(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix draws it: not at all, once, or twice under the same id."""
+    """Each document as often as the mix draws it: not at all, once, or twice under the same id.
+
+    Null is a source like any other, and a null or empty text weighs nothing. Repeated rows are drawn equally often.
+    """
     return source_mix(docs).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every row in the training sequences."""
-    return packed_pieces(docs)
+    """The training sequences: their token ids, and which piece of which copy of which document lies where.
+
+    Repeated rows are numbered as copies and packed apart. A null or empty text is the end id alone, a text longer than
+    a sequence is cut, and null ids pass through.
+    """
+    return training_sequences(docs)
 
 
 STAGES = [

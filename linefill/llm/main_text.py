@@ -67,5 +67,5 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
 def main_texts(pages: Sequence[str], model: TreeModel) -> list[str]:
     """The main text of each of some pages."""
     trees = [page_tree.parse(html) for html in pages]
-    is_content = iter((model.content_marginals(list(map(vertices, trees))) > 0.5).tolist())
+    is_content = iter(model.predict(list(map(vertices, trees))).tolist())
     return [page_tree.joined_text(nodes, is_content) for nodes in trees]

@@ -74,8 +74,9 @@ class _Site:
         tag = self._pick(*self._family.story_tags)
         before = self._some(2, self._menu, self._masthead, self._advert, self._notice, self._box, self._form)
         after = self._some(3, self._footer, self._footer, self._menu, self._advert, self._notice, self._box, self._form)
-        if self._chance(0.03):
-            return _element("body", self._menu() + self._footer(marked=True), _YES)
+        if self._chance(0.06):
+            without_story = self._menu() + self._some(1, self._advert) + self._footer(marked=True)
+            return _element("body", self._pick(without_story, self._text(200)), _YES)
         # Only where a tag says which part is the story can it be told from other text however short it is.
         is_landmark = tag not in ("", "div", "section", "td")
         self._is_terse = is_landmark and self._chance(0.2)
@@ -112,6 +113,10 @@ class _Site:
             body = _element("div" + self._misleading_name("box"), self._paragraph(150, 30) + body)
         if self._chance(0.15):
             body = _element("div", body)
+        elif self._chance(0.05):
+            # As where end tags were forgotten.
+            for _ in range(self._pick(2, 5, 12)):
+                body = _element("div", self._pick(self._paragraph, self._text)(90, 20) + body)
         body += self._some(1, str, lambda: self._footer(marked=True)) + self._some(1, str, self._comments)
 
         headline = _element(self._pick("h1", "h1", "h1", "h2") + self._subject_name(), self._text(12))

@@ -87,6 +87,18 @@ class TreeModel:
         forest = Forest(trees, self.numbers)
         return edge_marginals(forest, self.potentials(forest)[0])[..., 1].sum(axis=1)
 
+    def predict(self, trees: Sequence[Tree]) -> np.ndarray:
+        """Whether each node is content: from the roots down, the state with the greater marginal beside its parent's.
+
+        A node's own marginal would fade with its depth, and lose the end of a page whose tags are never closed.
+        """
+        forest = Forest(trees, self.numbers)
+        marginals = edge_marginals(forest, self.potentials(forest)[0])
+        states = marginals[:, 1].argmax(axis=1)
+        for level in forest.levels:
+            states[level] = marginals[level, states[forest.parents[level]]].argmax(axis=1)
+        return states == 1
+
     def potentials(self, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         """The log potentials, and the network's hidden layer."""
         from_words = np.add.reduceat(self.of_words[forest.words], np.cumsum(forest.word_counts) - forest.word_counts)
@@ -112,7 +124,7 @@ class TreeModel:
         return [by_words, forest.measures.T @ by_hidden, hidden.T @ by_outputs, by_outputs.sum(axis=0)]
 
 
-def fit(trees: Sequence[Tree], labels: Sequence[Sequence[bool]], steps: int = 900, penalty: float = 0.03) -> TreeModel:
+def fit(trees: Sequence[Tree], labels: Sequence[Sequence[bool]], steps: int = 1500, penalty: float = 0.02) -> TreeModel:
     """The model under which the ``labels`` are likeliest, less ``penalty`` times half the squares of its weights."""
     seen = Counter(word for tree in trees for word in set().union(*(vertex.words for vertex in tree)))
     common = sorted(word for word, count in seen.items() if count >= min(LEAST_TREES_PER_WORD, len(trees)))

@@ -52,6 +52,7 @@ CASES = {
     "no markup": (ONE, ONE),
     "nothing but furniture": (f"<nav>{MENU}</nav><footer>{OTHER}</footer>", ""),
     "deep and unclosed": ("<article>" + "<div><b>" * 3000 + "deep" + "</b></i>" * 3000, "deep"),
+    "text at every depth": ("<article>" + f"<div>{TWO}" * 500, " ".join([TWO] * 500)),
     "named inline elements": ('<article><p>un<i class="x">like</i>ly <a id="y">and</a> so', "unlikely and so"),
     # Names that mislead.
     "sections named after their subjects": (
@@ -119,13 +120,13 @@ def share_extracted_exactly(unseen, model):
 
 
 def test_held_out_layouts_are_extracted_exactly(model):
-    assert share_extracted_exactly(layout_pages(300, seed=1), model) >= 0.95
+    assert share_extracted_exactly(layout_pages(1000, seed=1), model) >= 0.95
 
 
 @pytest.mark.parametrize("family", ["blog", "named blocks"])
 def test_a_family_of_layouts_left_out_of_training_is_mostly_extracted_exactly(family):
     without = train(layout_pages(LAYOUT_PAGES, families=FAMILIES.keys() - {family}))
-    assert share_extracted_exactly(layout_pages(300, 1, [family]), without) >= 0.85
+    assert share_extracted_exactly(layout_pages(300, 1, [family]), without) >= 0.9
 
 
 def test_labels_decide_what_is_learned(spark):

@@ -31,7 +31,9 @@ _MARKUP = {
     "comments": ((), "comment comment comments comments replies reply respond disqus kommentare comentarios"),
     "story": ((), "article content entry main post story text body inhalt beitrag contenu contenido"),
 }
-_NEUTRAL = "area block box col container inner item list open outer panel row section site slot top wrap wrapper".split()
+_NEUTRAL = (
+    "area block box col container inner item list open outer panel row section site slot top wrap wrapper"
+).split()
 # Subjects that a section of an article may have, and so be named after.
 _SUBJECTS = "discussion related search side share social navigation menu method results history notes".split()
 

@@ -1,12 +1,15 @@
 WITH RECURSIVE
 vectors AS (
-    SELECT vec_id, label, [floor(4096 * entry::DOUBLE)::BIGINT FOR entry IN embedding] AS x, len(embedding) // 8 AS width
+    SELECT vec_id, label, [floor(4096 * entry::DOUBLE)::BIGINT FOR entry IN embedding] AS x,
+           len(embedding) // 8 AS width
     FROM embeddings
     WHERE len([entry FOR entry IN embedding IF isfinite(entry)]) = len(embedding)),
 parts AS (
-    SELECT vec_id, label, part, x[part * width + 1 : (part + 1) * width] AS point FROM vectors, range(8) AS numbers(part)),
+    SELECT vec_id, label, part, x[part * width + 1 : (part + 1) * width] AS point
+    FROM vectors, range(8) AS numbers(part)),
 codebooks(step, part, entry, centre) AS (
-    SELECT 0, part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry, point FROM parts QUALIFY entry < 16
+    SELECT 0, part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry, point
+    FROM parts QUALIFY entry < 16
     UNION ALL
     SELECT step + 1, part, entry, IF(points IS NULL, centre,
                [floor(list_sum([point[place] FOR point IN points]) / len(points))::BIGINT

@@ -1,6 +1,6 @@
 """Web map tiles: features cut along the squares of spherical Mercator, zoom by zoom.
 
-A corridor's piece in a tile is cut into the pieces of the four tiles below it, so no shape is ever tested against a tile
+A corridor's piece in a tile is cut into the pieces of the four tiles below it, so no shape is tested against a tile
 that its parent doesn't touch. Pieces are spread over the tasks afresh every few zooms, so one huge corridor is shared.
 """
 

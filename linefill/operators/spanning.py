@@ -1,6 +1,6 @@
 """Exact minimum spanning trees of groups of positions on the globe, without measuring all pairs of a large group.
 
-A group that fits in one *cell* is solved by one task. A larger one is split into ever smaller cubes, and each cell keeps
+One task solves a group that fits in one *cell*. A larger one is split into ever smaller cubes, and each cell keeps
 as *partners* only the cells that a link could reach. No link joins two cells if some other point is nearer to all of
 both than they are to each other. The trees of the pairs of partners hold every link of the whole tree, and few others.
 """

@@ -55,8 +55,8 @@ def layer_features(layers: DataFrame) -> DataFrame:
 
 def geometry_types(layers: DataFrame) -> DataFrame:
     """Per opened layer: whether it is readable, its count of features, and which geometry types they have."""
-    opened = layers.selectExpr("*", "features IS NOT NULL AS readable")
-    texts = opened.selectExpr("layer_id", "readable", "features_before", "posexplode_outer(features) AS (index, feature)")
+    opened = layers.selectExpr("layer_id", "features_before", "features", "features IS NOT NULL AS readable")
+    texts = opened.selectExpr("* EXCEPT (features)", "posexplode_outer(features) AS (index, feature)")
     return (
         _parsed(texts)
         .groupBy("layer_id", "readable", "geometry_type")

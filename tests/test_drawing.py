@@ -73,14 +73,16 @@ def test_corridors_have_their_exact_area_in_every_tile_that_they_touch(spark, fo
 def test_a_facility_on_a_border_lies_in_the_eastern_or_southern_tile_if_there_is_one(spark, folder):
     folder.layer(folder.line(), "facility", [point(0, 0), point(180, -90), point(-180, 90), point(181, 0)])
     pieces = maps.publish_map_tiles(spark, folder.save(), deepest_zoom=2).where("zoom = 2")
-    assert keyed(pieces, "feature_no", "tile_x", "tile_y", "area") == {1: (2, 2, None), 2: (3, 3, None), 3: (0, 0, None)}
+    places = keyed(pieces, "feature_no", "tile_x", "tile_y", "area")
+    assert places == {1: (2, 2, None), 2: (3, 3, None), 3: (0, 0, None)}
     assert json.loads(keyed(pieces, "feature_no", "geometry")[1]) == point(0, 0)
 
 
 def test_generated_layers_keep_their_facilities_and_their_area_at_every_zoom(spark, data_dir):
     input_dir = str(Path(data_dir).with_name("sf0.001"))
     pieces = maps.publish_map_tiles(spark, input_dir)
-    assert_as_defined(pieces.where("area IS NULL").drop("geometry_role", "area", "geometry"), "facility_tiles", input_dir)
+    facilities = pieces.where("area IS NULL").drop("geometry_role", "area", "geometry")
+    assert_as_defined(facilities, "facility_tiles", input_dir)
     areas = keyed(pieces.groupBy("zoom").sum("area"), "zoom", "`sum(area)` / pow(4, zoom)")
     assert areas == pytest.approx(dict.fromkeys(range(13), areas[0]))
 

@@ -79,7 +79,8 @@ def test_any_layer_gives_the_same_numbered_features_in_ranges(spark, in_ranges_o
     texts = [json.dumps(dict(draw.sample(list(members.items()), 4)), indent=draw.choice([None, 0])) for _ in range(24)]
     for text in texts[:20] * 5:
         at = draw.randrange(len(text))
-        texts.append(text[:at] + draw.choice(["", '"', "\\", "[", "}", ",{}"]) + draw.choice([text[at + 1 :]] * 4 + [""]))
+        rest = draw.choice([text[at + 1 :]] * 4 + [""])
+        texts.append(text[:at] + draw.choice(["", '"', "\\", "[", "}", ",{}"]) + rest)
     again = ['"features":null', '"features":[{"a":1},{"a":2},{"a":3}]', '"features":{}', '"type":null', '"crs":null']
     texts += [f"{texts[0][:-1]},{member}}}" for member in again]
     texts += [None, "", f"{texts[0]},{texts[0]}", f"[{texts[0]}]", texts[0].replace("features", "feat\\u0075res")]

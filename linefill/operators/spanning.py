@@ -26,7 +26,7 @@ def spanning_links(points: DataFrame, by: str, name: str, cell_points: int = CEL
     """Per group ``by``, the links of its tree: their ends ``first`` and ``second``, each a ``name`` and a position.
 
     Links rank by great-circle distance in whole metres, then by the smaller name, which is that of ``first``, then by
-    the greater. Names are distinct within a group. Any number of points may share a position.
+    the greater. Names are distinct within a group, and null is the smallest. Any number of points may share a position.
     """
     named = points.selectExpr(f"{by} AS tree", f"{name} AS name", *POSITION)
     named = named.withColumn("point", F.struct("name", *POSITION))

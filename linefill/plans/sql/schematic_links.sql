@@ -1,6 +1,6 @@
 -- Each feed's minimum spanning tree without the geometry text, grown from its first location by the lowest link out.
 WITH RECURSIVE places AS (
-    SELECT feed_id, key_point_standard AS name, radians(latitude) AS north, radians(longitude) AS east
+    SELECT feed_id, coalesce(key_point_standard, '') AS name, radians(latitude) AS north, radians(longitude) AS east
     FROM key_point_locations WHERE latitude <> 0 OR longitude <> 0
 ), links AS (
     SELECT a.feed_id, a.name AS from_key_point, b.name AS to_key_point,
@@ -16,7 +16,7 @@ WITH RECURSIVE places AS (
     QUALIFY row_number() OVER (
         PARTITION BY l.feed_id ORDER BY round(l.length_km * 1000), l.from_key_point, l.to_key_point) = 1
 )
-SELECT feed_id, from_key_point, to_key_point, pipeline_id, length_km,
+SELECT feed_id, nullif(from_key_point, '') AS from_key_point, to_key_point, pipeline_id, length_km,
        feed_id IN (SELECT feed_id FROM corridor_extents) AS has_corridor,
        'schematic' AS geometry_method, 'approximate' AS accuracy_class
 FROM grown JOIN line_terms USING (feed_id)

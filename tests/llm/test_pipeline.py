@@ -62,6 +62,19 @@ def test_each_stage_removes_its_own_cases_and_the_sequences_hold_the_rest(spark,
     assert all(len({ids for *_, ids in unpacked(sequence)}) == len(sequence.lengths) for sequence in sequences)
 
 
+def test_the_later_stages_take_odd_rows_that_the_first_would_have_dropped(spark):
+    docs, given = documents(spark, ODD_ROWS, "source"), Counter(ODD_ROWS)
+    with ThreadPoolExecutor(4) as pool:
+        *tables, sequences = pool.map(lambda stage: stage[1](spark, docs, "").collect(), corpus_pipeline.STAGES[1:])
+    distinct, unlike, mixed = (Counter((row.doc_id, row.text) for row in table) for table in tables)
+    copies = Counter([(9006, prose(902, 80)), (None, prose(903, 80))])
+    assert distinct == given - copies - Counter([(9001, None), (None, None)])
+    assert unlike == given - copies
+    assert given <= mixed <= given + given and mixed[9006, prose(902, 80)] % 2 == 0
+    firsts = (doc_id for sequence in sequences for doc_id, _, number, _ in unpacked(sequence) if number == 0)
+    assert Counter(firsts) == Counter(doc_id for doc_id, _ in ODD_ROWS)
+
+
 def test_empty_tables_give_no_rows(spark, data_dir, tmp_path):
     for name in ("documents", "labels", "pages", "embeddings"):
         pq.write_table(pq.read_schema(f"{data_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")

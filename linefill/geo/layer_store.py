@@ -14,15 +14,15 @@ from linefill.session import concurrently
 from linefill.sources.geojson import FEATURE_KEY, layer_features, one_per_layer, open_layers
 from linefill.storage.geoparquet import GeoParquetTable, well_known_binary
 from linefill.storage.outputs import Outputs
-from linefill.storage.partitioned import PartitionedExport
+from linefill.storage.partitioned import PartitionedExport, bucket_in_feed_block
 from linefill.storage.scratch import materialize
 from linefill.vocabulary import check_run_type
 
-# Features are partitioned into this many buckets of layers, and a changed layer rewrites only its own.
+# The layers of each block of feeds are partitioned into this many buckets, and a changed layer rewrites only its own.
 LAYER_BUCKETS = 16
 
 _PARTITION = ("layer_bucket",)
-_BUCKET = f"pmod(xxhash64(layer_id), {LAYER_BUCKETS}) AS layer_bucket"
+_BUCKET = f"{bucket_in_feed_block('layer_id', LAYER_BUCKETS)} AS layer_bucket"
 _RETRIEVAL = ["layer_id", "run_id"]
 _RUN = ("run_id", "run_type", "date_retrieved_utc")
 _LINEAGE = (*FEATURE_KEY, "feed_id", "pipeline_id", "provider AS source_name", *_RUN)
@@ -91,7 +91,9 @@ class LayerStore:
             valid = judged.where(f"problem IS NULL AND geometry_role = '{role}'")
             encoded = valid.withColumn("geometry", well_known_binary("polygons", F.lit(role == "facility")))
             tables[table] = encoded.selectExpr(*identity, "properties", "position_count", "geometry")
-        places = due.selectExpr("layer_id", _BUCKET)
+        # A layer that was once served for another feed has its old features in that feed's block.
+        retrievals = self.ledger.read().join(due, "layer_id", "left_semi")
+        places = materialize(retrievals.selectExpr("layer_id", _BUCKET).distinct())
         concurrently(due.sparkSession, *(partial(table.replace, rows, places) for table, rows in tables.items()))
         self.manifest.replace(layers.selectExpr(*_RETRIEVAL, "pipeline_id", "features IS NOT NULL AS readable"), {})
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,21 @@ from linefill.storage.scratch import hadoop_path, move, path_exists
 from linefill.storage.tables import FORMAT_OPTIONS, StoredTable
 
 _COMPLETE = "_SUCCESS"
+# Feeds whose ids differ only in so many low bits form a block.
+FEED_BLOCK_BITS = 10
+
+
+def bucket_in_feed_block(key: str, buckets: int) -> str:
+    """SQL for a partition value: every block of feeds has so many ``buckets`` of its own, and ``key`` picks one.
+
+    More feeds therefore make more buckets rather than larger ones, and no row ever has to change its bucket.
+    """
+    return f"shiftright(feed_id, {FEED_BLOCK_BITS}) * {buckets} + pmod(xxhash64({key}), {buckets})"
 
 
 @dataclass(frozen=True)
 class PartitionedExport:
-    """The folder ``path``, partitioned like its ``editions``. The partition values must be few, plain and never null.
+    """The folder ``path``, partitioned like its ``editions``. The partition values must be plain and never null.
 
     This is Spark's dynamic partition overwrite, except that nothing is deleted: new partitions are written among the
     ``editions`` and change places with the old ones. A plain reader never finds a row twice, and finds every row
@@ -38,19 +49,18 @@ class PartitionedExport:
     def replace(self, rows: DataFrame, keys: DataFrame) -> None:
         """Make ``rows`` the only rows of the ``keys``, and keep all others. A partition that stays equal isn't written.
 
-        If ``keys`` has the partition columns, old rows are looked for only there, and otherwise everywhere.
+        If ``keys`` has the leading partition columns, only those folders are listed and searched for old rows.
         """
         for unfinished in self.editions.loads():
             self._swap_in(unfinished)
         if not path_exists(rows.sparkSession, self.path):
             self._swap_in(self._write(rows))
             return
-        stored = searched = self._partitions_in(self.path)
-        if set(self.editions.partition_by) <= set(keys.columns):
-            searched = stored & self._partitions_of(keys)
+        searched = self._partitions_for(keys)
         old = balanced_join(self.read(rows.schema, searched), keys, [self.key], "left_semi")
         if changed := self._differing(old.select(rows.columns), rows):
-            kept = balanced_join(self.read(rows.schema, stored & changed), keys, [self.key], "left_anti")
+            stored = [name for name in changed if path_exists(rows.sparkSession, f"{self.path}/{name}")]
+            kept = balanced_join(self.read(rows.schema, stored), keys, [self.key], "left_anti")
             new = rows.where(self.editions.subfolder().isin(changed))
             self._swap_in(self._write(new.unionByName(kept)), changed)
 
@@ -80,11 +90,19 @@ class PartitionedExport:
         signed = old.selectExpr(*partition, f"-{fingerprint} AS term").union(new.selectExpr(*partition, fingerprint))
         return self._partitions_of(signed.groupBy(*partition).agg(F.expr("sum(term) AS rest")).where("rest != 0"))
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return {name for (name,) in rows.select(self.editions.subfolder()).distinct().collect()}
+    def _partitions_for(self, keys: DataFrame) -> set[str]:
+        """The stored partitions that agree with ``keys`` in the leading partition columns that it has."""
+        if not (depth := len(list(takewhile(keys.columns.__contains__, self.editions.partition_by)))):
+            return self._partitions_in(self.path)
+        parents = self._partitions_of(keys, depth)
+        return {name for parent in parents for name in self._partitions_in(f"{self.path}/{parent}", depth)}
+
+    def _partitions_of(self, rows: DataFrame, depth: int | None = None) -> set[str]:
+        return {name for (name,) in rows.select(self.editions.subfolder(depth)).distinct().collect()}
 
-    def _partitions_in(self, folder: str) -> set[str]:
+    def _partitions_in(self, folder: str, depth: int = 0) -> set[str]:
+        """The partitions below a folder that itself lies ``depth`` levels down in its table."""
         levels = [f"{name}=*" for name in self.editions.partition_by]
-        file_system, pattern = hadoop_path(self.editions.spark, "/".join([folder, *levels]))
+        file_system, pattern = hadoop_path(self.editions.spark, "/".join([folder, *levels[depth:]]))
         paths = (status.getPath().toString() for status in file_system.globStatus(pattern) or ())
         return {"/".join(path.split("/")[-len(levels) :]) for path in paths}

@@ -61,9 +61,9 @@ class StoredTable:
         """Where a load lies."""
         return f"{self.path}/load={load}"
 
-    def subfolder(self) -> Column:
-        """Where in a load a row lies, if its partition values are plain text or numbers."""
-        return F.concat_ws("/", *(F.expr(f"'{name}=' || {name}") for name in self.partition_by))
+    def subfolder(self, depth: int | None = None) -> Column:
+        """Where in a load a row lies, down to ``depth`` levels, if its partition values are plain text or numbers."""
+        return F.concat_ws("/", *(F.expr(f"'{name}=' || {name}") for name in self.partition_by[:depth]))
 
     def write(self, rows: DataFrame, load: int | None = None) -> None:
         """Store ``rows`` as a new load."""

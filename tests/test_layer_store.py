@@ -70,6 +70,19 @@ def test_a_layer_fetched_alone_rewrites_only_its_bucket(spark, folder, output_di
     assert sorted(pq.read_table(published)["run_id"].to_pylist()) == ["all"] * 47 + ["one"]
 
 
+def test_a_layer_that_goes_to_a_distant_feed_leaves_nothing_in_its_old_bucket(spark, folder, output_dir):
+    def run(run_id, at):
+        refresh_layers(spark, folder.save(), output_dir, run_id, "forced", instant(at))
+        (feature,) = pq.read_table(f"{output_dir}/maps/facilities").to_pylist()
+        return feature
+
+    folder.layer(folder.line(), "facility", [point(1, 2)])
+    first = run("first", "2026-10-01")
+    folder.tables["geo_layers"][0]["feed_id"] = 50_000
+    second = run("second", "2026-11-01")
+    assert second["feed_id"] == 50_000 and second["layer_bucket"] != first["layer_bucket"]
+
+
 def test_an_unknown_run_type_is_refused(spark, folder, output_dir):
     with pytest.raises(ValueError, match="manual"):
         refresh_layers(spark, folder.save(), output_dir, run_type="manual")

@@ -1,6 +1,8 @@
 """The row tables of a stored ledger, laid out so that jobs on current data need not read the history.
 
-Rows are partitioned by the ``load`` that brought them and by whether their delivery was ``superseded`` even then.
+Rows are partitioned by the ``load`` that brought them and by whether their delivery was ``superseded`` even then; a
+workbook counts as that once it isn't among its feed's few newest.
+
 Beside each table lies the count of every delivery's rows in every partition. Jobs screen deliveries by those counts,
 and then open only the partitions of the deliveries that they chose. No result depends on where a row lies.
 """

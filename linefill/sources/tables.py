@@ -106,15 +106,20 @@ class Inputs:
         return "deliveries" not in self.substitutes
 
     def numbered(self, name: str, deliveries: DataFrame | None = None) -> DataFrame:
-        """A table of file rows with its position column named ``row_number``, as all results name it.
-
-        Given ``deliveries``, the scan of a stored ledger leaves out the partitions that hold none of their rows.
-        """
-        rows = self[name]
-        if deliveries is not None and self._counted_rows(name):
-            rows = self._scan(name).where(self._may_hold(name, deliveries)).drop(*PLACE)
+        """A table of file rows, ``pruned`` if there are ``deliveries``, with its position named ``row_number``."""
+        rows = self[name] if deliveries is None else self.pruned(name, deliveries)
         return rows.withColumnRenamed("row_no", "row_number")
 
+    def can_prune(self, name: str) -> bool:
+        """Whether a table of file rows is that of a stored ledger, which knows where each delivery lies."""
+        return self._counted_rows(name) is not None
+
+    def pruned(self, name: str, deliveries: DataFrame) -> DataFrame:
+        """A table of file rows, without the partitions that are known to hold none of the ``deliveries``."""
+        if not self.can_prune(name):
+            return self[name]
+        return self._scan(name).where(self._may_hold(name, deliveries)).drop(*PLACE)
+
     def row_counts(self, name: str) -> DataFrame:
         """The ``delivered_rows`` of each delivery in a table of file rows. A stored ledger reads no row for this."""
         counted = self._counted_rows(name)

@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from linefill.functions.dates import month_of_label, report_date, utc_date
 from linefill.functions.numbers import number
 from linefill.ledger import current
-from linefill.operators.keys import repeated_keys
+from linefill.operators.keys import repeated_keys, stack
 from linefill.operators.projection import with_columns_once
 from linefill.sources.tables import Inputs
 from linefill.storage.scratch import materialize
 from linefill.validation.result import Validation, row_digest, tally
 from linefill.validation.rules import Rule, is_filled, issue_list, only_where, optional_number
-from linefill.validation.workbooks import conclude, of_deliveries, screen_workbooks, sound_workbooks
+from linefill.validation.workbooks import (
+    conclude,
+    of_deliveries,
+    older_part,
+    recent_part,
+    screen_workbooks,
+    sound_workbooks,
+)
 from linefill.vocabulary import ANNUAL_SHEET_SUFFIX, PRODUCTION_COMPONENTS, PRODUCTION_MEASURES, PRODUCTION_SHEET
 
 SOURCE_COLUMNS = tuple(PRODUCTION_SHEET.headers)
@@ -68,8 +75,16 @@ def usable_deliveries(inputs: Inputs) -> DataFrame:
 
 
 def current_deliveries(inputs: Inputs) -> DataFrame:
-    """Each feed's latest screened delivery that isn't fatal."""
-    return materialize(current(screen_deliveries(inputs)))
+    """Each feed's latest screened delivery that isn't fatal.
+
+    Of a stored ledger, older workbooks are read only for the feeds whose recent ones are all fatal.
+    """
+    if not inputs.can_prune("production_rows"):
+        return materialize(current(screen_deliveries(inputs)))
+    screened = materialize(screen_deliveries(recent_part(inputs, "production")))
+    if (rest := older_part(inputs, "production", screened)) is not None:
+        screened = stack([screened, screen_deliveries(rest)])
+    return materialize(current(screened))
 
 
 def judge_rows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
@@ -77,8 +92,8 @@ def judge_rows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
 
     Of several rows that name one month the first stands, even if it fails another rule.
     """
-    rows = of_deliveries(inputs.numbered("production_rows"), deliveries).where(_any_filled(PRODUCTION_MEASURES))
-    dated = with_columns_once(rows, {"month": month_of_label("month_label")})
+    rows = of_deliveries(inputs.numbered("production_rows", deliveries), deliveries)
+    dated = with_columns_once(rows.where(_any_filled(PRODUCTION_MEASURES)), {"month": month_of_label("month_label")})
     key = ["delivery_id", "month"]
     values = with_columns_once(dated.join(repeated_keys(dated, key), key, "left"), _numbers())
     derived = {

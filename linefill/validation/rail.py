@@ -8,24 +8,27 @@ from pyspark.sql import functions as F
 from linefill.functions.dates import mentions_update_date, month_of_name, update_date, utc_date, utc_midnight
 from linefill.functions.numbers import number
 from linefill.functions.text import strip, tidy
-from linefill.ledger import DELIVERY_ORDER, deliveries_of_kind
 from linefill.operators.keys import repeated_keys, stack
 from linefill.operators.ordered import forward_fill
-from linefill.operators.skew import balanced_join
 from linefill.operators.slices import ROWS_PER_SLICE
 from linefill.sources.tables import Inputs
 from linefill.storage.scratch import materialize
 from linefill.validation.result import Validation, row_digest, tally
 from linefill.validation.rules import Rule, is_filled
-from linefill.validation.workbooks import conclude, of_deliveries, screen_workbooks, sound_workbooks
+from linefill.validation.workbooks import (
+    conclude,
+    of_deliveries,
+    older_part,
+    recent_part,
+    screen_workbooks,
+    sound_workbooks,
+)
 from linefill.vocabulary import RAIL_SHEET
 
 # An update label holds one of these phrases and stands in the first columns of the data sheet.
 UPDATE_PHRASES = ("last updated", "data current as of")
 LAST_LABEL_COLUMN = 8
 ASSUMED_LABEL = "ASSUMED: the workbook gives no usable update date, so the end of its latest month stands in"
-# So many of a feed's newest deliveries nearly always include its current one.
-RECENT_DELIVERIES = 4
 
 REPORT_DATE_RULE = Rule("report_date", "report_date", "passed_rows = 0 OR stated_day < latest_dated_month")
 ASSUMED_DATE_RULE = Rule("report_date_assumed", "report_date", "passed_rows > 0 AND assumed")
@@ -107,17 +110,8 @@ def validate_recent(inputs: Inputs) -> Validation:
 
     Each feed's newest deliveries are judged first, and its older ones only if all of those are fatal.
     """
-
-    def validate_only(deliveries: DataFrame) -> Validation:
-        rows = balanced_join(inputs["rail_rows"], deliveries, ["delivery_id"], "left_semi")
-        return validate(inputs.using(deliveries=deliveries, rail_rows=rows))
-
-    ledger = deliveries_of_kind(inputs, "rail")
-    age = F.row_number().over(Window.partitionBy("feed_id").orderBy(*map(F.desc, DELIVERY_ORDER)))
-    newest = validate_only(materialize(ledger.withColumn("age", age).where(f"age <= {RECENT_DELIVERIES}")))
-    unserved = newest.verdicts.where("fatal").groupBy("feed_id").count().where(f"count = {RECENT_DELIVERIES}")
-    if unserved.isEmpty():
+    newest = validate(recent_part(inputs, "rail"))
+    if (rest := older_part(inputs, "rail", newest.verdicts)) is None:
         return newest
-    rest = ledger.join(unserved, "feed_id", "left_semi").join(newest.verdicts, "delivery_id", "left_anti")
-    older = validate_only(materialize(rest))
+    older = validate(rest)
     return replace(newest, rows=stack([newest.rows, older.rows]), verdicts=stack([newest.verdicts, older.verdicts]))

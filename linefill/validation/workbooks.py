@@ -1,18 +1,43 @@
-"""The structure checks that production and rail workbooks share."""
+"""What production and rail workbooks share: structure checks, and the search for each feed's current delivery."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linefill.functions.dates import utc_date
 from linefill.functions.headers import header_names
-from linefill.ledger import deliveries_of_kind
+from linefill.ledger import DELIVERY_ORDER, deliveries_of_kind
+from linefill.operators.skew import balanced_join
 from linefill.sources.tables import Inputs
+from linefill.storage.scratch import materialize
 from linefill.validation.rules import Rule, issue_list, only_where, sql_list, structure_errors
 from linefill.vocabulary import SheetLayout
 
+# So many of a feed's newest workbooks nearly always include its current one.
+RECENT_DELIVERIES = 4
+
 _IS_SOUND = "structure_errors = ''"
 
 
+def recent_workbooks(inputs: Inputs, kind: str) -> DataFrame:
+    """The ledger entries of each ``production`` or ``rail`` feed's newest deliveries."""
+    age = F.row_number().over(Window.partitionBy("feed_id").orderBy(*map(F.desc, DELIVERY_ORDER)))
+    return deliveries_of_kind(inputs, kind).withColumn("age", age).where(f"age <= {RECENT_DELIVERIES}").drop("age")
+
+
+def recent_part(inputs: Inputs, kind: str) -> Inputs:
+    """The inputs with only the ``recent_workbooks``. Whether one is fatal depends on its content, so these come first."""
+    return _part(inputs, kind, recent_workbooks(inputs, kind))
+
+
+def older_part(inputs: Inputs, kind: str, recent_verdicts: DataFrame) -> Inputs | None:
+    """The inputs with only the older workbooks of the feeds whose recent ones are all fatal; None without such feeds."""
+    unserved = recent_verdicts.where("fatal").groupBy("feed_id").count().where(f"count = {RECENT_DELIVERIES}")
+    if unserved.isEmpty():
+        return None
+    own = inputs["deliveries"].join(unserved, "feed_id", "left_semi")
+    return _part(inputs, kind, own.join(recent_verdicts, "delivery_id", "left_anti"))
+
+
 def of_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The sheet rows that belong to the given deliveries, each with its feed and its day of retrieval."""
     entries = deliveries.select("delivery_id", "feed_id", utc_date("retrieved_at").alias("retrieved_on"))
@@ -40,6 +65,12 @@ def conclude(screened: DataFrame, error: Rule, warning: Rule | None = None) -> D
     return screened.withColumns(issues).selectExpr("*", "errors != '' AS fatal")
 
 
+def _part(inputs: Inputs, kind: str, deliveries: DataFrame) -> Inputs:
+    name, deliveries = f"{kind}_rows", materialize(deliveries)
+    rows = balanced_join(inputs.pruned(name, deliveries), deliveries, ["delivery_id"], "left_semi")
+    return inputs.using(deliveries=deliveries, sheet_cells=inputs.pruned("sheet_cells", deliveries), **{name: rows})
+
+
 def _with_structure_errors(inputs: Inputs, layout: SheetLayout) -> DataFrame:
     required = f"array{sql_list(layout.headers.values())}"
     absent = f"array_except({required}, names)"

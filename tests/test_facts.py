@@ -9,7 +9,7 @@ from linefill.facts.staged import StagedFiles
 from linefill.facts.workbooks import BITUMEN_AS_HEAVY
 from linefill.plans import publishing
 from linefill.storage.outputs import Outputs
-from linefill.validation.rail import RECENT_DELIVERIES
+from linefill.validation.workbooks import RECENT_DELIVERIES
 from tests.building import ANNUAL_SHEET, InputFolder, flow_row, helper_row, instant, rail_row
 from tests.comparing import assert_same_rows, csv_rows, keyed, tuples
 

@@ -1,14 +1,18 @@
 """Jobs on a stored ledger cost what its current and its changed deliveries cost, however long its history."""
 
+from pathlib import Path
 from random import Random
 
-from linefill.facts.published import ValidatedSources, current_capacity, current_flow
+import pyarrow.parquet as pq
+
+from linefill.facts.published import ValidatedSources, current_capacity, current_flow, current_production, current_rail
 from linefill.plans.ingestion import ingest_landed_files, store_ledger
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.validation.records import ValidationRecords
+from linefill.validation.workbooks import RECENT_DELIVERIES
 from linefill.vocabulary import RAIL_SHEET
-from tests.building import InputFolder, csv_bytes, flow_row, rail_row
+from tests.building import ANNUAL_SHEET, InputFolder, csv_bytes, flow_row, production_row, rail_row
 from tests.comparing import assert_as_defined, csv_rows, keyed, tuples
 
 
@@ -44,6 +48,44 @@ def test_the_facts_of_a_stored_ledger_are_those_of_its_source(spark, data_dir, o
     ledger = Inputs(spark, f"{output_dir}/ledger")
     assert_as_defined(current_flow(ledger), "unstamped_flow_monthly", data_dir)
     assert_as_defined(current_capacity(ledger), "unstamped_capacity_monthly", data_dir)
+    assert_as_defined(current_production(ledger), "unstamped_production_monthly", data_dir)
+    assert_as_defined(current_rail(ledger), "unstamped_rail_exports_monthly", data_dir)
+
+
+def deliver_workbooks(folder, feeds, day, report_date="2026-09-01"):
+    production = folder.deliver(feeds[0], [production_row()], f"2026-09-{day:02}")
+    rail = folder.deliver(feeds[1], [rail_row("2025", "May", f"{day}")], f"2026-09-{day:02}")
+    folder.cell(production, ANNUAL_SHEET, report_date)
+    folder.cell(rail, RAIL_SHEET.sheet, f"Last updated {report_date}")
+    return [{production}, {rail}]
+
+
+def published_workbooks(spark, output_dir):
+    ledger = Inputs(spark, f"{output_dir}/ledger")
+    return [{row.delivery_id for row in facts(ledger).collect()} for facts in (current_production, current_rail)]
+
+
+def test_current_workbook_facts_open_no_file_of_old_workbooks(spark, folder, output_dir):
+    feeds = folder.feed("production"), folder.feed("rail")
+    history = [deliver_workbooks(folder, feeds, day) for day in range(1, 21)]
+    store_ledger(spark, folder.save(), output_dir)
+    (first_recent,), _ = history[-RECENT_DELIVERIES]
+    files = Path(output_dir, "ledger").glob("*.parquet/load=*/superseded=*/*.parquet")
+    old = [file for file in files if max(pq.read_table(file)["delivery_id"].to_pylist()) < first_recent]
+    assert sum(pq.read_metadata(file).num_rows for file in old) == 4 * (len(history) - RECENT_DELIVERIES)
+    for file in old:
+        # Damaged on purpose, so that any scan of it fails.
+        file.write_bytes(b"not Parquet")
+    assert published_workbooks(spark, output_dir) == history[-1]
+
+
+def test_a_feed_whose_recent_workbooks_are_all_fatal_falls_back_to_an_old_one(spark, folder, output_dir):
+    feeds = folder.feed("production"), folder.feed("rail")
+    _, last_good = (deliver_workbooks(folder, feeds, day) for day in (1, 2))
+    for day in range(3, 4 + RECENT_DELIVERIES):
+        deliver_workbooks(folder, feeds, day, report_date="2020-01-01")
+    store_ledger(spark, folder.save(), output_dir)
+    assert published_workbooks(spark, output_dir) == last_good
 
 
 def test_a_second_ingestion_judges_only_what_changed_and_equals_a_fresh_one(spark, folder, tmp_path, monkeypatch):

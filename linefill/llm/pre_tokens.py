@@ -13,12 +13,18 @@ from tokenizers.pre_tokenizers import PreTokenizer
 
 # Stands for any added token, such as a mark for the end of a text. No other pre-token is empty.
 ADDED_TOKEN = ""
+# A ``SpaceSplitter`` puts this before the first pre-token of a text. All its others begin with a space.
+TEXT_START = "^"
+# How sentencepiece writes a space.
+SPACE_SIGN = "\N{LOWER ONE EIGHTH BLOCK}"
+_WORD_END = re.compile(rf"(?<=[^\s{SPACE_SIGN}])(?= )")
 
 # The letters of Latin-1, which every version of Unicode treats alike, and the marks that commonly follow a word.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = ".,;:!?)"
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]*+)([{_MARKS}]*+)")
-_PROBE = f" One's  two,\nTHREE\t45\v6\f7\r\n\N{COMBINING ACUTE ACCENT}e {_LETTERS}{_MARKS} "
+# A shorter way to a tokenizer's result is taken only if it gives the same on this text.
+PROBE = f" One's  two,\nTHREE\t45\v6\f7\r\n\N{COMBINING ACUTE ACCENT}e {_LETTERS}{_MARKS} "
 
 
 @dataclass(frozen=True)
@@ -30,6 +36,27 @@ class Frequencies:
     which: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def of(cls, pre_tokens: pa.Array, rows: pa.Array, which: pa.Array) -> "Frequencies":
+        """Count occurrences, each given by its text in ``rows`` and by ``which`` of the ``pre_tokens`` it is."""
+        pairs, counts = np.unique(rows.to_numpy() << 32 | which.to_numpy(), return_counts=True)
+        return cls(pre_tokens, pairs >> 32, pairs & 0xFFFFFFFF, counts)
+
+
+class SpaceSplitter:
+    """For tokenizers that keep white space and join it to the next word: cuts wherever a space follows a word."""
+
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text, each with the white space before it."""
+        first, *others = _WORD_END.split(text)
+        return [TEXT_START + first, *others]
+
+    def frequencies(self, texts: pa.Array) -> Frequencies:
+        """The pre-tokens of never-null texts, counted per text."""
+        parts = pa.array((self.split(text.as_py()) for text in texts), pa.list_(pa.string()), size=len(texts))
+        numbered = parts.flatten().dictionary_encode()
+        return Frequencies.of(numbered.dictionary, pc.list_parent_indices(parts), numbered.indices)
+
 
 @dataclass(frozen=True)
 class Splitter:
@@ -56,7 +83,7 @@ class Splitter:
         pattern = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         whole = cls(pattern, tokenizer.normalizer, tokenizer.pre_tokenizer)
         by_word = replace(whole, spelling={ord(sign): "".join(whole.split(sign)) for sign in _LETTERS + _MARKS})
-        agrees = [part for word in _PROBE.split() for part in by_word._split_word(word)] == whole.split(_PROBE)
+        agrees = [part for word in PROBE.split() for part in by_word._split_word(word)] == whole.split(PROBE)
         return by_word if agrees else whole
 
     def split(self, text: str) -> list[str]:
@@ -76,9 +103,8 @@ class Splitter:
         parts = pa.array(map(split, numbered.dictionary.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
         distinct = parts.flatten().dictionary_encode()
         in_order = pa.ListArray.from_arrays(parts.offsets, distinct.indices).take(numbered.indices)
-        rows = pc.list_parent_indices(words).take(pc.list_parent_indices(in_order)).to_numpy()
-        pairs, counts = np.unique(rows << 32 | in_order.flatten().to_numpy(), return_counts=True)
-        return Frequencies(distinct.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, counts)
+        rows = pc.list_parent_indices(words).take(pc.list_parent_indices(in_order))
+        return Frequencies.of(distinct.dictionary, rows, in_order.flatten())
 
     def _split_word(self, word: str) -> list[str]:
         if plain := _PLAIN_WORD.fullmatch(word):

@@ -14,11 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from linefill.llm.documents import whole_text
-from linefill.llm.pre_tokens import ADDED_TOKEN, Splitter
+from linefill.llm.pre_tokens import SpaceSplitter, Splitter
 from linefill.llm.steps import small_batches, stores_result
+from linefill.llm.vocabularies import BYTE_BPE_PATTERN, Vocabulary
 from linefill.storage.scratch import materialize
 
 # The most of the lexicon that is collected and broadcast. It changes no count.
@@ -27,19 +27,22 @@ _ENTRY_BYTES = "(octet_length(pre_token) + 8)"
 
 
 @stores_result
-def count_tokens(docs: DataFrame, tokenizer_file: str, common_bytes: int = COMMON_BYTES) -> DataFrame:
-    """Count the tokens that the ``tokenizers`` file gives each whole text, without special tokens, cuts or padding.
+def count_tokens(
+    docs: DataFrame, tokenizer_file: str, common_bytes: int = COMMON_BYTES, pattern: str = BYTE_BPE_PATTERN
+) -> DataFrame:
+    """Count the tokens that a tokenizer gives each whole text, without special tokens, cuts or padding.
 
     Reads ``doc_id`` and ``text`` and no other column. Returns for every row ``doc_id``, ``n_bytes`` in UTF-8 and
-    ``n_tokens``. The string of an added token inside a text is one token. Only this process opens ``tokenizer_file``.
+    ``n_tokens``. Only this process opens ``tokenizer_file``, which is one of tokenizers, sentencepiece or, with its
+    split ``pattern``, tiktoken. In the first, the string of an added token inside a text is one token.
 
     A null text is empty and has no tokens. Rows with null or repeated ids are each counted by their own text. A text of
     any length is counted whole, but must fit in the memory of a task. No rows give no rows.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    lexicon = materialize(piece_lexicon(docs, tokenizer))
+    vocabulary = Vocabulary.open(tokenizer_file, pattern)
+    lexicon = materialize(piece_lexicon(docs, vocabulary))
     is_common = _is_common(lexicon, common_bytes)
-    partial = _with_common_counted(docs, Splitter.of(tokenizer), lexicon.where(is_common))
+    partial = _with_common_counted(docs, vocabulary.splitter, lexicon.where(is_common))
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
     # Spark can't tell how many rows the lists hold, so it mustn't take either side for small and broadcast it.
     rare = (
@@ -52,9 +55,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, common_bytes: int = COMMO
     return counted.selectExpr("doc_id", "n_bytes", "common_tokens + coalesce(rare_tokens, 0) AS n_tokens")
 
 
-def piece_lexicon(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def piece_lexicon(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct ``pre_token`` of the texts, with its ``occurrences`` and its number of ``pieces``."""
-    splitter, model = Splitter.of(tokenizer), docs.sparkSession.sparkContext.broadcast(tokenizer.model)
+    splitter, pieces_of = vocabulary.splitter, docs.sparkSession.sparkContext.broadcast(vocabulary.pieces)
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -63,10 +66,8 @@ def piece_lexicon(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             yield pa.record_batch({"pre_token": found.pre_tokens, "occurrences": occurrences})
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces_of = model.value.tokenize
         for batch in batches:
-            pre_tokens = batch["pre_token"].to_numpy(zero_copy_only=False)
-            pieces = [1 if pre_token == ADDED_TOKEN else len(pieces_of(pre_token)) for pre_token in pre_tokens]
+            pieces = map(pieces_of.value, batch["pre_token"].to_numpy(zero_copy_only=False))
             yield batch.append_column("pieces", pa.array(pieces, pa.int32()))
 
     return (
@@ -87,7 +88,7 @@ def _is_common(lexicon: DataFrame, common_bytes: int) -> str:
     return f"occurrences > 1 AND {worth} >= {fitting[-1]}" if fitting else "false"
 
 
-def _with_common_counted(docs: DataFrame, splitter: Splitter, common: DataFrame) -> DataFrame:
+def _with_common_counted(docs: DataFrame, splitter: Splitter | SpaceSplitter, common: DataFrame) -> DataFrame:
     """Per document, the tokens of its ``common`` pre-tokens, and the ``frequency`` of each ``rare`` one."""
     shared = docs.sparkSession.sparkContext.broadcast(common.select("pre_token", "pieces").toArrow())
 

@@ -1,49 +1,75 @@
 """Token counts against the tokenizer run on whole texts."""
 
+import base64
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import AddedToken, Tokenizer
 
 from linefill.llm import queries
 from linefill.llm.pre_tokens import ADDED_TOKEN, Splitter
 from linefill.llm.token_counts import count_tokens, piece_lexicon
+from linefill.llm.vocabularies import BYTE_BPE_PATTERN, Vocabulary
 from tests.comparing import keyed
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stored, tokenizer_file
 
-NAMES = [queries.TOKENIZER, "byte_bpe_50k.json"]
+NAMES = [
+    queries.TOKENIZER,
+    "byte_bpe_50k.json",
+    "piece_bpe_32k.model",
+    "byte_bpe_50k.tiktoken",
+    "byte_bpe_multi_50k.tiktoken",
+]
 AWKWARD = "It's\x1cA\x85b c ́é ΟΔΟΣ 12<|endoftext|>x <|ENDOFTEXT|> 'll é. ǅ, ÿ!'s <|startoftext|><|endoftext|>"
+SIGNS = "aZ's.,!#0 \n\véÀßİ́▁^"
+
+
+def whole_text_encoder(path):
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode
+    if path.endswith(".tiktoken"):
+        lines = map(bytes.split, Path(path).read_bytes().splitlines())
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
+        return Encoding("whole", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: tokenizer.encode(text, add_special_tokens=False)
 
 
 def by_whole_texts(rows, path):
-    encode = Tokenizer.from_file(path).encode
-    texts = ((doc_id, text or "") for doc_id, text in rows)
-    return Counter((doc_id, len(text.encode()), len(encode(text, add_special_tokens=False))) for doc_id, text in texts)
+    encode, texts = whole_text_encoder(path), ((doc_id, text or "") for doc_id, text in rows)
+    return Counter((doc_id, len(text.encode()), len(encode(text))) for doc_id, text in texts)
 
 
 @pytest.fixture(scope="module", params=NAMES)
-def tokenizer_and_splitter(request):
-    tokenizer = Tokenizer.from_file(tokenizer_file(request.param))
-    splitter = Splitter.of(tokenizer)
-    assert bool(splitter.spelling) == (request.param == queries.TOKENIZER)
-    return tokenizer, splitter
+def encoder_and_vocabulary(request):
+    return whole_text_encoder(tokenizer_file(request.param)), Vocabulary.open(tokenizer_file(request.param))
 
 
-@given(st.lists(st.text(st.sampled_from("aZ's.,!#0 \n\véÀßİ́") | st.characters(codec="utf-8")), min_size=1))
-@example([AWKWARD, "", " "])
+@given(st.lists(st.text(st.sampled_from(SIGNS) | st.characters(codec="utf-8")), min_size=1))
+@example([AWKWARD, "", " ", "^ ^", "a ", "  a   b \n c\xa0 \xa0 d▁ e ▁f <s> </s>" + " " * 40])
 @settings(deadline=None, database=None, max_examples=400)
-def test_the_pieces_of_the_pre_tokens_add_up_to_the_tokens(tokenizer_and_splitter, texts):
-    tokenizer, splitter = tokenizer_and_splitter
-    found, totals = splitter.frequencies(pa.array(["cut off", *texts])[1:]), [0] * len(texts)
+def test_the_pieces_of_the_pre_tokens_add_up_to_the_tokens(encoder_and_vocabulary, texts):
+    encode, vocabulary = encoder_and_vocabulary
+    found, totals = vocabulary.splitter.frequencies(pa.array(["cut off", *texts])[1:]), [0] * len(texts)
     for row, pre_token, count in zip(found.rows, found.pre_tokens.take(found.which).to_pylist(), found.counts):
-        totals[row] += count * (1 if pre_token == ADDED_TOKEN else len(tokenizer.model.tokenize(pre_token)))
-    assert totals == [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+        totals[row] += count * vocabulary.pieces(pre_token)
+    assert totals == [len(encode(text)) for text in texts]
+
 
+@pytest.mark.parametrize("name", NAMES[:2])
+def test_only_a_tokenizer_that_drops_white_space_is_split_word_by_word(name):
+    assert bool(Splitter.of(Tokenizer.from_file(tokenizer_file(name))).spelling) == (name == queries.TOKENIZER)
 
-@pytest.mark.parametrize(("name", "common_bytes"), [(NAMES[0], 0), (NAMES[0], 60), (NAMES[1], 1 << 20)])
+
+@pytest.mark.parametrize(
+    ("name", "common_bytes"), [(NAMES[0], 0), (NAMES[0], 60), (NAMES[1], 1 << 20), (NAMES[2], 60), (NAMES[3], 60)]
+)
 def test_odd_rows_are_counted_however_much_of_the_lexicon_is_broadcast(spark, name, common_bytes):
     copies = [(seed, "Over and over.") for seed in range(100, 200)]
     rows = [(-1, AWKWARD), (-2, "z" * 20_000), *((seed, prose(seed, seed)) for seed in range(50)), *copies, *ODD_ROWS]
@@ -53,7 +79,7 @@ def test_odd_rows_are_counted_however_much_of_the_lexicon_is_broadcast(spark, na
 
 def test_the_lexicon_holds_each_pre_token_once(spark):
     docs = documents(spark, [(1, "The the, THE zqxj."), (2, "the.<|endoftext|>"), (3, None)]).repartition(3)
-    lexicon = piece_lexicon(docs, Tokenizer.from_file(tokenizer_file()))
+    lexicon = piece_lexicon(docs, Vocabulary.open(tokenizer_file()))
     expected = {"the": (4, 1), ",": (1, 1), ".": (2, 1), "zqxj": (1, 3), ADDED_TOKEN: (1, 1)}
     assert keyed(lexicon, "pre_token", "occurrences", "pieces") == expected
 
@@ -65,6 +91,13 @@ def test_added_tokens_that_depend_on_their_surroundings_are_refused():
         Splitter.of(tokenizer)
 
 
+def test_pieces_that_span_words_are_refused(tmp_path):
+    pieces, path = [*(bytes([value]) for value in range(256)), b"x ", b"x y"], tmp_path / "phrases.tiktoken"
+    path.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(piece), rank) for rank, piece in enumerate(pieces)))
+    with pytest.raises(ValueError, match="span words"):
+        Vocabulary.open(str(path), pattern="(?s).+")
+
+
 def test_the_query_counts_every_document(spark, data_dir):
     expected = by_whole_texts(stored(data_dir, "documents", "doc_id", "text"), tokenizer_file())
     counted = queries.token_counts(spark, data_dir)

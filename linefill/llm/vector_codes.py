@@ -12,11 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefill.llm.orchard import Codebook, Matches
-from linefill.llm.vectors import GridVectors, as_lists, as_matrix, sum_over_batches
+from linefill.llm.vectors import GridVectors, as_lists, as_matrix, filled_up, on_grid, sum_over_batches
 
 MOST_ENTRIES = 256
 
@@ -28,6 +28,28 @@ class Quantizer:
     codebooks: np.ndarray
     scale: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Quantizer":
+        """The quantizer that ``save`` wrote."""
+        shape, components, scale = spark.read.parquet(path).first()
+        return cls(np.array(components, np.int64).reshape(shape), scale)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the quantizer as a Parquet table of one row, to a path that doesn't exist yet."""
+        row = (list(self.codebooks.shape), self.codebooks.ravel().tolist(), self.scale)
+        spark.createDataFrame([row], "shape array<int>, components array<long>, scale long").write.parquet(path)
+
+    def encode(self, embeddings: DataFrame, keep: Sequence[str] = ("vec_id",)) -> DataFrame:
+        """Code further embeddings as ``compress`` did, in one scan without a shuffle, so they may be a stream.
+
+        Odd rows are treated as there, except that a vector longer than those of the codebooks fails the job.
+        """
+        parts, entries, width = self.codebooks.shape
+        if not entries:
+            raise ValueError("The codebooks were trained on no vectors.")
+        vectors = on_grid(embeddings.select("embedding", F.struct(*keep).alias("kept")), self.scale, "kept")
+        return _flattened(_encoded(filled_up(vectors, parts * width), self.codebooks))
+
     def sha256(self) -> str:
         """A fingerprint that ties codes to their codebooks: that of all components in decimal, joined by commas."""
         return hashlib.sha256(",".join(map(str, self.codebooks.ravel().tolist())).encode()).hexdigest()

@@ -31,13 +31,24 @@ class GridVectors:
 
         The dimensions are filled up to a ``multiple`` of the given number.
         """
-        on_grid = f"int(floor(greatest(least({scale} * double(entry), {MOST_STEPS}D), -{MOST_STEPS}D)))"
-        usable = embeddings.where("forall(embedding, entry -> abs(entry) < double('inf'))")
-        rows = materialize(usable.selectExpr(*keep, f"transform(embedding, entry -> {on_grid}) AS x"))
+        rows = materialize(on_grid(embeddings, scale, *keep))
         shortest, longest = rows.selectExpr("min(size(x))", "max(size(x))").first()
         dimensions = -(-(longest or 1) // multiple) * multiple
-        filled = F.expr(f"concat(x, array_repeat(0, {dimensions} - size(x)))")
-        return cls(rows if shortest == dimensions else rows.withColumn("x", filled), dimensions)
+        return cls(rows if shortest == dimensions else filled_up(rows, dimensions), dimensions)
+
+
+def on_grid(embeddings: DataFrame, scale: int, *keep: str) -> DataFrame:
+    """The ``keep`` columns, and as ``x`` each usable ``embedding`` times ``scale``, rounded down."""
+    steps = f"int(floor(greatest(least({scale} * double(entry), {MOST_STEPS}D), -{MOST_STEPS}D)))"
+    usable = embeddings.where("forall(embedding, entry -> abs(entry) < double('inf'))")
+    return usable.selectExpr(*keep, f"transform(embedding, entry -> {steps}) AS x")
+
+
+def filled_up(rows: DataFrame, dimensions: int) -> DataFrame:
+    """The rows with ``x`` filled up with zeros to so many ``dimensions``. A longer vector fails the job."""
+    filled = F.expr(f"concat(x, array_repeat(0, {dimensions} - size(x)))")
+    too_long = F.raise_error(f"An embedding has more than {dimensions} dimensions.")
+    return rows.withColumn("x", F.when(F.size("x") > dimensions, too_long).otherwise(filled))
 
 
 def as_matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:

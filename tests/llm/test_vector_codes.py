@@ -4,10 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from linefill.llm import queries
 from linefill.llm.orchard import Codebook
-from linefill.llm.vector_codes import compress
+from linefill.llm.vector_codes import Quantizer, compress
 from tests.comparing import keyed
 from tests.llm.corpus import UNUSABLE_VECTORS, assert_as_defined, bag, embeddings
 
@@ -65,6 +66,24 @@ def test_short_and_huge_vectors_come_back_from_their_codes(spark):
     assert decoded == {1: [0.5, -0.25, 1, 0], 2: [2, 0, 0, 0], 3: [0] * 4, 4: [most, -most, 0, 0]} and most > 90_000
 
 
+def test_later_embeddings_are_coded_by_a_stored_quantizer(spark, tmp_path):
+    vectors = np.random.default_rng(0).integers(-4096, 4096, (300, 6))
+    vectors[-1, 2:] = 0
+    rows = list(enumerate((vectors / 4096).tolist()))
+    trained = compress(embeddings(spark, rows[:100]), parts=3, rounds=1).quantizer
+    trained.save(spark, f"{tmp_path}/quantizer")
+    quantizer = Quantizer.load(spark, f"{tmp_path}/quantizer")
+    assert quantizer.sha256() == trained.sha256()
+
+    later = embeddings(spark, [*rows[:-1], (299, rows[-1][1][:2]), *UNUSABLE_VECTORS])
+    squares = np.array(list(map(all_squares, np.split(vectors, 3, axis=1), trained.codebooks)))
+    codes, errors = map(bytes, squares.argmin(axis=2).T.tolist()), squares.min(axis=2).sum(axis=0)
+    assert bag(quantizer.encode(later)) == Counter(zip(range(300), codes, errors))
+    assert quantizer.encode(embeddings(spark, [])).isEmpty()
+    with pytest.raises(SparkRuntimeException, match="more than 6 dimensions"):
+        quantizer.encode(embeddings(spark, [(1, [0.5] * 7)])).collect()
+
+
 def test_null_labels_share_their_error(spark, tmp_path):
     vectors = np.random.default_rng(0).normal(size=(60, 8)).tolist()
     rows = [(vec_id, vector, vec_id % 3 or None) for vec_id, vector in enumerate(vectors)]

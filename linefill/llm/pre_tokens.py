@@ -22,7 +22,6 @@ _WORD_END = re.compile(rf"(?<=[^\s{SPACE_SIGN}])(?= )")
 # The letters of Latin-1, which every version of Unicode treats alike, and the marks that commonly follow a word.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _MARKS = ".,;:!?)"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]*+)([{_MARKS}]*+)")
 # A shorter way to a tokenizer's result is taken only if it gives the same on this text.
 PROBE = f" One's  two,\nTHREE\t45\v6\f7\r\n\N{COMBINING ACUTE ACCENT}e {_LETTERS}{_MARKS} "
 
@@ -63,7 +62,7 @@ class Splitter:
     """The steps of a tokenizer that come before its vocabulary.
 
     A tokenizer that drops white space and parts letters from marks also has a ``spelling`` of each plain character.
-    Texts are then split word by word, and only unusual words pass through the tokenizer's own, slower steps.
+    Plain words are then split all at once, and only unusual words pass through the tokenizer's own, slower steps.
     """
 
     added_tokens: re.Pattern
@@ -83,7 +82,7 @@ class Splitter:
         pattern = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         whole = cls(pattern, tokenizer.normalizer, tokenizer.pre_tokenizer)
         by_word = replace(whole, spelling={ord(sign): "".join(whole.split(sign)) for sign in _LETTERS + _MARKS})
-        agrees = [part for word in PROBE.split() for part in by_word._split_word(word)] == whole.split(PROBE)
+        agrees = by_word._split_words(pa.array(PROBE.split())).flatten().to_pylist() == whole.split(PROBE)
         return by_word if agrees else whole
 
     def split(self, text: str) -> list[str]:
@@ -96,17 +95,37 @@ class Splitter:
     def frequencies(self, texts: pa.Array) -> Frequencies:
         """The pre-tokens of never-null texts, counted per text. Each distinct word is split once."""
         if self.spelling:
-            words, split = pc.ascii_split_whitespace(texts), self._split_word
+            words, split = pc.ascii_split_whitespace(texts), self._split_words
         else:
-            words, split = pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts), self.split
+            words, split = pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts), self._split_each
         numbered = words.flatten().dictionary_encode()
-        parts = pa.array(map(split, numbered.dictionary.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
+        parts = split(numbered.dictionary)
         distinct = parts.flatten().dictionary_encode()
         in_order = pa.ListArray.from_arrays(parts.offsets, distinct.indices).take(numbered.indices)
         rows = pc.list_parent_indices(words).take(pc.list_parent_indices(in_order))
         return Frequencies.of(distinct.dictionary, rows, in_order.flatten())
 
-    def _split_word(self, word: str) -> list[str]:
-        if plain := _PLAIN_WORD.fullmatch(word):
-            return [part.translate(self.spelling) for part in plain.groups() if part]
-        return self.split(word)
+    def _split_each(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(self.split, texts.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
+
+    def _split_words(self, words: pa.Array) -> pa.ListArray:
+        """The pre-tokens of each word. A plain word is nothing but letters and then marks."""
+        stems, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+        stem_bytes, mark_bytes, word_bytes = (pc.binary_length(part).to_numpy() for part in (stems, marks, words))
+        is_plain = stem_bytes + mark_bytes == word_bytes
+        with_stem, with_marks = (np.flatnonzero(is_plain & (size > 0)) for size in (stem_bytes, mark_bytes))
+        unusual = np.flatnonzero(~is_plain)
+        others = self._split_each(words.take(unusual))
+        plain = pa.concat_arrays([stems.take(with_stem), marks.take(with_marks)])
+        parts = pa.concat_arrays([self._spelled(plain), others.flatten()])
+        owners = np.concatenate([with_stem, with_marks, unusual[pc.list_parent_indices(others).to_numpy()]])
+        bounds = np.bincount(owners + 1, minlength=len(words) + 1).cumsum()
+        return pa.ListArray.from_arrays(bounds, parts.take(np.argsort(owners, kind="stable")))
+
+    def _spelled(self, plain: pa.Array) -> pa.Array:
+        """Strings of plain characters in their ``spelling``, looked up as one line."""
+        table = np.array([self.spelling.get(code, " ").encode() for code in range(256)])
+        line = pc.binary_join(pa.ListArray.from_arrays([0, len(plain)], plain), " ")[0].as_py()
+        padded = table[np.frombuffer(line.encode("latin-1"), np.uint8)].view(np.uint8)
+        spelled = pa.array([padded[padded > 0].tobytes()], pa.string())
+        return pc.split_pattern(spelled, " ").flatten()[: len(plain)]

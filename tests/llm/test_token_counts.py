@@ -67,6 +67,15 @@ def test_only_a_tokenizer_that_drops_white_space_is_split_word_by_word(name):
     assert bool(Splitter.of(Tokenizer.from_file(tokenizer_file(name))).spelling) == (name == queries.TOKENIZER)
 
 
+def test_a_tokenizer_that_keeps_case_is_split_word_by_word_too():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    tokenizer.normalizer = None
+    splitter, text = Splitter.of(tokenizer), f"{AWKWARD} The the, THE. ÉTÉ été!"
+    found = splitter.frequencies(pa.array([text]))
+    counted = dict(zip(found.pre_tokens.take(found.which).to_pylist(), found.counts))
+    assert splitter.spelling and counted == Counter(splitter.split(text))
+
+
 @pytest.mark.parametrize(
     ("name", "common_bytes"), [(NAMES[0], 0), (NAMES[0], 60), (NAMES[1], 1 << 20), (NAMES[2], 60), (NAMES[3], 60)]
 )

@@ -151,14 +151,10 @@ def embedding_whitening(spark: SparkSession, input_dir: str) -> DataFrame:
     it exceeds a long, as it does for unit vectors from about twelve million distinct ones on.
     """
     result = whiten(read_table(spark, input_dir, "embeddings"), WHITENED_COMPONENTS)
-    n, sums = F.lit(result.fit.weight).cast("long"), F.lit(result.fit.sums)
-    offsets = F.zip_with("x", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
-    deviation = F.aggregate(offsets, n * 0, lambda total, offset: F.try_add(total, F.try_multiply(offset, offset)))
-    measured = result.rows.select("vec_id", deviation.alias("deviation"), "whitened")
-    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    return result.rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
-        n.alias("n"),
+        F.lit(result.fit.weight).cast("long").alias("n"),
         "deviation",
         F.col("col").alias("whitened"),
         F.lit(result.fit.explained())[F.col("pos")].alias("explained"),

@@ -40,6 +40,13 @@ class Whitening:
         spreads = np.where(self.variances > 0, np.sqrt(self.variances), np.inf)
         return (vectors - self.sums / max(self.weight, 1)) @ self.axes / spreads
 
+    def deviations(self, vectors: np.ndarray) -> pa.Array:
+        """Each row's squared distance from the mean times the square of ``weight``: exact, or null beyond a long."""
+        offsets, rough = (vectors.astype(kind) * self.weight - self.sums for kind in (np.int64, float))
+        # Longs wrap around. Below one and a half times their range, a sum that did so is negative.
+        exact = np.einsum("ij,ij->i", offsets, offsets)
+        return pa.array(exact, mask=(exact < 0) | (np.einsum("ij,ij->i", rough, rough) > 1.5 * 2**63))
+
 
 @dataclass(frozen=True)
 class Whitened:
@@ -54,8 +61,9 @@ def whiten(embeddings: DataFrame, components: int, scale: int = 256, count_copie
     """Decorrelate embeddings and give unit variance to each of their leading ``components``.
 
     Reads ``vec_id`` and ``embedding`` and no other column. The rows returned hold ``vec_id``, ``x`` (the entries times
-    ``scale``, rounded down), the number of ``copies`` of that ``x``, and its ``whitened`` coordinates. Copies weigh
-    once together in the fit, or each once with ``count_copies``; they may be any share of the rows.
+    ``scale``, rounded down), the number of ``copies`` of that ``x``, its ``whitened`` coordinates and its ``deviation``
+    as in ``Whitening.deviations``. Copies weigh once together in the fit, or each once with ``count_copies``; they may
+    be any share of the rows.
 
     Vectors that are null or hold null or non-finite entries are dropped, and short ones are filled up with zeros. Null
     and repeated ids pass through. There are no more components than dimensions; one without variance is zero, and
@@ -68,16 +76,19 @@ def whiten(embeddings: DataFrame, components: int, scale: int = 256, count_copie
     distinct = materialize(vectors.rows.groupBy("x").count()).withColumn("weight", weight)
     fit = fit_whitening(distinct, vectors.dimensions, components)
 
-    @F.arrow_udf("array<double>")
-    def whitened(x: pa.Array) -> pa.Array:
-        return as_lists(fit.apply(as_matrix(x, len(fit.sums))))
+    @F.arrow_udf("whitened array<double>, deviation long")
+    def described(x: pa.Array) -> pa.Array:
+        matrix = as_matrix(x, len(fit.sums))
+        columns = [as_lists(fit.apply(matrix)), fit.deviations(matrix)]
+        return pa.StructArray.from_arrays(columns, ["whitened", "deviation"])
 
-    results = materialize(distinct.select(digest, "count", "weight", whitened("x").alias("whitened")))
+    results = distinct.select(digest, "count", "weight", described("x").alias("found"))
+    results = materialize(results.selectExpr("* EXCEPT (found)", "found.*"))
     origin = np.zeros(len(fit.variances))
     measured = _covariance(results.selectExpr("whitened AS x", "weight"), origin)
     rows = salted_join(vectors.rows.select("*", digest), results, ["digest"], ["vec_id"], counts=results)
     error = float(np.abs(measured - np.eye(len(origin))).max())
-    return Whitened(rows.selectExpr("vec_id", "x", "count AS copies", "whitened"), fit, error)
+    return Whitened(rows.selectExpr("vec_id", "x", "count AS copies", "whitened", "deviation"), fit, error)
 
 
 def fit_whitening(weighted: DataFrame, dimensions: int, components: int) -> Whitening:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from linefill.llm import queries
-from linefill.llm.whitening import whiten
+from linefill.llm.whitening import Whitening, whiten
 from tests.llm.corpus import UNUSABLE_VECTORS, assert_as_defined, bag, embeddings, stored
 
 
@@ -53,6 +53,15 @@ def test_a_lone_vector_huge_ones_and_none(spark, tmp_path, rows, expected):
     assert set(bag(found, "vec_id", "deviation", "round(whitened, 9)", "explained")) == expected
 
 
+def test_deviations_are_exact_up_to_the_largest_long_and_null_beyond():
+    entries = [0, -5, 1_012_333_500, 1_012_333_501, 1_431_655_767, 2**31 - 1, -(2**31) + 1]
+    for weight in (3, 2**32, 2**40):
+        fit = Whitening(weight, np.array([1, 0]), np.eye(2), np.ones(2), 2)
+        exact = [(weight * entry - 1) ** 2 for entry in entries]
+        found = fit.deviations(np.array([[entry, 0] for entry in entries], np.int32))
+        assert found.to_pylist() == [square if square < 2**63 else None for square in exact]
+
+
 def test_the_query_whitens_every_embedding(spark, data_dir):
     _, vectors = zip(*sorted(stored(data_dir, "embeddings", "vec_id", "embedding")))
     grid = np.floor(256 * np.array(vectors))

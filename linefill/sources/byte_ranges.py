@@ -71,7 +71,7 @@ def split_by_size(
     sliced = f"posexplode(transform(array(binary({cell})), whole -> {slices})[0]) AS (range_no, bytes)"
     ranges = files.where(is_long).selectExpr(key, sliced).repartition(task_count(files), key, "range_no")
     ranges = materialize(ranges).selectExpr(key, "bigint(range_no) AS range_no", "bytes")
-    return files.where(f"NOT {is_large}"), ranges if stored is None else ranges.union(_stored_of(files, key, stored))
+    return files.where(f"NOT {is_large}"), ranges if stored is None else ranges.union(stored_ranges(files, key, stored))
 
 
 def blocks_between(ranges: DataFrame, cuts: DataFrame, key: str) -> DataFrame:
@@ -98,15 +98,7 @@ def blocks_between(ranges: DataFrame, cuts: DataFrame, key: str) -> DataFrame:
     )
 
 
-def with_whole_bytes(files: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The ``file_id`` and all ``file_bytes`` of files, such as archives, that can't be read in parts."""
-    if stored is None:
-        return files.select("file_id", "file_bytes")
-    joined = F.expr("binary(array_join(sort_array(collect_list(struct(range_no, string(bytes) AS text))).text, ''))")
-    in_cells = files.where("content_id IS NULL").select("file_id", "file_bytes")
-    return in_cells.union(_stored_of(files, "file_id", stored).groupBy("file_id").agg(joined))
-
-
-def _stored_of(files: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+def stored_ranges(files: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+    """By ``key``, the ``range_no`` and ``bytes`` of the files with a ``content_id`` among the ``stored`` ranges."""
     owners = materialize(files.where("content_id IS NOT NULL").select(key, "content_id"))
     return balanced_join(stored, owners, ["content_id"]).select(key, "range_no", "bytes")

@@ -5,6 +5,7 @@ import tracemalloc
 from collections import Counter
 from itertools import accumulate
 from random import Random
+from unittest.mock import MagicMock
 
 import pyarrow as pa
 import pytest
@@ -14,7 +15,7 @@ from linefill import intake
 from linefill.cli import main
 from linefill.operators.ordered import with_sum_before, with_true_reading
 from linefill.plans import maps
-from linefill.sources import csv_files, workbooks
+from linefill.sources import csv_files, shared_files, workbooks
 from linefill.sources.byte_ranges import RANGE_BYTES, WHOLE_FILE_BYTES
 from linefill.sources.geojson import one_per_layer, open_layers
 from linefill.sources.tables import Inputs
@@ -136,6 +137,50 @@ def test_memory_stays_flat_as_a_sheet_grows(monkeypatch):
     assert large < 1.3 * small
 
 
+def test_memory_stays_flat_as_an_archive_grows(monkeypatch, tmp_path):
+    def peak_for(count):
+        draw, path = Random(count), tmp_path / str(count)
+        rows = "".join(f'<row><c t="str"><v>{draw.randbytes(8000).hex()}</v></c></row>' for _ in range(count))
+        path.write_bytes(raw_workbook({"S": rows}))
+        tracemalloc.start()
+        with shared_files.open_shared(path.as_uri()) as content:
+            assert sum(len(batch) - batch["sheet"].null_count for batch in workbooks.stream_cells(1, content)) == count
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak
+
+    monkeypatch.setattr(workbooks, "BATCH_BYTES", 100_000)
+    _, small, large = map(peak_for, (10, 300, 1500))
+    assert large < 1.3 * small and large < (tmp_path / "1500").stat().st_size / 4
+
+
+def test_archives_in_ranges_give_the_cells_and_problems_of_whole_ones(spark):
+    rows, strings = sheet_of_shared_strings(40)
+    sound, draw = raw_workbook({"S": rows, "T": rows}, strings), Random(0)
+    spoilt = (sound[:place] + b"\xff" + sound[place + 1 :] for place in range(len(sound) - 1, 0, -3))
+    contents = [sound, sound[:-30], sound[50:], b"<html>", *spoilt]
+    starts = [(number, start) for number, content in enumerate(contents) for start in range(0, len(content), 500)]
+    ranges = [(number, start // 500, contents[number][start : start + 500]) for number, start in starts]
+    stored = spark.createDataFrame(draw.sample(ranges, len(ranges)), "content_id long, range_no long, bytes binary")
+    whole = spark.createDataFrame([*enumerate(contents), (-1, None), (-2, sound)], "file_id long, file_bytes binary")
+    emptied = "IF(file_id < 0, file_bytes, X'') AS file_bytes"
+    ranged = whole.selectExpr("file_id", emptied, "IF(file_id < 0, NULL, file_id) AS content_id")
+
+    expected = Counter(tuples(workbooks.workbook_cells(whole)))
+    assert Counter(tuples(workbooks.workbook_cells(ranged, stored))) == expected
+    assert {problem for *_, problem in expected} == {None, "file_missing", "file_unreadable"}
+
+
+def test_a_failure_of_the_shared_folder_is_not_taken_for_a_damaged_file(monkeypatch):
+    file, file_system = MagicMock(), MagicMock()
+    file.size.return_value, file.read_at.side_effect = 1000, OSError("The connection was reset.")
+    file_system.from_uri.return_value = file_system, "archive"
+    file_system.open_input_file.return_value.__enter__.return_value = file
+    monkeypatch.setattr(shared_files, "FileSystem", file_system)
+    with pytest.raises(shared_files.StorageFailure), shared_files.open_shared("hdfs:///archive") as content:
+        list(workbooks.stream_cells(1, content))
+
+
 def test_long_sheets_keep_their_strings_and_late_damage_withdraws_every_cell(spark):
     count = 30_000
     rows, strings = sheet_of_shared_strings(count)

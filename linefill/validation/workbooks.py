@@ -25,12 +25,12 @@ def recent_workbooks(inputs: Inputs, kind: str) -> DataFrame:
 
 
 def recent_part(inputs: Inputs, kind: str) -> Inputs:
-    """The inputs with only the ``recent_workbooks``. Whether one is fatal depends on its content, so these come first."""
+    """The inputs with only the ``recent_workbooks``. Only its content tells if one is fatal, so these come first."""
     return _part(inputs, kind, recent_workbooks(inputs, kind))
 
 
 def older_part(inputs: Inputs, kind: str, recent_verdicts: DataFrame) -> Inputs | None:
-    """The inputs with only the older workbooks of the feeds whose recent ones are all fatal; None without such feeds."""
+    """The inputs with only the older workbooks of the feeds whose recent ones are all fatal, if there are any."""
     unserved = recent_verdicts.where("fatal").groupBy("feed_id").count().where(f"count = {RECENT_DELIVERIES}")
     if unserved.isEmpty():
         return None

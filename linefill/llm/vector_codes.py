@@ -40,7 +40,7 @@ class Quantizer:
         spark.createDataFrame([row], "shape array<int>, components array<long>, scale long").write.parquet(path)
 
     def encode(self, embeddings: DataFrame, keep: Sequence[str] = ("vec_id",)) -> DataFrame:
-        """Code further embeddings as ``compress`` did, in one scan without a shuffle, so they may be a stream.
+        """Code further embeddings as ``compress`` did, in one scan without a shuffle.
 
         Odd rows are treated as there, except that a vector longer than those of the codebooks fails the job.
         """

@@ -9,20 +9,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefill.llm.documents import sha256
-from linefill.llm.vectors import GridVectors, as_lists, as_matrix, sum_over_batches
+from linefill.llm.vectors import GridVectors, as_lists, as_matrix, filled_up, on_grid, sum_over_batches
 from linefill.operators.skew import salted_join
 from linefill.storage.scratch import materialize
 
+_STORED = "weight long, sums array<long>, axes array<array<double>>, variances array<double>, total double, scale long"
+
 
 @dataclass(frozen=True)
 class Whitening:
     """A fit: its total ``weight``, its weighted ``sums`` per dimension, and its leading components.
 
     ``axes`` holds one unit eigenvector per column, by falling ``variances``, each with its largest entry positive.
+    All are in steps of one over ``scale``.
     """
 
     weight: int
@@ -30,6 +33,31 @@ class Whitening:
     axes: np.ndarray
     variances: np.ndarray
     total_variance: float
+    scale: int = 1
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The fit that ``save`` wrote."""
+        weight, *arrays, total_variance, scale = spark.read.parquet(path).first()
+        return cls(weight, *map(np.array, arrays), total_variance, scale)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit as a Parquet table of one row, to a path that doesn't exist yet."""
+        arrays = (array.tolist() for array in (self.sums, self.axes, self.variances))
+        spark.createDataFrame([(self.weight, *arrays, self.total_variance, self.scale)], _STORED).write.parquet(path)
+
+    def transform(self, embeddings: DataFrame) -> DataFrame:
+        """The ``vec_id`` and ``whitened`` coordinates of further embeddings, in one scan without a shuffle.
+
+        Odd rows are treated as by ``whiten``, except that a vector longer than those of the fit fails the job.
+        """
+
+        @F.arrow_udf("array<double>")
+        def whitened(x: pa.Array) -> pa.Array:
+            return as_lists(self.apply(as_matrix(x, len(self.sums))))
+
+        vectors = filled_up(on_grid(embeddings, self.scale, "vec_id"), len(self.sums))
+        return vectors.select("vec_id", whitened("x").alias("whitened"))
 
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance; zero if there is none."""
@@ -74,7 +102,7 @@ def whiten(embeddings: DataFrame, components: int, scale: int = 256, count_copie
     digest = sha256(F.col("x").cast("string")).alias("digest")
     weight = F.col("count") if count_copies else F.lit(1).cast("long")
     distinct = materialize(vectors.rows.groupBy("x").count()).withColumn("weight", weight)
-    fit = fit_whitening(distinct, vectors.dimensions, components)
+    fit = fit_whitening(distinct, vectors.dimensions, components, scale)
 
     @F.arrow_udf("whitened array<double>, deviation long")
     def described(x: pa.Array) -> pa.Array:
@@ -91,7 +119,7 @@ def whiten(embeddings: DataFrame, components: int, scale: int = 256, count_copie
     return Whitened(rows.selectExpr("vec_id", "x", "count AS copies", "whitened", "deviation"), fit, error)
 
 
-def fit_whitening(weighted: DataFrame, dimensions: int, components: int) -> Whitening:
+def fit_whitening(weighted: DataFrame, dimensions: int, components: int, scale: int = 1) -> Whitening:
     """The leading principal components of the integer vectors ``x`` under their integer ``weight``."""
     if components < 1:
         raise ValueError("At least one component is needed.")
@@ -105,7 +133,7 @@ def fit_whitening(weighted: DataFrame, dimensions: int, components: int) -> Whit
     rounding = variances[0] * dimensions * np.finfo(float).eps
     signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(variances))])
     kept = np.where(variances > rounding, variances, 0)
-    return Whitening(weight, np.array(sums), axes * signs, kept, float(np.trace(covariance)))
+    return Whitening(weight, np.array(sums), axes * signs, kept, float(np.trace(covariance)), scale)
 
 
 def _covariance(weighted: DataFrame, centre: np.ndarray) -> np.ndarray:

@@ -53,6 +53,19 @@ def test_a_lone_vector_huge_ones_and_none(spark, tmp_path, rows, expected):
     assert set(bag(found, "vec_id", "deviation", "round(whitened, 9)", "explained")) == expected
 
 
+def test_later_embeddings_are_whitened_by_a_stored_fit(spark, tmp_path):
+    grid = np.random.default_rng(0).integers(-500, 500, (120, 5)) * np.arange(1, 6)
+    grid[-1, 2:] = 0
+    rows = list(enumerate((grid / 256).tolist()))
+    whiten(embeddings(spark, rows[:80]), 3).fit.save(spark, f"{tmp_path}/fit")
+    fit = Whitening.load(spark, f"{tmp_path}/fit")
+
+    later = embeddings(spark, [*rows[:-1], (119, rows[-1][1][:2]), *UNUSABLE_VECTORS])
+    found = [row.whitened for row in sorted(fit.transform(later).collect())]
+    assert_equal_up_to_signs(np.array(found), by_decomposition(grid, grid[:80], 3)[0])
+    assert fit.transform(embeddings(spark, [])).isEmpty()
+
+
 def test_deviations_are_exact_up_to_the_largest_long_and_null_beyond():
     entries = [0, -5, 1_012_333_500, 1_012_333_501, 1_431_655_767, 2**31 - 1, -(2**31) + 1]
     for weight in (3, 2**32, 2**40):

@@ -46,40 +46,46 @@ class PartitionedExport:
         options = {**FORMAT_OPTIONS[file_format], "basePath": self.path, "pathGlobFilter": f"*.{file_format}"}
         return self.editions.spark.read.load(folders, file_format, schema, **options)
 
-    def replace(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Make ``rows`` the only rows of the ``keys``, and keep all others. A partition that stays equal isn't written.
+    def rows_of(self, keys: DataFrame, schema: StructType | str) -> DataFrame:
+        """The rows of the ``keys``. If those come with the leading partition columns, no other folder is listed."""
+        return balanced_join(self.read(schema, self._partitions_for(keys)), keys, [self.key], "left_semi")
 
-        If ``keys`` has the leading partition columns, only those folders are listed and searched for old rows.
-        """
+    def finish(self) -> None:
+        """Move in what a stopped job had written."""
         for unfinished in self.editions.loads():
             self._swap_in(unfinished)
+
+    def replace(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Make ``rows`` the ``rows_of`` the ``keys``, and keep all others. An unchanged partition isn't written."""
+        self.finish()
         if not path_exists(rows.sparkSession, self.path):
             self._swap_in(self._write(rows))
             return
-        searched = self._partitions_for(keys)
-        old = balanced_join(self.read(rows.schema, searched), keys, [self.key], "left_semi")
-        if changed := self._differing(old.select(rows.columns), rows):
+        if changed := self._differing(self.rows_of(keys, rows.schema).select(rows.columns), rows):
             stored = [name for name in changed if path_exists(rows.sparkSession, f"{self.path}/{name}")]
             kept = balanced_join(self.read(rows.schema, stored), keys, [self.key], "left_anti")
             new = rows.where(self.editions.subfolder().isin(changed))
-            self._swap_in(self._write(new.unionByName(kept)), changed)
-
-    def _write(self, rows: DataFrame) -> int:
-        load, partition = self.editions.next_load(), self.editions.partition_by
+            self._swap_in(self._write(new.unionByName(kept), stored))
+
+    def _write(self, rows: DataFrame, outgoing: Collection[str] = ()) -> int:
+        """Write an edition. Empty folders in the load before it name the stored partitions that have to go."""
+        load, partition = self.editions.next_load() + 1, self.editions.partition_by
+        for name in outgoing:
+            file_system, mark = hadoop_path(rows.sparkSession, f"{self.editions.folder(load - 1)}/{name}")
+            file_system.mkdirs(mark)
         self.editions.write(rows.hint("rebalance", *partition).sortWithinPartitions(*partition, *self.order), load)
         return load
 
-    def _swap_in(self, load: int, changed: Collection[str] = ()) -> None:
+    def _swap_in(self, load: int) -> None:
         """Move an edition in, its mark of completeness last, after moving out what it replaces."""
         spark, written = self.editions.spark, self.editions.folder(load)
         if not path_exists(spark, self.path):
             move(spark, written, self.path)
             return
-        incoming = sorted(self._partitions_in(written))
-        for name in (_COMPLETE, *sorted({*incoming, *changed})):
-            if path_exists(spark, f"{self.path}/{name}"):
+        for name in (_COMPLETE, *sorted(self._partitions_in(self.editions.folder(load - 1)))):
+            if path_exists(spark, f"{self.path}/{name}") and not path_exists(spark, f"{written}/replaced/{name}"):
                 move(spark, f"{self.path}/{name}", f"{written}/replaced/{name}")
-        for name in (*incoming, _COMPLETE):
+        for name in (*sorted(self._partitions_in(written)), _COMPLETE):
             move(spark, f"{written}/{name}", f"{self.path}/{name}")
 
     def _differing(self, old: DataFrame, new: DataFrame) -> set[str]:

@@ -19,6 +19,7 @@ from linefill.plans import (
     modelling,
     publishing,
     refresh,
+    rejects,
     revisions,
     validation,
 )
@@ -29,8 +30,8 @@ from linefill.streaming import capacity, ingest, monitors
 from linefill.vocabulary import RUN_TYPES
 
 JOB_MODULES = (
-    refresh, ingestion, validation, publishing, files, lineage, revisions, analysis, maps, estimates, modelling,
-    ingest, capacity, monitors,
+    refresh, ingestion, validation, rejects, publishing, files, lineage, revisions, analysis, maps, estimates,
+    modelling, ingest, capacity, monitors,
 )
 
 
@@ -101,7 +102,8 @@ def _run_job(job: Callable[..., DataFrame], inputs: Inputs, options: Mapping[str
 
 
 def _has_failures(result: DataFrame) -> bool:
-    tests = [test for column, test in (("fatal", "fatal"), ("published", "NOT published")) if column in result.columns]
+    failures = {"fatal": "fatal", "published": "NOT published", "intact": "NOT intact"}
+    tests = [test for column, test in failures.items() if column in result.columns]
     return bool(tests) and not result.where(" OR ".join(tests)).isEmpty()
 
 
@@ -131,5 +133,5 @@ def _parser() -> argparse.ArgumentParser:
             if parameter in JOB_OPTIONS:
                 subparser.add_argument(f"--{parameter.replace('_', '-')}", **JOB_OPTIONS[parameter])
         subparser.add_argument("--result-dir", help="write the result to this new folder instead of showing its start")
-        subparser.add_argument("--strict", action="store_true", help="exit with 1 if anything is fatal or blocked")
+        subparser.add_argument("--strict", action="store_true", help="exit with 1 on anything fatal, blocked or lost")
     return parser

@@ -43,7 +43,7 @@ def balanced_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: s
     if how in ("inner", "left_semi"):
         rows = possibly_among(rows, lookup, key)
     # Sums of doubles may differ between two attempts of a task, so they must not decide where a row goes.
-    exact = [name for name, kind in rows.dtypes if kind in ("bigint", "int", "date", "string")]
+    exact = [f"`{name}`" for name, kind in rows.dtypes if kind in ("bigint", "int", "date", "string")]
     return salted_join(rows, lookup, key, exact, how)
 
 

@@ -68,6 +68,16 @@ KEYS = {
 }
 
 
+def source_columns(kind: str) -> tuple[str, ...]:
+    """The columns that hold the delivered text of a ``throughput``, ``production`` or ``rail`` row."""
+    return tuple(column.split()[0] for column in SCHEMAS[f"{kind}_rows"].split(", ") if column.endswith(" string"))
+
+
+def no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    """A table with the given columns and no rows, which Spark knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{columns}>>)) WHERE false")
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The tables of one input folder, each stored as ``<name>.parquet`` and read as ``inputs[name]``.
@@ -136,7 +146,7 @@ class Inputs:
 
     def empty(self, name: str) -> DataFrame:
         """A table with the declared columns and no rows."""
-        return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{SCHEMAS[name]}>>)) WHERE false")
+        return no_rows(self.spark, SCHEMAS[name])
 
     def _scan(self, name: str) -> DataFrame:
         if name not in self._listed:

@@ -91,7 +91,7 @@ class PartitionedExport:
     def _differing(self, old: DataFrame, new: DataFrame) -> set[str]:
         """The partitions in which the fingerprints of the old and the new rows don't cancel out."""
         # CSV doesn't tell null from empty text.
-        values = ", ".join(f"coalesce(string({name}), '')" for name in new.columns)
+        values = ", ".join(f"coalesce(string(`{name}`), '')" for name in new.columns)
         partition, fingerprint = self.editions.partition_by, f"CAST(xxhash64({values}) AS decimal(28))"
         signed = old.selectExpr(*partition, f"-{fingerprint} AS term").union(new.selectExpr(*partition, fingerprint))
         return self._partitions_of(signed.groupBy(*partition).agg(F.expr("sum(term) AS rest")).where("rest != 0"))

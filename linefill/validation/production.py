@@ -28,6 +28,14 @@ SOURCE_COLUMNS = tuple(PRODUCTION_SHEET.headers)
 # Components may differ from their total by this many cubic metres per day without a warning.
 TOTAL_TOLERANCE = 1e-6
 
+
+def _any_filled(columns: tuple[str, ...]) -> str:
+    return is_filled(f"concat_ws('', {', '.join(columns)})")
+
+
+# Any other row is a placeholder, and is neither accepted nor rejected.
+HOLDS_DATA = _any_filled(PRODUCTION_MEASURES)
+
 ERROR_RULES = (
     Rule("month", "month_label", "bad_month"),
     *only_where(
@@ -93,7 +101,7 @@ def judge_rows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
     Of several rows that name one month the first stands, even if it fails another rule.
     """
     rows = of_deliveries(inputs.numbered("production_rows", deliveries), deliveries)
-    dated = with_columns_once(rows.where(_any_filled(PRODUCTION_MEASURES)), {"month": month_of_label("month_label")})
+    dated = with_columns_once(rows.where(HOLDS_DATA), {"month": month_of_label("month_label")})
     key = ["delivery_id", "month"]
     values = with_columns_once(dated.join(repeated_keys(dated, key), key, "left"), _numbers())
     derived = {
@@ -138,7 +146,3 @@ def _annual_sheets(inputs: Inputs) -> DataFrame:
 @cache
 def _numbers() -> dict[str, Column]:
     return {f"{name}_number": number(name) for name in PRODUCTION_MEASURES}
-
-
-def _any_filled(columns: tuple[str, ...]) -> str:
-    return is_filled(f"concat_ws('', {', '.join(columns)})")

@@ -29,6 +29,8 @@ from linefill.vocabulary import RAIL_SHEET
 UPDATE_PHRASES = ("last updated", "data current as of")
 LAST_LABEL_COLUMN = 8
 ASSUMED_LABEL = "ASSUMED: the workbook gives no usable update date, so the end of its latest month stands in"
+# Any other row is neither accepted nor rejected.
+HOLDS_DATA = is_filled("volume_m3_per_day")
 
 REPORT_DATE_RULE = Rule("report_date", "report_date", "passed_rows = 0 OR stated_day < latest_dated_month")
 ASSUMED_DATE_RULE = Rule("report_date_assumed", "report_date", "passed_rows > 0 AND assumed")
@@ -49,7 +51,7 @@ def judge_rows(inputs: Inputs, deliveries: DataFrame) -> DataFrame:
     with_years = forward_fill(rows, "year", by=["delivery_id"], order=["row_number"], block=block)
     dated = materialize(
         of_deliveries(with_years, deliveries)
-        .where(is_filled("volume_m3_per_day"))
+        .where(HOLDS_DATA)
         .withColumns({"month": month_of_name(tidy("month_name")), "volume_number": number("volume_m3_per_day")})
         .selectExpr("*", "IF(year > 0 AND month > 0, make_date(year, month, 1), NULL) AS date")
     )

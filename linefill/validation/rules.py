@@ -54,6 +54,7 @@ MESSAGES = {
     "year_month": "The year is unusable, or the month is repeated.",
     "volume_m3_per_day": "The daily volume is not a number of at least 0.",
 }
+_SENTENCE = "CASE rule " + " ".join(f"WHEN '{rule}' THEN '{text}'" for rule, text in MESSAGES.items()) + " END"
 
 
 @dataclass(frozen=True)
@@ -124,13 +125,17 @@ def one_row_per_issue(rows: DataFrame, *issue_columns: str) -> DataFrame:
     )
 
 
+def explanations(rules: str) -> Column:
+    """The sentences that explain the ``rule_names`` in column ``rules``."""
+    return F.expr(f"array_join(transform(split({rules}, ','), rule -> {_SENTENCE}), ' ') AS explanations")
+
+
 def message() -> Column:
     """The sentence that explains an issue's ``rule``, followed by whichever of its details are set."""
-    cases = " ".join(f"WHEN '{rule}' THEN '{text}'" for rule, text in MESSAGES.items())
     details = (
         "'Column: ' || nullif(field, '') || '.'",
         "'Headers: ' || headers || '.'",
         "'The count fell from ' || previous_rows || ' to ' || total_rows || '.'",
         "IF(difference IS NULL, NULL, format_string('Components minus total: %.6f.', difference))",
     )
-    return F.expr(f"concat_ws(' ', CASE rule {cases} END, {', '.join(details)}) AS message")
+    return F.expr(f"concat_ws(' ', {_SENTENCE}, {', '.join(details)}) AS message")

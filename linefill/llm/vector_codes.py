@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefill.llm.orchard import Codebook, Matches
-from linefill.llm.vectors import GridVectors, as_lists, as_matrix, filled_up, on_grid, sum_over_batches
+from linefill.llm.vectors import GridVectors, as_lists, as_matrix, filled_up, on_grid, sum_over_batches, unpacked
 
 MOST_ENTRIES = 256
 
@@ -98,15 +98,23 @@ def compress(
         raise ValueError(f"A codebook must have 1 to {MOST_ENTRIES} entries.")
     given = embeddings.select("vec_id", "embedding", F.struct(*keep).alias("kept"))
     vectors = GridVectors.of(given, scale, "vec_id", "kept", multiple=parts)
-    first = vectors.rows.orderBy(F.asc_nulls_last("vec_id"), "x").limit(entries).select("x").collect()
-    codebooks = _cut(np.array([x for (x,) in first], np.int64).reshape(-1, vectors.dimensions), parts)
-    if not first:
+    codebooks = _cut(_first_vectors(vectors, entries), parts)
+    if not codebooks.size:
         return Compressed(_flattened(_without_codes(vectors.rows)), Quantizer(codebooks, scale))
     for _ in range(rounds):
         codebooks = _improved(vectors.rows, codebooks)
     return Compressed(_flattened(_encoded(vectors.rows, codebooks)), Quantizer(codebooks, scale))
 
 
+def _first_vectors(vectors: GridVectors, count: int) -> np.ndarray:
+    """So many vectors, by their ids and then their entries. Only those of the first ids are unpacked to be sorted."""
+    by_id = F.asc_nulls_last("vec_id")
+    first_ids = vectors.rows.select("vec_id").orderBy(by_id).limit(count).toDF("first_id")
+    tied = vectors.rows.join(F.broadcast(first_ids), F.expr("vec_id <=> first_id"), "left_semi")
+    first = tied.select("vec_id", unpacked("x", vectors.dimensions).alias("x")).orderBy(by_id, "x").take(count)
+    return np.array([row.x for row in first], np.int64).reshape(-1, vectors.dimensions)
+
+
 def _cut(vectors: np.ndarray, parts: int) -> np.ndarray:
     """Vectors by part, row and position within the part."""
     count, dimensions = vectors.shape
@@ -126,7 +134,8 @@ def _improved(rows: DataFrame, codebooks: np.ndarray) -> np.ndarray:
     def sums_and_counts(batch: pa.RecordBatch) -> np.ndarray:
         totals = np.zeros(shape, np.int64)
         for own, (points, matches) in zip(totals, _search(batch, books)):
-            np.add.at(own, matches.entries, np.pad(points, [(0, 0), (0, 1)], constant_values=1))
+            for total, terms in zip(own.T, [*points.T, 1]):
+                np.add.at(total, matches.entries, terms)
         return totals
 
     sums, counts = np.split(sum_over_batches(rows.select("x"), sums_and_counts, np.zeros(shape, np.int64)), [-1], 2)

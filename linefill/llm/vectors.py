@@ -1,7 +1,8 @@
 """What the operators on embeddings agree on.
 
 A vector that is null, or holds a null, NaN or infinite entry, is dropped. A vector shorter than the longest is filled
-up with zeros. Entries are put on an integer grid, so that sums and comparisons are exact in any order.
+up with zeros. Entries are put on an integer grid, so that sums and comparisons are exact in any order. A grid vector is
+kept as packed bytes, which Spark stores, groups and hashes in one piece rather than entry by entry.
 """
 
 from collections.abc import Callable, Iterator
@@ -9,18 +10,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linefill.storage.scratch import materialize
 
-# An entry beyond this many steps of the grid counts as this many, so that it fits in 32 bits.
-MOST_STEPS = 2**31 - 1
+ENTRY = np.dtype("<i4")
+# An entry beyond this many steps of the grid counts as this many.
+MOST_STEPS = np.iinfo(ENTRY).max
 
 
 @dataclass(frozen=True)
 class GridVectors:
-    """Stored ``rows`` with the column ``x``: so many ``dimensions`` of integers."""
+    """Stored ``rows`` with the column ``x``: so many ``dimensions`` of packed integers."""
 
     rows: DataFrame
     dimensions: int
@@ -32,28 +35,52 @@ class GridVectors:
         The dimensions are filled up to a ``multiple`` of the given number.
         """
         rows = materialize(on_grid(embeddings, scale, *keep))
-        shortest, longest = rows.selectExpr("min(size(x))", "max(size(x))").first()
+        size = f"length(x) DIV {ENTRY.itemsize}"
+        shortest, longest = rows.selectExpr(f"min({size})", f"max({size})").first()
         dimensions = -(-(longest or 1) // multiple) * multiple
         return cls(rows if shortest == dimensions else filled_up(rows, dimensions), dimensions)
 
 
 def on_grid(embeddings: DataFrame, scale: int, *keep: str) -> DataFrame:
     """The ``keep`` columns, and as ``x`` each usable ``embedding`` times ``scale``, rounded down."""
-    steps = f"int(floor(greatest(least({scale} * double(entry), {MOST_STEPS}D), -{MOST_STEPS}D)))"
-    usable = embeddings.where("forall(embedding, entry -> abs(entry) < double('inf'))")
-    return usable.selectExpr(*keep, f"transform(embedding, entry -> {steps}) AS x")
+
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        vectors = batch["embedding"]
+        entries = vectors.flatten().to_numpy(zero_copy_only=False).astype(float)
+        bounds = np.append(0, pc.list_value_length(vectors).fill_null(0).to_numpy().cumsum())
+        faulty, usable = np.flatnonzero(~np.isfinite(entries)), np.array(vectors.is_valid())
+        entries[faulty], usable[bounds.searchsorted(faulty, "right") - 1] = 0, False
+        steps = np.floor((scale * entries).clip(-MOST_STEPS, MOST_STEPS)).astype(ENTRY)
+        buffers = [None, pa.py_buffer(bounds * ENTRY.itemsize), pa.py_buffer(steps)]
+        packed = pa.Array.from_buffers(pa.large_binary(), len(batch), buffers).cast(pa.binary())
+        return batch.drop_columns("embedding").append_column("x", packed).filter(usable)
+
+    schema = embeddings.selectExpr(*keep, "X'' AS x").schema
+    return embeddings.select(*keep, "embedding").mapInArrow(lambda batches: map(pack, batches), schema)
 
 
 def filled_up(rows: DataFrame, dimensions: int) -> DataFrame:
     """The rows with ``x`` filled up with zeros to so many ``dimensions``. A longer vector fails the job."""
-    filled = F.expr(f"concat(x, array_repeat(0, {dimensions} - size(x)))")
-    too_long = F.raise_error(f"An embedding has more than {dimensions} dimensions.")
-    return rows.withColumn("x", F.when(F.size("x") > dimensions, too_long).otherwise(filled))
+    size, too_long = dimensions * ENTRY.itemsize, F.raise_error(f"An embedding has more than {dimensions} dimensions.")
+    return rows.withColumn("x", F.when(F.length("x") > size, too_long).otherwise(F.expr(f"rpad(x, {size}, X'00')")))
+
+
+def as_matrix(vectors: pa.BinaryArray | pa.ListArray, dimensions: int) -> np.ndarray:
+    """Packed vectors or lists, all of one length, as the rows of a matrix."""
+    if isinstance(vectors, pa.ListArray):
+        return vectors.flatten().to_numpy().reshape(len(vectors), dimensions)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(vectors)], vectors), pa.scalar(b"", vectors.type))
+    return np.frombuffer(joined[0].as_buffer(), ENTRY).reshape(len(vectors), dimensions)
+
+
+def unpacked(column: str, dimensions: int) -> Column:
+    """A column of packed vectors as arrays."""
 
+    @F.arrow_udf("array<int>")
+    def unpack(vectors: pa.Array) -> pa.Array:
+        return as_lists(as_matrix(vectors, dimensions))
 
-def as_matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
-    """Lists of one length as the rows of a matrix."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), dimensions)
+    return unpack(column)
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefill.llm.documents import sha256
-from linefill.llm.vectors import GridVectors, as_lists, as_matrix, filled_up, on_grid, sum_over_batches
+from linefill.llm.vectors import GridVectors, as_lists, as_matrix, filled_up, on_grid, sum_over_batches, unpacked
 from linefill.operators.skew import salted_join
 from linefill.storage.scratch import materialize
 
@@ -99,7 +99,7 @@ def whiten(embeddings: DataFrame, components: int, scale: int = 256, count_copie
     give no rows.
     """
     vectors = GridVectors.of(embeddings, scale, "vec_id")
-    digest = sha256(F.col("x").cast("string")).alias("digest")
+    digest = sha256(F.col("x")).alias("digest")
     weight = F.col("count") if count_copies else F.lit(1).cast("long")
     distinct = materialize(vectors.rows.groupBy("x").count()).withColumn("weight", weight)
     fit = fit_whitening(distinct, vectors.dimensions, components, scale)
@@ -116,17 +116,22 @@ def whiten(embeddings: DataFrame, components: int, scale: int = 256, count_copie
     measured = _covariance(results.selectExpr("whitened AS x", "weight"), origin)
     rows = salted_join(vectors.rows.select("*", digest), results, ["digest"], ["vec_id"], counts=results)
     error = float(np.abs(measured - np.eye(len(origin))).max())
+    rows = rows.withColumn("x", unpacked("x", vectors.dimensions))
     return Whitened(rows.selectExpr("vec_id", "x", "count AS copies", "whitened", "deviation"), fit, error)
 
 
 def fit_whitening(weighted: DataFrame, dimensions: int, components: int, scale: int = 1) -> Whitening:
-    """The leading principal components of the integer vectors ``x`` under their integer ``weight``."""
+    """The leading principal components of the packed grid vectors ``x`` under their integer ``weight``."""
     if components < 1:
         raise ValueError("At least one component is needed.")
-    entries = weighted.selectExpr("weight", "posexplode(array_append(x, 1))")
-    totals = dict(entries.groupBy("pos").agg(F.expr("sum(weight * col)")).collect())
-    *sums, weight = (totals.get(position, 0) for position in range(dimensions + 1))
-    covariance = _covariance(weighted.select("x", "weight"), np.array(sums) / max(weight, 1))
+
+    def totals(batch: pa.RecordBatch) -> np.ndarray:
+        weights = batch["weight"].to_numpy().astype(np.int64)
+        return np.append(np.einsum("i,ij->j", weights, as_matrix(batch["x"], dimensions)), weights.sum())
+
+    weighted = weighted.select("x", "weight")
+    *sums, weight = sum_over_batches(weighted, totals, np.zeros(dimensions + 1, np.int64)).tolist()
+    covariance = _covariance(weighted, np.array(sums) / max(weight, 1))
 
     variances, axes = np.linalg.eigh(covariance)
     variances, axes = variances[::-1][:components], axes[:, ::-1][:, :components]

@@ -24,30 +24,33 @@ class Codebook:
     def __init__(self, entries: np.ndarray):
         self.entries = entries.astype(np.int64)
         between = np.array([_squares(self.entries - entry) for entry in self.entries])
-        self._neighbours = np.argsort(between, axis=1, kind="stable")
-        # Each list ends with a distance that is out of any reach.
-        self._apart = np.pad(np.sort(between, axis=1), [(0, 0), (0, 1)], constant_values=np.iinfo(np.int64).max)
+        # The lists lie end to end. Beside each neighbour stands the distance of the next, and the last has none.
+        self._neighbours = np.argsort(between, axis=1, kind="stable").ravel()
+        further = np.sort(between, axis=1)[:, 1:]
+        self._next_apart = np.pad(further, [(0, 0), (0, 1)], constant_values=np.iinfo(np.int64).max).ravel()
         self._central = between.mean(axis=1).argmin()
 
     def nearest(self, points: np.ndarray) -> Matches:
         """Search for all ``points`` side by side. Of entries that are equally near, the first wins."""
-        best = np.full(len(points), self._central)
+        size, best = len(self.entries), np.full(len(points), self._central)
         squares = _squares(points - self.entries[self._central])
-        visited = np.zeros((len(points), len(self.entries)), bool)
-        visited[:, self._central] = True
-        searching, place = np.arange(len(points)), np.zeros(len(points), np.intp)
+        unvisited = np.tile(np.arange(size) != self._central, len(points))
+        searching, place, reach = np.arange(len(points)), best * size, 4 * squares
         while len(searching):
-            candidates = self._neighbours[best[searching], place]
-            place += 1
-            new = np.flatnonzero(~visited[searching, candidates])
-            rows, candidates = searching[new], candidates[new]
-            visited[rows, candidates] = True
+            candidates = self._neighbours.take(place)
+            marks = searching * size + candidates
+            new = np.flatnonzero(unvisited.take(marks))
+            unvisited[marks] = False
+            rows, candidates = searching.take(new), candidates.take(new)
             found = _squares(points.take(rows, axis=0) - self.entries.take(candidates, axis=0))
-            better = np.flatnonzero(found < squares[rows] + (candidates < best[rows]))
-            best[rows[better]], squares[rows[better]], place[new[better]] = candidates[better], found[better], 0
-            in_reach = self._apart[best[searching], place] <= 4 * squares[searching]
-            searching, place = searching[in_reach], place[in_reach]
-        return Matches(best, squares, visited.sum(axis=1))
+            better = np.flatnonzero(found < squares.take(rows) + (candidates < best.take(rows)))
+            goes_on, jumping = self._next_apart.take(place) <= reach, new[better]
+            best[rows[better]], squares[rows[better]] = candidates[better], found[better]
+            place += 1
+            place[jumping], reach[jumping], goes_on[jumping] = candidates[better] * size, 4 * found[better], True
+            left = np.flatnonzero(goes_on)
+            searching, place, reach = searching.take(left), place.take(left), reach.take(left)
+        return Matches(best, squares, size - unvisited.reshape(-1, size).sum(axis=1))
 
 
 def _squares(differences: np.ndarray) -> np.ndarray:

@@ -9,14 +9,19 @@ and then open only the partitions of the deliveries that they chose. No result d
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from linefill.operators.ordered import with_previous
 from linefill.storage.scratch import move
 from linefill.storage.tables import StoredTable
 
 PLACE = ("load", "superseded")
 _COUNTS = "superseded string, delivery_id bigint, row_count bigint"
+# Parquet skips nothing smaller than a page, which holds at most this many rows.
+PAGE_ROWS = 20_000
+# Every gap lengthens the test that each scanned row goes through. The number changes no result.
+MOST_GAPS = 32
 
 
 @dataclass(frozen=True)
@@ -35,17 +40,24 @@ class CountedRows:
         return cls(rows.scan(loads, f"{schema}, load int, superseded string"), counts.scan(loads, _COUNTS))
 
     def may_hold(self, deliveries: DataFrame) -> Column:
-        """A test by which a scan skips the partitions, and within them the row groups, of other deliveries.
+        """A test by which a scan skips the partitions, and within them the pages, of other deliveries.
 
-        One span of ids per partition is collected.
+        One span of ids per partition is collected. In an old load, the last deliveries of two feeds that fell silent
+        may span nearly all of it, so the gaps that hold the most rows are cut out of the spans.
         """
-        wanted = self.counts.join(deliveries, "delivery_id", "left_semi")
-        spans = wanted.groupBy(*PLACE).agg(F.min("delivery_id"), F.max("delivery_id")).collect()
-        tests = (
-            f"load = {load} AND superseded = '{superseded}' AND delivery_id BETWEEN {first} AND {last}"
-            for load, superseded, first, last in sorted(spans)
-        )
-        return F.expr(" OR ".join(tests) or "false")
+        wanted = deliveries.selectExpr("delivery_id", "delivery_id AS wanted_id")
+        marked = self.counts.join(wanted, "delivery_id", "left")
+        other_rows = F.expr("sum(IF(wanted_id IS NULL, row_count, 0)) AS other_rows")
+        partitions = marked.groupBy(*PLACE).agg(F.min("wanted_id").alias("first"), F.max("wanted_id"), other_rows)
+        spans = sorted(partitions.where("first IS NOT NULL").collect())
+        tests = {
+            (load, state): f"load = {load} AND superseded = '{state}' AND delivery_id BETWEEN {first} AND {last}"
+            for load, state, first, last, _ in spans
+        }
+        if any(span.other_rows >= PAGE_ROWS for span in spans):
+            for gap in _fullest_gaps(marked, other_rows):
+                tests[gap.load, gap.superseded] += f" AND (delivery_id <= {gap.after} OR delivery_id >= {gap.before})"
+        return F.expr(" OR ".join(tests.values()) or "false")
 
 
 def append_counted(rows: DataFrame, path: str, pending_path: str) -> None:
@@ -59,5 +71,13 @@ def append_counted(rows: DataFrame, path: str, pending_path: str) -> None:
     move(spark, pending.folder(staged), table.folder(load))
 
 
+def _fullest_gaps(marked: DataFrame, other_rows: Column) -> list[Row]:
+    """The runs of unwanted deliveries with the most rows, each by the wanted ids that it lies between."""
+    block = F.expr("delivery_id DIV 65536")
+    placed = with_previous(marked, "wanted_id", "after", by=PLACE, order=["delivery_id"], block=block)
+    gaps = placed.groupBy(*PLACE, "after").agg(F.max("wanted_id").alias("before"), other_rows).dropna()
+    return gaps.where(f"other_rows >= {PAGE_ROWS}").orderBy(F.desc("other_rows"), *PLACE, "after").take(MOST_GAPS)
+
+
 def _tables(spark: SparkSession, path: str) -> tuple[StoredTable, StoredTable]:
     return StoredTable(spark, path), StoredTable(spark, f"{path.removesuffix('.parquet')}_counts.parquet")

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 
 from linefill.facts.published import ValidatedSources, current_capacity, current_flow, current_production, current_rail
 from linefill.plans.ingestion import ingest_landed_files, store_ledger
+from linefill.sources import counted_rows
+from linefill.sources.counted_rows import PAGE_ROWS, append_counted
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
 from linefill.validation.records import ValidationRecords
@@ -43,6 +45,23 @@ def test_bytes_read_stay_flat_as_old_snapshots_are_added(spark, tmp_path):
     assert ledger["throughput_rows"].count() == 21 * 900
 
 
+def test_feeds_that_fell_silent_keep_only_their_own_pages_of_old_loads_in_a_scan(spark, output_dir, monkeypatch):
+    def found_and_scanned():
+        rows = Inputs(session, output_dir).pruned("throughput_rows", wanted).select("delivery_id", "date_text")
+        return with_ledger_scans(rows.join(wanted, "delivery_id", "left_semi"))[:2]
+
+    session, size = spark.newSession(), 1000
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    columns = (f"id DIV {size} AS delivery_id", "id AS row_no", "'May' AS date_text", "false AS superseded")
+    for first in (0, 500, 1000):
+        load = session.range(first * size, (first + 500) * size, numPartitions=1).selectExpr(*columns)
+        append_counted(load, f"{output_dir}/throughput_rows.parquet", f"{output_dir}/pending")
+    wanted = session.sql("SELECT explode(array(3, 250, 251, 497, 503, 997, 1250L)) AS delivery_id")
+    assert found_and_scanned() == (7 * size, 6 * PAGE_ROWS)
+    monkeypatch.setattr(counted_rows, "MOST_GAPS", 1)
+    assert found_and_scanned() == (7 * size, 500 * size + 3 * PAGE_ROWS)
+
+
 def test_the_facts_of_a_stored_ledger_are_those_of_its_source(spark, data_dir, output_dir):
     store_ledger(spark, data_dir, output_dir)
     ledger = Inputs(spark, f"{output_dir}/ledger")

@@ -171,6 +171,29 @@ def test_archives_in_ranges_give_the_cells_and_problems_of_whole_ones(spark):
     assert {problem for *_, problem in expected} == {None, "file_missing", "file_unreadable"}
 
 
+def test_the_sheets_of_a_large_archive_are_read_apart_and_stand_or_fall_together(spark):
+    count = 22_000
+    _, strings = sheet_of_shared_strings(count)
+    naming = '<row><c t="s"><v>{}</v></c></row>'.format
+    sheets = {f"S{number}": naming(number) for number in range(12)}
+    contents = [
+        raw_workbook(sheets, sheet_of_shared_strings(12)[1]),
+        raw_workbook(sheets | {f"S{count - 1}": naming(count - 1)}, strings),
+        raw_workbook(sheets | {"Beyond": naming(count)}, strings),
+        raw_workbook(sheets | {"Bad": "<row>", "Worse": "<"}, strings),
+        raw_workbook({}),
+    ]
+    stored = spark.createDataFrame(pa.table({"content_id": range(5), "range_no": [0] * 5, "bytes": contents}))
+    landed = stored.selectExpr("content_id AS file_id", "X'' AS file_bytes", "content_id")
+    expected = [(file_id, f"S{number}", f"text {number}", None) for file_id in (0, 1) for number in range(12)]
+    expected += [(1, f"S{count - 1}", f"text {count - 1}", None), *((n, None, None, "file_unreadable") for n in (2, 3))]
+    cells = workbooks.workbook_cells(landed, stored)
+    assert Counter(tuples(cells.select("file_id", "sheet", "cell_text", "problem"))) == Counter(expected)
+
+    one_file_per_task = workbooks.workbook_cells(landed.where("file_id = 0"), stored).select(F.input_file_name())
+    assert one_file_per_task.distinct().count() > 2
+
+
 def test_a_failure_of_the_shared_folder_is_not_taken_for_a_damaged_file(monkeypatch):
     file, file_system = MagicMock(), MagicMock()
     file.size.return_value, file.read_at.side_effect = 1000, OSError("The connection was reset.")

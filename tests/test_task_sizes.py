@@ -5,8 +5,10 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from linefill.operators.keys import rows_not_in
 from linefill.operators.skew import estimated_bytes, is_broadcastable
+from linefill.plans import validation
 from linefill.storage.scratch import materialize
-from tests.comparing import tuples
+from tests.building import flow_row
+from tests.comparing import assert_as_defined, tuples
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -53,3 +55,16 @@ def test_rows_need_no_join_while_no_key_is_known(session, capsys):
     assert "Join" not in plan_of(new, capsys)
     assert sorted(tuples(new)) == [(1, "a"), (1, "b")]
     assert rows_not_in(rows.where("false"), rows.where("false"), ["key"]) is None
+
+
+def test_judged_rows_are_split_without_a_sort_and_leave_the_session_alone(session, folder, written):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    session.conf.set(setting, "0")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    folder.deliver(folder.line(), [flow_row(6), flow_row(7, throughput="-1"), flow_row(8)])
+    input_dir = folder.save()
+    assert_as_defined(validation.validate_throughput(session, input_dir), "validate_throughput", input_dir)
+
+    (writing,) = (rows.sparkSession.conf for rows in written if "outcome" in rows.columns)
+    assert int(writing.get(setting)) > 2 and writing.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert session.conf.get(setting) == "0"

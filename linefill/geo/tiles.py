@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from linefill.geo.shapes import POLYGONS_TYPE
 from linefill.operators.keys import stack
+from linefill.operators.sizing import tasks_for_bytes, total
 from linefill.operators.skew import balanced_join, task_count
 from linefill.sources.geojson import FEATURE_KEY
 from linefill.storage.scratch import materialize
@@ -73,17 +74,24 @@ def tile_records(pieces: DataFrame, record_bytes: int = RECORD_BYTES) -> DataFra
     """Each tile as one ``geojson`` feature collection, whose properties are the pieces' other columns.
 
     A tile of more than ``record_bytes`` is dealt to several ``parts``, numbered from 0 in ``part``.
+
+    The records come sorted by ``TILE``. Their order is cut into tasks by features, before those are gathered: the few
+    tiles of the first zooms hold as many features as the countless ones of the last.
     """
     properties = ", ".join(name for name in pieces.columns if name not in (*TILE, "geometry"))
     feature = f"""'{{"type":"Feature","properties":' || to_json(struct({properties})) || ',"geometry":' || geometry"""
-    features = pieces.selectExpr(*TILE, *FEATURE_KEY, f"{feature} || '}}' AS feature")
-    sizes = features.groupBy(*TILE).agg(F.expr(f"ceil(sum(octet_length(feature)) / {record_bytes}) AS parts"))
+    features = materialize(pieces.selectExpr(*TILE, *FEATURE_KEY, f"{feature} || '}}' AS feature"))
+    sizes = materialize(features.groupBy(*TILE).agg(F.expr("sum(octet_length(feature)) AS bytes")))
+    large = sizes.selectExpr(*TILE, f"ceil(bytes / {record_bytes}) AS parts").where("parts > 1")
     listed = f"array_join(sort_array(collect_list(struct({', '.join(FEATURE_KEY)}, feature))).feature, ',')"
     return (
-        balanced_join(features, materialize(sizes.where("parts > 1")), TILE, "left")
+        balanced_join(features, materialize(large), TILE, "left")
         .fillna({"parts": 1})
-        .groupBy(*TILE, F.pmod(F.xxhash64(*FEATURE_KEY), "parts").alias("part"), "parts")
+        .withColumn("part", F.pmod(F.xxhash64(*FEATURE_KEY), "parts"))
+        .repartitionByRange(tasks_for_bytes(features, total(sizes, "bytes")), *TILE, "part")
+        .groupBy(*TILE, "part", "parts")
         .agg(F.expr(f"""'{{"type":"FeatureCollection","features":[' || {listed} || ']}}' AS geojson"""))
+        .sortWithinPartitions(*TILE, "part")
     )
 
 

@@ -140,7 +140,7 @@ def publish_map_tiles(
     pieces = balanced_join(stack(cut), layers, ["layer_id"]).selectExpr(
         *tiles.TILE, *FEATURE_KEY, "geometry_role", "pipeline_id", "provider AS source_name", "area", "geometry"
     )
-    Outputs(spark, output_dir).export("geo/tiles", "parquet").replace(tiles.tile_records(pieces).orderBy(*tiles.TILE))
+    Outputs(spark, output_dir).export("geo/tiles", "parquet").replace(tiles.tile_records(pieces))
     return pieces
 
 

@@ -1,8 +1,12 @@
 """What one task or the driver holds must not grow with the input, however well the input compresses."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
+from linefill.geo import tiles
 from linefill.operators.keys import rows_not_in
 from linefill.operators.skew import estimated_bytes, is_broadcastable
 from linefill.plans import validation
@@ -68,3 +72,15 @@ def test_judged_rows_are_split_without_a_sort_and_leave_the_session_alone(sessio
     (writing,) = (rows.sparkSession.conf for rows in written if "outcome" in rows.columns)
     assert int(writing.get(setting)) > 2 and writing.get("spark.sql.session.timeZone") == "Asia/Tokyo"
     assert session.conf.get(setting) == "0"
+
+
+def test_the_crowded_tiles_of_the_first_zooms_are_shared_out_in_order(session, monkeypatch):
+    monkeypatch.setattr("linefill.operators.sizing.BYTES_PER_TASK", 50_000)
+    pieces = session.range(512).selectExpr("id AS layer_id", "0 AS feature_no", "explode(sequence(0, 9)) AS zoom")
+    pieces = pieces.selectExpr("*", "int(shiftright(layer_id, 9 - zoom)) AS tile_x", "0 AS tile_y", "'{}' AS geometry")
+    records = tiles.tile_records(pieces, record_bytes=10_000).withColumn("task", F.spark_partition_id()).collect()
+    places, loads = [record[:4] for record in records], Counter()
+    for record in records:
+        loads[record.task] += record.geojson.count('"Feature"')
+    assert places == sorted(set(places))
+    assert loads.total() == 5_120 and max(loads.values()) < 1_100

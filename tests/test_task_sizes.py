@@ -9,7 +9,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from linefill.geo import tiles
 from linefill.operators.keys import rows_not_in
 from linefill.operators.skew import estimated_bytes, is_broadcastable
-from linefill.plans import validation
+from linefill.plans import rejects, validation
 from linefill.storage.scratch import materialize
 from tests.building import flow_row
 from tests.comparing import assert_as_defined, tuples
@@ -84,3 +84,13 @@ def test_the_crowded_tiles_of_the_first_zooms_are_shared_out_in_order(session, m
         loads[record.task] += record.geojson.count('"Feature"')
     assert places == sorted(set(places))
     assert loads.total() == 5_120 and max(loads.values()) < 1_100
+
+
+def test_a_release_writes_the_rows_of_a_delivery_once(spark, folder, output_dir, written):
+    feed_id = folder.line(key_points=["ex-Border"])
+    folder.deliver(feed_id, [flow_row(key_point="ex-Border"), flow_row(key_point="Inland")])
+    validation.validate_throughput(spark, folder.save(), output_dir)
+    folder.tables["feed_contracts"][0]["key_points"].append("Inland")
+    written.clear()
+    assert tuples(rejects.release_quarantine(spark, folder.save(), output_dir)) == [(1, 3, feed_id, "key_point")]
+    assert sum("latitude" in rows.columns and "rules" not in rows.columns for rows in written) == 1

@@ -9,10 +9,11 @@ from pyspark.sql.readwriter import DataFrameWriter
 from linefill.geo import tiles
 from linefill.operators.keys import rows_not_in
 from linefill.operators.skew import estimated_bytes, is_broadcastable
-from linefill.plans import rejects, validation
+from linefill.plans import files, rejects, validation
+from linefill.sources.byte_ranges import RANGE_BYTES, WHOLE_FILE_BYTES
 from linefill.storage.scratch import materialize
-from tests.building import flow_row
-from tests.comparing import assert_as_defined, tuples
+from tests.building import csv_bytes, flow_row
+from tests.comparing import assert_as_defined, keyed, tuples
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -94,3 +95,13 @@ def test_a_release_writes_the_rows_of_a_delivery_once(spark, folder, output_dir,
     written.clear()
     assert tuples(rejects.release_quarantine(spark, folder.save(), output_dir)) == [(1, 3, feed_id, "key_point")]
     assert sum("latitude" in rows.columns and "rules" not in rows.columns for rows in written) == 1
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_blocks_are_not_looked_up_beside_a_copy_of_their_header(session, folder, written, threshold):
+    for name, value in {WHOLE_FILE_BYTES: "0", RANGE_BYTES: "256", THRESHOLD: threshold}.items():
+        session.conf.set(name, value)
+    folder.land(folder.line(), csv_bytes(flow_row(key_point=f"Point\n{n}") for n in range(30)))
+    rows = files.read_throughput_csv(session, folder.save())
+    assert keyed(rows, "row_no", "key_point") == {n + 2: f"Point\n{n}" for n in range(30)}
+    assert not any({"block_no", "header"} <= set(table.columns) for table in written)

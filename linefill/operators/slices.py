@@ -1,14 +1,19 @@
 """Salting that spreads a huge delivery over many tasks and leaves small ones whole."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linefill.operators.skew import is_broadcastable, possibly_among, task_count
+from linefill.operators.sizing import tasks_for_rows, total
+from linefill.operators.skew import is_small_unpacked, possibly_among, task_count
+from linefill.storage.scratch import materialize
 
 ROWS_PER_SLICE = 100_000
 # A delivery that isn't among this many largest holds at most one row in this many, so it can't be a hot key.
 LARGEST_DELIVERIES = 50_000
 SLICE_KEY = ["delivery_id", "_slice"]
+_IS_SLICED = f"delivered_rows >= {ROWS_PER_SLICE}"
 # The marked rows of a slice are kept in this many lists, so that a row is looked up in few steps.
 _LISTS = 256
 
@@ -19,20 +24,38 @@ def join_by_slice(rows: DataFrame, deliveries: DataFrame, rows_per_slice: int =
     A delivery is copied once per slice of its ``delivered_rows``, so an ordinary one isn't copied at all. Rows learn
     their count of slices from a list of the largest deliveries, whose fixed length makes it safe to broadcast. Rows of
     other deliveries, such as superseded ones, are dropped before the shuffle. Deliveries that measure small enough
-    are simply broadcast.
+    are simply broadcast. Either way the rows stream past their deliveries, and are not sorted.
     """
     sliced = deliveries.selectExpr("*", f"delivered_rows DIV {rows_per_slice} + 1 AS _slices")
     in_own_slice = ("* EXCEPT (_slices)", "coalesce(pmod(xxhash64(row_number), _slices), 0) AS _slice")
-    if is_broadcastable(deliveries):
+    if is_small_unpacked(deliveries):
         return rows.join(F.broadcast(sliced), "delivery_id").selectExpr(*in_own_slice)
     copies = sliced.selectExpr("* EXCEPT (_slices)", "explode(sequence(0, _slices - 1)) AS _slice")
     largest = sliced.where("_slices > 1").selectExpr("delivery_id", "_slices")
     largest = largest.orderBy(F.desc("_slices"), "delivery_id").limit(LARGEST_DELIVERIES)
-    return (
-        possibly_among(rows, deliveries, ["delivery_id"])
-        .join(F.broadcast(largest), "delivery_id", "left")
-        .selectExpr(*in_own_slice)
-        .join(copies, SLICE_KEY)
+    wanted = possibly_among(rows, deliveries, ["delivery_id"]).join(F.broadcast(largest), "delivery_id", "left")
+    return gather_slices(wanted.selectExpr(*in_own_slice), deliveries).join(copies.hint("shuffle_hash"), SLICE_KEY)
+
+
+def gather_slices(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Deal rows by ``SLICE_KEY`` to as many tasks as their ``deliveries`` need. Spark skips this if they lie so."""
+    return rows.repartition(tasks_for_rows(rows, total(deliveries, "delivered_rows")), *SLICE_KEY)
+
+
+def repeated_by_slice(rows: DataFrame, deliveries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like ``keys.repeated_keys``, for a ``key`` within the deliveries of a ``join_by_slice``.
+
+    Nearly all keys are unique, so counting them where they are read would hold a whole scan task in memory. They are
+    counted per slice instead. That settles a delivery of one slice, and reduces a hot key in any other.
+    """
+    return materialize(
+        gather_slices(rows.selectExpr(*SLICE_KEY, *key, "row_number", f"{_IS_SLICED} AS is_sliced"), deliveries)
+        .groupBy(*SLICE_KEY, *key)
+        .agg(*map(F.expr, ("count(*) AS copies", "min(row_number) AS first", "bool_or(is_sliced) AS is_sliced")))
+        .where("copies > 1 OR is_sliced")
+        .groupBy("delivery_id", *key)
+        .agg(F.expr("coalesce(sum(copies), 0) AS copies"), F.expr("min(first) AS first_row_number"))
+        .where("copies > 1")
     )
 
 
@@ -49,7 +72,7 @@ def mark_by_slice(rows: DataFrame, marked: DataFrame, flag: str) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(list_no, numbers))) AS _marks"))
     )
     is_marked = f"coalesce(array_contains(try_element_at(_marks, {list_no}), row_number), false) AS {flag}"
-    return rows.join(marks, SLICE_KEY, "left").selectExpr("* EXCEPT (_marks)", is_marked)
+    return rows.join(marks.hint("shuffle_hash"), SLICE_KEY, "left").selectExpr("* EXCEPT (_marks)", is_marked)
 
 
 def spread_by_slice(rows: DataFrame, key: str, position: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
@@ -61,5 +84,5 @@ def spread_by_slice(rows: DataFrame, key: str, position: str, rows_per_slice: in
 
 
 def gather_by_feed(rows: DataFrame, position: str = "row_number") -> DataFrame:
-    """Prepare rows for a write with one folder per feed, so that it makes few files."""
-    return spread_by_slice(rows, "feed_id", position)
+    """Prepare stored rows for a write with one folder per feed, so that it makes few files and sorts in memory."""
+    return rows.repartition(tasks_for_rows(rows, rows.count()), "feed_id", F.expr(f"{position} DIV {ROWS_PER_SLICE}"))

@@ -66,10 +66,11 @@ def throughput_measure_issues(spark: SparkSession, input_dir: str) -> DataFrame:
 def throughput_duplicate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every throughput row that shares its unique key with another row of its delivery."""
     inputs = Inputs(spark, input_dir)
-    rows = throughput.rows_of(inputs, materialize(throughput.screen_deliveries(inputs)))
+    deliveries = materialize(throughput.screen_deliveries(inputs))
+    rows = throughput.rows_of(inputs, deliveries)
     return (
         throughput.with_labels(rows)
-        .join(throughput.duplicate_keys(rows), ["delivery_id", *throughput.UNIQUE_KEY])
+        .join(throughput.duplicate_keys(rows, deliveries), ["delivery_id", *throughput.UNIQUE_KEY])
         .selectExpr("delivery_id", "row_number", "'duplicate_key' AS rule", "copies", "first_row_number")
     )
 

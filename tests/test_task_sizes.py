@@ -1,5 +1,6 @@
 """What one task or the driver holds must not grow with the input, however well the input compresses."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from linefill.geo import tiles
 from linefill.operators.keys import rows_not_in
 from linefill.operators.skew import estimated_bytes, is_broadcastable
+from linefill.operators.slices import gather_by_feed, join_by_slice, repeated_by_slice
 from linefill.plans import files, rejects, validation
 from linefill.sources.byte_ranges import RANGE_BYTES, WHOLE_FILE_BYTES
 from linefill.storage.scratch import materialize
@@ -105,3 +107,27 @@ def test_blocks_are_not_looked_up_beside_a_copy_of_their_header(session, folder,
     rows = files.read_throughput_csv(session, folder.save())
     assert keyed(rows, "row_no", "key_point") == {n + 2: f"Point\n{n}" for n in range(30)}
     assert not any({"block_no", "header"} <= set(table.columns) for table in written)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_keys_are_counted_in_bounded_tasks_and_across_slices(session, monkeypatch, written, capsys, threshold):
+    monkeypatch.setattr("linefill.operators.sizing.ROWS_PER_TASK", 10_000)
+    session.conf.set(THRESHOLD, threshold)
+    rows = session.range(110_000).selectExpr(
+        "IF(id < 100000, 0, id DIV 1000) AS delivery_id", "id AS row_number", "IF(id % 500 = 0, -1, id) AS key"
+    )
+    rows = materialize(rows.withColumn("key", F.expr("IF(row_number BETWEEN 21 AND 40, row_number - 20, key)")))
+    deliveries = materialize(rows.groupBy("delivery_id").agg(F.count("*").alias("delivered_rows")))
+    repeated = repeated_by_slice(join_by_slice(rows, deliveries), deliveries, ["key"])
+    pairs = [(0, key, 2, key) for key in range(1, 21)] + [(n, -1, 2, n * 1000) for n in range(100, 110)]
+    assert sorted(tuples(repeated)) == [(0, -1, 200, 0), *pairs]
+
+    plan = plan_of(written[-1], capsys)
+    assert re.findall(r"Exchange hashpartitioning\(delivery_id#\w+, _slice#\w+, (\d+)\), REPARTITION", plan) == ["11"]
+    assert "SortMergeJoin" not in plan
+
+
+def test_more_rows_are_staged_by_more_tasks(session, monkeypatch):
+    monkeypatch.setattr("linefill.operators.sizing.ROWS_PER_TASK", 100)
+    rows = session.range(2_000).selectExpr("id DIV 10 AS feed_id", "id % 10 AS row_number")
+    assert gather_by_feed(rows).rdd.getNumPartitions() == 20

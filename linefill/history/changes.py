@@ -13,7 +13,9 @@ from linefill.facts.flow import NATURAL_KEY
 from linefill.functions.numbers import CUBIC_METRES_PER_SOURCE_UNIT
 from linefill.ledger import DELIVERY_ORDER, DELIVERY_POSITION, with_previous_delivery
 from linefill.operators.keys import stack
+from linefill.operators.sizing import tasks_for_rows, total
 from linefill.operators.skew import balanced_join
+from linefill.operators.slices import ROWS_PER_SLICE, SLICE_KEY
 from linefill.storage.scratch import materialize
 from linefill.validation.throughput import UNIQUE_KEY
 
@@ -35,6 +37,7 @@ def compare_snapshots(
 
     ``in_old`` and ``in_new`` tell where the key occurs. Of several rows with one key, the lowest ``preference``
     counts. Each row is sent to the two steps it belongs to, so one aggregation replaces a full outer self-join.
+    A step is compared in one task, but a huge one is cut into slices by its keys.
     """
     step = ["feed_id", "delivery_id", "previous_delivery_id", "retrieved_at"]
     roles = steps.selectExpr(*step, "stack(2, delivery_id, true, previous_delivery_id, false) AS (snapshot_id, is_new)")
@@ -44,7 +47,16 @@ def compare_snapshots(
     for measure in measures:
         aggregates.append(f"min_by({measure}, preference) FILTER (WHERE is_new) AS new_{measure}")
         aggregates.append(f"min_by({measure}, preference) FILTER (WHERE NOT is_new) AS old_{measure}")
-    return balanced_join(snapshots, roles, ["snapshot_id"]).groupBy(*step, *key).agg(*map(F.expr, aggregates))
+    slices = f"sum(count) OVER (PARTITION BY delivery_id) DIV {ROWS_PER_SLICE} + 1 AS _slices"
+    roles = materialize(roles.join(snapshots.groupBy("snapshot_id").count(), "snapshot_id").selectExpr("*", slices))
+    return (
+        balanced_join(snapshots, roles, ["snapshot_id"])
+        .withColumn("_slice", F.pmod(F.xxhash64(*key), "_slices"))
+        .repartition(tasks_for_rows(snapshots, total(roles, "count")), *SLICE_KEY)
+        .groupBy(*step, "_slice", *key)
+        .agg(*map(F.expr, aggregates))
+        .drop("_slice")
+    )
 
 
 def flow_changes(product_flows: DataFrame, steps: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from linefill.geo import tiles
 from linefill.operators.keys import rows_not_in
 from linefill.operators.skew import estimated_bytes, is_broadcastable
 from linefill.operators.slices import gather_by_feed, join_by_slice, repeated_by_slice
-from linefill.plans import files, rejects, validation
+from linefill.plans import files, rejects, revisions, validation
 from linefill.sources.byte_ranges import RANGE_BYTES, WHOLE_FILE_BYTES
 from linefill.storage.scratch import materialize
 from tests.building import csv_bytes, flow_row
@@ -131,3 +131,16 @@ def test_more_rows_are_staged_by_more_tasks(session, monkeypatch):
     monkeypatch.setattr("linefill.operators.sizing.ROWS_PER_TASK", 100)
     rows = session.range(2_000).selectExpr("id DIV 10 AS feed_id", "id % 10 AS row_number")
     assert gather_by_feed(rows).rdd.getNumPartitions() == 20
+
+
+def test_large_snapshots_are_compared_slice_by_slice(session, folder, monkeypatch):
+    monkeypatch.setattr("linefill.operators.sizing.ROWS_PER_TASK", 10)
+    monkeypatch.setattr("linefill.history.changes.ROWS_PER_SLICE", 10)
+    feed_id = folder.line()
+    for day in (1, 2):
+        rows = [flow_row(key_point=f"Point {n + day}", throughput=str(n % 4 // 2)) for n in range(60)]
+        folder.deliver(feed_id, rows, at=f"2026-09-0{day}")
+    input_dir = folder.save()
+    changed = revisions.delivery_changes(session, input_dir)
+    assert changed.rdd.getNumPartitions() == 12
+    assert_as_defined(changed, "delivery_changes", input_dir)

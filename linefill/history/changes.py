@@ -14,7 +14,7 @@ from linefill.functions.numbers import CUBIC_METRES_PER_SOURCE_UNIT
 from linefill.ledger import DELIVERY_ORDER, DELIVERY_POSITION, with_previous_delivery
 from linefill.operators.keys import stack
 from linefill.operators.sizing import tasks_for_rows, total
-from linefill.operators.skew import balanced_join
+from linefill.operators.skew import balanced_join, possibly_among
 from linefill.operators.slices import ROWS_PER_SLICE, SLICE_KEY
 from linefill.storage.scratch import materialize
 from linefill.validation.throughput import UNIQUE_KEY
@@ -154,7 +154,9 @@ def resolutions(judged: DataFrame) -> DataFrame:
     key = ["feed_id", *UNIQUE_KEY]
     rejected = judged.where("NOT accepted")
     questions = rejected.select(*key, *DELIVERY_ORDER).distinct()
-    answers = judged.where("accepted").join(questions, key, "left_semi")
+    accepted = possibly_among(judged.where("accepted"), rejected, key)
+    accepted = accepted.repartition(tasks_for_rows(judged, judged.count()), *key)
+    answers = accepted.join(questions.hint("merge"), key, "left_semi")
     answers = answers.selectExpr(*key, *DELIVERY_ORDER, "struct(delivery_id, row_number, retrieved_on) AS answer")
     newest_first = Window.partitionBy(*key).orderBy(F.expr(DELIVERY_POSITION).desc())
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)

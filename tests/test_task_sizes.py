@@ -144,3 +144,16 @@ def test_large_snapshots_are_compared_slice_by_slice(session, folder, monkeypatc
     changed = revisions.delivery_changes(session, input_dir)
     assert changed.rdd.getNumPartitions() == 12
     assert_as_defined(changed, "delivery_changes", input_dir)
+
+
+def test_only_likely_answers_to_rejected_rows_are_sorted_in_bounded_tasks(session, folder, monkeypatch, capsys):
+    monkeypatch.setattr("linefill.operators.sizing.ROWS_PER_TASK", 2)
+    feed_id = folder.line()
+    for day in (1, 2, 3):
+        rows = [flow_row(month, throughput=str(day - month)) for month in range(1, 7)]
+        folder.deliver(feed_id, rows, at=f"2026-09-0{day}")
+    input_dir = folder.save()
+    resolved = revisions.quarantine_resolution(session, input_dir)
+    plan = plan_of(resolved, capsys)
+    assert "_bits" in plan and ", 9), REPARTITION_BY_NUM" in plan
+    assert_as_defined(resolved, "quarantine_resolution", input_dir)

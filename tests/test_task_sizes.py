@@ -11,7 +11,7 @@ from linefill.geo import tiles
 from linefill.operators.keys import rows_not_in
 from linefill.operators.skew import estimated_bytes, is_broadcastable
 from linefill.operators.slices import gather_by_feed, join_by_slice, repeated_by_slice
-from linefill.plans import files, rejects, revisions, validation
+from linefill.plans import files, refresh, rejects, revisions, validation
 from linefill.sources.byte_ranges import RANGE_BYTES, WHOLE_FILE_BYTES
 from linefill.storage.scratch import materialize
 from tests.building import csv_bytes, flow_row
@@ -157,3 +157,27 @@ def test_only_likely_answers_to_rejected_rows_are_sorted_in_bounded_tasks(sessio
     plan = plan_of(resolved, capsys)
     assert "_bits" in plan and ", 9), REPARTITION_BY_NUM" in plan
     assert_as_defined(resolved, "quarantine_resolution", input_dir)
+
+
+@pytest.fixture
+def writes_of(session, folder, written):
+    """Runs a job on one small delivery and its file, and gives what it wrote with a certain column."""
+
+    def run(job, column):
+        feed_id, rows = folder.line(), [flow_row(7), flow_row(8), flow_row(8)]
+        folder.deliver(feed_id, rows, run_id="run", run_type="forced")
+        folder.land(feed_id, csv_bytes(rows))
+        session.conf.set("spark.sql.maxConcurrentOutputFileWriters", "0")
+        job(session, folder.save())
+        return [table for table in written if column in table.columns]
+
+    return run
+
+
+def assert_split_without_a_sort(writes_of, job):
+    (judged,) = (table for table in writes_of(job, "outcome") if "latitude" in table.columns)
+    assert int(judged.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
+
+
+def test_a_refresh_does_not_sort_its_judged_rows(writes_of):
+    assert_split_without_a_sort(writes_of, refresh.full_refresh)

@@ -14,6 +14,7 @@ from linefill.operators.slices import gather_by_feed, join_by_slice, repeated_by
 from linefill.plans import files, refresh, rejects, revisions, validation
 from linefill.sources.byte_ranges import RANGE_BYTES, WHOLE_FILE_BYTES
 from linefill.storage.scratch import materialize
+from linefill.streaming import ingest
 from tests.building import csv_bytes, flow_row
 from tests.comparing import assert_as_defined, keyed, tuples
 
@@ -181,3 +182,7 @@ def assert_split_without_a_sort(writes_of, job):
 
 def test_a_refresh_does_not_sort_its_judged_rows(writes_of):
     assert_split_without_a_sort(writes_of, refresh.full_refresh)
+
+
+def test_a_stream_does_not_sort_its_judged_rows(writes_of):
+    assert_split_without_a_sort(writes_of, ingest.stream_ingest_files)

@@ -180,9 +180,19 @@ def assert_split_without_a_sort(writes_of, job):
     assert int(judged.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
 
 
+def assert_keys_counted_by_slice(writes_of, job, capsys):
+    (repeated,) = (table for table in writes_of(job, "copies") if "date_label" in table.columns)
+    assert re.search(r"_slice#\w+, \d+\), REPARTITION", plan_of(repeated, capsys))
+    assert tuples(repeated.select("copies", "first_row_number")) == [(2, 3)]
+
+
 def test_a_refresh_does_not_sort_its_judged_rows(writes_of):
     assert_split_without_a_sort(writes_of, refresh.full_refresh)
 
 
 def test_a_stream_does_not_sort_its_judged_rows(writes_of):
     assert_split_without_a_sort(writes_of, ingest.stream_ingest_files)
+
+
+def test_a_delivery_profile_counts_keys_by_slice(writes_of, capsys):
+    assert_keys_counted_by_slice(writes_of, validation.delivery_profile, capsys)

@@ -196,3 +196,7 @@ def test_a_stream_does_not_sort_its_judged_rows(writes_of):
 
 def test_a_delivery_profile_counts_keys_by_slice(writes_of, capsys):
     assert_keys_counted_by_slice(writes_of, validation.delivery_profile, capsys)
+
+
+def test_the_quarantine_counts_keys_by_slice(writes_of, capsys):
+    assert_keys_counted_by_slice(writes_of, validation.quarantine_throughput, capsys)

@@ -200,3 +200,7 @@ def test_a_delivery_profile_counts_keys_by_slice(writes_of, capsys):
 
 def test_the_quarantine_counts_keys_by_slice(writes_of, capsys):
     assert_keys_counted_by_slice(writes_of, validation.quarantine_throughput, capsys)
+
+
+def test_the_issue_counts_count_keys_by_slice(writes_of, capsys):
+    assert_keys_counted_by_slice(writes_of, validation.validation_issue_counts, capsys)

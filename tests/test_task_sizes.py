@@ -194,6 +194,10 @@ def test_a_stream_does_not_sort_its_judged_rows(writes_of):
     assert_split_without_a_sort(writes_of, ingest.stream_ingest_files)
 
 
+def test_the_issue_list_does_not_sort_its_judged_rows(writes_of):
+    assert_split_without_a_sort(writes_of, validation.validation_issue_details)
+
+
 def test_a_delivery_profile_counts_keys_by_slice(writes_of, capsys):
     assert_keys_counted_by_slice(writes_of, validation.delivery_profile, capsys)
 

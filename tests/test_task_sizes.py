@@ -11,7 +11,7 @@ from linefill.geo import tiles
 from linefill.operators.keys import rows_not_in
 from linefill.operators.skew import estimated_bytes, is_broadcastable
 from linefill.operators.slices import gather_by_feed, join_by_slice, repeated_by_slice
-from linefill.plans import files, refresh, rejects, revisions, validation
+from linefill.plans import files, publishing, refresh, rejects, revisions, validation
 from linefill.sources.byte_ranges import RANGE_BYTES, WHOLE_FILE_BYTES
 from linefill.storage.scratch import materialize
 from linefill.streaming import ingest
@@ -208,3 +208,7 @@ def test_the_quarantine_counts_keys_by_slice(writes_of, capsys):
 
 def test_the_issue_counts_count_keys_by_slice(writes_of, capsys):
     assert_keys_counted_by_slice(writes_of, validation.validation_issue_counts, capsys)
+
+
+def test_staging_counts_keys_by_slice(writes_of, capsys):
+    assert_keys_counted_by_slice(writes_of, publishing.stage_flow, capsys)

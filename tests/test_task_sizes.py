@@ -212,3 +212,7 @@ def test_the_issue_counts_count_keys_by_slice(writes_of, capsys):
 
 def test_staging_counts_keys_by_slice(writes_of, capsys):
     assert_keys_counted_by_slice(writes_of, publishing.stage_flow, capsys)
+
+
+def test_a_validation_counts_keys_by_slice(writes_of, capsys):
+    assert_keys_counted_by_slice(writes_of, validation.validate_throughput, capsys)

@@ -7,6 +7,7 @@ from linefill.analytics.withheld import withheld_volumes
 from linefill.facts.capacity import BEARS_ON_CAPACITY, capacity_groups, competing_summaries
 from linefill.facts.published import TRANSFORMED_COLUMNS, ValidatedSources
 from linefill.ledger import mark_current
+from linefill.operators.skew import balanced_join
 from linefill.session import concurrently
 from linefill.sources.tables import Inputs
 from linefill.storage.outputs import Outputs
@@ -67,12 +68,10 @@ def throughput_duplicate_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every throughput row that shares its unique key with another row of its delivery."""
     inputs = Inputs(spark, input_dir)
     deliveries = materialize(throughput.screen_deliveries(inputs))
-    rows = throughput.rows_of(inputs, deliveries)
-    return (
-        throughput.with_labels(rows)
-        .join(throughput.duplicate_keys(rows, deliveries), ["delivery_id", *throughput.UNIQUE_KEY])
-        .selectExpr("delivery_id", "row_number", "'duplicate_key' AS rule", "copies", "first_row_number")
-    )
+    rows, key = throughput.rows_of(inputs, deliveries), ["delivery_id", *throughput.UNIQUE_KEY]
+    keys = throughput.with_labels(rows).select(*key, "row_number")
+    copies = balanced_join(keys, throughput.duplicate_keys(rows, deliveries), key)
+    return copies.selectExpr("delivery_id", "row_number", "'duplicate_key' AS rule", "copies", "first_row_number")
 
 
 def production_row_issues(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -147,6 +147,15 @@ def test_large_snapshots_are_compared_slice_by_slice(session, folder, monkeypatc
     assert_as_defined(changed, "delivery_changes", input_dir)
 
 
+def test_only_likely_copies_are_shuffled_to_their_keys(session, folder, capsys):
+    session.conf.set(THRESHOLD, "-1")
+    folder.deliver(folder.line(), [flow_row(key_point=f"Point {n % 17}") for n in range(20)])
+    input_dir = folder.save()
+    copies = validation.throughput_duplicate_keys(session, input_dir)
+    assert re.search(r"bit_or\(.*xxhash64\(delivery_id#\w+, date_label", plan_of(copies, capsys))
+    assert_as_defined(copies, "throughput_duplicate_keys", input_dir)
+
+
 def test_only_likely_answers_to_rejected_rows_are_sorted_in_bounded_tasks(session, folder, monkeypatch, capsys):
     monkeypatch.setattr("linefill.operators.sizing.ROWS_PER_TASK", 2)
     feed_id = folder.line()

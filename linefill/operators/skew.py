@@ -19,6 +19,7 @@ UNPACKED_ALLOWANCE = 16
 _BEST_COMPRESSION = 1000
 # What a row costs in a hash table beside its fields.
 _ENTRY_BYTES = 48
+_ONE_WORD_TYPES = ("bigint", "int", "double", "boolean", "date", "timestamp")
 
 
 def task_count(rows: DataFrame) -> int:
@@ -118,7 +119,8 @@ def _broadcast_threshold(rows: DataFrame) -> int:
 
 
 def _unpacked_bytes(rows: DataFrame) -> int:
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns) + _ENTRY_BYTES
+    longer = [f"`{name}`" for name, kind in rows.dtypes if kind not in _ONE_WORD_TYPES]
+    row_bytes = F.octet_length(F.struct(*longer).cast("string")) + 8 * len(rows.columns) + _ENTRY_BYTES
     return rows.select(row_bytes.alias("bytes")).agg(F.sum("bytes")).first()[0] or 0
 
 

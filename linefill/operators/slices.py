@@ -42,37 +42,46 @@ def gather_slices(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     return rows.repartition(tasks_for_rows(rows, total(deliveries, "delivered_rows")), *SLICE_KEY)
 
 
-def repeated_by_slice(rows: DataFrame, deliveries: DataFrame, key: Sequence[str]) -> DataFrame:
+def repeated_by_slice(rows: DataFrame, deliveries: DataFrame, key: Sequence[str], with_last: bool = False) -> DataFrame:
     """Like ``keys.repeated_keys``, for a ``key`` within the deliveries of a ``join_by_slice``.
 
     Nearly all keys are unique, so counting them where they are read would hold a whole scan task in memory. They are
     counted per slice instead. That settles a delivery of one slice, and reduces a hot key in any other.
+
+    ``with_last`` adds each key's ``last_row_number``.
     """
+    ends = {"first_row_number": "min"} | ({"last_row_number": "max"} if with_last else {})
+    in_slice = [f"{pick}(row_number) AS {name}" for name, pick in ends.items()]
+    in_delivery = [f"{pick}({name}) AS {name}" for name, pick in ends.items()]
     return materialize(
         gather_slices(rows.selectExpr(*SLICE_KEY, *key, "row_number", f"{_IS_SLICED} AS is_sliced"), deliveries)
         .groupBy(*SLICE_KEY, *key)
-        .agg(*map(F.expr, ("count(*) AS copies", "min(row_number) AS first", "bool_or(is_sliced) AS is_sliced")))
+        .agg(*map(F.expr, ("count(*) AS copies", *in_slice, "bool_or(is_sliced) AS is_sliced")))
         .where("copies > 1 OR is_sliced")
         .groupBy("delivery_id", *key)
-        .agg(F.expr("coalesce(sum(copies), 0) AS copies"), F.expr("min(first) AS first_row_number"))
+        .agg(*map(F.expr, ("coalesce(sum(copies), 0) AS copies", *in_delivery)))
         .where("copies > 1")
     )
 
 
-def mark_by_slice(rows: DataFrame, marked: DataFrame, flag: str) -> DataFrame:
+def mark_by_slice(rows: DataFrame, deliveries: DataFrame, marked: DataFrame, flag: str) -> DataFrame:
     """Add ``flag`` to the result of ``join_by_slice``: whether a row is among ``marked``, which is a part of it.
 
-    The marks are gathered per slice and joined by the same key, so the rows stay where they are.
+    The marks are gathered per slice. If they measure small enough they are broadcast, and the rows stay where they are.
     """
     list_no = f"int(pmod(row_number, {_LISTS}))"
-    marks = (
+    marks = materialize(
         marked.groupBy(*SLICE_KEY, F.expr(f"{list_no} AS list_no"))
         .agg(F.expr("collect_list(row_number) AS numbers"))
         .groupBy(*SLICE_KEY)
         .agg(F.expr("map_from_entries(collect_list(struct(list_no, numbers))) AS _marks"))
     )
     is_marked = f"coalesce(array_contains(try_element_at(_marks, {list_no}), row_number), false) AS {flag}"
-    return rows.join(marks.hint("shuffle_hash"), SLICE_KEY, "left").selectExpr("* EXCEPT (_marks)", is_marked)
+    if is_small_unpacked(marks):
+        beside_marks = rows.join(F.broadcast(marks), SLICE_KEY, "left")
+    else:
+        beside_marks = gather_slices(rows, deliveries).join(marks.hint("shuffle_hash"), SLICE_KEY, "left")
+    return beside_marks.selectExpr("* EXCEPT (_marks)", is_marked)
 
 
 def spread_by_slice(rows: DataFrame, key: str, position: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:

@@ -2,21 +2,24 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from linefill.geo import tiles
 from linefill.operators.keys import rows_not_in
+from linefill.operators.sizing import ROWS_PER_TASK
 from linefill.operators.skew import estimated_bytes, is_broadcastable
-from linefill.operators.slices import gather_by_feed, join_by_slice, repeated_by_slice
+from linefill.operators.slices import gather_by_feed, gather_slices, join_by_slice, repeated_by_slice
 from linefill.plans import files, publishing, refresh, rejects, revisions, validation
 from linefill.sources.byte_ranges import RANGE_BYTES, WHOLE_FILE_BYTES
 from linefill.storage.scratch import materialize
 from linefill.streaming import ingest
 from tests.building import csv_bytes, flow_row
-from tests.comparing import assert_as_defined, keyed, tuples
+from tests.comparing import assert_as_defined, csv_rows, keyed, tuples
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -225,3 +228,32 @@ def test_staging_counts_keys_by_slice(writes_of, capsys):
 
 def test_a_validation_counts_keys_by_slice(writes_of, capsys):
     assert_keys_counted_by_slice(writes_of, validation.validate_throughput, capsys)
+
+
+@pytest.fixture
+def long_history(session, folder):
+    """Deliveries with pairs and triples of copies. Each beside its contract, they are too large to broadcast."""
+    session.conf.set(THRESHOLD, "1k")
+    feed_id = folder.line(key_points=["ex-Border", *(f"Point {n}" for n in range(200))])
+    for day in range(1, 21):
+        months = [5, 6, 7, 6] if day > 1 else [5, 8, 6, 8, 8, 6]
+        rows = [flow_row(month, key_point="ex-Border") for month in months]
+        folder.deliver(feed_id, rows, at=f"2026-09-{day:02}", run_id=f"run {day}", run_type="forced")
+    return folder.save()
+
+
+def assert_judged_where_they_lie(written, capsys):
+    judged = next(table for table in written if "latitude" in table.columns)
+    plan = plan_of(judged, capsys)
+    assert "throughput_rows" in " ".join(judged.inputFiles()) and "Exchange hashpartitioning" not in plan
+
+
+def columns_with_statistics(folder):
+    files = (pq.read_metadata(path) for path in Path(folder).rglob("*.parquet"))
+    chunks = (chunk for file in files for group in file.to_dict()["row_groups"] for chunk in group["columns"])
+    return {chunk["path_in_schema"] for chunk in chunks if chunk["statistics"] and chunk["statistics"]["has_min_max"]}
+
+
+def test_a_refresh_of_a_long_history_shuffles_no_whole_rows(session, long_history, written, capsys):
+    assert_as_defined(refresh.full_refresh(session, long_history), "full_refresh", long_history)
+    assert_judged_where_they_lie(written, capsys)

@@ -95,12 +95,16 @@ class ValidatedSources(NamedTuple):
 
     @classmethod
     def of(
-        cls, inputs: Inputs, keep: Sequence[str] = _RECORDED_OR_TRANSFORMED, store: RowStore | None = None
+        cls,
+        inputs: Inputs,
+        keep: Sequence[str] = _RECORDED_OR_TRANSFORMED,
+        store: RowStore | None = None,
+        with_digest: bool = True,
     ) -> "ValidatedSources":
-        """Validate the three kinds side by side. ``keep`` and ``store`` apply to the large throughput table."""
+        """Validate the three kinds side by side. The options apply to the large throughput table."""
         validations = concurrently(
             inputs.spark,
-            lambda: throughput.validate(inputs, keep, store),
+            lambda: throughput.validate(inputs, keep, store, with_digest),
             lambda: production.validate(inputs),
             lambda: rail.validate(inputs),
         )

@@ -75,7 +75,10 @@ class FactArchive:
     """The four fact tables with the rows of every delivery side by side, each delivery replaceable on its own."""
 
     def __init__(self, outputs: Outputs):
-        self.tables = {name: outputs.table(f"archive/{name}") for name in FACT_MEASURES}
+        self.tables = {
+            name: outputs.table(f"archive/{name}", searched_by=("delivery_id", "feed_id", month))
+            for name, (month, _) in FACT_MEASURES.items()
+        }
         self.manifest = outputs.manifest("archive/manifest", "delivery_id")
 
     def load(self, deliveries: DataFrame, facts: dict[str, DataFrame]) -> None:

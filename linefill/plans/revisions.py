@@ -63,9 +63,9 @@ def load_facts_by_run(
 ) -> DataFrame:
     """Archive the facts of every usable delivery, reload each feed's current one, and sum up what is stored."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir, transformed_at)
-    sources, archive = ValidatedSources.of(inputs, keep=TRANSFORMED_COLUMNS), FactArchive(outputs)
-    usable = all_verdicts(sources).where("NOT fatal")
-    for deliveries in (usable, latest_per_feed(usable)):
+    sources, archive = ValidatedSources.of(inputs, keep=TRANSFORMED_COLUMNS, with_digest=False), FactArchive(outputs)
+    usable = materialize(all_verdicts(sources).where("NOT fatal").select("feed_id", *DELIVERY_ORDER, "run_id"))
+    for deliveries in (usable, materialize(latest_per_feed(usable))):
         runs = deliveries.select("delivery_id", "run_id")
         facts = sources.facts(deliveries, inputs["feed_contracts"])
         with_runs = {name: balanced_join(rows, runs, ["delivery_id"]) for name, rows in facts.items()}

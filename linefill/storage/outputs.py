@@ -26,9 +26,15 @@ class Outputs:
         """The outputs of the same run in a subfolder."""
         return Outputs(self.spark, f"{self.folder}/{name}", self.transformed_at)
 
-    def table(self, name: str, file_format: str = "parquet", partition_by: tuple[str, ...] = ()) -> StoredTable:
+    def table(
+        self,
+        name: str,
+        file_format: str = "parquet",
+        partition_by: tuple[str, ...] = (),
+        searched_by: tuple[str, ...] = (),
+    ) -> StoredTable:
         """The stored table in the subfolder ``name``."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", file_format, partition_by)
+        return StoredTable(self.spark, f"{self.folder}/{name}", file_format, partition_by, searched_by=searched_by)
 
     def manifest(self, name: str, *key: str) -> Manifest:
         """The manifest in the subfolder ``name``, which replaces rows by ``key``."""

@@ -16,12 +16,10 @@ WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
-# Scratch tables are read whole and only by their writer. Their column statistics would cost a fifth of the write.
-_BARE = {
-    "parquet.column.statistics.enabled": "false",
-    "parquet.size.statistics.enabled": "false",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-}
+# Statistics for all columns cost a fifth of a write.
+WITHOUT_STATISTICS = {"parquet.column.statistics.enabled": "false", "parquet.size.statistics.enabled": "false"}
+# Scratch tables are read whole and only by their writer.
+_BARE = {**WITHOUT_STATISTICS, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _made_in_scope: ContextVar[list[tuple[JavaObject, JavaObject]] | None] = ContextVar("made_in_scope", default=None)
 

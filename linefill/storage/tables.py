@@ -5,7 +5,7 @@ overwritten or deleted, so readers always see the last complete state. One job a
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from linefill.operators.keys import join_null_safe, latest_per_key, rows_not_in
 from linefill.operators.skew import balanced_join
 from linefill.session import concurrently
-from linefill.storage.scratch import WITHOUT_CHECKSUM_FILES, hadoop_path, materialize
+from linefill.storage.scratch import WITHOUT_CHECKSUM_FILES, WITHOUT_STATISTICS, hadoop_path, materialize
 
 _UTC_TEXT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 FORMAT_OPTIONS = {
@@ -42,12 +42,16 @@ Schema = StructType | str | None
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A folder of numbered loads: a replaced table if read by ``latest``, an append-only one if by ``read``."""
+    """A folder of numbered loads: a replaced table if read by ``latest``, an append-only one if by ``read``.
+
+    A Parquet table that names the columns it is ``searched_by`` keeps statistics for those alone.
+    """
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
     partition_by: tuple[str, ...] = ()
+    searched_by: tuple[str, ...] = field(default=(), kw_only=True)
 
     def loads(self) -> list[int]:
         """The numbers of the complete loads, oldest first."""
@@ -67,12 +71,14 @@ class StoredTable:
 
     def write(self, rows: DataFrame, load: int | None = None) -> None:
         """Store ``rows`` as a new load."""
+        statistics = {f"parquet.column.statistics.enabled#{name}": "true" for name in self.searched_by}
         rows.write.save(
             self.folder(load or self.next_load()),
             self.file_format,
             partitionBy=list(self.partition_by),
             **FORMAT_OPTIONS[self.file_format],
             **WITHOUT_CHECKSUM_FILES,
+            **(WITHOUT_STATISTICS | statistics if statistics else {}),
         )
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:

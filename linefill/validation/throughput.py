@@ -224,13 +224,17 @@ def accepted_rows(inputs: Inputs, deliveries: DataFrame, needed: str | None = No
     return _with_errors_and_copies(inputs, rows, deliveries).where("errors = '' AND NOT is_copy")
 
 
-def validate(inputs: Inputs, keep: Sequence[str] = SOURCE_COLUMNS, store: RowStore | None = None) -> Validation:
+def validate(
+    inputs: Inputs, keep: Sequence[str] = SOURCE_COLUMNS, store: RowStore | None = None, with_digest: bool = True
+) -> Validation:
     """Judge every throughput delivery. Beside their issues, rows hold the source or judged columns in ``keep``.
 
-    They are written once: by ``store``, or else to a scratch table.
+    They are written once: by ``store``, or else to a scratch table. The ``digest`` is their one column that doesn't
+    compress. Jobs that neither record nor publish the outcome have no use for it, and may leave it null.
     """
     screened = materialize(screen_deliveries(inputs))
-    judged = judge_rows(inputs, screened.where("NOT fatal")).select("*", row_digest(SOURCE_COLUMNS))
+    digest = row_digest(SOURCE_COLUMNS) if with_digest else F.expr("bigint(NULL) AS digest")
+    judged = judge_rows(inputs, screened.where("NOT fatal")).select("*", digest)
     identity = ["delivery_id", "row_number", "feed_id"]
     rows = judged.selectExpr(*identity, *keep, "errors", "'' AS warnings", "digest")
     rows = store(rows, screened) if store else materialize(rows)

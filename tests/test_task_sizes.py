@@ -257,3 +257,11 @@ def columns_with_statistics(folder):
 def test_a_refresh_of_a_long_history_shuffles_no_whole_rows(session, long_history, written, capsys):
     assert_as_defined(refresh.full_refresh(session, long_history), "full_refresh", long_history)
     assert_judged_where_they_lie(written, capsys)
+
+
+def test_the_archive_pays_for_no_digests_and_only_for_useful_statistics(session, long_history, output_dir, written):
+    loaded = revisions.load_facts_by_run(session, long_history, output_dir)
+    assert_as_defined(loaded, "load_facts_by_run", long_history)
+    (judged,) = (table for table in written if "latitude_number" in table.columns)
+    assert judged.where("digest IS NOT NULL").isEmpty()
+    assert columns_with_statistics(f"{output_dir}/archive/flow") == {"delivery_id", "feed_id", "date"}

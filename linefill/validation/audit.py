@@ -1,7 +1,7 @@
 """Proof that the stored records hold every delivered row once, as accepted or as quarantined, and unchanged.
 
 Fingerprints of the delivered and the stored rows are first added up with opposite signs, slice by slice, which needs no
-shuffle of rows. Only the slices in which they don't cancel out are then compared row by row.
+shuffle of rows. Only the slices in which they don't cancel out are then compared row by row, in tasks of bounded size.
 """
 
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linefill.operators.keys import stack
+from linefill.operators.sizing import tasks_for_rows, total
 from linefill.operators.skew import balanced_join
 from linefill.operators.slices import ROWS_PER_SLICE
 from linefill.sources.tables import Inputs, source_columns
@@ -27,7 +28,7 @@ PROBLEMS = {
     "lost": "accepted + quarantined = 0",
     "stray": "delivered = 0",
     "doubled": "accepted + quarantined > delivered",
-    "altered": "rest != 0",
+    "altered": "differs",
 }
 _PLACES = ("delivered", "accepted", "quarantined")
 _SLICE = ("delivery_id", "row_slice")
@@ -47,10 +48,12 @@ class Audit:
         stored = (_sightings(read(kind), kind, place) for place, read in readers.items() for kind in SOURCE_KINDS)
         sightings = stack([_delivered(inputs), *stored])
         slices = materialize(_balances(sightings, *_SLICE))
-        suspects = balanced_join(sightings, materialize(slices.where("rest != 0")), _SLICE, "left_semi")
+        unequal = materialize(slices.where("differs").selectExpr(*_SLICE, f"{' + '.join(_PLACES)} AS sightings"))
+        suspects = balanced_join(sightings, unequal, _SLICE, "left_semi")
+        suspects = suspects.repartition(tasks_for_rows(suspects, total(unequal, "sightings")), *_SLICE)
         cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in PROBLEMS.items())
-        judged = _balances(suspects, "delivery_id", "row_number").selectExpr("*", f"CASE {cases} END AS problem")
-        return cls(slices, materialize(judged.where("problem IS NOT NULL").drop("rest")))
+        judged = _balances(suspects, *_SLICE, "row_number").selectExpr("*", f"CASE {cases} END AS problem")
+        return cls(slices, materialize(judged.where("problem IS NOT NULL").drop("row_slice", "differs")))
 
     def per_delivery(self, deliveries: DataFrame, reports: DataFrame) -> DataFrame:
         """The counts of each of the ``deliveries``, and of any other that has stored rows.
@@ -88,12 +91,15 @@ def _sightings(rows: DataFrame, kind: str, place: str) -> DataFrame:
         "delivery_id",
         "row_number",
         f"row_number DIV {ROWS_PER_SLICE} AS row_slice",
-        f"'{place}' AS place",
+        f"{_PLACES.index(place)} AS place",
         f"xxhash64(row_number, {values}) AS fingerprint",
     )
 
 
 def _balances(sightings: DataFrame, *key: str) -> DataFrame:
-    counts = (F.expr(f"count_if(place = '{place}') AS {place}") for place in _PLACES)
-    rest = F.expr("sum(IF(place = 'delivered', -1, 1) * CAST(fingerprint AS decimal(20))) AS rest")
-    return sightings.groupBy(*key).agg(*counts, rest)
+    """The halves of the fingerprints are summed apart, which keeps the sums exact without slow decimal arithmetic."""
+    counts = (f"count_if(place = {number}) AS {place}" for number, place in enumerate(_PLACES))
+    sign = f"IF(place = {_PLACES.index('delivered')}, -1, 1)"
+    halves = ("shiftright(fingerprint, 32)", f"fingerprint & {(1 << 32) - 1}")
+    differs = " OR ".join(f"sum({sign} * ({half})) != 0" for half in halves)
+    return sightings.groupBy(*key).agg(*map(F.expr, (*counts, f"{differs} AS differs")))

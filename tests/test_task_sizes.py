@@ -265,3 +265,17 @@ def test_the_archive_pays_for_no_digests_and_only_for_useful_statistics(session,
     (judged,) = (table for table in written if "latitude_number" in table.columns)
     assert judged.where("digest IS NOT NULL").isEmpty()
     assert columns_with_statistics(f"{output_dir}/archive/flow") == {"delivery_id", "feed_id", "date"}
+
+
+def test_suspect_rows_are_audited_in_bounded_tasks(session, folder, output_dir, monkeypatch, written, capsys):
+    monkeypatch.setattr("linefill.operators.sizing.ROWS_PER_TASK", 2)
+    feed_id = folder.line()
+    for day in (1, 2):
+        folder.deliver(feed_id, [flow_row(month) for month in range(1, 8)], at=f"2026-09-0{day}")
+    validation.validate_throughput(session, folder.save(), output_dir)
+    folder.tables["throughput_rows"][0]["throughput"] = "77"
+    audited = rejects.audit_records(session, folder.save(), output_dir)
+    assert keyed(audited, "delivery_id", "altered_rows", "intact") == {1: (1, False), 2: (0, True)}
+
+    plan = plan_of(next(table for table in written if {"problem", "quarantined"} <= set(table.columns)), capsys)
+    assert re.search(r"row_slice#\w+, 7\), REPARTITION", plan) and "decimal" not in plan

@@ -279,3 +279,12 @@ def test_suspect_rows_are_audited_in_bounded_tasks(session, folder, output_dir,
 
     plan = plan_of(next(table for table in written if {"problem", "quarantined"} <= set(table.columns)), capsys)
     assert re.search(r"row_slice#\w+, 7\), REPARTITION", plan) and "decimal" not in plan
+
+
+def test_a_stream_shuffles_no_whole_rows_to_mark_many_copies(session, folder, written, capsys):
+    session.conf.set(THRESHOLD, "1k")
+    folder.land(folder.line(), csv_bytes(flow_row(month) for month in (5, 8, 6, 8, 8, 6)))
+    ingested = ingest.stream_ingest_files(session, folder.save())
+    assert keyed(ingested, "file_id", "passed_rows", "rejected_rows") == {1: (1, 5)}
+    (judged,) = (table for table in written if {"latitude", "outcome"} <= set(table.columns))
+    assert "Exchange hashpartitioning" not in plan_of(judged, capsys)

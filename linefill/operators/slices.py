@@ -46,18 +46,21 @@ def repeated_by_slice(rows: DataFrame, deliveries: DataFrame, key: Sequence[str]
     """Like ``keys.repeated_keys``, for a ``key`` within the deliveries of a ``join_by_slice``.
 
     Nearly all keys are unique, so counting them where they are read would hold a whole scan task in memory. They are
-    counted per slice instead. That settles a delivery of one slice, and reduces a hot key in any other.
+    counted per slice instead. That settles a delivery of one slice, and reduces a hot key in any other, whose counts
+    are then added up by as many tasks as their number needs.
 
     ``with_last`` adds each key's ``last_row_number``.
     """
     ends = {"first_row_number": "min"} | ({"last_row_number": "max"} if with_last else {})
     in_slice = [f"{pick}(row_number) AS {name}" for name, pick in ends.items()]
     in_delivery = [f"{pick}({name}) AS {name}" for name, pick in ends.items()]
+    adding_tasks = tasks_for_rows(rows, total(deliveries.where(_IS_SLICED), "delivered_rows"))
     return materialize(
         gather_slices(rows.selectExpr(*SLICE_KEY, *key, "row_number", f"{_IS_SLICED} AS is_sliced"), deliveries)
         .groupBy(*SLICE_KEY, *key)
         .agg(*map(F.expr, ("count(*) AS copies", *in_slice, "bool_or(is_sliced) AS is_sliced")))
         .where("copies > 1 OR is_sliced")
+        .repartition(adding_tasks, "delivery_id", *key)
         .groupBy("delivery_id", *key)
         .agg(*map(F.expr, ("coalesce(sum(copies), 0) AS copies", *in_delivery)))
         .where("copies > 1")

@@ -288,3 +288,12 @@ def test_a_stream_shuffles_no_whole_rows_to_mark_many_copies(session, folder, wr
     assert keyed(ingested, "file_id", "passed_rows", "rejected_rows") == {1: (1, 5)}
     (judged,) = (table for table in written if {"latitude", "outcome"} <= set(table.columns))
     assert "Exchange hashpartitioning" not in plan_of(judged, capsys)
+
+
+def test_the_keys_of_huge_deliveries_are_added_up_by_more_tasks(session, monkeypatch, written, capsys):
+    monkeypatch.setattr("linefill.operators.sizing.ROWS_PER_TASK", 10_000)
+    rows = session.range(130_000).selectExpr("0L AS delivery_id", "id AS row_number", "id % 129999 AS key")
+    deliveries = materialize(session.sql("SELECT 0L AS delivery_id, 130000L AS delivered_rows"))
+    repeated = repeated_by_slice(join_by_slice(materialize(rows), deliveries), deliveries, ["key"])
+    assert tuples(repeated) == [(0, 0, 2, 0)]
+    assert re.search(r"\(delivery_id#\w+, key#\w+, 13\), REPARTITION", plan_of(written[-1], capsys))

@@ -297,3 +297,11 @@ def test_the_keys_of_huge_deliveries_are_added_up_by_more_tasks(session, monkeyp
     repeated = repeated_by_slice(join_by_slice(materialize(rows), deliveries), deliveries, ["key"])
     assert tuples(repeated) == [(0, 0, 2, 0)]
     assert re.search(r"\(delivery_id#\w+, key#\w+, 13\), REPARTITION", plan_of(written[-1], capsys))
+
+
+def test_no_task_draws_much_more_of_a_huge_delivery_than_its_share(session):
+    rows = session.range(4_000_000).selectExpr("id % 2 AS delivery_id", "id DIV 2 AS row_number")
+    deliveries = materialize(session.range(2).selectExpr("id AS delivery_id", "2000000L AS delivered_rows"))
+    loads = gather_slices(join_by_slice(rows, deliveries), deliveries).groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in tuples(loads)]
+    assert sum(counts) == 4_000_000 and max(counts) < 1.4 * ROWS_PER_TASK

@@ -305,3 +305,10 @@ def test_no_task_draws_much_more_of_a_huge_delivery_than_its_share(session):
     loads = gather_slices(join_by_slice(rows, deliveries), deliveries).groupBy(F.spark_partition_id()).count()
     counts = [count for _, count in tuples(loads)]
     assert sum(counts) == 4_000_000 and max(counts) < 1.4 * ROWS_PER_TASK
+
+
+def test_stored_issue_rows_keep_statistics_only_where_they_are_searched(session, long_history, output_dir):
+    issues = validation.validation_issue_details(session, long_history, output_dir)
+    assert keyed(issues.groupBy("rule").count(), "rule", "count") == {"duplicate_key": 43, "row_count_decrease": 1}
+    searched = {"delivery_id", "feed_id", "errors", "warnings"}
+    assert columns_with_statistics(f"{output_dir}/validated/throughput") == searched

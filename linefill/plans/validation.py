@@ -139,7 +139,7 @@ def quarantine_impact(spark: SparkSession, input_dir: str) -> DataFrame:
 def validation_issue_counts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the issues of all sources per delivery and rule, and store both the full list and the counts."""
     inputs, outputs = Inputs(spark, input_dir), Outputs(spark, output_dir)
-    validations = ValidatedSources.of(inputs, keep=())
+    validations = ValidatedSources.of(inputs, keep=(), with_digest=False)
     issues = materialize(all_issues(validations, warn_of_shrinkage(all_verdicts(validations), inputs)))
     counts = materialize(count_by_rule(issues))
     concurrently(

@@ -312,3 +312,10 @@ def test_stored_issue_rows_keep_statistics_only_where_they_are_searched(session,
     assert keyed(issues.groupBy("rule").count(), "rule", "count") == {"duplicate_key": 43, "row_count_decrease": 1}
     searched = {"delivery_id", "feed_id", "errors", "warnings"}
     assert columns_with_statistics(f"{output_dir}/validated/throughput") == searched
+
+
+def test_counting_issues_stores_no_digests(session, long_history, written):
+    counts = validation.validation_issue_counts(session, long_history)
+    assert_as_defined(counts, "validation_issue_counts", long_history)
+    (judged,) = (table for table in written if table.columns[-4:] == ["feed_id", "errors", "warnings", "digest"])
+    assert judged.where("digest IS NOT NULL").isEmpty()

@@ -319,3 +319,19 @@ def test_counting_issues_stores_no_digests(session, long_history, written):
     assert_as_defined(counts, "validation_issue_counts", long_history)
     (judged,) = (table for table in written if table.columns[-4:] == ["feed_id", "errors", "warnings", "digest"])
     assert judged.where("digest IS NOT NULL").isEmpty()
+
+
+def test_returned_rows_take_one_folder_per_line_and_no_task_per_folder(session, folder, output_dir):
+    for size in (300, *[1] * 60):
+        folder.deliver(folder.line(), [flow_row(key_point=f"Point {n}", throughput="-1") for n in range(size)])
+    input_dir, tracker = folder.save(), session.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert_as_defined(rejects.return_rejected_rows(session, input_dir, output_dir), "return_rejected_rows", input_dir)
+
+    assert sum(path.is_dir() for path in Path(output_dir, "returns").rglob("*")) == 61
+    large = f"{output_dir}/returns/feed_id=1"
+    assert len(list(Path(large).glob("*.csv"))) > 1
+    assert [int(row["row_number"]) for row in csv_rows(large)] == list(range(2, 302))
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < 30

@@ -36,6 +36,11 @@ IS_FLOW = """
 IS_PRODUCT_FLOW = "product != 'total'"
 IS_EXPORT_OR_MIXED = f"trade_type_standard IN ('export', '{MIXED_TRADE}')"
 
+_RATES = (
+    f"throughput_number * {CUBIC_METRES_PER_SOURCE_UNIT} AS throughput_m3_d",
+    f"throughput_number * {BARRELS_PER_CUBIC_METRE} * {CUBIC_METRES_PER_SOURCE_UNIT} AS throughput_barrels_d",
+)
+
 
 def stage_flow(accepted: DataFrame) -> DataFrame:
     """The flow observations among accepted throughput rows, in cubic metres and barrels per day.
@@ -55,13 +60,22 @@ def stage_flow(accepted: DataFrame) -> DataFrame:
         "nullif(direction_label, '') AS direction_of_flow",
         "nullif(trade_type_label, '') AS trade_type",
         "nullif(product_label, '') AS product",
-        f"throughput_number * {CUBIC_METRES_PER_SOURCE_UNIT} AS throughput_m3_d",
-        f"throughput_number * {BARRELS_PER_CUBIC_METRE} * {CUBIC_METRES_PER_SOURCE_UNIT} AS throughput_barrels_d",
+        *_RATES,
         "throughput_number",
         *NAMING_TERMS,
     )
 
 
+def without_rates(staged: DataFrame) -> DataFrame:
+    """Staged flow in the form that is cheapest to store and to shuffle: one reported number in place of two rates."""
+    return staged.drop("throughput_m3_d", "throughput_barrels_d", *NAMING_TERMS)
+
+
+def with_rates(reported: DataFrame) -> DataFrame:
+    """The ``STAGED_COLUMNS`` of flow that was kept ``without_rates``."""
+    return reported.selectExpr("*", *_RATES).select(*STAGED_COLUMNS)
+
+
 def standardize_flow(staged: DataFrame) -> DataFrame:
     """The published form of staged flow: each label as a stable identifier, beside the source's own wording."""
     return staged.withColumns(_standard_labels()).selectExpr(

@@ -135,9 +135,9 @@ def _of_source(inputs: Inputs, source_name: str | None) -> Inputs:
 
 def _stage_flow(inputs: Inputs, outputs: Outputs) -> DataFrame:
     deliveries = throughput.usable_deliveries(inputs)
-    staged = materialize(flow.stage_flow(throughput.accepted_rows(inputs, deliveries)).selectExpr(*flow.STAGED_COLUMNS))
-    StagedFiles(outputs, "flow").write(gather_by_feed(staged), deliveries)
-    return staged
+    reported = materialize(flow.without_rates(flow.stage_flow(throughput.accepted_rows(inputs, deliveries))))
+    StagedFiles(outputs, "flow").write(flow.with_rates(gather_by_feed(reported)), deliveries)
+    return flow.with_rates(reported)
 
 
 def _stage_capacity(inputs: Inputs, outputs: Outputs) -> DataFrame:

@@ -335,3 +335,10 @@ def test_returned_rows_take_one_folder_per_line_and_no_task_per_folder(session,
     jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
     stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
     assert max(stage.numTasks for stage in stages) < 30
+
+
+def test_flow_is_shuffled_to_its_feeds_before_its_rates_are_derived(session, long_history, written, capsys):
+    assert_as_defined(publishing.stage_flow(session, long_history), "stage_flow", long_history)
+    assert_judged_where_they_lie(written, capsys)
+    (staged,) = (table for table in written if "throughput_barrels_d" in table.columns)
+    assert "throughput_barrels_d" not in plan_of(staged, capsys).partition("Exchange")[2]

@@ -342,3 +342,10 @@ def test_flow_is_shuffled_to_its_feeds_before_its_rates_are_derived(session, lon
     assert_judged_where_they_lie(written, capsys)
     (staged,) = (table for table in written if "throughput_barrels_d" in table.columns)
     assert "throughput_barrels_d" not in plan_of(staged, capsys).partition("Exchange")[2]
+
+
+def test_only_deliveries_with_more_than_pairs_are_searched_for_their_copies(session, long_history, written):
+    session.conf.set(THRESHOLD, "-1")
+    assert_as_defined(validation.validate_throughput(session, long_history), "validate_throughput", long_history)
+    (searched,) = (table for table in written if {"date_label", "row_number"} <= set(table.columns))
+    assert sorted(tuples(searched.select("delivery_id", "row_number"))) == [(1, 3), (1, 5), (1, 6)]

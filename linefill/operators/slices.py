@@ -20,23 +20,26 @@ _FINER = 8
 _LISTS = 256
 
 
-def join_by_slice(rows: DataFrame, deliveries: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Inner join on ``delivery_id`` in which the rows of a huge delivery are dealt to many values of ``SLICE_KEY``.
+def join_by_slice(
+    rows: DataFrame, deliveries: DataFrame, rows_per_slice: int = ROWS_PER_SLICE, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join on ``delivery_id`` that deals the rows of a huge delivery to many values of ``SLICE_KEY``.
 
     A delivery is copied once per slice of its ``delivered_rows``, so an ordinary one isn't copied at all. Rows learn
-    their count of slices from a list of the largest deliveries, whose fixed length makes it safe to broadcast. Rows of
-    other deliveries, such as superseded ones, are dropped before the shuffle. Deliveries that measure small enough
-    are simply broadcast. Either way the rows stream past their deliveries, and are not sorted.
+    their count of slices from a list of the largest deliveries, whose fixed length makes it safe to broadcast. An inner
+    join drops rows of other deliveries, such as superseded ones, before the shuffle. Deliveries that measure small
+    enough are simply broadcast. Either way the rows stream past their deliveries, and are not sorted.
     """
     sliced = deliveries.selectExpr("*", f"delivered_rows DIV {rows_per_slice} * {_FINER} + 1 AS _slices")
     in_own_slice = ("* EXCEPT (_slices)", "coalesce(pmod(xxhash64(row_number), _slices), 0) AS _slice")
     if is_small_unpacked(deliveries):
-        return rows.join(F.broadcast(sliced), "delivery_id").selectExpr(*in_own_slice)
+        return rows.join(F.broadcast(sliced), "delivery_id", how).selectExpr(*in_own_slice)
     copies = sliced.selectExpr("* EXCEPT (_slices)", "explode(sequence(0, _slices - 1)) AS _slice")
     largest = sliced.where("_slices > 1").selectExpr("delivery_id", "_slices")
     largest = largest.orderBy(F.desc("_slices"), "delivery_id").limit(LARGEST_DELIVERIES)
-    wanted = possibly_among(rows, deliveries, ["delivery_id"]).join(F.broadcast(largest), "delivery_id", "left")
-    return gather_slices(wanted.selectExpr(*in_own_slice), deliveries).join(copies.hint("shuffle_hash"), SLICE_KEY)
+    wanted = possibly_among(rows, deliveries, ["delivery_id"]) if how == "inner" else rows
+    dealt = wanted.join(F.broadcast(largest), "delivery_id", "left").selectExpr(*in_own_slice)
+    return gather_slices(dealt, deliveries).join(copies.hint("shuffle_hash"), SLICE_KEY, how)
 
 
 def gather_slices(rows: DataFrame, deliveries: DataFrame) -> DataFrame:

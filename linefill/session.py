@@ -81,6 +81,15 @@ def with_open_writers(rows: DataFrame) -> Iterator[DataFrame]:
     yield _in_session(rows, _copy_of(spark, {setting: JOB_SETTINGS[setting]}))
 
 
+def with_shuffle_tasks(rows: DataFrame, tasks: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``store`` makes of ``rows`` in a copy of their session whose shuffles have so many ``tasks``.
+
+    A ``repartition`` could state the count too, but a grouping would then no longer reduce rows before their shuffle.
+    """
+    spark = rows.sparkSession
+    return _in_session(store(_in_session(rows, _copy_of(spark, {"spark.sql.shuffle.partitions": str(tasks)}))), spark)
+
+
 def read_many_folders(spark: SparkSession, load: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
     """What ``load`` reads, with its folders listed by one task per core. Spark would start a task for each folder."""
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
